@@ -63,7 +63,7 @@ def link_mix_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = graph.resolve(spends, "satoshi", how="left").withColumnRenamed("satoshi", "input_satoshi")
     inputs = materialize(inputs)
     outputs = materialize(
-        skew_join(graph.output_rows, mixes, "txid", "left_semi")
+        skew_join(graph.output_rows.where("satoshi > 0"), mixes, "txid", "left_semi")
         .groupBy("txid", F.col("satoshi").alias("output_satoshi"))
         .agg(
             F.min("output_index").cast("int").alias("output_index"),
@@ -74,11 +74,12 @@ def link_mix_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     ways = _normalised(materialize(_balancing_ways(inputs, outputs)), "txid", "input_satoshi")
     bought = ways.groupBy("txid", "input_satoshi").agg(F.expr("sum(weight * n_bought) as weight"))
     change = tiled_join(inputs, ways.drop("n_bought"), ["txid", "input_satoshi"])
-    # An input that balances in no way alone shares its purchase with others, or is of unknown value.
+    # An input that balances in no way alone counts for one equal output, or what it can pay of one.
+    stake = "greatest(1, least(input_satoshi, denomination))"
     mixed = skew_join(inputs, bought, ["txid", "input_satoshi"], "left").withColumns(
         {
             "output_satoshi": F.col("denomination"),
-            "weight": F.expr("coalesce(weight, least(1, (input_satoshi + 1) / denomination))"),
+            "weight": F.expr(f"coalesce(weight, {stake} / denomination)"),
         }
     )
     links = _normalised(materialize(change.unionByName(mixed)), "txid", "output_satoshi")
@@ -108,7 +109,7 @@ def _balancing_ways(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     terms = paid_in.join(paid_out, "txid").selectExpr(
         "txid", "denomination", "equal_outputs", "total_in - total_out as fee"
     )
-    terms = terms.where("fee >= 0")
+    terms = materialize(terms.where("fee >= 0"))
 
     def cell(amount: str) -> str:
         return f"pmod({amount}, denomination) div (fee + 1)"
@@ -117,7 +118,9 @@ def _balancing_ways(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     cells = ", ".join(map(cell, ("input_satoshi", "input_satoshi - fee", "-1")))
     funds = skew_join(inputs.select("txid", "input_satoshi").distinct(), terms, "txid")
     funds = funds.selectExpr("*", f"explode(array_distinct(array({cells}))) as cell")
-    changes = skew_join(outputs, terms, "txid").where("output_satoshi != denomination")
+    # Taking no change at all is one more way to balance.
+    changes = outputs.select("txid", "output_satoshi").union(terms.selectExpr("txid", "0L"))
+    changes = skew_join(changes, terms, "txid").where("output_satoshi != denomination")
     changes = changes.selectExpr("txid", "output_satoshi", f"{cell('output_satoshi')} as cell")
 
     spent = "input_satoshi - output_satoshi"

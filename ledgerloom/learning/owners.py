@@ -87,7 +87,10 @@ def classify_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     everyone = as_vectors(known.rows)
     training = everyone.where(f"{taught} is not null")
-    categories = StringIndexer(inputCol="tagged", outputCol="label").fit(training)
+    # "keep" adds a spare class that is never predicted. A forest with only two classes holds on to
+    # the session, and Spark 4.1 then fails to send it to the executors.
+    indexer = StringIndexer(inputCol="tagged", outputCol="label", handleInvalid="keep")
+    categories = indexer.fit(training)
     forest = RandomForestClassifier(**FOREST).fit(categories.transform(training))
     predicted = F.get(F.lit(categories.labels), F.col("prediction").cast("int"))
     return forest.transform(everyone).select(*columns, predicted.alias("predicted"))

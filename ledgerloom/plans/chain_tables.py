@@ -1,4 +1,4 @@
-"""From hex lines to typed tables of blocks, transactions, inputs and outputs, divided by month."""
+"""From raw blocks to typed tables: flat ones divided by month, or one of nested blocks."""
 
 from functools import partial, reduce
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import exact
 from ledgerloom.functions.times import utc_month
+from ledgerloom.operators.decode import decode_blocks
 from ledgerloom.operators.flatten import HEADER_COLUMNS, input_rows, output_rows
 from ledgerloom.operators.joins import skew_join
-from ledgerloom.plans.decoded import Decoded
+from ledgerloom.plans.decoded import Decoded, spread_records
 from ledgerloom.plans.hex_blocks import REJECT_COLUMNS
 from ledgerloom.sources.tables import read_table, write_table
 from ledgerloom.storage.workspace import materialize, new_folder, run_together
@@ -49,6 +50,17 @@ def write_chain_tables(lines: DataFrame, output_dir: str) -> dict[str, DataFrame
     return dict(zip(writes, run_together(lines.sparkSession, writes.values())))
 
 
+def write_parsed_blocks(files: DataFrame, data_dir: str) -> DataFrame:
+    """Replace the tables `parsed_blocks` and `parse_problems` from block files; return the first."""
+    outcomes = materialize(decode_blocks(spread_records(files), "payload"))
+    problems = outcomes.where("block_hash is null").selectExpr(
+        "file_path", "byte_offset", "payload", "coalesce(fault, message) as message"
+    )
+    write_table(problems, data_dir, "parse_problems")
+    blocks = outcomes.where("block_hash is not null").select(*HEADER_COLUMNS, "txs")
+    return write_table(blocks, data_dir, "parsed_blocks")
+
+
 def load_chain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hex lines into the typed tables and count what each holds per month."""
     tables = write_chain_tables(read_table(spark, data_dir, "hex_lines"), new_folder(spark, "chain"))

@@ -11,6 +11,16 @@ from ledgerloom.sources.shards import unpack_shards
 from ledgerloom.storage.workspace import materialize
 
 
+def spread_records(files: DataFrame) -> DataFrame:
+    """The records of block files, dealt out evenly so that a large file holds up no task."""
+    return frame_files(files).hint("rebalance", "file_path", "byte_offset")
+
+
+def spread_lines(shards: DataFrame) -> DataFrame:
+    """The lines of shards, dealt out evenly so that a large shard holds up no task."""
+    return unpack_shards(shards).hint("rebalance", "file_path", "line_no")
+
+
 @dataclass(frozen=True)
 class Decoded:
     """A scratch table with one row per transaction, and one for each input that gave none.
@@ -29,13 +39,13 @@ class Decoded:
 
     @classmethod
     def of_block_files(cls, files: DataFrame) -> "Decoded":
-        """Decode block files. Records are spread first, so a large file holds up no task."""
-        return cls.of(frame_files(files).hint("rebalance", "file_path", "byte_offset"), "payload")
+        """Decode every record of the block files."""
+        return cls.of(spread_records(files), "payload")
 
     @classmethod
     def of_shards(cls, shards: DataFrame) -> "Decoded":
-        """Decode hex shards. Lines are spread first, so a large shard holds up no task."""
-        return cls.of(unpack_shards(shards).hint("rebalance", "file_path", "line_no"), "line_text")
+        """Decode every non-empty line of the shards."""
+        return cls.of(spread_lines(shards), "line_text")
 
     def headers(self) -> DataFrame:
         """One row per block that decoded."""

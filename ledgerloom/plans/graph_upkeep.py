@@ -16,7 +16,7 @@ from ledgerloom.operators.enrich import with_address, with_script_text, with_sig
 from ledgerloom.operators.flatten import output_rows, spend_rows, transaction_rows
 from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.stored_graph import StoredGraph
-from ledgerloom.sources.tables import GRAPH_KEYS, read_table, write_table
+from ledgerloom.sources.tables import GRAPH_KEYS, empty_table, read_table, write_table
 from ledgerloom.storage.folders import qualified
 from ledgerloom.storage.workspace import materialize, new_folder, run_together
 
@@ -41,8 +41,10 @@ def graph_rows(blocks: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_merged_graph(blocks: DataFrame, graph_dir: str, output_dir: str) -> dict[str, DataFrame]:
-    """Write the graph of `graph_dir` plus the decoded `blocks`, and return the tables by name.
+def write_merged_graph(
+    blocks: DataFrame, graph_dir: str | None, output_dir: str
+) -> dict[str, DataFrame]:
+    """Write the graph of `graph_dir`, if any, plus the decoded `blocks`; return the tables by name.
 
     Each key ends with one row, and a stored row wins. The extra column `origin` records where this
     merge found the key: `stored`, `new` or `both`.
@@ -50,7 +52,8 @@ def write_merged_graph(blocks: DataFrame, graph_dir: str, output_dir: str) -> di
     spark = blocks.sparkSession
     merged = {}
     for name, arriving in graph_rows(blocks).items():
-        stored, keys = read_table(spark, graph_dir, name), GRAPH_KEYS[name]
+        stored = read_table(spark, graph_dir, name) if graph_dir else empty_table(spark, name)
+        keys = GRAPH_KEYS[name]
         values = F.struct(*stored.drop(*keys).columns)
         merged[name] = (
             stored.selectExpr("*", "false as is_new")
@@ -118,9 +121,9 @@ def rollback_stale_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_beside(
-    spark: SparkSession, tables: dict[str, DataFrame], graph_dir: str, output_dir: str
+    spark: SparkSession, tables: dict[str, DataFrame], graph_dir: str | None, output_dir: str
 ) -> dict[str, DataFrame]:
-    if qualified(spark, graph_dir) == qualified(spark, output_dir):
+    if graph_dir and qualified(spark, graph_dir) == qualified(spark, output_dir):
         raise ValueError("The output folder must not be the folder of the stored graph.")
     writes = [partial(write_table, rows, output_dir, name) for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, writes)))

@@ -17,20 +17,9 @@ REJECT_COLUMNS = ["file_path", "line_no", "line_text", "reason", "message"]
 _COMMITMENT_PREFIX = bytes.fromhex("6a24aa21a9ed")
 
 
-def non_empty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hex lines that should each hold a block."""
-    return read_table(spark, data_dir, "hex_lines").where("line_text != ''")
-
-
-def decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocks of the lines that decode, with `file_path` and `line_no`."""
-    return decode_blocks(non_empty_lines(spark, data_dir), "line_text").where("reason is null")
-
-
 def quarantine_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that are not a decodable block to a rejects table, and return it."""
-    decoded = decode_blocks(non_empty_lines(spark, data_dir), "line_text")
-    rejects = decoded.where("reason is not null").select(*REJECT_COLUMNS)
+    rejects = _outcomes(spark, data_dir).where("reason is not null").select(*REJECT_COLUMNS)
     return write_table(rejects, new_folder(spark, "quarantine"), "rejects")
 
 
@@ -49,7 +38,7 @@ def identify_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identify_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction of the lines that decode, with its two ids, its size and its weight."""
-    return transaction_rows(decoded_lines(spark, data_dir)).select(
+    return transaction_rows(_blocks(spark, data_dir)).select(
         "file_path", "line_no", "tx_index", "block_hash", "txid", "wtxid", "size_bytes", "weight"
     )
 
@@ -59,7 +48,7 @@ def block_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = ["n_txs", "n_inputs", "n_outputs", "n_witness_txs", "satoshi"]
     first_copy = F.min_by(F.struct(*figures), F.struct("file_path", "line_no"))
     return (
-        with_block_totals(decoded_lines(spark, data_dir))
+        with_block_totals(_blocks(spark, data_dir))
         .groupBy("block_hash", "block_time")
         .agg(F.count("*").alias("copies"), first_copy.alias("figures"))
         .select("block_hash", "block_time", "copies", "figures.*")
@@ -90,10 +79,19 @@ def verify_block_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     reserved_value = F.get(F.get(coinbase["inputs"], 0)["witness"], 0)
     expected = double_sha256(F.concat(merkle_root(leaves), reserved_value))
 
-    return decoded_lines(spark, data_dir).select(
+    return _blocks(spark, data_dir).select(
         "file_path",
         "line_no",
         "block_hash",
         root.eqNullSafe(wire_order("merkle_root")).alias("merkle_ok"),
         F.when(commitment.isNotNull(), expected.eqNullSafe(commitment)).alias("witness_ok"),
     )
+
+
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "hex_lines").where("line_text != ''")
+    return decode_blocks(lines, "line_text")
+
+
+def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _outcomes(spark, data_dir).where("reason is null")

@@ -55,6 +55,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table's columns without any rows."""
+    return spark.read.schema(SCHEMAS[name]).parquet()
+
+
 def write_table(rows: DataFrame, data_dir: str, name: str, *partition_by: str) -> DataFrame:
     """Replace a table of a data folder and return a scan of what was written."""
     path = table_path(data_dir, name)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.decode import decode_blocks
+from ledgerloom.plans.decoded import spread_records
 from ledgerloom.sources.archive import archived_path, restore_folder
-from ledgerloom.sources.block_files import frame_files
 from ledgerloom.sources.files import follow_files
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.batch_table import BatchTable
@@ -43,8 +43,7 @@ class BlockStore(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = frame_files(batch).where("fault is not null or length(payload) > 0")
-        records = records.hint("rebalance", "file_path", "byte_offset")
+        records = spread_records(batch).where("fault is not null or length(payload) > 0")
         decoded = materialize(
             decode_blocks(records, "payload", keep_source=True).selectExpr(
                 "block_hash",
