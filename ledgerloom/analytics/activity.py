@@ -19,7 +19,7 @@ _HASHES_PER_DIFFICULTY = 2**32
 
 def daily_chain_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks, transactions, value and witness use for every day, quiet days included."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     day = utc_day("block_time").alias("block_day")
     blocks = graph.blocks("block_time").select(day, F.lit(True).alias("is_block"))
     fields = ["is_coinbase", "has_witness", "total_out"]
@@ -43,7 +43,7 @@ def daily_chain_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how many addresses receive, send, do either and first appear on each day."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     receipts = graph.receiving_addresses().selectExpr("*", "true as receives")
     payments = graph.sending_addresses().selectExpr("*", "false as receives")
     address_days = (
@@ -66,7 +66,7 @@ def daily_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def miner_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's share of a week's blocks, going by the tag in the coinbase script."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     script = F.decode(F.unhex("coinbase_script"), ONE_BYTE_CHARSET)
     tag = F.nullif(F.lower(F.regexp_extract(script, MINER_TAG, 1)), F.lit(""))
     miners = (
@@ -86,7 +86,7 @@ def miner_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_hash_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's hashes per second and its block spacing for each day, from the headers."""
-    blocks = StoredGraph.load(spark, data_dir).blocks("prev_block_hash", "block_time", "bits")
+    blocks = StoredGraph(spark, data_dir).blocks("prev_block_hash", "block_time", "bits")
     parents = blocks.selectExpr("block_hash as prev_block_hash", "block_time as parent_time")
     hardness, interval = difficulty(F.col("bits")), seconds_between("parent_time", "block_time")
     return (

@@ -1,5 +1,7 @@
 """Checks of the stored graph against itself."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,13 @@ from ledgerloom.functions.amounts import exact
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.operators.joins import skew_join
 from ledgerloom.operators.ordered import running_totals
-from ledgerloom.sources.stored_graph import OUTPOINT, StoredGraph, as_outpoint
+from ledgerloom.sources.stored_graph import OUTPOINT, TXID, StoredGraph
 from ledgerloom.storage.workspace import materialize
 
 
 def audit_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-stored transactions: those whose outputs and spends do not add up to their vertex."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     claims = F.expr(
         """struct(bigint(n_outputs) as expected_outputs,
                   bigint(if(is_coinbase, 0, n_inputs)) as expected_spends,
@@ -24,38 +26,32 @@ def audit_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min_by(claims, F.struct("block_hash", "tx_index")).alias("claims"))
         .select("txid", "claims.*")
     )
-    outputs = graph.outputs("satoshi").groupBy("txid")
-    outputs = outputs.agg(F.count("*").alias("found_outputs"), F.sum("satoshi").alias("found_satoshi"))
-    spends = graph.spends().groupBy("txid").agg(F.count("*").alias("found_spends"))
+    outputs = (
+        graph.outputs("satoshi", by=TXID)
+        .groupBy("txid")
+        .agg(F.count("*").alias("found_outputs"), F.sum("satoshi").alias("found_satoshi"))
+    )
+    spends = graph.spends(by=TXID).groupBy("txid").agg(F.count("*").alias("found_spends"))
 
-    figures = ["outputs", "spends", "satoshi"]
+    pairs = [(f"expected_{name}", f"found_{name}") for name in ("outputs", "spends", "satoshi")]
     differing = (
-        expected.unionByName(outputs, allowMissingColumns=True)
-        .unionByName(spends, allowMissingColumns=True)
-        .groupBy("txid")
-        .agg(
-            *(
-                F.max(column).alias(column)
-                for name in figures
-                for column in (f"expected_{name}", f"found_{name}")
-            )
-        )
-        .fillna({f"found_{name}": 0 for name in figures})
-        .where(" or ".join(f"expected_{name} is distinct from found_{name}" for name in figures))
+        expected.join(outputs, "txid", "full")
+        .join(spends, "txid", "full")
+        .select("txid", *chain(*pairs))
+        .fillna({found: 0 for _, found in pairs})
+        .where(" or ".join(f"{claimed} is distinct from {found}" for claimed, found in pairs))
     )
     return with_hex_text(differing, "txid")
 
 
 def conflicting_spends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim on an output that several transactions spend, numbered from the earliest."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     claimants = graph.spends().groupBy(*OUTPOINT).agg(F.count("*").alias("rivals"))
     contested = materialize(claimants.where("rivals > 1"))
 
-    values = as_outpoint(graph.output_rows).select(*OUTPOINT, "satoshi")
-    values = skew_join(values, contested, OUTPOINT, "left_semi").distinct()
     claims = skew_join(graph.spend_rows.select("txid", *OUTPOINT), contested, OUTPOINT).distinct()
-    claims = graph.dated(skew_join(claims, values, OUTPOINT, "left"), "left")
+    claims = graph.dated(graph.resolve_few(materialize(claims), "satoshi"), "left")
     ranked = running_totals(
         claims, OUTPOINT, [F.asc_nulls_last("block_time"), "txid"], claim_rank=F.lit(1)
     )
@@ -66,7 +62,7 @@ def conflicting_spends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the signer guessed from an input is the address of the output it spends."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     verdict = """
         case when satoshi is null then 'unresolved'
              when address is null and signer_address is null then 'neither'

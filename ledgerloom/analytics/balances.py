@@ -7,7 +7,7 @@ from ledgerloom.functions.amounts import exact, exact_sum
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.operators.joins import skew_join
 from ledgerloom.operators.ordered import running_totals
-from ledgerloom.sources.stored_graph import CHAIN_ORDER, HAS_ADDRESS, StoredGraph
+from ledgerloom.sources.stored_graph import CHAIN_ORDER, HAS_ADDRESS, TXID, StoredGraph
 from ledgerloom.storage.workspace import materialize
 
 
@@ -24,7 +24,7 @@ def lifetime_totals(graph: StoredGraph) -> DataFrame:
 
 def address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address's receipts and balance, ranked by balance; ties share a rank."""
-    totals = materialize(lifetime_totals(StoredGraph.load(spark, data_dir)))
+    totals = materialize(lifetime_totals(StoredGraph(spark, data_dir)))
     levels = running_totals(
         totals.groupBy("balance").count(), [], [F.desc("balance")], at_least=F.col("count")
     )
@@ -37,17 +37,19 @@ def address_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The balance can be negative: block times may run backwards, and rival spends each count.
     """
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     credits = graph.outputs("satoshi", "address", where=HAS_ADDRESS)
     debits = graph.resolve(graph.spends(), "satoshi", "address", where=HAS_ADDRESS)
+    moves = credits.selectExpr("address", "txid", "satoshi as received", "0L as sent").union(
+        debits.selectExpr("address", "txid", "0L", "satoshi")
+    )
     entries = (
-        credits.selectExpr("address", "txid", "satoshi as received", "0L as sent")
-        .union(debits.selectExpr("address", "txid", "0L", "satoshi"))
+        graph.gathered(moves, TXID)
         .groupBy("address", "txid")
         .agg(F.sum("received").alias("received"), F.sum("sent").alias("sent"))
     )
     statements = running_totals(
-        skew_join(entries, graph.transactions(), "txid"),
+        graph.join(entries, graph.transactions(), "txid"),
         ["address"],
         CHAIN_ORDER,
         entry_no=F.lit(1),

@@ -58,7 +58,7 @@ def case_edges(graph: StoredGraph, cases: DataFrame) -> DataFrame:
 
 def write_case_graphs(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the table `case_edges`, with a folder for each case of the watchlist, and return it."""
-    edges = case_edges(StoredGraph.load(spark, data_dir), watched_cases(spark, data_dir))
+    edges = case_edges(StoredGraph(spark, data_dir), watched_cases(spark, data_dir))
     # A case may be named anything, so its folder gets an escaped copy of the name.
     foldered = edges.withColumn("case", F.concat(F.lit("graph-"), F.url_encode("case_name")))
     return write_table(foldered, output_dir, "case_edges", "case").drop("case")
@@ -73,7 +73,7 @@ def write_sample(
     Returns the chosen transactions with the `weight` that scales them back up.
     """
     stratum = ["block_month", "is_coinbase"]
-    dated = StoredGraph.load(spark, data_dir).transactions("is_coinbase")
+    dated = StoredGraph(spark, data_dir).transactions("is_coinbase")
     dated = dated.select("txid", utc_month("block_time").alias("block_month"), "is_coinbase")
     numbered = running_totals(dated, stratum, ["txid"], position=F.lit(1))
     quotas = numbered.groupBy(*stratum).count().selectExpr("*", f"ceil(count / {one_in}) as quota")
@@ -86,7 +86,7 @@ def write_sample(
 
     def write_part(name: str, wanted: DataFrame) -> DataFrame:
         table = read_table(spark, data_dir, name)
-        part = skew_join(table, wanted, wanted.columns, "left_semi").select(table.columns)
+        part = skew_join(table, wanted, wanted.columns, "semi").select(table.columns)
         return write_table(part.dropDuplicates(GRAPH_KEYS[name]), output_dir, name)
 
     names = ["graph_txs", "graph_txouts", "graph_spends"]

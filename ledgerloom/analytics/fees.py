@@ -42,14 +42,14 @@ def with_fees(graph: StoredGraph, *columns: str) -> DataFrame:
 def aged_spends(graph: StoredGraph, how: str, *columns: str) -> DataFrame:
     """Spends with columns of the named output, `spend_time`, `created_time` and `age_seconds`."""
     spends, times = graph.resolve(graph.spends(), *columns, how=how), graph.times()
-    spends = skew_join(spends, times.toDF("prev_txid", "created_time"), "prev_txid", how)
-    spends = skew_join(spends, times.toDF("txid", "spend_time"), "txid", how)
+    spends = graph.join(spends, times.toDF("prev_txid", "created_time"), "prev_txid", how)
+    spends = graph.join(spends, times.toDF("txid", "spend_time"), "txid", how)
     return spends.withColumn("age_seconds", seconds_between("created_time", "spend_time"))
 
 
 def resolve_spends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spend with the value, owner and age of the output it consumes, as far as known."""
-    spends = aged_spends(StoredGraph.load(spark, data_dir), "left", "satoshi", "address")
+    spends = aged_spends(StoredGraph(spark, data_dir), "left", "satoshi", "address")
     return with_hex_text(spends, "txid", "prev_txid").selectExpr(
         "txid",
         *OUTPOINT,
@@ -66,7 +66,7 @@ def coin_days_destroyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's spending, weighted by how long the coins had been lying still."""
     satoshi_days = F.col("satoshi") * (F.greatest("age_seconds", F.lit(0)) / DAY)
     return (
-        aged_spends(StoredGraph.load(spark, data_dir), "inner", "satoshi")
+        aged_spends(StoredGraph(spark, data_dir), "inner", "satoshi")
         .groupBy(utc_day("spend_time").alias("block_day"))
         .agg(
             F.count("*").alias("n_spends"),
@@ -83,14 +83,14 @@ def coin_days_destroyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input value and fee of every dated transaction that is not a coinbase."""
-    return with_hex_text(with_fees(StoredGraph.load(spark, data_dir)), "txid").select(
+    return with_hex_text(with_fees(StoredGraph(spark, data_dir)), "txid").select(
         "txid", "block_time", "n_inputs", "resolved_inputs", "total_in", "total_out", "fee"
     )
 
 
 def block_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's claimed reward, split into fees and new coins where all fees are known."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     mined = graph.tx_rows.select("block_hash", "tx_index", "txid", "is_coinbase", "total_out")
     rewards = (
         skew_join(mined.distinct(), with_fees(graph).select("txid", "fee"), "txid", "left")
@@ -112,7 +112,7 @@ def block_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_fee_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact fee percentiles per day, read off the running count of each day's distinct fees."""
-    fees = with_fees(StoredGraph.load(spark, data_dir)).where("fee is not null")
+    fees = with_fees(StoredGraph(spark, data_dir)).where("fee is not null")
     counts = fees.groupBy(utc_day("block_time").alias("block_day"), "fee").count()
     counts = running_totals(counts, ["block_day"], ["fee"], position=F.col("count"))
     days = counts.groupBy("block_day").agg(F.sum("count").alias("n_txs"))

@@ -73,7 +73,7 @@ def richest_addresses(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
            lag(balance_rank) over history, null)
     """.replace("history", "(partition by address order by block_month)")
     return (
-        month_end_balances(StoredGraph.load(spark, data_dir))
+        month_end_balances(StoredGraph(spark, data_dir))
         .withColumn("balance_rank", F.row_number().over(by_balance))
         .where(F.col("balance_rank") <= top)
         .select("block_month", "balance_rank", "address", "balance")
@@ -83,7 +83,7 @@ def richest_addresses(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
 
 def wealth_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gini coefficient, and the share of the richest hundredth, at each month's end."""
-    balances = month_end_balances(StoredGraph.load(spark, data_dir))
+    balances = month_end_balances(StoredGraph(spark, data_dir))
     levels = balances.groupBy("block_month", "balance").count()
     levels = running_totals(levels, ["block_month"], ["balance"], position=F.col("count"))
     months = levels.groupBy("block_month").agg(F.sum("count").alias("holders"))
@@ -111,7 +111,7 @@ def wealth_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unspent_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the end of every day, the outputs then held, by band of age."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     cohorts = (
         holding_spans(graph, "satoshi")
         .groupBy(utc_day("block_time").alias("made"), utc_day("spend_time").alias("spent"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.operators.joins import skew_join, tiled_join
-from ledgerloom.sources.stored_graph import OUTPOINT, StoredGraph
+from ledgerloom.sources.stored_graph import OUTPOINT, TXID, StoredGraph
 from ledgerloom.storage.workspace import materialize
 
 FEWEST_EQUAL_OUTPUTS = 3
@@ -17,12 +17,12 @@ def find_mixes(graph: StoredGraph) -> DataFrame:
     The denomination is the commonest positive output value, the greatest in a tie. A mix has it at
     least three times, and has at least that many spends.
     """
-    values = graph.outputs("satoshi").groupBy("txid", "satoshi").count()
+    values = graph.outputs("satoshi", by=TXID).groupBy("txid", "satoshi").count()
     commonest = "max(struct(count as equal_outputs, satoshi as denomination))"
     shapes = values.groupBy("txid").agg(
         F.expr(f"{commonest} filter (where satoshi > 0) as top"), F.sum("count").alias("n_outputs")
     )
-    spends = graph.spends().groupBy("txid").agg(F.count("*").alias("n_spends"))
+    spends = graph.spends(by=TXID).groupBy("txid").agg(F.count("*").alias("n_spends"))
     return (
         shapes.where(f"top.equal_outputs >= {FEWEST_EQUAL_OUTPUTS}")
         .join(spends, "txid")
@@ -33,11 +33,11 @@ def find_mixes(graph: StoredGraph) -> DataFrame:
 
 def equal_output_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mix, and how many of its spends come straight out of an earlier mix."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     mixes = materialize(find_mixes(graph))
-    spends = skew_join(graph.spend_rows, mixes, "txid", "left_semi")
+    spends = skew_join(graph.spend_rows, mixes, "txid", "semi")
     remixed = (
-        skew_join(spends, mixes.selectExpr("txid as prev_txid"), "prev_txid", "left_semi")
+        skew_join(spends, mixes.selectExpr("txid as prev_txid"), "prev_txid", "semi")
         .groupBy("txid")
         .agg(F.count_distinct(*OUTPOINT).alias("remixed_spends"))
     )
@@ -57,13 +57,13 @@ def link_mix_participants(spark: SparkSession, data_dir: str) -> DataFrame:
       input explains gets no rows, nor does that of a mix whose fee is unknown.
     - `mixed`: every input is linked to the equal outputs, by how many of them it can have bought.
     """
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     mixes = materialize(find_mixes(graph))
     spends = skew_join(graph.spend_rows.select("txid", *OUTPOINT), mixes, "txid").distinct()
-    inputs = graph.resolve(spends, "satoshi", how="left").withColumnRenamed("satoshi", "input_satoshi")
-    inputs = materialize(inputs)
+    inputs = graph.resolve_few(materialize(spends), "satoshi")
+    inputs = materialize(inputs.withColumnRenamed("satoshi", "input_satoshi"))
     outputs = materialize(
-        skew_join(graph.output_rows.where("satoshi > 0"), mixes, "txid", "left_semi")
+        skew_join(graph.output_rows.where("satoshi > 0"), mixes, "txid", "semi")
         .groupBy("txid", F.col("satoshi").alias("output_satoshi"))
         .agg(
             F.min("output_index").cast("int").alias("output_index"),

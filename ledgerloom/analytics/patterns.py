@@ -11,6 +11,7 @@ from ledgerloom.sources.stored_graph import (
     CHAIN_ORDER,
     HAS_ADDRESS,
     OUTPOINT,
+    TXID,
     StoredGraph,
     as_outpoint,
 )
@@ -28,33 +29,43 @@ def change_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     The guess is made only for transactions with several outputs that all have an address and
     that pay none of their own senders.
     """
-    graph = StoredGraph.load(spark, data_dir)
-    transactions = graph.transactions("is_coinbase")
-    outputs = materialize(skew_join(graph.outputs("satoshi", "address"), transactions, "txid", "left"))
-
-    # `txid` comes first in the order so that undated transactions, with null times, come last.
-    place = F.struct(F.col("block_time").isNull(), *CHAIN_ORDER, "txid")
-    debuts = (
-        outputs.where(HAS_ADDRESS)
-        .groupBy("address")
-        .agg(F.min(place)["txid"].alias("txid"), F.expr("min(txid) != max(txid) as used_again"))
+    graph = StoredGraph(spark, data_dir)
+    paid = graph.outputs("satoshi", "address")
+    mentions = paid.unionByName(graph.sending_addresses(), allowMissingColumns=True)
+    parties = (
+        graph.gathered(mentions, TXID)
+        .groupBy("txid", "address")
+        .agg(
+            F.expr("count(output_index) as n_paid"),
+            F.expr("count(output_index) < count(*) as is_sender"),
+            F.expr("int(max(output_index)) as output_index"),
+            F.expr("max(satoshi) as satoshi"),
+        )
+        .where("n_paid > 0")
     )
-    senders = graph.sending_addresses().distinct().withColumn("is_sender", F.lit(True))
-    judged = skew_join(outputs, debuts, ["txid", "address"], "left")
-    judged = skew_join(judged, senders, ["txid", "address"], "left")
+    parties = materialize(graph.join(parties, graph.transactions("is_coinbase"), "txid", "left"))
 
-    change = "struct(int(output_index) as output_index, address, satoshi, used_again)"
+    first_payment = f"min(struct({', '.join(CHAIN_ORDER)}, txid, n_paid, output_index, satoshi))"
+    debuts = parties.where(HAS_ADDRESS).groupBy("address").agg(
+        F.expr(f"{first_payment} filter (where block_time is not null) as debut"),
+        F.expr("count(*) > 1 as used_again"),
+    )
+    new = debuts.where("debut is not null").selectExpr(
+        "debut.txid",
+        "debut.n_paid as n_new",
+        "struct(debut.output_index, address, debut.satoshi, used_again) as change",
+    )
+    is_plain = "coalesce(address is not null and not is_sender and not is_coinbase, false)"
     picked = (
-        judged.where("not is_coinbase")
+        parties.selectExpr("txid", "n_paid", f"{is_plain} as is_plain")
+        .unionByName(new, allowMissingColumns=True)
         .groupBy("txid")
         .agg(
-            F.expr("count(*) > 1 and every(address is not null and is_sender is null) as is_plain"),
-            F.expr("count(used_again) as n_new"),
-            F.expr(f"max({change}) filter (where used_again is not null) as change"),
+            F.expr("every(is_plain) and sum(n_paid) > 1 and sum(n_new) = 1 as has_change"),
+            F.max("change").alias("change"),
         )
-        .where("is_plain and n_new = 1")
     )
-    return with_hex_text(picked.select("txid", "change.*"), "txid")
+    return with_hex_text(picked.where("has_change").select("txid", "change.*"), "txid")
 
 
 def dust_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +73,24 @@ def dust_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An address is exposed once it spends the dust together with coins of another address.
     """
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     is_dust = f"{HAS_ADDRESS} and satoshi between 1 and {DUST_SATOSHI}"
-    dust = materialize(as_outpoint(graph.outputs("satoshi", "address", where=is_dust)))
+    dust = as_outpoint(graph.output_rows.where(is_dust)).select(*OUTPOINT, "satoshi", "address")
+    dust = materialize(dust.distinct())
 
     spends = graph.spend_rows.select("txid", *OUTPOINT)
-    sweeps = materialize(skew_join(spends, dust, OUTPOINT, "left_semi").distinct())
-    swept_with = skew_join(spends, sweeps.select("txid").distinct(), "txid", "left_semi")
+    sweeps = materialize(skew_join(spends, dust, OUTPOINT, "semi").distinct())
+    swept_with = materialize(skew_join(spends, sweeps.select("txid").distinct(), "txid", "semi"))
     sweepers = (
-        graph.resolve(swept_with, "address", where=HAS_ADDRESS)
+        graph.resolve_few(swept_with, "address")
         .groupBy("txid")
         .agg(F.expr("min(address) != max(address) as exposes"))
     )
-    fates = skew_join(sweeps, sweepers, "txid").groupBy(*OUTPOINT).agg(F.expr("some(exposes) as exposes"))
+    fates = (
+        skew_join(sweeps, sweepers, "txid")
+        .groupBy(*OUTPOINT)
+        .agg(F.expr("some(exposes) as exposes"))
+    )
 
     campaigns = (
         dust.join(fates, OUTPOINT, "left")
@@ -93,7 +109,7 @@ def dust_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peel_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of transactions that each peel a small payment off one large coin, at any length."""
-    peels = materialize(_peels(StoredGraph.load(spark, data_dir)))
+    peels = materialize(_peels(StoredGraph(spark, data_dir)))
 
     # Of rival peels that spend one output, only the least txid continues the chain.
     heirs = peels.groupBy(*OUTPOINT).agg(F.min("txid").alias("node"))
@@ -102,13 +118,13 @@ def peel_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Most peels stand alone. Only those that follow another are traced, up to the second of their
     # chain, whose parent is then the first.
-    forest = trace_roots(parents)
-    forest.discard_jumps()
-    members = forest.paths().selectExpr(
-        "parent as first_txid", "stack(2, node, depth + 1, if(depth = 0, parent, null), 0L) as (txid, step)"
+    members = trace_roots(parents).selectExpr(
+        "parent as first_txid",
+        "stack(2, node, depth + 1, if(depth = 0, parent, null), 0L) as (txid, step)",
     )
     chains = (
-        members.join(peels, "txid")
+        members.dropna()
+        .join(peels, "txid")
         .groupBy("first_txid")
         .agg(
             F.max_by("txid", "step").alias("last_txid"),
@@ -124,7 +140,7 @@ def peel_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def _peels(graph: StoredGraph) -> DataFrame:
     """Transactions with one spend and two very unequal outputs."""
     splits = (
-        graph.outputs("satoshi")
+        graph.outputs("satoshi", by=TXID)
         .groupBy("txid")
         .agg(
             F.count("*").alias("n_outputs"),

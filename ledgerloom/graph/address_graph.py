@@ -6,11 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.graph.payments import links
+from ledgerloom.operators import skew
 from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.storage.workspace import materialize, snapshot
 
 
+def adjacency(edges: DataFrame) -> DataFrame:
+    """Pack edges, given as two columns of ids, into a scratch table of `id, degree, targets`.
+
+    An iteration then shuffles a row per vertex and not per edge. A busy vertex has its targets
+    spread over many rows of bounded length.
+    """
+    edges = edges.toDF("id", "target")
+    degrees = edges.groupBy("id").agg(F.count("*").alias("degree"))
+    busy = materialize(degrees.where(F.col("degree") > skew.ROWS_PER_TILE_SIDE))
+    lists = F.expr(f"coalesce(ceil(degree / {skew.ROWS_PER_TILE_SIDE}), 1)")
+    return materialize(
+        skew_join(edges, busy, "id", "left")
+        .withColumn("list_no", F.pmod(F.xxhash64("target"), lists))
+        .repartition("id", "list_no")
+        .groupBy("id", "list_no", "degree")
+        .agg(F.collect_list("target").alias("targets"))
+        .selectExpr("id", "coalesce(degree, size(targets)) as degree", "targets")
+    )
+
+
 @dataclass(frozen=True)
 class AddressGraph:
     """Scratch tables of `vertices` (`id, address`) and directed `edges` (`src, dst` as ids).
@@ -25,7 +46,7 @@ class AddressGraph:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "AddressGraph":
         """Build the graph of who paid whom from the stored graph of a data folder."""
-        return cls.of(links(StoredGraph.load(spark, data_dir)))
+        return cls.of(links(StoredGraph(spark, data_dir)))
 
     @classmethod
     def of(cls, address_links: DataFrame) -> "AddressGraph":
@@ -46,7 +67,7 @@ class AddressGraph:
     def neighbours(self) -> DataFrame:
         """`id, neighbour` once from each side for addresses that are linked in either direction."""
         pairs = self.edges.selectExpr("least(src, dst) as a", "greatest(src, dst) as b").distinct()
-        return pairs.selectExpr("stack(2, a, b, b, a) as (id, neighbour)")
+        return materialize(pairs).selectExpr("stack(2, a, b, b, a) as (id, neighbour)")
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Every `address` with the other columns of its row in `rows`, which is keyed by `id`."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.functions.headers import block_work
-from ledgerloom.operators.forest import trace_roots
+from ledgerloom.operators.forest import lineage, trace_roots
 from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.storage.workspace import materialize
@@ -18,48 +18,54 @@ from ledgerloom.storage.workspace import materialize
 
 def judge_blocks(graph: StoredGraph) -> DataFrame:
     """Each block's `height` and `chain_work`, its tree's tip, and whether it is `on_best`."""
-    blocks = graph.blocks("prev_block_hash", "bits")
-    forest = trace_roots(blocks.select(*blocks.columns[:2], block_work("bits")).toDF("node", "parent", "amount"))
-    paths = forest.paths()
+    blocks = graph.blocks("prev_block_hash", "bits").toDF("node", "parent", "bits")
+    paths = trace_roots(blocks.withColumn("amount", block_work("bits"))).drop("parent")
     best = F.min_by(F.struct("node", "depth"), F.struct(-F.col("amount"), "node"))
-    tips = materialize(paths.groupBy("root").agg(best.alias("tip")))
-    on_best = forest.lineage(tips.select("tip.node")).withColumn("on_best", F.lit(True))
-
-    verdicts = skew_join(paths.join(on_best, "node", "left"), tips, "root").selectExpr(
+    tips = paths.groupBy("root").agg(best.alias("tip"))
+    widths = paths.groupBy("root", "depth").agg(F.count("*").alias("width"))
+
+    # The best chain has a block at every height up to the tip's, so a block that is alone at its
+    # height is on it for sure. Only the few others are traced, upwards from the sure ones.
+    placed = paths.join(blocks.drop("bits"), "node")
+    placed = skew_join(skew_join(placed, widths, ["root", "depth"]), tips, "root")
+    is_sure = F.expr("node = tip.node or width = 1 and depth <= tip.depth")
+    placed = materialize(placed.withColumn("is_sure", is_sure))
+    contested = placed.where("not is_sure").select("node", "parent")
+    confirmed = contested.join(placed.where("is_sure").selectExpr("parent as node"), "node", "semi")
+    winners = lineage(contested, confirmed).withColumn("has_won", F.lit(True))
+
+    verdicts = placed.join(winners, "node", "left").selectExpr(
         "node as block_hash",
+        "parent as prev_block_hash",
         "depth as height",
         "amount as chain_work",
         "tip.node as tip_hash",
         "tip.depth as tip_height",
-        "on_best is not null as on_best",
+        "is_sure or has_won is not null as on_best",
     )
-    verdicts = materialize(verdicts)
-    forest.discard_jumps()
-    return verdicts
+    return materialize(verdicts)
 
 
 def block_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every block's root, its height above that root and its number of children."""
-    blocks = StoredGraph.load(spark, data_dir).blocks("prev_block_hash").toDF("node", "parent")
-    forest = trace_roots(blocks)
-    forest.discard_jumps()
-    children = blocks.groupBy(F.col("parent").alias("node")).count()
-    heights = forest.paths().join(children, "node", "left").selectExpr(
-        "node as block_hash", "root as root_hash", "depth as height", "coalesce(count, 0) as children"
+    blocks = StoredGraph(spark, data_dir).blocks("prev_block_hash").toDF("node", "parent")
+    children = blocks.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"))
+    heights = (
+        trace_roots(blocks)
+        .join(children, "node", "left")
+        .fillna({"children": 0})
+        .selectExpr("node as block_hash", "root as root_hash", "depth as height", "children")
     )
     return with_hex_text(heights, "block_hash", "root_hash")
 
 
 def best_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmations for the blocks of each best chain, and for stale ones where they forked off."""
-    graph = StoredGraph.load(spark, data_dir)
-    verdicts = judge_blocks(graph)
+    verdicts = judge_blocks(StoredGraph(spark, data_dir))
 
     # Among the stale blocks alone, each losing branch is a tree whose root hangs on its fork.
-    stale = graph.blocks("prev_block_hash").join(verdicts.where("not on_best"), "block_hash", "semi")
-    branches = trace_roots(stale.toDF("node", "parent"))
-    branches.discard_jumps()
-    forks = branches.paths().selectExpr(
+    stale = verdicts.where("not on_best").select("block_hash", "prev_block_hash")
+    forks = trace_roots(stale.toDF("node", "parent")).selectExpr(
         "node as block_hash", "parent as fork_hash", "depth + 1 as fork_depth"
     )
     judged = verdicts.join(forks, "block_hash", "left").selectExpr(
@@ -76,8 +82,8 @@ def best_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_header_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each block's time is later than the median time of its eleven nearest ancestors."""
-    blocks = StoredGraph.load(spark, data_dir).blocks("prev_block_hash", "block_time")
-    one = materialize(blocks.selectExpr("block_hash", "prev_block_hash", "array(block_time) as times"))
+    blocks = StoredGraph(spark, data_dir).blocks("prev_block_hash", "block_time")
+    one = materialize(blocks.withColumn("times", F.array("block_time")).drop("block_time"))
     four = materialize(_followed_by(one, one, one, one))
     twelve = _followed_by(four, four, four)
 

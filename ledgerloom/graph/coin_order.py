@@ -4,14 +4,14 @@ A transaction lines up its inputs' satoshi in order and deals them to its output
 is the fee (Anderson et al., "Making Bitcoin legal", 2018). Unlike proportional taint, this keeps
 traced coins in whole runs that never fade.
 
-Everything here is a table of *runs*: the satoshi `start` to `stop` of the output `source_txid,
-source_index` lie `shift` places further on in the output `txid, output_index`. A run's `fate` is
-null while it may move on, and then:
-
-- `unspent`: it still lies in that output.
-- `fee`: it was paid as a fee of `txid`, and has no `output_index`.
-- `untraceable`: that output was spent, but the spender's outputs, or the value of one of its
-  earlier inputs, are not stored.
+Outputs are numbered, and everything else is a table of *runs*: the satoshi `start` to `stop` of the
+output `source` lie `shift` places further on in the output `target`, `hops` transactions later. A
+run's `fate` is null while it moves on, and then:
+
+- `unspent`: it still lies in `target`.
+- `fee`: it was paid as a fee by the transaction that made `target`.
+- `untraceable`: `target` was spent, but the spender's outputs, or the value of one of its earlier
+  inputs, are not stored.
 """
 
 from functools import reduce
@@ -22,46 +22,47 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.operators.enrich import with_address
 from ledgerloom.operators.flatten import output_rows, spend_rows, transaction_rows
-from ledgerloom.operators.joins import skew_join
+from ledgerloom.operators.joins import skew_join, tiled_join
 from ledgerloom.operators.ordered import running_totals
-from ledgerloom.sources.stored_graph import OUTPOINT, OUTPUT_KEY, StoredGraph, as_outpoint
+from ledgerloom.sources.stored_graph import (
+    OUTPOINT,
+    OUTPUT_KEY,
+    TXID,
+    StoredGraph,
+    as_outpoint,
+    as_output_key,
+)
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.watchlist import watched_addresses
 from ledgerloom.storage.workspace import materialize, snapshot
 
-STEPS_PER_PASS = 4
-GREATEST_GROWTH = 8
+# So many moving runs, of about 60 bytes each, are broadcast; the moves are then only scanned.
+BROADCAST_RUNS = 1_000_000
+
+# Doubling the stride costs about one step for every so many moves, up to a fixed number of steps.
+_MOVES_PER_STEP = 300_000
+_MOST_STEPS_PER_STRIDE = 48
+_GREATEST_GROWTH = 8
 
 
 def trace_coins_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each satoshi of every output to a watched address lies now, however far it went.
 
     The runs of one watched output cover it exactly. `position` is where a run begins in its present
-    output, and `hops` how many transactions it passed. The stored graph keeps no order of inputs,
-    so there they are taken in the order of the outputs they name, as BIP 69 has it. Of rival
-    spends of one output, the one with the least txid gets the coins.
+    output, or in the fee of `txid`. The stored graph keeps no order of inputs, so there they are
+    taken in the order of the outputs they name, as BIP 69 has it. Of rival spends of one output,
+    the one with the least txid gets the coins.
     """
-    graph = StoredGraph.load(spark, data_dir)
-    transactions = transaction_rows(read_table(spark, data_dir, "parsed_blocks"))
-    transactions = transactions.withColumn("txid", F.unhex("txid"))
+    outputs, spends = _ledger(spark, data_dir)
+    watched = materialize(skew_join(outputs, watched_addresses(spark, data_dir), "address", "semi"))
+    runs = follow(_whole_outputs(watched), single_moves(outputs, spends))
 
-    columns = [*OUTPUT_KEY, "satoshi", "address"]
-    outputs = graph.output_rows.select(columns)
-    outputs = outputs.union(with_address(output_rows(transactions)).select(columns))
-    outputs = outputs.groupBy(*OUTPUT_KEY).agg(*(F.max(name).alias(name) for name in columns[2:]))
-    outputs = materialize(outputs)
-
-    decoded_spends = spend_rows(transactions).withColumn("prev_txid", F.unhex("prev_txid"))
-    spends = (
-        decoded_spends.select("txid", *OUTPOINT, "input_index")
-        .unionByName(graph.spend_rows.select("txid", *OUTPOINT), allowMissingColumns=True)
-        .groupBy("txid", *OUTPOINT)
-        .agg(F.min("input_index").alias("input_index"))
+    sources = watched.selectExpr(
+        "id as source", "address", "txid as source_txid", "output_index as source_index"
     )
-
-    watched = skew_join(outputs, watched_addresses(spark, data_dir), "address", "semi")
-    runs = follow(_whole_outputs(watched, "address"), single_moves(outputs, spends))
-    return with_hex_text(runs, "source_txid", "txid").selectExpr(
+    targets = outputs.selectExpr("id as target", *OUTPUT_KEY)
+    named = skew_join(skew_join(runs, sources, "source"), targets, "target")
+    return with_hex_text(named, "source_txid", "txid").selectExpr(
         "address as watched_address",
         "source_txid",
         "int(source_index) as source_index",
@@ -69,121 +70,141 @@ def trace_coins_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
         "stop - start as satoshi",
         "fate",
         "txid",
-        "int(output_index) as output_index",
+        "if(fate = 'fee', null, int(output_index)) as output_index",
         "start + shift as position",
         "hops",
     )
 
 
 def single_moves(outputs: DataFrame, spends: DataFrame) -> DataFrame:
-    """Runs that cover every spent output and tell where one transaction puts its satoshi.
-
-    Within a transaction, a new run begins wherever an input or an output begins. Counting the
-    beginnings of each kind up to that point tells which input and output the run belongs to, so
-    inputs are never compared with all outputs.
-    """
-    values = as_outpoint(outputs.select(*OUTPUT_KEY, "satoshi"))
-    inputs = skew_join(spends, values, OUTPOINT, "left").withColumn("is_input", F.lit(True))
-    dealt = outputs.select(*OUTPUT_KEY, "satoshi", F.lit(False).alias("is_input"))
-    fees = outputs.select("txid").distinct().withColumn("is_input", F.lit(False))
-    slots = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [inputs, dealt, fees])
-    slots = running_totals(
-        slots.where("satoshi is null or satoshi > 0"),
-        ["txid", "is_input"],
-        ["input_index", *OUTPOINT, F.asc_nulls_last("output_index")],
-        number=F.lit(1),
-        total=F.expr("coalesce(satoshi, 0)"),
+    """Runs that cover every spent output and tell where one transaction puts its satoshi."""
+    named = as_outpoint(outputs).select(*OUTPOINT, "id", "satoshi", "spender")
+    inputs = running_totals(
+        skew_join(spends, named, OUTPOINT, "left")
+        .withColumn("wins", F.expr("txid = spender"))
+        .drop("spender"),
+        TXID,
+        ["input_index", *OUTPOINT],
+        ends=F.expr("coalesce(satoshi, 0)"),
         n_unknown=F.expr("int(satoshi is null)"),
     )
-    slots = materialize(slots.withColumn("begins", F.expr("total - coalesce(satoshi, 0)")))
-
-    cuts = running_totals(
-        slots.select("txid", "begins", "is_input", "number"),
-        ["txid"],
-        ["begins", "is_input", "number"],
-        input_no=F.expr("int(is_input)"),
-        output_no=F.expr("int(not is_input)"),
-    ).select("txid", "input_no", "output_no")
-
-    winners = spends.groupBy(*OUTPOINT).agg(F.min("txid").alias("txid"))
-    sources = skew_join(slots.where("is_input and satoshi > 0"), winners, [*OUTPOINT, "txid"])
-    sources = materialize(sources.withColumnRenamed("number", "input_no").drop("output_index"))
-    targets = slots.where("not is_input").selectExpr(
-        "txid",
-        "number as output_no",
-        "output_index",
-        "begins as target_begins",
-        "begins + satoshi as target_ends",
+    totals = outputs.groupBy("txid").agg(F.expr("sum(satoshi) as dealt"), F.expr("min(id) as first"))
+    inputs = materialize(
+        skew_join(inputs.where("wins and satoshi > 0"), totals, "txid", "left")
+        .withColumn("is_placed", F.expr("n_unknown = 0 and dealt is not null"))
+        .select("txid", "id", "satoshi", "ends", "dealt", "first", "is_placed")
     )
-    overlaps = skew_join(cuts, sources.where("n_unknown = 0"), ["txid", "input_no"])
-    moves = skew_join(overlaps, targets, ["txid", "output_no"]).selectExpr(
-        "prev_txid as source_txid",
-        "prev_index as source_index",
-        "greatest(begins, target_begins) - begins as start",
-        "least(total, target_ends) - begins as stop",
-        "begins - target_begins as shift",
-        *OUTPUT_KEY,
-        "1L as hops",
-        "if(output_index is null, 'fee', null) as fate",
+    placed, lost = inputs.where("is_placed"), inputs.where("not is_placed")
+
+    slots = outputs.selectExpr(*OUTPUT_KEY, "id as target", "satoshi as size", "fate")
+    slots = running_totals(slots, TXID, ["output_index"], slot_ends=F.col("size"))
+    paid = tiled_join(placed, slots, TXID, sized_by=(placed, outputs))
+    fees = placed.selectExpr("*", "first as target", "ends - dealt as size", "ends as slot_ends")
+    return (
+        _overlaps(paid)
+        .union(_overlaps(fees.withColumn("fate", F.lit("fee"))))
+        .union(_whole_outputs(lost.withColumn("fate", F.lit("untraceable"))))
     )
 
-    has_outputs = targets.where("output_no = 1").selectExpr("txid", "true as has_outputs")
-    lost = skew_join(sources, has_outputs, "txid", "left").where("n_unknown > 0 or has_outputs is null")
-    lost = _whole_outputs(lost.select(*OUTPOINT, "satoshi").toDF(*OUTPUT_KEY, "satoshi"))
-    return moves.where("start < stop").unionByName(lost.withColumn("fate", F.lit("untraceable")))
-
 
 def follow(runs: DataFrame, moves: DataFrame) -> DataFrame:
     """Apply `moves` to `runs` until every run has a fate.
 
-    After each pass the moves are applied to themselves, which doubles their stride, so the passes
-    grow with the logarithm of the longest trail. Longer strides cut runs finer; once the table of
-    moves has grown `GREATEST_GROWTH` times, the stride stays as it is.
+    Whenever the steps have cost about as much as it would to apply the moves to themselves, that is
+    done, and doubles their stride. The steps thus grow with the logarithm of the longest trail.
+    Longer strides cut runs finer, so the doubling ends if the table of moves grows too large.
     """
-    stride = snapshot(moves, n_runs="count(*)")
-    budget = GREATEST_GROWTH * stride.metrics["n_runs"]
-    settled = []
+    stride = snapshot(moves, n_moves="count(*)")
+    budget = _GREATEST_GROWTH * stride.metrics["n_moves"]
+    settled, steps = [], 0
     while True:
-        for _ in range(STEPS_PER_PASS):
-            runs = _advance(runs, stride.rows)
         advanced = snapshot(runs, n_moving="count_if(fate is null)")
         settled.append(advanced.rows.where("fate is not null"))
-        if not advanced.metrics["n_moving"]:
+        n_moving, n_moves = advanced.metrics["n_moving"], stride.metrics["n_moves"]
+        if not n_moving:
             stride.discard()
             return reduce(DataFrame.union, settled)
-        runs = advanced.rows.where("fate is null")
-        if stride.metrics["n_runs"] < budget:
-            stride = snapshot(_advance(stride.rows, stride.rows), replacing=stride, n_runs="count(*)")
+
+        moving = advanced.rows.where("fate is null")
+        if steps > min(n_moves // _MOVES_PER_STEP, _MOST_STEPS_PER_STRIDE) and n_moves < budget:
+            stride = snapshot(_doubled(stride.rows, moving), replacing=stride, n_moves="count(*)")
+            steps = 0
+        if len(settled) > _MOST_STEPS_PER_STRIDE:
+            settled = [materialize(reduce(DataFrame.union, settled))]
+        runs = _advance(F.broadcast(moving) if n_moving <= BROADCAST_RUNS else moving, stride.rows)
+        steps += 1
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The outputs, numbered and with their `spender`, and the spends, stored or newly decoded."""
+    graph = StoredGraph(spark, data_dir)
+    transactions = transaction_rows(read_table(spark, data_dir, "parsed_blocks"))
+    transactions = transactions.withColumn("txid", F.unhex("txid"))
+
+    decoded_spends = spend_rows(transactions).withColumn("prev_txid", F.unhex("prev_txid"))
+    spends = decoded_spends.select("txid", *OUTPOINT, "input_index").unionByName(
+        graph.spend_rows.select("txid", *OUTPOINT), allowMissingColumns=True
+    )
+    spenders = as_output_key(spends.groupBy(*OUTPOINT).agg(F.min("txid").alias("spender")))
+
+    columns = [*OUTPUT_KEY, "satoshi", "address"]
+    outputs = (
+        graph.output_rows.select(columns)
+        .union(with_address(output_rows(transactions)).select(columns))
+        .groupBy(*OUTPUT_KEY)
+        .agg(F.max("satoshi").alias("satoshi"), F.max("address").alias("address"))
+        .join(spenders, OUTPUT_KEY, "left")
+        .withColumn("fate", F.expr("if(spender is null, 'unspent', null)"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    first_position = F.min("input_index").alias("input_index")
+    return materialize(outputs), spends.groupBy("txid", *OUTPOINT).agg(first_position)
 
 
-def _whole_outputs(outputs: DataFrame, *carried: str) -> DataFrame:
+def _whole_outputs(outputs: DataFrame) -> DataFrame:
     return outputs.where("satoshi > 0").selectExpr(
-        *carried,
-        "txid as source_txid",
-        "output_index as source_index",
+        "id as source",
         "0L as start",
         "satoshi as stop",
         "0L as shift",
-        *OUTPUT_KEY,
+        "id as target",
         "0L as hops",
-        "string(null) as fate",
+        "fate",
     )
 
 
-def _advance(runs: DataFrame, moves: DataFrame) -> DataFrame:
-    """Cut each moving run along the moves of its output. One that meets none is unspent."""
-    meets = """
-        txid = move.source_txid and output_index = move.source_index and fate is null
-        and start + shift < move.stop and stop + shift > move.start"""
-    joined = runs.join(moves.select(F.struct("*").alias("move")), F.expr(meets), "left")
-    return joined.withColumns(
-        {
-            "start": F.expr("greatest(start, move.start - shift)"),
-            "stop": F.expr("least(stop, move.stop - shift)"),
-            "shift": F.expr("shift + coalesce(move.shift, 0)"),
-            "txid": F.expr("coalesce(move.txid, txid)"),
-            "output_index": F.expr("if(move is null, output_index, move.output_index)"),
-            "hops": F.expr("hops + coalesce(move.hops, 0)"),
-            "fate": F.expr("if(move is null, coalesce(fate, 'unspent'), move.fate)"),
-        }
-    ).drop("move")
+def _overlaps(pairs: DataFrame) -> DataFrame:
+    """The run that an input shares with a slot, if any, given where each ends in the line-up."""
+    begins, slot_begins = "(ends - satoshi)", "(slot_ends - size)"
+    runs = pairs.selectExpr(
+        "id as source",
+        f"greatest({begins}, {slot_begins}) - {begins} as start",
+        f"least(ends, slot_ends) - {begins} as stop",
+        f"{begins} - {slot_begins} as shift",
+        "target",
+        "1L as hops",
+        "fate",
+    )
+    return runs.where("start < stop")
+
+
+def _doubled(moves: DataFrame, moving: DataFrame) -> DataFrame:
+    """Moves of twice the stride, from those outputs where a run can still come to lie."""
+    reachable = moves.where("fate is null").union(moving).selectExpr("target as source").distinct()
+    needed = skew_join(moves, reachable, "source", "semi")
+    return needed.where("fate is not null").union(_advance(needed.where("fate is null"), moves))
+
+
+def _advance(moving: DataFrame, moves: DataFrame) -> DataFrame:
+    """Cut each run along the moves of the output it lies in."""
+    meets = "target = move_source and start + shift < move_stop and stop + shift > move_start"
+    onward = moves.toDF(*(f"move_{name}" for name in moves.columns))
+    return moving.join(onward, F.expr(meets)).selectExpr(
+        "source",
+        "greatest(start, move_start - shift) as start",
+        "least(stop, move_stop - shift) as stop",
+        "shift + move_shift as shift",
+        "move_target as target",
+        "hops + move_hops as hops",
+        "move_fate as fate",
+    )

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import WEEK
-from ledgerloom.operators.joins import skew_join, tiled_join
-from ledgerloom.sources.stored_graph import HAS_ADDRESS, StoredGraph
+from ledgerloom.operators import skew
+from ledgerloom.operators.joins import tiled_join
+from ledgerloom.sources.stored_graph import HAS_ADDRESS, TXID, StoredGraph
 
 
 def payments(graph: StoredGraph) -> DataFrame:
     """Each `txid, src, dst` once."""
-    payers = graph.sending_addresses().distinct().toDF("txid", "src")
-    payees = graph.receiving_addresses().distinct().toDF("txid", "dst")
+    payers = graph.gathered(graph.sending_addresses(), TXID).distinct().toDF("txid", "src")
+    payees = graph.gathered(graph.receiving_addresses(), TXID).distinct().toDF("txid", "dst")
     return _pair_up(graph, payers, payees)
 
 
@@ -27,15 +28,15 @@ def links(graph: StoredGraph) -> DataFrame:
 
 def address_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with its transactions and value; payers share an output by what they put in."""
-    graph = StoredGraph.load(spark, data_dir)
-    inputs = graph.resolve(graph.spends(), "satoshi", "address")
+    graph = StoredGraph(spark, data_dir)
+    inputs = graph.gathered(graph.resolve(graph.spends(), "satoshi", "address"), TXID)
     sent = inputs.groupBy("txid", F.col("address").alias("src")).agg(F.sum("satoshi").alias("sent"))
     totals = sent.groupBy("txid").agg(F.sum("sent").alias("total_in"))
-    payers = skew_join(sent, totals, "txid").selectExpr(
+    payers = graph.join(sent, totals, "txid").selectExpr(
         "txid", "src", "coalesce(try_divide(sent, total_in), 0) as share"
     )
     payees = (
-        graph.outputs("satoshi", "address", where=HAS_ADDRESS)
+        graph.outputs("satoshi", "address", where=HAS_ADDRESS, by=TXID)
         .groupBy("txid", F.col("address").alias("dst"))
         .agg(F.sum("satoshi").alias("received"))
     )
@@ -48,7 +49,7 @@ def address_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trips(spark: SparkSession, data_dir: str, within_seconds: int = WEEK) -> DataFrame:
     """Pairs of addresses where another transaction pays back within a week of a payment."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     pair = ["low", "high"]
     moments = (
         graph.dated(payments(graph))
@@ -114,5 +115,9 @@ def round_trips(spark: SparkSession, data_dir: str, within_seconds: int = WEEK)
 
 
 def _pair_up(graph: StoredGraph, payers: DataFrame, payees: DataFrame) -> DataFrame:
-    pairs = tiled_join(payers, payees, ["txid"], sized_by=(graph.spend_rows, graph.output_rows))
-    return pairs.where("src != dst")
+    if graph.most_rows_per_txid <= 3 * skew.ROWS_PER_TILE_SIDE:
+        pairs = payers.join(payees, TXID)
+    else:
+        pairs = tiled_join(payers, payees, TXID, sized_by=(graph.spend_rows, graph.output_rows))
+    # A bare comparison would be pushed into the payers' shuffle, which could then not be shared.
+    return pairs.where("coalesce(src != dst, false)")

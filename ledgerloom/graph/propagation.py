@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.address_graph import AddressGraph
+from ledgerloom.graph.address_graph import AddressGraph, adjacency
 from ledgerloom.operators.joins import skew_join
-from ledgerloom.storage.workspace import materialize, snapshot
+from ledgerloom.storage.workspace import snapshot
 
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
@@ -20,24 +20,16 @@ def pagerank(graph: AddressGraph, iterations: int = PAGERANK_ITERATIONS) -> Data
     scores of addresses that pay nobody. Only that one number leaves the cluster per iteration.
     """
     n_vertices = max(graph.n_vertices, 1)
-    shares = graph.edges.groupBy("src").agg((DAMPING / F.count("*")).alias("share"))
-    edges = materialize(skew_join(graph.edges, shares, "src"))
+    payees = adjacency(graph.edges.select("src", "dst"))
 
-    base, arrived = 1 / n_vertices, None
+    senders, score, arrived = payees, f"1D / {n_vertices}", None
     for _ in range(iterations):
-        if arrived is None:
-            sending = edges.withColumn("arrived", F.lit(0.0))
-        else:
-            sending = edges.join(arrived.rows.withColumnRenamed("id", "src"), "src", "left")
-        score = F.coalesce("arrived", F.lit(0.0)) + base
-        totals = sending.groupBy(F.col("dst").alias("id")).agg(
-            F.sum(score * F.col("share")).alias("arrived")
-        )
+        sent = senders.selectExpr("explode(targets) as id", f"{DAMPING}D * ({score}) / degree as part")
+        totals = sent.groupBy("id").agg(F.expr("sum(part) as arrived"))
         arrived = snapshot(totals, replacing=arrived, total="coalesce(sum(arrived), 0)")
-        base = (1 - arrived.metrics["total"]) / n_vertices
-
-    score = F.coalesce("arrived", F.lit(0.0)) + base
-    return graph.named(arrived.rows).select("address", score.alias("score"))
+        senders = payees.join(arrived.rows, "id", "left")
+        score = f"coalesce(arrived, 0) + {(1 - arrived.metrics['total']) / n_vertices}D"
+    return graph.named(arrived.rows).selectExpr("address", f"{score} as score")
 
 
 def vote_on_labels(graph: AddressGraph, iterations: int = VOTING_ITERATIONS) -> DataFrame:
@@ -46,15 +38,13 @@ def vote_on_labels(graph: AddressGraph, iterations: int = VOTING_ITERATIONS) ->
     A vertex votes for itself too, and ties go to the least label. Votes are counted in two
     aggregations, so the neighbours of a hub are never gathered in one place.
     """
-    voters = materialize(graph.neighbours())
-    labels = None
-    for _ in range(iterations):
-        if labels is None:
-            votes = voters.toDF("id", "label").union(graph.vertices.select("id", "id"))
-        else:
-            theirs = voters.join(labels.rows.toDF("neighbour", "label"), "neighbour")
-            votes = theirs.select("id", "label").union(labels.rows)
-        tally = votes.groupBy("id", "label").count()
+    voters = adjacency(graph.neighbours())
+    # At first all labels differ, so every count is 1 and the least label wins.
+    least = F.expr("min(least(id, array_min(targets))) as label")
+    labels = snapshot(voters.groupBy("id").agg(least))
+    for _ in range(iterations - 1):
+        cast = voters.join(labels.rows, "id").selectExpr("explode(targets) as id", "label")
+        tally = cast.union(labels.rows).groupBy("id", "label").count()
         winners = tally.groupBy("id").agg(F.expr("min(struct(-count, label)).label as label"))
         labels = snapshot(winners, replacing=labels)
     return labels.rows
@@ -70,5 +60,5 @@ def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = AddressGraph.load(spark, data_dir)
     labels = vote_on_labels(graph)
     sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
-    communities = graph.vertices.selectExpr("id as label", "address as community").join(sizes, "label")
-    return skew_join(graph.named(labels), communities, "label").drop("label")
+    names = graph.vertices.selectExpr("id as label", "address as community")
+    return skew_join(graph.named(labels), names.join(sizes, "label"), "label").drop("label")

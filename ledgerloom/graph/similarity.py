@@ -37,7 +37,7 @@ def similar_payers(address_links: DataFrame, fewest_payees: int = FEWEST_PAYEES)
 
 def similar_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of addresses with eight or more payees each and a Jaccard similarity of 0.5 or more."""
-    return similar_payers(links(StoredGraph.load(spark, data_dir)))
+    return similar_payers(links(StoredGraph(spark, data_dir)))
 
 
 def _candidates(members: DataFrame) -> DataFrame:

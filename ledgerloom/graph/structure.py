@@ -13,7 +13,7 @@ from ledgerloom.storage.workspace import materialize
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many addresses have each number of payers (`in`), payees (`out`) and neighbours (`any`)."""
     pairs = (
-        payments(StoredGraph.load(spark, data_dir))
+        payments(StoredGraph(spark, data_dir))
         .groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
         .agg(F.expr("some(src < dst) as up"), F.expr("some(src > dst) as down"))
     )

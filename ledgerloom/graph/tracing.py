@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.graph.payments import links
 from ledgerloom.operators.joins import skew_join
-from ledgerloom.sources.stored_graph import OUTPOINT, StoredGraph, as_outpoint
+from ledgerloom.sources.stored_graph import OUTPOINT, OUTPUT_KEY, StoredGraph, as_outpoint
 from ledgerloom.sources.watchlist import watched_addresses, watched_cases
 from ledgerloom.storage.workspace import materialize, snapshot
 
@@ -37,7 +37,7 @@ def shortest_hops(address_links: DataFrame, cases: DataFrame, max_hops: int) ->
 
 def watchlist_hops(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
     """How many payments separate each address from a case, and `via` whom the last one came."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     return shortest_hops(links(graph), watched_cases(spark, data_dir), max_hops)
 
 
@@ -50,16 +50,16 @@ def taint_shares(spark: SparkSession, data_dir: str, depth: int = TAINT_DEPTH) -
     """
     if depth < 1:
         raise ValueError("The depth must be at least 1.")
-    graph = StoredGraph.load(spark, data_dir)
-    watched = skew_join(graph.output_rows, watched_addresses(spark, data_dir), "address", "semi")
-    watched = watched.selectExpr("txid", "output_index", "true as is_watched").distinct()
-    outputs = graph.outputs("satoshi").join(watched, ["txid", "output_index"], "left")
-    outputs = materialize(outputs.fillna({"is_watched": False}))
+    graph = StoredGraph(spark, data_dir)
+    watched = watched_addresses(spark, data_dir).withColumn("is_watched", F.lit(True))
+    outputs = skew_join(graph.output_rows, watched, "address", "left").fillna({"is_watched": False})
+    outputs = graph.gathered(outputs.select(*OUTPUT_KEY, "satoshi", "is_watched"), OUTPUT_KEY)
+    outputs = outputs.distinct()
 
-    inputs = skew_join(graph.spends(), as_outpoint(outputs.where("satoshi > 0")), OUTPOINT)
+    inputs = graph.join(graph.spends(), as_outpoint(outputs.where("satoshi > 0")), OUTPOINT)
     inputs = materialize(inputs.drop("prev_index"))
     totals = inputs.groupBy("txid").agg(F.sum("satoshi").alias("total_in"))
-    weights = skew_join(inputs, totals, "txid").selectExpr(
+    weights = graph.join(inputs, totals, "txid").selectExpr(
         "txid", "prev_txid", "is_watched", "satoshi / total_in as weight"
     )
     weights = materialize(weights)
@@ -76,11 +76,11 @@ def taint_shares(spark: SparkSession, data_dir: str, depth: int = TAINT_DEPTH) -
 
     shares = reduce(DataFrame.union, steps).groupBy("txid").agg(F.sum("share").alias("share"))
     tainted = (
-        skew_join(outputs, shares, "txid", "left")
+        graph.join(graph.with_unspent(outputs), shares, "txid", "left")
         .withColumn("share", F.expr("if(is_watched, 1D, share)"))
         .where("share > 0")
     )
-    return with_hex_text(graph.with_unspent(tainted), "txid").selectExpr(
+    return with_hex_text(tainted, "txid").selectExpr(
         "txid",
         "int(output_index) as output_index",
         "share",

@@ -94,14 +94,14 @@ class WalletTable:
 
 def wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signing address with its wallet and that wallet's size."""
-    signatures = stored_signatures(StoredGraph.load(spark, data_dir))
+    signatures = stored_signatures(StoredGraph(spark, data_dir))
     return cluster(signatures, first_signers(signatures))
 
 
 def merge_wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wallets of the stored graph, add the decoded blocks, and show what merged."""
     table = WalletTable(spark, new_folder(spark, "wallets"))
-    table.update(stored_signatures(StoredGraph.load(spark, data_dir)))
+    table.update(stored_signatures(StoredGraph(spark, data_dir)))
     before = table.read().toDF("address", "old_wallet")
     table.update(block_signatures(read_table(spark, data_dir, "parsed_blocks")))
 
@@ -112,7 +112,7 @@ def merge_wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each wallet paid each other wallet, and itself as change."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     signatures = stored_signatures(graph)
     anchors = materialize(first_signers(signatures))
     wallets = materialize(cluster(signatures, anchors).where("address != wallet"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.analytics.balances import lifetime_totals
 from ledgerloom.learning.features import FOREST, SEED, as_vectors, feature_array
-from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.stored_graph import (
     HAS_ADDRESS,
     OUTPOINT,
@@ -43,10 +42,11 @@ _BEHAVIOUR = [
 def address_behaviour(graph: StoredGraph) -> DataFrame:
     """`address, features`: how an address is paid, how long it waits and how it spends."""
     shape = ["is_coinbase", "n_inputs", "n_outputs", "total_out"]
-    transactions = graph.transactions(*shape)
-    transactions = materialize(transactions.selectExpr("txid", "unix_seconds(block_time) as second", *shape))
+    transactions = materialize(
+        graph.transactions(*shape).selectExpr("txid", "unix_seconds(block_time) as second", *shape)
+    )
     spenders = (
-        skew_join(graph.spend_rows, transactions, "txid")
+        graph.join(graph.spend_rows, transactions, "txid")
         .groupBy(*OUTPOINT)
         .agg(
             F.min("second").alias("spent_at"),
@@ -56,7 +56,7 @@ def address_behaviour(graph: StoredGraph) -> DataFrame:
     )
     outputs = graph.outputs("satoshi", "address", where=HAS_ADDRESS)
     outputs = outputs.join(as_output_key(spenders), OUTPUT_KEY, "left")
-    outputs = skew_join(outputs, transactions, "txid", "left")
+    outputs = graph.join(outputs, transactions, "txid", "left")
     return outputs.groupBy("address").agg(feature_array(_BEHAVIOUR))
 
 
@@ -74,7 +74,7 @@ def classify_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tags = agreed_tags(read_table(spark, data_dir, "address_tags"))
     addresses = (
-        address_behaviour(StoredGraph.load(spark, data_dir))
+        address_behaviour(StoredGraph(spark, data_dir))
         .join(tags, "address", "left")
         .withColumn("held_out", F.expr("sha2(address, 256) < '4'"))
     )
@@ -99,7 +99,7 @@ def classify_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide addresses into eight segments by k-means over their standardised log totals."""
     figures = ["n_outputs", "n_spent", "received", "balance"]
-    totals = lifetime_totals(StoredGraph.load(spark, data_dir))
+    totals = lifetime_totals(StoredGraph(spark, data_dir))
     totals = totals.withColumn("n_spent", F.expr("n_outputs - n_unspent"))
     totals = snapshot(
         totals.select("address", *figures),

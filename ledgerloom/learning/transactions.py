@@ -12,7 +12,6 @@ from ledgerloom.analytics.holdings import with_first_spend
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.functions.times import DAY, WEEK
 from ledgerloom.learning.features import FOREST, as_vectors, feature_array
-from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.storage.workspace import snapshot
 
@@ -52,7 +51,7 @@ def transaction_anomalies(
     """Score each transaction with a known fee by its squared Mahalanobis distance from the mean."""
     axes = [f"log1p({name})" for name in ("n_inputs", "n_outputs", "total_out", "fee")]
     cells = list(combinations_with_replacement(range(len(axes)), 2))
-    paying = with_fees(StoredGraph.load(spark, data_dir), "n_outputs").where("fee >= 0")
+    paying = with_fees(StoredGraph(spark, data_dir), "n_outputs").where("fee >= 0")
     points = snapshot(
         paying.selectExpr("txid", *(f"{axis} as x{i}" for i, axis in enumerate(axes))),
         **{f"mean{i}": f"coalesce(avg(x{i}), 0)" for i in range(len(axes))},
@@ -74,7 +73,7 @@ def predict_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A prediction sees only the transaction's own fields and time, never the value of its inputs.
     """
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     examples = with_fees(graph, "n_outputs", "has_witness").where("fee >= 0")
     examples = examples.select(
         "txid",
@@ -92,7 +91,7 @@ def predict_quick_spends(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A week's gap before those days keeps everything that happened in them out of the training labels.
     """
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     test_end = _latest_second(graph) - WEEK
     test_start = test_end - TEST_SECONDS
 
@@ -102,7 +101,7 @@ def predict_quick_spends(spark: SparkSession, data_dir: str) -> DataFrame:
     quick = F.coalesce(F.unix_seconds("spend_time") <= second + WEEK, F.lit(False))
     is_training = second <= test_start - WEEK
     examples = (
-        skew_join(outputs, transactions, "txid")
+        graph.join(outputs, transactions, "txid")
         .where(is_training | second.between(test_start + 1, test_end))
         .select(
             "txid",

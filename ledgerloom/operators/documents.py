@@ -7,7 +7,7 @@ adds `Source` and `Target`. Ends are named by computed ids, so nothing is joined
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.headers import difficulty
@@ -18,8 +18,6 @@ from ledgerloom.labels import FREE_ID_LABELS, GRAPH_NAME
 from ledgerloom.operators.enrich import with_address, with_script_text, with_signer, with_totals
 from ledgerloom.operators.flatten import output_rows, spend_rows
 
-Value = Column | str
-
 
 @dataclass(frozen=True)
 class GraphFormat:
@@ -55,107 +53,121 @@ def without_free_ids(elements: DataFrame) -> DataFrame:
     return elements.withColumn("id", F.when(~F.col("label").isin(*FREE_ID_LABELS), F.col("id")))
 
 
+# From here on, elements are put together as SQL text: expressions this large are far quicker to
+# build that way than column by column.
+
+
 def _block_level(headers: DataFrame, style: GraphFormat) -> DataFrame:
+    rows = headers.withColumns(
+        {
+            "difficulty": difficulty(F.col("bits")),
+            "time_text": iso_text("block_time"),
+            "edge_id": hashed_edge_id("PREVIOUS", "block_hash", "prev_block_hash"),
+        }
+    )
     properties = {
         "PreviousBlockHash": "prev_block_hash",
         "Nonce": "nonce",
-        "Difficulty": _struct({"Difficulty": difficulty(F.col("bits"))}),
+        "Difficulty": _struct({"Difficulty": "difficulty"}),
         "Version": "block_version",
-        "Time": iso_text("block_time"),
+        "Time": "time_text",
         "MerkleRoot": "merkle_root",
     }
     elements = [_element(style, "block", "block_hash", properties)]
     if style.previous_edges:
-        elements.append(_plain_edge(style, "PREVIOUS", "block_hash", "prev_block_hash"))
-    return _rows(headers, style, elements)
+        elements.append(_element(style, "PREVIOUS", "edge_id", {}, "block_hash", "prev_block_hash"))
+    return _rows(rows, style, elements)
 
 
 def _transaction_level(transactions: DataFrame, style: GraphFormat) -> DataFrame:
-    rows = with_totals(transactions).withColumn("lock_text", lock_time_text(F.col("lock_time")))
+    rows = with_totals(transactions).withColumns(
+        {
+            "lock_time_text": lock_time_text(F.col("lock_time")),
+            "edge_id": dashed_id("block_hash", "tx_index"),
+        }
+    )
     properties = {
         "Version": "tx_version",
         "HasWitness": "has_witness",
         "NoOfInputs": "n_inputs",
         "NoOfOutputs": "n_outputs",
-        "LockTime": "lock_text",
+        "LockTime": "lock_time_text",
         "IsCoinBase": "is_coinbase",
         "TotalOut": "total_out",
     }
     script = {"ScriptLength": "coinbase_script_length", "Script": "coinbase_script"}
     coinbase = _element(style, "tx", "txid", properties | script)
     ordinary = _element(style, "tx", "txid", properties)
-    position = dashed_id("block_hash", "tx_index")
-    elements = [
-        F.when(F.col("is_coinbase"), coinbase).otherwise(ordinary),
-        _element(style, "MINED_IN", position, {}, ends=("txid", "block_hash")),
-    ]
-    return _rows(rows, style, elements)
+    mined_in = _element(style, "MINED_IN", "edge_id", {}, "txid", "block_hash")
+    return _rows(rows, style, [f"if(is_coinbase, {coinbase}, {ordinary})", mined_in])
 
 
 def _input_level(transactions: DataFrame, style: GraphFormat) -> DataFrame:
+    output_id = dashed_id("prev_txid", "prev_index")
     rows = with_signer(spend_rows(transactions))
-    rows = rows.withColumn("output_id", dashed_id("prev_txid", "prev_index"))
+    rows = rows.withColumns({"output_id": output_id, "edge_id": spent_edge_id(output_id)})
     properties = {
         "SignedBy": "signed_by",
         "SignedBy_Address": "signed_by_address",
         "ScriptLength": "script_length",
         "Script": "script_hex",
     }
-    edge_id, ends = spent_edge_id("output_id"), ("output_id", "txid")
-    return _rows(rows, style, [_element(style, "SPENT", edge_id, properties, ends)])
+    spent = _element(style, "SPENT", "edge_id", properties, "output_id", "txid")
+    return _rows(rows, style, [spent])
 
 
 def _output_level(transactions: DataFrame, style: GraphFormat) -> DataFrame:
-    rows = with_address(with_script_text(output_rows(transactions)))
-    rows = rows.withColumn("output_id", dashed_id("txid", "output_index"))
+    rows = (
+        with_address(with_script_text(output_rows(transactions)))
+        .withColumn("output_id", dashed_id("txid", "output_index"))
+        .withColumn("produced_id", hashed_edge_id("PRODUCED", "txid", "output_id"))
+        .withColumn("locked_id", hashed_edge_id("LOCKED_AT", "output_id", "address"))
+    )
     properties = {"Value": "satoshi", "ScriptLength": "script_length", "Script": "script_text"}
     with_key = _element(style, "address", "address", {"Public_Key": "public_key"})
     without_key = _element(style, "address", "address", {})
-    has_address = F.col("address").isNotNull()
+    locked_at = _element(style, "LOCKED_AT", "locked_id", {}, "output_id", "address")
     elements = [
         _element(style, "txout", "output_id", properties),
-        _plain_edge(style, "PRODUCED", "txid", "output_id"),
-        F.when(F.col("public_key").isNotNull(), with_key).when(has_address, without_key),
-        F.when(has_address, _plain_edge(style, "LOCKED_AT", "output_id", "address")),
+        _element(style, "PRODUCED", "produced_id", {}, "txid", "output_id"),
+        f"if(address is null, null, if(public_key is null, {without_key}, {with_key}))",
+        f"if(address is null, null, {locked_at})",
     ]
     return _rows(rows, style, elements).where("label is not null")
 
 
-def _rows(source: DataFrame, style: GraphFormat, elements: list[Column]) -> DataFrame:
-    carried = ["file_path"] if style.origin else []
-    return source.select(F.inline(F.array(*elements)), *carried)
-
-
-def _plain_edge(style: GraphFormat, label: str, src: str, dst: str) -> Column:
-    return _element(style, label, hashed_edge_id(label, src, dst), {}, ends=(src, dst))
+def _rows(source: DataFrame, style: GraphFormat, elements: list[str]) -> DataFrame:
+    named = source.withColumn("graphs", F.lit([style.graph_name]))
+    return named.selectExpr(f"inline(array({', '.join(elements)}))")
 
 
 def _element(
     style: GraphFormat,
     label: str,
-    element_id: Value,
-    properties: dict[str, Value],
-    ends: tuple[str, str] | None = None,
-) -> Column:
-    src, dst = ends or [F.lit(None).cast("string")] * 2
+    element_id: str,
+    properties: dict[str, str],
+    src: str | None = None,
+    dst: str | None = None,
+) -> str:
     members = {"Id": element_id}
-    if ends:
+    if src:
         members |= {"Source": src, "Target": dst}
-    members["Meta"] = _struct({"Label": F.lit(label), "Graphs": F.lit([style.graph_name])})
+    members["Meta"] = _struct({"Label": f"'{label}'", "Graphs": "graphs"})
     members["Data"] = _struct(properties)
     if style.origin:
         members["Origin"] = "file_path"
     return _struct(
         {
-            "label": F.lit(label),
+            "label": f"'{label}'",
             "id": element_id,
-            "src": src,
-            "dst": dst,
-            "data_keys": F.lit(",".join(sorted(properties))),
-            "document": F.to_json(_struct(members), {"ignoreNullFields": "false"}),
+            "src": src or "string(null)",
+            "dst": dst or "string(null)",
+            "data_keys": f"'{','.join(sorted(properties))}'",
+            "document": f"to_json({_struct(members)}, map('ignoreNullFields', 'false'))",
         }
     )
 
 
-def _struct(members: dict[str, Value]) -> Column:
-    return F.named_struct(*(part for name in members for part in (F.lit(name), members[name])))
+def _struct(members: dict[str, str]) -> str:
+    pairs = ", ".join(f"'{name}', {value}" for name, value in members.items())
+    return f"named_struct({pairs})"

@@ -5,7 +5,7 @@ three nodes beyond, so stretches grow fourfold and a chain of a million nodes ta
 chain is ever gathered in one task.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,59 +16,56 @@ from ledgerloom.storage.workspace import Snapshot, snapshot
 JUMPS_PER_PASS = 3
 
 
-@dataclass(frozen=True)
-class Forest:
-    """The stretches of every node after each pass, the last of which reaches all roots."""
+def trace_roots(nodes: DataFrame) -> DataFrame:
+    """`node, root, depth`, the `amount` summed from root to node, and the root's own `parent`.
 
-    passes: list[Snapshot]
-
-    def paths(self) -> DataFrame:
-        """`node, root, depth`, the `amount` summed from root to node, and the root's `parent`."""
-        return self.passes[-1].rows.selectExpr("node", "top as root", "depth", "amount", "parent")
-
-    def lineage(self, leaves: DataFrame) -> DataFrame:
-        """The `node`s in `leaves`, at most one per tree, and all their ancestors, each once.
-
-        The longest jumps mark a few far-apart ancestors, and ever shorter ones fill the gaps.
-        """
-        marked = leaves.select("node")
-        for stretches in reversed(self.passes[:-1]):
-            jumps = stretches.rows.where("not finished").select("node", "parent")
-            walk = marked.selectExpr("node", "array(node) as passed")
-            for _ in range(JUMPS_PER_PASS):
-                walk = skew_join(walk, jumps, "node", "left").selectExpr(
-                    "coalesce(parent, node) as node",
-                    "if(parent is null, passed, array_append(passed, parent)) as passed",
-                )
-            marked = walk.selectExpr("explode(passed) as node")
-        return self.paths().join(marked.distinct(), "node", "left_semi").select("node")
-
-    def discard_jumps(self) -> None:
-        """Free the tables that only `lineage` needs."""
-        for stretches in self.passes[:-1]:
-            stretches.discard()
+    `nodes` has a unique `node`, its `parent` and optionally an `amount`. A root's parent is null or
+    names no node. The pointers must not form a cycle.
+    """
+    last = None
+    for stretches in _passes(nodes):
+        if last:
+            last.discard()
+        last = stretches
+    return last.rows.selectExpr("node", "top as root", "depth", "amount", "parent")
 
 
-def trace_roots(nodes: DataFrame) -> Forest:
-    """Find the root of every node.
+def lineage(nodes: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Each `node` of `leaves` and all its ancestors among `nodes`, once.
 
-    `nodes` has a unique `node`, its `parent` and optionally an `amount` to sum along paths. A root's
-    parent is null or names no node. The pointers must not form a cycle.
+    The longest jumps mark a few far-apart ancestors, and ever shorter ones fill the gaps.
     """
+    *shorter, whole = _passes(nodes)
+    marked = leaves.select("node")
+    for stretches in reversed(shorter):
+        jumps = stretches.rows.where("not finished").select("node", "parent")
+        walk = marked.selectExpr("node", "array(node) as passed")
+        for _ in range(JUMPS_PER_PASS):
+            walk = skew_join(walk, jumps, "node", "left").selectExpr(
+                "coalesce(parent, node) as node",
+                "if(parent is null, passed, array_append(passed, parent)) as passed",
+            )
+        marked = walk.selectExpr("explode(passed) as node").distinct()
+        marked = snapshot(marked, replacing=stretches).rows
+    return whole.rows.select("node").join(marked, "node", "semi")
+
+
+def _passes(nodes: DataFrame) -> Iterator[Snapshot]:
+    """The stretches of every node after each pass, until all of them reach their roots."""
     if "amount" not in nodes.columns:
         nodes = nodes.withColumn("amount", F.lit(0))
     stretches = nodes.selectExpr(
         "node", "node as top", "parent", "0L as depth", "amount", "parent is null as finished"
     )
-    passes = []
+    length = 1
     while True:
         written = snapshot(stretches, n_nodes="count(*)", n_open="count_if(not finished)")
-        passes.append(written)
+        yield written
         if not written.metrics["n_open"]:
-            return Forest(passes)
-        if (JUMPS_PER_PASS + 1) ** (len(passes) - 1) > written.metrics["n_nodes"]:
+            return
+        if length > written.metrics["n_nodes"]:
             raise ValueError("The parent pointers form a cycle.")
-        stretches = _extend(written.rows)
+        stretches, length = _extend(written.rows), length * (JUMPS_PER_PASS + 1)
 
 
 def _extend(stretches: DataFrame) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import skew
 from ledgerloom.storage.workspace import snapshot
 
-ROWS_PER_TILE_SIDE = 1000
-
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
@@ -33,21 +32,20 @@ def tiled_join(
     right: DataFrame,
     keys: list[str],
     sized_by: tuple[DataFrame, DataFrame] | None = None,
-    rows_per_side: int = ROWS_PER_TILE_SIDE,
 ) -> DataFrame:
     """A many-to-many inner join that spreads the matches of each large key over a grid of tasks.
 
     Adaptive execution sees only the bytes that go into a join, not the rows that come out. Here a
-    key with more than `rows_per_side` rows on a side has that side cut into bands, and each pair
-    of bands is joined on its own. Every match is made exactly once.
+    key with many rows on a side has that side cut into bands, and each pair of bands is joined on
+    its own. Every match is made exactly once.
 
     `sized_by` may name two cheaper tables with at least as many rows per key as the two sides.
     """
     left_size, right_size = sized_by or (left, right)
     mentions = left_size.selectExpr(*keys, "1 as on_left").union(right_size.selectExpr(*keys, "0"))
     bands = mentions.groupBy(*keys).agg(
-        F.expr(f"ceil(sum(on_left) / {rows_per_side}) as _left_bands"),
-        F.expr(f"ceil(sum(1 - on_left) / {rows_per_side}) as _right_bands"),
+        F.expr(f"ceil(sum(on_left) / {skew.ROWS_PER_TILE_SIDE}) as _left_bands"),
+        F.expr(f"ceil(sum(1 - on_left) / {skew.ROWS_PER_TILE_SIDE}) as _right_bands"),
     )
     large = snapshot(bands.where("_left_bands * _right_bands > 1"), n_keys="count(*)")
     if not large.metrics["n_keys"]:

@@ -5,28 +5,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.storage.workspace import materialize
+from ledgerloom.operators import skew
+from ledgerloom.operators.joins import skew_join
+from ledgerloom.storage.workspace import materialize, snapshot
+
+Order = Sequence[Column | str]
 
 
 def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
+    rows: DataFrame, group: list[str], order: Order, **amounts: Column
 ) -> DataFrame:
     """Add each amount's sum over the rows of the group up to and including this one.
 
-    A plain window would sort a whole group in one task. Here the rows are cut into even slices by
-    range, so a large group spans many slices. Each slice is summed on its own, and then gets what
-    the group's earlier slices carry into it. An amount of 1 numbers the rows.
+    An amount of 1 numbers the rows. `group` may be empty and must hold no nulls, and `order` must
+    tell the rows of a group apart.
 
-    `group` may be empty and must hold no nulls, and `order` must tell the rows of a group apart.
+    A window sorts a whole group in one task, so only groups that are measured to be small get one.
+    Hot groups are cut into slices.
     """
+    written = snapshot(rows, n_rows="count(*)")
+    rows = written.rows
+    if written.metrics["n_rows"] <= skew.HOT_ROWS:
+        return _windowed(rows, group, order, amounts)
+    if not group:
+        return _sliced(rows, group, order, amounts)
+
+    sizes = skew.estimated_sizes(rows, group)
+    hot = snapshot(sizes.where(F.col("n_rows") > skew.HOT_ROWS), n_groups="count(*)")
+    if not hot.metrics["n_groups"]:
+        return _windowed(rows, group, order, amounts)
+    small, large = (
+        skew_join(rows, hot.rows, group, how).select(rows.columns) for how in ("anti", "semi")
+    )
+    return _windowed(small, group, order, amounts).union(_sliced(large, group, order, amounts))
+
+
+def _windowed(
+    rows: DataFrame, group: list[str], order: Order, amounts: dict[str, Column]
+) -> DataFrame:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+
+
+def _sliced(
+    rows: DataFrame, group: list[str], order: Order, amounts: dict[str, Column]
+) -> DataFrame:
+    """Sum even ranges of the rows on their own, then add what earlier ranges carry into each."""
     ranged = rows.repartitionByRange(*group, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     part = ["_slice", *group]
 
-    earlier_slices = (
-        Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carries = {f"_carried_{name}": F.sum(name).over(earlier_slices) for name in amounts}
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carries = {f"_carried_{name}": F.sum(name).over(earlier) for name in amounts}
     carried = (
         sliced.groupBy(*part)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
@@ -35,11 +65,7 @@ def running_totals(
         .dropna(how="all", subset=list(carries))
     )
 
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.sum(amount).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0))
-        for name, amount in amounts.items()
-    }
     # Only the first group of a slice can have begun earlier, so this is at most a row per slice.
-    joined = sliced.join(F.broadcast(carried), part, "left")
-    return joined.withColumns(totals).select(*rows.columns, *amounts)
+    joined = _windowed(sliced, part, order, amounts).join(F.broadcast(carried), part, "left")
+    totals = (f"{name} + coalesce(_carried_{name}, 0) as {name}" for name in amounts)
+    return joined.select(*rows.columns, *map(F.expr, totals))

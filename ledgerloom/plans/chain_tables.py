@@ -30,7 +30,7 @@ def write_chain_tables(lines: DataFrame, output_dir: str) -> dict[str, DataFrame
     gathered = lines.where("line_text != ''").withColumn("period", period).hint("rebalance", "period")
     decoded = Decoded.of(gathered.select(*_LINE, "line_text"), "line_text")
 
-    first_copies = skew_join(decoded.rows, _later_copies(decoded), _LINE, "left_anti")
+    first_copies = skew_join(decoded.rows, _later_copies(decoded), _LINE, "anti")
     kept = Decoded(first_copies.withColumn("block_month", utc_month("block_time")))
     txs = kept.transactions()
     by_month = {

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.operators.decode import decode_blocks
 from ledgerloom.operators.flatten import transaction_rows
 from ledgerloom.sources.block_files import frame_files
+from ledgerloom.sources.files import reading_many_files
 from ledgerloom.sources.shards import unpack_shards
 from ledgerloom.storage.workspace import materialize
 
@@ -35,7 +36,8 @@ class Decoded:
     def of(cls, sources: DataFrame, column: str) -> "Decoded":
         """Decode the blocks in `column`, keeping the other columns to tell where each came from."""
         rows = transaction_rows(decode_blocks(sources, column), keep_empty=True)
-        return cls(materialize(rows))
+        with reading_many_files(rows.sparkSession):
+            return cls(materialize(rows))
 
     @classmethod
     def of_block_files(cls, files: DataFrame) -> "Decoded":

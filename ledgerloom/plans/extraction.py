@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.binary import hex_text
 from ledgerloom.sources.archive import archived_path, restore_folder
 from ledgerloom.sources.block_files import audit_files, frame_files
-from ledgerloom.sources.files import scan_files
+from ledgerloom.sources.files import reading_many_files, scan_files
 from ledgerloom.sources.shards import SHARD_PREFIX, only_shards, unpack_shards
 from ledgerloom.sources.tables import read_table, table_path, write_table
 from ledgerloom.storage.text_files import read_lines, write_lines
@@ -34,13 +34,12 @@ def run_extraction(
     blocks = frame_files(files).where("fault is null").select("payload")
     lines = blocks.repartition(shards).select(hex_text("payload"))
     failures = audit_files(files).where("status != 'ok'").withColumnRenamed("status", "reason")
-    run_together(
-        spark,
-        [
-            lambda: write_lines(lines, output_dir, compression="gzip"),
-            lambda: write_failures(failures, error_dir),
-        ],
-    )
+    writes = [
+        lambda: write_lines(lines, output_dir, compression="gzip"),
+        lambda: write_failures(failures, error_dir),
+    ]
+    with reading_many_files(spark):
+        run_together(spark, writes)
 
 
 def write_failures(failures: DataFrame, error_dir: str) -> None:

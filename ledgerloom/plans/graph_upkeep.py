@@ -74,7 +74,7 @@ def write_without_forks(spark: SparkSession, graph_dir: str, output_dir: str) ->
 
     A transaction keeps its outputs and spends as long as it also lies in some other block.
     """
-    verdicts = judge_blocks(StoredGraph.load(spark, graph_dir))
+    verdicts = judge_blocks(StoredGraph(spark, graph_dir))
     stale = materialize(with_hex_text(verdicts.where("not on_best").select("block_hash"), "block_hash"))
 
     tables = {name: read_table(spark, graph_dir, name) for name in GRAPH_KEYS}
@@ -85,11 +85,11 @@ def write_without_forks(spark: SparkSession, graph_dir: str, output_dir: str) ->
     kept, deleted = {}, []
     for name, keys in GRAPH_KEYS.items():
         doomed = stale if "block_hash" in keys else orphans
-        kept[name] = skew_join(tables[name], doomed, doomed.columns, "left_anti").select(
+        kept[name] = skew_join(tables[name], doomed, doomed.columns, "anti").select(
             tables[name].columns
         )
         deleted.append(
-            skew_join(tables[name], doomed, doomed.columns, "left_semi").select(
+            skew_join(tables[name], doomed, doomed.columns, "semi").select(
                 F.lit(name).alias("table_name"), dashed_id(*keys).alias("row_key")
             )
         )

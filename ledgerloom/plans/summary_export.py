@@ -33,7 +33,7 @@ def run_summary_export(
     undecodable = decoded.rejects().groupBy("file_path").agg(F.expr(first_fault).alias("reason"))
     failures = materialize(decoded.failed_files().unionByName(undecodable))
 
-    sound = Decoded(skew_join(decoded.rows, failures, "file_path", "left_anti"))
+    sound = Decoded(skew_join(decoded.rows, failures, "file_path", "anti"))
     nodes = all_nodes(sound.headers(), sound.transactions())
     lines = nodes.select(F.to_json(F.struct("*"))).repartition(max_files)
     run_together(

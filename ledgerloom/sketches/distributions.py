@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import utc_month
-from ledgerloom.sources.stored_graph import StoredGraph
+from ledgerloom.sources.stored_graph import TXID, StoredGraph
 
 PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 1000
@@ -22,10 +22,10 @@ REPORTED_SHARE = 0.0045
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of each month's output values, off by at most a thousandth of the month's rank."""
-    graph = StoredGraph.load(spark, data_dir)
+    graph = StoredGraph(spark, data_dir)
     fractions = [percent / 100 for percent in PERCENTS]
     months = (
-        graph.dated(graph.outputs("satoshi"))
+        graph.dated(graph.outputs("satoshi", by=TXID))
         .groupBy(utc_month("block_time").alias("block_month"))
         .agg(
             F.count("*").alias("n_outputs"),
@@ -55,7 +55,7 @@ def heavy_hitters(addresses: DataFrame) -> DataFrame:
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that dominate the output table, repeated rows included."""
-    return heavy_hitters(StoredGraph.load(spark, data_dir).output_rows)
+    return heavy_hitters(StoredGraph(spark, data_dir).output_rows)
 
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,13 @@
 files and names that start with `.` or `_`.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ledgerloom.session import changed_settings
 from ledgerloom.storage import folders
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -34,6 +37,21 @@ def arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     )
 
 
+def reading_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, small files share tasks.
+
+    By default Spark lists a batch's files with one task each, and reads at most 32 in a task.
+    """
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    return changed_settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+            "spark.sql.files.openCostInBytes": "256k",
+        },
+    )
+
+
 def _relative_to(files: DataFrame, folder: str) -> DataFrame:
     root = folders.qualified(files.sparkSession, folder)
     return files.select(

@@ -9,15 +9,17 @@ dangle. The methods here give each block, output and spend once.
   the same output. An output that none names is *unspent*.
 """
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import utc_day
+from ledgerloom.operators import skew
 from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.tables import read_table
 
+TXID = ["txid"]
 OUTPUT_KEY = ["txid", "output_index"]
 OUTPOINT = ["prev_txid", "prev_index"]
 CHAIN_ORDER = ["block_time", "block_hash", "tx_index"]
@@ -34,46 +36,72 @@ def as_output_key(outpoints: DataFrame) -> DataFrame:
     return outpoints.withColumnsRenamed(dict(zip(OUTPOINT, OUTPUT_KEY)))
 
 
-@dataclass(frozen=True)
 class StoredGraph:
-    """The raw rows of the four tables.
+    """The stored graph of a data folder. The `*_rows` properties are the tables as they are.
 
     Hashes are held as 32 bytes, which sort like their hex text and shuffle at half its size, and
     `output_index` is a bigint like `prev_index`. Reports convert both back in their last step.
     """
 
-    block_rows: DataFrame
-    tx_rows: DataFrame
-    output_rows: DataFrame
-    spend_rows: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "StoredGraph":
-        """Open the tables of a data folder."""
-
-        def table(name: str, *hashes: str) -> DataFrame:
-            rows = read_table(spark, data_dir, name)
-            return rows.withColumns({column: F.unhex(column) for column in hashes})
-
-        outputs = table("graph_txouts", "txid")
-        return cls(
-            table("graph_blocks", "block_hash", "prev_block_hash"),
-            table("graph_txs", "txid", "block_hash"),
-            outputs.withColumn("output_index", F.expr("bigint(output_index)")),
-            table("graph_spends", "txid", "prev_txid"),
-        )
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+
+    @cached_property
+    def block_rows(self) -> DataFrame:
+        return self._table("graph_blocks", "block_hash", "prev_block_hash")
+
+    @cached_property
+    def tx_rows(self) -> DataFrame:
+        return self._table("graph_txs", "txid", "block_hash")
+
+    @cached_property
+    def output_rows(self) -> DataFrame:
+        rows = self._table("graph_txouts", "txid")
+        return rows.withColumn("output_index", F.expr("bigint(output_index)"))
+
+    @cached_property
+    def spend_rows(self) -> DataFrame:
+        return self._table("graph_spends", "txid", "prev_txid")
+
+    @cached_property
+    def most_rows_per_txid(self) -> float:
+        """About how many output and spend rows mention the busiest txid, repeats included."""
+        spends = read_table(self._spark, self._data_dir, "graph_spends")
+        outputs = read_table(self._spark, self._data_dir, "graph_txouts")
+        txids = outputs.select("txid").union(spends.select("txid")).union(spends.select("prev_txid"))
+        return skew.estimated_sizes(txids, ["txid"]).agg(F.max("n_rows")).first()[0] or 0
+
+    def gathered(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Shuffle outputs or spends by a txid or an output's key once, for all steps that follow.
+
+        If some txid is hot the rows stay where they are, so that each step combines them first.
+        """
+        return rows if self.most_rows_per_txid > skew.HOT_ROWS else rows.repartition(*keys)
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join outputs or spends to a table by a txid or an output's key.
+
+        This reuses the partitioning of both sides, unless some txid is hot and must be split.
+        """
+        if self.most_rows_per_txid > skew.HOT_ROWS:
+            return skew_join(rows, lookup, on, how)
+        return rows.join(lookup, on, how)
 
     def blocks(self, *columns: str) -> DataFrame:
         """Each block once: `block_hash` and the given columns."""
         return self.block_rows.select("block_hash", *columns).distinct()
 
-    def outputs(self, *columns: str, where: str = "true") -> DataFrame:
-        """Each output that meets the SQL condition once: its key and the given columns."""
-        return self.output_rows.where(where).select(*OUTPUT_KEY, *columns).dropDuplicates(OUTPUT_KEY)
+    def outputs(self, *columns: str, where: str = "true", by: list[str] = OUTPUT_KEY) -> DataFrame:
+        """Each output that meets the SQL condition once, gathered `by` the next step's key."""
+        rows = self.output_rows.where(where).select(*OUTPUT_KEY, *columns)
+        return self.gathered(rows, by).dropDuplicates(OUTPUT_KEY)
 
-    def spends(self, *columns: str) -> DataFrame:
-        """Each spend once: the spending `txid`, the output it names and the given columns."""
-        return self.spend_rows.select("txid", *OUTPOINT, *columns).distinct()
+    def spends(self, *columns: str, by: list[str] = OUTPOINT) -> DataFrame:
+        """Each spend once, with the output it names, gathered `by` the next step's key."""
+        return self.gathered(self.spend_rows.select("txid", *OUTPOINT, *columns), by).distinct()
 
     def transactions(self, *columns: str) -> DataFrame:
         """Each dated transaction once: `txid`, its place in chain order and the given columns."""
@@ -86,20 +114,28 @@ class StoredGraph:
 
     def dated(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the `block_time` of each row's `txid`; a left join keeps undated rows."""
-        return skew_join(rows, self.times(), "txid", how)
+        return self.join(rows, self.times(), "txid", how)
 
     def resolve(
         self, spends: DataFrame, *columns: str, where: str = "true", how: str = "inner"
     ) -> DataFrame:
         """Add columns of the output that each spend names; a left join keeps unresolved spends."""
-        outputs = self.output_rows.where(where).select(*OUTPUT_KEY, *columns).distinct()
-        return skew_join(spends, as_outpoint(outputs), OUTPOINT, how)
+        return self.join(spends, as_outpoint(self.outputs(*columns, where=where)), OUTPOINT, how)
+
+    def resolve_few(self, spends: DataFrame, *columns: str) -> DataFrame:
+        """Like a left `resolve`, for a scratch table that holds a small part of all spends.
+
+        The outputs are narrowed to the named ones first. While the spends are few enough for Spark
+        to broadcast, the outputs are then only scanned.
+        """
+        outputs = as_outpoint(self.output_rows.select(*OUTPUT_KEY, *columns))
+        named = skew_join(outputs, spends.select(*OUTPOINT), OUTPOINT, "semi").distinct()
+        return skew_join(spends, named, OUTPOINT, "left")
 
     def sending_addresses(self) -> DataFrame:
         """`txid, address` for each resolved spend that has an address, repeats included."""
         spends = self.spend_rows.select("txid", *OUTPOINT)
-        resolved = self.resolve(spends, "address", where=HAS_ADDRESS)
-        return resolved.select("txid", "address")
+        return self.resolve(spends, "address", where=HAS_ADDRESS).select("txid", "address")
 
     def receiving_addresses(self) -> DataFrame:
         """`txid, address` for each output that has an address, repeats included."""
@@ -121,3 +157,7 @@ class StoredGraph:
 
     def _mined(self) -> DataFrame:
         return skew_join(self.tx_rows, self.blocks("block_time"), "block_hash")
+
+    def _table(self, name: str, *hashes: str) -> DataFrame:
+        rows = read_table(self._spark, self._data_dir, name)
+        return rows.withColumns({column: F.unhex(column) for column in hashes})

@@ -1,16 +1,16 @@
 """What all streaming jobs share: a folder, a pace and the way they are started."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.session import changed_settings
+from ledgerloom.sources.files import reading_many_files
 from ledgerloom.storage.batch_table import BatchTable, append_only
 from ledgerloom.storage.workspace import scratch_scope
 
-_STREAM_SETTINGS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -70,31 +70,15 @@ class StreamJob:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        # Without a limit, Spark starts one task per file just to look up a batch's files.
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+        settings = dict(_STATE_SETTINGS)
         if pace.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
-        with _settings(self.spark, _STREAM_SETTINGS | settings):
+        # A stream keeps a copy of the settings that it was started with.
+        with changed_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Work off everything that has arrived and return the result."""
-        self.start(*streams, pace=Pace(state_partitions=state_partitions)).awaitTermination()
+        with reading_many_files(self.spark):
+            self.start(*streams, pace=Pace(state_partitions=state_partitions)).awaitTermination()
         return self.read()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A stream keeps a copy of those it was started with."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from ledgerloom.operators import skew
 from ledgerloom.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
@@ -33,6 +34,14 @@ def many_tasks(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def hot_keys(monkeypatch):
+    """Treat keys with a few dozen rows as hot, so that small inputs take the plans for skew."""
+    monkeypatch.setattr(skew, "HOT_ROWS", 20)
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_TILE_SIDE", 4)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

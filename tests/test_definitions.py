@@ -16,3 +16,22 @@ def test_query_matches_its_definition(spark, data_dir, name):
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert expected.num_rows > 0
     assert_same_rows(result, expected.to_pylist())
+
+
+@pytest.mark.usefixtures("many_tasks", "hot_keys")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "address_balances",
+        "address_communities",
+        "address_flows",
+        "address_statements",
+        "change_outputs",
+        "round_trips",
+        "similar_addresses",
+        "wealth_concentration",
+    ],
+)
+def test_plans_for_hot_keys_give_the_same_rows(spark, awkward_dir, name):
+    expected = run_sql(awkward_dir, DEFINITIONS[name]).to_pylist()
+    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)

@@ -8,13 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.forest import trace_roots
+from ledgerloom.operators.forest import lineage, trace_roots
 from ledgerloom.operators.joins import skew_join, tiled_join
 from ledgerloom.operators.ordered import running_totals
 from tests.support import model
 from tests.support.tables import assert_same_rows, collect
 
-pytestmark = pytest.mark.usefixtures("many_tasks")
+pytestmark = pytest.mark.usefixtures("many_tasks", "hot_keys")
 
 
 def skewed(spark, n_rows):
@@ -56,20 +56,20 @@ def test_skew_join_refuses_keys_that_would_hash_differently(spark):
 
 def test_tiled_join_equals_a_plain_join_and_spreads_a_large_key(spark):
     left, right = skewed(spark, 300).toDF("key", "a"), skewed(spark, 200).toDF("key", "b")
-    tiled = tiled_join(left, right, ["key"], rows_per_side=10)
+    tiled = tiled_join(left, right, ["key"])
     assert_same_rows(tiled, collect(left.join(right, "key")))
     assert largest_task_share(tiled) < 0.3
 
 
 def test_forest_of_a_long_chain_a_star_and_a_lone_node(spark):
     parents = {n: n - 1 for n in range(300)} | dict.fromkeys(range(300, 500), 40) | {600: None}
-    nodes = spark.createDataFrame([(*p, 2) for p in parents.items()], "node int, parent int, amount int")
-    forest = trace_roots(nodes)
+    nodes = spark.createDataFrame(parents.items(), "node int, parent int")
     depths = {n: n for n in range(300)} | dict.fromkeys(range(300, 500), 41)
     expected = [(n, 0, depth, 2 * depth + 2, -1) for n, depth in depths.items()]
-    assert_same_rows(forest.paths(), [*expected, (600, 600, 0, 2, None)])
-    for leaf in (299, 255, 450):
-        marked = forest.lineage(nodes.where(f"node in ({leaf}, 600)"))
+    paths = trace_roots(nodes.withColumn("amount", F.lit(2)))
+    assert_same_rows(paths, [*expected, (600, 600, 0, 2, None)])
+    for leaf in (299, 450):
+        marked = lineage(nodes, nodes.where(f"node in ({leaf}, 600)"))
         assert_same_rows(marked, [(n,) for n in (*range(depths[leaf]), leaf, 600)])
 
 

@@ -26,7 +26,7 @@ def test_approx_active_addresses(spark, data_dir):
 
 def test_stored_sketches_answer_any_range_of_days(spark, sample_dir, tmp_path):
     first, last = date(2023, 2, 3), date(2023, 4, 20)
-    graph = StoredGraph.load(spark, sample_dir)
+    graph = StoredGraph(spark, sample_dir)
     sketches = distinct_counts.write_daily_sketches(graph, str(tmp_path))
     exact = {a for day, a, _ in terms(sample_dir, DATED_OUTPUTS) if a and first <= day <= last}
     assert distinct_counts.addresses_between(sketches, first, last) == pytest.approx(len(exact), 0.05)

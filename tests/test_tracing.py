@@ -78,8 +78,8 @@ def test_mix_change_is_linked_to_the_input_that_balances_it(spark, tmp_path):
     # has a remainder that wraps around, the next two bring the same amount, and the last pools two
     # small inputs.
     funding, mix = "aa" * 32, "bb" * 32
-    brought = [1_500, 2_710, 5_005, 1_310, 1_310, 600, 410]
-    paid_out = [490, 700, 3_995, 300, 300] + [1_000] * 7
+    brought = [1_500, 2_710, 9_005, 1_310, 1_310, 600, 410]
+    paid_out = [490, 700, 7_995, 300, 300] + [1_000] * 7
     outputs = [
         dict(txid=txid, output_index=index, satoshi=satoshi)
         for txid, values in ((funding, brought), (mix, paid_out))
@@ -88,7 +88,7 @@ def test_mix_change_is_linked_to_the_input_that_balances_it(spark, tmp_path):
     spends = [dict(txid=mix, prev_txid=funding, prev_index=index) for index in range(7)]
     data_dir = write_tables(tmp_path, graph_txouts=outputs * 2, graph_spends=spends * 2)
 
-    certain = [(0, 490, 1, 1.0), (1, 700, 1, 1.0), (2, 3_995, 1, 1.0)]
+    certain = [(0, 490, 1, 1.0), (1, 700, 1, 1.0), (2, 7_995, 1, 1.0)]
     shared = [(3, 300, 2, 0.5), (4, 300, 2, 0.5)]
     bought = [1, 2, 1, 1, 1, 0.6, 0.41]
     mixed = [(index, 1_000, 7, n / sum(bought)) for index, n in enumerate(bought)]
