@@ -74,14 +74,17 @@ def miner_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("block_hash")
         .agg(F.min_by(tag, "tx_index").alias("miner"))
     )
-    return (
+    week = utc_week("block_time").alias("block_week")
+    counts = (
         graph.blocks("block_time")
         .join(miners, "block_hash", "left")
         .fillna({"miner": UNKNOWN_MINER})
-        .groupBy(utc_week("block_time").alias("block_week"), "miner")
+        .groupBy(week, "miner")
         .agg(F.count("*").alias("n_blocks"))
-        .withColumn("share", F.expr("n_blocks / sum(n_blocks) over (partition by block_week)"))
     )
+    weeks = graph.blocks("block_time").groupBy(week).count()
+    with_total = counts.join(F.broadcast(weeks), "block_week")  # One row per calendar week.
+    return with_total.selectExpr(*counts.columns, "n_blocks / count as share")
 
 
 def daily_hash_rate(spark: SparkSession, data_dir: str) -> DataFrame:

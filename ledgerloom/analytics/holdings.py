@@ -68,16 +68,14 @@ def richest_addresses(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
     """The `top` addresses by balance at each month's end, with their rank a month before."""
     # Spark applies the rank limit in every task before it shuffles, so no task sorts a month.
     by_balance = Window.partitionBy("block_month").orderBy(F.desc("balance"), "address")
-    previous_rank = """
-        if(lag(block_month) over history = add_months(block_month, -1),
-           lag(balance_rank) over history, null)
-    """.replace("history", "(partition by address order by block_month)")
+    history = Window.partitionBy("address").orderBy("block_month")
+    was_listed = F.lag("block_month").over(history) == F.add_months("block_month", -1)
     return (
         month_end_balances(StoredGraph(spark, data_dir))
         .withColumn("balance_rank", F.row_number().over(by_balance))
         .where(F.col("balance_rank") <= top)
         .select("block_month", "balance_rank", "address", "balance")
-        .withColumn("previous_rank", F.expr(previous_rank))
+        .withColumn("previous_rank", F.when(was_listed, F.lag("balance_rank").over(history)))
     )
 
 
@@ -126,8 +124,8 @@ def unspent_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = stays.selectExpr(
         "band_from", "stack(2, enters, n, satoshi, leaves, -n, -satoshi) as (block_day, n, satoshi)"
     )
-    calendar = graph.days().select(
-        F.explode(F.lit(list(AGE_BANDS))).alias("band_from"), "block_day", F.lit(True).alias("shown")
+    calendar = graph.days().withColumns(
+        {"band_from": F.explode(F.lit(list(AGE_BANDS))), "shown": F.lit(True)}
     )
     # Each band has one row per day here.
     so_far = Window.partitionBy("band_from").orderBy("block_day")

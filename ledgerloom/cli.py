@@ -21,7 +21,7 @@ from ledgerloom.plans import (
     summary_export,
 )
 from ledgerloom.session import build_session
-from ledgerloom.sources.files import follow_files, scan_files
+from ledgerloom.sources.files import empty_files, follow_files, scan_files
 from ledgerloom.sources.shards import SHARD_NAMES, SHARD_PREFIX, unpack_shards
 from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.storage.text_files import read_lines
@@ -59,7 +59,9 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _dispatch(spark: SparkSession, args: Namespace) -> None:
     """Write the manifest of a bucket's shards."""
-    n_shards = extraction.write_manifest(scan_files(spark, args.bucket), args.manifest, args.prefix)
+    files = scan_files(spark, args.bucket)
+    listing = files.unionByName(empty_files(files, args.bucket), allowMissingColumns=True)
+    n_shards = extraction.write_manifest(listing, args.manifest, args.prefix)
     print(f"{n_shards} shards sent")
 
 
@@ -170,7 +172,16 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a query over a data folder, and show or save its result."""
-    result = all_queries()[args.name](spark, args.data)
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def _view(spark: SparkSession, args: Namespace) -> None:
+    """Show or save the present state of a live view."""
+    view, _ = _VIEWS[args.view]
+    _deliver(view(spark, args.folder).read(), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -199,7 +210,11 @@ def _parser() -> ArgumentParser:
 
     report = command("report", _report, "data")
     report.add_argument("name", choices=all_queries(), metavar="name")
-    report.add_argument("--save", help="a new folder to write the result to as Parquet")
+    view = command("view", _view)
+    view.add_argument("view", choices=_VIEWS)
+    view.add_argument("folder")
+    for reader in (report, view):
+        reader.add_argument("--save", help="a new folder to write the result to as Parquet")
 
     extract = command("extract", _extract, "input", "output", "errors")
     extract.add_argument("--shards", type=int, default=extraction.DEFAULT_SHARDS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from ledgerloom.functions.scripts import operations
+from ledgerloom.functions.scripts import ADDRESS_TYPES, operations
 
 # Protocol constants: the Base58 digits, the version bytes of key and script addresses, the first
 # bytes that a public key of each length may have, and the longest script that can be redeemed.
@@ -28,7 +28,8 @@ _SIGNER = StructType().add("signed_by", "string").add("signed_by_address", "stri
 
 def output_address(script: Column, script_type: Column) -> Column:
     """The address of a `p2pk` or `p2pkh` script, else null. Both forms of a key share one."""
-    return _standard_address(F.when(script_type.isin("p2pk", "p2pkh"), script))
+    addressable = F.when(script_type.isin(*ADDRESS_TYPES), script)
+    return F.arrow_udf(_addresses, StringType())(addressable)
 
 
 def public_key(script_hex: Column, script_type: Column) -> Column:
@@ -37,17 +38,19 @@ def public_key(script_hex: Column, script_type: Column) -> Column:
     return F.when(script_type == "p2pk", key)
 
 
-@F.arrow_udf(_SIGNER)
-def input_signer(scripts: pa.Array) -> pa.Array:
+def input_signer(script: Column | str) -> Column:
     """Guess who signed from the unlocking script alone: a hash and an address, or two nulls."""
+    return F.arrow_udf(_signers, _SIGNER)(script)
+
+
+def _signers(scripts: pa.Array) -> pa.Array:
     signers = pa.array(map(_signer, scripts.to_pylist()), pa.binary()).dictionary_encode()
     unique = signers.dictionary.to_pylist()
     fields = pa.array([signer[1:].hex() for signer in unique], pa.string()), base58_check(unique)
     return pa.StructArray.from_arrays([f.take(signers.indices) for f in fields], _SIGNER.names)
 
 
-@F.arrow_udf(StringType())
-def _standard_address(scripts: pa.Array) -> pa.Array:
+def _addresses(scripts: pa.Array) -> pa.Array:
     unique = scripts.dictionary_encode()
     hashes = [
         KEY_VERSION + (script[3:23] if len(script) == _P2PKH_BYTES else _hash160(script[1:-1]))

@@ -48,13 +48,9 @@ def meets_target(block_hash: Column, bits: Column) -> Column:
     return F.lpad(block_hash, width, "0") <= F.lpad(target, width, "0")
 
 
-@F.arrow_udf(DecimalType(38, 0))
-def block_work(bits: pa.Array) -> pa.Array:
+def block_work(bits: Column | str) -> Column:
     """The expected number of hashes behind a block, `2^256 div (target + 1)`, exactly."""
-    packed = bits.dictionary_encode()
-    targets = ((b & 0xFFFFFF) << 8 * (b >> 24) >> 24 for b in packed.dictionary.to_pylist())
-    work = pa.array([2**256 // (target + 1) for target in targets], pa.decimal128(38, 0))
-    return work.take(packed.indices)
+    return F.arrow_udf(_work, DecimalType(38, 0))(bits)
 
 
 def merkle_root(wire_hashes: Column) -> Column:
@@ -71,3 +67,10 @@ def merkle_root(wire_hashes: Column) -> Column:
     # No array is longer than 2^31, and halving a single hash leaves it as it is.
     levels = F.sequence(F.lit(1), F.lit(31))
     return F.get(F.aggregate(levels, wire_hashes.cast("array<binary>"), halve), 0)
+
+
+def _work(bits: pa.Array) -> pa.Array:
+    packed = bits.dictionary_encode()
+    targets = ((b & 0xFFFFFF) << 8 * (b >> 24) >> 24 for b in packed.dictionary.to_pylist())
+    work = pa.array([2**256 // (target + 1) for target in targets], pa.decimal128(38, 0))
+    return work.take(packed.indices)

@@ -79,17 +79,13 @@ def script_text(script: Column, script_hex: Column) -> Column:
             for name, (head, at, size, tail) in _TEXT_AROUND_HASH.items()
         )
     )
-    return F.coalesce(standard, _walked_text(F.when(standard.isNull(), script)))
+    walked = F.arrow_udf(_walked_text, StringType())(F.when(standard.isNull(), script))
+    return F.coalesce(standard, walked)
 
 
-@F.arrow_udf(BinaryType())
-def carried_data(scripts: pa.Array) -> pa.Array:
+def carried_data(script: Column | str) -> Column:
     """The bytes that a data script pushes after its first opcode, up to anything but a push."""
-
-    def pushed(script: bytes) -> bytes:
-        return b"".join(takewhile(lambda op: isinstance(op, bytes), operations(script[1:])))
-
-    return pa.array([pushed(script) for script in scripts.to_pylist()], pa.binary())
+    return F.arrow_udf(_leading_pushes, BinaryType())(script)
 
 
 def operations(script: bytes) -> list[Operation]:
@@ -124,8 +120,14 @@ def _word(operation: Operation) -> str:
     return operation.hex() if len(operation) > 1 else f"{int.from_bytes(operation, 'little'):x}"
 
 
-@F.arrow_udf(StringType())
 def _walked_text(scripts: pa.Array) -> pa.Array:
     unique = scripts.dictionary_encode()
     texts = [" ".join(map(_word, operations(script))) for script in unique.dictionary.to_pylist()]
     return pa.array(texts, pa.string()).take(unique.indices)
+
+
+def _leading_pushes(scripts: pa.Array) -> pa.Array:
+    def pushed(script: bytes) -> bytes:
+        return b"".join(takewhile(lambda op: isinstance(op, bytes), operations(script[1:])))
+
+    return pa.array([pushed(script) for script in scripts.to_pylist()], pa.binary())

@@ -88,7 +88,9 @@ def single_moves(outputs: DataFrame, spends: DataFrame) -> DataFrame:
         ends=F.expr("coalesce(satoshi, 0)"),
         n_unknown=F.expr("int(satoshi is null)"),
     )
-    totals = outputs.groupBy("txid").agg(F.expr("sum(satoshi) as dealt"), F.expr("min(id) as first"))
+    totals = outputs.groupBy("txid").agg(
+        F.sum("satoshi").alias("dealt"), F.min("id").alias("first")
+    )
     inputs = materialize(
         skew_join(inputs.where("wins and satoshi > 0"), totals, "txid", "left")
         .withColumn("is_placed", F.expr("n_unknown = 0 and dealt is not null"))

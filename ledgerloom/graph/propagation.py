@@ -24,8 +24,8 @@ def pagerank(graph: AddressGraph, iterations: int = PAGERANK_ITERATIONS) -> Data
 
     senders, score, arrived = payees, f"1D / {n_vertices}", None
     for _ in range(iterations):
-        sent = senders.selectExpr("explode(targets) as id", f"{DAMPING}D * ({score}) / degree as part")
-        totals = sent.groupBy("id").agg(F.expr("sum(part) as arrived"))
+        sent = senders.selectExpr("explode(targets) as id", f"({score}) / degree as part")
+        totals = sent.groupBy("id").agg(F.expr(f"{DAMPING}D * sum(part) as arrived"))
         arrived = snapshot(totals, replacing=arrived, total="coalesce(sum(arrived), 0)")
         senders = payees.join(arrived.rows, "id", "left")
         score = f"coalesce(arrived, 0) + {(1 - arrived.metrics['total']) / n_vertices}D"

@@ -11,7 +11,7 @@ from ledgerloom.storage.workspace import materialize
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many addresses have each number of payers (`in`), payees (`out`) and neighbours (`any`)."""
+    """Count addresses by their numbers of payers (`in`), payees (`out`) and both (`any`)."""
     pairs = (
         payments(StoredGraph(spark, data_dir))
         .groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
@@ -20,7 +20,11 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     degrees = (
         pairs.selectExpr("stack(2, low, down, up, high, up, down) as (address, is_paid, pays)")
         .groupBy("address")
-        .agg(F.count_if("is_paid").alias("in"), F.count_if("pays").alias("out"), F.count("*").alias("any"))
+        .agg(
+            F.count_if("is_paid").alias("in"),
+            F.count_if("pays").alias("out"),
+            F.count("*").alias("any"),
+        )
     )
     # A graph with E links has fewer than 2 * sqrt(E) different degrees.
     downwards = Window.partitionBy("direction").orderBy(F.desc("degree"))

@@ -39,12 +39,7 @@ def cluster(signatures: DataFrame, anchors: DataFrame) -> DataFrame:
 
     Tying each signer to one anchor joins the same addresses as tying all pairs would.
     """
-    ties = skew_join(signatures, anchors, "txid").selectExpr("address as a", "anchor as b")
-    members = materialize(connected_components(ties).toDF("address", "component"))
-    wallets = members.groupBy("component").agg(
-        F.min("address").alias("wallet"), F.count("*").alias("wallet_size")
-    )
-    return skew_join(members, wallets, "component").drop("component")
+    return _wallets_of(skew_join(signatures, anchors, "txid"))
 
 
 def with_wallet(rows: DataFrame, wallets: DataFrame, column: str) -> DataFrame:
@@ -83,10 +78,10 @@ class WalletTable:
             self._wallets.write(batch_id, cluster(signatures, anchors).drop("wallet_size"))
             return
 
-        old = self.read()
-        touched = anchors.join(signatures.select("txid").distinct(), "txid", "semi")
-        merged = cluster(with_wallet(signatures, old, "address"), with_wallet(touched, old, "anchor"))
-        merged = materialize(merged.drop("wallet_size"))
+        old = materialize(self.read())
+        ties = skew_join(signatures, anchors, "txid").select("address", "anchor").distinct()
+        ties = with_wallet(with_wallet(ties, old, "address"), old, "anchor")
+        merged = materialize(_wallets_of(ties).drop("wallet_size"))
         renamed = merged.where("address != wallet").toDF("wallet", "new_wallet")
         moved = skew_join(old, renamed, "wallet").select("address", "new_wallet")
         self._wallets.write(batch_id, merged.join(old, "address", "anti").union(moved))
@@ -132,3 +127,12 @@ def wallet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
             exact_sum("satoshi").alias("satoshi"),
         )
     )
+
+
+def _wallets_of(ties: DataFrame) -> DataFrame:
+    components = connected_components(ties.selectExpr("address as a", "anchor as b"))
+    members = materialize(components.toDF("address", "component"))
+    wallets = members.groupBy("component").agg(
+        F.min("address").alias("wallet"), F.count("*").alias("wallet_size")
+    )
+    return skew_join(members, wallets, "component").drop("component")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.address_graph import AddressGraph
-from ledgerloom.storage.workspace import materialize, snapshot
+from ledgerloom.graph.address_graph import AddressGraph, adjacency
+from ledgerloom.storage.workspace import snapshot
 
 DIMENSIONS = 16
 SMOOTHING_STEPS = 2
@@ -20,8 +20,8 @@ def embed(graph: AddressGraph, steps: int = SMOOTHING_STEPS) -> DataFrame:
     (Chen et al., "Fast and accurate network embeddings via very sparse random projection", 2019).
     A vector counts less the more neighbours it goes to, or hubs would pull everything together.
     """
-    neighbours = materialize(graph.neighbours())
-    degrees = neighbours.groupBy("id").agg(F.count("*").alias("neighbours"))
+    lists = adjacency(graph.neighbours())
+    degrees = lists.groupBy("id").agg(F.max("degree").alias("neighbours"))
     noise = (f"hash(address, {i}) + 0.5D as {axis}" for i, axis in enumerate(_AXES))
     vectors = snapshot(_unit(graph.vertices.join(degrees, "id").selectExpr("*", *noise)))
 
@@ -29,9 +29,9 @@ def embed(graph: AddressGraph, steps: int = SMOOTHING_STEPS) -> DataFrame:
         damped = vectors.rows.selectExpr(
             "id", "neighbours", *(f"{axis} / sqrt(neighbours) as {axis}" for axis in _AXES)
         )
-        theirs = neighbours.join(damped.withColumnRenamed("id", "neighbour"), "neighbour")
+        theirs = lists.join(damped, "id").selectExpr("explode(targets)", "0L", *_AXES)
         sums = (
-            damped.union(theirs.selectExpr("id", "0L", *_AXES))
+            damped.union(theirs)
             .groupBy("id")
             .agg(*(F.expr(f"sum({name}) as {name}") for name in ("neighbours", *_AXES)))
         )
@@ -46,5 +46,6 @@ def address_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unit(vectors: DataFrame) -> DataFrame:
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)})"
-    scaled = (f"coalesce(try_divide({axis}, length), {DIMENSIONS**-0.5}D) as {axis}" for axis in _AXES)
+    diagonal = f"{DIMENSIONS**-0.5}D"
+    scaled = (f"coalesce(try_divide({axis}, length), {diagonal}) as {axis}" for axis in _AXES)
     return vectors.withColumn("length", F.expr(length)).selectExpr("id", "neighbours", *scaled)

@@ -20,9 +20,6 @@ ANOMALY_THRESHOLD = 18.47
 
 TEST_SECONDS = 30 * DAY
 
-# Each tree draws its bootstrap sample from all training rows; this many are plenty for its depth.
-_ROWS_PER_TREE = 200_000
-
 # A transaction's approximate size in bytes, its shape, and its place in the week and the day.
 _FEE_FEATURES = [
     "10 + if(has_witness, 68, 148) * bigint(n_inputs) + 34 * bigint(n_outputs)",
@@ -63,8 +60,8 @@ def transaction_anomalies(
     precision = np.linalg.pinv(covariance, rcond=1e-12, hermitian=True)
 
     offsets = [f"(x{i} - {points.metrics[f'mean{i}']}D)" for i in range(len(axes))]
-    score = " + ".join(f"{w}D * {offsets[i]} * {offsets[j]}" for (i, j), w in np.ndenumerate(precision))
-    scored = points.rows.selectExpr("txid", f"{score} as score")
+    terms = (f"{w}D * {offsets[i]} * {offsets[j]}" for (i, j), w in np.ndenumerate(precision))
+    scored = points.rows.selectExpr("txid", f"{' + '.join(terms)} as score")
     return with_hex_text(scored, "txid").withColumn("flagged", F.col("score") > threshold)
 
 
@@ -87,9 +84,10 @@ def predict_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_quick_spends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that an output is spent within a week, for the last thirty days that can be judged.
+    """The chance that an output is spent within a week.
 
-    A week's gap before those days keeps everything that happened in them out of the training labels.
+    It is predicted for the last thirty days whose outcome is known. A week's gap before them keeps
+    everything that happened in them out of the training labels.
     """
     graph = StoredGraph(spark, data_dir)
     test_end = _latest_second(graph) - WEEK
@@ -126,12 +124,7 @@ def _forecast(examples: DataFrame) -> DataFrame:
     unseen = rows.where("not is_training")
     if not n_training:
         return unseen.withColumn("prediction", F.lit(None).cast("double"))
-    forest = RandomForestRegressor(
-        **FOREST,
-        featureSubsetStrategy="0.6",
-        minInstancesPerNode=5,
-        subsamplingRate=min(1.0, _ROWS_PER_TREE / n_training),
-    )
+    forest = RandomForestRegressor(**FOREST, featureSubsetStrategy="0.6", minInstancesPerNode=5)
     return forest.fit(rows.where("is_training")).transform(unseen)
 
 

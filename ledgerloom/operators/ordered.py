@@ -12,9 +12,7 @@ from ledgerloom.storage.workspace import materialize, snapshot
 Order = Sequence[Column | str]
 
 
-def running_totals(
-    rows: DataFrame, group: list[str], order: Order, **amounts: Column
-) -> DataFrame:
+def running_totals(rows: DataFrame, group: list[str], order: Order, **amounts: Column) -> DataFrame:
     """Add each amount's sum over the rows of the group up to and including this one.
 
     An amount of 1 numbers the rows. `group` may be empty and must hold no nulls, and `order` must
@@ -55,7 +53,8 @@ def _sliced(
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     part = ["_slice", *group]
 
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*group).orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carries = {f"_carried_{name}": F.sum(name).over(earlier) for name in amounts}
     carried = (
         sliced.groupBy(*part)

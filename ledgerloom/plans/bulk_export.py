@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.ids import dashed_id
 from ledgerloom.labels import EDGE_ENDS, VERTEX_LABELS
 from ledgerloom.sources.tables import GRAPH_KEYS, read_table
-from ledgerloom.storage.workspace import new_folder, run_together, snapshot
+from ledgerloom.storage.workspace import materialize, new_folder, run_together, snapshot
 
 _CSV = {
     "header": True,
@@ -25,6 +25,7 @@ _CSV = {
 def run_bulk_export(spark: SparkSession, graph_dir: str, output_dir: str) -> DataFrame:
     """Write `vertices/<label>` and `edges/<type>`, check them, and return each vertex's degrees."""
     blocks, txs, outputs, spends = (read_table(spark, graph_dir, name) for name in GRAPH_KEYS)
+    outputs = materialize(outputs.dropDuplicates(GRAPH_KEYS["graph_txouts"]))
     outputs = outputs.withColumn("txout", dashed_id("txid", "output_index"))
     spends = spends.withColumn("txout", dashed_id("prev_txid", "prev_index"))
     folders = {
@@ -94,7 +95,7 @@ def _vertices(
             spends.select("txid"),
         ),
         "txout": _with_stubs(
-            outputs.select("txout", "satoshi", "script_length", "script_text").dropDuplicates(["txout"]),
+            outputs.select("txout", "satoshi", "script_length", "script_text"),
             spends.select("txout"),
         ),
         "address": outputs.selectExpr("address as id", "false as stub").dropna().distinct(),
@@ -106,7 +107,8 @@ def _with_stubs(stored: DataFrame, *named_ends: DataFrame) -> DataFrame:
     key, *properties = stored.columns
     ends = reduce(DataFrame.union, named_ends).toDF("id").distinct()
     vertices = stored.selectExpr(f"{key} as id", "false as stub", *properties)
-    return vertices.join(ends, "id", "full").fillna({"stub": True})
+    stubs = ends.join(vertices, "id", "anti").withColumn("stub", F.lit(True))
+    return vertices.unionByName(stubs, allowMissingColumns=True)
 
 
 def _edges(
@@ -117,7 +119,7 @@ def _edges(
     return {
         "MINED_IN": mined.groupBy("src", "dst").agg(F.min("tx_index").alias("tx_index")),
         "SPENT": spent.distinct(),
-        "PRODUCED": outputs.selectExpr("txid as src", "txout as dst").distinct(),
-        "LOCKED_AT": outputs.selectExpr("txout as src", "address as dst").dropna().distinct(),
+        "PRODUCED": outputs.selectExpr("txid as src", "txout as dst"),
+        "LOCKED_AT": outputs.selectExpr("txout as src", "address as dst").dropna(),
         "PREVIOUS": blocks.selectExpr("block_hash as src", "prev_block_hash as dst").distinct(),
     }

@@ -27,8 +27,8 @@ def write_chain_tables(lines: DataFrame, output_dir: str) -> dict[str, DataFrame
     # The two high bytes of the header's time. Gathering lines by them gives each task few months
     # to write, and so few files, at the cost of one shuffle for all tables.
     period = F.lower(F.substring("line_text", 141, 4))
-    gathered = lines.where("line_text != ''").withColumn("period", period).hint("rebalance", "period")
-    decoded = Decoded.of(gathered.select(*_LINE, "line_text"), "line_text")
+    dated = lines.where("line_text != ''").withColumn("period", period)
+    decoded = Decoded.of(dated.hint("rebalance", "period").select(*_LINE, "line_text"), "line_text")
 
     first_copies = skew_join(decoded.rows, _later_copies(decoded), _LINE, "anti")
     kept = Decoded(first_copies.withColumn("block_month", utc_month("block_time")))
@@ -51,7 +51,7 @@ def write_chain_tables(lines: DataFrame, output_dir: str) -> dict[str, DataFrame
 
 
 def write_parsed_blocks(files: DataFrame, data_dir: str) -> DataFrame:
-    """Replace the tables `parsed_blocks` and `parse_problems` from block files; return the first."""
+    """Replace `parsed_blocks` and `parse_problems` from block files, and return the first."""
     outcomes = materialize(decode_blocks(spread_records(files), "payload"))
     problems = outcomes.where("block_hash is null").selectExpr(
         "file_path", "byte_offset", "payload", "coalesce(fault, message) as message"
@@ -63,7 +63,8 @@ def write_parsed_blocks(files: DataFrame, data_dir: str) -> DataFrame:
 
 def load_chain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hex lines into the typed tables and count what each holds per month."""
-    tables = write_chain_tables(read_table(spark, data_dir, "hex_lines"), new_folder(spark, "chain"))
+    lines = read_table(spark, data_dir, "hex_lines")
+    tables = write_chain_tables(lines, new_folder(spark, "chain"))
     del tables["rejects"]
     rows = [
         table.select(

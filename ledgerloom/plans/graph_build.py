@@ -8,9 +8,9 @@ from ledgerloom.operators.documents import GraphFormat, graph_documents, without
 from ledgerloom.plans.decoded import Decoded
 from ledgerloom.plans.hex_blocks import REJECT_COLUMNS
 from ledgerloom.sources.archive import archived_path, restore_folder
-from ledgerloom.sources.files import scan_files
+from ledgerloom.sources.files import empty_files, scan_files
 from ledgerloom.sources.graph_lines import written_elements
-from ledgerloom.sources.shards import SHARD_NAMES, SHARD_PREFIX
+from ledgerloom.sources.shards import NO_CONTENT, SHARD_NAMES, SHARD_PREFIX
 from ledgerloom.sources.tables import read_table, table_path, write_table
 from ledgerloom.storage.folders import make_folder
 from ledgerloom.storage.text_files import read_lines, write_graph
@@ -29,15 +29,21 @@ def run_graph_build(
     A bad line loses only itself and a broken shard only its own lines. They are listed in the
     tables `bad_lines` and `broken_shards` of `rejects_dir`.
     """
-    decoded = Decoded.of_shards(scan_files(spark, shard_dir, SHARD_NAMES))
+    shards = scan_files(spark, shard_dir, SHARD_NAMES)
+    decoded = Decoded.of_shards(shards)
     documents = graph_documents(decoded.headers(), decoded.transactions(), style)
     bad_lines = decoded.rejects().select(*REJECT_COLUMNS)
+
+    def report_broken_shards() -> None:
+        empty = empty_files(shards, shard_dir).select("file_path", F.lit(NO_CONTENT))
+        write_table(decoded.failed_files().union(empty), rejects_dir, "broken_shards")
+
     run_together(
         spark,
         [
             lambda: write_graph(documents, output_dir),
             lambda: write_table(bad_lines, rejects_dir, "bad_lines"),
-            lambda: write_table(decoded.failed_files(), rejects_dir, "broken_shards"),
+            report_broken_shards,
         ],
     )
 
@@ -81,7 +87,7 @@ def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the graph from the archived block files and list, per file, what was written or lost."""
+    """Build the graph from the archived block files; list what each gave and what it lost."""
     restored = restore_folder(read_table(spark, data_dir, "block_files"))
     graph_dir, error_dir = new_folder(spark, "graph"), new_folder(spark, "errors")
     run_direct_build(spark, restored.path, graph_dir, error_dir)
@@ -90,5 +96,6 @@ def files_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = elements.selectExpr("origin as file_path", "label", "id", "src", "dst")
     for table, label in (("failed_files", "failed_file"), ("rejected_blocks", "rejected")):
         lost = spark.read.schema("file_path string").parquet(table_path(error_dir, table))
-        listed = listed.unionByName(lost.withColumn("label", F.lit(label)), allowMissingColumns=True)
+        labelled = lost.withColumn("label", F.lit(label))
+        listed = listed.unionByName(labelled, allowMissingColumns=True)
     return listed.withColumn("file_path", archived_path("file_path"))

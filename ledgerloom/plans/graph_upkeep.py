@@ -74,22 +74,22 @@ def write_without_forks(spark: SparkSession, graph_dir: str, output_dir: str) ->
 
     A transaction keeps its outputs and spends as long as it also lies in some other block.
     """
-    verdicts = judge_blocks(StoredGraph(spark, graph_dir))
-    stale = materialize(with_hex_text(verdicts.where("not on_best").select("block_hash"), "block_hash"))
+    verdicts = with_hex_text(judge_blocks(StoredGraph(spark, graph_dir)), "block_hash")
+    stale = materialize(verdicts.where("not on_best").select("block_hash"))
 
     tables = {name: read_table(spark, graph_dir, name) for name in GRAPH_KEYS}
-    placed = skew_join(tables["graph_txs"], stale.selectExpr("*", "1 as stale"), "block_hash", "left")
-    fates = placed.groupBy("txid").agg(F.expr("count(stale) = count(*) as is_orphaned"))
-    orphans = materialize(fates.where("is_orphaned").select("txid"))
+    in_stale, elsewhere = (
+        skew_join(tables["graph_txs"], stale, "block_hash", how).select("txid").distinct()
+        for how in ("semi", "anti")
+    )
+    orphans = materialize(in_stale.join(elsewhere, "txid", "anti"))
 
     kept, deleted = {}, []
     for name, keys in GRAPH_KEYS.items():
-        doomed = stale if "block_hash" in keys else orphans
-        kept[name] = skew_join(tables[name], doomed, doomed.columns, "anti").select(
-            tables[name].columns
-        )
+        table, doomed = tables[name], stale if "block_hash" in keys else orphans
+        kept[name] = skew_join(table, doomed, doomed.columns, "anti").select(table.columns)
         deleted.append(
-            skew_join(tables[name], doomed, doomed.columns, "semi").select(
+            skew_join(table, doomed, doomed.columns, "semi").select(
                 F.lit(name).alias("table_name"), dashed_id(*keys).alias("row_key")
             )
         )

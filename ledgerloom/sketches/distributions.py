@@ -42,7 +42,8 @@ def heavy_hitters(addresses: DataFrame) -> DataFrame:
     Each task boils its rows down to a fixed number of counters, and only those are shuffled
     (Agarwal et al., "Mergeable summaries", 2012). The bounds hold for any order of rows.
     """
-    summaries = addresses.select("address").dropna().mapInArrow(_summarise, "address string, n bigint")
+    present = addresses.select("address").where("address is not null")
+    summaries = present.mapInArrow(_summarise, "address string, n bigint")
     counts = summaries.groupBy("address").agg(F.sum("n").alias("est_rows"))
 
     # The row count comes under the null address and is the greatest of all. Only so many others

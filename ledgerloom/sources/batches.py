@@ -1,10 +1,12 @@
-"""Handing rows cut from large files back to Spark without holding them all in memory."""
+"""Arrow batches bounded by bytes, so that large blocks never fill a Python worker's memory."""
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BATCH_BYTES = 16 * 2**20
+BATCH_BYTES = 2 * 2**20
 _ROW_OVERHEAD_BYTES = 200
 
 
@@ -22,3 +24,12 @@ def bounded_batches(
             pending, size = [], 0
     if pending:
         yield pa.RecordBatch.from_struct_array(pa.array(pending, pa.struct(schema)))
+
+
+def small_slices(batches: Iterable[pa.RecordBatch], bulky: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about `BATCH_BYTES`, judged by the column `bulky`."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[bulky]).fill_null(0).to_numpy()
+        slice_numbers = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
+        _, starts, lengths = np.unique(slice_numbers, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, lengths)

@@ -5,6 +5,7 @@ files and names that start with `.` or `_`.
 """
 
 from contextlib import AbstractContextManager
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,17 @@ def scan_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     return _relative_to(reader.load(folder), folder)
 
 
+def empty_files(files: DataFrame, folder: str) -> DataFrame:
+    """`file_path, file_size` of the empty files that a `scan_files` of the folder passed over."""
+    spark, listed = files.sparkSession, files.inputFiles()
+    found = files.select("file_path", "file_size")
+    if len(listed) == files.count():
+        return found.limit(0)
+    root = folders.locate(spark, folders.qualified(spark, folder))[1].toUri().getPath()
+    paths = [(unquote(urlparse(uri).path)[len(root) + 1 :], 0) for uri in listed]
+    return spark.createDataFrame(paths, found.schema).join(found, "file_path", "anti")
+
+
 def follow_files(
     spark: SparkSession, folder: str, files_per_batch: int, names: str = "*"
 ) -> DataFrame:

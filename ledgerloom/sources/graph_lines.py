@@ -66,7 +66,8 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     # and is found again only if the first object really ends where the line ends.
     end_mark = F.xxhash64(text).cast("string")
     marked = F.concat(F.left(text, F.length(text) - 1), F.lit(',"_end":'), end_mark, F.lit("}"))
-    is_whole = text.endswith("}") & parsed["_corrupt"].isNull() & parsed["_end"].eqNullSafe(end_mark)
+    ends_with_line = text.endswith("}") & parsed["_end"].eqNullSafe(end_mark)
+    is_whole = ends_with_line & parsed["_corrupt"].isNull()
     is_empty_object = text.rlike(rf"^\{{[{_JSON_WHITE_SPACE}]*\}}\z")
 
     status = (
@@ -108,7 +109,8 @@ def typed_properties(label: str) -> dict[str, Column]:
     declared = PROPERTIES.get(label, [])
     if not declared:
         return {}
-    data = F.from_json("data", ", ".join(f"{member} {kind}" for member, _, kind in declared), _STRICT_JSON)
+    schema = ", ".join(f"{member} {kind}" for member, _, kind in declared)
+    data = F.from_json("data", schema, _STRICT_JSON)
     columns = {column: data[member] for member, column, _ in declared}
     if label == "block":
         time = columns["block_time"]
@@ -122,7 +124,7 @@ def written_elements(lines: DataFrame) -> DataFrame:
     schema = """
         Id string, Source string, Target string, Origin string, Meta struct<Label string>,
         Data struct<Value bigint, TotalOut bigint>"""
-    return lines.select(F.from_json("line_text", schema, _STRICT_JSON).alias("doc")).selectExpr(
+    return _evaluate_once(lines, "doc", F.from_json("line_text", schema)).selectExpr(
         "doc.Meta.Label as label",
         "doc.Id as id",
         "doc.Source as src",

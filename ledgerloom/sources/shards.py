@@ -21,6 +21,8 @@ SHARD_PREFIX = "output/"
 SHARD_SUFFIX = ".gz"
 SHARD_NAMES = f"*{SHARD_SUFFIX}"
 
+NO_CONTENT = "the object has no content"
+
 _READ_BYTES = 2**16
 _LINES = pa.schema(
     {
@@ -70,7 +72,7 @@ def _unpack(path: str, content: bytes | None) -> Iterator[tuple]:
 def _fault(content: bytes | None) -> str | None:
     """Inflate the whole shard without keeping it: its checksum only comes at the very end."""
     if not content:
-        return "the object has no content"
+        return NO_CONTENT
     try:
         archive = gzip.GzipFile(fileobj=BytesIO(content))
         while archive.read(_READ_BYTES):

@@ -69,7 +69,7 @@ class StoredGraph:
         """About how many output and spend rows mention the busiest txid, repeats included."""
         spends = read_table(self._spark, self._data_dir, "graph_spends")
         outputs = read_table(self._spark, self._data_dir, "graph_txouts")
-        txids = outputs.select("txid").union(spends.select("txid")).union(spends.select("prev_txid"))
+        txids = outputs.select("txid").union(spends.selectExpr("stack(2, txid, prev_txid)"))
         return skew.estimated_sizes(txids, ["txid"]).agg(F.max("n_rows")).first()[0] or 0
 
     def gathered(self, rows: DataFrame, keys: list[str]) -> DataFrame:

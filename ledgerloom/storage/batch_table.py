@@ -53,6 +53,10 @@ class BatchTable:
             merged = self.merge(self._history(before=batch_id).union(self.changes(batch_id)))
             merged.write.mode("overwrite").parquet(self._folder("snapshot", batch_id))
 
+    def write_merged(self, batch_id: int, changes: DataFrame) -> None:
+        """Like `write`, for changes that may hold a key many times: they are merged first."""
+        self.write(batch_id, self.merge(changes.withColumn("batch_id", F.lit(batch_id))))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before a batch."""
         return self._merged(self._history(before))

@@ -23,6 +23,15 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def is_empty_or_output(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds nothing, or what a finished or a stopped Spark write left there."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path) or not file_system.listStatus(hadoop_path):
+        return True
+    markers = (locate(spark, f"{path}/{name}")[1] for name in ("_SUCCESS", "_temporary"))
+    return any(map(file_system.exists, markers))
+
+
 def completed_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the subfolders that a Spark write has finished."""
     file_system, pattern = locate(spark, f"{path}/*/_SUCCESS")

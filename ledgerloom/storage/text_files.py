@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.storage import folders
+
 
 def write_lines(
     lines: DataFrame, folder: str, *partition_by: str, compression: str = "none"
 ) -> None:
-    """Replace a folder by the one text column of `lines`, with a subfolder per partition value."""
+    """Replace a folder by the one text column of `lines`, with a subfolder per partition value.
+
+    Only an earlier output is ever replaced. A folder that holds anything else is refused.
+    """
+    if not folders.is_empty_or_output(lines.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not the output of an earlier run, so it is left alone.")
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).text(folder, compression=compression, lineSep="\n")
 

@@ -96,7 +96,8 @@ class AddressSessions(StreamJob):
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the decoded blocks against the watchlist and return all alerts."""
-    job = WatchlistAlerts(spark, new_folder(spark, "alerts"), read_table(spark, data_dir, "watchlist"))
+    watchlist = read_table(spark, data_dir, "watchlist")
+    job = WatchlistAlerts(spark, new_folder(spark, "alerts"), watchlist)
     return backfill(job, read_table(spark, data_dir, "parsed_blocks"))
 
 
@@ -117,7 +118,11 @@ def _changed_sessions(parts: DataFrame) -> DataFrame:
         .groupBy("address", "session")
         .agg(
             F.expr("min(first_time) as began"),
-            F.expr("struct(max(last_time) as last_time, sum(n_outputs) as n_outputs, sum(satoshi) as satoshi) as figures"),
+            F.struct(
+                F.max("last_time").alias("last_time"),
+                F.sum("n_outputs").alias("n_outputs"),
+                F.sum("satoshi").alias("satoshi"),
+            ).alias("figures"),
             F.expr("collect_list(first_time) filter (where not is_new) as replaced"),
             F.expr("some(is_new) as has_changed"),
         )

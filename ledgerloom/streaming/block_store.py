@@ -57,8 +57,8 @@ class BlockStore(StreamJob):
         )
         problems = decoded.where("block_hash is null").drop("block_hash", "block_time", "n_txs")
         self.problems.write(batch_id, problems)
-        blocks = decoded.where("block_hash is not null")
-        self.table.write(batch_id, self.merge(blocks.selectExpr("*", "1L as copies", "0 as batch_id")))
+        blocks = decoded.where("block_hash is not null").selectExpr("*", "1L as copies")
+        self.table.write_merged(batch_id, blocks)
 
 
 def stream_block_files(spark: SparkSession, data_dir: str) -> DataFrame:

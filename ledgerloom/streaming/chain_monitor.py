@@ -36,11 +36,15 @@ class ChainTips(StreamJob):
     """Tips, forks and missing parents, from a stream of block headers."""
 
     schema = "block_hash string, status string, children bigint, block_time timestamp"
-    merge = staticmethod(latest_wins("block_hash"))
     output_mode = "update"
 
+    @staticmethod
+    def merge(rows: DataFrame) -> DataFrame:
+        """A row without a status withdraws what was said about its hash before."""
+        return latest_wins("block_hash")(rows).where("status is not null")
+
     def changes(self, headers: DataFrame) -> DataFrame:
-        """The latest state of every hash that a batch mentions; a null status withdraws a row."""
+        """The latest state of every hash that a batch mentions."""
         status = """
             case when block_time is null then 'missing'
                  when children = 0 then 'tip'
@@ -55,9 +59,6 @@ class ChainTips(StreamJob):
             .withColumn("status", F.expr(status))
         )
 
-    def read(self) -> DataFrame:
-        return self.table.read().where("status is not null")
-
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the decoded blocks into the hourly volume and return its final state."""

@@ -35,8 +35,7 @@ class UnspentOutputs(StreamJob):
 
     def load(self, stored_outputs: DataFrame, stored_spends: DataFrame) -> None:
         """Write the starting table from rows of `graph_txouts` and `graph_spends`."""
-        events = _coin_events(stored_outputs, stored_spends).withColumn("batch_id", F.lit(0))
-        self.table.write(0, self.merge(events))
+        self.table.write_merged(0, _coin_events(stored_outputs, stored_spends))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         transactions = transaction_rows(batch)
@@ -114,9 +113,12 @@ class QuickRespends(StreamJob):
             )
 
         def once_per_block(items: Column) -> DataFrame:
-            slim = blocks.select(F.unhex("block_hash"), F.unix_seconds("block_time"), F.flatten(items))
-            distinct = slim.toDF("block", "second", "items").dropDuplicates(["block"])
-            return distinct.select("block", "second", F.inline("items"))
+            slim = blocks.select(
+                F.unhex("block_hash").alias("block"),
+                F.unix_seconds("block_time").alias("second"),
+                F.flatten(items).alias("items"),
+            )
+            return slim.dropDuplicates(["block"]).select("block", "second", F.inline("items"))
 
         spending = F.filter("txs", lambda tx: ~is_coinbase(tx["inputs"]))
         spends = once_per_block(F.transform(spending, inputs_of))
@@ -137,7 +139,7 @@ class QuickRespends(StreamJob):
 def update_unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the stored graph, apply the decoded blocks in batches, return what is unspent."""
     job = UnspentOutputs(spark, new_folder(spark, "unspent"))
-    job.load(read_table(spark, data_dir, "graph_txouts"), read_table(spark, data_dir, "graph_spends"))
+    job.load(*(read_table(spark, data_dir, name) for name in ("graph_txouts", "graph_spends")))
     return backfill(job, read_table(spark, data_dir, "parsed_blocks"))
 
 

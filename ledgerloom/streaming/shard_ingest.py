@@ -66,7 +66,7 @@ class ShardIngest(StreamJob):
         written = written_elements(self.documents()).selectExpr("origin as file_path", "label")
         rejected = self.bad_lines.read().selectExpr("file_path", "'rejected'")
         counts = written.union(rejected).groupBy("file_path", "label").count()
-        labels = F.when(F.isnull("fault"), F.lit([*LABELS, "rejected"])).otherwise(F.lit(["broken"]))
+        labels = F.nvl2("fault", F.lit(["broken"]), F.lit([*LABELS, "rejected"]))
         return (
             self.table.read()
             .select("file_path", F.explode(labels).alias("label"))
@@ -96,5 +96,6 @@ def ingest_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket = restore_folder(read_table(spark, data_dir, "shard_objects"))
     shard_dir = make_folder(spark, f"{bucket.path}/{SHARD_PREFIX}")
     job = ShardIngest(spark, new_folder(spark, "graph"), new_folder(spark, "progress"))
-    counts = job.catch_up(follow_files(spark, shard_dir, replay_batch_size(bucket.n_files), SHARD_NAMES))
+    shards = follow_files(spark, shard_dir, replay_batch_size(bucket.n_files), SHARD_NAMES)
+    counts = job.catch_up(shards)
     return counts.withColumn("file_path", F.concat(F.lit(SHARD_PREFIX), archived_path("file_path")))

@@ -24,9 +24,11 @@ ODD_LOCKS = [
     b"\x6a" + wire.push(b"x" * 300),
     b"\x4e" + wire.number(66_000, 4) + b"\x0a" * 66_000,
     bytes(range(0x4F, 0x100)),
-    *(bytes.fromhex(head) + bytes(20) + bytes.fromhex(tail) for head, tail in [
-        ("76a914", "88ac"), ("a914", "87"), ("0014", ""), ("0020", "00" * 12), ("76a94c14", "88ac")
-    ]),
+    b"\x76\xa9\x14" + bytes(20) + b"\x88\xac",
+    b"\x76\xa9\x4c\x14" + bytes(20) + b"\x88\xac",
+    b"\xa9\x14" + bytes(20) + b"\x87",
+    b"\x00\x14" + bytes(20),
+    b"\x00\x20" + bytes(32),
     *map(bytes.fromhex, "4c 4c00 4d01 0105 0100 0201 6a 6a0101510276 6a01ff7601ee 6a4f".split()),
 ]
 ODD_UNLOCKS = [
@@ -91,7 +93,8 @@ def _chain(rng, n_blocks):
         recent = [block["block_hash"] for block in blocks[-4:]] or [wire.ZERO_HASH]
         parent = rng.choice(recent) if rng.random() < 0.3 else recent[-1]
         bits, version = rng.choice([0x207FFFFF] * 5 + [0x203FFFFF]), rng.choice([1, -2, 2**29])
-        blocks.append(wire.block(txs if height % 31 != 7 else [], parent, time, bits, height, version))
+        txs = [] if height % 31 == 7 else txs
+        blocks.append(wire.block(txs, parent, time, bits, height, version))
     return blocks
 
 
@@ -270,7 +273,8 @@ def _rare_blocks():
 def _graph_lines(rng, blocks):
     documents = [doc for block in blocks + blocks[:2] for doc in model.documents(block)]
     documents += [
-        model.document("PREVIOUS", None, ends=(b["block_hash"], b["prev_block_hash"])) for b in blocks
+        model.document("PREVIOUS", None, ends=(b["block_hash"], b["prev_block_hash"]))
+        for b in blocks
     ]
     lines = [
         json.dumps(doc | {"Id": doc["Id"] or rng.randbytes(11).hex()}, sort_keys=rng.random() < 0.5)
@@ -294,8 +298,9 @@ def _graph_lines(rng, blocks):
 
 
 def _archived(contents):
+    time = wire.utc(START)
     return [
-        dict(file_path=path, modified_at=wire.utc(START), file_size=len(data or b""), file_bytes=data)
+        dict(file_path=path, modified_at=time, file_size=len(data or b""), file_bytes=data)
         for path, data in contents.items()
     ]
 

@@ -9,7 +9,6 @@ import pytest
 from ledgerloom.cli import main
 from ledgerloom.graph.wallets import WalletTable
 from ledgerloom.plans.address_book import AddressBook
-from ledgerloom.streaming.chain_monitor import ChainTips
 from tests.support import model, wire
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -50,17 +49,19 @@ def test_all_three_routes_to_the_graph_agree(run, blocks, tmp_path, capsys):
     assert lines_in(tmp_path / "errors") == ["(cut.dat,Failure(cut_payload))"]
 
     (tmp_path / "bucket/output/broken.gz").write_bytes(b"not gzip")
+    (tmp_path / "bucket/output/no bytes.gz").touch()
     (tmp_path / "bucket/output/bad.gz").write_bytes(wire.shard("junk"))
     run("dispatch @bucket @manifest")
-    assert "5 shards sent" in capsys.readouterr().out
+    assert "6 shards sent" in capsys.readouterr().out
 
     run("build @bucket/output @graph @rejects --previous-edges --graph-name test")
     assert len(lines_in(tmp_path / "graph/label=PREVIOUS")) == len(blocks)
     run("build @bucket/output @graph @rejects")
     folders = {f.name.removeprefix("label="): f for f in tmp_path.glob("graph/label=*")}
     assert {label: len(lines_in(f)) for label, f in folders.items()} == label_counts(blocks)
-    for table, path in (("broken_shards", "broken.gz"), ("bad_lines", "bad.gz")):
-        assert [row["file_path"] for row in rows_of(tmp_path / "rejects", table)] == [path]
+    reported = {"broken_shards": ["broken.gz", "no bytes.gz"], "bad_lines": ["bad.gz"]}
+    for table, paths in reported.items():
+        assert sorted(row["file_path"] for row in rows_of(tmp_path / "rejects", table)) == paths
 
     run("build-direct @node @direct @direct_errors")
     run("ingest @bucket/output @ingested @progress --files-per-batch 3")
@@ -100,8 +101,8 @@ def test_from_block_files_to_reports_and_live_views(spark, run, blocks, tmp_path
 
     run("follow chain-tips @data/graph_blocks.parquet @tips")
     tips = {b["block_hash"] for b in blocks} - {b["prev_block_hash"] for b in blocks}
-    found = ChainTips(spark, f"{tmp_path}/tips").read().where("status = 'tip'")
-    assert_same_rows(found.select("block_hash"), [(tip,) for tip in tips])
+    run("view chain-tips @tips --save @found.parquet")
+    assert {r["block_hash"] for r in rows_of(tmp_path, "found") if r["status"] == "tip"} == tips
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

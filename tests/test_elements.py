@@ -125,5 +125,6 @@ def test_data_carrier_prefixes(spark, data_dir):
     expected = []
     for prefix, rows in carriers.items():
         sizes, values, times = zip(*rows)
-        expected.append((prefix, len(rows), sum(sizes), max(sizes), sum(values), min(times), max(times)))
+        figures = len(rows), sum(sizes), max(sizes), sum(values)
+        expected.append((prefix, *figures, min(times), max(times)))
     assert_same_rows(script_usage.data_carrier_prefixes(spark, data_dir), expected)

@@ -10,6 +10,7 @@ from ledgerloom.functions.addresses import base58_check
 from ledgerloom.operators.decode import decode_blocks
 from ledgerloom.operators.enrich import with_address, with_script_text, with_signer, with_totals
 from ledgerloom.operators.flatten import transaction_rows
+from ledgerloom.sources.batches import BATCH_BYTES
 from tests.support import model, wire
 from tests.support.awkward import REDEEM
 from tests.support.tables import assert_same_rows, collect
@@ -18,7 +19,7 @@ GENESIS_HASH = "000000000019d6689c085ae165831e934ff763ae46a2a6c172b3f1b60a8ce26f
 GENESIS_TXID = "4a5e1e4baab89f3a32518a88c31bc87f618f76673e2cc77ab2127b7afdeda33b"
 
 # Each example is a Spark job, so there are few of them and each holds many rows.
-few_large_examples = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+few_examples = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
 words = st.integers(0, 2**32 - 1)
 data = st.binary(max_size=40)
@@ -60,7 +61,7 @@ def test_overflowing_outputs_give_a_null_total(spark):
     assert_same_rows(rows.select("n_outputs", "total_out"), [(2, None)])
 
 
-@few_large_examples
+@few_examples
 @given(st.lists(blocks, min_size=8, max_size=12))
 def test_decoding_undoes_serializing(spark, originals):
     rows = collect(decoded(spark, map(wire.block_bytes, originals)).select(*originals[0]))
@@ -71,16 +72,25 @@ def test_decoding_undoes_serializing(spark, originals):
 
 def test_every_cut_and_every_spoilt_byte_is_judged_like_the_model(spark):
     spend = wire.tx_input("ab" * 32, 1, b"\x51", witness=[b"", b"item"])
-    raw = wire.block_bytes(wire.block([*wire.genesis()["txs"], wire.transaction([spend], [(1, b"")])]))
+    block = wire.block([*wire.genesis()["txs"], wire.transaction([spend], [(1, b"")])])
+    raw = wire.block_bytes(block)
     payloads = [raw[:at] for at in range(len(raw))] + [
         raw[:at] + bytes([value]) + raw[at + 1 :]
         for at in range(80, len(raw))
         for value in (0x00, 0x02, 0xFD, 0xFE, 0xFF)
     ]
-    expected = [block and [tx["txid"] for tx in block["txs"]] for block in map(model.decode, payloads)]
+    expected = [row and [tx["txid"] for tx in row["txs"]] for row in map(model.decode, payloads)]
     assert [row["txid"] for row in collect(decoded(spark, payloads).select("txs.txid"))] == expected
 
 
+def test_rejects_keep_their_text_among_blocks_that_fill_several_batches(spark):
+    large = wire.block([wire.transaction([wire.tx_input()], [(1, bytes(BATCH_BYTES // 3))])])
+    lines = [text for n in range(6) for text in (wire.block_bytes(large).hex(), f"junk {n}")]
+    rows = spark.createDataFrame([(text,) for text in lines], "text string").coalesce(1)
+    expected = [(f"junk {n}", None) for n in range(6)] + [(None, large["block_hash"])] * 6
+    assert_same_rows(decode_blocks(rows, "text").select("text", "block_hash"), expected)
+
+
 def test_published_addresses(spark):
     locks = {
         wire.p2pk(wire.LONG_KEY): "1A1zP1eP5QGefi2DMPTfTL5SLmv7DivfNa",
@@ -92,7 +102,8 @@ def test_published_addresses(spark):
     addressed = with_address(scripts_frame(spark, locks))
     assert_same_rows(addressed.select("script", "address"), locks.items())
 
-    signed = with_signer(scripts_frame(spark, [b"\0" + wire.push(wire.SIGNATURE) + wire.push(REDEEM)]))
+    unlock = b"\0" + wire.push(wire.SIGNATURE) + wire.push(REDEEM)
+    signed = with_signer(scripts_frame(spark, [unlock]))
     assert_same_rows(
         signed.select("signed_by", "signed_by_address"),
         [("83eebb7d79aa1d388e3b0ac65b98ac580c4da01a", "3DicS6C8JZm59RsrgXr56iVHzYdQngiehV")],
@@ -119,7 +130,7 @@ def test_script_text_of_landmark_opcodes(spark):
     assert [row["script_text"] for row in collect(rendered)] == list(texts.values())
 
 
-@few_large_examples
+@few_examples
 @given(st.lists(st.lists(data.map(wire.push) | data, max_size=3).map(b"".join), min_size=60))
 def test_arbitrary_scripts_are_read_like_the_model(spark, scripts):
     rows = with_signer(with_script_text(scripts_frame(spark, scripts)))
@@ -132,15 +143,17 @@ def test_arbitrary_scripts_are_read_like_the_model(spark, scripts):
     [(0x1D00FFFF, 1.0, 4295032833), (0x1B0404CB, 16307.420938523983, 70040908352512)],
 )
 def test_difficulty_and_work(spark, bits, difficulty, work):
-    packed = F.col("id")
-    figures = spark.range(bits, bits + 1).select(headers.difficulty(packed), headers.block_work(packed))
+    packed = spark.range(bits, bits + 1)
+    figures = packed.select(headers.difficulty(packed.id), headers.block_work(packed.id))
     assert_same_rows(figures, [(difficulty, work)])
 
 
 def test_a_hash_meets_its_target_up_to_the_last_unit(spark):
     packed = [0, 0x01123456, 0x02123456, 0x03123456, 0x1D00FFFF, 0x20FFFFFF, 0x2100FFFF, 0xFF000000]
     rows = [
-        (f"{model.target(bits) + excess:064x}", bits, not excess) for bits in packed for excess in (0, 1)
+        (f"{model.target(bits) + excess:064x}", bits, not excess)
+        for bits in packed
+        for excess in (0, 1)
     ]
     rows.append(("f" * 64, 0xFF000001, True))
     table = spark.createDataFrame(rows, "hash string, bits bigint, meets boolean")

@@ -43,7 +43,8 @@ def test_classifier_beats_the_commonest_category_without_seeing_held_out_tags(
     rows = collect(owners.classify_addresses(spark, sample_dir))
     tagged = [row for row in rows if row["tagged"]]
     ((commonest, _),) = Counter(r["tagged"] for r in tagged if not r["held_out"]).most_common(1)
-    gains = [(r["predicted"] == r["tagged"]) - (r["tagged"] == commonest) for r in tagged if r["held_out"]]
+    unseen = [row for row in tagged if row["held_out"]]
+    gains = [(r["predicted"] == r["tagged"]) - (r["tagged"] == commonest) for r in unseen]
     assert len(gains) >= 40 and np.mean(gains) >= 0.2
 
     tables = {name: rows_of(sample_dir, name) for name in COLUMNS}
@@ -52,7 +53,8 @@ def test_classifier_beats_the_commonest_category_without_seeing_held_out_tags(
         for tag in tables["address_tags"]
     ]
     misled = owners.classify_addresses(spark, write_tables(tmp_path, **tables))
-    assert_same_rows(misled.select("address", "predicted"), [(r["address"], r["predicted"]) for r in rows])
+    as_before = [(row["address"], row["predicted"]) for row in rows]
+    assert_same_rows(misled.select("address", "predicted"), as_before)
 
 
 def test_segments_are_tight_and_nearest_to_their_members(spark, data_dir):
@@ -64,7 +66,8 @@ def test_segments_are_tight_and_nearest_to_their_members(spark, data_dir):
     assert_same_rows(result.drop("segment"), terms(data_dir, totals))
 
     table = np.array([list(row.values())[1:] for row in collect(result)], float)
-    points, (numbers, segments) = np.log1p(table[:, :4]), np.unique(table[:, 4], return_inverse=True)
+    numbers, segments = np.unique(table[:, 4], return_inverse=True)
+    points = np.log1p(table[:, :4])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[segments == n].mean(axis=0) for n in range(len(numbers))])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -74,7 +77,8 @@ def test_segments_are_tight_and_nearest_to_their_members(spark, data_dir):
 
 
 def test_transaction_anomalies(spark, data_dir):
-    rows = terms(data_dir, "SELECT txid, n_inputs, n_outputs, total_out, fee FROM fees WHERE fee >= 0")
+    figures = "SELECT txid, n_inputs, n_outputs, total_out, fee FROM fees WHERE fee >= 0"
+    rows = terms(data_dir, figures)
     points = np.log1p([row[1:] for row in rows])
     points -= points.mean(axis=0)
     scores = (points @ np.linalg.pinv(np.cov(points.T, bias=True)) * points).sum(axis=1).tolist()
@@ -103,7 +107,8 @@ def test_fee_model_beats_the_median_fee(spark, large_dir):
     result = transactions.predict_fees(spark, large_dir).toPandas()
     median = np.median([fee for _, fee in fees_around_cut_off(large_dir, "<=")])
     error, baseline = (
-        np.abs(np.log1p(guess) - np.log1p(result.fee)).mean() for guess in (result.predicted_fee, median)
+        np.abs(np.log1p(guess) - np.log1p(result.fee)).mean()
+        for guess in (result.predicted_fee, median)
     )
     assert len(result) >= 1000 and error <= 0.95 * baseline
 
@@ -113,13 +118,14 @@ def test_quick_spends_are_predicted_for_the_last_days_that_can_be_judged(spark,
         SELECT txid, output_index, coalesce(spent <= made + INTERVAL 7 DAY, false) FROM lifetimes
         WHERE made > {LATEST} - INTERVAL 37 DAY AND made <= {LATEST} - INTERVAL 7 DAY"""
     predicted = transactions.predict_quick_spends(spark, data_dir)
-    assert_same_rows(predicted.where("probability between 0 and 1").drop("probability"), terms(data_dir, judged))
+    in_range = predicted.where("probability between 0 and 1")
+    assert_same_rows(in_range.drop("probability"), terms(data_dir, judged))
 
 
 def test_quick_outputs_get_higher_probabilities(spark, large_dir):
     result = transactions.predict_quick_spends(spark, large_dir).toPandas()
-    assert len(result) >= 2000
-    assert chance_of_higher(result.probability[result.quick], result.probability[~result.quick]) >= 0.58
+    quick, slow = result.probability[result.quick], result.probability[~result.quick]
+    assert len(result) >= 2000 and chance_of_higher(quick, slow) >= 0.58
 
 
 def test_embeddings_put_neighbours_close_together(spark, data_dir):

@@ -19,11 +19,12 @@ pytestmark = pytest.mark.usefixtures("many_tasks", "hot_keys")
 
 def skewed(spark, n_rows):
     """Rows of which half share the key 0."""
-    return spark.range(0, n_rows, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 97) as key", "id")
+    numbers = spark.range(0, n_rows, numPartitions=8)
+    return numbers.selectExpr("if(id % 2 = 0, 0, id % 97) as key", "id")
 
 
 def largest_task_share(rows):
-    sizes = Counter(row["task"] for row in collect(rows.select(F.spark_partition_id().alias("task"))))
+    sizes = Counter(rows.select(F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
 
 

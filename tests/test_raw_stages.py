@@ -25,7 +25,8 @@ def shards(data_dir):
 
 
 def shard_lines(data_dir):
-    return [(path, *line) for path, lines in shards(data_dir).items() for line in (lines or {}).items()]
+    unpacked = shards(data_dir).items()
+    return [(path, *line) for path, lines in unpacked if lines for line in lines.items()]
 
 
 def hex_lines(data_dir):
@@ -99,8 +100,8 @@ def test_identify_blocks(spark, data_dir):
     headers = [(path, n, text[:160] + "00") for path, n, text in hex_lines(data_dir)]
     fields = "block_hash prev_block_hash merkle_root block_version block_time bits nonce".split()
     expected = [
-        (path, n, *map(block.get, fields), int(block["block_hash"], 16) <= model.target(block["bits"]))
-        for path, n, block in decodable(headers)
+        (path, n, *map(row.get, fields), int(row["block_hash"], 16) <= model.target(row["bits"]))
+        for path, n, row in decodable(headers)
     ]
     assert_same_rows(hex_blocks.identify_blocks(spark, data_dir), expected)
 
@@ -198,7 +199,8 @@ def test_ingest_shards(spark, data_dir):
         counts = Counter(d["Meta"]["Label"] for b in blocks if b for d in model.documents(b))
         counts["rejected"] = blocks.count(None)
         labels = [*model.VERTEX_LABELS, *model.EDGE_LABELS, "rejected"]
-        expected += [(path, label, counts[label]) for label in (["broken"] if lines is None else labels)]
+        labels = ["broken"] if lines is None else labels
+        expected += [(path, label, counts[label]) for label in labels]
     assert_same_rows(ingest_shards(spark, data_dir), expected)
 
 

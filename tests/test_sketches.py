@@ -29,7 +29,8 @@ def test_stored_sketches_answer_any_range_of_days(spark, sample_dir, tmp_path):
     graph = StoredGraph(spark, sample_dir)
     sketches = distinct_counts.write_daily_sketches(graph, str(tmp_path))
     exact = {a for day, a, _ in terms(sample_dir, DATED_OUTPUTS) if a and first <= day <= last}
-    assert distinct_counts.addresses_between(sketches, first, last) == pytest.approx(len(exact), 0.05)
+    estimate = distinct_counts.addresses_between(sketches, first, last)
+    assert estimate == pytest.approx(len(exact), 0.05)
 
 
 def test_approx_address_reach(spark, data_dir):
@@ -77,8 +78,9 @@ def test_approx_heavy_addresses(spark, data_dir):
 
 def test_heavy_hitters_survive_a_flood_of_addresses_that_occur_once(spark):
     address = """
-        case when id < 1000 then 'early' when id >= 199000 then 'late' when id % 251 = 0 then 'light'
-             when id % 3 = 0 then 'hub' else string(id) end as address"""
+        case when id < 1000 then 'early' when id >= 199000 then 'late'
+             when id % 251 = 0 then 'light' when id % 3 = 0 then 'hub'
+             else string(id) end as address"""
     rows = spark.range(0, 200_000, numPartitions=2).selectExpr(address)
     assert_heavy_hitters(distributions.heavy_hitters(rows), [r["address"] for r in collect(rows)])
 

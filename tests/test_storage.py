@@ -8,6 +8,7 @@ import pytest
 
 from ledgerloom.storage import workspace
 from ledgerloom.storage.batch_table import BatchTable, latest_wins
+from ledgerloom.storage.text_files import read_lines, write_lines
 from tests.support.tables import assert_same_rows
 
 SCHEMA = "key string, value int"
@@ -32,8 +33,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared"}, sparkContext=context)
-    assert workspace.shared_folder(configured) == "hdfs:/shared"
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared"}, sparkContext=context)
+    assert workspace.shared_folder(session) == "hdfs:/shared"
+
+
+def test_text_output_replaces_an_earlier_run_but_nothing_else(spark, tmp_path):
+    for count in (3, 1):
+        write_lines(spark.range(count).selectExpr("string(id)"), f"{tmp_path}/out")
+    assert_same_rows(read_lines(spark, f"{tmp_path}/out"), [("0",)])
+    with pytest.raises(FileExistsError):
+        write_lines(spark.range(1).selectExpr("string(id)"), str(tmp_path))
+    assert (tmp_path / "out" / "_SUCCESS").exists()
 
 
 def test_batch_table_upserts_across_snapshots_and_retries(spark, tmp_path):

@@ -156,7 +156,8 @@ def test_bulk_export_carries_properties_and_notices_a_lost_vertex(spark, awkward
 
 
 def test_a_sample_is_a_stored_graph_of_whole_transactions(spark, awkward_dir, tmp_path):
-    chosen = {row["txid"] for row in collect(extracts.write_sample(spark, awkward_dir, tmp_path, 4))}
+    sample = extracts.write_sample(spark, awkward_dir, str(tmp_path), one_in=4)
+    chosen = {row["txid"] for row in collect(sample)}
     blocks = {t["block_hash"] for t in rows_of(awkward_dir, "graph_txs") if t["txid"] in chosen}
     for table in GRAPH_KEYS:
         expected = {
