@@ -23,6 +23,7 @@ from ledgerloom.plans import (
 from ledgerloom.session import build_session
 from ledgerloom.sources.files import empty_files, follow_files, scan_files
 from ledgerloom.sources.shards import SHARD_NAMES, SHARD_PREFIX, unpack_shards
+from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.storage.text_files import read_lines
 from ledgerloom.streaming import address_watch, block_store, chain_monitor, coins, shard_ingest
@@ -129,6 +130,17 @@ def _cases(spark: SparkSession, args: Namespace) -> None:
     extracts.write_case_graphs(spark, args.data, args.output)
 
 
+def _seed(spark: SparkSession, args: Namespace) -> None:
+    """Start a table of addresses, wallets or unspent outputs from a stored graph."""
+    graph = StoredGraph(spark, args.data)
+    if args.table == "addresses":
+        address_book.AddressBook(spark, args.folder).seed(graph)
+    elif args.table == "wallets":
+        wallets.WalletTable(spark, args.folder).update(wallets.stored_signatures(graph))
+    else:
+        coins.UnspentOutputs(spark, args.folder).seed(graph)
+
+
 def _upsert_addresses(spark: SparkSession, args: Namespace) -> None:
     """Add parsed blocks to a table of addresses."""
     address_book.AddressBook(spark, args.folder).upsert(_parsed_blocks(spark, args))
@@ -240,6 +252,10 @@ def _parser() -> ArgumentParser:
     sample = command("sample", _sample, "data", "output")
     sample.add_argument("--one-in", type=int, default=extracts.SAMPLE_ONE_IN)
     command("cases", _cases, "data", "output")
+    seed = command("seed", _seed)
+    seed.add_argument("table", choices=["addresses", "wallets", "unspent-outputs"])
+    seed.add_argument("data")
+    seed.add_argument("folder")
     command("upsert-addresses", _upsert_addresses, "blocks", "folder")
     command("update-wallets", _update_wallets, "blocks", "folder")
 

@@ -31,6 +31,7 @@ from ledgerloom.sources.stored_graph import (
     StoredGraph,
     as_outpoint,
     as_output_key,
+    with_compact_keys,
 )
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.watchlist import watched_addresses
@@ -100,7 +101,7 @@ def single_moves(outputs: DataFrame, spends: DataFrame) -> DataFrame:
 
     slots = outputs.selectExpr(*OUTPUT_KEY, "id as target", "satoshi as size", "fate")
     slots = running_totals(slots, TXID, ["output_index"], slot_ends=F.col("size"))
-    paid = tiled_join(placed, slots, TXID, sized_by=(placed, outputs))
+    paid = tiled_join(placed, slots, TXID)
     fees = placed.selectExpr("*", "first as target", "ends - dealt as size", "ends as slot_ends")
     return (
         _overlaps(paid)
@@ -141,9 +142,8 @@ def _ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The outputs, numbered and with their `spender`, and the spends, stored or newly decoded."""
     graph = StoredGraph(spark, data_dir)
     transactions = transaction_rows(read_table(spark, data_dir, "parsed_blocks"))
-    transactions = transactions.withColumn("txid", F.unhex("txid"))
 
-    decoded_spends = spend_rows(transactions).withColumn("prev_txid", F.unhex("prev_txid"))
+    decoded_spends = with_compact_keys(spend_rows(transactions))
     spends = decoded_spends.select("txid", *OUTPOINT, "input_index").unionByName(
         graph.spend_rows.select("txid", *OUTPOINT), allowMissingColumns=True
     )
@@ -152,7 +152,7 @@ def _ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     columns = [*OUTPUT_KEY, "satoshi", "address"]
     outputs = (
         graph.output_rows.select(columns)
-        .union(with_address(output_rows(transactions)).select(columns))
+        .union(with_compact_keys(with_address(output_rows(transactions))).select(columns))
         .groupBy(*OUTPUT_KEY)
         .agg(F.max("satoshi").alias("satoshi"), F.max("address").alias("address"))
         .join(spenders, OUTPUT_KEY, "left")

@@ -12,6 +12,7 @@ from ledgerloom.functions.times import WEEK
 from ledgerloom.operators import skew
 from ledgerloom.operators.joins import tiled_join
 from ledgerloom.sources.stored_graph import HAS_ADDRESS, TXID, StoredGraph
+from ledgerloom.storage.workspace import materialize
 
 
 def payments(graph: StoredGraph) -> DataFrame:
@@ -118,6 +119,6 @@ def _pair_up(graph: StoredGraph, payers: DataFrame, payees: DataFrame) -> DataFr
     if graph.most_rows_per_txid <= 3 * skew.ROWS_PER_TILE_SIDE:
         pairs = payers.join(payees, TXID)
     else:
-        pairs = tiled_join(payers, payees, TXID, sized_by=(graph.spend_rows, graph.output_rows))
+        pairs = tiled_join(materialize(payers), materialize(payees), TXID)
     # A bare comparison would be pushed into the payers' shuffle, which could then not be shared.
     return pairs.where("coalesce(src != dst, false)")

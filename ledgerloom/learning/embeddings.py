@@ -15,10 +15,10 @@ _AXES = [f"x{i}" for i in range(DIMENSIONS)]
 def embed(graph: AddressGraph, steps: int = SMOOTHING_STEPS) -> DataFrame:
     """`address, neighbours, embedding`, by smoothing random vectors over the graph.
 
-    Every address starts from a vector derived from its own hash. In each step it takes the sum of
-    its own and its neighbours' vectors, which amounts to a random projection of its surroundings
-    (Chen et al., "Fast and accurate network embeddings via very sparse random projection", 2019).
-    A vector counts less the more neighbours it goes to, or hubs would pull everything together.
+    Every address starts from a vector derived from its own hash. In each step it moves two thirds
+    of the way to the mean of its neighbours, which amounts to a random projection of its
+    surroundings (Chen et al., "Fast and accurate network embeddings via very sparse random
+    projection", 2019). A hub's neighbours cancel out, so it stays put and draws them in.
     """
     lists = adjacency(graph.neighbours())
     degrees = lists.groupBy("id").agg(F.max("degree").alias("neighbours"))
@@ -26,12 +26,12 @@ def embed(graph: AddressGraph, steps: int = SMOOTHING_STEPS) -> DataFrame:
     vectors = snapshot(_unit(graph.vertices.join(degrees, "id").selectExpr("*", *noise)))
 
     for _ in range(steps):
-        damped = vectors.rows.selectExpr(
-            "id", "neighbours", *(f"{axis} / sqrt(neighbours) as {axis}" for axis in _AXES)
+        own = vectors.rows.selectExpr(
+            "id", "neighbours", *(f"{axis} * neighbours / 2 as {axis}" for axis in _AXES)
         )
-        theirs = lists.join(damped, "id").selectExpr("explode(targets)", "0L", *_AXES)
+        theirs = lists.join(vectors.rows, "id").selectExpr("explode(targets)", "0L", *_AXES)
         sums = (
-            damped.union(theirs)
+            own.union(theirs)
             .groupBy("id")
             .agg(*(F.expr(f"sum({name}) as {name}") for name in ("neighbours", *_AXES)))
         )

@@ -27,22 +27,16 @@ def skew_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    sized_by: tuple[DataFrame, DataFrame] | None = None,
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """A many-to-many inner join that spreads the matches of each large key over a grid of tasks.
 
     Adaptive execution sees only the bytes that go into a join, not the rows that come out. Here a
     key with many rows on a side has that side cut into bands, and each pair of bands is joined on
     its own. Every match is made exactly once.
 
-    `sized_by` may name two cheaper tables with at least as many rows per key as the two sides.
+    Both sides are read twice, first to count them, so they should be scratch tables.
     """
-    left_size, right_size = sized_by or (left, right)
-    mentions = left_size.selectExpr(*keys, "1 as on_left").union(right_size.selectExpr(*keys, "0"))
+    mentions = left.selectExpr(*keys, "1 as on_left").union(right.selectExpr(*keys, "0"))
     bands = mentions.groupBy(*keys).agg(
         F.expr(f"ceil(sum(on_left) / {skew.ROWS_PER_TILE_SIDE}) as _left_bands"),
         F.expr(f"ceil(sum(1 - on_left) / {skew.ROWS_PER_TILE_SIDE}) as _right_bands"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.enrich import with_address
 from ledgerloom.operators.flatten import output_rows, transaction_rows
+from ledgerloom.sources.stored_graph import HAS_ADDRESS, StoredGraph, with_compact_keys
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.workspace import new_folder
@@ -23,7 +24,7 @@ class AddressBook:
         self._receipts = BatchTable(
             spark,
             f"{folder}/receipts",
-            "address string, txid binary, output_index int, public_key string, n_outputs bigint",
+            "address string, txid binary, output_index bigint, public_key string, n_outputs bigint",
         )
         self._addresses = BatchTable(
             spark,
@@ -32,18 +33,18 @@ class AddressBook:
             _add_up,
         )
 
-    def start(self, stored_outputs: DataFrame) -> None:
-        """Fill an empty book from rows of `graph_txouts`."""
+    def seed(self, graph: StoredGraph) -> None:
+        """Fill an empty book from the outputs of a stored graph."""
         # A script of 35 or 67 bytes with an address is a key between its length and OP_CHECKSIG.
         key = "if(script_length in (35, 67), substring_index(script_text, ' ', 1), null)"
-        addressed = stored_outputs.where("address is not null")
+        addressed = graph.output_rows.where(HAS_ADDRESS)
         receipts = _distinct_receipts(addressed.withColumn("public_key", F.expr(key)))
         self._write(0, receipts.selectExpr("*", "1L as n_outputs"))
 
     def upsert(self, blocks: DataFrame) -> None:
         """Count the outputs of decoded blocks that are new, and take up the keys they reveal."""
         batch_id = max(self._addresses.next_batch_id(), 1)
-        outputs = with_address(output_rows(transaction_rows(blocks)))
+        outputs = with_compact_keys(with_address(output_rows(transaction_rows(blocks))))
         arriving = _distinct_receipts(outputs.where("script_type != 'other'"))
         counted = self._receipts.read(before=batch_id).where("n_outputs = 1")
         known = counted.selectExpr(*_RECEIPT, "public_key as known_key", "0L as n_outputs")
@@ -66,14 +67,13 @@ class AddressBook:
 def upsert_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start an address book from the stored outputs, upsert the decoded blocks and return it."""
     book = AddressBook(spark, new_folder(spark, "addresses"))
-    book.start(read_table(spark, data_dir, "graph_txouts"))
+    book.seed(StoredGraph(spark, data_dir))
     book.upsert(read_table(spark, data_dir, "parsed_blocks"))
     return book.read()
 
 
 def _distinct_receipts(outputs: DataFrame) -> DataFrame:
-    keyed = outputs.withColumn("txid", F.unhex("txid"))
-    return keyed.groupBy(*_RECEIPT).agg(F.max("public_key").alias("public_key"))
+    return outputs.groupBy(*_RECEIPT).agg(F.max("public_key").alias("public_key"))
 
 
 def _add_up(changes: DataFrame) -> DataFrame:

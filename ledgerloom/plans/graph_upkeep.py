@@ -54,13 +54,13 @@ def write_merged_graph(
     for name, arriving in graph_rows(blocks).items():
         stored = read_table(spark, graph_dir, name) if graph_dir else empty_table(spark, name)
         keys = GRAPH_KEYS[name]
-        values = F.struct(*stored.drop(*keys).columns)
+        values = F.struct("is_new", *stored.drop(*keys).columns)
         merged[name] = (
             stored.selectExpr("*", "false as is_new")
             .union(arriving.selectExpr(*stored.columns, "true"))
             .groupBy(*keys)
             .agg(
-                F.min_by(values, "is_new").alias("winner"),
+                F.min(values).alias("winner"),
                 F.expr("if(every(is_new), 'new', if(some(is_new), 'both', 'stored')) as origin"),
             )
             .select("*", "winner.*")

@@ -17,6 +17,11 @@ REJECT_COLUMNS = ["file_path", "line_no", "line_text", "reason", "message"]
 _COMMITMENT_PREFIX = bytes.fromhex("6a24aa21a9ed")
 
 
+def decode_hex_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that decodes as one row: its header fields and its nested transactions."""
+    return _outcomes(spark, data_dir).where("reason is null").drop("line_text", "reason", "message")
+
+
 def quarantine_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that are not a decodable block to a rejects table, and return it."""
     rejects = _outcomes(spark, data_dir).where("reason is not null").select(*REJECT_COLUMNS)
@@ -38,7 +43,7 @@ def identify_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identify_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction of the lines that decode, with its two ids, its size and its weight."""
-    return transaction_rows(_blocks(spark, data_dir)).select(
+    return transaction_rows(decode_hex_lines(spark, data_dir)).select(
         "file_path", "line_no", "tx_index", "block_hash", "txid", "wtxid", "size_bytes", "weight"
     )
 
@@ -48,7 +53,7 @@ def block_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = ["n_txs", "n_inputs", "n_outputs", "n_witness_txs", "satoshi"]
     first_copy = F.min_by(F.struct(*figures), F.struct("file_path", "line_no"))
     return (
-        with_block_totals(_blocks(spark, data_dir))
+        with_block_totals(decode_hex_lines(spark, data_dir))
         .groupBy("block_hash", "block_time")
         .agg(F.count("*").alias("copies"), first_copy.alias("figures"))
         .select("block_hash", "block_time", "copies", "figures.*")
@@ -79,7 +84,7 @@ def verify_block_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     reserved_value = F.get(F.get(coinbase["inputs"], 0)["witness"], 0)
     expected = double_sha256(F.concat(merkle_root(leaves), reserved_value))
 
-    return _blocks(spark, data_dir).select(
+    return decode_hex_lines(spark, data_dir).select(
         "file_path",
         "line_no",
         "block_hash",
@@ -91,7 +96,3 @@ def verify_block_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "hex_lines").where("line_text != ''")
     return decode_blocks(lines, "line_text")
-
-
-def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _outcomes(spark, data_dir).where("reason is null")

@@ -14,16 +14,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.contents import arrow_uri
 from ledgerloom.storage import folders
 from ledgerloom.storage.workspace import new_folder
 
 # Put before names that Spark would take for hidden. Escaping leaves no other bare plus sign.
 _UNHIDE = "+"
 
-# Spark does not list empty files. An object without content is restored as one byte of padding,
-# which reads the same: as a block file without records, or as a shard that is not gzip.
-_NO_CONTENT = b"\0"
-
 
 @dataclass(frozen=True)
 class RestoredFolder:
@@ -35,10 +32,13 @@ class RestoredFolder:
 
 
 def restore_folder(archive: DataFrame) -> RestoredFolder:
-    """Have the executors write each row's `file_bytes` to its `file_path` in a scratch folder."""
+    """Have the executors write each row's `file_bytes` to its `file_path` in a scratch folder.
+
+    An object whose download failed becomes an empty file.
+    """
     spark = archive.sparkSession
     folder = folders.make_folder(spark, new_folder(spark, "restored"))
-    uri = quote(folder.replace("s3a://", "s3://", 1), safe="/:@")
+    uri = arrow_uri(folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -49,7 +49,7 @@ def restore_folder(archive: DataFrame) -> RestoredFolder:
             sizes = []
             for path, content in zip(paths, batch["file_bytes"]):
                 with file_system.open_output_stream(path, compression=None) as file:
-                    sizes.append(file.write(content.as_py() or _NO_CONTENT))
+                    sizes.append(file.write(content.as_buffer() or b""))
             yield pa.record_batch({"size": pa.array(sizes, pa.int64())})
 
     written = archive.select("file_path", "file_bytes").mapInArrow(write_files, "size bigint")

@@ -6,14 +6,14 @@ ends inside a record cannot be trusted and fails as a whole.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.sources.batches import bounded_batches
+from ledgerloom.sources.contents import map_contents
 
 # The main network's magic, and the size of magic and length together.
 MAGIC = bytes.fromhex("f9beb4d9")
@@ -48,44 +48,30 @@ class _Framing(NamedTuple):
 
 def frame_files(files: DataFrame) -> DataFrame:
     """One row per record, `file_path, byte_offset, payload`; a failed file gives only a `fault`."""
-
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for path, content in _contents(batches):
-            bounds, fault = _frame(content)
-            if fault:
-                yield path, None, None, fault
-            for start, end in zip(bounds, bounds[1:]):
-                yield path, start, bytes(content[start + PREFIX_BYTES : end]), None
-
-    return files.select("file_path", "file_bytes").mapInArrow(
-        lambda batches: bounded_batches(records(batches), _RECORDS, "payload"),
-        from_arrow_schema(_RECORDS),
-    )
+    return map_contents(files, _records, _RECORDS, bulky="payload")
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per file: `ok` or its fault, and how its bytes divide into records and the rest."""
+    return map_contents(files, _findings, _AUDIT, bulky="file_path")
+
+
+def _records(path: str, content: memoryview) -> Iterator[tuple]:
+    bounds, fault = _frame(content)
+    if fault:
+        yield path, None, None, fault
+    for start, end in pairwise(bounds):
+        yield path, start, bytes(content[start + PREFIX_BYTES : end]), None
+
 
-    def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for path, content in _contents(batches):
-            bounds, fault = _frame(content)
-            if fault:
-                yield path, fault, 0, 0, None, None
-                continue
-            blocks, end = len(bounds) - 1, bounds[-1]
-            rest = np.frombuffer(content[end:], np.uint8)
-            yield path, "ok", blocks, end - PREFIX_BYTES * blocks, len(rest), bool(rest.any())
-
-    return files.select("file_path", "file_bytes").mapInArrow(
-        lambda batches: bounded_batches(findings(batches), _AUDIT, "file_path"),
-        from_arrow_schema(_AUDIT),
-    )
-
-
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
-    for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-            yield path, memoryview(content.as_buffer() or b"")
+def _findings(path: str, content: memoryview) -> Iterator[tuple]:
+    bounds, fault = _frame(content)
+    if fault:
+        yield path, fault, 0, 0, None, None
+    else:
+        blocks, end = len(bounds) - 1, bounds[-1]
+        rest = np.frombuffer(content[end:], np.uint8)
+        yield path, "ok", blocks, end - PREFIX_BYTES * blocks, len(rest), bool(rest.any())
 
 
 def _frame(content: memoryview) -> _Framing:

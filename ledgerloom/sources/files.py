@@ -1,18 +1,26 @@
-"""Folders of binary files as tables with the columns of `block_files` and `shard_objects`.
+"""Folders of binary files as tables like `block_files` and `shard_objects`.
 
-`file_path` is relative to the folder. Like all of Spark's file sources, these pass over empty
-files and names that start with `.` or `_`.
+Spark lists the files and deals them to tasks. Like all its file sources, it passes over empty files
+and names that start with `.` or `_`. `file_path` is relative to the folder.
+
+Tasks read the bytes themselves wherever Arrow can open the folder. Otherwise, or if the setting
+`spark.ledgerloom.directReads` is `false`, Spark reads them into `file_bytes`.
 """
 
 from contextlib import AbstractContextManager
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.session import changed_settings
+from ledgerloom.sources.contents import arrow_can_open, arrow_uri
 from ledgerloom.storage import folders
+from ledgerloom.storage.workspace import materialize
+
+DIRECT_READS = "spark.ledgerloom.directReads"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -25,13 +33,13 @@ def scan_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
 
 def empty_files(files: DataFrame, folder: str) -> DataFrame:
     """`file_path, file_size` of the empty files that a `scan_files` of the folder passed over."""
-    spark, listed = files.sparkSession, files.inputFiles()
-    found = files.select("file_path", "file_size")
-    if len(listed) == files.count():
-        return found.limit(0)
+    spark = files.sparkSession
     root = folders.locate(spark, folders.qualified(spark, folder))[1].toUri().getPath()
-    paths = [(unquote(urlparse(uri).path)[len(root) + 1 :], 0) for uri in listed]
-    return spark.createDataFrame(paths, found.schema).join(found, "file_path", "anti")
+    paths = [unquote(urlparse(uri).path)[len(root) + 1 :] for uri in files.inputFiles()]
+    everything = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+    with reading_many_files(spark):
+        passed_over = materialize(everything.join(files, "file_path", "anti"))
+    return passed_over.selectExpr("file_path", "0L as file_size")
 
 
 def follow_files(
@@ -65,10 +73,15 @@ def reading_many_files(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def _relative_to(files: DataFrame, folder: str) -> DataFrame:
-    root = folders.qualified(files.sparkSession, folder)
+    spark = files.sparkSession
+    root = folders.qualified(spark, folder)
+    path = F.substr("path", F.lit(len(root) + 2))
+    content = F.col("content").alias("file_bytes")
+    if spark.conf.get(DIRECT_READS, "true") == "true" and arrow_can_open(root):
+        content = F.array(F.lit(arrow_uri(root)), path).alias("location")
     return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        path.alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("file_size"),
-        F.col("content").alias("file_bytes"),
+        content,
     )

@@ -7,14 +7,12 @@ fails on a cut-off archive or keeps its early lines, whereas a broken shard must
 import gzip
 import zlib
 from collections.abc import Iterator
-from io import BytesIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.sources.batches import bounded_batches
+from ledgerloom.sources.contents import map_contents
 
 # Where the shards lie in a bucket, and how their names end.
 SHARD_PREFIX = "output/"
@@ -46,22 +44,13 @@ def unpack_shards(shards: DataFrame) -> DataFrame:
     So that every shard is accounted for, one without such lines gives a single row with a null
     `line_no`. If the shard is broken, that row's `fault` says why.
     """
+    return map_contents(shards, _unpack, _LINES, bulky="line_text")
 
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                yield from _unpack(path, content.as_py())
 
-    return shards.select("file_path", "file_bytes").mapInArrow(
-        lambda batches: bounded_batches(lines(batches), _LINES, "line_text"),
-        from_arrow_schema(_LINES),
-    )
-
-
-def _unpack(path: str, content: bytes | None) -> Iterator[tuple]:
+def _unpack(path: str, content: memoryview) -> Iterator[tuple]:
     fault, has_lines = _fault(content), False
     if not fault:
-        for line_no, line in enumerate(gzip.GzipFile(fileobj=BytesIO(content)), start=1):
+        for line_no, line in enumerate(gzip.open(pa.BufferReader(content)), start=1):
             if line != b"\n":
                 has_lines = True
                 yield path, line_no, line.removesuffix(b"\n").decode(errors="replace"), None
@@ -69,12 +58,12 @@ def _unpack(path: str, content: bytes | None) -> Iterator[tuple]:
         yield path, None, None, fault
 
 
-def _fault(content: bytes | None) -> str | None:
+def _fault(content: memoryview) -> str | None:
     """Inflate the whole shard without keeping it: its checksum only comes at the very end."""
     if not content:
         return NO_CONTENT
     try:
-        archive = gzip.GzipFile(fileobj=BytesIO(content))
+        archive = gzip.open(pa.BufferReader(content))
         while archive.read(_READ_BYTES):
             pass
     except (gzip.BadGzipFile, EOFError, zlib.error) as error:

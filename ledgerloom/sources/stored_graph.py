@@ -25,6 +25,14 @@ OUTPOINT = ["prev_txid", "prev_index"]
 CHAIN_ORDER = ["block_time", "block_hash", "tx_index"]
 HAS_ADDRESS = "address is not null"
 
+_COMPACT_KEYS = {
+    "block_hash": "unhex(block_hash)",
+    "prev_block_hash": "unhex(prev_block_hash)",
+    "txid": "unhex(txid)",
+    "prev_txid": "unhex(prev_txid)",
+    "output_index": "bigint(output_index)",
+}
+
 
 def as_outpoint(outputs: DataFrame) -> DataFrame:
     """Rename an output's key to the columns by which spends name it."""
@@ -36,12 +44,16 @@ def as_output_key(outpoints: DataFrame) -> DataFrame:
     return outpoints.withColumnsRenamed(dict(zip(OUTPOINT, OUTPUT_KEY)))
 
 
-class StoredGraph:
-    """The stored graph of a data folder. The `*_rows` properties are the tables as they are.
+def with_compact_keys(rows: DataFrame) -> DataFrame:
+    """Hold the hashes among the columns as bytes, and `output_index` as a bigint like `prev_index`.
 
-    Hashes are held as 32 bytes, which sort like their hex text and shuffle at half its size, and
-    `output_index` is a bigint like `prev_index`. Reports convert both back in their last step.
+    The bytes sort like their hex text and shuffle at half its size. Reports convert back last.
     """
+    return rows.selectExpr(*(f"{_COMPACT_KEYS.get(name, name)} as {name}" for name in rows.columns))
+
+
+class StoredGraph:
+    """The stored graph of a data folder. `*_rows` are its uncleaned tables with compact keys."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
@@ -49,26 +61,24 @@ class StoredGraph:
 
     @cached_property
     def block_rows(self) -> DataFrame:
-        return self._table("graph_blocks", "block_hash", "prev_block_hash")
+        return with_compact_keys(self._table("graph_blocks"))
 
     @cached_property
     def tx_rows(self) -> DataFrame:
-        return self._table("graph_txs", "txid", "block_hash")
+        return with_compact_keys(self._table("graph_txs"))
 
     @cached_property
     def output_rows(self) -> DataFrame:
-        rows = self._table("graph_txouts", "txid")
-        return rows.withColumn("output_index", F.expr("bigint(output_index)"))
+        return with_compact_keys(self._table("graph_txouts"))
 
     @cached_property
     def spend_rows(self) -> DataFrame:
-        return self._table("graph_spends", "txid", "prev_txid")
+        return with_compact_keys(self._table("graph_spends"))
 
     @cached_property
     def most_rows_per_txid(self) -> float:
         """About how many output and spend rows mention the busiest txid, repeats included."""
-        spends = read_table(self._spark, self._data_dir, "graph_spends")
-        outputs = read_table(self._spark, self._data_dir, "graph_txouts")
+        outputs, spends = self._table("graph_txouts"), self._table("graph_spends")
         txids = outputs.select("txid").union(spends.selectExpr("stack(2, txid, prev_txid)"))
         return skew.estimated_sizes(txids, ["txid"]).agg(F.max("n_rows")).first()[0] or 0
 
@@ -129,8 +139,8 @@ class StoredGraph:
         to broadcast, the outputs are then only scanned.
         """
         outputs = as_outpoint(self.output_rows.select(*OUTPUT_KEY, *columns))
-        named = skew_join(outputs, spends.select(*OUTPOINT), OUTPOINT, "semi").distinct()
-        return skew_join(spends, named, OUTPOINT, "left")
+        named = skew_join(outputs, spends.select(*OUTPOINT).distinct(), OUTPOINT, "semi")
+        return skew_join(spends, named.distinct(), OUTPOINT, "left")
 
     def sending_addresses(self) -> DataFrame:
         """`txid, address` for each resolved spend that has an address, repeats included."""
@@ -158,6 +168,5 @@ class StoredGraph:
     def _mined(self) -> DataFrame:
         return skew_join(self.tx_rows, self.blocks("block_time"), "block_hash")
 
-    def _table(self, name: str, *hashes: str) -> DataFrame:
-        rows = read_table(self._spark, self._data_dir, name)
-        return rows.withColumns({column: F.unhex(column) for column in hashes})
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, name)

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.storage import folders
 
+# Hashes and signatures hardly shrink, so deflating harder costs several times as much for little.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "zlib.compress.level": "BEST_SPEED"}
+
 
 def write_lines(
     lines: DataFrame, folder: str, *partition_by: str, compression: str = "none"
@@ -14,7 +17,7 @@ def write_lines(
     """
     if not folders.is_empty_or_output(lines.sparkSession, folder):
         raise FileExistsError(f"{folder} is not the output of an earlier run, so it is left alone.")
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = lines.write.mode("overwrite").options(**_WRITE_OPTIONS)
     writer.partitionBy(*partition_by).text(folder, compression=compression, lineSep="\n")
 
 

@@ -9,7 +9,13 @@ from ledgerloom.functions.times import DAY
 from ledgerloom.functions.transactions import is_coinbase
 from ledgerloom.operators.enrich import with_address
 from ledgerloom.operators.flatten import output_rows, spend_rows, transaction_rows
-from ledgerloom.sources.stored_graph import HAS_ADDRESS, OUTPOINT, OUTPUT_KEY
+from ledgerloom.sources.stored_graph import (
+    HAS_ADDRESS,
+    OUTPOINT,
+    OUTPUT_KEY,
+    StoredGraph,
+    with_compact_keys,
+)
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.batch_table import latest_wins
 from ledgerloom.storage.workspace import materialize, new_folder
@@ -33,14 +39,15 @@ class UnspentOutputs(StreamJob):
         winner = F.min_by(values, F.expr("if(is_spend, -1, batch_id)")).alias("winner")
         return rows.groupBy(*OUTPUT_KEY).agg(winner).select(*OUTPUT_KEY, "winner.*")
 
-    def load(self, stored_outputs: DataFrame, stored_spends: DataFrame) -> None:
-        """Write the starting table from rows of `graph_txouts` and `graph_spends`."""
-        self.table.write_merged(0, _coin_events(stored_outputs, stored_spends))
+    def seed(self, graph: StoredGraph) -> None:
+        """Write the starting table from a stored graph."""
+        self.table.write_merged(0, _coin_events(graph.output_rows, graph.spend_rows))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         transactions = transaction_rows(batch)
-        events = _coin_events(with_address(output_rows(transactions)), spend_rows(transactions))
-        self.table.write(batch_id + 1, events)
+        outputs = with_compact_keys(with_address(output_rows(transactions)))
+        spends = with_compact_keys(spend_rows(transactions))
+        self.table.write(batch_id + 1, _coin_events(outputs, spends))
 
     def read(self) -> DataFrame:
         unspent = with_hex_text(self.table.read().where("not is_spend"), "txid")
@@ -61,7 +68,8 @@ class AddressBalances(StreamJob):
         in either order. Each is stamped with the time of its batch, which Spark logs and so
         repeats on a retry; the stamp tells which of the two are news.
         """
-        events = _coin_events(outputs.where(HAS_ADDRESS), spends)
+        addressed = outputs.where(HAS_ADDRESS)
+        events = _coin_events(with_compact_keys(addressed), with_compact_keys(spends))
         is_unspent = "spent_in is null"
         was_unspent = "made_in != this_batch and (spent_in is null or spent_in = this_batch)"
         return (
@@ -139,7 +147,7 @@ class QuickRespends(StreamJob):
 def update_unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the stored graph, apply the decoded blocks in batches, return what is unspent."""
     job = UnspentOutputs(spark, new_folder(spark, "unspent"))
-    job.load(*(read_table(spark, data_dir, name) for name in ("graph_txouts", "graph_spends")))
+    job.seed(StoredGraph(spark, data_dir))
     return backfill(job, read_table(spark, data_dir, "parsed_blocks"))
 
 
@@ -158,11 +166,5 @@ def stream_quick_respends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _coin_events(outputs: DataFrame, spends: DataFrame) -> DataFrame:
     """Outputs and spends under the key of the output, told apart by `is_spend`."""
-    made = outputs.selectExpr(
-        "unhex(txid) as txid",
-        "bigint(output_index) as output_index",
-        "satoshi",
-        "address",
-        "false as is_spend",
-    )
-    return made.union(spends.selectExpr("unhex(prev_txid)", "prev_index", "null", "null", "true"))
+    made = outputs.selectExpr(*OUTPUT_KEY, "satoshi", "address", "false as is_spend")
+    return made.union(spends.selectExpr(*OUTPOINT, "null", "null", "true"))

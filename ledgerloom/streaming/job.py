@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a pace and the way they are started."""
 
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class StreamJob:
         if pace.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
         # A stream keeps a copy of the settings that it was started with.
-        with changed_settings(self.spark, settings):
+        with _STARTING, changed_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> DataFrame:

@@ -9,9 +9,9 @@ from ledgerloom.operators.documents import GraphFormat, graph_documents
 from ledgerloom.plans.decoded import Decoded
 from ledgerloom.plans.hex_blocks import REJECT_COLUMNS
 from ledgerloom.sources.archive import archived_path, restore_folder
-from ledgerloom.sources.files import follow_files
+from ledgerloom.sources.files import empty_files, follow_files, scan_files
 from ledgerloom.sources.graph_lines import written_elements
-from ledgerloom.sources.shards import SHARD_NAMES, SHARD_PREFIX
+from ledgerloom.sources.shards import NO_CONTENT, SHARD_NAMES, SHARD_PREFIX
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.folders import make_folder
@@ -43,9 +43,20 @@ class ShardIngest(StreamJob):
             "file_path string, line_no bigint, line_text string, reason string, message string",
         )
 
+    def follow(self, shard_dir: str, shards_per_batch: int) -> DataFrame:
+        """The stream of a folder's shards. Empty files never enter it, so they are recorded now."""
+        empty = empty_files(scan_files(self.spark, shard_dir, SHARD_NAMES), shard_dir)
+        broken = self._not_done(empty).select("file_path", F.lit(NO_CONTENT).alias("fault"))
+        if not broken.isEmpty():
+            number = self.table.next_batch_id()
+            no_documents = broken.limit(0).toDF("document", "label")
+            write_graph(no_documents, self._batch_folder(number))
+            self.table.write(number, broken)
+        return follow_files(self.spark, shard_dir, shards_per_batch, SHARD_NAMES)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         number = self.table.next_batch_id()
-        decoded = Decoded.of_shards(batch.join(self.table.read(), "file_path", "anti"))
+        decoded = Decoded.of_shards(self._not_done(batch))
         style = GraphFormat(origin=True)
         documents = graph_documents(decoded.headers(), decoded.transactions(), style)
         run_together(
@@ -74,6 +85,9 @@ class ShardIngest(StreamJob):
             .selectExpr("file_path", "label", "coalesce(count, 0) as elements")
         )
 
+    def _not_done(self, shards: DataFrame) -> DataFrame:
+        return shards.join(self.table.read(), "file_path", "anti")
+
     def _batch_folder(self, number: int) -> str:
         return f"{self.output_dir}/batch={number}"
 
@@ -87,8 +101,8 @@ def start_shard_ingest(
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Start or resume building the graph from the `.gz` files that arrive under `shard_dir`."""
-    shards = follow_files(spark, shard_dir, shards_per_batch, SHARD_NAMES)
-    return ShardIngest(spark, output_dir, progress_dir).start(shards, pace=pace)
+    job = ShardIngest(spark, output_dir, progress_dir)
+    return job.start(job.follow(shard_dir, shards_per_batch), pace=pace)
 
 
 def ingest_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +110,5 @@ def ingest_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket = restore_folder(read_table(spark, data_dir, "shard_objects"))
     shard_dir = make_folder(spark, f"{bucket.path}/{SHARD_PREFIX}")
     job = ShardIngest(spark, new_folder(spark, "graph"), new_folder(spark, "progress"))
-    shards = follow_files(spark, shard_dir, replay_batch_size(bucket.n_files), SHARD_NAMES)
-    counts = job.catch_up(shards)
+    counts = job.catch_up(job.follow(shard_dir, replay_batch_size(bucket.n_files)))
     return counts.withColumn("file_path", F.concat(F.lit(SHARD_PREFIX), archived_path("file_path")))

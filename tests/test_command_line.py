@@ -9,6 +9,8 @@ import pytest
 from ledgerloom.cli import main
 from ledgerloom.graph.wallets import WalletTable
 from ledgerloom.plans.address_book import AddressBook
+from ledgerloom.session import changed_settings
+from ledgerloom.sources.files import DIRECT_READS
 from tests.support import model, wire
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -42,7 +44,7 @@ def label_counts(blocks):
     return Counter(doc["Meta"]["Label"] for block in blocks for doc in model.documents(block))
 
 
-def test_all_three_routes_to_the_graph_agree(run, blocks, tmp_path, capsys):
+def test_all_three_routes_to_the_graph_agree(spark, run, blocks, tmp_path, capsys):
     run("extract @node @bucket/output @errors --shards 3")
     shards = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("bucket/output/*.gz")]
     assert len(shards) == 3 and all(3 <= shard.count(b"\n") <= 5 for shard in shards)
@@ -63,14 +65,15 @@ def test_all_three_routes_to_the_graph_agree(run, blocks, tmp_path, capsys):
     for table, paths in reported.items():
         assert sorted(row["file_path"] for row in rows_of(tmp_path / "rejects", table)) == paths
 
-    run("build-direct @node @direct @direct_errors")
+    with changed_settings(spark, {DIRECT_READS: "false"}):
+        run("build-direct @node @direct @direct_errors")
     run("ingest @bucket/output @ingested @progress --files-per-batch 3")
     for route in ("direct", "ingested"):
         assert documents_in(tmp_path / route) == documents_in(tmp_path / "graph")
 
 
 def test_written_files_load_back_into_tables(run, blocks, tmp_path):
-    run("build-direct @node @graph @errors")
+    run("build-direct @node @graph @problems")
     run("compact @graph @compact")
     run("load-graph @compact @labels")
     addresses = {output["address"] for output in model.outputs_of(blocks)} - {None}

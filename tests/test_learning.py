@@ -6,6 +6,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from ledgerloom.graph.address_graph import AddressGraph
 from ledgerloom.learning import embeddings, owners, transactions
 from tests.support.tables import COLUMNS, assert_same_rows, collect, rows_of, terms, write_tables
 
@@ -140,3 +141,12 @@ def test_embeddings_put_neighbours_close_together(spark, data_dir):
     linked[[place[a] for a, _ in pairs], [place[b] for _, b in pairs]] = True
     closeness, strangers = vectors @ vectors.T, ~linked & ~np.eye(len(rows), dtype=bool)
     assert chance_of_higher(closeness[linked], closeness[strangers]) >= 0.75
+
+
+def test_embeddings_hold_up_where_nearly_every_link_ends_at_a_hub(spark):
+    spokes = spark.range(3000).selectExpr("'leaf' || id as src", "'hub' || (id % 6) as dst")
+    rows = collect(embeddings.embed(AddressGraph.of(spokes)))
+    vector = {row["address"]: np.array(row["embedding"]) for row in rows}
+    linked = [vector[f"leaf{n}"] @ vector[f"hub{n % 6}"] for n in range(3000)]
+    strangers = [vector[f"leaf{n}"] @ vector[f"leaf{n // 7}"] for n in range(1, 3000)]
+    assert chance_of_higher(linked, strangers) >= 0.75

@@ -7,7 +7,7 @@ from ledgerloom.plans import chain_tables, extraction, graph_build, hex_blocks,
 from ledgerloom.streaming.block_store import stream_block_files
 from ledgerloom.streaming.shard_ingest import ingest_shards
 from tests.support import model, wire
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, collect, rows_of
 
 
 def framed(data_dir):
@@ -85,6 +85,14 @@ def test_reconcile_files_and_shards(spark, data_dir):
     assert_same_rows(extraction.reconcile_files_and_shards(spark, data_dir), expected)
 
 
+def test_decode_hex_lines(spark, data_dir):
+    rows = collect(hex_blocks.decode_hex_lines(spark, data_dir))
+    assert_same_rows(
+        [(row["file_path"], row["line_no"], wire.block_bytes(row)) for row in rows],
+        [(path, n, wire.block_bytes(block)) for path, n, block in decodable(hex_lines(data_dir))],
+    )
+
+
 def test_quarantine_blocks(spark, data_dir):
     expected = []
     for path, line_no, text in hex_lines(data_dir):

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom.definitions import sql_definitions
 from ledgerloom.sources.files import follow_files
+from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import address_watch, block_store, chain_monitor, coins, shard_ingest
 from ledgerloom.streaming.feeds import follow_table
@@ -77,8 +78,7 @@ def test_update_unspent_outputs(spark, data_dir):
 
 
 def test_interrupted_unspent_outputs(spark, awkward_dir, tmp_path):
-    stored = (read_table(spark, awkward_dir, name) for name in ("graph_txouts", "graph_spends"))
-    coins.UnspentOutputs(spark, str(tmp_path / "job")).load(*stored)
+    coins.UnspentOutputs(spark, str(tmp_path / "job")).seed(StoredGraph(spark, awkward_dir))
     result = run_interrupted(spark, coins.UnspentOutputs, awkward_dir, ["parsed_blocks"], tmp_path)
     assert_same_rows(result, expected_unspent(awkward_dir))
 

@@ -7,6 +7,7 @@ import pytest
 from ledgerloom.analytics import extracts
 from ledgerloom.graph import wallets
 from ledgerloom.plans import address_book, bulk_export, graph_upkeep
+from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.sources.tables import GRAPH_KEYS, read_table
 from tests.support import model
 from tests.support.tables import COLUMNS, assert_same_rows, collect, rows_of
@@ -94,7 +95,7 @@ def test_upsert_addresses(spark, data_dir):
 
 def test_address_book_ignores_batching_and_repeats(spark, awkward_dir, tmp_path):
     book = address_book.AddressBook(spark, str(tmp_path))
-    book.start(read_table(spark, awkward_dir, "graph_txouts"))
+    book.seed(StoredGraph(spark, awkward_dir))
     blocks = read_table(spark, awkward_dir, "parsed_blocks")
     for batch in (blocks.where("nonce > 70"), blocks, blocks):
         book.upsert(batch)
