@@ -17,6 +17,7 @@ from ledgerloom.plans import (
     extraction,
     graph_build,
     graph_files,
+    graph_import,
     graph_upkeep,
     summary_export,
 )
@@ -100,6 +101,11 @@ def _load_graph(spark: SparkSession, args: Namespace) -> None:
     graph_files.write_label_tables(lines, args.output)
 
 
+def _import_graph(spark: SparkSession, args: Namespace) -> None:
+    """Turn graph files into a data folder's stored graph."""
+    graph_import.write_stored_graph(read_lines(spark, args.graph_files), args.data)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite graph files with each element once."""
     graph_files.write_compacted(read_lines(spark, args.graph_files), args.output)
@@ -244,6 +250,7 @@ def _parser() -> ArgumentParser:
     command("parse", _parse, "input", "data")
     command("load-chain", _load_chain, "shards", "output")
     command("load-graph", _load_graph, "graph_files", "output")
+    command("import-graph", _import_graph, "graph_files", "data")
     command("compact", _compact, "graph_files", "output")
     merge = command("merge", _merge, "blocks", "output")
     merge.add_argument("--onto", help="the data folder of the graph so far")

@@ -40,6 +40,14 @@ def difficulty(bits: Column) -> Column:
     return leading * F.pow(F.lit(256.0), 29 - F.shiftright(bits, 24))
 
 
+def bits_of(hardness: Column) -> Column:
+    """Undo `difficulty`, giving the shortest packing whose leading bit is clear, as nodes do."""
+    ratio = F.when(hardness > 0, 65535.0 / hardness)
+    length = F.floor(F.log(256.0, 2 * ratio) + 1e-12) + 27
+    leading = F.round(ratio * F.pow(F.lit(256.0), 29 - length)).try_cast("bigint")
+    return F.when(length.between(1, 255), F.shiftleft(length, 24) + leading)
+
+
 def meets_target(block_hash: Column, bits: Column) -> Column:
     """Whether the hash is at most the target. Both exceed any SQL number, so hex is compared."""
     leading = F.lpad(hex_text(bits.bitwiseAND(0xFFFFFF)), 6, "0")

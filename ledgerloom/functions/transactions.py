@@ -40,3 +40,10 @@ def lock_time_text(lock_time: Column) -> Column:
     as_height = F.concat(F.lit("Height : "), lock_time.cast("string"))
     as_date = F.concat(F.lit("Date : "), month_first_text(F.timestamp_seconds(lock_time)))
     return F.when(lock_time < FIRST_DATE_LOCK, as_height).otherwise(as_date)
+
+
+def lock_time_of(text: Column) -> Column:
+    """Undo `lock_time_text`; null for any other text."""
+    height = F.regexp_extract(text, r"^Height : (\d+)$", 1).try_cast("bigint")
+    date = F.try_to_timestamp(text, F.lit("'Date : 'MM/dd/yyyy HH:mm:ss XXX"))
+    return F.coalesce(height, F.unix_seconds(date))

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.ids import dashed_id
 from ledgerloom.labels import EDGE_ENDS, VERTEX_LABELS
 from ledgerloom.sources.tables import GRAPH_KEYS, read_table
-from ledgerloom.storage.workspace import materialize, new_folder, run_together, snapshot
+from ledgerloom.storage.workspace import (
+    materialize,
+    new_folder,
+    run_together,
+    scratch_scope,
+    snapshot,
+)
 
 _CSV = {
     "header": True,
@@ -24,20 +30,7 @@ _CSV = {
 
 def run_bulk_export(spark: SparkSession, graph_dir: str, output_dir: str) -> DataFrame:
     """Write `vertices/<label>` and `edges/<type>`, check them, and return each vertex's degrees."""
-    blocks, txs, outputs, spends = (read_table(spark, graph_dir, name) for name in GRAPH_KEYS)
-    outputs = materialize(outputs.dropDuplicates(GRAPH_KEYS["graph_txouts"]))
-    outputs = outputs.withColumn("txout", dashed_id("txid", "output_index"))
-    spends = spends.withColumn("txout", dashed_id("prev_txid", "prev_index"))
-    folders = {
-        "vertices": _vertices(blocks, txs, outputs, spends),
-        "edges": _edges(blocks, txs, outputs, spends),
-    }
-    writes = [
-        partial(rows.write.mode("overwrite").options(**_CSV).csv, f"{output_dir}/{kind}/{label}")
-        for kind, tables in folders.items()
-        for label, rows in tables.items()
-    ]
-    run_together(spark, writes)
+    _write_files(spark, graph_dir, output_dir)
     return check_export(spark, output_dir)
 
 
@@ -45,7 +38,8 @@ def check_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """Count each vertex's edges in the written files. Raises if an end is missing or repeated."""
 
     def leading_columns(folder: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).options(**_CSV).csv(f"{export_dir}/{folder}")
+        reader = spark.read.schema(schema).options(**_CSV, nullValue="\0")  # An id may be "".
+        return reader.csv(f"{export_dir}/{folder}")
 
     mentions = [
         leading_columns(f"vertices/{label}", "id string, stub boolean").selectExpr(
@@ -79,6 +73,24 @@ def export_closed_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_bulk_export(spark, data_dir, new_folder(spark, "export"))
 
 
+@scratch_scope()
+def _write_files(spark: SparkSession, graph_dir: str, output_dir: str) -> None:
+    blocks, txs, outputs, spends = (read_table(spark, graph_dir, name) for name in GRAPH_KEYS)
+    outputs = materialize(outputs.dropDuplicates(GRAPH_KEYS["graph_txouts"]))
+    outputs = outputs.withColumn("txout", dashed_id("txid", "output_index"))
+    spends = spends.withColumn("txout", dashed_id("prev_txid", "prev_index"))
+    folders = {
+        "vertices": _vertices(blocks, txs, outputs, spends),
+        "edges": _edges(blocks, txs, outputs, spends),
+    }
+    writes = [
+        partial(rows.write.mode("overwrite").options(**_CSV).csv, f"{output_dir}/{kind}/{label}")
+        for kind, tables in folders.items()
+        for label, rows in tables.items()
+    ]
+    run_together(spark, writes)
+
+
 def _vertices(
     blocks: DataFrame, txs: DataFrame, outputs: DataFrame, spends: DataFrame
 ) -> dict[str, DataFrame]:

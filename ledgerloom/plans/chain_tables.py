@@ -13,12 +13,13 @@ from ledgerloom.operators.joins import skew_join
 from ledgerloom.plans.decoded import Decoded, spread_records
 from ledgerloom.plans.hex_blocks import REJECT_COLUMNS
 from ledgerloom.sources.tables import read_table, write_table
-from ledgerloom.storage.workspace import materialize, new_folder, run_together
+from ledgerloom.storage.workspace import materialize, new_folder, run_together, scratch_scope
 
 _LINE = ["file_path", "line_no"]
 _PLACE = ["block_month", "block_hash", "tx_index", "txid"]
 
 
+@scratch_scope()
 def write_chain_tables(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Replace `blocks`, `transactions`, `inputs`, `outputs` and `rejects`, and return them by name.
 
@@ -50,6 +51,7 @@ def write_chain_tables(lines: DataFrame, output_dir: str) -> dict[str, DataFrame
     return dict(zip(writes, run_together(lines.sparkSession, writes.values())))
 
 
+@scratch_scope()
 def write_parsed_blocks(files: DataFrame, data_dir: str) -> DataFrame:
     """Replace `parsed_blocks` and `parse_problems` from block files, and return the first."""
     outcomes = materialize(decode_blocks(spread_records(files), "payload"))

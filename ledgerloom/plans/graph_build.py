@@ -14,9 +14,10 @@ from ledgerloom.sources.shards import NO_CONTENT, SHARD_NAMES, SHARD_PREFIX
 from ledgerloom.sources.tables import read_table, table_path, write_table
 from ledgerloom.storage.folders import make_folder
 from ledgerloom.storage.text_files import read_lines, write_graph
-from ledgerloom.storage.workspace import new_folder, run_together
+from ledgerloom.storage.workspace import new_folder, run_together, scratch_scope
 
 
+@scratch_scope()
 def run_graph_build(
     spark: SparkSession,
     shard_dir: str,
@@ -48,6 +49,7 @@ def run_graph_build(
     )
 
 
+@scratch_scope()
 def run_direct_build(
     spark: SparkSession,
     input_dir: str,

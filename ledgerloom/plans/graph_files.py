@@ -19,24 +19,30 @@ from ledgerloom.storage.text_files import write_graph
 from ledgerloom.storage.workspace import materialize, new_folder, run_together
 
 
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Validate the non-empty lines once, into a scratch table that is divided by label."""
+    judged = validate_lines(lines.where("line_text != ''"))
+    slim = judged.withColumn("line_text", F.expr("if(status = 'ok', null, line_text)"))
+    return write_table(slim, new_folder(lines.sparkSession, "lines"), "verdicts", "label")
+
+
+def label_table(verdicts: DataFrame, label: str) -> DataFrame:
+    """The judged lines of one label, with its properties as typed columns."""
+    typed = verdicts.where(F.col("label") == label).withColumns(typed_properties(label))
+    typed = typed.drop("line_text", "status", "label", "data")
+    return typed if label in EDGE_ENDS else typed.drop("src", "dst")
+
+
 def write_label_tables(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write a typed table per label and the table `rejects`; return every line's verdict.
 
     Columns of `lines` other than `line_text` are kept throughout, to tell where a row came from.
     """
-    spark = lines.sparkSession
-    origin = lines.drop("line_text").columns
-    judged = validate_lines(lines.where("line_text != ''"))
-    judged = judged.withColumn("line_text", F.expr("if(status = 'ok', null, line_text)"))
-    verdicts = write_table(judged, new_folder(spark, "lines"), "verdicts", "label")
-
-    tables = {"rejects": verdicts.where("label is null").select(*origin, "line_text", "status")}
-    for label in LABELS:
-        ends = ["src", "dst"] if label in EDGE_ENDS else []
-        rows = verdicts.where(F.col("label") == label).select(*origin, "id", *ends, "data")
-        tables[label] = rows.withColumns(typed_properties(label)).drop("data")
+    verdicts = judge_lines(lines)
+    tables = {label: label_table(verdicts, label) for label in LABELS}
+    tables["rejects"] = verdicts.where("label is null").select(*lines.columns, "status")
     writes = [partial(write_table, rows, output_dir, name) for name, rows in tables.items()]
-    run_together(spark, writes)
+    run_together(lines.sparkSession, writes)
     return verdicts
 
 

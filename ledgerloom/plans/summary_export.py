@@ -11,11 +11,12 @@ from ledgerloom.sources.archive import archived_path, restore_folder
 from ledgerloom.sources.files import scan_files
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.text_files import read_lines, write_lines
-from ledgerloom.storage.workspace import materialize, new_folder, run_together
+from ledgerloom.storage.workspace import materialize, new_folder, run_together, scratch_scope
 
 DEFAULT_FILES = 50
 
 
+@scratch_scope()
 def run_summary_export(
     spark: SparkSession,
     input_dir: str,

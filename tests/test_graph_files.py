@@ -5,9 +5,12 @@ from collections import defaultdict
 from datetime import datetime
 
 from ledgerloom.labels import EDGE_ENDS, FREE_ID_LABELS
-from ledgerloom.plans import graph_files
+from ledgerloom.plans import graph_files, graph_import
+from ledgerloom.plans.elements import elements_to_json
+from ledgerloom.plans.graph_upkeep import write_merged_graph
+from ledgerloom.sources.tables import read_table
 from tests.support import model, wire
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, collect, rows_of, write_tables
 
 
 def valid_documents(data_dir):
@@ -98,3 +101,27 @@ def test_dangling_edges(spark, data_dir):
         missing = sum(a for a, _ in gaps), sum(b for _, b in gaps), sum(map(all, gaps))
         expected.append((label, len(gaps), *missing))
     assert_same_rows(graph_files.dangling_edges(spark, data_dir), expected)
+
+
+def test_importing_graph_files_gives_the_tables_that_the_blocks_give(spark, data_dir, tmp_path):
+    blocks = read_table(spark, data_dir, "parsed_blocks")
+    lines = elements_to_json(spark, data_dir).selectExpr("document as line_text")
+    imported = graph_import.write_stored_graph(lines, f"{tmp_path}/imported")
+    for name, table in write_merged_graph(blocks, None, f"{tmp_path}/merged").items():
+        assert imported[name].dtypes == table.drop("origin").dtypes
+        assert_same_rows(imported[name], collect(table.drop("origin")))
+
+
+def test_import_fills_gaps_from_copies_and_leaves_out_what_stays_incomplete(spark, tmp_path):
+    txid, whole = "ab" * 32, {"Value": 1, "ScriptLength": 0, "Script": ""}
+    documents = [
+        model.document("txout", f"{txid}-0", {"Value": 1}),
+        model.document("txout", f"{txid}-0", whole | {"Value": "unreadable"}),
+        model.document("txout", f"{txid}-1", {"Value": 1}),
+        model.document("txout", f"{txid}-99999999999", whole),
+        model.document("txout", "no hash-0", whole),
+        model.document("block", txid, {"Difficulty": {"Difficulty": 0}}),
+    ]
+    lines = [{"line_text": text} for text in ["junk", *map(json.dumps, documents)]]
+    imported = graph_import.import_graph_lines(spark, write_tables(tmp_path, graph_lines=lines))
+    assert_same_rows(imported, [("graph_txouts", f"{txid}-0")])
