@@ -11,6 +11,8 @@ DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
 VOTING_ITERATIONS = 5
 
+_ALWAYS_ZERO = "int(arrived <=> -1)"
+
 
 def pagerank(graph: AddressGraph, iterations: int = PAGERANK_ITERATIONS) -> DataFrame:
     """`address, score` after a fixed number of iterations from even scores.
@@ -28,7 +30,10 @@ def pagerank(graph: AddressGraph, iterations: int = PAGERANK_ITERATIONS) -> Data
         totals = sent.groupBy("id").agg(F.expr(f"{DAMPING}D * sum(part) as arrived"))
         arrived = snapshot(totals, replacing=arrived, total="coalesce(sum(arrived), 0)")
         senders = payees.join(arrived.rows, "id", "left")
-        score = f"coalesce(arrived, 0) + {(1 - arrived.metrics['total']) / n_vertices}D"
+        # Spark compiles a bare number into its generated code, which would then differ and start
+        # cold in every iteration. One that is looked up in an array is passed in as data.
+        base = (1 - arrived.metrics["total"]) / n_vertices
+        score = f"coalesce(arrived, 0) + get(array({base}D), {_ALWAYS_ZERO})"
     return graph.named(arrived.rows).selectExpr("address", f"{score} as score")
 
 

@@ -45,13 +45,17 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     if not large.metrics["n_keys"]:
         return left.join(right, keys)
 
+    tile = [*keys, "_left_band", "_right_band"]
+    # A stated number of partitions keeps Spark from merging tiles for being small in bytes.
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_band = F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce(_{own}_bands, 1)"))
         other_band = F.expr(f"explode(sequence(0, coalesce(_{other}_bands, 1) - 1))")
-        return skew_join(rows, large.rows, keys, "left").select(
+        banded = skew_join(rows, large.rows, keys, "left").select(
             *rows.columns, own_band.alias(f"_{own}_band"), other_band.alias(f"_{other}_band")
         )
+        return banded.repartition(n_tasks, *tile)
 
-    tile = ["_left_band", "_right_band"]
-    matches = tiled(left, "left", "right").join(tiled(right, "right", "left"), [*keys, *tile])
-    return matches.drop(*tile)
+    matches = tiled(left, "left", "right").join(tiled(right, "right", "left"), tile)
+    return matches.drop("_left_band", "_right_band")

@@ -36,7 +36,9 @@ def run_summary_export(
 
     sound = Decoded(skew_join(decoded.rows, failures, "file_path", "anti"))
     nodes = all_nodes(sound.headers(), sound.transactions())
-    lines = nodes.select(F.to_json(F.struct("*"))).repartition(max_files)
+    # The shuffle keeps the limit on files from also limiting the tasks that make the nodes.
+    lines = nodes.select(F.to_json(F.struct("*")).alias("line"))
+    lines = lines.hint("rebalance", "line").coalesce(max_files)
     run_together(
         spark, [lambda: write_lines(lines, output_dir), lambda: write_failures(failures, error_dir)]
     )

@@ -32,7 +32,10 @@ def scan_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
 
 
 def empty_files(files: DataFrame, folder: str) -> DataFrame:
-    """`file_path, file_size` of the empty files that a `scan_files` of the folder passed over."""
+    """`file_path, file_size` of the empty files that a `scan_files` of the folder passed over.
+
+    They are in the list of names that Spark already holds for the scan, but give no row.
+    """
     spark = files.sparkSession
     root = folders.locate(spark, folders.qualified(spark, folder))[1].toUri().getPath()
     paths = [unquote(urlparse(uri).path)[len(root) + 1 :] for uri in files.inputFiles()]

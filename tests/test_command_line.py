@@ -3,14 +3,18 @@
 import gzip
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from ledgerloom.catalog import all_queries
 from ledgerloom.cli import main
 from ledgerloom.graph.wallets import WalletTable
 from ledgerloom.plans.address_book import AddressBook
 from ledgerloom.session import changed_settings
 from ledgerloom.sources.files import DIRECT_READS
+from ledgerloom.streaming.address_watch import WatchlistAlerts
+from ledgerloom.streaming.block_store import BlockStore
 from tests.support import model, wire
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -72,6 +76,7 @@ def test_all_three_routes_to_the_graph_agree(spark, run, blocks, tmp_path, capsy
         assert documents_in(tmp_path / route) == documents_in(tmp_path / "graph")
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_written_files_load_back_into_tables(run, blocks, tmp_path):
     run("build-direct @node @graph @problems")
     run("compact @graph @compact")
@@ -108,6 +113,33 @@ def test_from_block_files_to_reports_and_live_views(spark, run, blocks, tmp_path
     assert {r["block_hash"] for r in rows_of(tmp_path, "found") if r["status"] == "tip"} == tips
 
 
+def test_seeded_tables_and_the_remaining_commands(spark, run, blocks, awkward_dir, tmp_path):
+    run("parse @node @new")
+    run(f"seed unspent-outputs {awkward_dir} @unspent")
+    run("view unspent-outputs @unspent --save @before.parquet")
+    run("follow unspent-outputs @new/parsed_blocks.parquet @unspent")
+    run("view unspent-outputs @unspent --save @after.parquet")
+    before, after = (
+        {(row["txid"], row["output_index"]) for row in rows_of(tmp_path, name)}
+        for name in ("before", "after")
+    )
+    spent = {(spend["prev_txid"], spend["prev_index"]) for spend in model.spends_of(blocks)}
+    assert before - after == before & spent != set()
+
+    run("store-blocks @node @store")
+    assert BlockStore(spark, f"{tmp_path}/store").read().count() == len(blocks)
+    run(f"alert @new/parsed_blocks.parquet {awkward_dir}/watchlist.parquet @alerts")
+    assert not WatchlistAlerts(spark, f"{tmp_path}/alerts", watchlist=None).read().isEmpty()
+
+    with pytest.raises(SystemExit, match="one feed each"):
+        run("follow address-balances @new/parsed_blocks.parquet @balances")
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "address_pagerank            Rank every address" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in documented] == []
