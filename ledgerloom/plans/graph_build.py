@@ -13,7 +13,7 @@ from ledgerloom.sources.graph_lines import written_elements
 from ledgerloom.sources.shards import NO_CONTENT, SHARD_NAMES, SHARD_PREFIX
 from ledgerloom.sources.tables import read_table, table_path, write_table
 from ledgerloom.storage.folders import make_folder
-from ledgerloom.storage.text_files import read_lines, write_graph
+from ledgerloom.storage.text_files import write_graph
 from ledgerloom.storage.workspace import new_folder, run_together, scratch_scope
 
 
@@ -85,7 +85,7 @@ def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     shard_dir = make_folder(spark, f"{bucket.path}/{SHARD_PREFIX}")
     graph_dir = new_folder(spark, "graph")
     run_graph_build(spark, shard_dir, graph_dir, new_folder(spark, "rejects"))
-    return without_free_ids(written_elements(read_lines(spark, graph_dir))).drop("origin")
+    return without_free_ids(written_elements(spark, graph_dir)).drop("origin")
 
 
 def files_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def files_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     graph_dir, error_dir = new_folder(spark, "graph"), new_folder(spark, "errors")
     run_direct_build(spark, restored.path, graph_dir, error_dir)
 
-    elements = without_free_ids(written_elements(read_lines(spark, graph_dir)))
+    elements = without_free_ids(written_elements(spark, graph_dir))
     listed = elements.selectExpr("origin as file_path", "label", "id", "src", "dst")
     for table, label in (("failed_files", "failed_file"), ("rejected_blocks", "rejected")):
         lost = spark.read.schema("file_path string").parquet(table_path(error_dir, table))

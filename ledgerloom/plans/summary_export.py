@@ -10,7 +10,7 @@ from ledgerloom.plans.extraction import read_failures, write_failures
 from ledgerloom.sources.archive import archived_path, restore_folder
 from ledgerloom.sources.files import scan_files
 from ledgerloom.sources.tables import read_table
-from ledgerloom.storage.text_files import read_lines, write_lines
+from ledgerloom.storage.text_files import read_json_lines, write_lines
 from ledgerloom.storage.workspace import materialize, new_folder, run_together, scratch_scope
 
 DEFAULT_FILES = 50
@@ -50,9 +50,7 @@ def files_to_summary_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     node_dir, error_dir = new_folder(spark, "nodes"), new_folder(spark, "errors")
     run_summary_export(spark, restored.path, node_dir, error_dir)
 
-    nodes = read_lines(spark, node_dir).select(
-        F.inline(F.array(F.from_json("line_text", NODE_SCHEMA)))
-    )
+    nodes = read_json_lines(spark, NODE_SCHEMA, node_dir)
     properties = nodes.select("label", "id", F.explode("props").alias("prop_name", "prop_value"))
     errors = read_failures(spark, error_dir).select(
         F.lit("error").alias("label"), archived_path("file_path").alias("id")

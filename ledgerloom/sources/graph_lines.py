@@ -1,9 +1,10 @@
 """Reading the graph's JSON lines back into columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.labels import EDGE_ENDS, LABELS
+from ledgerloom.storage.text_files import read_json_lines
 
 # For each label that has properties: the member of `Data`, its column and its type.
 PROPERTIES = {
@@ -119,18 +120,18 @@ def typed_properties(label: str) -> dict[str, Column]:
     return columns
 
 
-def written_elements(lines: DataFrame) -> DataFrame:
-    """`label, id, src, dst, satoshi, origin` of lines that this package wrote, unchecked."""
+def written_elements(spark: SparkSession, *folders: str) -> DataFrame:
+    """`label, id, src, dst, satoshi, origin` of graph files that this package wrote, unchecked."""
     schema = """
         Id string, Source string, Target string, Origin string, Meta struct<Label string>,
         Data struct<Value bigint, TotalOut bigint>"""
-    return _evaluate_once(lines, "doc", F.from_json("line_text", schema)).selectExpr(
-        "doc.Meta.Label as label",
-        "doc.Id as id",
-        "doc.Source as src",
-        "doc.Target as dst",
-        "coalesce(doc.Data.Value, doc.Data.TotalOut) as satoshi",
-        "doc.Origin as origin",
+    return read_json_lines(spark, schema, *folders).selectExpr(
+        "Meta.Label as label",
+        "Id as id",
+        "Source as src",
+        "Target as dst",
+        "coalesce(Data.Value, Data.TotalOut) as satoshi",
+        "Origin as origin",
     )
 
 

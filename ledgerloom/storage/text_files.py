@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.storage import folders
+from ledgerloom.labels import LABELS
+from ledgerloom.session import changed_settings
+from ledgerloom.storage.folders import is_empty_or_output
 
 # Hashes and signatures hardly shrink, so deflating harder costs several times as much for little.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "zlib.compress.level": "BEST_SPEED"}
@@ -15,7 +17,7 @@ def write_lines(
 
     Only an earlier output is ever replaced. A folder that holds anything else is refused.
     """
-    if not folders.is_empty_or_output(lines.sparkSession, folder):
+    if not is_empty_or_output(lines.sparkSession, folder):
         raise FileExistsError(f"{folder} is not the output of an earlier run, so it is left alone.")
     writer = lines.write.mode("overwrite").options(**_WRITE_OPTIONS)
     writer.partitionBy(*partition_by).text(folder, compression=compression, lineSep="\n")
@@ -29,4 +31,12 @@ def read_lines(spark: SparkSession, *folders: str) -> DataFrame:
 
 def write_graph(documents: DataFrame, folder: str) -> None:
     """Replace a folder by JSON lines, with one subfolder `label=<label>` per label."""
-    write_lines(documents.select("document", "label"), folder, "label")
+    # With a file open for every label, a task need not sort its documents first.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(LABELS) + 1)}
+    with changed_settings(documents.sparkSession, open_files):
+        write_lines(documents.select("document", "label"), folder, "label")
+
+
+def read_json_lines(spark: SparkSession, schema: str, *folders: str) -> DataFrame:
+    """The members named by `schema` of every JSON line under the folders."""
+    return spark.read.json(list(folders), schema, recursiveFileLookup=True)

@@ -15,7 +15,7 @@ from ledgerloom.sources.shards import NO_CONTENT, SHARD_NAMES, SHARD_PREFIX
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.folders import make_folder
-from ledgerloom.storage.text_files import read_lines, write_graph
+from ledgerloom.storage.text_files import write_graph
 from ledgerloom.storage.workspace import new_folder, run_together
 from ledgerloom.streaming.feeds import replay_batch_size
 from ledgerloom.streaming.job import Pace, StreamJob
@@ -68,13 +68,14 @@ class ShardIngest(StreamJob):
         )
         self.table.write(number, decoded.rows.select("file_path", "fault").distinct())
 
-    def documents(self) -> DataFrame:
-        """The JSON lines of all shards that are done, as `line_text`."""
-        return read_lines(self.spark, *map(self._batch_folder, range(self.table.next_batch_id())))
+    def finished_folders(self) -> list[str]:
+        """The folders that hold the graph files of all shards that are done."""
+        return [self._batch_folder(number) for number in range(self.table.next_batch_id())]
 
     def read(self) -> DataFrame:
         """`file_path, label, elements`: what was written per shard, `rejected`, or `broken`."""
-        written = written_elements(self.documents()).selectExpr("origin as file_path", "label")
+        elements = written_elements(self.spark, *self.finished_folders())
+        written = elements.selectExpr("origin as file_path", "label")
         rejected = self.bad_lines.read().selectExpr("file_path", "'rejected'")
         counts = written.union(rejected).groupBy("file_path", "label").count()
         labels = F.nvl2("fault", F.lit(["broken"]), F.lit([*LABELS, "rejected"]))

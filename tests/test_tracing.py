@@ -73,6 +73,14 @@ def test_mix_probabilities_sum_to_one_for_each_linked_output(spark, data_dir):
     assert list(totals.values()) == pytest.approx([1] * len(totals)) != []
 
 
+def test_likeliest_funders_pay_even_fees_in_the_sample_mixes(spark, sample_dir):
+    likely = link_mix_participants(spark, sample_dir).where("kind = 'change' and probability > 0.9")
+    costs = defaultdict(set)
+    for row in collect(likely):
+        costs[row["txid"]].add(row["input_satoshi"] - row["output_satoshi"])
+    assert len(costs) >= 20 and all(len(paid) == 1 for paid in costs.values())
+
+
 def test_mix_change_is_linked_to_the_input_that_balances_it(spark, tmp_path):
     # Six made-up participants each pay a fee of 10. The second buys two equal outputs, the third
     # has a remainder that wraps around, the next two bring the same amount, and the last pools two
