@@ -30,6 +30,8 @@ def change_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     that pay none of their own senders.
     """
     graph = StoredGraph(spark, data_dir)
+
+    # One row for each address that a transaction pays.
     paid = graph.outputs("satoshi", "address")
     mentions = paid.unionByName(graph.sending_addresses(), allowMissingColumns=True)
     parties = (
@@ -45,8 +47,10 @@ def change_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parties = materialize(graph.join(parties, graph.transactions("is_coinbase"), "txid", "left"))
 
+    # Each address's first payment is carried along by the aggregate, so nothing is joined back.
     first_payment = f"min(struct({', '.join(CHAIN_ORDER)}, txid, n_paid, output_index, satoshi))"
-    debuts = parties.where(HAS_ADDRESS).groupBy("address").agg(
+    by_address = parties.where(HAS_ADDRESS).groupBy("address")
+    debuts = by_address.agg(
         F.expr(f"{first_payment} filter (where block_time is not null) as debut"),
         F.expr("count(*) > 1 as used_again"),
     )

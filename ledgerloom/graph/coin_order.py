@@ -14,12 +14,13 @@ run's `fate` is null while it moves on, and then:
   inputs, are not stored.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
+from ledgerloom.operators import skew
 from ledgerloom.operators.enrich import with_address
 from ledgerloom.operators.flatten import output_rows, spend_rows, transaction_rows
 from ledgerloom.operators.joins import skew_join, tiled_join
@@ -117,27 +118,68 @@ def follow(runs: DataFrame, moves: DataFrame) -> DataFrame:
     done, and doubles their stride. The steps thus grow with the logarithm of the longest trail.
     Longer strides cut runs finer, so the doubling ends if the table of moves grows too large.
     """
-    stride = snapshot(moves, n_moves="count(*)")
-    budget = _GREATEST_GROWTH * stride.metrics["n_moves"]
+    stride = _Stride(moves)
+    budget = _GREATEST_GROWTH * stride.n_moves
     settled, steps = [], 0
     while True:
         advanced = snapshot(runs, n_moving="count_if(fate is null)")
         settled.append(advanced.rows.where("fate is not null"))
-        n_moving, n_moves = advanced.metrics["n_moving"], stride.metrics["n_moves"]
+        moving, n_moving = advanced.rows.where("fate is null"), advanced.metrics["n_moving"]
         if not n_moving:
             stride.discard()
             return reduce(DataFrame.union, settled)
-
-        moving = advanced.rows.where("fate is null")
-        if steps > min(n_moves // _MOVES_PER_STEP, _MOST_STEPS_PER_STRIDE) and n_moves < budget:
-            stride = snapshot(_doubled(stride.rows, moving), replacing=stride, n_moves="count(*)")
-            steps = 0
         if len(settled) > _MOST_STEPS_PER_STRIDE:
             settled = [materialize(reduce(DataFrame.union, settled))]
-        runs = _advance(F.broadcast(moving) if n_moving <= BROADCAST_RUNS else moving, stride.rows)
+
+        doubling_cost = min(stride.n_moves // _MOVES_PER_STEP, _MOST_STEPS_PER_STRIDE)
+        if steps > doubling_cost and stride.n_moves < budget:
+            stride, steps = stride.doubled(moving), 0
+        runs = stride.advance(moving, are_few=n_moving <= BROADCAST_RUNS)
         steps += 1
 
 
+class _Stride:
+    """A scratch table of moves, and the outputs that very many of them start from."""
+
+    def __init__(self, moves: DataFrame):
+        table = snapshot(moves, n_moves="count(*)")
+        self.moves, self.n_moves, self.discard = table.rows, table.metrics["n_moves"], table.discard
+        counts = self.moves.groupBy(F.col("source").alias("place")).count()
+        crowded = counts.where(F.col("count") > skew.ROWS_PER_TILE_SIDE)
+        self._crowded = snapshot(crowded, n_outputs="count(*)")
+
+    def advance(self, moving: DataFrame, are_few: bool = False) -> DataFrame:
+        """Cut each run along the moves of the output it lies in."""
+        runs = moving.withColumnRenamed("target", "place")
+        onward = self.moves.toDF("place", *(f"move_{name}" for name in self.moves.columns[1:]))
+        probes = F.broadcast(runs) if are_few else runs
+        if self._crowded.metrics["n_outputs"]:
+            narrowed = partial(skew_join, right=self._crowded.rows, on="place")
+            tiles = tiled_join(narrowed(runs, how="semi"), narrowed(onward, how="semi"), ["place"])
+            met = probes.join(narrowed(onward, how="anti"), "place").unionByName(tiles)
+        else:
+            met = probes.join(onward, "place")
+        return met.where("start + shift < move_stop and stop + shift > move_start").selectExpr(
+            "source",
+            "greatest(start, move_start - shift) as start",
+            "least(stop, move_stop - shift) as stop",
+            "shift + move_shift as shift",
+            "move_target as target",
+            "hops + move_hops as hops",
+            "move_fate as fate",
+        )
+
+    def doubled(self, moving: DataFrame) -> "_Stride":
+        """Replace these moves by ones twice as long, from the outputs that runs can still reach."""
+        unsettled = self.moves.where("fate is null").union(moving)
+        reachable = unsettled.selectExpr("target as source").distinct()
+        needed = skew_join(self.moves, reachable, "source", "semi")
+        extended = self.advance(needed.where("fate is null"))
+        longer = _Stride(needed.where("fate is not null").union(extended))
+        self.discard()
+        return longer
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The outputs, numbered and with their `spender`, and the spends, stored or newly decoded."""
     graph = StoredGraph(spark, data_dir)
@@ -188,25 +230,3 @@ def _overlaps(pairs: DataFrame) -> DataFrame:
         "fate",
     )
     return runs.where("start < stop")
-
-
-def _doubled(moves: DataFrame, moving: DataFrame) -> DataFrame:
-    """Moves of twice the stride, from those outputs where a run can still come to lie."""
-    reachable = moves.where("fate is null").union(moving).selectExpr("target as source").distinct()
-    needed = skew_join(moves, reachable, "source", "semi")
-    return needed.where("fate is not null").union(_advance(needed.where("fate is null"), moves))
-
-
-def _advance(moving: DataFrame, moves: DataFrame) -> DataFrame:
-    """Cut each run along the moves of the output it lies in."""
-    meets = "target = move_source and start + shift < move_stop and stop + shift > move_start"
-    onward = moves.toDF(*(f"move_{name}" for name in moves.columns))
-    return moving.join(onward, F.expr(meets)).selectExpr(
-        "source",
-        "greatest(start, move_start - shift) as start",
-        "least(stop, move_stop - shift) as stop",
-        "shift + move_shift as shift",
-        "move_target as target",
-        "hops + move_hops as hops",
-        "move_fate as fate",
-    )

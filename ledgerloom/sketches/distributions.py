@@ -21,7 +21,7 @@ REPORTED_SHARE = 0.0045
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of each month's output values, off by at most a thousandth of the month's rank."""
+    """Quantiles of each month's output values, within a tenth of a percentile."""
     graph = StoredGraph(spark, data_dir)
     fractions = [percent / 100 for percent in PERCENTS]
     months = (

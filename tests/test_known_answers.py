@@ -19,7 +19,9 @@ GENESIS_HASH = "000000000019d6689c085ae165831e934ff763ae46a2a6c172b3f1b60a8ce26f
 GENESIS_TXID = "4a5e1e4baab89f3a32518a88c31bc87f618f76673e2cc77ab2127b7afdeda33b"
 
 # Each example is a Spark job, so there are few of them and each holds many rows.
-few_examples = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+few_examples = settings(
+    max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 words = st.integers(0, 2**32 - 1)
 data = st.binary(max_size=40)

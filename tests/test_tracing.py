@@ -61,6 +61,11 @@ def test_trace_coins_in_order(spark, data_dir):
     assert_same_rows(trace_coins_in_order(spark, data_dir), walked_trails(data_dir))
 
 
+@pytest.mark.usefixtures("hot_keys")
+def test_trails_through_crowded_outputs(spark, awkward_dir):
+    assert_same_rows(trace_coins_in_order(spark, awkward_dir), walked_trails(awkward_dir))
+
+
 def test_the_odd_rows_give_trails_of_every_fate(awkward_dir):
     assert {row[5] for row in walked_trails(awkward_dir)} == {"unspent", "fee", "untraceable"}
 
