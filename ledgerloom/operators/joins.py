@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import skew
 from ledgerloom.storage.workspace import snapshot
 
+# A side of a few short columns is broadcast up to this many rows, about 100 MB in memory at most.
+BROADCAST_ROWS = 500_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
@@ -27,6 +30,20 @@ def skew_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join a large table to a narrow one that is often, but not always, small.
+
+    Adaptive execution learns that a side is small only once it has begun to shuffle the other.
+    Here `lookup` is computed and counted first. If it is small, `rows` is not shuffled at all.
+    """
+    written = snapshot(lookup, n_rows="count(*)")
+    if written.metrics["n_rows"] <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(written.rows), on, how)
+    return skew_join(rows, written.rows, on, how)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """A many-to-many inner join that spreads the matches of each large key over a grid of tasks.
 

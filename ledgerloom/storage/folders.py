@@ -16,6 +16,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute, percent-encoded URI, which is what Arrow's file systems take."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString().rstrip("/")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and its parents if they are missing, and return its path."""
     file_system, hadoop_path = locate(spark, path)
@@ -23,13 +29,17 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether a path is missing, or a folder that holds nothing."""
+    file_system, hadoop_path = locate(spark, path)
+    return not file_system.exists(hadoop_path) or not file_system.listStatus(hadoop_path)
+
+
 def is_empty_or_output(spark: SparkSession, path: str) -> bool:
     """Whether a path holds nothing, or what a finished or a stopped Spark write left there."""
-    file_system, hadoop_path = locate(spark, path)
-    if not file_system.exists(hadoop_path) or not file_system.listStatus(hadoop_path):
-        return True
+    file_system, _ = locate(spark, path)
     markers = (locate(spark, f"{path}/{name}")[1] for name in ("_SUCCESS", "_temporary"))
-    return any(map(file_system.exists, markers))
+    return is_empty(spark, path) or any(map(file_system.exists, markers))
 
 
 def completed_subfolders(spark: SparkSession, path: str) -> list[str]:
