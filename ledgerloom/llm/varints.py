@@ -1,0 +1,54 @@
+"""Lists of integers below 2^56 as binary values, seven bits to the byte, to keep shuffles small.
+
+Whole columns are coded at once, so the cost per integer does not depend on how short the lists are.
+"""
+
+import numpy as np
+import pyarrow as pa
+
+from ledgerloom.llm import arrays
+
+# Three steps open a gap above every seven bits: the bits that move, and by how much.
+_SPREADING = ((0x00FFFFFFF0000000, 4), (0x0FFFC0000FFFC000, 2), (0x3F803F803F803F80, 1))
+_LOW_BITS = np.uint64(0x0101010101010101)
+
+
+def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value per run. A byte's high bit says that its integer goes on."""
+    spread, sizes = values.astype(np.uint64), np.ones(len(values), np.uint8)
+    for bits in range(7, int(spread.max(initial=0)).bit_length(), 7):
+        sizes += spread >= 1 << bits
+    for mask, shift in _SPREADING:
+        moving = spread & np.uint64(mask)
+        spread ^= moving
+        spread |= moving << shift
+    used = (arrays.BYTE_MASKS & _LOW_BITS)[sizes]
+    spread |= used >> 1
+    return arrays.to_binary(spread.view("u1")[used.view(bool)], arrays.offsets_of(sizes)[offsets])
+
+
+def unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the offsets of the runs."""
+    data, byte_offsets = arrays.from_binary(column, "u1")
+    bounds = np.concatenate([[0], np.flatnonzero(data < 0x80) + 1])
+    values = arrays.words_at_every_byte(data)[bounds[:-1]]
+    values &= (arrays.BYTE_MASKS & ~(_LOW_BITS << 7))[np.diff(bounds)]
+    for mask, shift in reversed(_SPREADING):
+        moved = values & np.uint64(mask << shift)
+        values ^= moved
+        values |= moved >> shift
+    return values.view(np.int64), np.searchsorted(bounds, byte_offsets)
+
+
+def pack_ascending(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Like `pack`, for runs that ascend and are not empty: only the steps are stored."""
+    steps = np.diff(values, prepend=0)
+    steps[offsets[:-1]] = values[offsets[:-1]]
+    return pack(steps, offsets)
+
+
+def unpack_ascending(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `pack_ascending`."""
+    steps, offsets = unpack(column)
+    sums = arrays.offsets_of(steps)
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)), offsets
