@@ -38,7 +38,7 @@ class Packing:
     capacity: int = 4096
     end_id: int = 2
     pad_id: int = 0
-    max_padding: float = 0.01
+    max_padding: float = 0.02
     block_bytes: int = 4 * 2**20
 
 
