@@ -23,7 +23,7 @@ def skew_join(
     """
     keys = [on] if isinstance(on, str) else on
     for key in keys:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"Join column {key} must have the same type on both sides.")
     key_hash = F.xxhash64(*keys)
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
