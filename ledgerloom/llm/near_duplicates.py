@@ -62,6 +62,23 @@ def near_duplicate_classes(docs: DataFrame, search: PathSearch = PathSearch()) -
     )
 
 
+def drop_near_duplicates(docs: DataFrame, search: PathSearch = PathSearch()) -> DataFrame:
+    """The rows of `docs` that are kept, with all their columns; a repeated row only once."""
+    ids = near_duplicate_classes(docs, search).groupBy("doc_id")
+    verdicts = ids.agg(F.every("kept").alias("kept"), F.count("*").alias("n_rows"))
+    # Most ids are kept and occur once. Their rows need not be shuffled to look for repeats.
+    special = snapshot(
+        verdicts.where("not kept or n_rows > 1").selectExpr("struct(doc_id) as id", "kept"),
+        n_repeated="count_if(kept)",
+    )
+    keyed = docs.selectExpr("struct(*) as row", "struct(bigint(doc_id) as doc_id) as id")
+    kept = lookup_join(keyed, special.rows.select("id"), "id", "anti")
+    if special.metrics["n_repeated"]:
+        repeated = special.rows.where("kept").select("id")
+        kept = kept.unionByName(lookup_join(keyed, repeated, "id", "semi").distinct())
+    return kept.select("row.*")
+
+
 def _copies(sketches: DataFrame) -> DataFrame:
     """Links from each document to the first one with the same set."""
     sets = sketches.select("digest", "doc_id")

@@ -4,37 +4,98 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.backoff import score_against_the_rest
-from ledgerloom.llm.corpus import read_corpus_table
+from ledgerloom.llm.corpus import is_held_out, read_corpus_table
+from ledgerloom.llm.decontamination import flag_contaminated
+from ledgerloom.llm.licences import fit_licence_model, scan_licences
 from ledgerloom.llm.near_duplicates import near_duplicate_classes
 from ledgerloom.llm.packing import Packing, pack_pieces
+from ledgerloom.llm.quality import fit_quality_rules, judge_quality
+from ledgerloom.llm.secret_examples import starter_findings
+from ledgerloom.llm.secret_scan import fit_secret_model, scan_secrets
 from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.llm.tokens import vocabulary_path
+from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerloom.llm.url_filter import judge_urls, rule_table, site_rules, standard_rules
 from ledgerloom.storage.workspace import new_folder
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 TOKEN_FILE_VOCABULARY = "byte_bpe_50k.json"
 
+# The crawl's own policy, as verdict, host and path.
+SITE_POLICY = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A fifth is held out to measure them."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a trigram model of all the other documents predicts each document."""
     return score_against_the_rest(read_corpus_table(spark, data_dir, "documents"))
 
 
+def licence_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of each document."""
+    return scan_licences(read_corpus_table(spark, data_dir, "documents"), fit_licence_model())
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and where."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return flag_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies: five-word shingles, similarity of 0.75 or more."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences of 4096 tokens."""
-    return packing_report(read_corpus_table(spark, data_dir, "documents"))
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with the words and examples behind it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    held_out = is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "terms", "neighbours")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs`, with a checksum in place of their ids."""
-    pieces = pack_pieces(docs, Packing(vocabulary_path(PACKING_VOCABULARY)))
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials. Its source stands in for a file's path."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return scan_secrets(docs, fit_secret_model(starter_findings()), path_column="source")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page: by a `rule` of the site policy, or else by a `pattern`."""
+    policy = site_rules(rule_table(spark, SITE_POLICY, "verdict", "host", "path"))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, policy.union(standard_rules(spark))).selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "if(kind = 'site', rule, null) as rule",
+        "verdict",
+        "if(kind = 'pattern', rule, null) as pattern",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, whether it is kept, and the learned rule that rejects it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return judge_quality(docs, fit_quality_rules(docs, training_labels(spark, data_dir)))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 4096 tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
+    return pack_pieces(docs, Packing(vocabulary_path(PACKING_VOCABULARY))).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
