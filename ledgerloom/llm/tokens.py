@@ -1,17 +1,20 @@
 """Turning texts into token ids with a `tokenizers` vocabulary.
 
 Subword merging is by far the dearest step, and most words have been seen before. So texts are cut
-in front of white space, each distinct chunk is encoded once, and every worker remembers the ids of
-a bounded number of chunks. The ids are exactly those of the whole text.
+after every word, each distinct chunk is encoded once, and every worker remembers the ids of a
+bounded number of chunks. The ids are exactly those of the whole text.
 """
 
 import os
+import secrets
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,11 +25,13 @@ from ledgerloom.llm.text import in_range
 # Ids travel as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-MAX_REMEMBERED_CHUNKS = 1_000_000
-MAX_REMEMBERED_BYTES = 40
+# A worker remembers chunks of up to this many bytes, until they and their ids fill this much.
+MAX_REMEMBERED_LENGTH = 40
+MAX_REMEMBERED_BYTES = 64 * 2**20
 
-_CHUNKS_PER_CALL = 4096
-_PROBE = "One word,  it's 12\nlines \n\n  naïve été (x) . "
+_MEMORY = pa.schema({"chunk": pa.large_string(), "ids": pa.large_binary()})
+_CHUNKS_PER_CALL = 128
+_PROBE = "One word,  it's 12\nlines \n\n  naïve été (x) . self.name well-known end.\n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -45,38 +50,49 @@ class Encoder:
 
     definition: str
     end_id: int
-    remembered: dict[str, bytes] = field(default_factory=dict)
+    remembered: pa.Table = field(default_factory=lambda: _MEMORY.empty_table())
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's run."""
         data, text_offsets = arrays.from_binary(texts, "u1")
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_white_space:
+        if self._splits_after_words:
             is_cut[2:-1] = _follows_a_word(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         chunks = arrays.to_binary(data, cuts).view(pa.large_string()).dictionary_encode()
-        distinct = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, chunk_offsets = arrays.from_binary(distinct.take(chunks.indices), ID_TYPE)
+        encoded = self._ids_of(chunks.dictionary).take(chunks.indices)
+        ids, chunk_offsets = arrays.from_binary(encoded, ID_TYPE)
         offsets = chunk_offsets[np.searchsorted(cuts, text_offsets)]
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, chunks: list[str]) -> pa.Array:
-        found = list(map(self.remembered.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[start : start + _CHUNKS_PER_CALL]
-            has_room = len(self.remembered) < MAX_REMEMBERED_CHUNKS
-            for place, ids in zip(places, self._encode_each([chunks[p] for p in places])):
-                found[place] = ids
-                if has_room and len(ids) <= MAX_REMEMBERED_BYTES >= len(chunks[place]):
-                    self.remembered[chunks[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        places = pc.index_in(self.remembered["chunk"], chunks)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(chunks)), known)
+        fresh = chunks.take(missing)
+        learned = pa.table([fresh, self._encode_each(fresh)], _MEMORY)
+        found = [*self.remembered["ids"].filter(places.is_valid()).chunks, *learned["ids"].chunks]
+
+        short = learned.filter(pc.less_equal(pc.binary_length(fresh), MAX_REMEMBERED_LENGTH))
+        if self.remembered.nbytes < MAX_REMEMBERED_BYTES:
+            self.remembered = pa.concat_tables([self.remembered, short]).combine_chunks()
+        return pa.concat_arrays(found).take(pc.inverse_permutation(np.append(known, missing)))
+
+    def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so chunks go in together, with a separator token."""
+        separator, separator_id = self._separator
+        closed = pc.binary_join_element_wise(chunks.cast(pa.string()), "", separator)
+        data, offsets = arrays.from_binary(closed, "u1")
+        calls = arrays.to_binary(data, np.append(offsets[:-1:_CHUNKS_PER_CALL], len(data)))
+        encoded = (self._encode(call.decode()) for call in calls.to_pylist())
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        ends = np.flatnonzero(ids == separator_id)
+        return arrays.to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -88,18 +104,27 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _splits_at_white_space(self) -> bool:
-        """False for vocabularies that mark a text's start, whose texts are then encoded whole."""
+    def _separator(self) -> tuple[str, int]:
+        """A token that no text holds. The tokenizer treats what lies between two as a whole text."""
+        separator = f"\0{secrets.token_urlsafe(12)}"
+        self._tokenizer.add_special_tokens([separator])
+        return separator, self._tokenizer.token_to_id(separator)
+
+    @cached_property
+    def _splits_after_words(self) -> bool:
+        """False if cuts change the ids of a probe, in which case texts are encoded whole."""
         probe = _PROBE.encode()
         cuts = [0, *(2 + np.flatnonzero(_follows_a_word(np.frombuffer(probe, "u1")))), len(probe)]
-        chunks = [probe[start:end].decode() for start, end in zip(cuts, cuts[1:])]
+        pieces = (self._encode(probe[start:end].decode()) for start, end in zip(cuts, cuts[1:]))
         has_words = self._tokenizer.pre_tokenizer is not None
-        return has_words and [b"".join(self._encode_each(chunks))] == self._encode_each([_PROBE])
+        return has_words and list(chain.from_iterable(pieces)) == self._encode(_PROBE)
 
 
 def _follows_a_word(data: np.ndarray) -> np.ndarray:
-    """From the third byte on: a space or line feed after a character that is no white space."""
-    after_ascii = in_range(data[1:-1], "!", "~")
-    after_two_byte_letter = in_range(data[:-2], "\xc3", "\xdf")
-    is_gap = (data[2:] == ord(" ")) | (data[2:] == ord("\n"))
-    return is_gap & (after_ascii | after_two_byte_letter)
+    """From the third byte on: white space after anything else, or punctuation after a letter."""
+    before, here = data[1:-1], data[2:]
+    after_two_bytes = in_range(data[:-2], "\xc3", "\xdf")
+    is_gap = (here == ord(" ")) | (here == ord("\n"))
+    is_mark = in_range(here, "!", "&") | in_range(here, "(", ".") | in_range(here, ":", ";")
+    ends_a_run = is_gap & (in_range(before, "!", "~") | after_two_bytes)
+    return ends_a_run | is_mark & in_range(before | 0x20, "a", "z")
