@@ -14,7 +14,7 @@ from ledgerloom.operators.joins import skew_join
 from ledgerloom.sources.stored_graph import HAS_ADDRESS, StoredGraph
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.batch_table import BatchTable, latest_wins
-from ledgerloom.storage.workspace import materialize, new_folder
+from ledgerloom.storage.workspace import materialize, new_folder, scratch_scope
 
 
 def stored_signatures(graph: StoredGraph) -> DataFrame:
@@ -52,39 +52,62 @@ def with_wallet(rows: DataFrame, wallets: DataFrame, column: str) -> DataFrame:
 class WalletTable:
     """The table `address, wallet` in a folder, to which new signatures can be added.
 
-    An update clusters only the wallets that the new transactions touch, and writes only the
+    An update looks up only the wallets that the new transactions touch, and writes only the
     addresses whose wallet changes. One anchor per transaction is remembered too, in case more of
     its signers turn up later. A batch takes effect when its wallets are written, so one that
     stops half way is simply applied again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._anchors = BatchTable(spark, f"{folder}/anchors", "txid binary, anchor string")
+        self._anchors = BatchTable(
+            spark, f"{folder}/anchors", "txid binary, anchor string", sorted_by="txid"
+        )
         self._wallets = BatchTable(
-            spark, f"{folder}/wallets", "address string, wallet string", latest_wins("address")
+            spark,
+            f"{folder}/wallets",
+            "address string, wallet string",
+            latest_wins("address"),
+            sorted_by="address",
+        )
+        # The same rows by wallet. A name is never used again once it is given up, so all rows
+        # under a current name are current.
+        self._members = BatchTable(
+            spark, f"{folder}/members", "address string, wallet string", sorted_by="wallet"
         )
 
     def read(self) -> DataFrame:
         """The table as it is now; later updates do not change the returned rows."""
         return self._wallets.read()
 
+    @scratch_scope()
     def update(self, signatures: DataFrame) -> None:
         """Take in `txid, address` rows. Rows that were seen before change nothing."""
         batch_id = self._wallets.next_batch_id()
-        known_anchors = self._anchors.read(before=batch_id)
-        self._anchors.write(batch_id, first_signers(signatures).join(known_anchors, "txid", "anti"))
-        anchors = self._anchors.read(before=batch_id + 1)
         if batch_id == 0:
-            self._wallets.write(batch_id, cluster(signatures, anchors).drop("wallet_size"))
-            return
-
-        old = materialize(self.read())
-        ties = skew_join(signatures, anchors, "txid").select("address", "anchor").distinct()
-        ties = with_wallet(with_wallet(ties, old, "address"), old, "anchor")
-        merged = materialize(_wallets_of(ties).drop("wallet_size"))
-        renamed = merged.where("address != wallet").toDF("wallet", "new_wallet")
-        moved = skew_join(old, renamed, "wallet").select("address", "new_wallet")
-        self._wallets.write(batch_id, merged.join(old, "address", "anti").union(moved))
+            self._anchors.write(batch_id, first_signers(signatures))
+            changes = cluster(signatures, self._anchors.changes(batch_id)).drop("wallet_size")
+        else:
+            known = materialize(self._anchors.lookup(signatures.select("txid"), batch_id))
+            self._anchors.write(batch_id, first_signers(signatures).join(known, "txid", "anti"))
+            anchors = known.union(self._anchors.changes(batch_id).drop("batch_id"))
+            changes = self._changes(skew_join(signatures, anchors, "txid"), batch_id)
+        self._members.write(batch_id, changes)
+        self._wallets.write(batch_id, self._members.changes(batch_id))
+
+    def _changes(self, ties: DataFrame, batch_id: int) -> DataFrame:
+        """The addresses that are new, and the members of the wallets that lose their name."""
+        ties = materialize(ties.select("address", "anchor").distinct())
+        touched = ties.selectExpr("stack(2, address, anchor) as address")
+        old = materialize(self._wallets.lookup(touched, batch_id))
+        merged = _wallets_of(with_wallet(with_wallet(ties, old, "address"), old, "anchor"))
+        merged = materialize(merged.drop("wallet_size"))
+
+        old_names = old.selectExpr("wallet as address").distinct()
+        renamed = merged.where("address != wallet").join(old_names, "address", "semi")
+        renamed = renamed.toDF("wallet", "new_wallet")
+        members = self._members.lookup(renamed.select("wallet"), batch_id)
+        moved = skew_join(members, renamed, "wallet").select("address", "new_wallet")
+        return merged.join(old_names, "address", "anti").union(moved)
 
 
 def wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def graph_documents(
 ) -> DataFrame:
     """One row per vertex and edge: `label, id, src, dst, data_keys, document`.
 
-    Elements that stem from the same row are made together, so each script is read only once.
+    With origins there is also a column `file_path`. Elements that stem from the same row are made
+    together, so each script is read only once.
     """
     levels = [
         _block_level(headers, style),
@@ -154,8 +155,9 @@ def _element(
         members |= {"Source": src, "Target": dst}
     members["Meta"] = _struct({"Label": f"'{label}'", "Graphs": "graphs"})
     members["Data"] = _struct(properties)
+    origin = {}
     if style.origin:
-        members["Origin"] = "file_path"
+        members["Origin"] = origin["file_path"] = "file_path"
     return _struct(
         {
             "label": f"'{label}'",
@@ -164,6 +166,7 @@ def _element(
             "dst": dst or "string(null)",
             "data_keys": f"'{','.join(sorted(properties))}'",
             "document": f"to_json({_struct(members)}, map('ignoreNullFields', 'false'))",
+            **origin,
         }
     )
 

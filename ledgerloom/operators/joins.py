@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import skew
-from ledgerloom.storage.workspace import snapshot
+from ledgerloom.storage.workspace import Snapshot, snapshot
 
 # A side of a few short columns is broadcast up to this many rows, about 100 MB in memory at most.
 BROADCAST_ROWS = 500_000
@@ -38,10 +38,16 @@ def lookup_join(
     Adaptive execution learns that a side is small only once it has begun to shuffle the other.
     Here `lookup` is computed and counted first. If it is small, `rows` is not shuffled at all.
     """
-    written = snapshot(lookup, n_rows="count(*)")
-    if written.metrics["n_rows"] <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(written.rows), on, how)
-    return skew_join(rows, written.rows, on, how)
+    return counted_join(rows, snapshot(lookup, n_rows="count(*)"), on, how)
+
+
+def counted_join(
+    rows: DataFrame, lookup: Snapshot, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Like `lookup_join`, for a scratch table that was already written with its `n_rows`."""
+    if lookup.metrics["n_rows"] <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup.rows), on, how)
+    return skew_join(rows, lookup.rows, on, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

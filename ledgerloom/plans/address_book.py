@@ -8,7 +8,7 @@ from ledgerloom.operators.flatten import output_rows, transaction_rows
 from ledgerloom.sources.stored_graph import HAS_ADDRESS, StoredGraph, with_compact_keys
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.batch_table import BatchTable
-from ledgerloom.storage.workspace import new_folder
+from ledgerloom.storage.workspace import materialize, new_folder, scratch_scope
 
 _RECEIPT = ["address", "txid", "output_index"]
 
@@ -25,6 +25,7 @@ class AddressBook:
             spark,
             f"{folder}/receipts",
             "address string, txid binary, output_index bigint, public_key string, n_outputs bigint",
+            sorted_by="txid",
         )
         self._addresses = BatchTable(
             spark,
@@ -35,18 +36,21 @@ class AddressBook:
 
     def seed(self, graph: StoredGraph) -> None:
         """Fill an empty book from the outputs of a stored graph."""
+        if self._addresses.next_batch_id():
+            raise ValueError("Only an empty address book can be seeded.")
         # A script of 35 or 67 bytes with an address is a key between its length and OP_CHECKSIG.
         key = "if(script_length in (35, 67), substring_index(script_text, ' ', 1), null)"
         addressed = graph.output_rows.where(HAS_ADDRESS)
         receipts = _distinct_receipts(addressed.withColumn("public_key", F.expr(key)))
         self._write(0, receipts.selectExpr("*", "1L as n_outputs"))
 
+    @scratch_scope()
     def upsert(self, blocks: DataFrame) -> None:
         """Count the outputs of decoded blocks that are new, and take up the keys they reveal."""
         batch_id = max(self._addresses.next_batch_id(), 1)
         outputs = with_compact_keys(with_address(output_rows(transaction_rows(blocks))))
-        arriving = _distinct_receipts(outputs.where("script_type != 'other'"))
-        counted = self._receipts.read(before=batch_id).where("n_outputs = 1")
+        arriving = materialize(_distinct_receipts(outputs.where("script_type != 'other'")))
+        counted = self._receipts.lookup(arriving.select("txid"), batch_id).where("n_outputs = 1")
         known = counted.selectExpr(*_RECEIPT, "public_key as known_key", "0L as n_outputs")
         compared = arriving.join(known, _RECEIPT, "left").fillna({"n_outputs": 1})
         news = compared.where("n_outputs = 1 or public_key > coalesce(known_key, '')")

@@ -23,13 +23,16 @@ _PLACE = ["block_month", "block_hash", "tx_index", "txid"]
 def write_chain_tables(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Replace `blocks`, `transactions`, `inputs`, `outputs` and `rejects`, and return them by name.
 
-    A block that was delivered several times is loaded from its first line.
+    A block that was delivered several times is loaded from its first line. If the lines come from
+    `unpack_shards`, each broken shard is among the rejects too.
     """
     # The two high bytes of the header's time. Gathering lines by them gives each task few months
     # to write, and so few files, at the cost of one shuffle for all tables.
     period = F.lower(F.substring("line_text", 141, 4))
-    dated = lines.where("line_text != ''").withColumn("period", period)
-    decoded = Decoded.of(dated.hint("rebalance", "period").select(*_LINE, "line_text"), "line_text")
+    fault = F.col("fault") if "fault" in lines.columns else F.lit(None).cast("string")
+    dated = lines.select(*_LINE, "line_text", fault.alias("fault"), period.alias("period"))
+    dated = dated.where("line_text != '' or fault is not null")
+    decoded = Decoded.of(dated.hint("rebalance", "period").drop("period"), "line_text")
 
     first_copies = skew_join(decoded.rows, _later_copies(decoded), _LINE, "anti")
     kept = Decoded(first_copies.withColumn("block_month", utc_month("block_time")))
@@ -46,7 +49,9 @@ def write_chain_tables(lines: DataFrame, output_dir: str) -> dict[str, DataFrame
         name: partial(write_table, rows, output_dir, name, "block_month")
         for name, rows in by_month.items()
     }
-    rejects = decoded.rejects().select(*REJECT_COLUMNS)
+    as_reject = "file_path", "null", "null", "'broken_shard'", "reason as message"
+    broken = decoded.failed_files().selectExpr(*as_reject)
+    rejects = decoded.rejects().select(*REJECT_COLUMNS).union(broken)
     writes["rejects"] = partial(write_table, rejects, output_dir, "rejects")
     return dict(zip(writes, run_together(lines.sparkSession, writes.values())))
 

@@ -11,15 +11,27 @@ from ledgerloom.sources.files import reading_many_files
 from ledgerloom.sources.shards import unpack_shards
 from ledgerloom.storage.workspace import materialize
 
+# A file of up to this size never holds up its task for long.
+_SMALL_FILE_BYTES = 2**20
+
 
 def spread_records(files: DataFrame) -> DataFrame:
-    """The records of block files, dealt out evenly so that a large file holds up no task."""
-    return frame_files(files).hint("rebalance", "file_path", "byte_offset")
+    """The records of block files, shuffled only if a large file would hold up its task."""
+    records = frame_files(files)
+    return records.hint("rebalance", "file_path", "byte_offset") if _uneven(files) else records
 
 
 def spread_lines(shards: DataFrame) -> DataFrame:
-    """The lines of shards, dealt out evenly so that a large shard holds up no task."""
-    return unpack_shards(shards).hint("rebalance", "file_path", "line_no")
+    """The lines of shards, shuffled only if a large shard would hold up its task."""
+    lines = unpack_shards(shards)
+    return lines.hint("rebalance", "file_path", "line_no") if _uneven(shards) else lines
+
+
+def _uneven(files: DataFrame) -> bool:
+    """Whether one file is more than twice a core's share of the work."""
+    largest, total = files.selectExpr("max(file_size)", "sum(file_size)").first()
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    return bool(total) and largest > max(_SMALL_FILE_BYTES, 2 * total / n_cores)
 
 
 @dataclass(frozen=True)

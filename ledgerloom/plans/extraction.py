@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import hex_text
-from ledgerloom.sources.archive import archived_path, restore_folder
-from ledgerloom.sources.block_files import audit_files, frame_files
+from ledgerloom.sources.archive import restore_folder
+from ledgerloom.sources.block_files import audit_files, failed_files, frame_files
 from ledgerloom.sources.files import reading_many_files, scan_files
 from ledgerloom.sources.shards import SHARD_PREFIX, only_shards, unpack_shards
 from ledgerloom.sources.tables import read_table, table_path, write_table
+from ledgerloom.storage.folders import refuse_overlap
 from ledgerloom.storage.text_files import read_lines, write_lines
 from ledgerloom.storage.workspace import new_folder, run_together
 
 DEFAULT_SHARDS = 1800
 
-# The default count gives shards of about this many block bytes on a chain of 170 GB.
-_BYTES_PER_SHARD = 96 * 2**20
-
 
 def run_extraction(
     spark: SparkSession,
@@ -27,13 +25,14 @@ def run_extraction(
 ) -> None:
     """Cut the files under `input_dir` into blocks and write these as evenly filled hex shards.
 
-    Failed files give no blocks and are listed in `error_dir`. The report reads the files a second
-    time, which is cheaper than saving every block in between.
+    Failed files give no blocks and are listed in `error_dir`. The report comes from a second pass
+    that reads only the records' lengths.
     """
+    refuse_overlap(spark, input_dir, output_dir, error_dir)
     files = scan_files(spark, input_dir)
     blocks = frame_files(files).where("fault is null").select("payload")
     lines = blocks.repartition(shards).select(hex_text("payload"))
-    failures = audit_files(files).where("status != 'ok'").withColumnRenamed("status", "reason")
+    failures = failed_files(files)
     writes = [
         lambda: write_lines(lines, output_dir, compression="gzip"),
         lambda: write_failures(failures, error_dir),
@@ -65,24 +64,26 @@ def write_manifest(listing: DataFrame, manifest_dir: str, prefix: str = SHARD_PR
     return sent.get["n_shards"]
 
 
-def extract_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame:
+    """The `file_path, file_size` of the shards that `write_manifest` stored."""
+    reader = spark.read.schema("file_path string, file_size bigint")
+    return reader.parquet(table_path(manifest_dir, "manifest"))
+
+
+def extract_blocks(spark: SparkSession, data_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Extract the archived block files and list what was written.
 
-    Each shard line is given by its SHA-256 and length, and each failed file by its path. The
-    number of shards follows the size of the archive.
+    Each shard line is given by its SHA-256 and length, and each failed file by its path.
     """
-    archive = read_table(spark, data_dir, "block_files")
-    restored = restore_folder(archive)
-    shards = max(restored.n_bytes // _BYTES_PER_SHARD, spark.sparkContext.defaultParallelism)
+    restored = restore_folder(read_table(spark, data_dir, "block_files"))
     shard_dir, error_dir = new_folder(spark, "shards"), new_folder(spark, "errors")
     run_extraction(spark, restored.path, shard_dir, error_dir, shards)
 
     blocks = read_lines(spark, shard_dir).selectExpr(
         "'block' as kind", "sha2(line_text, 256) as item", "bigint(length(line_text)) as hex_length"
     )
-    errors = read_failures(spark, error_dir).select(
-        F.lit("error").alias("kind"), archived_path("file_path").alias("item")
-    )
+    failures = restored.named(read_failures(spark, error_dir))
+    errors = failures.selectExpr("'error' as kind", "file_path as item")
     return blocks.unionByName(errors, allowMissingColumns=True)
 
 
@@ -90,7 +91,7 @@ def dispatch_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the work manifest of the shard bucket; give its entries and how many there are."""
     manifest_dir = new_folder(spark, "dispatch")
     n_shards = write_manifest(read_table(spark, data_dir, "shard_objects"), manifest_dir)
-    manifest = spark.read.parquet(table_path(manifest_dir, "manifest"))
+    manifest = read_manifest(spark, manifest_dir)
     return manifest.withColumn("shards_sent", F.lit(n_shards).cast("bigint"))
 
 

@@ -7,12 +7,12 @@ from ledgerloom.functions.binary import hex_text
 from ledgerloom.operators.documents import GraphFormat, graph_documents, without_free_ids
 from ledgerloom.plans.decoded import Decoded
 from ledgerloom.plans.hex_blocks import REJECT_COLUMNS
-from ledgerloom.sources.archive import archived_path, restore_folder
-from ledgerloom.sources.files import empty_files, scan_files
+from ledgerloom.sources.archive import restore_folder
+from ledgerloom.sources.files import scan_files
 from ledgerloom.sources.graph_lines import written_elements
-from ledgerloom.sources.shards import NO_CONTENT, SHARD_NAMES, SHARD_PREFIX
+from ledgerloom.sources.shards import SHARD_SUFFIX, only_shards
 from ledgerloom.sources.tables import read_table, table_path, write_table
-from ledgerloom.storage.folders import make_folder
+from ledgerloom.storage.folders import refuse_overlap
 from ledgerloom.storage.text_files import write_graph
 from ledgerloom.storage.workspace import new_folder, run_together, scratch_scope
 
@@ -30,21 +30,16 @@ def run_graph_build(
     A bad line loses only itself and a broken shard only its own lines. They are listed in the
     tables `bad_lines` and `broken_shards` of `rejects_dir`.
     """
-    shards = scan_files(spark, shard_dir, SHARD_NAMES)
-    decoded = Decoded.of_shards(shards)
+    refuse_overlap(spark, shard_dir, output_dir, rejects_dir)
+    decoded = Decoded.of_shards(scan_files(spark, shard_dir, SHARD_SUFFIX))
     documents = graph_documents(decoded.headers(), decoded.transactions(), style)
     bad_lines = decoded.rejects().select(*REJECT_COLUMNS)
-
-    def report_broken_shards() -> None:
-        empty = empty_files(shards, shard_dir).select("file_path", F.lit(NO_CONTENT))
-        write_table(decoded.failed_files().union(empty), rejects_dir, "broken_shards")
-
     run_together(
         spark,
         [
             lambda: write_graph(documents, output_dir),
             lambda: write_table(bad_lines, rejects_dir, "bad_lines"),
-            report_broken_shards,
+            lambda: write_table(decoded.failed_files(), rejects_dir, "broken_shards"),
         ],
     )
 
@@ -62,6 +57,7 @@ def run_direct_build(
     What is lost on the way is listed in the tables `failed_files` and `rejected_blocks` of
     `error_dir`. Empty records are skipped, as empty shard lines are.
     """
+    refuse_overlap(spark, input_dir, output_dir, error_dir)
     decoded = Decoded.of_block_files(scan_files(spark, input_dir))
     documents = graph_documents(decoded.headers(), decoded.transactions(), style)
     rejected = (
@@ -81,10 +77,9 @@ def run_direct_build(
 
 def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph from the archived shard bucket and list every element that was written."""
-    bucket = restore_folder(read_table(spark, data_dir, "shard_objects"))
-    shard_dir = make_folder(spark, f"{bucket.path}/{SHARD_PREFIX}")
+    bucket = restore_folder(only_shards(read_table(spark, data_dir, "shard_objects")), SHARD_SUFFIX)
     graph_dir = new_folder(spark, "graph")
-    run_graph_build(spark, shard_dir, graph_dir, new_folder(spark, "rejects"))
+    run_graph_build(spark, bucket.path, graph_dir, new_folder(spark, "rejects"))
     return without_free_ids(written_elements(spark, graph_dir)).drop("origin")
 
 
@@ -100,4 +95,4 @@ def files_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
         lost = spark.read.schema("file_path string").parquet(table_path(error_dir, table))
         labelled = lost.withColumn("label", F.lit(label))
         listed = listed.unionByName(labelled, allowMissingColumns=True)
-    return listed.withColumn("file_path", archived_path("file_path"))
+    return restored.named(listed)

@@ -7,9 +7,10 @@ from ledgerloom.operators.joins import skew_join
 from ledgerloom.operators.summary import NODE_SCHEMA, all_nodes
 from ledgerloom.plans.decoded import Decoded
 from ledgerloom.plans.extraction import read_failures, write_failures
-from ledgerloom.sources.archive import archived_path, restore_folder
+from ledgerloom.sources.archive import restore_folder
 from ledgerloom.sources.files import scan_files
 from ledgerloom.sources.tables import read_table
+from ledgerloom.storage.folders import refuse_overlap
 from ledgerloom.storage.text_files import read_json_lines, write_lines
 from ledgerloom.storage.workspace import materialize, new_folder, run_together, scratch_scope
 
@@ -29,6 +30,7 @@ def run_summary_export(
     This export is strict: a file with any record that does not decode gives no nodes at all, and
     is listed in `error_dir` with its first fault.
     """
+    refuse_overlap(spark, input_dir, output_dir, error_dir)
     decoded = Decoded.of_block_files(scan_files(spark, input_dir))
     first_fault = "min_by(format_string('record at %d: %s', byte_offset, message), byte_offset)"
     undecodable = decoded.rejects().groupBy("file_path").agg(F.expr(first_fault).alias("reason"))
@@ -52,7 +54,6 @@ def files_to_summary_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     nodes = read_json_lines(spark, NODE_SCHEMA, node_dir)
     properties = nodes.select("label", "id", F.explode("props").alias("prop_name", "prop_value"))
-    errors = read_failures(spark, error_dir).select(
-        F.lit("error").alias("label"), archived_path("file_path").alias("id")
-    )
+    failures = restored.named(read_failures(spark, error_dir))
+    errors = failures.selectExpr("'error' as label", "file_path as id")
     return properties.unionByName(errors, allowMissingColumns=True)

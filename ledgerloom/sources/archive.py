@@ -1,40 +1,45 @@
 """Restoring a folder that was archived as a table, so that the folder jobs can be run on it.
 
-Object names may hold anything, while file systems and Spark's listing are pickier. Names are
-therefore escaped on the way out, and `archived_path` undoes that.
+Object names may be of any length, and one may be the prefix of another, while file systems are
+pickier. Files are therefore restored under a digest of their name, and `named` undoes that.
 """
 
-import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import counted_join
 from ledgerloom.sources.contents import arrow_uri
 from ledgerloom.storage import folders
-from ledgerloom.storage.workspace import new_folder
-
-# Put before names that Spark would take for hidden. Escaping leaves no other bare plus sign.
-_UNHIDE = "+"
+from ledgerloom.storage.workspace import Snapshot, new_folder, snapshot
 
 
 @dataclass(frozen=True)
 class RestoredFolder:
-    """Where the files were put, how many there are and how large they are together."""
+    """Where the files were put and, in `names`, the `file_path, archived_path` of each."""
 
     path: str
-    n_files: int
-    n_bytes: int
+    names: Snapshot
+
+    @property
+    def n_files(self) -> int:
+        return self.names.metrics["n_rows"]
 
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Replace the restored names in `file_path` by those that the archive has."""
+        joined = counted_join(rows, self.names, "file_path")
+        return joined.withColumn("file_path", F.col("archived_path")).select(rows.columns)
 
-def restore_folder(archive: DataFrame) -> RestoredFolder:
-    """Have the executors write each row's `file_bytes` to its `file_path` in a scratch folder.
 
-    An object whose download failed becomes an empty file.
+def restore_folder(archive: DataFrame, suffix: str = "") -> RestoredFolder:
+    """Have the executors write each row's `file_bytes` to a file `<digest><suffix>`.
+
+    The files lie in the shared folder, which Arrow must be able to open. An object whose download
+    failed becomes a gzip header that is cut off, and so stays a broken shard beyond repair.
     """
     spark = archive.sparkSession
     folder = folders.make_folder(spark, new_folder(spark, "restored"))
@@ -43,24 +48,15 @@ def restore_folder(archive: DataFrame) -> RestoredFolder:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            paths = [f"{root}/{_escaped(name)}" for name in batch["file_path"].to_pylist()]
-            for parent in set(map(posixpath.dirname, paths)):
-                file_system.create_dir(parent)
-            sizes = []
-            for path, content in zip(paths, batch["file_bytes"]):
-                with file_system.open_output_stream(path, compression=None) as file:
-                    sizes.append(file.write(content.as_buffer() or b""))
-            yield pa.record_batch({"size": pa.array(sizes, pa.int64())})
-
-    written = archive.select("file_path", "file_bytes").mapInArrow(write_files, "size bigint")
-    return RestoredFolder(folder, *written.selectExpr("count(*)", "coalesce(sum(size), 0)").first())
-
-
-def archived_path(restored_path: Column | str) -> Column:
-    """The `file_path` in the archive of a path relative to the restored folder."""
-    return F.url_decode(F.replace(restored_path, F.lit(_UNHIDE)))
-
-
-def _escaped(file_path: str) -> str:
-    names = quote(file_path).split("/")
-    return "/".join(name if name[:1].isalnum() else _UNHIDE + name for name in names)
+            for name, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+                with file_system.open_output_stream(f"{root}/{name}", compression=None) as file:
+                    file.write(content.as_buffer())
+            yield batch.drop_columns("content")
+
+    files = archive.select(
+        F.concat(F.sha2("file_path", 256), F.lit(suffix)).alias("file_path"),
+        F.col("file_path").alias("archived_path"),
+        F.expr("coalesce(file_bytes, x'1f8b') as content"),
+    )
+    names = files.mapInArrow(write_files, "file_path string, archived_path string")
+    return RestoredFolder(folder, snapshot(names, n_rows="count(*)"))

@@ -5,15 +5,16 @@ at the first bytes that are not the magic, because nodes pad their files with ze
 ends inside a record cannot be trusted and fails as a whole.
 """
 
+import io
 from collections.abc import Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.sources.contents import map_contents
+from ledgerloom.sources.contents import UNREADABLE, map_contents
 
 # The main network's magic, and the size of magic and length together.
 MAGIC = bytes.fromhex("f9beb4d9")
@@ -27,6 +28,7 @@ _RECORDS = pa.schema(
         "fault": pa.string(),
     }
 )
+_FAILURES = pa.schema({"file_path": pa.string(), "reason": pa.string()})
 _AUDIT = pa.schema(
     {
         "file_path": pa.string(),
@@ -56,27 +58,46 @@ def audit_files(files: DataFrame) -> DataFrame:
     return map_contents(files, _findings, _AUDIT, bulky="file_path")
 
 
-def _records(path: str, content: memoryview) -> Iterator[tuple]:
-    bounds, fault = _frame(content)
+def failed_files(files: DataFrame) -> DataFrame:
+    """`file_path, reason` of the files that fail. Payloads are skipped and not read."""
+    return map_contents(files, _failure, _FAILURES, bulky="file_path")
+
+
+def _records(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
+    content, (bounds, fault) = _read_and_frame(file)
     if fault:
         yield path, None, None, fault
     for start, end in pairwise(bounds):
-        yield path, start, bytes(content[start + PREFIX_BYTES : end]), None
+        yield path, start, content[start + PREFIX_BYTES : end], None
 
 
-def _findings(path: str, content: memoryview) -> Iterator[tuple]:
-    bounds, fault = _frame(content)
+def _findings(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
+    content, (bounds, fault) = _read_and_frame(file)
     if fault:
         yield path, fault, 0, 0, None, None
     else:
         blocks, end = len(bounds) - 1, bounds[-1]
-        rest = np.frombuffer(content[end:], np.uint8)
+        rest = np.frombuffer(content, np.uint8)[end:]
         yield path, "ok", blocks, end - PREFIX_BYTES * blocks, len(rest), bool(rest.any())
 
 
-def _frame(content: memoryview) -> _Framing:
+def _failure(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
+    if fault := _frame(io.BufferedReader(file), file.size()).fault if file else UNREADABLE:
+        yield path, fault
+
+
+def _read_and_frame(file: pa.NativeFile | None) -> tuple[bytes, _Framing]:
+    if file is None:
+        return b"", _Framing([], UNREADABLE)
+    content = file.read()
+    return content, _frame(io.BytesIO(content), len(content))
+
+
+def _frame(file: BinaryIO, size: int) -> _Framing:
     bounds = [0]
-    while prefix := bytes(content[bounds[-1] : bounds[-1] + PREFIX_BYTES]):
+    while bounds[-1] < size:
+        file.seek(bounds[-1])
+        prefix = file.read(PREFIX_BYTES)
         if not MAGIC.startswith(prefix[: len(MAGIC)]):
             break
         if len(prefix) < PREFIX_BYTES:
@@ -85,4 +106,4 @@ def _frame(content: memoryview) -> _Framing:
         if length < 0:
             return _Framing([], "bad_length")
         bounds.append(bounds[-1] + PREFIX_BYTES + length)
-    return _Framing(bounds) if bounds[-1] <= len(content) else _Framing([], "cut_payload")
+    return _Framing(bounds) if bounds[-1] <= size else _Framing([], "cut_payload")

@@ -1,66 +1,98 @@
-"""Getting the bytes of files to the Python tasks that cut them up.
+"""Moving the bytes of files between storage and the Python tasks that work on them.
 
 A table of files either carries them in `file_bytes`, or gives their `location`: a folder's URI and
 a path below it. The second is far lighter for large files. On its way through the JVM, a 128 MB
 value is copied so often that it takes over 1 GB of heap.
 """
 
+import posixpath
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.sources.batches import bounded_batches
 
+# The fault of a file that is missing or may not be read.
+UNREADABLE = "unreadable"
+
 
 def arrow_uri(folder: str) -> str:
     """How Arrow's file systems spell a fully qualified Hadoop path."""
     return quote(folder.replace("s3a://", "s3://", 1), safe="/:@")
 
 
-def arrow_can_open(folder: str) -> bool:
-    """Whether Arrow knows the folder's kind of storage and is allowed to read it."""
-    try:
-        file_system, path = FileSystem.from_uri(arrow_uri(folder))
-        return file_system.get_file_info(path).type == FileType.Directory
-    except (OSError, pa.ArrowException):
-        return False
+def executors_can_open(spark: SparkSession, folder: str) -> bool:
+    """Whether Arrow, in a task, knows the folder's kind of storage and is allowed to read it."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            file_system, path = FileSystem.from_uri(arrow_uri(folder))
+            is_there = file_system.get_file_info(path).type == FileType.Directory
+        except (OSError, pa.ArrowException):
+            is_there = False
+        return (pa.record_batch({"is_there": [is_there]}) for _ in batches)
+
+    return spark.range(1, numPartitions=1).mapInArrow(probe, "is_there boolean").first()[0]
 
 
 def map_contents(
     files: DataFrame,
-    rows_of: Callable[[str, memoryview], Iterable[tuple]],
+    rows_of: Callable[[str, pa.NativeFile | None], Iterable[tuple]],
     schema: pa.Schema,
     bulky: str,
 ) -> DataFrame:
-    """Turn each file's path and bytes into rows of `schema`, whose largest column is `bulky`.
+    """Turn each path and open file into rows of `schema`, whose largest column is `bulky`.
 
-    Missing content reads as no bytes.
+    An unreadable file is given as `None`. Any other storage error fails the task, to be retried.
     """
     is_inline = "file_bytes" in files.columns
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for path, content in _inline(batch) if is_inline else _from_storage(batch):
-                yield from rows_of(path, memoryview(content or b""))
+            opened = _inline(batch) if is_inline else _from_storage(batch)
+            for path, file in zip(batch["file_path"].to_pylist(), opened):
+                yield from rows_of(path, file)
 
     return files.select("file_path", "file_bytes" if is_inline else "location").mapInArrow(
         lambda batches: bounded_batches(rows(batches), schema, bulky), from_arrow_schema(schema)
     )
 
 
-def _inline(files: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer | None]]:
-    for path, content in zip(files["file_path"].to_pylist(), files["file_bytes"]):
-        yield path, content.as_buffer()
+@contextmanager
+def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file from a task so that it appears complete or not at all, however often retried."""
+    file_system, root = FileSystem.from_uri(folder_uri)
+    parent = posixpath.dirname(f"{root}/{name}")
+    unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
+    file_system.create_dir(parent)
+    with file_system.open_output_stream(unfinished, compression=None) as file:
+        yield file
+    file_system.move(unfinished, f"{root}/{name}")
+
+
+def _inline(files: pa.RecordBatch) -> Iterator[pa.NativeFile | None]:
+    for content in files["file_bytes"]:
+        yield pa.BufferReader(content.as_buffer()) if content.is_valid else None
 
 
-def _from_storage(files: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+def _from_storage(files: pa.RecordBatch) -> Iterator[pa.NativeFile | None]:
     locations = files["location"].to_pylist()
     opened = {uri: FileSystem.from_uri(uri) for uri in {uri for uri, _ in locations}}
-    for path, (uri, below) in zip(files["file_path"].to_pylist(), locations):
+    for uri, below in locations:
         file_system, root = opened[uri]
-        with file_system.open_input_file(f"{root}/{below}") as file:
-            yield path, file.read_buffer()
+        try:
+            file = file_system.open_input_file(f"{root}/{below}")
+        except OSError as error:
+            is_denied = isinstance(error, PermissionError)
+            if not is_denied and file_system.get_file_info(f"{root}/{below}").is_file:
+                raise
+            yield None
+        else:
+            with file:
+                yield file

@@ -1,56 +1,138 @@
 """Folders of binary files as tables like `block_files` and `shard_objects`.
 
-Spark lists the files and deals them to tasks. Like all its file sources, it passes over empty files
-and names that start with `.` or `_`. `file_path` is relative to the folder.
+Spark's own listing passes over empty files and over names such as `_x`, `.x` or `x._COPYING_`. Here
+every file counts, so the executors list a folder through Arrow, one level at a time, and tasks read
+the bytes themselves. `file_path` is relative to the folder.
 
-Tasks read the bytes themselves wherever Arrow can open the folder. Otherwise, or if the setting
-`spark.ledgerloom.directReads` is `false`, Spark reads them into `file_bytes`.
+Where Arrow cannot open the folder, or if `spark.ledgerloom.directReads` is `false`, Hadoop lists it
+and Spark reads the files. One that Spark refuses to see is then reported as unreadable.
 """
 
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from urllib.parse import unquote, urlparse
+from functools import reduce
+from itertools import islice
+from math import ceil
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.session import changed_settings
-from ledgerloom.sources.contents import arrow_can_open, arrow_uri
+from ledgerloom.sources.batches import bounded_batches
+from ledgerloom.sources.contents import arrow_uri, executors_can_open
 from ledgerloom.storage import folders
-from ledgerloom.storage.workspace import materialize
+from ledgerloom.storage.workspace import materialize, snapshot
 
 DIRECT_READS = "spark.ledgerloom.directReads"
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def scan_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """One row per file at any depth whose name matches the glob `names`."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    return _relative_to(reader.load(folder), folder)
-
-
-def empty_files(files: DataFrame, folder: str) -> DataFrame:
-    """`file_path, file_size` of the empty files that a `scan_files` of the folder passed over.
-
-    They are in the list of names that Spark already holds for the scan, but give no row.
-    """
-    spark = files.sparkSession
-    root = folders.locate(spark, folders.qualified(spark, folder))[1].toUri().getPath()
-    paths = [unquote(urlparse(uri).path)[len(root) + 1 :] for uri in files.inputFiles()]
-    everything = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-    with reading_many_files(spark):
-        passed_over = materialize(everything.join(files, "file_path", "anti"))
-    return passed_over.selectExpr("file_path", "0L as file_size")
-
-
-def follow_files(
-    spark: SparkSession, folder: str, files_per_batch: int, names: str = "*"
-) -> DataFrame:
-    """Like `scan_files`, as a stream of arriving files. Files must appear atomically."""
-    reader = arrivals(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE)
-    return _relative_to(reader.option("pathGlobFilter", names).load(folder), folder)
+LISTING = "file_path string, modified_at timestamp, file_size bigint"
+
+_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_OPENING = 256 * 2**10
+_NAMES_AT_ONCE = 100_000
+_ENTRIES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "file_size": pa.int64(),
+        "is_folder": pa.bool_(),
+    }
+)
+
+
+class Folder:
+    """A folder, and the way in which this cluster can read it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.root = spark, folders.qualified(spark, path)
+        may_read = spark.conf.get(DIRECT_READS, "true") == "true"
+        self._is_direct = may_read and executors_can_open(spark, self.root)
+
+    def listing(self, suffix: str = "") -> DataFrame:
+        """The `LISTING` of every file at any depth whose name ends with `suffix`."""
+        parts = self._listed_by_executors() if self._is_direct else self._listed_by_hadoop()
+        files = reduce(DataFrame.union, parts).where("not is_folder").drop("is_folder")
+        return files.where(F.col("file_path").endswith(suffix))
+
+    def open(self, listed: DataFrame) -> DataFrame:
+        """Give listed files their contents (see `contents`), and deal them out to tasks."""
+        files = listed.select("file_path", "file_size")
+        if not self._is_direct:
+            return self._read_by_spark(files)
+        n_files, n_bytes = files.selectExpr("count(*)", "coalesce(sum(file_size), 0)").first()
+        by_size = ceil((n_bytes + n_files * _BYTES_PER_OPENING) / _BYTES_PER_TASK)
+        n_tasks = min(max(by_size, self.spark.sparkContext.defaultParallelism), n_files or 1)
+        location = F.array(F.lit(arrow_uri(self.root)), "file_path")
+        return files.repartition(n_tasks).withColumn("location", location)
+
+    def _listed_by_executors(self) -> Iterator[DataFrame]:
+        uri = arrow_uri(self.root)
+
+        def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            file_system, root = FileSystem.from_uri(uri)
+            for prefix in (prefix for batch in batches for prefix in batch[0].to_pylist()):
+                for entry in file_system.get_file_info(FileSelector(f"{root}/{prefix}")):
+                    is_folder = entry.type == FileType.Directory
+                    micros = (entry.mtime_ns or 0) // 1000
+                    yield prefix + entry.base_name, micros, entry.size or 0, is_folder
+
+        prefixes = self.spark.range(1, numPartitions=1).selectExpr("'' as prefix")
+        while True:
+            found = prefixes.mapInArrow(
+                lambda batches: bounded_batches(entries(batches), _ENTRIES, "file_path"),
+                from_arrow_schema(_ENTRIES),
+            )
+            level = snapshot(found, n_folders="count_if(is_folder)")
+            yield level.rows
+            if not level.metrics["n_folders"]:
+                return
+            n_tasks = min(level.metrics["n_folders"], self.spark.sparkContext.defaultParallelism)
+            below = level.rows.where("is_folder").selectExpr("file_path || '/' as prefix")
+            prefixes = below.repartition(n_tasks)
+
+    def _listed_by_hadoop(self) -> Iterator[DataFrame]:
+        file_system, root = folders.locate(self.spark, self.root)
+
+        def entries() -> Iterator[tuple]:
+            found = file_system.listFiles(root, True)
+            while found.hasNext():
+                file = found.next()
+                path = file.getPath().toString()[len(self.root) + 1 :]
+                yield path, 1000 * file.getModificationTime(), file.getLen(), False
+
+        remaining = entries()
+        while True:
+            part = pa.array(list(islice(remaining, _NAMES_AT_ONCE)), pa.struct(_ENTRIES))
+            yield materialize(self.spark.createDataFrame(pa.Table.from_struct_array(part)))
+            if len(part) < _NAMES_AT_ONCE:
+                return
+
+    def _read_by_spark(self, files: DataFrame) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        visible = reader.load(self.root).select(
+            F.substr("path", F.lit(len(self.root) + 2)).alias("file_path"),
+            F.col("length").alias("file_size"),
+            F.col("content").alias("file_bytes"),
+            "modificationTime",
+        )
+        wanted = lookup_join(visible, files.select("file_path"), "file_path", "semi")
+        # A filter on the time, unlike a join, is applied before a file's content is read.
+        time = F.unix_micros("modificationTime")
+        period = (F.timestamp_micros(F.lit(n)) for n in wanted.agg(F.min(time), F.max(time)).head())
+        read = wanted.where(F.col("modificationTime").between(*period))
+        unseen = files.join(visible.select("file_path"), "file_path", "anti")
+        nothing = F.expr("if(file_size = 0, x'', null)")
+        return read.drop("modificationTime").union(unseen.withColumn("file_bytes", nothing))
+
+
+def scan_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """One row, with its content, per file at any depth whose name ends with `suffix`."""
+    source = Folder(spark, folder)
+    return source.open(source.listing(suffix))
 
 
 def arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -70,21 +152,6 @@ def reading_many_files(spark: SparkSession) -> AbstractContextManager[None]:
         spark,
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.files.openCostInBytes": str(_BYTES_PER_OPENING),
         },
     )
-
-
-def _relative_to(files: DataFrame, folder: str) -> DataFrame:
-    spark = files.sparkSession
-    root = folders.qualified(spark, folder)
-    path = F.substr("path", F.lit(len(root) + 2))
-    content = F.col("content").alias("file_bytes")
-    if spark.conf.get(DIRECT_READS, "true") == "true" and arrow_can_open(root):
-        content = F.array(F.lit(arrow_uri(root)), path).alias("location")
-    return files.select(
-        path.alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("file_size"),
-        content,
-    )

@@ -12,16 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.contents import map_contents
+from ledgerloom.sources.contents import UNREADABLE, map_contents
 
 # Where the shards lie in a bucket, and how their names end.
 SHARD_PREFIX = "output/"
 SHARD_SUFFIX = ".gz"
-SHARD_NAMES = f"*{SHARD_SUFFIX}"
 
 NO_CONTENT = "the object has no content"
+GZIP_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error)
 
-_READ_BYTES = 2**16
+# A shard's checksum comes at its very end. Up to so much text is held back until it has been seen;
+# a larger shard is inflated a second time instead.
+HELD_BYTES = 256 * 2**20
+
+_LINE_OVERHEAD_BYTES = 128
 _LINES = pa.schema(
     {
         "file_path": pa.string(),
@@ -47,25 +51,26 @@ def unpack_shards(shards: DataFrame) -> DataFrame:
     return map_contents(shards, _unpack, _LINES, bulky="line_text")
 
 
-def _unpack(path: str, content: memoryview) -> Iterator[tuple]:
-    fault, has_lines = _fault(content), False
-    if not fault:
-        for line_no, line in enumerate(gzip.open(pa.BufferReader(content)), start=1):
-            if line != b"\n":
-                has_lines = True
-                yield path, line_no, line.removesuffix(b"\n").decode(errors="replace"), None
-    if not has_lines:
-        yield path, None, None, fault
-
-
-def _fault(content: memoryview) -> str | None:
-    """Inflate the whole shard without keeping it: its checksum only comes at the very end."""
-    if not content:
-        return NO_CONTENT
+def _unpack(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
+    if file is None or not file.size():
+        yield path, None, None, NO_CONTENT if file else UNREADABLE
+        return
+    content, held, size = file.read_buffer(), [], 0
     try:
-        archive = gzip.open(pa.BufferReader(content))
-        while archive.read(_READ_BYTES):
-            pass
-    except (gzip.BadGzipFile, EOFError, zlib.error) as error:
-        return str(error)
-    return None
+        for line_no, line in _filled_lines(content):
+            size += len(line) + _LINE_OVERHEAD_BYTES
+            held.append((line_no, line))
+            if size > HELD_BYTES:
+                held.clear()
+    except GZIP_ERRORS as error:
+        yield path, None, None, str(error)
+        return
+    if not size:
+        yield path, None, None, None
+    for line_no, line in held if size <= HELD_BYTES else _filled_lines(content):
+        yield path, line_no, line.removesuffix(b"\n").decode(errors="replace"), None
+
+
+def _filled_lines(content: pa.Buffer) -> Iterator[tuple[int, bytes]]:
+    numbered = enumerate(gzip.open(pa.BufferReader(content)), start=1)
+    return ((line_no, line) for line_no, line in numbered if line != b"\n")

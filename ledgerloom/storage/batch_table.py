@@ -1,23 +1,34 @@
 """A Parquet table that is changed in numbered batches, safely under retries.
 
-Each batch writes only its own changes, into its own folder, so its cost does not grow with the
-table and a retry replaces whatever the failed attempt left. Readers see finished batches only and
-merge them by key. Now and then the merged rows are saved as a snapshot, from which readers then
-start. Older folders are never removed here; expire them by the storage's own retention rules.
+Each batch writes only its own changes, into its own folder, so a retry replaces whatever the failed
+attempt left. Readers see finished batches only and merge them by key. To keep their number small,
+every 32 folders are merged into one, every 32 of those again, and so on. A row is thus rewritten a
+logarithmic number of times, and batch 0, which may be a whole seeded table, never.
+
+Folders are never removed here. `superseded` names those that retention rules may expire.
 """
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import counted_join
 from ledgerloom.storage import folders
+from ledgerloom.storage.workspace import snapshot
 
-# Folds rows that carry a `batch_id` into the table's contents, with the same columns. Folding its
-# result together with later rows must equal folding everything at once.
+# Folds rows that carry a `batch_id` into the table's contents, with the same columns. Folding some
+# consecutive batches first must not change the result, so a row that withdraws another must stay.
 Merge = Callable[[DataFrame], DataFrame]
 
+# Up to so many keys of a lookup are handed to the Parquet reader, which skips all other pages.
+PUSHED_KEYS = 256
+
+_LEVELS = 4
+
 
 def append_only(rows: DataFrame) -> DataFrame:
     """Keep every row of every batch."""
@@ -37,21 +48,27 @@ def latest_wins(*keys: str) -> Merge:
 
 @dataclass(frozen=True)
 class BatchTable:
-    """The table at `path`, whose columns are given by the DDL text `schema`."""
+    """The table at `path`, whose columns are given by the DDL text `schema`.
+
+    Batches are numbered without gaps from 0 or 1. Files are sorted by the column `sorted_by`, for
+    the sake of lookups. With `folders_per_merge` of 1 nothing is ever rewritten.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge = append_only
-    batches_per_snapshot: int = 32
+    sorted_by: str | None = None
+    folders_per_merge: int = 32
 
     def write(self, batch_id: int, changes: DataFrame) -> None:
         """Store a batch's changes, replacing any earlier attempt at the same batch."""
-        stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        stamped.write.mode("overwrite").parquet(self._folder("changes", batch_id))
-        if self.merge is not append_only and (batch_id + 1) % self.batches_per_snapshot == 0:
-            merged = self.merge(self._history(before=batch_id).union(self.changes(batch_id)))
-            merged.write.mode("overwrite").parquet(self._folder("snapshot", batch_id))
+        self._store(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, 1)
+        span = next(span for span in self._spans() if batch_id % span == 0)
+        if batch_id and span > 1:
+            first = batch_id + 1 - span
+            earlier, _ = self._cover(first, before=batch_id)
+            self._store(self.merge(self._scan(*earlier, self._folder(batch_id, 1))), first, span)
 
     def write_merged(self, batch_id: int, changes: DataFrame) -> None:
         """Like `write`, for changes that may hold a key many times: they are merged first."""
@@ -59,40 +76,76 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before a batch."""
-        return self._merged(self._history(before))
+        return self._merged(self._scan(*self._cover(0, before)[0]))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like `read`, but merges only the rows that match `keys`, some of the key columns."""
-        return self._merged(self._history(before).join(keys, keys.columns, "semi"))
+        """Like `read`, but merges only the rows that match `keys`, some of the table's columns.
+
+        Few keys read only the pages that may hold them. More keys scan the table, and it is
+        shuffled only for a batch with too many keys to broadcast.
+        """
+        wanted = snapshot(keys.distinct(), n_rows="count(*)")
+        history = self._scan(*self._cover(0, before)[0])
+        if self.sorted_by in keys.columns and wanted.metrics["n_rows"] <= PUSHED_KEYS:
+            values = wanted.rows.select(self.sorted_by).toArrow()[0].unique().to_pylist()
+            history = history.where(_equals_any(F.col(self.sorted_by), values))
+        matching = counted_join(history, wanted, keys.columns, "semi").select(history.columns)
+        return self._merged(matching)
 
     def changes(self, batch_id: int) -> DataFrame:
         """What one finished batch wrote, with `batch_id`."""
-        return self._scan(self._folder("changes", batch_id))
+        return self._scan(self._folder(batch_id, 1))
 
     def next_batch_id(self) -> int:
         """The number after that of the last finished batch."""
-        return max(self._finished()["changes"], default=-1) + 1
+        return self._cover(0, before=None)[1]
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs, nor a retry of the latest batch."""
+        current, end = self._cover(0, before=None)
+        needed = {*current, *self._cover(0, before=end - 1)[0]}
+        names = folders.completed_subfolders(self.spark, self.path)
+        return [folder for name in names if (folder := f"{self.path}/{name}") not in needed]
+
+    def _cover(self, first: int, before: int | None) -> tuple[list[str], int]:
+        """The fewest finished folders with the batches from `first` on, and the number after them.
+
+        Their names follow from the numbers, so the table's folder need not be listed.
+        """
+        paths, end = [], first
+        while before is None or first < before:
+            spans = (s for s in self._spans() if (first - 1) % s == 0)
+            spans = (s for s in spans if before is None or first + s <= before)
+            finished = (s for s in spans if folders.is_complete(self.spark, self._folder(first, s)))
+            if span := next(finished, None):
+                paths.append(self._folder(first, span))
+                first = end = first + span
+            elif first == 0:
+                first = 1
+            else:
+                break
+        return paths, end
+
+    def _spans(self) -> list[int]:
+        return sorted({self.folders_per_merge**level for level in range(_LEVELS + 1)}, reverse=True)
+
+    def _folder(self, first: int, span: int) -> str:
+        name = f"changes-{first:08d}" if span == 1 else f"merged-{first:08d}-{first + span - 1:08d}"
+        return f"{self.path}/{name}"
+
+    def _store(self, rows: DataFrame, first: int, span: int) -> None:
+        ordered = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        ordered.write.mode("overwrite").parquet(self._folder(first, span))
 
     def _merged(self, history: DataFrame) -> DataFrame:
         return self.merge(history).select(history.columns).drop("batch_id")
 
-    def _history(self, before: int | None) -> DataFrame:
-        finished = self._finished(before)
-        base = max(finished["snapshot"], default=-1)
-        paths = [self._folder("snapshot", base)] if base >= 0 else []
-        paths += [self._folder("changes", n) for n in finished["changes"] if n > base]
-        return self._scan(*paths)
-
-    def _finished(self, before: int | None = None) -> dict[str, list[int]]:
-        finished = {"changes": [], "snapshot": []}
-        for name in folders.completed_subfolders(self.spark, self.path):
-            kind, number = name.split("-")
-            if before is None or int(number) < before:
-                finished[kind].append(int(number))
-        return finished
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}-{batch_id:08d}"
-
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
+
+
+def _equals_any(column: Column, values: Sequence) -> Column:
+    """A shallow tree of equalities. Of a long `IN` list, the page index uses just the range."""
+    if len(values) <= 4:
+        return reduce(operator.or_, (column == F.lit(value) for value in values), F.lit(False))
+    return _equals_any(column, values[::2]) | _equals_any(column, values[1::2])

@@ -1,12 +1,14 @@
 """Folder operations through the session's Hadoop file systems, so that any URI works."""
 
+from itertools import permutations
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` objects for a path."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -42,6 +44,19 @@ def is_empty_or_output(spark: SparkSession, path: str) -> bool:
     return is_empty(spark, path) or any(map(file_system.exists, markers))
 
 
+def refuse_overlap(spark: SparkSession, *paths: str) -> None:
+    """Raise if one of a job's folders is or holds another, where writing could destroy input."""
+    for outer, inner in permutations([qualified(spark, path) for path in paths], 2):
+        if f"{inner}/".startswith(f"{outer}/"):
+            raise ValueError(f"{inner} must not be, or lie in, {outer}.")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to the folder has finished."""
+    file_system, marker = locate(spark, f"{path}/_SUCCESS")
+    return file_system.exists(marker)
+
+
 def completed_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the subfolders that a Spark write has finished."""
     file_system, pattern = locate(spark, f"{path}/*/_SUCCESS")
@@ -49,7 +64,8 @@ def completed_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def measure(spark: SparkSession, path: str) -> int:
-    """The number of bytes stored under a path."""
+def measure(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The numbers of files and of bytes under a path."""
     file_system, hadoop_path = locate(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()

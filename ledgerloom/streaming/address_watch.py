@@ -8,8 +8,7 @@ from ledgerloom.functions.times import HOUR, period_number, seconds_between
 from ledgerloom.operators.enrich import with_address, with_signer
 from ledgerloom.operators.flatten import output_rows, spend_rows, transaction_rows
 from ledgerloom.sources.tables import read_table
-from ledgerloom.storage.batch_table import latest_wins
-from ledgerloom.storage.workspace import materialize, new_folder
+from ledgerloom.storage.workspace import new_folder
 from ledgerloom.streaming.feeds import backfill
 from ledgerloom.streaming.job import StreamJob
 
@@ -57,7 +56,8 @@ class AddressSessions(StreamJob):
     """Each address's receipts, grouped into sessions that end after six quiet hours.
 
     Spark's session windows give a result only once a watermark closes them, which would drop late
-    blocks. Here each batch is merged with the stored sessions of the addresses it pays instead.
+    blocks. Here a batch stores its own sessions without looking at older ones, and the table joins
+    those that touch.
     """
 
     schema = """
@@ -66,8 +66,23 @@ class AddressSessions(StreamJob):
 
     @staticmethod
     def merge(rows: DataFrame) -> DataFrame:
-        """A row without figures withdraws a session that was absorbed by another."""
-        return latest_wins("address", "first_time")(rows).where("n_outputs is not null")
+        """Join an address's sessions that overlap or are at most six hours apart."""
+        in_order = Window.partitionBy("address").orderBy("first_time")
+        quiet_since = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = seconds_between(quiet_since, "first_time") > SESSION_GAP_SECONDS
+        return (
+            rows.withColumn("opens", opens)
+            .withColumn("session", F.count_if("opens").over(in_order))
+            .groupBy("address", "session")
+            .agg(
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+                F.sum("n_outputs").alias("n_outputs"),
+                F.sum("satoshi").alias("satoshi"),
+                F.max("batch_id").alias("batch_id"),
+            )
+            .drop("session")
+        )
 
     def changes(self, blocks: DataFrame) -> DataFrame:
         slim = blocks.selectExpr("block_hash", "block_time", "flatten(txs.outputs) as outputs")
@@ -76,7 +91,7 @@ class AddressSessions(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Receipts within one six-hour period always share a session. Adding them up first leaves
         # even the busiest address with four rows a day.
-        bursts = materialize(
+        bursts = (
             with_address(batch)
             .where("script_type != 'other'")
             .groupBy("address", period_number("block_time", SESSION_GAP_SECONDS).alias("period"))
@@ -88,10 +103,7 @@ class AddressSessions(StreamJob):
             )
             .drop("period")
         )
-        stored = self.table.lookup(bursts.select("address"), before=batch_id)
-        parts = stored.withColumn("is_new", F.lit(False))
-        parts = parts.unionByName(bursts.withColumn("is_new", F.lit(True)))
-        self.table.write(batch_id, _changed_sessions(parts))
+        self.table.write_merged(batch_id, bursts)
 
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,31 +117,3 @@ def stream_address_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the decoded blocks and return every address's sessions, open ones included."""
     job = AddressSessions(spark, new_folder(spark, "sessions"))
     return backfill(job, read_table(spark, data_dir, "parsed_blocks"))
-
-
-def _changed_sessions(parts: DataFrame) -> DataFrame:
-    """Join stored sessions and new bursts; give the sessions that changed and those absorbed."""
-    in_order = Window.partitionBy("address").orderBy("first_time", "is_new")
-    quiet_since = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = seconds_between(quiet_since, "first_time") > SESSION_GAP_SECONDS
-    sessions = (
-        parts.withColumn("opens", opens)
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy("address", "session")
-        .agg(
-            F.expr("min(first_time) as began"),
-            F.struct(
-                F.max("last_time").alias("last_time"),
-                F.sum("n_outputs").alias("n_outputs"),
-                F.sum("satoshi").alias("satoshi"),
-            ).alias("figures"),
-            F.expr("collect_list(first_time) filter (where not is_new) as replaced"),
-            F.expr("some(is_new) as has_changed"),
-        )
-        .where("has_changed")
-    )
-    return (
-        sessions.withColumn("first_time", F.expr("explode(array_union(array(began), replaced))"))
-        .withColumn("figures", F.expr("if(first_time = began, figures, null)"))
-        .select("address", "first_time", "figures.*")
-    )

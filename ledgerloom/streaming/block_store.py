@@ -4,66 +4,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.decode import decode_blocks
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.plans.decoded import spread_records
-from ledgerloom.sources.archive import archived_path, restore_folder
-from ledgerloom.sources.files import follow_files
+from ledgerloom.sources.archive import RestoredFolder, restore_folder
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.batch_table import BatchTable
-from ledgerloom.storage.workspace import materialize, new_folder
+from ledgerloom.storage.workspace import materialize, new_folder, run_together
 from ledgerloom.streaming.feeds import replay_batch_size
-from ledgerloom.streaming.job import StreamJob
+from ledgerloom.streaming.folder_job import FolderJob
 
+_PLACE = ["file_path", "byte_offset"]
 
-class BlockStore(StreamJob):
+
+class BlockStore(FolderJob):
     """Keeps each block's bytes from the least file and offset that hold it, and counts its copies.
 
-    Failed files and records that do not decode go to the table `problems`.
+    The job's table is a narrow index. The bytes lie apart from it and are never shuffled or
+    rewritten. Failed files and records that do not decode go to the table `problems`.
     """
 
     schema = """
         block_hash string, file_path string, byte_offset bigint, block_time timestamp,
-        n_txs bigint, payload binary, copies bigint"""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.problems = BatchTable(
-            spark,
-            f"{folder}/problems",
-            "file_path string, byte_offset bigint, payload binary, message string",
-        )
+        n_txs bigint, copies bigint"""
+    sorted_by = "block_hash"
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+        super().__init__(spark, inbox, folder)
+        record = "file_path string, byte_offset bigint, payload binary"
+        self._payloads = BatchTable(spark, f"{folder}/payloads", record, folders_per_merge=1)
+        self.problems = BatchTable(spark, f"{folder}/problems", f"{record}, message string")
 
     @staticmethod
     def merge(rows: DataFrame) -> DataFrame:
-        place = F.struct("file_path", "byte_offset")
-        copy = F.struct("file_path", "byte_offset", "block_time", "n_txs", "payload", "batch_id")
+        copy = F.struct(*_PLACE, "block_time", "n_txs", "batch_id")
         return (
             rows.groupBy("block_hash")
-            .agg(F.min_by(copy, place).alias("kept"), F.sum("copies").alias("copies"))
+            .agg(F.min(copy).alias("kept"), F.sum("copies").alias("copies"))
             .select("block_hash", "kept.*", "copies")
         )
 
+    def records(self, listed: DataFrame) -> DataFrame:
+        """The records of a batch's files."""
+        return spread_records(self.inbox.open(listed))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = spread_records(batch).where("fault is not null or length(payload) > 0")
+        records = self.records(batch).where("fault is not null or length(payload) > 0")
         decoded = materialize(
             decode_blocks(records, "payload", keep_source=True).selectExpr(
                 "block_hash",
-                "file_path",
-                "byte_offset",
+                *_PLACE,
                 "block_time",
                 "bigint(size(txs)) as n_txs",
+                "1L as copies",
                 "payload",
                 "coalesce(fault, message) as message",
             )
         )
-        problems = decoded.where("block_hash is null").drop("block_hash", "block_time", "n_txs")
-        self.problems.write(batch_id, problems)
-        blocks = decoded.where("block_hash is not null").selectExpr("*", "1L as copies")
-        self.table.write_merged(batch_id, blocks)
+        problems = decoded.where("block_hash is null").select(*_PLACE, "payload", "message")
+        blocks = decoded.where("block_hash is not null")
+        entries = blocks.drop("payload", "message")
+        stored = self.table.lookup(entries.select("block_hash"), before=batch_id)
+        least = entries.unionByName(stored).groupBy("block_hash").agg(F.min(F.struct(*_PLACE)))
+        kept = least.toDF("block_hash", "place").select("place.*")
+        payloads = lookup_join(blocks.select(*_PLACE, "payload"), kept, _PLACE, "semi")
+        run_together(
+            self.spark,
+            [
+                lambda: self.problems.write(batch_id, problems),
+                lambda: self._payloads.write(batch_id, payloads),
+            ],
+        )
+        self.table.write_merged(batch_id, entries)
+
+    def with_payloads(self, entries: DataFrame) -> DataFrame:
+        """Add each block's bytes to some rows of `read()`."""
+        joined = lookup_join(self._payloads.read(), entries, _PLACE)
+        return joined.select(*entries.columns, "payload")
+
+
+class _ArchiveStore(BlockStore):
+    """A store that knows restored files by their archived names."""
+
+    def __init__(self, spark: SparkSession, restored: RestoredFolder):
+        super().__init__(spark, restored.path, new_folder(spark, "blocks"))
+        self._restored = restored
+
+    def records(self, listed: DataFrame) -> DataFrame:
+        return self._restored.named(super().records(listed))
 
 
 def stream_block_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the archived block files to a block store in several batches and list its blocks."""
     restored = restore_folder(read_table(spark, data_dir, "block_files"))
-    files = follow_files(spark, restored.path, replay_batch_size(restored.n_files))
-    store = BlockStore(spark, new_folder(spark, "blocks"))
-    return store.catch_up(files.withColumn("file_path", archived_path("file_path"))).drop("payload")
+    store = _ArchiveStore(spark, restored)
+    return store.catch_up(store.poll(replay_batch_size(restored.n_files)))

@@ -1,5 +1,7 @@
 """Live views of coins: which are unspent, who holds them, and which move on quickly."""
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,88 +16,122 @@ from ledgerloom.sources.stored_graph import (
     OUTPOINT,
     OUTPUT_KEY,
     StoredGraph,
+    as_output_key,
     with_compact_keys,
 )
 from ledgerloom.sources.tables import read_table
-from ledgerloom.storage.batch_table import latest_wins
+from ledgerloom.storage.batch_table import BatchTable
 from ledgerloom.storage.workspace import materialize, new_folder
 from ledgerloom.streaming.feeds import backfill
 from ledgerloom.streaming.job import StreamJob
 
+_COIN = [*OUTPUT_KEY, "satoshi", "address"]
+
+# The property by which Spark tells a stream's tasks which batch they belong to.
+_BATCH_NUMBER = "streaming.sql.batchId"
+
 
 class UnspentOutputs(StreamJob):
     """The unspent outputs: started from the stored graph, then fed with decoded blocks.
 
-    A spent output leaves a tombstone of just its key. So a spend may arrive before its output,
-    and a block that is delivered again brings nothing back.
+    The table holds live outputs, as inserts and deletes that cancel when batches are merged. Every
+    spend also leaves a tombstone of just its key in a second table, which readers never open. So a
+    spend may arrive before its output, and a block that is delivered again brings nothing back.
     """
 
-    schema = "txid binary, output_index bigint, satoshi bigint, address string, is_spend boolean"
+    schema = "txid binary, output_index bigint, satoshi bigint, address string, change bigint"
+    sorted_by = "txid"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._tombstones = BatchTable(
+            spark, f"{folder}/tombstones", "txid binary, output_index bigint", sorted_by="txid"
+        )
 
     @staticmethod
     def merge(rows: DataFrame) -> DataFrame:
-        """A tombstone beats an output, and an earlier output beats a later one."""
-        values = F.struct("satoshi", "address", "is_spend", "batch_id")
-        winner = F.min_by(values, F.expr("if(is_spend, -1, batch_id)")).alias("winner")
-        return rows.groupBy(*OUTPUT_KEY).agg(winner).select(*OUTPUT_KEY, "winner.*")
+        """An output is inserted at most once, with a `change` of 1, and deleted with one of -1."""
+        sums = F.sum("change").alias("change"), F.max("batch_id").alias("batch_id")
+        return rows.groupBy(*_COIN).agg(*sums).where("change != 0")
 
     def seed(self, graph: StoredGraph) -> None:
         """Write the starting table from a stored graph."""
-        self.table.write_merged(0, _coin_events(graph.output_rows, graph.spend_rows))
+        if self.table.next_batch_id():
+            raise ValueError("Only an empty table of unspent outputs can be seeded.")
+        self._tombstones.write(0, as_output_key(graph.spend_rows.select(*OUTPOINT)).distinct())
+        outputs = graph.outputs("satoshi", "address")
+        live = outputs.join(self._tombstones.changes(0), OUTPUT_KEY, "anti")
+        self.table.write(0, live.selectExpr(*_COIN, "1L as change"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        transactions = transaction_rows(batch)
+        number, transactions = batch_id + 1, transaction_rows(batch)
         outputs = with_compact_keys(with_address(output_rows(transactions)))
-        spends = with_compact_keys(spend_rows(transactions))
-        self.table.write(batch_id + 1, _coin_events(outputs, spends))
+        events = materialize(
+            _coin_events(outputs, with_compact_keys(spend_rows(transactions)))
+            .groupBy(*OUTPUT_KEY)
+            .agg(*(F.max(name).alias(name) for name in ("satoshi", "address", "is_spend")))
+        )
+        buried = self._tombstones.lookup(events.select(*OUTPUT_KEY), before=number)
+        news = materialize(events.join(buried, OUTPUT_KEY, "anti"))
+        live = materialize(self.table.lookup(news.select(*OUTPUT_KEY), before=number))
+
+        spends = news.where("is_spend").select(*OUTPUT_KEY)
+        inserts = news.where("not is_spend").join(live, OUTPUT_KEY, "anti")
+        deletes = live.join(spends, OUTPUT_KEY, "semi").selectExpr(*_COIN, "-1L")
+        self._tombstones.write(number, spends)
+        self.table.write(number, inserts.selectExpr(*_COIN, "1L as change").union(deletes))
 
     def read(self) -> DataFrame:
-        unspent = with_hex_text(self.table.read().where("not is_spend"), "txid")
+        unspent = with_hex_text(self.table.read(), "txid")
         return unspent.selectExpr("txid", "int(output_index) as output_index", "satoshi", "address")
 
 
 class AddressBalances(StreamJob):
-    """Each address's unspent outputs and balance, from separate streams of outputs and spends."""
+    """Each address's unspent outputs and balance, from separate streams of outputs and spends.
+
+    A batch stores by how much it changes each balance, and so never reads the table.
+    """
 
     schema = "address string, n_unspent bigint, balance decimal(38,0)"
-    merge = staticmethod(latest_wins("address"))
+    sorted_by = "address"
     output_mode = "update"
 
+    @staticmethod
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("address").agg(
+            F.sum("n_unspent").alias("n_unspent"),
+            exact_sum("balance").alias("balance"),
+            F.max("batch_id").alias("batch_id"),
+        )
+
     def changes(self, outputs: DataFrame, spends: DataFrame) -> DataFrame:
-        """`address, satoshi, change` per touched output: 1 if it became unspent, -1 if it ceased.
+        """Each touched output, with the batches in which it was first seen made and spent."""
+
+        @F.arrow_udf("bigint")
+        def batch_number(rows: pa.Array) -> pa.Array:
+            return pa.repeat(int(TaskContext.get().getLocalProperty(_BATCH_NUMBER)), len(rows))
 
-        An output has at most two events once repeats are dropped, and they meet in the state store
-        in either order. Each is stamped with the time of its batch, which Spark logs and so
-        repeats on a retry; the stamp tells which of the two are news.
-        """
         addressed = outputs.where(HAS_ADDRESS)
-        events = _coin_events(with_compact_keys(addressed), with_compact_keys(spends))
-        is_unspent = "spent_in is null"
-        was_unspent = "made_in != this_batch and (spent_in is null or spent_in = this_batch)"
         return (
-            events.dropDuplicates([*OUTPUT_KEY, "is_spend"])
-            .withColumn("stamp", F.current_timestamp())
+            _coin_events(with_compact_keys(addressed), with_compact_keys(spends))
+            .withColumn("number", batch_number("output_index"))
             .groupBy(*OUTPUT_KEY)
             .agg(
                 F.expr("max(address) as address"),
                 F.expr("max(satoshi) as satoshi"),
-                F.expr("max(if(is_spend, null, stamp)) as made_in"),
-                F.expr("max(if(is_spend, stamp, null)) as spent_in"),
+                F.expr("min(if(is_spend, null, number)) as made_in"),
+                F.expr("min(if(is_spend, number, null)) as spent_in"),
             )
-            .where("made_in is not null")
-            .withColumn("this_batch", F.current_timestamp())
-            .selectExpr("address", "satoshi", f"int({is_unspent}) - int({was_unspent}) as change")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def add_up(rows: DataFrame) -> DataFrame:
-            sums = F.sum("n_unspent").alias("n_unspent"), exact_sum("balance").alias("balance")
-            return rows.groupBy("address").agg(*sums)
-
-        moves = batch.selectExpr("address", "change as n_unspent", "change * satoshi as balance")
-        moves = materialize(add_up(moves))
-        before = self.table.lookup(moves.select("address"), before=batch_id)
-        self.table.write(batch_id, add_up(before.unionByName(moves)))
+        was_unspent = f"made_in < {batch_id} and coalesce(spent_in, {batch_id}) = {batch_id}"
+        moves = batch.where("made_in is not null").selectExpr(
+            "address",
+            f"int(spent_in is null) - int({was_unspent}) as n_unspent",
+            "n_unspent * satoshi as balance",
+        )
+        self.table.write_merged(batch_id, moves)
 
 
 class QuickRespends(StreamJob):

@@ -50,6 +50,7 @@ def _replay(rows: DataFrame) -> _Replay:
     folder = new_folder(spark, "feed")
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % REPLAY_BATCHES)
     dealt.write.partitionBy("delivery").parquet(folder)
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    stream = arrivals(spark, replay_batch_size(n_files)).schema(rows.schema).parquet(folder)
-    return _Replay(stream, folders.measure(spark, folder))
+    n_files, n_bytes = folders.measure(spark, folder)
+    # One of the files is Spark's marker of success.
+    stream = arrivals(spark, replay_batch_size(n_files - 1)).schema(rows.schema).parquet(folder)
+    return _Replay(stream, n_bytes)

@@ -42,12 +42,17 @@ class StreamJob:
 
     schema: str
     merge = staticmethod(append_only)
+    sorted_by: str | None = None
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = BatchTable(spark, f"{folder}/table", self.schema, self.merge)
+
+    @property
+    def table(self) -> BatchTable:
+        path = f"{self.folder}/table"
+        return BatchTable(self.spark, path, self.schema, self.merge, self.sorted_by)
 
     def changes(self, *streams: DataFrame) -> DataFrame:
         """The stream whose batches are handed to `apply`."""

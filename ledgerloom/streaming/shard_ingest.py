@@ -1,96 +1,46 @@
-"""Building the graph from shards as they arrive."""
+"""Building the graph from shards as they arrive, and again when they are replaced."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.labels import LABELS
-from ledgerloom.operators.documents import GraphFormat, graph_documents
-from ledgerloom.plans.decoded import Decoded
-from ledgerloom.plans.hex_blocks import REJECT_COLUMNS
-from ledgerloom.sources.archive import archived_path, restore_folder
-from ledgerloom.sources.files import empty_files, follow_files, scan_files
-from ledgerloom.sources.graph_lines import written_elements
-from ledgerloom.sources.shards import NO_CONTENT, SHARD_NAMES, SHARD_PREFIX
+from ledgerloom.plans.shard_graph import ShardGraph
+from ledgerloom.plans.shard_repair import run_shard_repair
+from ledgerloom.sources.archive import RestoredFolder, restore_folder
+from ledgerloom.sources.shards import SHARD_SUFFIX, only_shards
 from ledgerloom.sources.tables import read_table
-from ledgerloom.storage.batch_table import BatchTable
-from ledgerloom.storage.folders import make_folder
-from ledgerloom.storage.text_files import write_graph
-from ledgerloom.storage.workspace import new_folder, run_together
+from ledgerloom.storage.folders import refuse_overlap
+from ledgerloom.storage.workspace import materialize, new_folder, snapshot
 from ledgerloom.streaming.feeds import replay_batch_size
-from ledgerloom.streaming.job import Pace, StreamJob
+from ledgerloom.streaming.folder_job import FILES_PER_BATCH, FolderJob
+from ledgerloom.streaming.job import Pace
 
-SHARDS_PER_BATCH = 200
 
+class ShardIngest(FolderJob):
+    """Keeps a `ShardGraph` current with a folder of shards.
 
-class ShardIngest(StreamJob):
-    """Writes each batch of shards to `<output>/batch=<n>/label=<label>`.
-
-    Every document names its shard as its `Origin`. The job's table is the ledger of shards that
-    are done, and is written last. Batches are numbered by that ledger and leave out the shards in
-    it. An unfinished batch is therefore overwritten by the next attempt, and a shard that is
-    offered twice, even after the stream's checkpoint was lost, is written once.
+    The ledger knows the size and time of each shard that is done or broken. A shard that is offered
+    twice, even after the stream's checkpoint was lost, is built once. One that has changed is built
+    again, and replaces its own documents, bad lines and fault.
     """
 
-    schema = "file_path string, fault string"
-
-    def __init__(self, spark: SparkSession, output_dir: str, progress_dir: str):
-        super().__init__(spark, progress_dir)
-        self.output_dir = output_dir
-        self.bad_lines = BatchTable(
-            spark,
-            f"{progress_dir}/bad_lines",
-            "file_path string, line_no bigint, line_text string, reason string, message string",
-        )
+    suffix = SHARD_SUFFIX
+    identity = ["file_path", "modified_at", "file_size"]
 
-    def follow(self, shard_dir: str, shards_per_batch: int) -> DataFrame:
-        """The stream of a folder's shards. Empty files never enter it, so they are recorded now."""
-        empty = empty_files(scan_files(self.spark, shard_dir, SHARD_NAMES), shard_dir)
-        broken = self._not_done(empty).select("file_path", F.lit(NO_CONTENT).alias("fault"))
-        if not broken.isEmpty():
-            number = self.table.next_batch_id()
-            no_documents = broken.limit(0).toDF("document", "label")
-            write_graph(no_documents, self._batch_folder(number))
-            self.table.write(number, broken)
-        return follow_files(self.spark, shard_dir, shards_per_batch, SHARD_NAMES)
+    def __init__(self, spark: SparkSession, shard_dir: str, output_dir: str, progress_dir: str):
+        refuse_overlap(spark, shard_dir, output_dir, progress_dir)
+        super().__init__(spark, shard_dir, progress_dir)
+        self.graph = ShardGraph(spark, output_dir, progress_dir)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        number = self.table.next_batch_id()
-        decoded = Decoded.of_shards(self._not_done(batch))
-        style = GraphFormat(origin=True)
-        documents = graph_documents(decoded.headers(), decoded.transactions(), style)
-        run_together(
-            self.spark,
-            [
-                lambda: write_graph(documents, self._batch_folder(number)),
-                lambda: self.bad_lines.write(number, decoded.rejects().select(*REJECT_COLUMNS)),
-            ],
-        )
-        self.table.write(number, decoded.rows.select("file_path", "fault").distinct())
-
-    def finished_folders(self) -> list[str]:
-        """The folders that hold the graph files of all shards that are done."""
-        return [self._batch_folder(number) for number in range(self.table.next_batch_id())]
+        version = F.format_string("%d bytes at %d", "file_size", F.unix_micros("modified_at"))
+        offered, done = batch.withColumn("version", version), self.graph.ledger.read()
+        pending = snapshot(offered.join(done, ["file_path", "version"], "anti"), n="count(*)")
+        if pending.metrics["n"]:
+            self.graph.build(self.inbox, pending.rows)
 
     def read(self) -> DataFrame:
-        """`file_path, label, elements`: what was written per shard, `rejected`, or `broken`."""
-        elements = written_elements(self.spark, *self.finished_folders())
-        written = elements.selectExpr("origin as file_path", "label")
-        rejected = self.bad_lines.read().selectExpr("file_path", "'rejected'")
-        counts = written.union(rejected).groupBy("file_path", "label").count()
-        labels = F.nvl2("fault", F.lit(["broken"]), F.lit([*LABELS, "rejected"]))
-        return (
-            self.table.read()
-            .select("file_path", F.explode(labels).alias("label"))
-            .join(counts, ["file_path", "label"], "left")
-            .selectExpr("file_path", "label", "coalesce(count, 0) as elements")
-        )
-
-    def _not_done(self, shards: DataFrame) -> DataFrame:
-        return shards.join(self.table.read(), "file_path", "anti")
-
-    def _batch_folder(self, number: int) -> str:
-        return f"{self.output_dir}/batch={number}"
+        return self.graph.counts()
 
 
 def start_shard_ingest(
@@ -98,18 +48,38 @@ def start_shard_ingest(
     shard_dir: str,
     output_dir: str,
     progress_dir: str,
-    shards_per_batch: int = SHARDS_PER_BATCH,
+    shards_per_batch: int = FILES_PER_BATCH,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Start or resume building the graph from the `.gz` files that arrive under `shard_dir`."""
-    job = ShardIngest(spark, output_dir, progress_dir)
-    return job.start(job.follow(shard_dir, shards_per_batch), pace=pace)
+    return ShardIngest(spark, shard_dir, output_dir, progress_dir).follow(shards_per_batch, pace)
 
 
 def ingest_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archived shard bucket in several batches and count what each shard gave."""
-    bucket = restore_folder(read_table(spark, data_dir, "shard_objects"))
-    shard_dir = make_folder(spark, f"{bucket.path}/{SHARD_PREFIX}")
-    job = ShardIngest(spark, new_folder(spark, "graph"), new_folder(spark, "progress"))
-    counts = job.catch_up(job.follow(shard_dir, replay_batch_size(bucket.n_files)))
-    return counts.withColumn("file_path", F.concat(F.lit(SHARD_PREFIX), archived_path("file_path")))
+    bucket, job = _dry_run(spark, data_dir)
+    return bucket.named(job.catch_up(job.poll(replay_batch_size(bucket.n_files))))
+
+
+def repair_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest a copy of the bucket, mend it, ingest again, and compare what each shard gave."""
+    bucket, job = _dry_run(spark, data_dir)
+
+    def ingest(when: str) -> DataFrame:
+        counts = job.catch_up(job.poll(replay_batch_size(bucket.n_files)))
+        return counts.groupBy("file_path").agg(
+            F.expr(f"sum(if(label = 'rejected', 0, elements)) as elements_{when}"),
+            F.expr(f"sum(if(label = 'rejected', elements, 0)) as rejected_{when}"),
+        )
+
+    before = materialize(ingest("before"))
+    outcomes = run_shard_repair(spark, bucket.path)
+    compared = outcomes.join(before, "file_path").join(ingest("after"), "file_path")
+    figures = "elements_before", "elements_after", "rejected_before", "rejected_after"
+    return bucket.named(compared.select("file_path", "outcome", *figures))
+
+
+def _dry_run(spark: SparkSession, data_dir: str) -> tuple[RestoredFolder, ShardIngest]:
+    bucket = restore_folder(only_shards(read_table(spark, data_dir, "shard_objects")), SHARD_SUFFIX)
+    graph_dir, progress_dir = new_folder(spark, "graph"), new_folder(spark, "progress")
+    return bucket, ShardIngest(spark, bucket.path, graph_dir, progress_dir)

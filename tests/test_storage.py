@@ -46,19 +46,25 @@ def test_text_output_replaces_an_earlier_run_but_nothing_else(spark, tmp_path):
     assert (tmp_path / "out" / "_SUCCESS").exists()
 
 
-def test_batch_table_upserts_across_snapshots_and_retries(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), SCHEMA, latest_wins("key"), batches_per_snapshot=2)
+def test_batch_table_upserts_across_merges_and_retries(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, latest_wins("key"), "key", folders_per_merge=2)
     assert table.read().isEmpty()
-    attempts = [(0, {"a": 1, "b": 1}), (1, {"x": 9}), (1, {"b": 2, "c": 2}), (2, {"a": 3})]
-    for batch_id, values in attempts:
+    attempts = [(0, {"a": 1, "b": 1}), (1, {"b": 2, "c": 2}), (2, {"x": 9}), (2, {"a": 3})]
+    for batch_id, values in [*attempts, (3, {"c": 4}), (4, {"d": 5}), (5, {"d": 6})]:
         table.write(batch_id, spark.createDataFrame(values.items(), SCHEMA))
 
-    assert (tmp_path / "snapshot-00000001" / "_SUCCESS").exists()
-    assert_same_rows(table.read(), {"a": 3, "b": 2, "c": 2}.items())
+    assert_same_rows(table.read(), {"a": 3, "b": 2, "c": 4, "d": 6}.items())
     assert_same_rows(table.read(before=1), {"a": 1, "b": 1}.items())
     wanted = spark.createDataFrame([("a",), ("z",)], "key string")
     assert_same_rows(table.lookup(wanted, before=2), [("a", 1)])
 
+    read = {local_path(file).parent.name for file in table.read().inputFiles()}
+    assert read == {"changes-00000000", "merged-00000001-00000004", "changes-00000005"}
+    superseded = {Path(folder).name for folder in table.superseded()}
+    assert superseded == {folder.name for folder in tmp_path.iterdir()} - read
+    merged = spark.read.parquet(f"{tmp_path}/merged-00000001-00000004")
+    assert merged.where("batch_id = 0").isEmpty()
+
 
 def test_batch_table_hides_an_unfinished_batch(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)

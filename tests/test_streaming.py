@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import time
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -10,11 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.definitions import sql_definitions
-from ledgerloom.sources.files import follow_files
 from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import address_watch, block_store, chain_monitor, coins, shard_ingest
 from ledgerloom.streaming.feeds import follow_table
+from ledgerloom.streaming.job import Pace
 from tests.support import model, wire
 from tests.support.tables import assert_same_rows, collect, rows_of, run_sql, write_rows
 
@@ -145,9 +146,9 @@ def test_block_store_prefers_the_least_path_even_if_it_comes_years_late(spark, t
     inbox.mkdir()
 
     def catch_up(crash=False):
-        store = block_store.BlockStore(spark, str(tmp_path / "store"))
+        store = block_store.BlockStore(spark, str(inbox), str(tmp_path / "store"))
         store.apply = CrashAfter(store.apply) if crash else store.apply
-        store.catch_up(follow_files(spark, str(inbox), 10))
+        store.catch_up(store.poll())
         return store
 
     (inbox / "b.dat").write_bytes(wire.record(raw + b"surplus") + wire.record(raw[:50]))
@@ -158,36 +159,72 @@ def test_block_store_prefers_the_least_path_even_if_it_comes_years_late(spark, t
     os.utime(inbox / "a.dat", (0, 0))
     store = catch_up()
 
-    kept = genesis["block_hash"], "a.dat", 8, genesis["block_time"], 1, raw, 2
-    assert_same_rows(store.read(), [kept])
+    kept = genesis["block_hash"], "a.dat", 8, genesis["block_time"], 1, 2, raw
+    assert_same_rows(store.with_payloads(store.read()), [kept])
     problems = store.problems.read().select("file_path", "payload")
     assert_same_rows(problems, [("b.dat", raw[:50]), ("c.dat", None)])
 
 
-def test_ingest_neither_loses_nor_doubles_a_shard(spark, tmp_path):
-    line, inbox = wire.block_bytes(wire.genesis()).hex(), tmp_path / "inbox"
-    inbox.mkdir()
+@pytest.fixture
+def new_ingest(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    paths = [f"{tmp_path}/{name}" for name in ("inbox", "graph", "progress")]
+    return lambda: shard_ingest.ShardIngest(spark, *paths)
+
+
+def ingested(job):
+    return collect(job.catch_up(job.poll()).where("elements > 0 or label = 'broken'"))
+
 
-    def new_job():
-        return shard_ingest.ShardIngest(spark, f"{tmp_path}/graph", f"{tmp_path}/progress")
+def block_origins(graph_dir):
+    lines = (line for f in graph_dir.glob("label=block/*/part-*") for line in f.open())
+    return sorted(json.loads(line)["Origin"] for line in lines if line != "\n")
 
-    def shards():
-        return follow_files(spark, str(inbox), 5, "*.gz")
 
+def test_ingest_neither_loses_nor_doubles_a_shard(new_ingest, tmp_path):
+    line, inbox = wire.block_bytes(wire.genesis()).hex(), tmp_path / "inbox"
     (inbox / "one.gz").write_bytes(wire.shard(line, "junk", line))
-    crashing = new_job()
-    object.__setattr__(crashing.bad_lines, "write", CrashAfter(crashing.bad_lines.write))
+    crashing = new_ingest()
+    object.__setattr__(crashing.graph.ledger, "write", CrashAfter(lambda *_: None))
     with pytest.raises(StreamingQueryException):
-        crashing.catch_up(shards())
-    assert new_job().read().isEmpty()
+        ingested(crashing)
+    assert new_ingest().read().isEmpty()
 
     (inbox / "two.gz").write_bytes(wire.shard(line))
-    counts = collect(new_job().catch_up(shards()))
-    without_checkpoint = new_job()
+    counts = ingested(new_ingest())
+    without_checkpoint = new_ingest()
     without_checkpoint.folder = f"{tmp_path}/elsewhere"
-    assert_same_rows(without_checkpoint.catch_up(shards()), counts)
+    assert_same_rows(ingested(without_checkpoint), counts)
+
+    assert block_origins(tmp_path / "graph") == ["one.gz", "one.gz", "two.gz"]
+    bad_lines = new_ingest().graph.bad_lines().drop("message")
+    assert_same_rows(bad_lines, [("one.gz", 2, "junk", "not_hex")])
 
-    files = (tmp_path / "graph").glob("*/label=block/part-*")
-    origins = [json.loads(text)["Origin"] for f in files for text in f.read_text().splitlines()]
-    assert sorted(origins) == ["one.gz", "one.gz", "two.gz"]
-    assert_same_rows(new_job().bad_lines.read().drop("message"), [("one.gz", 2, "junk", "not_hex")])
+
+def test_a_replaced_shard_replaces_its_own_output_and_no_other(new_ingest, tmp_path):
+    line, inbox = wire.block_bytes(wire.genesis()).hex(), tmp_path / "inbox"
+    before = {"a.gz": b"", "_b.gz": wire.shard(line, "junk"), ".c.gz": wire.shard(line)}
+    after = {"a.gz": wire.shard(line, line), "_b.gz": b"spoilt"}
+    untouched = []
+    for shards in (before, after):
+        for name, content in shards.items():
+            (inbox / name).write_bytes(content)
+        counts = ingested(new_ingest())
+        untouched.append({f for f in tmp_path.glob("graph/*/*/part-*") if ".c.gz" in f.read_text()})
+
+    assert untouched[0] == untouched[1] != set()
+    assert block_origins(tmp_path / "graph") == [".c.gz", "a.gz", "a.gz"]
+    assert [row["label"] for row in counts if row["file_path"] == "_b.gz"] == ["broken"]
+    assert new_ingest().graph.bad_lines().isEmpty()
+
+
+def test_a_running_ingest_reports_a_shard_of_no_bytes(new_ingest, tmp_path):
+    job = new_ingest()
+    running = job.follow(pace=Pace("1 second"))
+    (tmp_path / "inbox" / "late.gz").touch()
+    deadline = time.monotonic() + 120
+    while running.isActive and not job.graph.ledger.next_batch_id() and time.monotonic() < deadline:
+        time.sleep(0.5)
+    for stream in job.spark.streams.active:
+        stream.stop()
+    assert_same_rows(job.read(), [("late.gz", "broken", 0)])
