@@ -17,10 +17,16 @@ from ledgerloom.storage.workspace import materialize
 
 
 def judge_blocks(graph: StoredGraph) -> DataFrame:
-    """Each block's `height` and `chain_work`, its tree's tip, and whether it is `on_best`."""
-    blocks = graph.blocks("prev_block_hash", "bits").toDF("node", "parent", "bits")
+    """`judge_headers` for the blocks of a stored graph."""
+    return judge_headers(graph.blocks("prev_block_hash", "bits"))
+
+
+def judge_headers(headers: DataFrame) -> DataFrame:
+    """Each distinct block's `height`, `chain_work`, root and tip, and whether it is `on_best`."""
+    blocks = headers.selectExpr("block_hash as node", "prev_block_hash as parent", "bits")
     paths = trace_roots(blocks.withColumn("amount", block_work("bits"))).drop("parent")
-    best = F.min_by(F.struct("node", "depth"), F.struct(-F.col("amount"), "node"))
+    # Subtracting is exact, whereas Spark rounds a negated decimal to 34 digits.
+    best = F.min_by(F.struct("node", "depth"), F.struct(0 - F.col("amount"), "node"))
     tips = paths.groupBy("root").agg(best.alias("tip"))
     widths = paths.groupBy("root", "depth").agg(F.count("*").alias("width"))
 
@@ -39,6 +45,7 @@ def judge_blocks(graph: StoredGraph) -> DataFrame:
         "parent as prev_block_hash",
         "depth as height",
         "amount as chain_work",
+        "root as root_hash",
         "tip.node as tip_hash",
         "tip.depth as tip_height",
         "is_sure or has_won is not null as on_best",

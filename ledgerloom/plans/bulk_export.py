@@ -25,6 +25,10 @@ _CSV = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # A quoted value may hold line breaks. Such files cannot be split, so they are kept small.
+    "lineSep": "\n",
+    "multiLine": True,
+    "maxRecordsPerFile": 1_000_000,
 }
 
 

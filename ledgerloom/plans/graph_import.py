@@ -11,7 +11,9 @@ from ledgerloom.functions.transactions import lock_time_of
 from ledgerloom.operators.joins import skew_join
 from ledgerloom.plans.graph_files import judge_lines, label_table
 from ledgerloom.sources.tables import GRAPH_KEYS, empty_table, read_table, write_table
-from ledgerloom.storage.workspace import new_folder, run_together
+from ledgerloom.storage.workspace import materialize, new_folder, run_together, scratch_scope
+
+REJECTS = "import_rejects"
 
 _MAY_BE_NULL = {"coinbase_script", "address", "signer_address"}
 
@@ -19,33 +21,54 @@ _MAY_BE_NULL = {"coinbase_script", "address", "signer_address"}
 def write_stored_graph(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Replace the four stored graph tables by what the lines hold, and return them by name.
 
-    Each key gets one row, and copies of an element fill each other's gaps. A row that still lacks a
-    required value is left out; `audit_transaction_totals` then shows what is only half there.
+    Each key gets one row, and copies of an element fill each other's gaps. What is left out goes to
+    a fifth table, `import_rejects`, as `table_name, item, reason`: each invalid line with its text,
+    and by its id each element that still lacks a required value. Address vertices and PREVIOUS
+    edges only repeat what other elements say, and need no row.
     """
-    elements = partial(label_table, judge_lines(lines.select("line_text")))
+    verdicts = judge_lines(lines.select("line_text"))
+    elements = partial(label_table, verdicts)
     candidates = {
         "graph_blocks": _blocks(elements("block")),
         "graph_txs": _txs(elements("tx"), elements("MINED_IN")),
         "graph_txouts": _txouts(elements("txout"), elements("LOCKED_AT")),
         "graph_spends": _spends(elements("SPENT")),
     }
-    writes = []
-    for name, rows in candidates.items():
-        columns = empty_table(lines.sparkSession, name).columns
-        merged = _one_per_key(rows.select(columns), GRAPH_KEYS[name]).select(columns)
-        whole = merged.dropna(subset=[column for column in columns if column not in _MAY_BE_NULL])
-        writes.append(partial(write_table, whole, output_dir, name))
-    return dict(zip(candidates, run_together(lines.sparkSession, writes)))
+    with scratch_scope():
+        writes = [partial(_write_whole_rows, *item, output_dir) for item in candidates.items()]
+        tables, incomplete = zip(*run_together(lines.sparkSession, writes))
+        invalid = verdicts.where("label is null").selectExpr("null", "line_text", "status")
+        rejects = write_table(reduce(DataFrame.union, [*incomplete, invalid]), output_dir, REJECTS)
+    return {**dict(zip(candidates, tables)), REJECTS: rejects}
 
 
 def import_graph_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the graph lines into a stored graph and list the key of every row that was written."""
+    """Turn the graph lines into a stored graph; list each row's key, and each reject's reason."""
     lines = read_table(spark, data_dir, "graph_lines")
-    keys = [
-        table.select(F.lit(name).alias("table_name"), dashed_id(*GRAPH_KEYS[name]).alias("row_key"))
-        for name, table in write_stored_graph(lines, new_folder(spark, "imported")).items()
+    tables = write_stored_graph(lines, new_folder(spark, "imported"))
+    listed = [
+        tables[name].select(F.lit(name), dashed_id(*key), F.lit(None))
+        for name, key in GRAPH_KEYS.items()
     ]
-    return reduce(DataFrame.union, keys)
+    listed.append(tables[REJECTS].select(F.lit(REJECTS), "item", "reason"))
+    return reduce(DataFrame.union, listed).toDF("table_name", "row_key", "reason")
+
+
+def _write_whole_rows(name: str, rows: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The written table, and the rejects for the rows that are not in it."""
+    columns, key = empty_table(rows.sparkSession, name).columns, GRAPH_KEYS[name]
+
+    def lacking(names: list[str]) -> Column:
+        return F.concat_ws(", ", *(F.when(F.isnull(column), column) for column in names))
+
+    # Elements whose key cannot be read must not be taken for copies of each other.
+    apart = rows.select(*columns, "id", F.when(lacking(key) != "", F.col("id")).alias("unread"))
+    gaps = lacking([column for column in columns if column not in _MAY_BE_NULL])
+    merged = materialize(_one_per_key(apart, [*key, "unread"]).withColumn("gaps", gaps))
+    rejects = merged.where("gaps != ''").selectExpr(
+        f"'{name}' as table_name", "id as item", "'no ' || gaps as reason"
+    )
+    return write_table(merged.where("gaps = ''").select(columns), output_dir, name), rejects
 
 
 def _blocks(vertices: DataFrame) -> DataFrame:
@@ -61,7 +84,10 @@ def _blocks(vertices: DataFrame) -> DataFrame:
 def _txs(vertices: DataFrame, mined_in: DataFrame) -> DataFrame:
     places = mined_in.select("src", _hash("dst"), _position("id", "int"))
     places = places.toDF("id", "block_hash", "tx_index")
-    return skew_join(places, _one_per_key(vertices, ["id"]), "id").withColumns(
+    vertices = _one_per_key(vertices, ["id"])
+    unplaced = vertices.join(places.select("id").distinct(), "id", "anti")
+    placed = skew_join(places, vertices, "id", "left")
+    return placed.unionByName(unplaced, allowMissingColumns=True).withColumns(
         {
             "txid": _hash("id"),
             "lock_time": lock_time_of(F.col("lock_time_text")),

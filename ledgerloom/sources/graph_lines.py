@@ -71,6 +71,11 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     is_whole = ends_with_line & parsed["_corrupt"].isNull()
     is_empty_object = text.rlike(rf"^\{{[{_JSON_WHITE_SPACE}]*\}}\z")
 
+    def only_object(member: str) -> Column:
+        """As text, a string that holds JSON looks like an object. Such a string needs escapes."""
+        as_object = F.from_json(text, f"{member} map<string, string>", _STRICT_JSON)[member]
+        return F.when(~text.contains("\\") | as_object.isNotNull(), parsed[member])
+
     status = (
         F.when(~(is_whole | is_empty_object), "malformed")
         .when(label.isNull() | ~label.isin(*LABELS), "bad_label")
@@ -80,7 +85,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
     rows = lines.withColumn("_text", trimmed_line())
     rows = _evaluate_once(rows, "_parsed", F.from_json(marked, _ENVELOPE, _STRICT_JSON))
-    rows = rows.select("*", F.json_tuple(parsed["Meta"], "Label").alias("_label"))
+    rows = rows.select("*", F.json_tuple(only_object("Meta"), "Label").alias("_label"))
     rows = _evaluate_once(rows, "status", status)
 
     is_ok = F.col("status") == "ok"
@@ -91,7 +96,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         F.when(is_ok, parsed["Id"]).alias("id"),
         F.when(is_ok & is_edge, parsed["Source"]).alias("src"),
         F.when(is_ok & is_edge, parsed["Target"]).alias("dst"),
-        F.when(is_ok, parsed["Data"]).alias("data"),
+        F.when(is_ok, only_object("Data")).alias("data"),
     )
 
 

@@ -74,8 +74,11 @@ def test_elements_to_json(spark, data_dir):
 
 def test_elements_by_label(spark, awkward_dir):
     expected = Counter(doc["Meta"]["Label"] for doc in documents(awkward_dir))
-    counts = elements.elements_by_label(spark, awkward_dir).where("n_bytes > 80 * n_elements")
-    assert_same_rows(counts.drop("n_bytes"), expected.items())
+    n_bytes = Counter()
+    for row in collect(elements.elements_to_json(spark, awkward_dir)):
+        n_bytes[row["label"]] += len(f"{row['document']}\n".encode())
+    counts = elements.elements_by_label(spark, awkward_dir)
+    assert_same_rows(counts, [(label, n, n_bytes[label]) for label, n in expected.items()])
 
 
 def test_summary_nodes(spark, data_dir):

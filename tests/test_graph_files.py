@@ -112,7 +112,7 @@ def test_importing_graph_files_gives_the_tables_that_the_blocks_give(spark, data
         assert_same_rows(imported[name], collect(table.drop("origin")))
 
 
-def test_import_fills_gaps_from_copies_and_leaves_out_what_stays_incomplete(spark, tmp_path):
+def test_import_fills_gaps_from_copies_and_accounts_for_what_stays_incomplete(spark, tmp_path):
     txid, whole = "ab" * 32, {"Value": 1, "ScriptLength": 0, "Script": ""}
     documents = [
         model.document("txout", f"{txid}-0", {"Value": 1}),
@@ -121,7 +121,31 @@ def test_import_fills_gaps_from_copies_and_leaves_out_what_stays_incomplete(spar
         model.document("txout", f"{txid}-99999999999", whole),
         model.document("txout", "no hash-0", whole),
         model.document("block", txid, {"Difficulty": {"Difficulty": 0}}),
+        model.document("tx", txid, {}),
     ]
     lines = [{"line_text": text} for text in ["junk", *map(json.dumps, documents)]]
     imported = graph_import.import_graph_lines(spark, write_tables(tmp_path, graph_lines=lines))
-    assert_same_rows(imported, [("graph_txouts", f"{txid}-0")])
+    rejects = [
+        ("junk", "malformed"),
+        (f"{txid}-1", "no script_length"),
+        (f"{txid}-99999999999", "no output_index"),
+        ("no hash-0", "no txid"),
+        (txid, "no prev_block_hash"),
+        (txid, "no block_hash"),
+    ]
+    expected = [("graph_txouts", f"{txid}-0", None), *(("import_rejects", *r) for r in rejects)]
+    first_reason = "substring_index(reason, ',', 1)"
+    assert_same_rows(imported.selectExpr("table_name", "row_key", first_reason), expected)
+
+
+def test_a_string_that_holds_json_is_no_object(spark, tmp_path):
+    meta, data = {"Label": "txout"}, {"Value": 5}
+    documents = [
+        {"Id": "a", "Meta": json.dumps(meta), "Data": data},
+        {"Id": "b", "Meta": meta, "Data": json.dumps(data)},
+        {"Id": 'c"', "Meta": meta | {"Graphs": ["x"]}, "Data": data},
+    ]
+    lines = [{"line_no": n, "line_text": json.dumps(doc)} for n, doc in enumerate(documents)]
+    loaded = graph_files.load_graph_lines(spark, write_tables(tmp_path, graph_lines=lines))
+    expected = [(0, "bad_label", None), (1, "ok", None), (2, "ok", 5)]
+    assert_same_rows(loaded.select("line_no", "status", "satoshi"), expected)

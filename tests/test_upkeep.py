@@ -10,7 +10,7 @@ from ledgerloom.plans import address_book, bulk_export, graph_upkeep
 from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.sources.tables import GRAPH_KEYS, read_table
 from tests.support import model
-from tests.support.tables import COLUMNS, assert_same_rows, collect, rows_of
+from tests.support.tables import COLUMNS, assert_same_rows, collect, rows_of, write_tables
 
 
 def row_key(table, row):
@@ -100,6 +100,8 @@ def test_address_book_ignores_batching_and_repeats(spark, awkward_dir, tmp_path)
     for batch in (blocks.where("nonce > 70"), blocks, blocks):
         book.upsert(batch)
     assert_same_rows(book.read(), expected_addresses(awkward_dir))
+    with pytest.raises(ValueError, match="Only an empty"):
+        book.seed(StoredGraph(spark, awkward_dir))
 
 
 def test_wallet_clusters(spark, data_dir):
@@ -156,6 +158,23 @@ def test_bulk_export_carries_properties_and_notices_a_lost_vertex(spark, awkward
         bulk_export.check_export(spark, str(tmp_path))
 
 
+def test_any_address_text_survives_the_export(spark, tmp_path):
+    addresses = ["1abc\n", "a\r\nb", "\r", 'say "hi", ok', " padded ", "", "#x", "back\\"]
+    outputs = [dict(txid="aa" * 32, output_index=n, address=a) for n, a in enumerate(addresses)]
+    exported = bulk_export.export_closed_graph(spark, write_tables(tmp_path, graph_txouts=outputs))
+    expected = [("address", address, False, 1, 0) for address in addresses]
+    assert_same_rows(exported.where("label = 'address'"), expected)
+
+
+def test_work_beyond_34_digits_still_picks_the_tip(spark, tmp_path):
+    root, lighter, heavier = ("01" * 32, "02" * 32, "03" * 32)
+    children = [(lighter, root, 0x207FFFFF), (heavier, root, 0x203FFFFF)]
+    headers = [(root, "00" * 32, 0x12000700), *children]
+    blocks = [dict(zip(("block_hash", "prev_block_hash", "bits"), header)) for header in headers]
+    removed = graph_upkeep.rollback_stale_blocks(spark, write_tables(tmp_path, graph_blocks=blocks))
+    assert_same_rows(removed, [("graph_blocks", lighter, 1)])
+
+
 def test_a_sample_is_a_stored_graph_of_whole_transactions(spark, awkward_dir, tmp_path):
     sample = extracts.write_sample(spark, awkward_dir, str(tmp_path), one_in=4)
     chosen = {row["txid"] for row in collect(sample)}
