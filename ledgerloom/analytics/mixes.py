@@ -10,6 +10,10 @@ from ledgerloom.storage.workspace import materialize
 
 FEWEST_EQUAL_OUTPUTS = 3
 
+_FUND = ["txid", "input_satoshi"]
+_CHANGE = ["txid", "output_satoshi"]
+_LINK = ["txid", "input_satoshi", "output_satoshi", "weight"]
+
 
 def find_mixes(graph: StoredGraph) -> DataFrame:
     """`txid, denomination, equal_outputs, n_outputs, n_spends` of every mix.
@@ -53,8 +57,11 @@ def link_mix_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
     - `change`: an input can have funded a change output if what is left of it is one or more of
       the equal outputs plus a part of the fee. Parts close to an even share are likelier, and an
-      input that could balance in several ways is divided between them. Change that no single
-      input explains gets no rows, nor does that of a mix whose fee is unknown.
+      input that could balance in several ways is divided between them. Where no single input
+      balances, two that do so together share the output by their values.
+    - `pooled`: other change must come from a larger set. All inputs that balance in none of those
+      ways share it by their values.
+    - `unexplained`: one row without an input, if there is no such set or the fee is unknown.
     - `mixed`: every input is linked to the equal outputs, by how many of them it can have bought.
     """
     graph = StoredGraph(spark, data_dir)
@@ -71,24 +78,36 @@ def link_mix_participants(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
-    ways = _normalised(materialize(_balancing_ways(inputs, outputs)), "txid", "input_satoshi")
+    funds, changes = _values(inputs, outputs)
+    ways = _normalised(materialize(_balancing_ways(funds, changes)), "txid", "input_satoshi")
     bought = ways.groupBy("txid", "input_satoshi").agg(F.expr("sum(weight * n_bought) as weight"))
-    change = tiled_join(inputs, ways.drop("n_bought"), ["txid", "input_satoshi"])
+    funders = materialize(ways.selectExpr(*_LINK, "'change' as kind"))
+    for search in (_pairs, _pool):
+        idle = funds.join(funders.select(_FUND).distinct(), _FUND, "anti")
+        unfunded = changes.join(funders.select(_CHANGE).distinct(), _CHANGE, "anti")
+        idle, unfunded = idle.where("input_satoshi > 0"), unfunded.where("output_satoshi > 0")
+        funders = funders.union(materialize(search(materialize(idle), materialize(unfunded))))
+    change = tiled_join(inputs, funders, _FUND)
     # An input that balances in no way alone counts for one equal output, or what it can pay of one.
     stake = "greatest(1, least(input_satoshi, denomination))"
     mixed = skew_join(inputs, bought, ["txid", "input_satoshi"], "left").withColumns(
         {
             "output_satoshi": F.col("denomination"),
+            "kind": F.lit("mixed"),
             "weight": F.expr(f"coalesce(weight, {stake} / denomination)"),
         }
     )
     links = _normalised(materialize(change.unionByName(mixed)), "txid", "output_satoshi")
-    links = skew_join(links, outputs, ["txid", "output_satoshi"])
+    unexplained = outputs.join(links.select(_CHANGE).distinct(), _CHANGE, "anti")
+    links = skew_join(links, outputs, _CHANGE).unionByName(
+        unexplained.selectExpr("*", "'unexplained' as kind", "1D as weight"),
+        allowMissingColumns=True,
+    )
     return with_hex_text(links, "txid", "prev_txid").selectExpr(
         "txid",
         *OUTPOINT,
         "input_satoshi",
-        "if(output_satoshi = denomination, 'mixed', 'change') as kind",
+        "kind",
         "output_index",
         "output_satoshi",
         "n_alike",
@@ -96,12 +115,8 @@ def link_mix_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _balancing_ways(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Pairs of an input value and a change value that differ by whole denominations and some fee.
-
-    Such values have nearly the same remainder by the denomination. They are matched on cells of
-    that remainder as wide as the fee, so pairs that cannot balance are never formed.
-    """
+def _values(inputs: DataFrame, outputs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct input values, and the change values with their mix's terms, if it has a fee."""
     paid_in = inputs.groupBy("txid", "denomination", "equal_outputs").agg(
         F.expr("if(count(input_satoshi) = count(*), sum(input_satoshi), null) as total_in")
     )
@@ -110,35 +125,61 @@ def _balancing_ways(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
         "txid", "denomination", "equal_outputs", "total_in - total_out as fee"
     )
     terms = materialize(terms.where("fee >= 0"))
+    funds = skew_join(inputs.groupBy(_FUND).agg(F.count("*").alias("n_inputs")), terms, "txid")
+    # Taking no change at all is one more way to balance.
+    changes = outputs.select(_CHANGE).union(terms.selectExpr("txid", "0L"))
+    changes = skew_join(changes, terms, "txid").where("output_satoshi != denomination")
+    return materialize(funds), materialize(changes.withColumn("given", F.lit(0).cast("bigint")))
+
+
+def _balancing_ways(funds: DataFrame, changes: DataFrame) -> DataFrame:
+    """Input values that, with what is already `given`, pay a change, whole denominations and fee.
+
+    Such values have nearly the same remainder by the denomination. They are matched on cells of
+    that remainder as wide as the fee, so pairs that cannot balance are never formed.
+    """
 
     def cell(amount: str) -> str:
         return f"pmod({amount}, denomination) div (fee + 1)"
 
     # The last cell may be narrow, and lie wholly between the two ends of the range.
     cells = ", ".join(map(cell, ("input_satoshi", "input_satoshi - fee", "-1")))
-    funds = skew_join(inputs.select("txid", "input_satoshi").distinct(), terms, "txid")
     funds = funds.selectExpr("*", f"explode(array_distinct(array({cells}))) as cell")
-    # Taking no change at all is one more way to balance.
-    changes = outputs.select("txid", "output_satoshi").union(terms.selectExpr("txid", "0L"))
-    changes = skew_join(changes, terms, "txid").where("output_satoshi != denomination")
-    changes = changes.selectExpr("txid", "output_satoshi", f"{cell('output_satoshi')} as cell")
+    changes = changes.selectExpr(*_CHANGE, "given", f"{cell('output_satoshi - given')} as cell")
 
-    spent = "input_satoshi - output_satoshi"
+    spent = "input_satoshi + given - output_satoshi"
     return (
         tiled_join(funds, changes, ["txid", "cell"])
         .withColumn("n_bought", F.expr(f"least(({spent}) div denomination, equal_outputs)"))
         .withColumn("own_fee", F.expr(f"{spent} - n_bought * denomination"))
         .where("n_bought >= 1 and own_fee <= fee")
-        .selectExpr(
-            "txid",
-            "input_satoshi",
-            "output_satoshi",
-            "n_bought",
-            "1 / (1 + abs(own_fee - fee / equal_outputs * n_bought)) as weight",
-        )
+        .withColumn("weight", F.expr("1 / (1 + abs(own_fee - fee / equal_outputs * n_bought))"))
+        .select(*_LINK, "given", "n_inputs", "n_bought")
     )
 
 
+def _pairs(idle: DataFrame, unfunded: DataFrame) -> DataFrame:
+    """Links for each change that two of the idle inputs balance together."""
+    helpers = idle.selectExpr("txid", "input_satoshi as given")
+    shortfalls = materialize(tiled_join(unfunded.drop("given"), helpers, TXID))
+    ways = _balancing_ways(idle, shortfalls)
+    shares = ways.where("given != input_satoshi or n_inputs > 1").selectExpr(
+        *_CHANGE,
+        "weight / (given + input_satoshi) as each",
+        "stack(2, given, input_satoshi) as part",
+    )
+    weights = shares.groupBy("txid", "part", "output_satoshi").agg(F.expr("sum(each * part)"))
+    return weights.toDF(*_LINK).withColumn("kind", F.lit("change"))
+
+
+def _pool(idle: DataFrame, unfunded: DataFrame) -> DataFrame:
+    """Links from all idle inputs of a mix to each change that they can pay for together."""
+    pools = idle.groupBy("txid").agg(F.expr("sum(input_satoshi * n_inputs) as pool"))
+    covered = skew_join(unfunded, pools, "txid").where("pool >= output_satoshi").select(_CHANGE)
+    links = tiled_join(idle.select(_FUND), materialize(covered), TXID)
+    return links.selectExpr(*_LINK[:-1], "double(input_satoshi) as weight", "'pooled' as kind")
+
+
 def _normalised(rows: DataFrame, *group: str) -> DataFrame:
     """Scale `weight` so that it sums to 1 in each group."""
     totals = rows.groupBy(*group).agg(F.sum("weight").alias("total_weight"))

@@ -14,16 +14,16 @@ run's `fate` is null while it moves on, and then:
   inputs, are not stored.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
-from ledgerloom.operators import skew
 from ledgerloom.operators.enrich import with_address
 from ledgerloom.operators.flatten import output_rows, spend_rows, transaction_rows
-from ledgerloom.operators.joins import skew_join, tiled_join
+from ledgerloom.operators.intervals import Slots
+from ledgerloom.operators.joins import skew_join
 from ledgerloom.operators.ordered import running_totals
 from ledgerloom.sources.stored_graph import (
     OUTPOINT,
@@ -44,7 +44,6 @@ BROADCAST_RUNS = 1_000_000
 # Doubling the stride costs about one step for every so many moves, up to a fixed number of steps.
 _MOVES_PER_STEP = 300_000
 _MOST_STEPS_PER_STRIDE = 48
-_GREATEST_GROWTH = 8
 
 
 def trace_coins_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,9 @@ def single_moves(outputs: DataFrame, spends: DataFrame) -> DataFrame:
 
     slots = outputs.selectExpr(*OUTPUT_KEY, "id as target", "satoshi as size", "fate")
     slots = running_totals(slots, TXID, ["output_index"], slot_ends=F.col("size"))
-    paid = tiled_join(placed, slots, TXID)
+    bounds = "slot_ends - size as slot_low", "slot_ends as slot_high"
+    slots = Slots(materialize(slots.where("size > 0").selectExpr("*", *bounds)), "txid")
+    paid = slots.overlapping(placed.selectExpr("*", "ends - satoshi as low", "ends as high"))
     fees = placed.selectExpr("*", "first as target", "ends - dealt as size", "ends as slot_ends")
     return (
         _overlaps(paid)
@@ -116,10 +117,8 @@ def follow(runs: DataFrame, moves: DataFrame) -> DataFrame:
 
     Whenever the steps have cost about as much as it would to apply the moves to themselves, that is
     done, and doubles their stride. The steps thus grow with the logarithm of the longest trail.
-    Longer strides cut runs finer, so the doubling ends if the table of moves grows too large.
     """
     stride = _Stride(moves)
-    budget = _GREATEST_GROWTH * stride.n_moves
     settled, steps = [], 0
     while True:
         advanced = snapshot(runs, n_moving="count_if(fate is null)")
@@ -132,37 +131,29 @@ def follow(runs: DataFrame, moves: DataFrame) -> DataFrame:
             settled = [materialize(reduce(DataFrame.union, settled))]
 
         doubling_cost = min(stride.n_moves // _MOVES_PER_STEP, _MOST_STEPS_PER_STRIDE)
-        if steps > doubling_cost and stride.n_moves < budget:
+        if steps > doubling_cost:
             stride, steps = stride.doubled(moving), 0
         runs = stride.advance(moving, are_few=n_moving <= BROADCAST_RUNS)
         steps += 1
 
 
 class _Stride:
-    """A scratch table of moves, and the outputs that very many of them start from."""
+    """A scratch table of moves. Those from one output cover it without overlap."""
 
     def __init__(self, moves: DataFrame):
         table = snapshot(moves, n_moves="count(*)")
         self.moves, self.n_moves, self.discard = table.rows, table.metrics["n_moves"], table.discard
-        counts = self.moves.groupBy(F.col("source").alias("place")).count()
-        crowded = counts.where(F.col("count") > skew.ROWS_PER_TILE_SIDE)
-        self._crowded = snapshot(crowded, n_outputs="count(*)")
+        onward = "move_shift", "move_target", "move_hops", "move_fate"
+        self._slots = Slots(self.moves.toDF("place", "slot_low", "slot_high", *onward), "place")
 
     def advance(self, moving: DataFrame, are_few: bool = False) -> DataFrame:
         """Cut each run along the moves of the output it lies in."""
-        runs = moving.withColumnRenamed("target", "place")
-        onward = self.moves.toDF("place", *(f"move_{name}" for name in self.moves.columns[1:]))
-        probes = F.broadcast(runs) if are_few else runs
-        if self._crowded.metrics["n_outputs"]:
-            narrowed = partial(skew_join, right=self._crowded.rows, on="place")
-            tiles = tiled_join(narrowed(runs, how="semi"), narrowed(onward, how="semi"), ["place"])
-            met = probes.join(narrowed(onward, how="anti"), "place").unionByName(tiles)
-        else:
-            met = probes.join(onward, "place")
-        return met.where("start + shift < move_stop and stop + shift > move_start").selectExpr(
+        bounds = "start + shift as low", "stop + shift as high"
+        runs = moving.selectExpr("*", "target as place", *bounds)
+        return self._slots.overlapping(runs, are_few).selectExpr(
             "source",
-            "greatest(start, move_start - shift) as start",
-            "least(stop, move_stop - shift) as stop",
+            "greatest(low, slot_low) - shift as start",
+            "least(high, slot_high) - shift as stop",
             "shift + move_shift as shift",
             "move_target as target",
             "hops + move_hops as hops",

@@ -1,8 +1,8 @@
 """Who paid whom.
 
 A transaction *pays* from every address it spends from to every other address it has an output to.
-Each such ordered pair of addresses is one *link* of the address graph. The pairs are the result
-here, so they cannot be avoided, but those of a very large transaction are made by many tasks.
+Each such ordered pair of addresses is one *link* of the address graph. Where the pairs are the
+result, those of a very large transaction are made by many tasks. Searches use `payment_ends`.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +27,27 @@ def links(graph: StoredGraph) -> DataFrame:
     return payments(graph).select("src", "dst").distinct()
 
 
+def payment_ends(graph: StoredGraph) -> tuple[DataFrame, DataFrame]:
+    """The address graph without its pairs, as scratch tables `txid, src` and `txid, dst`.
+
+    Stepping from payer to transaction to payee follows exactly the links, and may also lead from an
+    address back to itself. Every row is an end of some link.
+    """
+    sent = graph.sending_addresses().withColumn("pays", F.lit(True))
+    received = graph.receiving_addresses().withColumn("pays", F.lit(False))
+    ends = graph.gathered(sent.union(received), TXID).distinct()
+    # A side has an address other than a given one unless its least and greatest both equal it.
+    extremes = ends.groupBy("txid", "pays").agg(F.min("address"), F.max("address"))
+    opposite = extremes.toDF("txid", "others_pay", "least", "greatest")
+    is_linked = "pays != others_pay and coalesce(address != least or address != greatest, false)"
+    linked = graph.join(ends, opposite, "txid").where(is_linked)
+    linked = materialize(linked.select(ends.columns))
+    return (
+        linked.where("pays").selectExpr("txid", "address as src"),
+        linked.where("not pays").selectExpr("txid", "address as dst"),
+    )
+
+
 def address_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with its transactions and value; payers share an output by what they put in."""
     graph = StoredGraph(spark, data_dir)

@@ -13,25 +13,39 @@ FEWEST_PAYEES = 8
 
 
 def similar_payers(address_links: DataFrame, fewest_payees: int = FEWEST_PAYEES) -> DataFrame:
-    """All pairs of payers that share at least half of their joint payees, with exact figures."""
+    """All pairs of payers that share at least half of their joint payees, with exact figures.
+
+    The two sides of a wide transaction are twins. So of payers with the same payees only one is
+    compared, payees with the same payers are counted as one with a weight, and pairs of addresses
+    are formed last.
+    """
     address_links = materialize(address_links)
-    sizes = address_links.groupBy("src").agg(F.count("*").alias("size"))
-    members = materialize(skew_join(address_links, sizes.where(f"size >= {fewest_payees}"), "src"))
+    twins = materialize(_twins(address_links, "src", "dst").where(f"size >= {fewest_payees}"))
+    leaders = twins.where("src = leader").select("src", "size")
+    led = materialize(skew_join(address_links, leaders, "src"))
+    payees = _twins(led, "dst", "src").where("dst = leader and size > 1")
+    weighted = payees.selectExpr("dst", "size as n_payers", "n_twins as weight")
+    members = materialize(skew_join(led, weighted, "dst"))
 
     # Only the payees of the smaller address are looked up, so a hub costs little to rule out.
-    smaller = members.selectExpr("src as small", "dst")
+    smaller = members.selectExpr("src as small", "dst", "weight")
     lookups = tiled_join(materialize(_candidates(members)), smaller, ["small"])
-    return (
+    pairs = (
         skew_join(lookups, members.selectExpr("src as large", "dst"), ["large", "dst"])
         .groupBy("small", "large", "sizes")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("weight").alias("shared"))
         .where("3 * shared >= sizes")
-        .selectExpr(
-            "least(small, large) as address_a",
-            "greatest(small, large) as address_b",
-            "shared",
-            "shared / (sizes - shared) as similarity",
-        )
+    )
+    with_twins = twins.where("src = leader and n_twins > 1")
+    pairs = pairs.union(with_twins.selectExpr("src", "src", "2 * size", "size"))
+    for side, name in (("small", "a"), ("large", "b")):
+        followers = twins.selectExpr(f"leader as {side}", f"src as {name}")
+        pairs = tiled_join(materialize(pairs), followers, [side])
+    return pairs.where("small != large or a < b").selectExpr(
+        "least(a, b) as address_a",
+        "greatest(a, b) as address_b",
+        "shared",
+        "shared / (sizes - shared) as similarity",
     )
 
 
@@ -40,6 +54,15 @@ def similar_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_payers(links(StoredGraph(spark, data_dir)))
 
 
+def _twins(pairs: DataFrame, own: str, other: str) -> DataFrame:
+    """`own, size, leader, n_twins`: twins have the same `size` partners, by a 128-bit digest."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), other)).alias(f"digest_{seed}") for seed in (1, 2))
+    sets = materialize(pairs.groupBy(own).agg(F.count("*").alias("size"), *digests))
+    identity = sets.columns[1:]
+    groups = sets.groupBy(identity).agg(F.min(own).alias("leader"), F.count("*").alias("n_twins"))
+    return skew_join(sets, groups, identity).select(own, "size", "leader", "n_twins")
+
+
 def _candidates(members: DataFrame) -> DataFrame:
     """`small, large, sizes` for a superset of the similar pairs.
 
@@ -49,10 +72,7 @@ def _candidates(members: DataFrame) -> DataFrame:
     which come last, pair nobody up (Xiao et al., "Efficient similarity joins for near duplicate
     detection", 2008). No similar pair is missed.
     """
-    payers = members.groupBy("dst").agg(F.count("*").alias("n_payers")).where("n_payers > 1")
-    listed = running_totals(
-        skew_join(members, payers, "dst"), ["src"], [F.desc("n_payers"), "dst"], n_left=F.lit(1)
-    )
+    listed = running_totals(members, ["src"], [F.desc("n_payers"), "dst"], n_left=F.col("weight"))
     listed = materialize(listed.where("2 * n_left >= size"))
     small = listed.where("3 * n_left >= 2 * size").selectExpr(
         "dst", "src as small", "size as small_size", "n_left as small_left"

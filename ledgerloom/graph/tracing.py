@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
-from ledgerloom.graph.payments import links
-from ledgerloom.operators.joins import skew_join
+from ledgerloom.graph.payments import payment_ends
+from ledgerloom.operators.joins import lookup_join, skew_join
 from ledgerloom.sources.stored_graph import OUTPOINT, OUTPUT_KEY, StoredGraph, as_outpoint
 from ledgerloom.sources.watchlist import watched_addresses, watched_cases
 from ledgerloom.storage.workspace import materialize, snapshot
@@ -16,13 +16,19 @@ MAX_HOPS = 6
 TAINT_DEPTH = 10
 
 
-def shortest_hops(address_links: DataFrame, cases: DataFrame, max_hops: int) -> DataFrame:
-    """Breadth-first search from each case's addresses: `case_name, address, hops, via`."""
-    onward = materialize(address_links)
+def shortest_hops(
+    payers: DataFrame, payees: DataFrame, cases: DataFrame, max_hops: int
+) -> DataFrame:
+    """Breadth-first search from each case's addresses: `case_name, address, hops, via`.
+
+    A hop goes through a transaction, which passes on only the least of its payers.
+    """
     reached = frontier = cases.selectExpr("*", "0 as hops", "string(null) as via")
     for hops in range(1, max_hops + 1):
+        paying = lookup_join(payers, frontier.selectExpr("case_name", "address as src"), "src")
+        entered = paying.groupBy("case_name", "txid").agg(F.min("src").alias("src"))
         found = (
-            skew_join(onward, frontier.selectExpr("case_name", "address as src"), "src")
+            lookup_join(payees, entered, "txid")
             .groupBy("case_name", F.col("dst").alias("address"))
             .agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
             .join(reached, ["case_name", "address"], "anti")
@@ -38,7 +44,7 @@ def shortest_hops(address_links: DataFrame, cases: DataFrame, max_hops: int) ->
 def watchlist_hops(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
     """How many payments separate each address from a case, and `via` whom the last one came."""
     graph = StoredGraph(spark, data_dir)
-    return shortest_hops(links(graph), watched_cases(spark, data_dir), max_hops)
+    return shortest_hops(*payment_ends(graph), watched_cases(spark, data_dir), max_hops)
 
 
 def taint_shares(spark: SparkSession, data_dir: str, depth: int = TAINT_DEPTH) -> DataFrame:

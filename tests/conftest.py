@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from ledgerloom.operators import skew
+from ledgerloom.operators import intervals, skew
 from ledgerloom.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
@@ -40,16 +40,23 @@ def hot_keys(monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 20)
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
     monkeypatch.setattr(skew, "ROWS_PER_TILE_SIDE", 4)
+    monkeypatch.setattr(intervals, "FEW_SLOTS", 4)
+
+
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ledgerloom.analytics.mixes import link_mix_participants
+from ledgerloom.analytics.mixes import equal_output_mixes, link_mix_participants
 from ledgerloom.graph.chains import best_chain
 from ledgerloom.graph.coin_order import trace_coins_in_order
 from tests.support import model
@@ -70,13 +70,17 @@ def test_the_odd_rows_give_trails_of_every_fate(awkward_dir):
     assert {row[5] for row in walked_trails(awkward_dir)} == {"unspent", "fee", "untraceable"}
 
 
-def test_mix_probabilities_sum_to_one_for_each_linked_output(spark, data_dir):
+def test_mix_probabilities_sum_to_one_for_every_output(spark, data_dir):
     totals = Counter()
     for row in collect(link_mix_participants(spark, data_dir)):
         assert 0 < row["probability"] <= 1
-        totals[row["txid"], row["output_index"]] += row["probability"]
+        totals[row["txid"], row["output_satoshi"]] += row["probability"]
     assert list(totals.values()) == pytest.approx([1] * len(totals)) != []
 
+    mixes = {row["txid"] for row in collect(equal_output_mixes(spark, data_dir))}
+    outputs = (o for o in rows_of(data_dir, "graph_txouts") if o["txid"] in mixes and o["satoshi"])
+    assert set(totals) == {(o["txid"], o["satoshi"]) for o in outputs}
+
 
 def test_likeliest_funders_pay_even_fees_in_the_sample_mixes(spark, sample_dir):
     likely = link_mix_participants(spark, sample_dir).where("kind = 'change' and probability > 0.9")
@@ -86,20 +90,40 @@ def test_likeliest_funders_pay_even_fees_in_the_sample_mixes(spark, sample_dir):
     assert len(costs) >= 20 and all(len(paid) == 1 for paid in costs.values())
 
 
-def test_mix_change_is_linked_to_the_input_that_balances_it(spark, tmp_path):
-    # Six made-up participants each pay a fee of 10. The second buys two equal outputs, the third
-    # has a remainder that wraps around, the next two bring the same amount, and the last pools two
-    # small inputs.
+def made_up_mix(folder, brought, paid_out, n_unknown=0):
     funding, mix = "aa" * 32, "bb" * 32
-    brought = [1_500, 2_710, 9_005, 1_310, 1_310, 600, 410]
-    paid_out = [490, 700, 7_995, 300, 300] + [1_000] * 7
     outputs = [
         dict(txid=txid, output_index=index, satoshi=satoshi)
         for txid, values in ((funding, brought), (mix, paid_out))
         for index, satoshi in enumerate(values)
     ]
-    spends = [dict(txid=mix, prev_txid=funding, prev_index=index) for index in range(7)]
-    data_dir = write_tables(tmp_path, graph_txouts=outputs * 2, graph_spends=spends * 2)
+    named = range(len(brought) + n_unknown)
+    spends = [dict(txid=mix, prev_txid=funding, prev_index=index) for index in named]
+    return write_tables(folder, graph_txouts=outputs * 2, graph_spends=spends * 2)
+
+
+def test_change_is_linked_to_the_inputs_that_were_pooled_for_it(spark, tmp_path):
+    # Three made-up participants bring one, two and three inputs, and each pay a fee of 10.
+    brought, paid_out = [1_510, 600, 700, 350, 370, 400], [500, 290, 110] + [1_000] * 3
+    links = link_mix_participants(spark, made_up_mix(tmp_path, brought, paid_out))
+    expected = [("change", 0, 500, 1.0), ("change", 1, 290, 6 / 13), ("change", 2, 290, 7 / 13)]
+    expected += [("pooled", index, 110, brought[index] / 1_120) for index in (3, 4, 5)]
+    links = links.select("kind", "prev_index", "output_satoshi", "probability")
+    assert_same_rows(links.where("kind != 'mixed'"), expected)
+
+
+def test_change_stays_unexplained_if_an_input_is_unknown(spark, tmp_path):
+    data_dir = made_up_mix(tmp_path, [1_510, 1_010], [500] + [1_000] * 3, n_unknown=1)
+    links = link_mix_participants(spark, data_dir).select("kind", "prev_index", "output_satoshi")
+    assert_same_rows(links.where("kind != 'mixed'"), [("unexplained", None, 500)])
+
+
+def test_mix_change_is_linked_to_the_input_that_balances_it(spark, tmp_path):
+    # Six made-up participants each pay a fee of 10. The second buys two equal outputs, the third
+    # has a remainder that wraps around, the next two bring the same amount, and the last pools two
+    # small inputs.
+    brought = [1_500, 2_710, 9_005, 1_310, 1_310, 600, 410]
+    data_dir = made_up_mix(tmp_path, brought, [490, 700, 7_995, 300, 300] + [1_000] * 7)
 
     certain = [(0, 490, 1, 1.0), (1, 700, 1, 1.0), (2, 7_995, 1, 1.0)]
     shared = [(3, 300, 2, 0.5), (4, 300, 2, 0.5)]
