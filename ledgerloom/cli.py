@@ -19,20 +19,23 @@ from ledgerloom.plans import (
     graph_files,
     graph_import,
     graph_upkeep,
+    linearization,
+    shard_graph,
+    shard_repair,
     summary_export,
 )
 from ledgerloom.session import build_session
-from ledgerloom.sources.files import empty_files, follow_files, scan_files
-from ledgerloom.sources.shards import SHARD_NAMES, SHARD_PREFIX, unpack_shards
+from ledgerloom.sources.files import Folder, scan_files
+from ledgerloom.sources.shards import SHARD_PREFIX, SHARD_SUFFIX, unpack_shards
 from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.storage.folders import refuse_overlap
 from ledgerloom.storage.text_files import read_lines
 from ledgerloom.streaming import address_watch, block_store, chain_monitor, coins, shard_ingest
 from ledgerloom.streaming.feeds import follow_table
+from ledgerloom.streaming.folder_job import FILES_PER_BATCH
 from ledgerloom.streaming.job import Pace
 
-FILES_PER_BATCH = 200
-
 # The live views that need nothing but feeds, and the table whose rows each feed carries.
 _VIEWS = {
     "hourly-volume": (chain_monitor.HourlyVolume, ["parsed_blocks"]),
@@ -61,16 +64,24 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _dispatch(spark: SparkSession, args: Namespace) -> None:
     """Write the manifest of a bucket's shards."""
-    files = scan_files(spark, args.bucket)
-    listing = files.unionByName(empty_files(files, args.bucket), allowMissingColumns=True)
+    listing = Folder(spark, args.bucket).listing()
     n_shards = extraction.write_manifest(listing, args.manifest, args.prefix)
     print(f"{n_shards} shards sent")
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Turn hex shards into graph files."""
-    style = GraphFormat(args.graph_name, args.previous_edges)
-    graph_build.run_graph_build(spark, args.shards, args.output, args.rejects, style)
+    style = GraphFormat(args.graph_name, args.previous_edges, args.origin)
+    paths = args.shards, args.output, args.rejects
+    if args.manifest:
+        shard_graph.run_manifest_build(spark, args.manifest, *paths, style)
+    else:
+        graph_build.run_graph_build(spark, *paths, style)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Mend, in place, shards that are not packed or have white space around their lines."""
+    shard_repair.run_shard_repair(spark, args.shards).groupBy("outcome").count().show()
 
 
 def _build_direct(spark: SparkSession, args: Namespace) -> None:
@@ -84,6 +95,11 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
     summary_export.run_summary_export(spark, args.input, args.output, args.errors, args.max_files)
 
 
+def _linearize(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite block files with each sound block of the best chains once, in order of height."""
+    linearization.run_linearization(spark, args.input, args.output, args.rejects, args.file_bytes)
+
+
 def _parse(spark: SparkSession, args: Namespace) -> None:
     """Decode block files into a data folder's table of parsed blocks."""
     chain_tables.write_parsed_blocks(scan_files(spark, args.input), args.data)
@@ -91,7 +107,7 @@ def _parse(spark: SparkSession, args: Namespace) -> None:
 
 def _load_chain(spark: SparkSession, args: Namespace) -> None:
     """Decode hex shards into typed tables divided by month."""
-    lines = unpack_shards(scan_files(spark, args.shards, SHARD_NAMES))
+    lines = unpack_shards(scan_files(spark, args.shards, SHARD_SUFFIX))
     chain_tables.write_chain_tables(lines, args.output)
 
 
@@ -108,6 +124,7 @@ def _import_graph(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite graph files with each element once."""
+    refuse_overlap(spark, args.graph_files, args.output)
     graph_files.write_compacted(read_lines(spark, args.graph_files), args.output)
 
 
@@ -167,9 +184,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _store_blocks(spark: SparkSession, args: Namespace) -> None:
     """Keep each block of arriving block files once."""
-    files = follow_files(spark, args.input, args.files_per_batch)
-    job = block_store.BlockStore(spark, args.folder)
-    job.start(files, pace=Pace(args.every)).awaitTermination()
+    job = block_store.BlockStore(spark, args.input, args.folder)
+    job.follow(args.files_per_batch, Pace(args.every)).awaitTermination()
 
 
 def _alert(spark: SparkSession, args: Namespace) -> None:
@@ -238,14 +254,17 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--shards", type=int, default=extraction.DEFAULT_SHARDS)
     dispatch = command("dispatch", _dispatch, "bucket", "manifest")
     dispatch.add_argument("--prefix", default=SHARD_PREFIX)
-    for build in (
-        command("build", _build, "shards", "output", "rejects"),
-        command("build-direct", _build_direct, "input", "output", "errors"),
-    ):
+    staged = command("build", _build, "shards", "output", "rejects")
+    staged.add_argument("--origin", action="store_true", help="name its shard in each document")
+    staged.add_argument("--manifest", help="build just these shards of the bucket, keep the rest")
+    command("repair", _repair, "shards")
+    for build in (staged, command("build-direct", _build_direct, "input", "output", "errors")):
         build.add_argument("--graph-name", default=GRAPH_NAME)
         build.add_argument("--previous-edges", action="store_true", help="link blocks to parents")
     summarise = command("summarise", _summarise, "input", "output", "errors")
     summarise.add_argument("--max-files", type=int, default=summary_export.DEFAULT_FILES)
+    linearize = command("linearize", _linearize, "input", "output", "rejects")
+    linearize.add_argument("--file-bytes", type=int, default=linearization.NODE_FILE_BYTES)
 
     command("parse", _parse, "input", "data")
     command("load-chain", _load_chain, "shards", "output")

@@ -61,10 +61,13 @@ def block_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_block_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find blocks that decode but are corrupt, by their Merkle root and witness commitment.
+    """Find blocks that decode but are corrupt, by their Merkle root and witness commitment."""
+    checked = with_commitment_checks(decode_hex_lines(spark, data_dir))
+    return checked.select("file_path", "line_no", "block_hash", "merkle_ok", "witness_ok")
 
-    `witness_ok` is null for a block that commits to no witnesses.
-    """
+
+def with_commitment_checks(blocks: DataFrame) -> DataFrame:
+    """Add `merkle_ok`, and `witness_ok`, which is null if a block commits to no witnesses."""
 
     def wire_order(shown_hash: Column | str) -> Column:
         return reverse_bytes(F.unhex(shown_hash))
@@ -84,10 +87,8 @@ def verify_block_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     reserved_value = F.get(F.get(coinbase["inputs"], 0)["witness"], 0)
     expected = double_sha256(F.concat(merkle_root(leaves), reserved_value))
 
-    return decode_hex_lines(spark, data_dir).select(
-        "file_path",
-        "line_no",
-        "block_hash",
+    return blocks.select(
+        "*",
         root.eqNullSafe(wire_order("merkle_root")).alias("merkle_ok"),
         F.when(commitment.isNotNull(), expected.eqNullSafe(commitment)).alias("witness_ok"),
     )

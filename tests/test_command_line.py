@@ -11,6 +11,7 @@ from ledgerloom.catalog import all_queries
 from ledgerloom.cli import main
 from ledgerloom.graph.wallets import WalletTable
 from ledgerloom.plans.address_book import AddressBook
+from ledgerloom.plans.shard_graph import ShardGraph
 from ledgerloom.session import changed_settings
 from ledgerloom.sources.files import DIRECT_READS
 from ledgerloom.streaming.address_watch import WatchlistAlerts
@@ -76,6 +77,68 @@ def test_all_three_routes_to_the_graph_agree(spark, run, blocks, tmp_path, capsy
         assert documents_in(tmp_path / route) == documents_in(tmp_path / "graph")
 
 
+def test_no_file_is_passed_over_for_its_name(spark, run, tmp_path):
+    record = wire.record(wire.block_bytes(wire.genesis()))
+    hidden = ["_b.dat", ".c.dat", "d.dat._COPYING_", "_deep/.er/e.dat"]
+    for name in ["a [1]*.dat", *hidden]:
+        (tmp_path / "node" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "node" / name).write_bytes(record)
+    (tmp_path / "node" / "_empty").touch()
+
+    def n_blocks():
+        return sum(gzip.decompress(f.read_bytes()).count(b"\n") for f in tmp_path.glob("out/*.gz"))
+
+    run("extract @node @out @errors --shards 2")
+    assert n_blocks() == 5 and lines_in(tmp_path / "errors") == []
+    with changed_settings(spark, {DIRECT_READS: "false"}):
+        run("extract @node @out @errors --shards 2")
+    assert n_blocks() == 1
+    assert lines_in(tmp_path / "errors") == sorted(f"({n},Failure(unreadable))" for n in hidden)
+
+
+def test_a_manifest_is_built_and_its_shards_are_mended(spark, run, tmp_path):
+    line, shards = wire.block_bytes(wire.genesis()).hex(), tmp_path / "bucket" / "output"
+    shards.mkdir(parents=True)
+    (shards / "plain.gz").write_text(f" {line}\r\n")
+    (shards / "gone.gz").write_bytes(wire.shard(line))
+    (shards / "cut.gz").write_bytes(wire.shard(line)[:-1])
+    run("dispatch @bucket @manifest")
+    (shards / "gone.gz").rename(shards / "unlisted.gz")
+    run("repair @bucket/output")
+    for _ in range(2):
+        run("build @bucket @graph @rejects --manifest @manifest")
+
+    counts = ShardGraph(spark, f"{tmp_path}/graph", f"{tmp_path}/rejects").counts()
+    expected = [("plain", "block", 1), ("gone", "broken", 0), ("cut", "broken", 0)]
+    expected = [(f"output/{name}.gz", *rest) for name, *rest in expected]
+    assert_same_rows(counts.where("label in ('block', 'broken')"), expected)
+
+    run("load-chain @bucket/output @chain")
+    rejects = [(row["file_path"], row["reason"]) for row in rows_of(tmp_path / "chain", "rejects")]
+    assert rejects == [("cut.gz", "broken_shard")]
+
+
+def test_linear_files_replace_earlier_ones_and_stay_as_they_are(run, blocks, tmp_path):
+    (tmp_path / "node" / "_first").write_bytes(wire.record(wire.block_bytes(wire.genesis())) * 2)
+    run("linearize @node @once @rejects --file-bytes 1")
+    assert len(list(tmp_path.glob("once/*.dat"))) > 1
+    run("linearize @node @once @rejects")
+    run("linearize @once @twice @more_rejects")
+    once, twice = ([f.read_bytes() for f in tmp_path.glob(f"{n}/*.dat")] for n in ("once", "twice"))
+    assert len(once) == 1 and once == twice
+    repeated = dict(file_path="_first", byte_offset=293, reason="repeated")
+    assert repeated in rows_of(tmp_path / "rejects", "left_out")
+    assert_same_rows(rows_of(tmp_path / "rejects", "failed_files"), [("cut.dat", "cut_payload")])
+
+
+@pytest.mark.parametrize(
+    "line", ["build @in @in @errors", "extract @in/x @in @errors", "ingest @in @out @in/progress"]
+)
+def test_output_never_overlaps_input(run, line):
+    with pytest.raises(ValueError, match="must not be, or lie in"):
+        run(line)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_written_files_load_back_into_tables(run, blocks, tmp_path):
     run("build-direct @node @graph @problems")
@@ -127,7 +190,7 @@ def test_seeded_tables_and_the_remaining_commands(spark, run, blocks, awkward_di
     assert before - after == before & spent != set()
 
     run("store-blocks @node @store")
-    assert BlockStore(spark, f"{tmp_path}/store").read().count() == len(blocks)
+    assert BlockStore(spark, f"{tmp_path}/node", f"{tmp_path}/store").read().count() == len(blocks)
     run(f"alert @new/parsed_blocks.parquet {awkward_dir}/watchlist.parquet @alerts")
     assert not WatchlistAlerts(spark, f"{tmp_path}/alerts", watchlist=None).read().isEmpty()
 

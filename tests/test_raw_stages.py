@@ -1,13 +1,17 @@
 """Block files, shards and hex lines, against the plain Python model."""
 
+import gzip
 from collections import Counter, defaultdict
 from hashlib import sha256
 
 from ledgerloom.plans import chain_tables, extraction, graph_build, hex_blocks, summary_export
+from ledgerloom.plans.linearization import linearize_block_files
+from ledgerloom.plans.shard_graph import build_from_manifest
+from ledgerloom.sources import shards as shard_source
 from ledgerloom.streaming.block_store import stream_block_files
-from ledgerloom.streaming.shard_ingest import ingest_shards
+from ledgerloom.streaming.shard_ingest import ingest_shards, repair_shards
 from tests.support import model, wire
-from tests.support.tables import assert_same_rows, collect, rows_of
+from tests.support.tables import assert_same_rows, collect, rows_of, write_tables
 
 
 def framed(data_dir):
@@ -135,24 +139,54 @@ def test_block_totals(spark, data_dir):
     assert_same_rows(hex_blocks.block_totals(spark, data_dir), expected)
 
 
-def test_verify_block_commitments(spark, data_dir):
-    def witness_ok(txs):
-        scripts = [output["script"] for tx in txs[:1] for output in tx["outputs"]]
-        found = [s[6:38] for s in scripts if s[:6].hex() == "6a24aa21a9ed" and len(s) >= 38]
-        if not found:
-            return None
-        root = wire.merkle_root([bytes(32)] + [wire.double_sha(tx["raw"]) for tx in txs[1:]])
-        items = [item for spend in txs[0]["inputs"][:1] for item in spend["witness"][:1]]
-        return any(wire.double_sha(root + item) == found[-1] for item in items)
+def witness_ok(txs):
+    scripts = [output["script"] for tx in txs[:1] for output in tx["outputs"]]
+    found = [s[6:38] for s in scripts if s[:6].hex() == "6a24aa21a9ed" and len(s) >= 38]
+    if not found:
+        return None
+    root = wire.merkle_root([bytes(32)] + [wire.double_sha(tx["raw"]) for tx in txs[1:]])
+    items = [item for spend in txs[0]["inputs"][:1] for item in spend["witness"][:1]]
+    return any(wire.double_sha(root + item) == found[-1] for item in items)
 
-    expected = []
-    for path, n, block in decodable(hex_lines(data_dir)):
-        root = wire.merkle_root([wire.double_sha(tx["stripped"]) for tx in block["txs"]])
-        merkle_ok = root == bytes.fromhex(block["merkle_root"])[::-1]
-        expected.append((path, n, block["block_hash"], merkle_ok, witness_ok(block["txs"])))
+
+def merkle_ok(block):
+    root = wire.merkle_root([wire.double_sha(tx["stripped"]) for tx in block["txs"]])
+    return root == bytes.fromhex(block["merkle_root"])[::-1]
+
+
+def test_verify_block_commitments(spark, data_dir):
+    expected = [
+        (path, n, block["block_hash"], merkle_ok(block), witness_ok(block["txs"]))
+        for path, n, block in decodable(hex_lines(data_dir))
+    ]
     assert_same_rows(hex_blocks.verify_block_commitments(spark, data_dir), expected)
 
 
+def test_linearize_block_files(spark, data_dir):
+    sound = {}
+    for *_, raw in records(data_dir):
+        block = model.decode(raw)
+        if block and int(block["block_hash"], 16) <= model.target(block["bits"]):
+            if merkle_ok(block) and witness_ok(block["txs"]) is not False:
+                sound.setdefault(block["block_hash"], block | {"payload": raw})
+
+    def root_and_height(block_hash):
+        height = 0
+        while sound[block_hash]["prev_block_hash"] in sound:
+            block_hash, height = sound[block_hash]["prev_block_hash"], height + 1
+        return block_hash, height
+
+    best = [row[0] for row in model.best_chains(list(sound.values())) if row[3]]
+    expected, total, filled = [], 0, Counter()
+    for block_hash in sorted(best, key=root_and_height):
+        raw, file_no = sound[block_hash]["payload"], total // 5000
+        place = *root_and_height(block_hash), file_no, filled[file_no]
+        expected.append((block_hash, *place, sha256(raw).hexdigest()))
+        filled[file_no] += 8 + len(raw)
+        total += 8 + len(raw)
+    assert_same_rows(linearize_block_files(spark, data_dir, file_bytes=5000), expected)
+
+
 def test_load_chain_tables(spark, data_dir):
     counts, satoshi = Counter(), Counter()
     for (_, _, block), *_ in copies_by_hash(decodable(hex_lines(data_dir))).values():
@@ -212,6 +246,67 @@ def test_ingest_shards(spark, data_dir):
     assert_same_rows(ingest_shards(spark, data_dir), expected)
 
 
+def envelopes(lines):
+    """The envelope of each document of some lines, and None for each line that is rejected."""
+    blocks = (model.decode(model.line_bytes(text)) for text in lines if text)
+    return [e for b in blocks for e in (map(model.envelope, model.documents(b)) if b else [None])]
+
+
+def test_build_from_manifest(spark, data_dir):
+    expected, nothing, unpacked = [], (None, None, None), shards(data_dir)
+    for row in rows_of(data_dir, "shard_objects"):
+        if (path := row["file_path"]) in unpacked:
+            place = 1 if str(row["modified_at"]) < "2024-03-01" else 2, path
+            lines = unpacked[path]
+            found = [e or ("rejected", *nothing) for e in envelopes((lines or {}).values())]
+            barren = [("broken" if lines is None else "empty", *nothing)]
+            expected += [(*place, *element) for element in found or barren]
+    assert_same_rows(build_from_manifest(spark, data_dir), expected)
+
+
+def test_repair_shards(spark, data_dir):
+    expected, unpacked = [], shards(data_dir)
+    for row in rows_of(data_dir, "shard_objects"):
+        if (path := row["file_path"]) not in unpacked:
+            continue
+        stored, is_sound = row["file_bytes"], unpacked[path] is not None
+        is_plain = stored is not None and not stored.startswith(b"\x1f\x8b")
+        text = gzip.decompress(stored) if is_sound else stored if is_plain else b""
+        lines = text.decode(errors="replace").split("\n")
+        mended = [line.strip(" \r") for line in lines]
+        outcome = "redone" if is_plain or mended != lines else "kept" if is_sound else "broken"
+        both = envelopes(lines if is_sound else []), envelopes(mended)
+        rejected = [found.count(None) for found in both]
+        expected.append((path, outcome, *(len(f) - n for f, n in zip(both, rejected)), *rejected))
+    assert_same_rows(repair_shards(spark, data_dir), expected)
+
+
+def test_a_shard_too_large_to_hold_gives_the_same_lines(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(shard_source, "HELD_BYTES", 1000)
+    assert_same_rows(extraction.read_hex_blocks(spark, awkward_dir), shard_lines(awkward_dir))
+
+
+def test_names_that_no_file_system_could_hold(spark, tmp_path):
+    raw, time = wire.block_bytes(wire.genesis()), wire.utc(0)
+    names = ["output", "output/a.gz", "output/a.gz/b._COPYING_", f"output/{'漢' * 300}\n.gz"]
+
+    def objects(content):
+        contents = {**dict.fromkeys(names, content), "output/../_cut.gz": content[:-1]}
+        return [
+            dict(file_path=name, modified_at=time, file_size=len(stored), file_bytes=stored)
+            for name, stored in contents.items()
+        ]
+
+    files, bucket = objects(wire.record(raw)), objects(wire.shard(raw.hex()))
+    data_dir = write_tables(tmp_path, block_files=files, shard_objects=bucket)
+    test_extract_blocks(spark, data_dir)
+    test_build_graph(spark, data_dir)
+    test_files_to_graph(spark, data_dir)
+    test_files_to_summary_nodes(spark, data_dir)
+    test_ingest_shards(spark, data_dir)
+    test_stream_block_files(spark, data_dir)
+
+
 def test_stream_block_files(spark, data_dir):
     blocks = decodable((path, offset, raw.hex()) for path, offset, raw in records(data_dir))
     expected = [
