@@ -21,6 +21,9 @@ from ledgerloom.storage.workspace import snapshot
 
 EDGES_PER_PIECE = 1_000_000
 
+# Once so few edges are left they are one piece, instead of being spread out for more levels.
+LAST_PIECE_EDGES = 200_000
+
 
 def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
     """`node, component` for the ends of the edges `a, b`; a component is named by one member.
@@ -29,7 +32,16 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
     """
     levels = []
     for level in count():
-        stars = snapshot(_contract(edges, level, edges_per_piece))
+        counted = snapshot(edges, n_edges="count(*)")
+        ranked = counted.rows.selectExpr(
+            "a", "b", f"xxhash64(a, {level}) as a_rank", f"xxhash64(b, {level}) as b_rank"
+        )
+        if counted.metrics["n_edges"] <= min(edges_per_piece, LAST_PIECE_EDGES):
+            last_piece = _contract(ranked.coalesce(1), edges_per_piece)
+            levels.append(snapshot(last_piece, counted).rows.toDF("node", "component"))
+            break
+        homes = ranked.withColumn("home", F.greatest("a_rank", "b_rank")).hint("rebalance", "home")
+        stars = snapshot(_contract(homes.drop("home"), edges_per_piece), counted)
         leaders = stars.rows.groupBy("node").agg(
             F.min("leader").alias("component"), F.expr("min(leader) != max(leader) as is_shared")
         )
@@ -49,14 +61,10 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
     return components
 
 
-def _contract(edges: DataFrame, level: int, edges_per_piece: int) -> DataFrame:
+def _contract(ranked: DataFrame, edges_per_piece: int) -> DataFrame:
     """`node, leader`, once per piece that holds the node. A hub's edges may span many pieces."""
-    ranked = edges.selectExpr(
-        "a", "b", f"xxhash64(a, {level}) as a_rank", f"xxhash64(b, {level}) as b_rank"
-    )
-    gathered = ranked.withColumn("home", F.greatest("a_rank", "b_rank")).hint("rebalance", "home")
-    schema = edges.selectExpr("a as node", "a as leader").schema.toNullable()
-    return gathered.drop("home").mapInArrow(partial(_stars, limit=edges_per_piece), schema)
+    schema = ranked.selectExpr("a as node", "a as leader").schema.toNullable()
+    return ranked.mapInArrow(partial(_stars, limit=edges_per_piece), schema)
 
 
 def _stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
