@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays, shingles
 from ledgerloom.llm.corpus import Columns, map_batches
-from ledgerloom.operators.joins import lookup_join, skew_join
+from ledgerloom.operators.joins import counted_join, lookup_join
 from ledgerloom.storage.workspace import materialize, snapshot
 
 LEVELS_PER_SHUFFLE = 3
@@ -77,12 +77,9 @@ class Leaves:
 
 
 def grow_trees(sketches: DataFrame, search: PathSearch) -> Leaves:
-    """The leaves that hold several sets. Equal sets enter once, under their least `doc_id`."""
+    """The leaves that hold several sets, given a scratch table of the sketches of distinct sets."""
     roots = arrays.odd_constants(search.n_trees(), search.seed + 1).view(np.int64).tolist()
-    frontier = sketches.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("minwise").alias("minwise")
-    )
-    frontier = frontier.select("doc_id", "minwise", F.lit(roots).alias("nodes"))
+    frontier = sketches.select("doc_id", "minwise", F.lit(roots).alias("nodes"))
     is_large, leaves = f"size > {search.leaf_size}", []
 
     for depth in count(LEVELS_PER_SHUFFLE, LEVELS_PER_SHUFFLE):
@@ -91,18 +88,19 @@ def grow_trees(sketches: DataFrame, search: PathSearch) -> Leaves:
         shared = snapshot(_in_company(members.rows), members, n_large=f"count_if({is_large})")
         if depth == LEVELS_PER_SHUFFLE:
             accompanied = shared.rows.select("doc_id").distinct()
-            sketches = materialize(lookup_join(sketches, accompanied, "doc_id", "semi").distinct())
+            sketches = materialize(lookup_join(sketches, accompanied, "doc_id", "semi"))
         if depth >= search.max_depth or not shared.metrics["n_large"]:
             leaves.append(shared.rows)
             break
 
         large = shared.rows.where(is_large)
-        sparse = _mean_similarities(large, sketches).where(
-            F.col("similarity") < _DENSE * search.threshold
-        )
-        sparse = materialize(sparse.select("node"))
-        leaves.append(skew_join(shared.rows, sparse, "node", "anti"))
-        going_on = skew_join(large, sparse, "node", "semi").groupBy("doc_id")
+        is_sparse = F.col("similarity") < _DENSE * search.threshold
+        sparse = _mean_similarities(large, sketches).where(is_sparse).select("node")
+        sparse = snapshot(sparse, n_rows="count(*)")
+        leaves.append(counted_join(shared.rows, sparse, "node", "anti"))
+        if not sparse.metrics["n_rows"]:
+            break
+        going_on = counted_join(large, sparse, "node", "semi").groupBy("doc_id")
         frontier = going_on.agg(F.collect_set("node").alias("nodes")).join(
             sketches.select("doc_id", "minwise"), "doc_id"
         )
@@ -140,5 +138,5 @@ def _mean_similarities(members: DataFrame, sketches: DataFrame) -> DataFrame:
     is counted as -1 or 1 is the mean similarity of all pairs.
     """
     squares = " + ".join(f"pow(2 * sum(getbit(signs, {n})) / count(*) - 1, 2)" for n in range(64))
-    signed = members.join(sketches.select("doc_id", "signs"), "doc_id")
+    signed = lookup_join(members, sketches.select("doc_id", "signs"), "doc_id")
     return signed.groupBy("node").agg(F.expr(f"({squares}) / 64 as similarity"))

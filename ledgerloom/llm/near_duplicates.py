@@ -20,8 +20,8 @@ from ledgerloom.llm import arrays, shingles
 from ledgerloom.llm.chosen_paths import Leaves, PathSearch, grow_trees
 from ledgerloom.llm.corpus import Columns, annotate, map_batches, texts_of
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.joins import lookup_join, skew_join
-from ledgerloom.storage.workspace import materialize, snapshot
+from ledgerloom.operators.joins import counted_join, lookup_join, skew_join
+from ledgerloom.storage.workspace import Snapshot, materialize, snapshot
 
 # A pair is unlikely if its minwise estimate lies this many standard deviations under the threshold.
 _DEVIATIONS = 4.5
@@ -40,21 +40,22 @@ def near_duplicate_classes(docs: DataFrame, search: PathSearch = PathSearch()) -
     sketch = partial(shingles.sketch, n_words=search.shingle_words, seed=search.seed)
     sketches = materialize(annotate(texts, sketch, shingles.SKETCH))
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
-    leaves = grow_trees(linkable, search)
+    sets = materialize(_distinct_sets(linkable))
+    leaves = grow_trees(sets, search)
     needed = lookup_join(texts, leaves.sketches.select("doc_id"), "doc_id", "semi")
     texts = materialize(needed.distinct())
 
     forest = materialize(_likely_pairs(_slices(leaves, search), leaves, search, spanning=True))
-    classes = _classes(_copies(linkable).union(_confirmed(forest, texts, search)))
+    classes = _classes(_copies(linkable, sets).union(_confirmed(forest, texts, search)))
 
     left_open = _likely_pairs(_mixed_tiles(leaves, classes, search), leaves, search, spanning=False)
-    untried = left_open.join(forest, ["a", "b"], "anti")
+    untried = lookup_join(left_open, forest, ["a", "b"], "anti")
     further = snapshot(_confirmed(untried, texts, search), n_links="count(*)")
     if further.metrics["n_links"]:
-        classes = _classes(further.rows.union(classes))
+        classes = _classes(further.rows.union(classes.rows))
 
     component = F.coalesce("component_id", "doc_id")
-    return skew_join(sketches.select("doc_id", "n_shingles"), classes, "doc_id", "left").select(
+    return counted_join(sketches.select("doc_id", "n_shingles"), classes, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -79,20 +80,26 @@ def drop_near_duplicates(docs: DataFrame, search: PathSearch = PathSearch()) ->
     return kept.select("row.*")
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Each sketch once, under its least `doc_id`, with the number of rows that have it."""
+    values = (F.first(name).alias(name) for name in sketches.drop("digest", "doc_id").columns)
+    first, n_rows = F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows")
+    return sketches.groupBy("digest").agg(first, n_rows, *values)
+
+
+def _copies(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """Links from each document to the first one with the same set."""
-    sets = sketches.select("digest", "doc_id")
-    firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
-    linked = skew_join(sets, firsts.where("n > 1"), "digest")
-    return linked.where("a != doc_id").selectExpr("a", "doc_id as b")
+    firsts = sets.where("n_rows > 1").selectExpr("digest", "doc_id as a")
+    linked = lookup_join(sketches.selectExpr("digest", "doc_id as b"), firsts, "digest")
+    return linked.where("a != b").select("a", "b")
 
 
-def _classes(links: DataFrame) -> DataFrame:
+def _classes(links: DataFrame) -> Snapshot:
     """`doc_id, component_id` of the linked documents."""
     components = materialize(connected_components(links))
     least = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = skew_join(components, least, "component")
-    return materialize(named.selectExpr("node as doc_id", "component_id"))
+    named = lookup_join(components, least, "component")
+    return snapshot(named.selectExpr("node as doc_id", "component_id"), n_rows="count(*)")
 
 
 def _slices(leaves: Leaves, search: PathSearch) -> DataFrame:
@@ -102,13 +109,13 @@ def _slices(leaves: Leaves, search: PathSearch) -> DataFrame:
     return leaves.members.selectExpr(tile, "doc_id", "doc_id as component_id")
 
 
-def _mixed_tiles(leaves: Leaves, classes: DataFrame, search: PathSearch) -> DataFrame:
+def _mixed_tiles(leaves: Leaves, classes: Snapshot, search: PathSearch) -> DataFrame:
     """Bounded tiles in which any two members of a leaf meet if their classes differ.
 
     One of the two lies outside the leaf's largest class. So the rows of a leaf's grid are bands of
     those outsiders and its columns are bands of all members. A leaf of one class has no tile.
     """
-    members = leaves.members.join(classes, "doc_id", "left").withColumn(
+    members = counted_join(leaves.members, classes, "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")
     )
     shares = members.groupBy("leaf", "component_id").agg(F.count("*").alias("n"))
@@ -121,7 +128,7 @@ def _mixed_tiles(leaves: Leaves, classes: DataFrame, search: PathSearch) -> Data
     down = f"transform(sequence(0L, n_rows - 1), r -> xxhash64(leaf, r, {column}))"
     across = f"transform(sequence(0L, n_columns - 1), c -> xxhash64(leaf, {row}, c))"
     tiles = f"explode(if(component_id = largest, {down}, array_union({down}, {across}))) as tile"
-    mixed = skew_join(members, grids.where("n_rows > 0"), "leaf")
+    mixed = lookup_join(members, grids.where("n_rows > 0"), "leaf")
     return mixed.selectExpr(tiles, "doc_id", "component_id")
 
 
