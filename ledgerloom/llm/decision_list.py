@@ -75,7 +75,8 @@ def learn_rules(
         rule = _prune(grown, _subset(rows, is_pruning), is_target[is_pruning])
         covered = rule.covers(rows)
         unseen, hits = is_target[covered & is_pruning], is_target[covered]
-        if 2 * unseen.sum() > len(unseen) and len(hits) >= min_cover and hits.mean() >= min_precision:
+        holds_up = 2 * unseen.sum() > len(unseen)
+        if holds_up and len(hits) >= min_cover and hits.mean() >= min_precision:
             rules.append(rule)
             rows, is_target, failures = _subset(rows, ~covered), is_target[~covered], 0
     return rules
@@ -114,7 +115,8 @@ def _best_cut(
     precision = np.maximum(n_targets[ends], 1) / (ends + 1)
     gains = n_targets[ends] * np.log2(precision / is_target.mean())
     low, high = sorted(ordered[ends[gains.argmax()] :][:2].tolist())
-    return gains.max(), (high - low) / values.std(), Condition(statistic, is_over, _between(low, high))
+    condition = Condition(statistic, is_over, _between(low, high))
+    return gains.max(), (high - low) / values.std(), condition
 
 
 def _between(low: float, high: float) -> float:

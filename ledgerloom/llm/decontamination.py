@@ -223,6 +223,7 @@ def _merged(windows: DataFrame) -> DataFrame:
     diagonal = ["doc_id", "row_key", "item_id", "item_length", "shift"]
     along = Window.partitionBy(*diagonal).orderBy("position")
     is_apart = F.col("position") - F.lag("position").over(along) > F.col("width")
+    replaced = F.array_distinct(F.flatten(F.collect_list("replaced")))
     return (
         windows.withColumn("shift", F.expr("position - item_position"))
         .withColumn("is_apart", is_apart)
@@ -232,7 +233,7 @@ def _merged(windows: DataFrame) -> DataFrame:
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.expr("max(position + width) - min(position) as n_words"),
-            F.expr("bigint(size(array_distinct(flatten(collect_list(replaced))))) as n_substitutions"),
+            F.size(replaced).cast("long").alias("n_substitutions"),
         )
         .withColumn("item_share", F.expr("(n_words - n_substitutions) / item_length"))
         .drop("item_length", "shift", "run")

@@ -121,7 +121,8 @@ def fit_licence_model(
     features = np.sort(distinct[commonest[counts[commonest] >= _MIN_EXAMPLES_PER_FEATURE]])
     present = _present(owners, grams, features, len(labels))
 
-    kept_back, used = np.split(np.random.default_rng(0).permutation(len(labels)), [len(labels) // 5])
+    shuffled = np.random.default_rng(0).permutation(len(labels))
+    kept_back, used = np.split(shuffled, [len(labels) // 5])
     weights = _fit_weights(present.take(used), labels[used], len(families), len(features))
     odds, _ = _odds_of_known(_logits(present.take(kept_back), weights))
     calibration = Calibration.fit(odds, labels[kept_back] > 0)

@@ -78,7 +78,7 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 def _count(texts: pa.Array) -> Columns:
     words = text.words(texts)
     lines = text.lines(words)
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    has_word = np.diff(np.searchsorted(words.starts, lines.ends), prepend=0) > 0
     line_rows = lines.rows[has_word]
     _, distinct_lines = np.unique(_within(lines.hashes[has_word], line_rows), return_index=True)
     n_lines = np.bincount(line_rows, minlength=len(texts))

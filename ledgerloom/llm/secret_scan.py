@@ -35,7 +35,8 @@ _CANDIDATE = re.compile(
     | (?i: pass(?:word|wd|phrase) | pwd | secret | token | key | credentials? )
       ["']? [ \t]{0,8} [:=]{1,2} [ \t]{0,8} ["']? (?P<assigned> [^\s"',;]{6,} )
     | (?P<web_token> (?<![\w-]) eyJ[\w-]{8,} \. [\w-]{8,} \. [\w-]{8,} )
-    | (?P<token> (?<![\w+/-]) (?=[\w+/-]{16}) (?=AKIA | [\w+/-]*?(?:\d | [a-z][A-Z])) [\w+/-]+ ={0,2} )
+    | (?P<token> (?<![\w+/-]) (?=[\w+/-]{16}) (?=AKIA | [\w+/-]*?(?:\d | [a-z][A-Z]))
+                 [\w+/-]+ ={0,2} )
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -119,8 +120,8 @@ class SecretModel:
 
     def redact(self, texts: pa.Array, paths: pa.Array, mask: str) -> Columns:
         secrets = self.scan(texts, paths)["secrets"]
-        masked = [_masked(texts[n].as_py(), found, mask) for n, found in enumerate(secrets) if found]
-        has_secret = pa.array([bool(found) for found in secrets])
+        has_secret = np.array([bool(found) for found in secrets])
+        masked = [_masked(texts[n].as_py(), secrets[n], mask) for n in np.flatnonzero(has_secret)]
         return {"text": pc.replace_with_mask(texts, has_secret, pa.array(masked, texts.type))}
 
 

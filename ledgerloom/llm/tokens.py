@@ -105,7 +105,7 @@ class Encoder:
 
     @cached_property
     def _separator(self) -> tuple[str, int]:
-        """A token that no text holds. The tokenizer treats what lies between two as a whole text."""
+        """A token that no text holds. What lies between two is encoded like a whole text."""
         separator = f"\0{secrets.token_urlsafe(12)}"
         self._tokenizer.add_special_tokens([separator])
         return separator, self._tokenizer.token_to_id(separator)
