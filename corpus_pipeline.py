@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with `documents`,
-`labels` and `benchmark`. Its result is written as Parquet and read again as the next stage's `docs`,
-so a lost executor costs part of one stage. All stages but the last return the columns of
+`labels` and `benchmark`. Its result is written as Parquet and read again as the next stage's
+`docs`, so a lost executor costs part of one stage. All stages but the last return the columns of
 `documents` and drop any others. An empty table passes through every stage as an empty table.
 """
 
