@@ -32,12 +32,12 @@ class PathSearch:
 
     `recall` is the least chance that a pair exactly at the threshold meets in some leaf, if it has
     to go down to `max_depth`. Nearly all pairs meet three levels down, where the defaults miss
-    about one in a million.
+    fewer than one in a million.
     """
 
     threshold: float = 0.75
     shingle_words: int = 5
-    recall: float = 0.99
+    recall: float = 0.999
     leaf_size: int = 256
     max_depth: int = 9
     seed: int = 0
