@@ -6,7 +6,6 @@ A shard is, in little-endian order: the `HEADER`, a `DOCUMENT_ENTRY` per documen
 and the blocks (see `patched_frames`). Tasks open shards through Arrow's file systems.
 """
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +20,7 @@ from ledgerloom.llm import arrays, patched_frames
 from ledgerloom.llm.corpus import bounded, table_maker, texts_of
 from ledgerloom.llm.tokens import Encoder, share_encoder
 from ledgerloom.operators.ordered import running_totals
+from ledgerloom.sources.contents import whole_file
 from ledgerloom.storage import folders
 
 MAGIC = b"PFORIDS1"
@@ -93,12 +93,14 @@ def write_token_files(
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, shard in enumerate(_shards(batches, encoder.value, percentile, shard_tokens)):
             name = f"{TaskContext.get().partitionId():07d}-{number:05d}.pfor"
+            with whole_file(shard_folder, name) as file:
+                n_bytes = file.write(shard.to_bytes())
             row = {
                 "file": [name],
                 "first_doc_id": shard.doc_ids()[:1],
                 "n_docs": [len(shard.documents)],
                 "n_tokens": shard.offsets()[-1:],
-                "n_bytes": [_publish(shard.to_bytes(), shard_folder, name)],
+                "n_bytes": [n_bytes],
             }
             yield from as_table(row).to_batches()
 
@@ -161,13 +163,3 @@ def _shards(
             return
         index, blocks = patched_frames.encode(np.concatenate(runs), percentile)
         yield Shard(np.concatenate(entries), index, blocks)
-
-
-def _publish(content: bytes, folder: str, name: str) -> int:
-    """Let a file appear whole or not at all. Every attempt of a task writes the same bytes."""
-    file_system, path = fs.FileSystem.from_uri(folder)
-    unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(unfinished) as file:
-        file.write(content)
-    file_system.move(unfinished, f"{path}/{name}")
-    return len(content)

@@ -11,17 +11,18 @@ The examples are a bounded sample, indexed once and sent to the executors. Scori
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import arrays, text
+from ledgerloom.llm import arrays, shingles, text
 from ledgerloom.llm.block_max import BlockMaxIndex
 from ledgerloom.llm.corpus import Columns, Shared, annotate, labelled_sample, map_batches, texts_of
 from ledgerloom.llm.sparse import Calibration, SparseRows
-from ledgerloom.storage.workspace import Snapshot, scratch_scope, snapshot
+from ledgerloom.storage.workspace import Snapshot, materialize, scratch_scope, snapshot
 
 SCORES = (
     "score double, predicted int, terms array<string>, "
@@ -30,6 +31,9 @@ SCORES = (
 
 N_SHOWN_NEIGHBOURS = 3
 
+# Other words weigh half of what a word in every document would, so that sparse abuse still shows.
+_OTHER_WORDS_WEIGHT = 0.5
+
 # Added to every distance, so that one equal example cannot outvote all others.
 _NEAREST_DISTANCE = 0.02
 
@@ -114,10 +118,10 @@ def fit_toxicity(
     """Index at most `max_examples` of the documents that `labels` (`doc_id, toxic`) covers.
 
     Document frequencies are counted over all of `docs`. Null and contradicting labels are passed
-    over, and copies count once. Without any example, every text gets the same low score.
+    over, and near copies count once. Without any example, every text gets the same low score.
     """
     sample = snapshot(
-        labelled_sample(docs, labels, "toxic", max_examples),
+        _independent(materialize(labelled_sample(docs, labels, "toxic", max_examples))),
         n_all="count(*)",
         n_toxic="count_if(label = 1)",
     )
@@ -141,6 +145,22 @@ def score_toxicity(
     return annotate(docs, lambda texts: shared.value.score(texts), SCORES, keep)
 
 
+def _independent(sample: DataFrame) -> DataFrame:
+    """Drop examples that share a band of minwise tokens with an earlier one of the same label.
+
+    Else every word of a toxic text would look telling, if only that text has many near copies.
+    """
+    sketch = partial(shingles.sketch, n_words=5, seed=0)
+    bands = annotate(sample, sketch, shingles.SKETCH, keep=["doc_id", "label"]).selectExpr(
+        "doc_id",
+        "explode(transform(sequence(0, 7), n -> xxhash64(label, substr(minwise, 6 * n + 1, 6))))",
+    )
+    bands = materialize(bands.toDF("doc_id", "band"))
+    firsts = bands.groupBy("band").agg(F.min("doc_id").alias("first"))
+    later = bands.join(F.broadcast(firsts), "band").where("doc_id > first").select("doc_id")
+    return sample.join(F.broadcast(later), "doc_id", "anti")
+
+
 def _telling_terms(sample: Snapshot, max_terms: int) -> list[str]:
     """Words that occur mostly in toxic examples, by a G-test that allows for testing so many."""
 
@@ -189,7 +209,8 @@ def _term_space(terms: list[str], docs: DataFrame) -> TermSpace:
     totals = counted.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     n_docs = np.zeros(len(space.idf) + 1)
     n_docs[totals["place"].to_numpy()] = totals["n"].to_numpy()
-    return replace(space, idf=1 + np.log((1 + n_docs[-1]) / (1 + n_docs[:-1])))
+    idf = 1 + np.log((1 + n_docs[-1]) / (1 + n_docs[:-1]))
+    return replace(space, idf=np.append(idf[:-1], _OTHER_WORDS_WEIGHT))
 
 
 def _distinct_examples(

@@ -10,7 +10,7 @@ from ledgerloom.llm.block_max import BlockMaxIndex
 from ledgerloom.llm.queries import toxicity_scores
 from ledgerloom.llm.sparse import Calibration, SparseRows, sigmoid
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.support import by_id, documents, odd_rows, prose, table
+from tests.llm.support import by_id, documents, edited, odd_rows, prose, table
 from tests.support.tables import collect, rows_of
 
 # Made-up insults.
@@ -74,6 +74,13 @@ def test_scores_depend_on_the_whole_text_and_nothing_else(spark):
     assert len(harmless) == len(odd_rows()) and all(0 < row["score"] < 0.1 for row in harmless)
 
 
+def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
+    training = [(n, insulting(n, 60) if n % 4 == 0 else prose(n, 60)) for n in range(200)]
+    training += [(1000 + 4 * n, edited(insulting("copied", 300), [n])) for n in range(100)]
+    marks = labels(spark, [(n, int(n % 4 == 0)) for n, _ in training])
+    assert sorted(fit_toxicity(documents(spark, training), marks).space.terms) == sorted(INSULTS)
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     docs, nothing = documents(spark, [(1, "a b"), (2, None)]), documents(spark, [])
     for examples, marks in [(nothing, []), (docs, [(1, 0), (2, 0)])]:
