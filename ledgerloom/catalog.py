@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +19,15 @@ def all_queries() -> dict[str, Query]:
     for name in _PACKAGES:
         package = importlib.import_module(f"ledgerloom.{name}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(entry.name))
-            found |= {key: value for key, value in members.items() if _is_query(value, entry.name)}
+            found |= queries_of(importlib.import_module(entry.name))
     return found
 
 
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The queries that a module defines."""
+    return {key: value for key, value in vars(module).items() if _is_query(value, module.__name__)}
+
+
 def _is_query(member: object, module: str) -> bool:
     if not inspect.isfunction(member) or member.__module__ != module:
         return False

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.functions.ids import dashed_id
 from ledgerloom.graph.chains import judge_blocks
+from ledgerloom.operators import joins
 from ledgerloom.operators.enrich import with_address, with_script_text, with_signer, with_totals
 from ledgerloom.operators.flatten import output_rows, spend_rows, transaction_rows
-from ledgerloom.operators.joins import skew_join
+from ledgerloom.operators.joins import counted_join, skew_join
 from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.sources.tables import GRAPH_KEYS, empty_table, read_table, write_table
 from ledgerloom.storage.folders import qualified
-from ledgerloom.storage.workspace import materialize, new_folder, run_together
+from ledgerloom.storage.workspace import materialize, new_folder, run_together, snapshot
 
 # The columns of each table that the merge report shows as `satoshi` and `address`.
 _REPORTED = {
@@ -50,22 +51,11 @@ def write_merged_graph(
     merge found the key: `stored`, `new` or `both`.
     """
     spark = blocks.sparkSession
-    merged = {}
+    merges = []
     for name, arriving in graph_rows(blocks).items():
         stored = read_table(spark, graph_dir, name) if graph_dir else empty_table(spark, name)
-        keys = GRAPH_KEYS[name]
-        values = F.struct("is_new", *stored.drop(*keys).columns)
-        merged[name] = (
-            stored.selectExpr("*", "false as is_new")
-            .union(arriving.selectExpr(*stored.columns, "true"))
-            .groupBy(*keys)
-            .agg(
-                F.min(values).alias("winner"),
-                F.expr("if(every(is_new), 'new', if(some(is_new), 'both', 'stored')) as origin"),
-            )
-            .select("*", "winner.*")
-            .select(*stored.columns, "origin")
-        )
+        merges.append(partial(_merged, stored, arriving, GRAPH_KEYS[name]))
+    merged = dict(zip(GRAPH_KEYS, run_together(spark, merges)))
     return _write_beside(spark, merged, graph_dir, output_dir)
 
 
@@ -120,6 +110,25 @@ def rollback_stale_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_without_forks(spark, data_dir, new_folder(spark, "cleaned"))
 
 
+def _merged(stored: DataFrame, arriving: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key. If few keys repeat, as after an earlier merge, only those are shuffled."""
+    rows = stored.selectExpr("*", "'stored' as origin")
+    rows = rows.union(arriving.selectExpr(*stored.columns, "'new'"))
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        values = F.struct(F.expr("origin = 'new'"), *stored.drop(*keys).columns)
+        origin = "if(every(origin = 'new'), 'new', if(some(origin = 'new'), 'both', 'stored'))"
+        won = rivals.groupBy(*keys).agg(F.min(values).alias("won"), F.expr(f"{origin} as origin"))
+        return won.select("*", "won.*").select(rows.columns)
+
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    repeated = snapshot(hashed.groupBy("key_hash").count().where("count > 1"), n_rows="count(*)")
+    if repeated.metrics["n_rows"] > joins.BROADCAST_ROWS:
+        return winners(rows)
+    alone, rivals = (counted_join(hashed, repeated, "key_hash", how) for how in ("anti", "semi"))
+    return alone.select(rows.columns).union(winners(rivals))
+
+
 def _write_beside(
     spark: SparkSession, tables: dict[str, DataFrame], graph_dir: str | None, output_dir: str
 ) -> dict[str, DataFrame]:

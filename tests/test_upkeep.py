@@ -6,6 +6,7 @@ import pytest
 
 from ledgerloom.analytics import extracts
 from ledgerloom.graph import wallets
+from ledgerloom.operators import joins
 from ledgerloom.plans import address_book, bulk_export, graph_upkeep
 from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.sources.tables import GRAPH_KEYS, read_table
@@ -40,9 +41,10 @@ def test_merge_graph_increment(spark, data_dir):
     assert_same_rows(graph_upkeep.merge_graph_increment(spark, data_dir), expected)
 
 
-def test_merging_the_same_blocks_again_changes_nothing(spark, awkward_dir, tmp_path):
+def test_merging_the_same_blocks_again_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     blocks = read_table(spark, awkward_dir, "parsed_blocks")
     once = graph_upkeep.write_merged_graph(blocks, awkward_dir, f"{tmp_path}/once")
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     twice = graph_upkeep.write_merged_graph(blocks, f"{tmp_path}/once", f"{tmp_path}/twice")
     for table in GRAPH_KEYS:
         assert once[table].columns == [*COLUMNS[table], "origin"]
