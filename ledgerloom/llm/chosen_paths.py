@@ -32,13 +32,15 @@ class PathSearch:
 
     `recall` is the least chance that a pair exactly at the threshold meets in some leaf, if it has
     to go down to `max_depth`. Nearly all pairs meet three levels down, where the defaults miss
-    fewer than one in a million.
+    fewer than one in a million. A leaf that stays larger than `leaf_size` is compared in tiles of
+    about `tile_side` by `tile_side` members.
     """
 
     threshold: float = 0.75
     shingle_words: int = 5
     recall: float = 0.999
     leaf_size: int = 256
+    tile_side: int = 2048
     max_depth: int = 9
     seed: int = 0
 
@@ -79,12 +81,12 @@ class Leaves:
 def grow_trees(sketches: DataFrame, search: PathSearch) -> Leaves:
     """The leaves that hold several sets, given a scratch table of the sketches of distinct sets."""
     roots = arrays.odd_constants(search.n_trees(), search.seed + 1).view(np.int64).tolist()
-    frontier = sketches.select("doc_id", "minwise", F.lit(roots).alias("nodes"))
+    frontier = sketches.select("doc_id", "minwise", "signs", F.lit(roots).alias("nodes"))
     is_large, leaves = f"size > {search.leaf_size}", []
 
     for depth in count(LEVELS_PER_SHUFFLE, LEVELS_PER_SHUFFLE):
         descend = partial(_descend, threshold=search.threshold)
-        members = snapshot(map_batches(frontier, descend, "node long, doc_id long"))
+        members = snapshot(map_batches(frontier, descend, "node long, doc_id long, signs long"))
         shared = snapshot(_in_company(members.rows), members, n_large=f"count_if({is_large})")
         if depth == LEVELS_PER_SHUFFLE:
             accompanied = shared.rows.select("doc_id").distinct()
@@ -95,14 +97,14 @@ def grow_trees(sketches: DataFrame, search: PathSearch) -> Leaves:
 
         large = shared.rows.where(is_large)
         is_sparse = F.col("similarity") < _DENSE * search.threshold
-        sparse = _mean_similarities(large, sketches).where(is_sparse).select("node")
+        sparse = _mean_similarities(large).where(is_sparse).select("node")
         sparse = snapshot(sparse, n_rows="count(*)")
         leaves.append(counted_join(shared.rows, sparse, "node", "anti"))
         if not sparse.metrics["n_rows"]:
             break
         going_on = counted_join(large, sparse, "node", "semi").groupBy("doc_id")
         frontier = going_on.agg(F.collect_set("node").alias("nodes")).join(
-            sketches.select("doc_id", "minwise"), "doc_id"
+            sketches.select("doc_id", "minwise", "signs"), "doc_id"
         )
 
     members = reduce(DataFrame.unionByName, leaves).select("leaf", "size", "doc_id").distinct()
@@ -119,7 +121,8 @@ def _descend(batch: pa.RecordBatch, threshold: float) -> Columns:
         branch = arrays.ranges(1, n_selected).view(np.uint64)
         choices = arrays.mix(np.repeat(nodes, n_selected) + branch)
         nodes = arrays.mix(choices ^ tokens[rows, choices % shingles.N_MINWISE])
-    return {"node": nodes.view(np.int64), "doc_id": batch["doc_id"].take(rows)}
+    carried = {name: batch[name].take(rows) for name in ("doc_id", "signs")}
+    return {"node": nodes.view(np.int64), **carried}
 
 
 def _in_company(members: DataFrame) -> DataFrame:
@@ -131,12 +134,11 @@ def _in_company(members: DataFrame) -> DataFrame:
     return lookup_join(members, nodes.where("size > 1"), "node")
 
 
-def _mean_similarities(members: DataFrame, sketches: DataFrame) -> DataFrame:
+def _mean_similarities(members: DataFrame) -> DataFrame:
     """Estimate the mean similarity within each node from sums, without forming any pair.
 
     Two sets agree in a sign with chance (1 + similarity) / 2, so the squared mean of a sign that
     is counted as -1 or 1 is the mean similarity of all pairs.
     """
     squares = " + ".join(f"pow(2 * sum(getbit(signs, {n})) / count(*) - 1, 2)" for n in range(64))
-    signed = lookup_join(members, sketches.select("doc_id", "signs"), "doc_id")
-    return signed.groupBy("node").agg(F.expr(f"({squares}) / 64 as similarity"))
+    return members.groupBy("node").agg(F.expr(f"({squares}) / 64 as similarity"))

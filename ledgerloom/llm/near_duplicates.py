@@ -121,8 +121,8 @@ def _mixed_tiles(leaves: Leaves, classes: Snapshot, search: PathSearch) -> DataF
     shares = members.groupBy("leaf", "component_id").agg(F.count("*").alias("n"))
     grids = shares.groupBy("leaf").agg(
         F.expr("max(struct(n, component_id)).component_id as largest"),
-        F.expr(f"ceil((sum(n) - max(n)) / {search.leaf_size}) as n_rows"),
-        F.expr(f"ceil(sum(n) / {search.leaf_size}) as n_columns"),
+        F.expr(f"ceil((sum(n) - max(n)) / {search.tile_side}) as n_rows"),
+        F.expr(f"ceil(sum(n) / {search.tile_side}) as n_columns"),
     )
     row, column = (f"pmod(xxhash64(doc_id), {n})" for n in ("n_rows", "n_columns"))
     down = f"transform(sequence(0L, n_rows - 1), r -> xxhash64(leaf, r, {column}))"

@@ -60,7 +60,7 @@ def test_groups_far_larger_than_a_leaf(spark, monkeypatch):
     copies = [(5000 + n, prose("copied", 50)) for n in range(300)]
     templated = [(6000 + n, f"{prose('footer', 60)} {prose(n, n % 50)}") for n in range(200)]
     rows = variants(0, 300, 150, 7) + variants(1000, 200, 600, 2) + copies + templated
-    found = near_duplicate_classes(documents(spark, rows), PathSearch(leaf_size=16))
+    found = near_duplicate_classes(documents(spark, rows), PathSearch(leaf_size=16, tile_side=16))
     assert_same_rows(found, all_pairs_classes(rows))
 
 
