@@ -122,7 +122,7 @@ LOOKALIKES = [
     "The Apache web server is now at version 2.0.",
     "The park is open to the general public, and the gnu is under the tree.",
     "All seats are reserved, and all people have rights.",
-    "The driver was released under the terms of a deal and kept his license.",
+    "The pilot was released under the terms of a deal and kept the license.",
     "This work is part of a creative project on the commons.",
     "Mozilla released a public test of its software for BSD.",
     "The domain is available to the public free of charge.",

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,21 +82,22 @@ def _count(texts: pa.Array) -> Columns:
     _, distinct_lines = np.unique(_within(lines.hashes[has_word], line_rows), return_index=True)
     n_lines = np.bincount(line_rows, minlength=len(texts))
 
-    cells = np.repeat(np.arange(len(texts)) << 8, np.diff(words.text_offsets)) | words.data
-    byte_counts = np.bincount(cells, minlength=len(texts) << 8).reshape(-1, 256)
-    n_spaces = byte_counts[:, list(b" \t\n\v\f\r")].sum(axis=1) - 1
+    def count_bytes(is_counted: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(is_counted), words.text_offsets))
+
+    data, word_bytes = words.data, arrays.run_sums(words.ends - words.starts, words.offsets)
     is_echo = (words.hashes == np.roll(words.hashes, 1)) & (words.positions > 0)
     return {
         "n_words": words.counts,
-        "word_chars": pc.utf8_length(texts).to_numpy() - n_spaces,
-        "n_symbols": byte_counts[:, list(SYMBOLS)].sum(axis=1),
+        "word_chars": word_bytes - count_bytes(text.continues_a_character(data)),
+        "n_symbols": sum(count_bytes(data == symbol) for symbol in SYMBOLS),
         "n_dup_lines": n_lines - np.bincount(line_rows[distinct_lines], minlength=len(texts)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": n_lines,
-        "n_capitals": byte_counts[:, ord("A") : ord("Z") + 1].sum(axis=1),
-        "n_digits": byte_counts[:, ord("0") : ord("9") + 1].sum(axis=1),
-        "n_exclamations": byte_counts[:, ord("!")],
-        "n_stops": byte_counts[:, ord(".")],
+        "n_capitals": count_bytes(text.in_range(data, "A", "Z")),
+        "n_digits": count_bytes(text.in_range(data, "0", "9")),
+        "n_exclamations": count_bytes(data == ord("!")),
+        "n_stops": count_bytes(data == ord(".")),
         "n_echoes": arrays.run_sums(is_echo, words.offsets),
     }
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.backoff import score_against_the_rest
-from ledgerloom.llm.corpus import is_held_out, read_corpus_table
+from ledgerloom.llm.corpus import is_held_out, read_corpus_table, training_labels
 from ledgerloom.llm.decontamination import flag_contaminated
 from ledgerloom.llm.licences import fit_licence_model, scan_licences
 from ledgerloom.llm.near_duplicates import near_duplicate_classes
@@ -31,11 +31,6 @@ SITE_POLICY = [
 ]
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that models may learn from. A fifth is held out to measure them."""
-    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-
-
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a trigram model of all the other documents predicts each document."""
     return score_against_the_rest(read_corpus_table(spark, data_dir, "documents"))

@@ -78,7 +78,7 @@ class Spans:
 
     def characters_before(self, byte_places: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Turn places in `data` into offsets in code points within the texts `rows`."""
-        trailing = np.flatnonzero(self.data & 0xC0 == 0x80)
+        trailing = np.flatnonzero(continues_a_character(self.data))
         origins = self.text_offsets[rows]
         extra = np.searchsorted(trailing, byte_places) - np.searchsorted(trailing, origins)
         return byte_places - origins - extra
@@ -89,6 +89,11 @@ def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)
 
 
+def continues_a_character(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 are not the first of their code point."""
+    return data & 0xC0 == 0x80
+
+
 def words(texts: pa.Array) -> Spans:
     """Runs of anything but ASCII white space, exactly as written."""
     data, offsets = _terminated(texts)

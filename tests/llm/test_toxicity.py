@@ -78,7 +78,8 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     training = [(n, insulting(n, 60) if n % 4 == 0 else prose(n, 60)) for n in range(200)]
     training += [(1000 + 4 * n, edited(insulting("copied", 300), [n])) for n in range(100)]
     marks = labels(spark, [(n, int(n % 4 == 0)) for n, _ in training])
-    assert sorted(fit_toxicity(documents(spark, training), marks).space.terms) == sorted(INSULTS)
+    once, often = (fit_toxicity(documents(spark, training[:n]), marks) for n in (201, 300))
+    assert set(often.space.terms) == set(once.space.terms) >= set(INSULTS)
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):

@@ -6,11 +6,12 @@ import re
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm.queries import SITE_POLICY, url_verdicts
+from ledgerloom.llm.__main__ import main
+from ledgerloom.llm.queries import SITE_POLICY
 from ledgerloom.llm.url_filter import index_rules, judge_urls, pattern_rules, rule_table, site_rules
 from ledgerloom.operators import joins
 from tests.llm.support import table
-from tests.support.tables import assert_same_rows, collect, rows_of
+from tests.support.tables import assert_same_rows, rows_of
 
 
 def pages(spark, rows):
@@ -86,8 +87,9 @@ def test_empty_tables(spark):
     assert_same_rows(unruled, [(1, "x", "", "block", None, None)])
 
 
-def test_the_sample_pages(spark, sample_dir):
-    found = {row["page_id"]: row for row in collect(url_verdicts(spark, sample_dir))}
+def test_the_sample_pages_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["url_verdicts", sample_dir, f"{tmp_path}/verdicts.parquet"], spark)
+    found = {row["page_id"]: row for row in rows_of(tmp_path, "verdicts")}
     for page in rows_of(sample_dir, "pages"):
         host, path, rule, verdict = by_policy(page["url"])
         if not rule and re.search("casino|adult|pills|bets|spam|ads-", host):
