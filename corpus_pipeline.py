@@ -9,11 +9,11 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
+from ledgerloom.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table, training_labels
 from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.near_duplicates import drop_near_duplicates
 from ledgerloom.llm.packing import Packing, pack_pieces
-from ledgerloom.llm.queries import PACKING_VOCABULARY, training_labels
+from ledgerloom.llm.queries import PACKING_VOCABULARY
 from ledgerloom.llm.secret_examples import starter_findings
 from ledgerloom.llm.secret_scan import fit_secret_model, redact_secrets
 from ledgerloom.llm.tokens import vocabulary_path
