@@ -40,7 +40,7 @@ class PathSearch:
     shingle_words: int = 5
     recall: float = 0.999
     leaf_size: int = 256
-    tile_side: int = 2048
+    tile_side: int = 512
     max_depth: int = 9
     seed: int = 0
 
