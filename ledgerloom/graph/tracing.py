@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.graph.payments import payment_ends
-from ledgerloom.operators.joins import lookup_join, skew_join
+from ledgerloom.operators.joins import counted_join, lookup_join, skew_join
 from ledgerloom.sources.stored_graph import OUTPOINT, OUTPUT_KEY, StoredGraph, as_outpoint
 from ledgerloom.sources.watchlist import watched_addresses, watched_cases
 from ledgerloom.storage.workspace import materialize, snapshot
@@ -23,21 +23,21 @@ def shortest_hops(
 
     A hop goes through a transaction, which passes on only the least of its payers.
     """
-    reached = frontier = cases.selectExpr("*", "0 as hops", "string(null) as via")
+    level = snapshot(cases.selectExpr("*", "0 as hops", "string(null) as via"), n_rows="count(*)")
+    reached, payers = level.rows, payers.withColumnRenamed("src", "address")
     for hops in range(1, max_hops + 1):
-        paying = lookup_join(payers, frontier.selectExpr("case_name", "address as src"), "src")
-        entered = paying.groupBy("case_name", "txid").agg(F.min("src").alias("src"))
+        paying = counted_join(payers, level, "address")
+        entered = paying.groupBy("case_name", "txid").agg(F.min("address").alias("src"))
         found = (
             lookup_join(payees, entered, "txid")
             .groupBy("case_name", F.col("dst").alias("address"))
             .agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
             .join(reached, ["case_name", "address"], "anti")
         )
-        level = snapshot(found, n_found="count(*)")
-        if not level.metrics["n_found"]:
+        level = snapshot(found, n_rows="count(*)")
+        if not level.metrics["n_rows"]:
             break
-        frontier = level.rows
-        reached = reached.unionByName(frontier)
+        reached = reached.unionByName(level.rows)
     return reached
 
 

@@ -70,7 +70,7 @@ def test_extract_blocks(spark, data_dir):
     lines = [raw.hex().encode() for *_, raw in records(data_dir)]
     expected = [("block", sha256(line).hexdigest(), len(line)) for line in lines]
     expected += [("error", path, None) for path, status, _ in framed(data_dir) if status != "ok"]
-    assert_same_rows(extraction.extract_blocks(spark, data_dir), expected)
+    assert_same_rows(extraction.extract_blocks(spark, data_dir, shards=7), expected)
 
 
 def test_read_hex_blocks(spark, data_dir):
