@@ -11,6 +11,9 @@ from ledgerloom.llm import arrays
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+# How many bytes a code point has in UTF-8, by its first byte.
+_CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
+
 # Unicode blocks of spaces, punctuation and signs: Latin-1, general and CJK punctuation, and emoji.
 _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{FEFF}\x{1F000}-\x{1FAFF}]"
 
@@ -70,6 +73,16 @@ class Spans:
             grams += self.hashes
         return grams if n == 1 else arrays.mix(grams)
 
+    def beginnings(self, n: int) -> tuple["Spans", np.ndarray]:
+        """The first `n` code points of each piece that has so many, and which pieces those are."""
+        pieces = np.flatnonzero(self.ends - self.starts >= n)
+        ends = self.starts[pieces]
+        for _ in range(n):
+            ends = ends + _CHARACTER_BYTES[self.data.take(ends, mode="clip")]
+        fits = ends <= self.ends[pieces]
+        pieces = pieces[fits]
+        return Spans(self.data, self.text_offsets, self.starts[pieces], ends[fits]), pieces
+
     def strings(self) -> pa.Array:
         """The pieces themselves."""
         bounds = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel()])

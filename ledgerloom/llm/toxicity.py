@@ -3,7 +3,9 @@
 Abuse is a few words in a long text, so a cosine over all words would find the same topic and not
 the same tone. The vector space therefore has a dimension for each word that the labels single out
 (Yang and Pedersen, 1997) and one for all other words together. A vector's direction then says which
-such words a text has, and how densely.
+such words a text has, and how densely. Stems are terms too, so that a few examples teach all forms
+of an insult. A stem is a word's first letters, which needs no knowledge of its language (McNamee,
+Nicholas and Mayfield, 2009).
 
 The examples are a bounded sample, indexed once and sent to the executors. Scoring shuffles nothing.
 """
@@ -15,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,14 @@ SCORES = (
 
 N_SHOWN_NEIGHBOURS = 3
 
+# A stem is shown like `idiot*`.
+STEM_LETTERS = 5
+STEM_MARK = "*"
+
+# A term must occur in so many toxic examples. Each of them counts for so many of its forms at most.
+_FEWEST_EXAMPLES = 3
+_MOST_FORMS = 3
+
 # Other words weigh half of what a word in every document would, so that sparse abuse still shows.
 _OTHER_WORDS_WEIGHT = 0.5
 
@@ -43,18 +54,26 @@ _MAJORITY = Calibration(slope=8.0, intercept=-4.0)
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The selected terms in order of their hashes. The last column is for all other words."""
+    """The selected terms in order of their hashes. The last column is for all other words.
+
+    A stem's hash is the complement of that of the word with the same letters.
+    """
 
     terms: list[str]
     hashes: np.ndarray
     idf: np.ndarray
 
     def counts(self, texts: pa.Array) -> SparseRows:
+        """A word counts for itself and its stem where they are selected, else as any other."""
         words = text.terms(texts)
-        columns = np.full(len(words), len(self.terms))
-        selected, places = arrays.find(words.hashes, self.hashes)
-        columns[selected] = places
-        return SparseRows.of_counts(words.rows, columns, len(texts))
+        stems, stemmed = words.beginnings(STEM_LETTERS)
+        by_word, word_columns = arrays.find(words.hashes, self.hashes)
+        by_stem, stem_columns = arrays.find(~stems.hashes, self.hashes)
+        selected = np.append(by_word, stemmed[by_stem])
+        others = np.delete(words.rows, selected)
+        rows = np.append(words.rows[selected], others)
+        columns = [word_columns, stem_columns, np.full(len(others), len(self.terms))]
+        return SparseRows.of_counts(rows, np.concatenate(columns), len(texts))
 
     def vectors(self, texts: pa.Array) -> SparseRows:
         """Unit vectors of the square root of each count, times its inverse document frequency."""
@@ -161,20 +180,28 @@ def _independent(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(later), "doc_id", "anti")
 
 
-def _telling_terms(sample: Snapshot, max_terms: int) -> list[str]:
-    """Words that occur mostly in toxic examples, by a G-test that allows for testing so many."""
+def _count_terms(batch: pa.RecordBatch) -> Columns:
+    """For each word and stem, its toxic examples and its forms in the examples of each kind."""
+    words = text.terms(batch["text"])
+    coded = words.strings().dictionary_encode()
+    forms = SparseRows.of_counts(words.rows, coded.indices.to_numpy(), batch.num_rows)
+    marked = pc.utf8_replace_slice(coded.dictionary, STEM_LETTERS, len(words.data), STEM_MARK)
+    stems = marked.dictionary_encode()
+    has_stem = pc.utf8_length(coded.dictionary).to_numpy()[forms.columns] >= STEM_LETTERS
+    stem_columns = len(coded.dictionary) + stems.indices.to_numpy()[forms.columns[has_stem]]
+    rows = np.append(forms.rows(), forms.rows()[has_stem])
+    present = SparseRows.of_counts(rows, np.append(forms.columns, stem_columns), batch.num_rows)
 
-    def count_terms(batch: pa.RecordBatch) -> Columns:
-        words = text.terms(batch["text"])
-        coded = words.strings().dictionary_encode()
-        present = SparseRows.of_counts(words.rows, coded.indices.to_numpy(), batch.num_rows)
-        in_toxic = batch["label"].to_numpy()[present.rows()] == 1
-        return {
-            "term": coded.dictionary,
-            "toxic": np.bincount(present.columns[in_toxic], minlength=len(coded.dictionary)),
-            "clean": np.bincount(present.columns[~in_toxic], minlength=len(coded.dictionary)),
-        }
+    terms = pa.concat_arrays([coded.dictionary, stems.dictionary])
+    in_toxic = batch["label"].to_numpy()[present.rows()] == 1
+    n_forms = np.minimum(present.values, _MOST_FORMS)
+    weights = {"examples": in_toxic, "toxic": n_forms * in_toxic, "clean": n_forms * ~in_toxic}
+    sums = {name: np.bincount(present.columns, each, len(terms)) for name, each in weights.items()}
+    return {"term": terms, **{name: values.astype(np.int64) for name, values in sums.items()}}
 
+
+def _telling_terms(sample: Snapshot, max_terms: int) -> list[str]:
+    """Terms that occur mostly in toxic examples, by a G-test that allows for testing so many."""
     n_all, n_toxic = sample.metrics["n_all"], sample.metrics["n_toxic"]
     if not 0 < n_toxic < n_all:
         return []
@@ -183,12 +210,12 @@ def _telling_terms(sample: Snapshot, max_terms: int) -> list[str]:
         2 * F.col(kind) * F.log(F.greatest(kind, F.lit(1)) / F.expr("toxic + clean") / share)
         for kind, share in shares.items()
     )
-    # Each toxic example is the only one to hold some words. That is no evidence.
-    is_telling = F.expr(f"toxic > greatest(1, clean, (toxic + clean) * {shares['toxic']})")
+    is_telling = F.expr(f"toxic > greatest(clean, (toxic + clean) * {shares['toxic']})")
     best = (
-        map_batches(sample.rows, count_terms, "term string, toxic long, clean long")
+        map_batches(sample.rows, _count_terms, "term string, examples long, toxic long, clean long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*(F.sum(name).alias(name) for name in ("examples", "toxic", "clean")))
+        .where(f"examples >= {_FEWEST_EXAMPLES}")
         .where(is_telling & (surprise >= 2 * math.log(n_all)))
         .orderBy(surprise.desc(), "term")
         .limit(max_terms)
@@ -198,6 +225,7 @@ def _telling_terms(sample: Snapshot, max_terms: int) -> list[str]:
 
 def _term_space(terms: list[str], docs: DataFrame) -> TermSpace:
     hashes = text.terms(pa.array(terms, pa.string())).hashes
+    hashes = np.where([term.endswith(STEM_MARK) for term in terms], ~hashes, hashes)
     order = np.argsort(hashes)
     space = TermSpace([terms[n] for n in order], hashes[order], np.ones(len(terms) + 1))
 

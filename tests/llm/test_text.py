@@ -28,6 +28,16 @@ def test_words_and_their_ngrams_hash_alike_exactly_if_they_are_equal(texts):
         assert len(set(grams)) == len(set(hashes)) == len(set(zip(grams, hashes)))
 
 
+@settings(deadline=None)
+@given(TEXTS, st.integers(1, 6))
+def test_beginnings_are_cut_by_code_points(texts, n):
+    words = text.words(pa.array(texts, pa.string()))
+    beginnings, pieces = words.beginnings(n)
+    listed = enumerate(words.strings().to_pylist())
+    expected = [(piece, word[:n]) for piece, word in listed if len(word) >= n]
+    assert list(zip(pieces.tolist(), beginnings.strings().to_pylist())) == expected
+
+
 def test_terms_ignore_case_and_punctuation_and_keep_their_places():
     original = "“İÉté”—it's 4.0, ok"
     words = text.terms(pa.array(["first", original]))

@@ -82,6 +82,24 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     assert set(often.space.terms) == set(once.space.terms) >= set(INSULTS)
 
 
+def test_forms_of_an_insult_that_no_example_holds_are_known_by_their_stem(spark):
+    def inflecting(seed):
+        return " ".join([prose(seed, 60), *(f"grüñk{seed}x{form}" for form in range(3))])
+
+    training = [(n, inflecting(n) if n % 8 == 0 else prose(n, 60)) for n in range(200)]
+    marks = labels(spark, [(n, int(n % 8 == 0)) for n in range(200)])
+    model = fit_toxicity(documents(spark, training), marks)
+    unseen = [(1, inflecting("new")), (2, f"{prose('mild', 60)} grüñ grüñe grunk")]
+    found = by_id(score_toxicity(documents(spark, unseen), model))
+    assert (found[1]["predicted"], found[1]["terms"][0]) == (1, "grüñk*")
+    assert found[2]["predicted"] == 0
+
+
+def test_examples_without_words_teach_no_term(spark):
+    docs = documents(spark, [(1, None), (2, "?!")])
+    assert fit_toxicity(docs, labels(spark, [(1, 0), (2, 1)])).space.terms == []
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     docs, nothing = documents(spark, [(1, "a b"), (2, None)]), documents(spark, [])
     for examples, marks in [(nothing, []), (docs, [(1, 0), (2, 0)])]:
