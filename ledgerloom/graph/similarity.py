@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.payments import links
+from ledgerloom.graph.payments import payment_ends
 from ledgerloom.operators.joins import skew_join, tiled_join
 from ledgerloom.operators.ordered import running_totals
-from ledgerloom.sources.stored_graph import StoredGraph
+from ledgerloom.sources.stored_graph import TXID, StoredGraph
 from ledgerloom.storage.workspace import materialize
 
 FEWEST_PAYEES = 8
 
 
-def similar_payers(address_links: DataFrame, fewest_payees: int = FEWEST_PAYEES) -> DataFrame:
+def similar_payers(
+    paying: DataFrame, paid: DataFrame, fewest_payees: int = FEWEST_PAYEES
+) -> DataFrame:
     """All pairs of payers that share at least half of their joint payees, with exact figures.
 
-    The two sides of a wide transaction are twins. So of payers with the same payees only one is
-    compared, payees with the same payers are counted as one with a weight, and pairs of addresses
-    are formed last.
+    `paying` and `paid` are the two tables of `payment_ends`. The two sides of a wide transaction
+    are twins. So of payers in the same transactions only one is linked to its payees, of those with
+    the same payees only one is compared, payees with the same payers are counted as one with a
+    weight, and pairs of addresses are formed last.
     """
-    address_links = materialize(address_links)
+    stand_ins = materialize(_stand_ins(paying, paid))
+    standing = materialize(skew_join(paying, stand_ins.where("address = src"), "src", "semi"))
+    payments = tiled_join(standing, paid, TXID).where("src != dst")
+    address_links = materialize(payments.select("src", "dst").distinct())
     twins = materialize(_twins(address_links, "src", "dst").where(f"size >= {fewest_payees}"))
     leaders = twins.where("src = leader").select("src", "size")
     led = materialize(skew_join(address_links, leaders, "src"))
@@ -36,11 +42,10 @@ def similar_payers(address_links: DataFrame, fewest_payees: int = FEWEST_PAYEES)
         .agg(F.sum("weight").alias("shared"))
         .where("3 * shared >= sizes")
     )
-    with_twins = twins.where("src = leader and n_twins > 1")
-    pairs = pairs.union(with_twins.selectExpr("src", "src", "2 * size", "size"))
+    pairs = pairs.union(leaders.selectExpr("src", "src", "2 * size", "size"))
+    followers = materialize(skew_join(stand_ins, twins, "src").select("leader", "address"))
     for side, name in (("small", "a"), ("large", "b")):
-        followers = twins.selectExpr(f"leader as {side}", f"src as {name}")
-        pairs = tiled_join(materialize(pairs), followers, [side])
+        pairs = tiled_join(materialize(pairs), followers.toDF(side, name), [side])
     return pairs.where("small != large or a < b").selectExpr(
         "least(a, b) as address_a",
         "greatest(a, b) as address_b",
@@ -51,7 +56,19 @@ def similar_payers(address_links: DataFrame, fewest_payees: int = FEWEST_PAYEES)
 
 def similar_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of addresses with eight or more payees each and a Jaccard similarity of 0.5 or more."""
-    return similar_payers(links(StoredGraph(spark, data_dir)))
+    return similar_payers(*payment_ends(StoredGraph(spark, data_dir)))
+
+
+def _stand_ins(paying: DataFrame, paid: DataFrame) -> DataFrame:
+    """Each paying `address`, with the least `src` that pays in exactly the same transactions.
+
+    An address is not its own payee, so one that gets something back stands only for itself.
+    """
+    repaid = paying.join(paid.selectExpr("txid", "dst as src"), ["txid", "src"], "semi")
+    traits = paying.selectExpr("src", "struct(txid, '' as own) as trait").union(
+        repaid.selectExpr("src", "struct(txid, src as own)")
+    )
+    return _twins(traits, "src", "trait").selectExpr("src as address", "leader as src")
 
 
 def _twins(pairs: DataFrame, own: str, other: str) -> DataFrame:

@@ -106,3 +106,11 @@ def test_the_payers_of_a_wide_transaction_are_compared_once(chain):
     widen(chain, 800)
     pairs = chain.report("similar_addresses").groupBy("shared", "similarity").count()
     assert_same_rows(pairs, [(800, 1.0, 800 * 799 // 2)])
+
+
+def test_similar_payers_of_very_many_payees_are_not_each_linked_to_them(chain):
+    coins = chain.tx([], *((f"payer{n}", 100) for n in range(1000)))
+    chain.tx(coins, ("payer0", 1), *((f"payee{n}", 1) for n in range(60_000)))
+    pairs = chain.report("similar_addresses").groupBy("shared", "similarity").count()
+    # The payer that gets change is a payee of all the others, but not of itself.
+    assert_same_rows(pairs, [(60_001, 1.0, 999 * 998 // 2), (60_000, 60_000 / 60_001, 999)])
