@@ -142,7 +142,11 @@ class QuickRespends(StreamJob):
         satoshi bigint, delay_seconds bigint"""
 
     def changes(self, blocks: DataFrame) -> DataFrame:
-        """A join of the stream with itself, so that either side may arrive first."""
+        """A join of the stream with itself, so that either side may arrive first.
+
+        Its key includes a period of two days, which divides the rival spends of one output between
+        tasks. An output waits in both periods that its spends can fall in.
+        """
 
         def inputs_of(tx: Column) -> Column:
             return F.transform(
@@ -167,9 +171,15 @@ class QuickRespends(StreamJob):
         spending = F.filter("txs", lambda tx: ~is_coinbase(tx["inputs"]))
         spends = once_per_block(F.transform(spending, inputs_of))
         outputs = once_per_block(F.transform("txs", outputs_of))
+        earliest = F.floor((F.col("made_at") - DAY) / (2 * DAY))
+        waiting = outputs.toDF("created_block", "made_at", *OUTPOINT, "satoshi").withColumn(
+            "period", F.explode(F.array(earliest, earliest + 1))
+        )
         matches = (
             spends.toDF("spend_block", "spent_at", *OUTPOINT, "txid")
-            .join(outputs.toDF("created_block", "made_at", *OUTPOINT, "satoshi"), OUTPOINT)
+            .withColumn("period", F.floor(F.col("spent_at") / (2 * DAY)))
+            .join(waiting, [*OUTPOINT, "period"])
+            .drop("period")
             .selectExpr("* except (spent_at, made_at)", "spent_at - made_at as delay_seconds")
             .where(F.abs("delay_seconds") <= DAY)
         )
