@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.binary import hex_text
 from ledgerloom.operators.decode import decode_blocks
 from ledgerloom.operators.flatten import transaction_rows
 from ledgerloom.sources.block_files import frame_files
@@ -22,9 +24,20 @@ def spread_records(files: DataFrame) -> DataFrame:
 
 
 def spread_lines(shards: DataFrame) -> DataFrame:
-    """The lines of shards, shuffled only if a large shard would hold up its task."""
+    """The lines of shards, shuffled only if a large shard would hold up its task.
+
+    A line of lower-case hex travels as bytes, at half its size. Any other travels as it is.
+    """
     lines = unpack_shards(shards)
-    return lines.hint("rebalance", "file_path", "line_no") if _uneven(shards) else lines
+    if not _uneven(shards):
+        return lines
+    packed = (
+        lines.withColumn("bytes", F.unhex("line_text"))
+        .withColumn("line_text", F.nullif(F.col("line_text"), hex_text("bytes")))
+        .withColumn("bytes", F.when(F.col("line_text").isNull(), F.col("bytes")))
+    )
+    spread = packed.hint("rebalance", "file_path", "line_no")
+    return spread.withColumn("line_text", F.coalesce("line_text", hex_text("bytes"))).drop("bytes")
 
 
 def _uneven(files: DataFrame) -> bool:

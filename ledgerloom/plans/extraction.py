@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import hex_text
 from ledgerloom.sources.archive import restore_folder
-from ledgerloom.sources.block_files import audit_files, failed_files, frame_files
+from ledgerloom.sources.block_files import audit_files, count_records, frame_files
 from ledgerloom.sources.files import reading_many_files, scan_files
 from ledgerloom.sources.shards import SHARD_PREFIX, only_shards, unpack_shards
 from ledgerloom.sources.tables import read_table, table_path, write_table
 from ledgerloom.storage.folders import refuse_overlap
 from ledgerloom.storage.text_files import read_lines, write_lines
-from ledgerloom.storage.workspace import new_folder, run_together
+from ledgerloom.storage.workspace import new_folder, run_together, scratch_scope, snapshot
 
 DEFAULT_SHARDS = 1800
 
 
+@scratch_scope()
 def run_extraction(
     spark: SparkSession,
     input_dir: str,
@@ -25,17 +26,20 @@ def run_extraction(
 ) -> None:
     """Cut the files under `input_dir` into blocks and write these as evenly filled hex shards.
 
-    Failed files give no blocks and are listed in `error_dir`. The report comes from a second pass
-    that reads only the records' lengths.
+    Failed files give no blocks and are listed in `error_dir`. The report comes from a first pass
+    that reads only the records' lengths. If that finds fewer blocks than shards, each block is a
+    shard of its own, which takes neither a shuffle nor a task per shard.
     """
     refuse_overlap(spark, input_dir, output_dir, error_dir)
     files = scan_files(spark, input_dir)
-    blocks = frame_files(files).where("fault is null").select("payload")
-    lines = blocks.repartition(shards).select(hex_text("payload"))
-    failures = failed_files(files)
+    counted = snapshot(count_records(files), n_blocks="coalesce(sum(n_records), 0)")
+    blocks, lines_per_file = frame_files(files).where("fault is null").select("payload"), 1
+    if counted.metrics["n_blocks"] >= shards:
+        blocks, lines_per_file = blocks.repartition(shards), None
+    lines = blocks.select(hex_text("payload"))
     writes = [
-        lambda: write_lines(lines, output_dir, compression="gzip"),
-        lambda: write_failures(failures, error_dir),
+        lambda: write_lines(lines, output_dir, compression="gzip", lines_per_file=lines_per_file),
+        lambda: write_failures(counted.rows.where("reason is not null"), error_dir),
     ]
     with reading_many_files(spark):
         run_together(spark, writes)

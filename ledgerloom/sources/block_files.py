@@ -28,7 +28,7 @@ _RECORDS = pa.schema(
         "fault": pa.string(),
     }
 )
-_FAILURES = pa.schema({"file_path": pa.string(), "reason": pa.string()})
+_COUNTS = pa.schema({"file_path": pa.string(), "n_records": pa.int64(), "reason": pa.string()})
 _AUDIT = pa.schema(
     {
         "file_path": pa.string(),
@@ -58,9 +58,9 @@ def audit_files(files: DataFrame) -> DataFrame:
     return map_contents(files, _findings, _AUDIT, bulky="file_path")
 
 
-def failed_files(files: DataFrame) -> DataFrame:
-    """`file_path, reason` of the files that fail. Payloads are skipped and not read."""
-    return map_contents(files, _failure, _FAILURES, bulky="file_path")
+def count_records(files: DataFrame) -> DataFrame:
+    """`file_path, n_records` of every file, with a `reason` if it fails. No payload is read."""
+    return map_contents(files, _count, _COUNTS, bulky="file_path")
 
 
 def _records(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
@@ -81,9 +81,9 @@ def _findings(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
         yield path, "ok", blocks, end - PREFIX_BYTES * blocks, len(rest), bool(rest.any())
 
 
-def _failure(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
-    if fault := _frame(io.BufferedReader(file), file.size()).fault if file else UNREADABLE:
-        yield path, fault
+def _count(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
+    bounds, fault = _frame(io.BufferedReader(file), file.size()) if file else ([], UNREADABLE)
+    yield path, 0 if fault else len(bounds) - 1, fault
 
 
 def _read_and_frame(file: pa.NativeFile | None) -> tuple[bytes, _Framing]:

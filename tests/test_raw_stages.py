@@ -4,10 +4,20 @@ import gzip
 from collections import Counter, defaultdict
 from hashlib import sha256
 
-from ledgerloom.plans import chain_tables, extraction, graph_build, hex_blocks, summary_export
+import pytest
+
+from ledgerloom.plans import (
+    chain_tables,
+    decoded,
+    extraction,
+    graph_build,
+    hex_blocks,
+    summary_export,
+)
 from ledgerloom.plans.linearization import linearize_block_files
 from ledgerloom.plans.shard_graph import build_from_manifest
 from ledgerloom.sources import shards as shard_source
+from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming.block_store import stream_block_files
 from ledgerloom.streaming.shard_ingest import ingest_shards, repair_shards
 from tests.support import model, wire
@@ -73,6 +83,21 @@ def test_extract_blocks(spark, data_dir):
     assert_same_rows(extraction.extract_blocks(spark, data_dir, shards=7), expected)
 
 
+@pytest.mark.parametrize("shards, sizes", [(2, [2, 3]), (5, [1] * 5), (1800, [1] * 5)])
+def test_shards_are_evenly_filled_and_have_no_companions(spark, tmp_path, shards, sizes):
+    # Made-up payloads; extraction does not decode them.
+    payloads = [b"", b"\x01", b"\x01", b"\xab\xcd", b"\xff"]
+    node, output = tmp_path / "node", tmp_path / "output"
+    node.mkdir()
+    (node / "blk0.dat").write_bytes(b"".join(map(wire.record, payloads)))
+    extraction.run_extraction(spark, str(node), str(output), str(tmp_path / "errors"), shards)
+
+    files = [file for file in output.iterdir() if file.name != "_SUCCESS"]
+    lines = [gzip.decompress(file.read_bytes()).decode().splitlines() for file in files]
+    assert sorted(map(len, lines)) == sizes
+    assert sorted(sum(lines, [])) == [payload.hex() for payload in payloads]
+
+
 def test_read_hex_blocks(spark, data_dir):
     assert_same_rows(extraction.read_hex_blocks(spark, data_dir), shard_lines(data_dir))
 
@@ -286,6 +311,12 @@ def test_a_shard_too_large_to_hold_gives_the_same_lines(spark, awkward_dir, monk
     assert_same_rows(extraction.read_hex_blocks(spark, awkward_dir), shard_lines(awkward_dir))
 
 
+def test_lines_of_uneven_shards_come_through_their_shuffle_unchanged(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(decoded, "_uneven", lambda _: True)
+    shards = shard_source.only_shards(read_table(spark, data_dir, "shard_objects"))
+    assert_same_rows(decoded.spread_lines(shards), collect(shard_source.unpack_shards(shards)))
+
+
 def test_names_that_no_file_system_could_hold(spark, tmp_path):
     raw, time = wire.block_bytes(wire.genesis()), wire.utc(0)
     names = ["output", "output/a.gz", "output/a.gz/b._COPYING_", f"output/{'漢' * 300}\n.gz"]
