@@ -5,6 +5,14 @@ from itertools import permutations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# On a mounted disk, Hadoop puts a hidden checksum file beside each file unless a write has these
+# options. Those files double the cost of small ones, and go stale when another tool replaces a
+# shard. Other kinds of storage are not affected.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` objects for a path."""

@@ -4,18 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.labels import LABELS
 from ledgerloom.session import changed_settings
-from ledgerloom.storage.folders import is_empty_or_output
+from ledgerloom.storage.folders import NO_CHECKSUM_FILES, is_empty_or_output
 
 # Hashes and signatures hardly shrink, so deflating harder costs several times as much for little.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "zlib.compress.level": "BEST_SPEED"}
 
-# On a mounted disk, Hadoop would put a hidden checksum file beside each file. Those double the cost
-# of small files, and go stale when another tool replaces a shard. Other storage is not affected.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def write_lines(
     lines: DataFrame,
@@ -30,7 +23,7 @@ def write_lines(
     """
     if not is_empty_or_output(lines.sparkSession, folder):
         raise FileExistsError(f"{folder} is not the output of an earlier run, so it is left alone.")
-    writer = lines.write.mode("overwrite").options(**_WRITE_OPTIONS, **_NO_CHECKSUM_FILES)
+    writer = lines.write.mode("overwrite").options(**_WRITE_OPTIONS, **NO_CHECKSUM_FILES)
     if lines_per_file:
         writer = writer.option("maxRecordsPerFile", lines_per_file)
     writer.partitionBy(*partition_by).text(folder, compression=compression, lineSep="\n")
@@ -39,7 +32,7 @@ def write_lines(
 def replace_subfolders(lines: DataFrame, folder: str, *partition_by: str) -> None:
     """Like `write_lines`, but only the subfolders that get a line are replaced."""
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**_NO_CHECKSUM_FILES).partitionBy(*partition_by).text(folder, lineSep="\n")
+    writer.options(**NO_CHECKSUM_FILES).partitionBy(*partition_by).text(folder, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, *folders: str) -> DataFrame:

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.storage import folders
 
+# Parquet's pages carry checksums of their own, which a reader ignores by default.
+_VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 _scoped_discards: ContextVar[list[Callable[[], object]]] = ContextVar("scoped_discards")
 
 
@@ -75,7 +78,7 @@ def snapshot(rows: DataFrame, replacing: Snapshot | None = None, **metrics: str)
     if metrics:
         measured = (F.expr(sql).alias(name) for name, sql in metrics.items())
         rows = rows.observe(observation, *measured)
-    rows.write.parquet(own_folder)
+    rows.write.options(**folders.NO_CHECKSUM_FILES).parquet(own_folder)
     if replacing:
         replacing.discard()
 
@@ -84,7 +87,7 @@ def snapshot(rows: DataFrame, replacing: Snapshot | None = None, **metrics: str)
         file_system.delete(path, True)
 
     _scoped_discards.get([]).append(discard)
-    written = spark.read.schema(rows.schema).parquet(own_folder)
+    written = spark.read.schema(rows.schema).options(**_VERIFY_PAGES).parquet(own_folder)
     return Snapshot(written, observation.get if metrics else {}, discard)
 
 

@@ -29,6 +29,19 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert kept.count() == 3
 
 
+def test_a_damaged_scratch_table_is_not_read(spark):
+    values = spark.range(1000, numPartitions=1).selectExpr("xxhash64(id) as value")
+    table = workspace.materialize(values)
+    file = local_path(table.inputFiles()[0])
+    assert not list(file.parent.glob(".*.crc"))
+    # The damage is made up for the test: one bit amid the values.
+    content = bytearray(file.read_bytes())
+    content[4000] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        table.selectExpr("bit_xor(value)").first()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
