@@ -17,7 +17,14 @@ from ledgerloom.streaming import address_watch, block_store, chain_monitor, coin
 from ledgerloom.streaming.feeds import follow_table
 from ledgerloom.streaming.job import Pace
 from tests.support import model, wire
-from tests.support.tables import assert_same_rows, collect, rows_of, run_sql, write_rows
+from tests.support.tables import (
+    assert_same_rows,
+    collect,
+    rows_of,
+    run_sql,
+    write_rows,
+    write_tables,
+)
 
 
 @dataclass
@@ -74,6 +81,20 @@ def expected_unspent(data_dir):
     return [key + value for key, value in unspent.items()]
 
 
+def test_respends_reach_exactly_a_day_either_way_wherever_a_period_ends(spark, tmp_path):
+    day, blocks = 86_400, []
+    for number, offset in enumerate([-1, 0, day - 1, day]):
+        made_at = 19_600 * day + offset
+        minting = wire.transaction([wire.tx_input()], [(number, b"")])
+        blocks.append(wire.block([minting], time=made_at))
+        for delay in (-day - 1, -day, day, day + 1):
+            rival = wire.transaction([wire.tx_input(minting["txid"], 0)], [(0, b"")])
+            blocks.append(wire.block([rival], time=made_at + delay))
+    found = coins.stream_quick_respends(spark, write_tables(tmp_path, parsed_blocks=blocks))
+    expected = [(number, delay) for number in range(4) for delay in (-day, day)]
+    assert_same_rows(found.select("satoshi", "delay_seconds"), expected)
+
+
 def test_update_unspent_outputs(spark, data_dir):
     assert_same_rows(coins.update_unspent_outputs(spark, data_dir), expected_unspent(data_dir))
 
