@@ -97,3 +97,14 @@ def find(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places = np.minimum(np.searchsorted(known, keys[likely]), len(known) - 1)
     found = known[places] == keys[likely]
     return likely[found], places[found]
+
+
+def united(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the classes of each `a` and `b`, where `leader` names each element's least classmate."""
+    leader = leader.copy()
+    while (apart := leader[a] != leader[b]).any():
+        a, b = leader[a[apart]], leader[b[apart]]
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(leader, further := leader[leader]):
+            leader = further
+    return leader

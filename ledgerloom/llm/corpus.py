@@ -46,7 +46,7 @@ class Shared:
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan `documents`, `labels`, `benchmark` or `pages` of a data folder."""
+    """Scan `documents`, `labels`, `benchmark`, `pages` or `embeddings` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -1,22 +1,30 @@
 """Each operator with its production settings, over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.backoff import score_against_the_rest
 from ledgerloom.llm.corpus import is_held_out, read_corpus_table, training_labels
 from ledgerloom.llm.decontamination import flag_contaminated
+from ledgerloom.llm.filter_audit import (
+    TEXT_FILTERS,
+    audit_filter_orders,
+    text_failures,
+    with_labels,
+)
 from ledgerloom.llm.licences import fit_licence_model, scan_licences
 from ledgerloom.llm.near_duplicates import near_duplicate_classes
 from ledgerloom.llm.packing import Packing, pack_pieces
 from ledgerloom.llm.quality import fit_quality_rules, judge_quality
 from ledgerloom.llm.secret_examples import starter_findings
 from ledgerloom.llm.secret_scan import fit_secret_model, scan_secrets
+from ledgerloom.llm.simhash import simhash_classes
 from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.llm.tokens import vocabulary_path
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerloom.llm.url_filter import judge_urls, rule_table, site_rules, standard_rules
-from ledgerloom.storage.workspace import new_folder
+from ledgerloom.llm.whitening import fit_whitening, identity_error, whiten
+from ledgerloom.storage.workspace import materialize, new_folder
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 TOKEN_FILE_VOCABULARY = "byte_bpe_50k.json"
@@ -101,3 +109,55 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(docs, folder, vocabulary_path(TOKEN_FILE_VOCABULARY))
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding on each of its eight main axes, with figures that vouch for the fit.
+
+    Entries are first put on a grid of integers far from zero, `floor(1024 c) + 100000`; one too
+    large for that counts as not finite. `deviation` is the exact squared distance from the mean,
+    times `n` squared, and null where that overflows a long.
+    """
+    on_grid = "c -> if(abs(double(c)) < 9e15, floor(1024 * double(c)) + 100000, null)"
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    points = materialize(embeddings.selectExpr("vec_id", f"transform(embedding, {on_grid}) as x"))
+    model = fit_whitening(points, "x")
+    whitened = whiten(points, model, "x", keep=["vec_id", "x"])
+
+    def doubles(values: list[float]) -> Column:
+        return F.lit(values).cast("array<double>")
+
+    n = F.lit(model.moments.n).cast("long")
+    sums = doubles(model.moments.sums.tolist()).try_cast("array<long>")
+    offsets = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(
+        offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d))
+    )
+    return (
+        whitened.select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(doubles(model.explained.tolist()), "place").alias("explained"),
+            F.lit(identity_error(whiten(points, model, "x", keep=[]))).alias("identity_error"),
+        )
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language, what five filters remove at each step of each of their 120 orders."""
+    failures = text_failures(read_corpus_table(spark, data_dir, "documents"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    labelled = with_labels(failures, labels, ["quality", "toxic"])
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filter_orders(labelled, TEXT_FILTERS, losses)
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of three-word shingles, and its class within three bits."""
+    classes = simhash_classes(read_corpus_table(spark, data_dir, "documents"))
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
