@@ -4,19 +4,21 @@ A document has an `Id`, a `Meta` with its label and graph, and its properties in
 adds `Source` and `Target`. Ends are named by computed ids, so nothing is joined or shuffled.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.addresses import input_signer
 from ledgerloom.functions.headers import difficulty
 from ledgerloom.functions.ids import dashed_id, hashed_edge_id, spent_edge_id
 from ledgerloom.functions.times import iso_text
 from ledgerloom.functions.transactions import lock_time_text
 from ledgerloom.labels import FREE_ID_LABELS, GRAPH_NAME
-from ledgerloom.operators.enrich import with_address, with_script_text, with_signer, with_totals
-from ledgerloom.operators.flatten import output_rows, spend_rows
+from ledgerloom.operators.enrich import with_address, with_script_text, with_totals
+from ledgerloom.operators.flatten import output_rows, spend_rows, transaction_rows
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,52 @@ def graph_documents(
     With origins there is also a column `file_path`. Elements that stem from the same row are made
     together, so each script is read only once.
     """
+    inputs, outputs = spend_rows(transactions), output_rows(transactions)
     levels = [
-        _block_level(headers, style),
-        _transaction_level(transactions, style),
-        _input_level(transactions, style),
-        _output_level(transactions, style),
+        (_with_block_fields(headers), _block_elements(style)),
+        (_with_transaction_fields(transactions), _transaction_elements(style)),
+        (_with_input_fields(inputs.withColumnRenamed("script", "unlock")), _input_elements(style)),
+        (_with_output_ids(_with_scripts_read(outputs)), _output_elements(style)),
     ]
-    return reduce(DataFrame.unionByName, levels)
+    rows = (_named(rows, style).selectExpr(f"inline({_array(each)})") for rows, each in levels)
+    return reduce(DataFrame.unionByName, rows).where("label is not null")
+
+
+def documents_in_place(
+    blocks: DataFrame, keep: Sequence[str], style: GraphFormat = GraphFormat()
+) -> DataFrame:
+    """Replace each nested block by its documents: the columns `keep`, `label` and `document`.
+
+    This takes one pass, and keeps the order and partitions of the blocks. A row that holds no block
+    stays as one row without a label.
+    """
+    transactions = transaction_rows(blocks, keep_empty=True)
+    transactions = _with_transaction_fields(_with_block_fields(transactions))
+    opens_block = "block_hash is not null and coalesce(tx_index, 0) = 0"
+    own = _concatenated(
+        {opens_block: _block_elements(style), "txid is not null": _transaction_elements(style)}
+    )
+    # Row n of a transaction has its input n and its output n, and row 0 also its own documents.
+    carried = sorted({*keep, "txid", *(["file_path"] if style.origin else [])})
+    zipped = _named(transactions, style).selectExpr(
+        *carried,
+        f"array({own}) as own",
+        "if(not is_coinbase, inputs, array()) as input",
+        "coalesce(outputs, array()) as output",
+    )
+    rows = zipped.selectExpr(*carried, "posexplode(arrays_zip(own, input, output))")
+    spent = "col.input.prev_txid", "col.input.prev_index", "coalesce(col.input.script, x'') unlock"
+    rows = rows.selectExpr(*carried, "col.own", *spent, "pos as output_index", "col.output.*")
+    rows = _with_output_ids(_with_input_fields(_with_scripts_read(rows)))
+    ends = _concatenated(
+        {
+            "prev_txid is not null": _input_elements(style),
+            "script is not null": _output_elements(style),
+        }
+    )
+    elements = f"posexplode_outer(concat(coalesce(own, array()), {ends}))"
+    found = _named(rows, style).selectExpr(*keep, elements)
+    return found.where("pos is null or col is not null").select(*keep, "col.label", "col.document")
 
 
 def without_free_ids(elements: DataFrame) -> DataFrame:
@@ -58,14 +99,17 @@ def without_free_ids(elements: DataFrame) -> DataFrame:
 # build that way than column by column.
 
 
-def _block_level(headers: DataFrame, style: GraphFormat) -> DataFrame:
-    rows = headers.withColumns(
+def _with_block_fields(headers: DataFrame) -> DataFrame:
+    return headers.withColumns(
         {
             "difficulty": difficulty(F.col("bits")),
             "time_text": iso_text("block_time"),
-            "edge_id": hashed_edge_id("PREVIOUS", "block_hash", "prev_block_hash"),
+            "previous_id": hashed_edge_id("PREVIOUS", "block_hash", "prev_block_hash"),
         }
     )
+
+
+def _block_elements(style: GraphFormat) -> list[str]:
     properties = {
         "PreviousBlockHash": "prev_block_hash",
         "Nonce": "nonce",
@@ -74,19 +118,21 @@ def _block_level(headers: DataFrame, style: GraphFormat) -> DataFrame:
         "Time": "time_text",
         "MerkleRoot": "merkle_root",
     }
-    elements = [_element(style, "block", "block_hash", properties)]
-    if style.previous_edges:
-        elements.append(_element(style, "PREVIOUS", "edge_id", {}, "block_hash", "prev_block_hash"))
-    return _rows(rows, style, elements)
+    block = _element(style, "block", "block_hash", properties)
+    previous = _element(style, "PREVIOUS", "previous_id", {}, "block_hash", "prev_block_hash")
+    return [block, previous] if style.previous_edges else [block]
 
 
-def _transaction_level(transactions: DataFrame, style: GraphFormat) -> DataFrame:
-    rows = with_totals(transactions).withColumns(
+def _with_transaction_fields(transactions: DataFrame) -> DataFrame:
+    return with_totals(transactions).withColumns(
         {
             "lock_time_text": lock_time_text(F.col("lock_time")),
-            "edge_id": dashed_id("block_hash", "tx_index"),
+            "mined_id": dashed_id("block_hash", "tx_index"),
         }
     )
+
+
+def _transaction_elements(style: GraphFormat) -> list[str]:
     properties = {
         "Version": "tx_version",
         "HasWitness": "has_witness",
@@ -99,47 +145,66 @@ def _transaction_level(transactions: DataFrame, style: GraphFormat) -> DataFrame
     script = {"ScriptLength": "coinbase_script_length", "Script": "coinbase_script"}
     coinbase = _element(style, "tx", "txid", properties | script)
     ordinary = _element(style, "tx", "txid", properties)
-    mined_in = _element(style, "MINED_IN", "edge_id", {}, "txid", "block_hash")
-    return _rows(rows, style, [f"if(is_coinbase, {coinbase}, {ordinary})", mined_in])
+    mined_in = _element(style, "MINED_IN", "mined_id", {}, "txid", "block_hash")
+    return [f"if(is_coinbase, {coinbase}, {ordinary})", mined_in]
+
 
+def _with_input_fields(inputs: DataFrame) -> DataFrame:
+    named_id = dashed_id("prev_txid", "prev_index")
+    ids = {"named_id": named_id, "spent_id": spent_edge_id(named_id)}
+    return inputs.withColumns({"signer": input_signer("unlock"), **ids})
 
-def _input_level(transactions: DataFrame, style: GraphFormat) -> DataFrame:
-    output_id = dashed_id("prev_txid", "prev_index")
-    rows = with_signer(spend_rows(transactions))
-    rows = rows.withColumns({"output_id": output_id, "edge_id": spent_edge_id(output_id)})
+
+def _input_elements(style: GraphFormat) -> list[str]:
     properties = {
-        "SignedBy": "signed_by",
-        "SignedBy_Address": "signed_by_address",
-        "ScriptLength": "script_length",
-        "Script": "script_hex",
+        "SignedBy": "signer.signed_by",
+        "SignedBy_Address": "signer.signed_by_address",
+        "ScriptLength": "length(unlock)",
+        "Script": "lower(hex(unlock))",
     }
-    spent = _element(style, "SPENT", "edge_id", properties, "output_id", "txid")
-    return _rows(rows, style, [spent])
+    return [_element(style, "SPENT", "spent_id", properties, "named_id", "txid")]
+
 
+def _with_scripts_read(outputs: DataFrame) -> DataFrame:
+    """In this order, all that is left to Python is done in one exchange with it."""
+    return with_script_text(with_address(outputs))
 
-def _output_level(transactions: DataFrame, style: GraphFormat) -> DataFrame:
-    rows = (
-        with_address(with_script_text(output_rows(transactions)))
-        .withColumn("output_id", dashed_id("txid", "output_index"))
-        .withColumn("produced_id", hashed_edge_id("PRODUCED", "txid", "output_id"))
-        .withColumn("locked_id", hashed_edge_id("LOCKED_AT", "output_id", "address"))
+
+def _with_output_ids(outputs: DataFrame) -> DataFrame:
+    output_id = dashed_id("txid", "output_index")
+    return outputs.withColumns(
+        {
+            "output_id": output_id,
+            "produced_id": hashed_edge_id("PRODUCED", "txid", output_id),
+            "locked_id": hashed_edge_id("LOCKED_AT", output_id, "address"),
+        }
     )
+
+
+def _output_elements(style: GraphFormat) -> list[str]:
     properties = {"Value": "satoshi", "ScriptLength": "script_length", "Script": "script_text"}
     with_key = _element(style, "address", "address", {"Public_Key": "public_key"})
     without_key = _element(style, "address", "address", {})
     locked_at = _element(style, "LOCKED_AT", "locked_id", {}, "output_id", "address")
-    elements = [
+    return [
         _element(style, "txout", "output_id", properties),
         _element(style, "PRODUCED", "produced_id", {}, "txid", "output_id"),
         f"if(address is null, null, if(public_key is null, {without_key}, {with_key}))",
         f"if(address is null, null, {locked_at})",
     ]
-    return _rows(rows, style, elements).where("label is not null")
 
 
-def _rows(source: DataFrame, style: GraphFormat, elements: list[str]) -> DataFrame:
-    named = source.withColumn("graphs", F.lit([style.graph_name]))
-    return named.selectExpr(f"inline(array({', '.join(elements)}))")
+def _named(rows: DataFrame, style: GraphFormat) -> DataFrame:
+    return rows.withColumn("graphs", F.lit([style.graph_name]))
+
+
+def _array(elements: list[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
+def _concatenated(by_condition: dict[str, list[str]]) -> str:
+    arrays = (f"if({is_met}, {_array(each)}, array())" for is_met, each in by_condition.items())
+    return f"concat({', '.join(arrays)})"
 
 
 def _element(

@@ -22,8 +22,14 @@ def running_totals(rows: DataFrame, group: list[str], order: Order, **amounts: C
     Hot groups are cut into slices.
     """
     written = snapshot(rows, n_rows="count(*)")
-    rows = written.rows
-    if written.metrics["n_rows"] <= skew.HOT_ROWS:
+    return counted_totals(written.rows, written.metrics["n_rows"], group, order, **amounts)
+
+
+def counted_totals(
+    rows: DataFrame, n_rows: int, group: list[str], order: Order, /, **amounts: Column
+) -> DataFrame:
+    """Like `running_totals`, for a stored table whose rows have already been counted."""
+    if n_rows <= skew.HOT_ROWS:
         return _windowed(rows, group, order, amounts)
     if not group:
         return _sliced(rows, group, order, amounts)

@@ -2,15 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import hex_text
 from ledgerloom.operators.decode import decode_blocks
 from ledgerloom.operators.flatten import transaction_rows
 from ledgerloom.sources.block_files import frame_files
-from ledgerloom.sources.files import reading_many_files
-from ledgerloom.sources.shards import unpack_shards
+from ledgerloom.sources.files import Volume, reading_many_files
+from ledgerloom.sources.shards import unpack_in_parts, unpack_shards
 from ledgerloom.storage.workspace import materialize
 
 # A file of up to this size never holds up its task for long.
@@ -24,27 +24,43 @@ def spread_records(files: DataFrame) -> DataFrame:
 
 
 def spread_lines(shards: DataFrame) -> DataFrame:
-    """The lines of shards, shuffled only if a large shard would hold up its task.
-
-    A line of lower-case hex travels as bytes, at half its size. Any other travels as it is.
-    """
+    """The lines of shards, shuffled only if a large shard would hold up its task."""
     lines = unpack_shards(shards)
     if not _uneven(shards):
         return lines
-    packed = (
+    return _as_text(_as_bytes(lines).hint("rebalance", "file_path", "line_no"))
+
+
+def spread_parts(shards: DataFrame, volume: Volume, part_bytes: int) -> DataFrame:
+    """The lines of shards, part by part. Only the parts of an outsize shard are worth a shuffle."""
+    lines, spark = unpack_in_parts(shards, part_bytes), shards.sparkSession
+    if volume.largest <= part_bytes or not _holds_up(volume, spark):
+        return lines
+    spread = _as_bytes(lines).repartition(volume.n_bytes // part_bytes * 4, "file_path", "part")
+    return _as_text(spread.sortWithinPartitions("file_path", "part", F.asc_nulls_last("line_no")))
+
+
+def _as_bytes(lines: DataFrame) -> DataFrame:
+    """A line of lower-case hex travels as bytes, at half its size. Any other travels as it is."""
+    return (
         lines.withColumn("bytes", F.unhex("line_text"))
         .withColumn("line_text", F.nullif(F.col("line_text"), hex_text("bytes")))
         .withColumn("bytes", F.when(F.col("line_text").isNull(), F.col("bytes")))
     )
-    spread = packed.hint("rebalance", "file_path", "line_no")
-    return spread.withColumn("line_text", F.coalesce("line_text", hex_text("bytes"))).drop("bytes")
+
+
+def _as_text(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_text", F.coalesce("line_text", hex_text("bytes"))).drop("bytes")
 
 
 def _uneven(files: DataFrame) -> bool:
+    return _holds_up(Volume.of(files), files.sparkSession)
+
+
+def _holds_up(volume: Volume, spark: SparkSession) -> bool:
     """Whether one file is more than twice a core's share of the work."""
-    largest, total = files.selectExpr("max(file_size)", "sum(file_size)").first()
-    n_cores = files.sparkSession.sparkContext.defaultParallelism
-    return bool(total) and largest > max(_SMALL_FILE_BYTES, 2 * total / n_cores)
+    n_cores = spark.sparkContext.defaultParallelism
+    return volume.largest > max(_SMALL_FILE_BYTES, 2 * volume.n_bytes / n_cores)
 
 
 @dataclass(frozen=True)

@@ -1,15 +1,18 @@
 """From block files to hex shards, and the checks around that step."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import hex_text
+from ledgerloom.plans.shard_dealing import INDEX_METRICS, write_shards
 from ledgerloom.sources.archive import restore_folder
-from ledgerloom.sources.block_files import audit_files, count_records, frame_files
-from ledgerloom.sources.files import reading_many_files, scan_files
+from ledgerloom.sources.block_files import audit_files, frame_files, index_records
+from ledgerloom.sources.files import Folder, reading_many_files
 from ledgerloom.sources.shards import SHARD_PREFIX, only_shards, unpack_shards
 from ledgerloom.sources.tables import read_table, table_path, write_table
-from ledgerloom.storage.folders import refuse_overlap
+from ledgerloom.storage.folders import make_folder, refuse_overlap
 from ledgerloom.storage.text_files import read_lines, write_lines
 from ledgerloom.storage.workspace import new_folder, run_together, scratch_scope, snapshot
 
@@ -26,23 +29,24 @@ def run_extraction(
 ) -> None:
     """Cut the files under `input_dir` into blocks and write these as evenly filled hex shards.
 
-    Failed files give no blocks and are listed in `error_dir`. The report comes from a first pass
-    that reads only the records' lengths. If that finds fewer blocks than shards, each block is a
-    shard of its own, which takes neither a shuffle nor a task per shard.
+    Failed files give no blocks and are listed in `error_dir`. That report comes from a first pass
+    which reads only the records' lengths. It also tells each shard's task what to fetch, so blocks
+    are shuffled only on storage that tasks cannot open by themselves.
     """
     refuse_overlap(spark, input_dir, output_dir, error_dir)
-    files = scan_files(spark, input_dir)
-    counted = snapshot(count_records(files), n_blocks="coalesce(sum(n_records), 0)")
-    blocks, lines_per_file = frame_files(files).where("fault is null").select("payload"), 1
-    if counted.metrics["n_blocks"] >= shards:
-        blocks, lines_per_file = blocks.repartition(shards), None
-    lines = blocks.select(hex_text("payload"))
-    writes = [
-        lambda: write_lines(lines, output_dir, compression="gzip", lines_per_file=lines_per_file),
-        lambda: write_failures(counted.rows.where("reason is not null"), error_dir),
-    ]
+    source = Folder(spark, input_dir)
+    files = source.open(source.listing())
+    index = snapshot(index_records(files), **INDEX_METRICS)
+    if source.is_direct and Folder(spark, make_folder(spark, output_dir)).is_direct:
+        write = partial(write_shards, source, index, output_dir, shards)
+    else:
+        n_filled = max(min(shards, index.metrics["n_blocks"]), 1)
+        blocks = frame_files(files).where("fault is null").select("payload").repartition(n_filled)
+        lines = blocks.select(hex_text("payload"))
+        write = partial(write_lines, lines, output_dir, compression="gzip")
+    failures = index.rows.where("reason is not null")
     with reading_many_files(spark):
-        run_together(spark, writes)
+        run_together(spark, [write, partial(write_failures, failures, error_dir)])
 
 
 def write_failures(failures: DataFrame, error_dir: str) -> None:

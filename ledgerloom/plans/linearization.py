@@ -1,10 +1,11 @@
 """From a node's unordered block files to a clean archive of the best chains, in order of height."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.headers import HEADER_BYTES, header_fields, meets_target
@@ -16,11 +17,10 @@ from ledgerloom.plans.decoded import spread_records
 from ledgerloom.plans.hex_blocks import with_commitment_checks
 from ledgerloom.sources.archive import RestoredFolder, restore_folder
 from ledgerloom.sources.block_files import MAGIC, PREFIX_BYTES, frame_files
-from ledgerloom.sources.contents import whole_file
 from ledgerloom.sources.files import scan_files
 from ledgerloom.sources.tables import read_table, write_table
 from ledgerloom.storage import folders
-from ledgerloom.storage.text_files import write_lines
+from ledgerloom.storage.staging import FileSink, publishing_anew
 from ledgerloom.storage.workspace import materialize, new_folder, scratch_scope
 
 NODE_FILE_BYTES = 128 * 2**20
@@ -63,7 +63,7 @@ def run_linearization(
     kept = running_totals(kept, [], _ORDER, ends=F.col("size"))
     kept = kept.selectExpr("* except (size, ends)", f"(ends - size) div {file_bytes} as file_no")
     kept = write_table(kept, rejects_dir, "kept")
-    _write_files(records.select(*_PLACE, "payload").join(kept, _PLACE), output_dir)
+    _write_files(kept, records, output_dir)
     return kept
 
 
@@ -108,19 +108,22 @@ def _placed(sound: DataFrame) -> DataFrame:
     return skew_join(sound, blocks, "block_hash").withColumn("reason", reason)
 
 
-def _write_files(blocks: DataFrame, output_dir: str) -> None:
-    spark = blocks.sparkSession
-    uri = folders.uri(spark, output_dir)
-
-    def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(b["file_no"].to_pylist(), b["payload"]))
-        for file_no, payloads in groupby(rows, key=lambda row: row[0]):
-            with whole_file(uri, f"blk{file_no:05d}.dat") as file:
-                for payload in (scalar.as_py() for _, scalar in payloads):
-                    file.write(MAGIC + len(payload).to_bytes(4, "little") + payload)
-            yield pa.record_batch({"file_no": [file_no]})
-
-    # An earlier output is replaced by an empty one. A folder that holds anything else is refused.
-    write_lines(spark.range(0).selectExpr("id", "'' as line"), output_dir, "id")
+def _write_files(kept: DataFrame, records: DataFrame, output_dir: str) -> None:
+    counted = kept.withColumn("n_records", F.count("*").over(Window.partitionBy("file_no")))
+    blocks = records.select(*_PLACE, "payload").join(counted, _PLACE)
     ordered = blocks.repartition("file_no").sortWithinPartitions("file_no", *_ORDER)
-    materialize(ordered.select("file_no", "payload").mapInArrow(write_records, "file_no bigint"))
+    rows = ordered.select("file_no", "n_records", "payload")
+    with publishing_anew(kept.sparkSession, output_dir) as sink:
+        materialize(rows.mapInArrow(partial(_write_records, sink=sink), "file_no bigint"))
+
+
+def _write_records(batches: Iterator[pa.RecordBatch], sink: FileSink) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (file_no, n_missing), records in groupby(rows, key=lambda row: row[:2]):
+        with sink.create(f"blk{file_no:05d}.dat") as file:
+            for *_, payload in records:
+                file.write(MAGIC + len(payload).to_bytes(4, "little") + payload)
+                n_missing -= 1
+            if n_missing:
+                raise EOFError(f"The records of file {file_no} broke off.")
+        yield pa.record_batch({"file_no": [file_no]})

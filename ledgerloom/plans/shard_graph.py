@@ -1,35 +1,69 @@
-"""A graph whose files are divided by shard, so that any shard can be built again on its own."""
+"""A graph whose files are divided by shard, so that any shard can be built again on its own.
 
-from dataclasses import replace
+One task unpacks a shard, decodes it, renders its documents and publishes its files, with no shuffle
+and no scratch table between. The *ledger* then commits the shard, by listing those files.
+"""
 
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.labels import LABELS
-from ledgerloom.operators.documents import GraphFormat, graph_documents, without_free_ids
+from ledgerloom.operators.decode import decode_blocks
+from ledgerloom.operators.documents import GraphFormat, documents_in_place, without_free_ids
 from ledgerloom.operators.joins import skew_join
-from ledgerloom.plans.decoded import Decoded
+from ledgerloom.plans.decoded import spread_parts
 from ledgerloom.plans.extraction import read_manifest, write_manifest
-from ledgerloom.plans.hex_blocks import REJECT_COLUMNS
 from ledgerloom.sources.archive import restore_folder
-from ledgerloom.sources.files import Folder, reading_many_files
-from ledgerloom.sources.graph_lines import written_elements
+from ledgerloom.sources.contents import map_contents
+from ledgerloom.sources.files import Folder, Volume, deal_by_bytes
+from ledgerloom.sources.graph_lines import elements_of
 from ledgerloom.sources.shards import SHARD_SUFFIX, only_shards
 from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.text_lines import lines_of
 from ledgerloom.storage import folders
 from ledgerloom.storage.batch_table import BatchTable, latest_wins
-from ledgerloom.storage.text_files import replace_subfolders
-from ledgerloom.storage.workspace import materialize, new_folder, run_together, scratch_scope
+from ledgerloom.storage.shard_files import MEASURES, REJECTED, Measure, label_of, shard_files
+from ledgerloom.storage.workspace import (
+    materialize,
+    new_folder,
+    run_together,
+    scratch_scope,
+    snapshot,
+)
 
 MANIFEST_CUTOFF = "2024-03-01 00:00:00Z"
 
+# A shard is built in parts of so much hex text.
+PART_BYTES = 256 * 2**20
+
+_ALL_LABELS = (*LABELS, REJECTED)
+_BAD_LINE = {"line_no": "bigint", "line_text": "string", "reason": "string", "message": "string"}
+_LEDGER = """
+    file_path string, version string, status string, fault string,
+    files array<struct<label string, name string, n_lines bigint, n_bytes bigint, crc32 bigint>>"""
+_READ_BACK = pa.schema(
+    {
+        "file_path": pa.string(),
+        "label": pa.string(),
+        "name": pa.string(),
+        "n_lines": pa.int64(),
+        "is_intact": pa.bool_(),
+    }
+)
+_CHUNK_BYTES = 2**20
+
 
 class ShardGraph:
-    """Graph files in `<output_dir>/label=<label>/shard=<digest>`, and records about them.
+    """Graph files in `<output_dir>/<label>/<shard>.txt`, and the records about them.
 
-    Every document names its shard as its `Origin`. `records_dir` holds the bad lines and the ledger
-    of shards that are done or broken. The ledger is written last, so a shard that is missing from
-    it is simply built again, which replaces whatever it had written.
+    `records_dir` holds the bad lines and the ledger. There a shard is `open` before any of its
+    files is touched, and `done` or `broken` once all are in place. Readers here take only the files
+    that the ledger lists, so a stopped build shows nothing of its shards, and is simply run again.
+    Only one build may run on a graph at a time.
     """
 
     def __init__(
@@ -38,83 +72,132 @@ class ShardGraph:
         output_dir: str,
         records_dir: str,
         style: GraphFormat = GraphFormat(),
+        part_bytes: int = PART_BYTES,
     ):
-        self._spark, self._output_dir, self._style = spark, output_dir, replace(style, origin=True)
-        self._begun = BatchTable(spark, f"{records_dir}/begun", "file_path string")
-        self._bad_lines = BatchTable(
-            spark,
-            f"{records_dir}/bad_lines",
-            """file_path string, line_no bigint, line_text string, reason string, message string,
-               attempt bigint""",
-        )
-        self.ledger = BatchTable(
-            spark,
-            f"{records_dir}/ledger",
-            """file_path string, fault string, has_lines boolean, version string,
-               attempt bigint""",
-            latest_wins("file_path"),
-        )
+        self._spark, self._style, self._part_bytes = spark, style, part_bytes
+        self._graph_dir, self._rejects_dir = self._tops = output_dir, f"{records_dir}/bad_lines"
+        merge = latest_wins("file_path")
+        self.ledger = BatchTable(spark, f"{records_dir}/ledger", _LEDGER, merge, "file_path")
 
     @scratch_scope()
-    def build(self, bucket: Folder, listed: DataFrame) -> None:
-        """Replace the output of the shards `file_path, file_size, version`, and of no others.
+    def build(self, bucket: Folder, listed: DataFrame, again: bool = True) -> None:
+        """Replace the output of the distinct shards `file_path, file_size, version`, and no other.
 
-        `version` is any text by which the ledger is to remember what was built.
+        `version` is any text by which the ledger is to remember what was built. Without `again`, a
+        shard that is committed in that very version is passed over.
         """
-        attempt = self._begun.next_batch_id()
-        self._begun.write(attempt, listed.select("file_path"))
-        decoded = Decoded.of_shards(bucket.open(listed))
-        bad_lines = decoded.rejects().selectExpr(*REJECT_COLUMNS, f"{attempt}L as attempt")
-        run_together(
-            self._spark,
-            [
-                lambda: self._write_documents(decoded, listed, attempt),
-                lambda: self._bad_lines.write(self._bad_lines.next_batch_id(), bad_lines),
-            ],
-        )
-        outcomes = decoded.rows.groupBy("file_path").agg(
-            F.max("fault").alias("fault"), F.expr("count(line_no) > 0 as has_lines")
+        known = self.ledger.matching(listed.select("file_path"), "status", "version")
+        offered = listed.select("file_path", "file_size", "version").join(
+            known.withColumnRenamed("version", "last_version"), "file_path", "left"
         )
-        built = listed.selectExpr("file_path", "version", f"{attempt}L as attempt")
-        self.ledger.write(self.ledger.next_batch_id(), outcomes.join(built, "file_path"))
+        is_wanted = F.lit(again) | F.expr("status = 'open' or not version <=> last_version")
+        pending = snapshot(offered.where(is_wanted), n_known="count(status)", **Volume.METRICS)
+        volume, entries = Volume.of_metrics(pending.metrics), pending.rows["file_path", "version"]
+        if not volume.n_files:
+            return
+
+        def clear_the_way() -> None:
+            self._record(entries.withColumn("status", F.lit("open")))
+            if pending.metrics["n_known"]:
+                begun_before = pending.rows.where("status is not null")
+                files.empty(begun_before, self._label_folders(_ALL_LABELS))
+
+        def plan_the_work() -> DataFrame:
+            lines = spread_parts(bucket.open(pending.rows, volume), volume, self._part_bytes)
+            receipts = files.write(self._rendered(lines))
+            return receipts.groupBy("file_path").agg(
+                F.expr("if(count(fault) = 0, 'done', 'broken') as status"),
+                F.max("fault").alias("fault"),
+                F.expr("sort_array(flatten(collect_list(files))) as files"),
+            )
+
+        with shard_files(self._spark, *self._tops) as files:
+            _, outcomes = run_together(self._spark, [clear_the_way, plan_the_work])
+            self._record(outcomes.join(entries, "file_path"))
+
+    @scratch_scope()
+    def retire(self, shards: DataFrame, labels: Sequence[str] | None = None) -> None:
+        """Withdraw what some shards, by `file_path`, gave for some labels; by default everything.
+
+        The ledger stops listing those files, and then tasks empty them. The shards stay committed,
+        so they are built again only if they change or a manifest asks for it.
+        """
+        labels = labels or _ALL_LABELS
+        entries = materialize(self.ledger.lookup(shards.select("file_path")))
+        others = F.filter("files", lambda file: ~file["label"].isin(*labels))
+        self._record(entries.withColumn("files", others))
+        with shard_files(self._spark, *self._tops) as files:
+            files.empty(entries, self._label_folders(labels))
+
+    def committed(self) -> DataFrame:
+        """The ledger's row of each shard that is done or broken."""
+        return self.ledger.read().where("status != 'open'")
+
+    def lines(self) -> DataFrame:
+        """Each document as `line_text`, with its shard's `file_path`."""
+        lines = lines_of(self._folder(self._graph_dir), self._listed(LABELS), "shard")
+        return lines.withColumnRenamed("shard", "file_path")
 
     def elements(self) -> DataFrame:
-        """`file_path, label, id, src, dst` of every document in the files."""
-        folders.make_folder(self._spark, self._output_dir)
-        with reading_many_files(self._spark):
-            found = written_elements(self._spark, self._output_dir)
-        return found.selectExpr("origin as file_path", "label", "id", "src", "dst")
+        """`file_path, label, id, src, dst` of every document."""
+        return elements_of(self.lines()).select("file_path", "label", "id", "src", "dst")
 
     def bad_lines(self) -> DataFrame:
         """The lines that did not decode when their shard was last built."""
-        latest = self.ledger.read().select("file_path", "attempt")
-        return skew_join(self._bad_lines.read(), latest, latest.columns, "semi").drop("attempt")
+        lines = lines_of(self._folder(self._rejects_dir), self._listed([REJECTED]), "shard")
+        fields = F.from_json("line_text", ", ".join(map(" ".join, _BAD_LINE.items())))
+        return lines.select("shard", fields.alias("bad")).selectExpr("shard as file_path", "bad.*")
+
+    def read_back(self) -> DataFrame:
+        """`file_path, label, name, n_lines` of each listed file as it now is, and `is_intact`.
+
+        A file is intact if its size and checksum are those that its task reported.
+        """
+        listed = snapshot(self._listed(_ALL_LABELS), **Volume.METRICS)
+        files = deal_by_bytes(listed.rows, Volume.of_metrics(listed.metrics))
+        graph, rejects = (folders.uri(self._spark, top) for top in self._tops)
+        folder = F.when(F.col("label") == REJECTED, rejects).otherwise(graph)
+        files = files.withColumn("location", F.array(folder, "file_path"))
+        return map_contents(files, _read_back, _READ_BACK, "name", ["shard", "label", *MEASURES])
 
     def counts(self) -> DataFrame:
-        """`file_path, label, elements`: what was written per shard, `rejected`, or `broken`."""
-        rejected = self.bad_lines().selectExpr("file_path", "'rejected'")
-        written = self.elements().select("file_path", "label").union(rejected)
-        labels = F.nvl2("fault", F.lit(["broken"]), F.lit([*LABELS, "rejected"]))
-        return (
-            self.ledger.read()
-            .select("file_path", F.explode(labels).alias("label"))
-            .join(written.groupBy("file_path", "label").count(), ["file_path", "label"], "left")
-            .selectExpr("file_path", "label", "coalesce(count, 0) as elements")
-        )
+        """`file_path, label, elements`: the lines in each shard's files, or that it is `broken`."""
+        labels = F.nvl2("fault", F.lit(["broken"]), F.lit(list(_ALL_LABELS)))
+        zeros = self.committed().select("file_path", F.explode(labels), F.lit(0))
+        found = self.read_back().select("file_path", "label", "n_lines").union(zeros)
+        return found.groupBy("file_path", "label").agg(F.sum("n_lines").alias("elements"))
+
+    def _rendered(self, lines: DataFrame) -> DataFrame:
+        """What goes into the files for each line, in the order of the lines."""
+        bad_line = F.when(F.col("reason").isNotNull(), F.to_json(F.struct("file_path", *_BAD_LINE)))
+        blocks = decode_blocks(lines, "line_text").withColumn("bad_line", bad_line)
+        rows = documents_in_place(blocks, ["file_path", "part", "fault", "bad_line"], self._style)
+        label = F.nvl2("bad_line", F.lit(REJECTED), "label")
+        return rows.withColumns({"label": label, "document": F.coalesce("document", "bad_line")})
+
+    def _record(self, entries: DataFrame) -> None:
+        self.ledger.write(self.ledger.next_batch_id(), entries)
+
+    def _folder(self, path: str) -> Folder:
+        return Folder(self._spark, path, is_direct=True)
+
+    def _label_folders(self, labels: Sequence[str]) -> list[str]:
+        names = (name for top in self._tops for name in folders.names_in(self._spark, top))
+        return [name for name in names if label_of(name) in labels]
+
+    def _listed(self, labels: Sequence[str]) -> DataFrame:
+        files = self.committed().selectExpr("file_path as shard", "inline(files)")
+        wanted = files.where(F.col("label").isin(*labels))
+        return wanted.selectExpr("name as file_path", "n_bytes as file_size", "* except (name)")
+
 
-    def _write_documents(self, decoded: Decoded, listed: DataFrame, attempt: int) -> None:
-        documents = graph_documents(decoded.headers(), decoded.transactions(), self._style)
-        lines = documents.select("file_path", "label", "document")
-        begun_before = self._begun.read(before=attempt).join(listed, "file_path", "semi")
-        if not begun_before.isEmpty():
-            # Only a folder that gets a line is replaced, so a label that a shard may have had
-            # before and has no longer gets an empty one.
-            lines = materialize(lines)
-            every = begun_before.distinct().withColumn("label", F.explode(F.lit(list(LABELS))))
-            gone = every.join(lines.drop("document").distinct(), every.columns, "anti")
-            lines = lines.union(gone.withColumn("document", F.lit("")))
-        placed = lines.select("document", "label", F.md5("file_path").alias("shard"))
-        replace_subfolders(placed, self._output_dir, "label", "shard")
+def _read_back(
+    name: str, file: pa.NativeFile | None, shard: str, label: str, *reported: int
+) -> Iterator[tuple]:
+    found = Measure()
+    while file and (chunk := file.read_buffer(_CHUNK_BYTES)):
+        found.add(chunk)
+    yield shard, label, name, found.n_lines, astuple(found) == reported
 
 
 @scratch_scope()
@@ -153,8 +236,9 @@ def build_from_manifest(
         run_manifest_build(spark, manifest_dir, bucket.path, graph_dir, rejects_dir)
 
     graph = ShardGraph(spark, graph_dir, rejects_dir)
-    ledger = graph.ledger.read()
-    barren = ledger.where("not has_lines").selectExpr("file_path", "nvl2(fault, 'broken', 'empty')")
+    ledger = graph.committed()
+    barren = ledger.where("size(files) = 0")
+    barren = barren.selectExpr("file_path", "nvl2(fault, 'broken', 'empty')")
     remarks = graph.bad_lines().selectExpr("file_path", "'rejected' as label").union(barren)
     rows = without_free_ids(graph.elements()).unionByName(remarks, allowMissingColumns=True)
     number = F.array_position(F.lit(manifests), F.col("version")).cast("int").alias("manifest_no")

@@ -8,9 +8,10 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.contents import arrow_uri, map_contents, whole_file
+from ledgerloom.sources.contents import map_contents
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.shards import GZIP_ERRORS, SHARD_SUFFIX
+from ledgerloom.storage.staging import FileSink, publishing
 from ledgerloom.storage.workspace import materialize
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -28,8 +29,9 @@ def run_shard_repair(spark: SparkSession, shard_dir: str) -> DataFrame:
     listing = bucket.listing(SHARD_SUFFIX)
     outcomes = materialize(map_contents(bucket.open(listing), _judge, _OUTCOMES, "file_path"))
     flawed = materialize(listing.join(outcomes.where("outcome = 'redone'"), "file_path", "semi"))
-    repack = partial(_repack, folder_uri=arrow_uri(bucket.root))
-    materialize(map_contents(bucket.open(flawed), repack, _OUTCOMES, "file_path"))
+    with publishing(spark, shard_dir) as sink:
+        repack = partial(_repack, sink=sink)
+        materialize(map_contents(bucket.open(flawed), repack, _OUTCOMES, "file_path"))
     return outcomes
 
 
@@ -44,8 +46,8 @@ def _judge(path: str, file: pa.NativeFile | None) -> list[tuple]:
     return [(path, "kept" if content.startswith(_GZIP_MAGIC) and not n_padded else "redone")]
 
 
-def _repack(path: str, file: pa.NativeFile, folder_uri: str) -> list[tuple]:
-    with whole_file(folder_uri, path) as target, gzip.GzipFile("", "wb", 1, target, 0) as archive:
+def _repack(path: str, file: pa.NativeFile, sink: FileSink) -> list[tuple]:
+    with sink.create(path) as target, gzip.GzipFile("", "wb", 1, target, 0) as archive:
         archive.writelines(_trimmed(line) + b"\n" for line in _lines(file.read()))
     return [(path, "redone")]
 

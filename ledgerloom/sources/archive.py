@@ -4,17 +4,18 @@ Object names may be of any length, and one may be the prefix of another, while f
 pickier. Files are therefore restored under a digest of their name, and `named` undoes that.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import counted_join
-from ledgerloom.sources.contents import arrow_uri
-from ledgerloom.storage import folders
+from ledgerloom.storage.staging import FileSink, publishing
 from ledgerloom.storage.workspace import Snapshot, new_folder, snapshot
 
 
@@ -41,15 +42,11 @@ def restore_folder(archive: DataFrame, suffix: str = "") -> RestoredFolder:
     The files lie in the shared folder, which Arrow must be able to open. An object whose download
     failed becomes a gzip header that is cut off, and so stays a broken shard beyond repair.
     """
-    spark = archive.sparkSession
-    folder = folders.make_folder(spark, new_folder(spark, "restored"))
-    uri = arrow_uri(folder)
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+    def write_files(batches: Iterator[pa.RecordBatch], sink: FileSink) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                with file_system.open_output_stream(f"{root}/{name}", compression=None) as file:
+                with sink.create(name) as file:
                     file.write(content.as_buffer())
             yield batch.drop_columns("content")
 
@@ -58,5 +55,31 @@ def restore_folder(archive: DataFrame, suffix: str = "") -> RestoredFolder:
         F.col("file_path").alias("archived_path"),
         F.expr("coalesce(file_bytes, x'1f8b') as content"),
     )
-    names = files.mapInArrow(write_files, "file_path string, archived_path string")
-    return RestoredFolder(folder, snapshot(names, n_rows="count(*)"))
+    return _restored(files, write_files)
+
+
+def restore_json_lines(archive: DataFrame) -> RestoredFolder:
+    """Have the executors write rows of `file_path, line_no, line_text` back into text files.
+
+    A file too large for one task is restored in several pieces. A line feed within a line becomes
+    a carriage return, which JSON allows and forbids in just the same places.
+    """
+
+    def write_files(batches: Iterator[pa.RecordBatch], sink: FileSink) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for number, (path, lines) in enumerate(groupby(rows, key=lambda row: row[0])):
+            name = f"{TaskContext.get().partitionId()}-{number}.txt"
+            with sink.create(name) as file:
+                file.writelines(line.replace(b"\n", b"\r") + b"\n" for _, line in lines)
+            yield pa.record_batch({"file_path": [name], "archived_path": [path]})
+
+    ordered = archive.hint("rebalance", "file_path").sortWithinPartitions("file_path", "line_no")
+    return _restored(ordered.selectExpr("file_path", "binary(line_text) as line"), write_files)
+
+
+def _restored(rows: DataFrame, write_files: Callable) -> RestoredFolder:
+    folder = new_folder(rows.sparkSession, "restored")
+    with publishing(rows.sparkSession, folder) as sink:
+        write = partial(write_files, sink=sink)
+        names = rows.mapInArrow(write, "file_path string, archived_path string")
+        return RestoredFolder(folder, snapshot(names, n_rows="count(*)"))

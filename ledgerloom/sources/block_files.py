@@ -28,7 +28,14 @@ _RECORDS = pa.schema(
         "fault": pa.string(),
     }
 )
-_COUNTS = pa.schema({"file_path": pa.string(), "n_records": pa.int64(), "reason": pa.string()})
+_INDEX = pa.schema(
+    {
+        "file_path": pa.string(),
+        "n_records": pa.int64(),
+        "bounds": pa.list_(pa.int64()),
+        "reason": pa.string(),
+    }
+)
 _AUDIT = pa.schema(
     {
         "file_path": pa.string(),
@@ -58,9 +65,20 @@ def audit_files(files: DataFrame) -> DataFrame:
     return map_contents(files, _findings, _AUDIT, bulky="file_path")
 
 
-def count_records(files: DataFrame) -> DataFrame:
-    """`file_path, n_records` of every file, with a `reason` if it fails. No payload is read."""
-    return map_contents(files, _count, _COUNTS, bulky="file_path")
+def index_records(files: DataFrame) -> DataFrame:
+    """`file_path, n_records` of every file, with a `reason` if it fails. No payload is read.
+
+    `bounds` tells where each record starts, and then where the last one ends.
+    """
+    return map_contents(files, _index, _INDEX, bulky="bounds")
+
+
+def payloads_of(records: bytes, size: int, path: str) -> Iterator[bytes]:
+    """The payloads in what an index gave as `size` bytes of whole records of a file."""
+    bounds, fault = _frame(io.BytesIO(records), len(records))
+    if fault or bounds[-1] != size:
+        raise OSError(f"{path} has changed since it was indexed.")
+    return (records[start + PREFIX_BYTES : end] for start, end in pairwise(bounds))
 
 
 def _records(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
@@ -81,9 +99,9 @@ def _findings(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
         yield path, "ok", blocks, end - PREFIX_BYTES * blocks, len(rest), bool(rest.any())
 
 
-def _count(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
+def _index(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
     bounds, fault = _frame(io.BufferedReader(file), file.size()) if file else ([], UNREADABLE)
-    yield path, 0 if fault else len(bounds) - 1, fault
+    yield path, 0 if fault else len(bounds) - 1, bounds, fault
 
 
 def _read_and_frame(file: pa.NativeFile | None) -> tuple[bytes, _Framing]:

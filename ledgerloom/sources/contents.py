@@ -7,7 +7,7 @@ value is copied so often that it takes over 1 GB of heap.
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -43,23 +43,26 @@ def executors_can_open(spark: SparkSession, folder: str) -> bool:
 
 def map_contents(
     files: DataFrame,
-    rows_of: Callable[[str, pa.NativeFile | None], Iterable[tuple]],
+    rows_of: Callable[..., Iterable[tuple]],
     schema: pa.Schema,
     bulky: str,
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """Turn each path and open file into rows of `schema`, whose largest column is `bulky`.
 
-    An unreadable file is given as `None`. Any other storage error fails the task, to be retried.
+    `rows_of` also gets the file's values in the columns `extras`. An unreadable file is given as
+    `None`. Any other storage error fails the task, to be retried.
     """
     is_inline = "file_bytes" in files.columns
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             opened = _inline(batch) if is_inline else _from_storage(batch)
-            for path, file in zip(batch["file_path"].to_pylist(), opened):
-                yield from rows_of(path, file)
+            paths, *others = (batch[name].to_pylist() for name in ("file_path", *extras))
+            for arguments in zip(paths, opened, *others):
+                yield from rows_of(*arguments)
 
-    return files.select("file_path", "file_bytes" if is_inline else "location").mapInArrow(
+    return files.select("file_path", "file_bytes" if is_inline else "location", *extras).mapInArrow(
         lambda batches: bounded_batches(rows(batches), schema, bulky), from_arrow_schema(schema)
     )
 

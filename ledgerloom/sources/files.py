@@ -2,17 +2,21 @@
 
 Spark's own listing passes over empty files and over names such as `_x`, `.x` or `x._COPYING_`. Here
 every file counts, so the executors list a folder through Arrow, one level at a time, and tasks read
-the bytes themselves. `file_path` is relative to the folder.
+the bytes themselves. `file_path` is relative to the folder. Only the staging folders of writes
+that are under way, or were killed, are left out.
 
 Where Arrow cannot open the folder, or if `spark.ledgerloom.directReads` is `false`, Hadoop lists it
 and Spark reads the files. One that Spark refuses to see is then reported as unreadable.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 from math import ceil
+from typing import ClassVar
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -22,10 +26,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.ordered import counted_totals
 from ledgerloom.session import changed_settings
 from ledgerloom.sources.batches import bounded_batches
 from ledgerloom.sources.contents import arrow_uri, executors_can_open
 from ledgerloom.storage import folders
+from ledgerloom.storage.staging import AMONG_DRAFTS
 from ledgerloom.storage.workspace import materialize, snapshot
 
 DIRECT_READS = "spark.ledgerloom.directReads"
@@ -44,30 +50,77 @@ _ENTRIES = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class Volume:
+    """How much a listing holds. A size that it does not know counts as 0."""
+
+    n_files: int
+    n_bytes: int
+    largest: int = 0
+
+    METRICS: ClassVar[dict[str, str]] = {
+        "n_files": "count(*)",
+        "n_bytes": "coalesce(sum(file_size), 0)",
+        "largest": "coalesce(max(file_size), 0)",
+    }
+
+    @classmethod
+    def of(cls, listed: DataFrame) -> "Volume":
+        return cls(*listed.selectExpr(*cls.METRICS.values()).first())
+
+    @classmethod
+    def of_metrics(cls, metrics: Mapping[str, int]) -> "Volume":
+        """For a listing that was written with the `METRICS`, which spares a job."""
+        return cls(*(metrics[name] for name in cls.METRICS))
+
+    @property
+    def cost(self) -> int:
+        """The work of opening and reading all files, in bytes."""
+        return self.n_bytes + self.n_files * _BYTES_PER_OPENING
+
+    def n_tasks(self, spark: SparkSession) -> int:
+        """Enough tasks to keep each short and all cores busy, but no more than there are files."""
+        wanted = max(ceil(self.cost / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+        return min(wanted, self.n_files or 1)
+
+
+def deal_by_bytes(listed: DataFrame, volume: Volume) -> DataFrame:
+    """Give each task an even share of the bytes, which none exceeds by as much as one of its files.
+
+    The files are laid end to end, the largest first so that they start first, and the line is cut
+    into equal lengths. A file goes where its middle lies.
+    """
+    cost = F.coalesce("file_size", F.lit(0)) + _BYTES_PER_OPENING
+    lined_up = counted_totals(listed, volume.n_files, [], [-cost, *listed.columns], _end=cost)
+    n_tasks = volume.n_tasks(listed.sparkSession)
+    task = (F.col("_end") - cost / 2) / max(volume.cost, 1) * n_tasks
+    return lined_up.repartitionById(n_tasks, task.cast("int")).drop("_end")
+
+
 class Folder:
-    """A folder, and the way in which this cluster can read it."""
+    """A folder, and the way in which this cluster can read it.
+
+    With `is_direct`, the caller knows that tasks can open it through Arrow.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, is_direct: bool = False):
         self.spark, self.root = spark, folders.qualified(spark, path)
         may_read = spark.conf.get(DIRECT_READS, "true") == "true"
-        self._is_direct = may_read and executors_can_open(spark, self.root)
+        self.is_direct = is_direct or may_read and executors_can_open(spark, self.root)
 
     def listing(self, suffix: str = "") -> DataFrame:
         """The `LISTING` of every file at any depth whose name ends with `suffix`."""
-        parts = self._listed_by_executors() if self._is_direct else self._listed_by_hadoop()
+        parts = self._listed_by_executors() if self.is_direct else self._listed_by_hadoop()
         files = reduce(DataFrame.union, parts).where("not is_folder").drop("is_folder")
-        return files.where(F.col("file_path").endswith(suffix))
-
-    def open(self, listed: DataFrame) -> DataFrame:
-        """Give listed files their contents (see `contents`), and deal them out to tasks."""
-        files = listed.select("file_path", "file_size")
-        if not self._is_direct:
-            return self._read_by_spark(files)
-        n_files, n_bytes = files.selectExpr("count(*)", "coalesce(sum(file_size), 0)").first()
-        by_size = ceil((n_bytes + n_files * _BYTES_PER_OPENING) / _BYTES_PER_TASK)
-        n_tasks = min(max(by_size, self.spark.sparkContext.defaultParallelism), n_files or 1)
+        path = F.col("file_path")
+        return files.where(path.endswith(suffix) & ~path.rlike(AMONG_DRAFTS))
+
+    def open(self, listed: DataFrame, volume: Volume | None = None) -> DataFrame:
+        """Give a stored listing its contents (see `contents`), and deal its rows out to tasks."""
+        if not self.is_direct:
+            return self._read_by_spark(listed)
         location = F.array(F.lit(arrow_uri(self.root)), "file_path")
-        return files.repartition(n_tasks).withColumn("location", location)
+        return deal_by_bytes(listed, volume or Volume.of(listed)).withColumn("location", location)
 
     def _listed_by_executors(self) -> Iterator[DataFrame]:
         uri = arrow_uri(self.root)
@@ -78,7 +131,8 @@ class Folder:
                 for entry in file_system.get_file_info(FileSelector(f"{root}/{prefix}")):
                     is_folder = entry.type == FileType.Directory
                     micros = (entry.mtime_ns or 0) // 1000
-                    yield prefix + entry.base_name, micros, entry.size or 0, is_folder
+                    if not (is_folder and re.match(AMONG_DRAFTS, f"{entry.base_name}/")):
+                        yield prefix + entry.base_name, micros, entry.size or 0, is_folder
 
         prefixes = self.spark.range(1, numPartitions=1).selectExpr("'' as prefix")
         while True:
@@ -124,6 +178,7 @@ class Folder:
         time = F.unix_micros("modificationTime")
         period = (F.timestamp_micros(F.lit(n)) for n in wanted.agg(F.min(time), F.max(time)).head())
         read = wanted.where(F.col("modificationTime").between(*period))
+        files = files.select("file_path", "file_size")
         unseen = files.join(visible.select("file_path"), "file_path", "anti")
         nothing = F.expr("if(file_size = 0, x'', null)")
         return read.drop("modificationTime").union(unseen.withColumn("file_bytes", nothing))

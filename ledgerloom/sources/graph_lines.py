@@ -41,6 +41,18 @@ PROPERTIES = {
     ],
 }
 
+_WRITTEN = """
+    Id string, Source string, Target string, Origin string, Meta struct<Label string>,
+    Data struct<Value bigint, TotalOut bigint>"""
+_WRITTEN_COLUMNS = (
+    "Meta.Label as label",
+    "Id as id",
+    "Source as src",
+    "Target as dst",
+    "coalesce(Data.Value, Data.TotalOut) as satoshi",
+    "Origin as origin",
+)
+
 # Every member is taken as text, so that only a syntax error can mark a record as corrupt.
 _ENVELOPE = """
     Id string, Source string, Target string, Meta string, Data string,
@@ -127,17 +139,13 @@ def typed_properties(label: str) -> dict[str, Column]:
 
 def written_elements(spark: SparkSession, *folders: str) -> DataFrame:
     """`label, id, src, dst, satoshi, origin` of graph files that this package wrote, unchecked."""
-    schema = """
-        Id string, Source string, Target string, Origin string, Meta struct<Label string>,
-        Data struct<Value bigint, TotalOut bigint>"""
-    return read_json_lines(spark, schema, *folders).selectExpr(
-        "Meta.Label as label",
-        "Id as id",
-        "Source as src",
-        "Target as dst",
-        "coalesce(Data.Value, Data.TotalOut) as satoshi",
-        "Origin as origin",
-    )
+    return read_json_lines(spark, _WRITTEN, *folders).selectExpr(*_WRITTEN_COLUMNS)
+
+
+def elements_of(lines: DataFrame) -> DataFrame:
+    """Like `written_elements`, for rows of `file_path, line_text`."""
+    parsed = lines.select("file_path", F.inline(F.array(F.from_json("line_text", _WRITTEN))))
+    return parsed.selectExpr("file_path", *_WRITTEN_COLUMNS)
 
 
 def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

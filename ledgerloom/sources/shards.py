@@ -51,6 +51,27 @@ def unpack_shards(shards: DataFrame) -> DataFrame:
     return map_contents(shards, _unpack, _LINES, bulky="line_text")
 
 
+def unpack_in_parts(shards: DataFrame, part_bytes: int) -> DataFrame:
+    """Like `unpack_shards`, with a `part` that counts up after about so much text.
+
+    Every part ends with a row that has a null `line_no`, and the `fault` if there is one.
+    """
+
+    def in_parts(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
+        part = filled = 0
+        for _, line_no, line, fault in _unpack(path, file):
+            if filled >= part_bytes:
+                yield path, None, None, None, part
+                part, filled = part + 1, 0
+            if line_no:
+                yield path, line_no, line, None, part
+                filled += len(line)
+        yield path, None, None, fault, part
+
+    schema = _LINES.append(pa.field("part", pa.int32()))
+    return map_contents(shards, in_parts, schema, bulky="line_text")
+
+
 def _unpack(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
     if file is None or not file.size():
         yield path, None, None, NO_CONTENT if file else UNREADABLE

@@ -92,6 +92,11 @@ class BatchTable:
         matching = counted_join(history, wanted, keys.columns, "semi").select(history.columns)
         return self._merged(matching)
 
+    def matching(self, keys: DataFrame, *values: str) -> DataFrame:
+        """Like `lookup`, for a few columns: it scans those, but runs no job beforehand."""
+        history = self._scan(*self._cover(0, None)[0]).select(*keys.columns, *values, "batch_id")
+        return self._merged(history.join(keys, keys.columns, "semi"))
+
     def changes(self, batch_id: int) -> DataFrame:
         """What one finished batch wrote, with `batch_id`."""
         return self._scan(self._folder(batch_id, 1))

@@ -65,6 +65,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return file_system.exists(marker)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's own entries, for folders that are known to have few."""
+    file_system, hadoop_path = locate(spark, path)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
+
+
 def completed_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the subfolders that a Spark write has finished."""
     file_system, pattern = locate(spark, f"{path}/*/_SUCCESS")

@@ -29,12 +29,6 @@ def write_lines(
     writer.partitionBy(*partition_by).text(folder, compression=compression, lineSep="\n")
 
 
-def replace_subfolders(lines: DataFrame, folder: str, *partition_by: str) -> None:
-    """Like `write_lines`, but only the subfolders that get a line are replaced."""
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**NO_CHECKSUM_FILES).partitionBy(*partition_by).text(folder, lineSep="\n")
-
-
 def read_lines(spark: SparkSession, *folders: str) -> DataFrame:
     """Every line of every file under the folders, as `line_text`."""
     lines = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True)

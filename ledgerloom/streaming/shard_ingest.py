@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.operators.documents import GraphFormat
 from ledgerloom.plans.shard_graph import ShardGraph
 from ledgerloom.plans.shard_repair import run_shard_repair
 from ledgerloom.sources.archive import RestoredFolder, restore_folder
 from ledgerloom.sources.shards import SHARD_SUFFIX, only_shards
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.folders import refuse_overlap
-from ledgerloom.storage.workspace import materialize, new_folder, snapshot
+from ledgerloom.storage.workspace import materialize, new_folder
 from ledgerloom.streaming.feeds import replay_batch_size
 from ledgerloom.streaming.folder_job import FILES_PER_BATCH, FolderJob
 from ledgerloom.streaming.job import Pace
@@ -22,22 +23,27 @@ class ShardIngest(FolderJob):
     The ledger knows the size and time of each shard that is done or broken. A shard that is offered
     twice, even after the stream's checkpoint was lost, is built once. One that has changed is built
     again, and replaces its own documents, bad lines and fault.
+    A batch merges only its own shards' entries of the ledger.
     """
 
     suffix = SHARD_SUFFIX
     identity = ["file_path", "modified_at", "file_size"]
 
-    def __init__(self, spark: SparkSession, shard_dir: str, output_dir: str, progress_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        shard_dir: str,
+        output_dir: str,
+        progress_dir: str,
+        style: GraphFormat = GraphFormat(),
+    ):
         refuse_overlap(spark, shard_dir, output_dir, progress_dir)
         super().__init__(spark, shard_dir, progress_dir)
-        self.graph = ShardGraph(spark, output_dir, progress_dir)
+        self.graph = ShardGraph(spark, output_dir, progress_dir, style)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = F.format_string("%d bytes at %d", "file_size", F.unix_micros("modified_at"))
-        offered, done = batch.withColumn("version", version), self.graph.ledger.read()
-        pending = snapshot(offered.join(done, ["file_path", "version"], "anti"), n="count(*)")
-        if pending.metrics["n"]:
-            self.graph.build(self.inbox, pending.rows)
+        self.graph.build(self.inbox, batch.withColumn("version", version), again=False)
 
     def read(self) -> DataFrame:
         return self.graph.counts()
@@ -50,9 +56,11 @@ def start_shard_ingest(
     progress_dir: str,
     shards_per_batch: int = FILES_PER_BATCH,
     pace: Pace = Pace(),
+    style: GraphFormat = GraphFormat(),
 ) -> StreamingQuery:
     """Start or resume building the graph from the `.gz` files that arrive under `shard_dir`."""
-    return ShardIngest(spark, shard_dir, output_dir, progress_dir).follow(shards_per_batch, pace)
+    job = ShardIngest(spark, shard_dir, output_dir, progress_dir, style)
+    return job.follow(shards_per_batch, pace)
 
 
 def ingest_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from ledgerloom.streaming import address_watch, block_store, chain_monitor, coin
 from ledgerloom.streaming.feeds import follow_table
 from ledgerloom.streaming.job import Pace
 from tests.support import model, wire
+from tests.support.crashes import crash_before_commit
 from tests.support.tables import (
     assert_same_rows,
     collect,
@@ -198,18 +199,18 @@ def ingested(job):
 
 
 def block_origins(graph_dir):
-    lines = (line for f in graph_dir.glob("label=block/*/part-*") for line in f.open())
-    return sorted(json.loads(line)["Origin"] for line in lines if line != "\n")
+    files = (graph_dir / "block").iterdir()
+    return sorted(file.stem for file in files for line in file.open() if json.loads(line))
 
 
 def test_ingest_neither_loses_nor_doubles_a_shard(new_ingest, tmp_path):
     line, inbox = wire.block_bytes(wire.genesis()).hex(), tmp_path / "inbox"
     (inbox / "one.gz").write_bytes(wire.shard(line, "junk", line))
     crashing = new_ingest()
-    object.__setattr__(crashing.graph.ledger, "write", CrashAfter(lambda *_: None))
-    with pytest.raises(StreamingQueryException):
+    crash_before_commit(crashing.graph)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
         ingested(crashing)
-    assert new_ingest().read().isEmpty()
+    assert block_origins(tmp_path / "graph") and new_ingest().read().isEmpty()
 
     (inbox / "two.gz").write_bytes(wire.shard(line))
     counts = ingested(new_ingest())
@@ -231,7 +232,7 @@ def test_a_replaced_shard_replaces_its_own_output_and_no_other(new_ingest, tmp_p
         for name, content in shards.items():
             (inbox / name).write_bytes(content)
         counts = ingested(new_ingest())
-        untouched.append({f for f in tmp_path.glob("graph/*/*/part-*") if ".c.gz" in f.read_text()})
+        untouched.append({(f, f.stat().st_mtime_ns) for f in tmp_path.glob("graph/*/.c.gz.txt")})
 
     assert untouched[0] == untouched[1] != set()
     assert block_origins(tmp_path / "graph") == [".c.gz", "a.gz", "a.gz"]
@@ -244,7 +245,7 @@ def test_a_running_ingest_reports_a_shard_of_no_bytes(new_ingest, tmp_path):
     running = job.follow(pace=Pace("1 second"))
     (tmp_path / "inbox" / "late.gz").touch()
     deadline = time.monotonic() + 120
-    while running.isActive and not job.graph.ledger.next_batch_id() and time.monotonic() < deadline:
+    while running.isActive and job.graph.committed().isEmpty() and time.monotonic() < deadline:
         time.sleep(0.5)
     for stream in job.spark.streams.active:
         stream.stop()
