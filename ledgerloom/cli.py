@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.analytics import extracts
 from ledgerloom.catalog import all_queries
 from ledgerloom.graph import wallets
-from ledgerloom.labels import GRAPH_NAME
+from ledgerloom.labels import GRAPH_NAME, LABELS
 from ledgerloom.operators.documents import GraphFormat
 from ledgerloom.plans import (
+    address_backfill,
     address_book,
     bulk_export,
     chain_tables,
     extraction,
+    graph_audit,
     graph_build,
     graph_files,
     graph_import,
@@ -29,8 +31,8 @@ from ledgerloom.sources.files import Folder, scan_files
 from ledgerloom.sources.shards import SHARD_PREFIX, SHARD_SUFFIX, unpack_shards
 from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.sources.text_lines import scan_lines
 from ledgerloom.storage.folders import refuse_overlap
-from ledgerloom.storage.text_files import read_lines
 from ledgerloom.streaming import address_watch, block_store, chain_monitor, coins, shard_ingest
 from ledgerloom.streaming.feeds import follow_table
 from ledgerloom.streaming.folder_job import FILES_PER_BATCH
@@ -84,6 +86,26 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     shard_repair.run_shard_repair(spark, args.shards).groupBy("outcome").count().show()
 
 
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Check graph files against their ledger, and write a manifest of the shards to build again."""
+    files = shard_graph.ShardGraph(spark, args.graph_files, args.records).read_back()
+    damaged = files.where("not is_intact").selectExpr("file_path", "bigint(null) as file_size")
+    n_shards = extraction.write_manifest(damaged.distinct(), args.manifest, prefix="")
+    print(f"{n_shards} shards damaged")
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Find incomplete blocks in graph files, and write a manifest of the shards to build again."""
+    paths = args.graph_files, args.report, args.manifest
+    graph_audit.run_graph_audit(spark, *paths, args.prefix).groupBy("redo").count().show()
+
+
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw the graph files of the shards of a manifest, or just those of some labels."""
+    graph = shard_graph.ShardGraph(spark, args.graph_files, args.records)
+    graph.retire(extraction.read_manifest(spark, args.manifest), args.label)
+
+
 def _build_direct(spark: SparkSession, args: Namespace) -> None:
     """Turn block files straight into graph files."""
     style = GraphFormat(args.graph_name, args.previous_edges, origin=True)
@@ -113,19 +135,18 @@ def _load_chain(spark: SparkSession, args: Namespace) -> None:
 
 def _load_graph(spark: SparkSession, args: Namespace) -> None:
     """Read graph files into one typed table per label."""
-    lines = read_lines(spark, args.graph_files).select("_metadata.file_path", "line_text")
-    graph_files.write_label_tables(lines, args.output)
+    graph_files.write_label_tables(_graph_lines(spark, args), args.output)
 
 
 def _import_graph(spark: SparkSession, args: Namespace) -> None:
     """Turn graph files into a data folder's stored graph."""
-    graph_import.write_stored_graph(read_lines(spark, args.graph_files), args.data)
+    graph_import.write_stored_graph(_graph_lines(spark, args), args.data)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite graph files with each element once."""
     refuse_overlap(spark, args.graph_files, args.output)
-    graph_files.write_compacted(read_lines(spark, args.graph_files), args.output)
+    graph_files.write_compacted(_graph_lines(spark, args), args.output)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -133,6 +154,17 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     graph_upkeep.write_merged_graph(_parsed_blocks(spark, args), args.onto, args.output)
 
 
+def _index_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Store the order of the inputs of parsed blocks, which tracing coins needs."""
+    graph_upkeep.write_input_order(_parsed_blocks(spark, args), args.data)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Copy stored outputs and spends, adding addresses for script-hash and witness locks."""
+    gained = address_backfill.write_backfilled_graph(spark, args.data, args.output)
+    gained.groupBy("kind").count().show()
+
+
 def _rollback(spark: SparkSession, args: Namespace) -> None:
     """Copy a stored graph without its losing forks."""
     graph_upkeep.write_without_forks(spark, args.data, args.output)
@@ -177,9 +209,9 @@ def _update_wallets(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Build graph files from shards as they arrive."""
-    shard_ingest.start_shard_ingest(
-        spark, args.shards, args.output, args.progress, args.files_per_batch, Pace(args.every)
-    ).awaitTermination()
+    style = GraphFormat(args.graph_name, args.previous_edges, args.origin)
+    job = shard_ingest.ShardIngest(spark, args.shards, args.output, args.progress, style)
+    job.follow(args.files_per_batch, Pace(args.every)).awaitTermination()
 
 
 def _store_blocks(spark: SparkSession, args: Namespace) -> None:
@@ -222,6 +254,12 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show()
 
 
+def _graph_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.records:
+        return shard_graph.ShardGraph(spark, args.graph_files, args.records).lines()
+    return scan_lines(spark, args.graph_files)
+
+
 def _parsed_blocks(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(SCHEMAS["parsed_blocks"]).parquet(args.blocks)
 
@@ -255,10 +293,18 @@ def _parser() -> ArgumentParser:
     dispatch = command("dispatch", _dispatch, "bucket", "manifest")
     dispatch.add_argument("--prefix", default=SHARD_PREFIX)
     staged = command("build", _build, "shards", "output", "rejects")
-    staged.add_argument("--origin", action="store_true", help="name its shard in each document")
+    ingest = command("ingest", _ingest, "shards", "output", "progress")
+    for build in (staged, ingest):
+        build.add_argument("--origin", action="store_true", help="name its shard in each document")
     staged.add_argument("--manifest", help="build just these shards of the bucket, keep the rest")
     command("repair", _repair, "shards")
-    for build in (staged, command("build-direct", _build_direct, "input", "output", "errors")):
+    command("verify", _verify, "graph_files", "records", "manifest")
+    audit = command("audit", _audit, "graph_files", "report", "manifest")
+    audit.add_argument("--prefix", default="", help="where the label folders lie, like epgm/")
+    retire = command("retire", _retire, "graph_files", "records", "manifest")
+    retire.add_argument("--label", action="append", choices=LABELS)
+    direct = command("build-direct", _build_direct, "input", "output", "errors")
+    for build in (staged, ingest, direct):
         build.add_argument("--graph-name", default=GRAPH_NAME)
         build.add_argument("--previous-edges", action="store_true", help="link blocks to parents")
     summarise = command("summarise", _summarise, "input", "output", "errors")
@@ -268,11 +314,16 @@ def _parser() -> ArgumentParser:
 
     command("parse", _parse, "input", "data")
     command("load-chain", _load_chain, "shards", "output")
-    command("load-graph", _load_graph, "graph_files", "output")
-    command("import-graph", _import_graph, "graph_files", "data")
-    command("compact", _compact, "graph_files", "output")
+    for reader in (
+        command("load-graph", _load_graph, "graph_files", "output"),
+        command("import-graph", _import_graph, "graph_files", "data"),
+        command("compact", _compact, "graph_files", "output"),
+    ):
+        reader.add_argument("--records", help="read only the files that the ledger there commits")
     merge = command("merge", _merge, "blocks", "output")
     merge.add_argument("--onto", help="the data folder of the graph so far")
+    command("index-inputs", _index_inputs, "blocks", "data")
+    command("backfill-addresses", _backfill, "data", "output")
     command("rollback", _rollback, "data", "output")
     command("export", _export, "data", "output")
     sample = command("sample", _sample, "data", "output")
@@ -291,7 +342,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("folder")
     for stream in (
         follow,
-        command("ingest", _ingest, "shards", "output", "progress"),
+        ingest,
         command("store-blocks", _store_blocks, "input", "folder"),
         command("alert", _alert, "feed", "watchlist", "folder"),
     ):

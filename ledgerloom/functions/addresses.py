@@ -1,6 +1,6 @@
 """Addresses of outputs and signers of inputs.
 
-Spark has neither RIPEMD-160 nor Base58, so both run over Arrow batches. Busy addresses repeat
+Spark has no RIPEMD-160, Base58 or Bech32, so these run over Arrow batches. Busy addresses repeat
 within a batch and are worked out once.
 """
 
@@ -8,9 +8,10 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from ledgerloom.functions.scripts import ADDRESS_TYPES, operations
 
@@ -22,6 +23,13 @@ SCRIPT_VERSION = b"\x05"
 KEY_PREFIXES = {33: (2, 3), 65: (4, 6, 7)}
 LONGEST_REDEEM_SCRIPT = 520
 
+# Witness addresses (BIP 173 and BIP 350): the main network's prefix, the digits, the generator of
+# the checksum, and what the checksum is masked with in version 0 and in later versions.
+WITNESS_PREFIX = b"bc"
+BECH32_DIGITS = b"qpzry9x8gf2tvdw0s3jn54khce6mua7l"
+BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
+BECH32_MASK, BECH32M_MASK = 1, 0x2BC830A3
+
 _P2PKH_BYTES = 25
 _SIGNER = StructType().add("signed_by", "string").add("signed_by_address", "string")
 
@@ -43,6 +51,57 @@ def input_signer(script: Column | str) -> Column:
     return F.arrow_udf(_signers, _SIGNER)(script)
 
 
+def hash160(data: Column | str) -> Column:
+    """RIPEMD-160 of the SHA-256 of bytes that are not null."""
+
+    def hashes(values: pa.Array) -> pa.Array:
+        return pa.array(map(_hash160, values.to_pylist()), pa.binary())
+
+    return F.arrow_udf(hashes, BinaryType())(data)
+
+
+def script_hash_address(script_hash: Column) -> Column:
+    """The `p2sh` address of a 20-byte hash, or null."""
+
+    def addresses(hashes: pa.Array) -> pa.Array:
+        unique = hashes.dictionary_encode()
+        versioned = [SCRIPT_VERSION + value for value in unique.dictionary.to_pylist()]
+        return base58_check(versioned).take(unique.indices)
+
+    return F.arrow_udf(addresses, StringType())(script_hash)
+
+
+def witness_address(version: Column, program: Column) -> Column:
+    """The lower-case `bc1` address of a witness version and program; null for a null program."""
+    return F.arrow_udf(_witness_addresses, StringType())(version, program)
+
+
+def _witness_addresses(versions: pa.Array, programs: pa.Array) -> pa.Array:
+    lengths, addresses = pc.binary_length(programs), pa.nulls(len(programs), pa.string())
+    for length in lengths.drop_null().unique():
+        fits = pc.equal(lengths, length).fill_null(False)
+        data = np.frombuffer(b"".join(programs.filter(fits).to_pylist()), np.uint8)
+        encoded = _bech32(versions.filter(fits).to_numpy(), data.reshape(-1, length.as_py()))
+        addresses = pc.replace_with_mask(addresses, fits, encoded)
+    return addresses
+
+
+def _bech32(versions: np.ndarray, programs: np.ndarray) -> pa.Array:
+    """Encode programs of one length, a digit of all of them at a time."""
+    bits = np.unpackbits(programs, axis=1, count=-(-8 * programs.shape[1] // 5) * 5)
+    digits = [versions, *(bits.reshape(len(programs), -1, 5) @ [16, 8, 4, 2, 1]).T]
+    prefix = [*(c >> 5 for c in WITNESS_PREFIX), 0, *(c & 31 for c in WITNESS_PREFIX)]
+    feedback = np.bitwise_xor.reduce((np.arange(32)[:, None] >> range(5) & 1) * BECH32_GENERATOR, 1)
+    check = np.ones(len(programs), np.int64)
+    for digit in (*prefix, *digits, *[0] * 6):
+        check = (check & 2**25 - 1) << 5 ^ digit ^ feedback[check >> 25]
+    check ^= np.where(versions == 0, BECH32_MASK, BECH32M_MASK)
+    digits += [check >> shift & 31 for shift in range(25, -1, -5)]
+    letters = np.frombuffer(BECH32_DIGITS, np.uint8)[np.column_stack(digits)]
+    texts = np.char.add(WITNESS_PREFIX + b"1", letters.view(f"S{len(digits)}").ravel())
+    return pa.array(texts).cast(pa.string())
+
+
 def _signers(scripts: pa.Array) -> pa.Array:
     signers = pa.array(map(_signer, scripts.to_pylist()), pa.binary()).dictionary_encode()
     unique = signers.dictionary.to_pylist()

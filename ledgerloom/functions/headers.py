@@ -61,18 +61,22 @@ def block_work(bits: Column | str) -> Column:
     return F.arrow_udf(_work, DecimalType(38, 0))(bits)
 
 
-def merkle_root(wire_hashes: Column) -> Column:
-    """The root over an array of binary hashes, null if it is empty."""
+def merkle_root(wire_hashes: Column, least_height: Column | int = 0) -> Column:
+    """The root over an array of binary hashes, null if it is empty.
 
-    def halve(level: Column, _: Column) -> Column:
+    A root below `least_height` is paired with itself up to there, as it is within a larger tree.
+    """
+
+    def halve(level: Column, height: Column) -> Column:
         def parent(left: Column) -> Column:
             right = F.coalesce(F.get(level, left + 1), F.get(level, left))
             return double_sha256(F.concat(F.get(level, left), right))
 
         lefts = F.sequence(F.lit(0), F.size(level) - 1, F.lit(2))
-        return F.when(F.size(level) > 1, F.transform(lefts, parent)).otherwise(level)
+        goes_on = (F.size(level) > 1) | (height <= least_height)
+        return F.when(goes_on, F.transform(lefts, parent)).otherwise(level)
 
-    # No array is longer than 2^31, and halving a single hash leaves it as it is.
+    # No array is longer than 2^31, and the steps beyond the root leave it as it is.
     levels = F.sequence(F.lit(1), F.lit(31))
     return F.get(F.aggregate(levels, wire_hashes.cast("array<binary>"), halve), 0)
 

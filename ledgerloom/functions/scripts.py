@@ -88,6 +88,20 @@ def carried_data(script: Column | str) -> Column:
     return F.arrow_udf(_leading_pushes, BinaryType())(script)
 
 
+def last_push(script: Column | str) -> Column:
+    """The bytes that a script pushes last if it is nothing but complete pushes, else null."""
+    return F.arrow_udf(_last_pushes, BinaryType())(script)
+
+
+def multisig_terms(script_hex: Column) -> dict[str, Column]:
+    """`n_required` and the `public_keys`, in their order, of a script that is `multisig`."""
+    pushes = F.regexp_extract_all(F.substr(script_hex, F.lit(3)), F.lit(rf"\G{_PUSHED_KEY}"), 0)
+    return {
+        "n_required": F.conv(F.substring(script_hex, 1, 2), 16, 10).cast("int") - 0x50,
+        "public_keys": F.transform(pushes, lambda push: F.substr(push, F.lit(3))),
+    }
+
+
 def operations(script: bytes) -> list[Operation]:
     """A script's pushes as bytes and other opcodes as numbers; a cut-off push ends it with None."""
     found: list[Operation] = []
@@ -126,6 +140,12 @@ def _walked_text(scripts: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string()).take(unique.indices)
 
 
+def _last_pushes(scripts: pa.Array) -> pa.Array:
+    walked = map(operations, scripts.to_pylist())
+    lasts = [found[-1] if set(map(type, found)) == {bytes} else None for found in walked]
+    return pa.array(lasts, pa.binary())
+
+
 def _leading_pushes(scripts: pa.Array) -> pa.Array:
     def pushed(script: bytes) -> bytes:
         return b"".join(takewhile(lambda op: isinstance(op, bytes), operations(script[1:])))

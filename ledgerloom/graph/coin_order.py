@@ -10,8 +10,12 @@ run's `fate` is null while it moves on, and then:
 
 - `unspent`: it still lies in `target`.
 - `fee`: it was paid as a fee by the transaction that made `target`.
-- `untraceable`: `target` was spent, but the spender's outputs, or the value of one of its earlier
-  inputs, are not stored.
+- `unknown`: `target` entered a transaction where its place cannot be told. An earlier input, or the
+  output that one names, is missing, or the transaction's outputs are absent or skip a position.
+
+The ledger is the stored outputs and inputs together with those of the parsed blocks, losing forks
+included; a stored row wins. Of the inputs that name one output, that with the least txid and then
+position gets the coins, while the others still take up their full value in their line-ups.
 """
 
 from functools import reduce
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
+from ledgerloom.functions.ids import dashed_id
 from ledgerloom.operators.enrich import with_address
 from ledgerloom.operators.flatten import output_rows, spend_rows, transaction_rows
 from ledgerloom.operators.intervals import Slots
@@ -29,7 +34,6 @@ from ledgerloom.sources.stored_graph import (
     OUTPOINT,
     OUTPUT_KEY,
     TXID,
-    StoredGraph,
     as_outpoint,
     as_output_key,
     with_compact_keys,
@@ -45,24 +49,38 @@ BROADCAST_RUNS = 1_000_000
 _MOVES_PER_STEP = 300_000
 _MOST_STEPS_PER_STRIDE = 48
 
+_INPUT_KEY = ["txid", "input_index"]
+
 
 def trace_coins_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each satoshi of every output to a watched address lies now, however far it went.
+    """How many satoshi of every output to a watched address have ended in each place, and how.
 
-    The runs of one watched output cover it exactly. `position` is where a run begins in its present
-    output, or in the fee of `txid`. The stored graph keeps no order of inputs, so there they are
-    taken in the order of the outputs they name, as BIP 69 has it. Of rival spends of one output,
-    the one with the least txid gets the coins.
+    The `place` is an output if they are `unspent`, and else the transaction that they entered. Each
+    `origin` is traced on its own, also through other origins, and its rows add up to its value.
     """
-    outputs, spends = _ledger(spark, data_dir)
+    is_unspent = F.col("fate") == "unspent"
+    place = dashed_id("txid", F.when(is_unspent, F.col("output_index"))).alias("place")
+    origin = dashed_id("source_txid", "source_index").alias("origin")
+    ends = coin_trails(spark, data_dir).groupBy(origin, place, "fate")
+    return ends.agg(F.sum("satoshi").alias("satoshi"))
+
+
+def coin_trails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken runs of satoshi behind `trace_coins_in_order`, and how many hops each has made.
+
+    A run begins at `source_position` of its origin. It now begins at `position` of an unspent
+    output, or of the fee of `txid`; if its fate is unknown, only that transaction is given.
+    """
+    outputs, inputs = _ledger(spark, data_dir)
     watched = materialize(skew_join(outputs, watched_addresses(spark, data_dir), "address", "semi"))
-    runs = follow(_whole_outputs(watched), single_moves(outputs, spends))
+    runs = follow(_whole_outputs(watched), single_moves(outputs, inputs))
 
     sources = watched.selectExpr(
         "id as source", "address", "txid as source_txid", "output_index as source_index"
     )
-    targets = outputs.selectExpr("id as target", *OUTPUT_KEY)
+    targets = outputs.selectExpr("id as target", *OUTPUT_KEY, "taker")
     named = skew_join(skew_join(runs, sources, "source"), targets, "target")
+    named = named.withColumn("txid", F.expr("if(fate = 'unknown', taker.txid, txid)"))
     return with_hex_text(named, "source_txid", "txid").selectExpr(
         "address as watched_address",
         "source_txid",
@@ -71,30 +89,31 @@ def trace_coins_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
         "stop - start as satoshi",
         "fate",
         "txid",
-        "if(fate = 'fee', null, int(output_index)) as output_index",
-        "start + shift as position",
+        "if(fate = 'unspent', int(output_index), null) as output_index",
+        "if(fate = 'unknown', null, start + shift) as position",
         "hops",
     )
 
 
-def single_moves(outputs: DataFrame, spends: DataFrame) -> DataFrame:
+def single_moves(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
     """Runs that cover every spent output and tell where one transaction puts its satoshi."""
-    named = as_outpoint(outputs).select(*OUTPOINT, "id", "satoshi", "spender")
+    named = as_outpoint(outputs).select(*OUTPOINT, "id", "satoshi", "taker")
     inputs = running_totals(
-        skew_join(spends, named, OUTPOINT, "left")
-        .withColumn("wins", F.expr("txid = spender"))
-        .drop("spender"),
+        skew_join(inputs, named, OUTPOINT, "left")
+        .withColumn("wins", F.struct(*_INPUT_KEY) == F.col("taker"))
+        .drop("taker", *OUTPOINT),
         TXID,
-        ["input_index", *OUTPOINT],
+        ["input_index"],
         ends=F.expr("coalesce(satoshi, 0)"),
-        n_unknown=F.expr("int(satoshi is null)"),
+        n_known=F.expr("int(satoshi is not null)"),
     )
     totals = outputs.groupBy("txid").agg(
-        F.sum("satoshi").alias("dealt"), F.min("id").alias("first")
+        F.expr("if(max(output_index) = count(*) - 1, sum(satoshi), null) as dealt"),
+        F.min("id").alias("first"),
     )
     inputs = materialize(
         skew_join(inputs.where("wins and satoshi > 0"), totals, "txid", "left")
-        .withColumn("is_placed", F.expr("n_unknown = 0 and dealt is not null"))
+        .withColumn("is_placed", F.expr("n_known = input_index + 1 and dealt is not null"))
         .select("txid", "id", "satoshi", "ends", "dealt", "first", "is_placed")
     )
     placed, lost = inputs.where("is_placed"), inputs.where("not is_placed")
@@ -108,7 +127,7 @@ def single_moves(outputs: DataFrame, spends: DataFrame) -> DataFrame:
     return (
         _overlaps(paid)
         .union(_overlaps(fees.withColumn("fate", F.lit("fee"))))
-        .union(_whole_outputs(lost.withColumn("fate", F.lit("untraceable"))))
+        .union(_whole_outputs(lost.withColumn("fate", F.lit("unknown"))))
     )
 
 
@@ -172,28 +191,25 @@ class _Stride:
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The outputs, numbered and with their `spender`, and the spends, stored or newly decoded."""
-    graph = StoredGraph(spark, data_dir)
+    """The outputs, numbered and with the input that is their `taker`, and the inputs."""
     transactions = transaction_rows(read_table(spark, data_dir, "parsed_blocks"))
 
-    decoded_spends = with_compact_keys(spend_rows(transactions))
-    spends = decoded_spends.select("txid", *OUTPOINT, "input_index").unionByName(
-        graph.spend_rows.select("txid", *OUTPOINT), allowMissingColumns=True
-    )
-    spenders = as_output_key(spends.groupBy(*OUTPOINT).agg(F.min("txid").alias("spender")))
+    def united(table: str, decoded: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+        stored = read_table(spark, data_dir, table).selectExpr("false as is_new", *key, *values)
+        rows = with_compact_keys(stored.union(decoded.selectExpr("true", *key, *values)))
+        chosen = rows.groupBy(*key).agg(F.min(F.struct("is_new", *values)).alias("chosen"))
+        return chosen.select(*key, "chosen.*").drop("is_new")
 
-    columns = [*OUTPUT_KEY, "satoshi", "address"]
+    inputs = materialize(united("graph_inputs", spend_rows(transactions), _INPUT_KEY, OUTPOINT))
+    takers = inputs.groupBy(*OUTPOINT).agg(F.min(F.struct(*_INPUT_KEY)).alias("taker"))
+    decoded = with_address(output_rows(transactions))
     outputs = (
-        graph.output_rows.select(columns)
-        .union(with_compact_keys(with_address(output_rows(transactions))).select(columns))
-        .groupBy(*OUTPUT_KEY)
-        .agg(F.max("satoshi").alias("satoshi"), F.max("address").alias("address"))
-        .join(spenders, OUTPUT_KEY, "left")
-        .withColumn("fate", F.expr("if(spender is null, 'unspent', null)"))
+        united("graph_txouts", decoded, OUTPUT_KEY, ["satoshi", "address"])
+        .join(as_output_key(takers), OUTPUT_KEY, "left")
+        .withColumn("fate", F.expr("if(taker is null, 'unspent', null)"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    first_position = F.min("input_index").alias("input_index")
-    return materialize(outputs), spends.groupBy("txid", *OUTPOINT).agg(first_position)
+    return materialize(outputs), inputs
 
 
 def _whole_outputs(outputs: DataFrame) -> DataFrame:

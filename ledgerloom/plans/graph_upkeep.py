@@ -59,6 +59,13 @@ def write_merged_graph(
     return _write_beside(spark, merged, graph_dir, output_dir)
 
 
+def write_input_order(blocks: DataFrame, data_dir: str) -> DataFrame:
+    """Replace `graph_inputs`, which has the positions that spends lack, by the blocks' inputs."""
+    columns = empty_table(blocks.sparkSession, "graph_inputs").columns
+    inputs = spend_rows(transaction_rows(blocks)).select(columns).distinct()
+    return write_table(inputs, data_dir, "graph_inputs")
+
+
 def write_without_forks(spark: SparkSession, graph_dir: str, output_dir: str) -> DataFrame:
     """Write the graph of `graph_dir` without stale blocks, and report the keys that were left out.
 

@@ -31,6 +31,7 @@ SCHEMAS = {
     "graph_spends": """
         txid string, prev_txid string, prev_index bigint, signer_address string,
         script_length int""",
+    "graph_inputs": "txid string, input_index int, prev_txid string, prev_index bigint",
     "address_tags": """
         tag_id bigint, address string, category string, tag_source string, tagged_at timestamp""",
     "watchlist": "watch_id bigint, address string, case_name string, added_at timestamp",

@@ -74,6 +74,7 @@ def awkward_tables(seed=1):
             dict(tag_id=n, address=rng.choice([*addresses, None]), category=rng.choice(categories))
             for n in range(150)
         ],
+        "graph_inputs": [s for s in model.spends_of(stored + stored[:5]) if rng.random() < 0.97],
     }
 
 

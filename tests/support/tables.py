@@ -42,6 +42,7 @@ COLUMNS = {
     | dict(script_length=INT, script_text=TEXT),
     "graph_spends": dict(txid=TEXT, prev_txid=TEXT, prev_index=LONG, signer_address=TEXT)
     | dict(script_length=INT),
+    "graph_inputs": dict(txid=TEXT, input_index=INT, prev_txid=TEXT, prev_index=LONG),
     "address_tags": dict(tag_id=LONG, address=TEXT, category=TEXT, tag_source=TEXT, tagged_at=TIME),
     "watchlist": dict(watch_id=LONG, address=TEXT, case_name=TEXT, added_at=TIME),
 }

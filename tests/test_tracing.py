@@ -6,9 +6,9 @@ import pytest
 
 from ledgerloom.analytics.mixes import equal_output_mixes, link_mix_participants
 from ledgerloom.graph.chains import best_chain
-from ledgerloom.graph.coin_order import trace_coins_in_order
+from ledgerloom.graph.coin_order import coin_trails, trace_coins_in_order
 from tests.support import model
-from tests.support.tables import assert_same_rows, collect, rows_of, write_tables
+from tests.support.tables import COLUMNS, assert_same_rows, collect, rows_of, write_tables
 
 
 def test_best_chain(spark, data_dir):
@@ -19,23 +19,24 @@ def test_best_chain(spark, data_dir):
 def walked_trails(data_dir):
     """Follow every watched output one transaction at a time."""
     blocks = rows_of(data_dir, "parsed_blocks")
-    outputs = rows_of(data_dir, "graph_txouts") + model.outputs_of(blocks)
-    values, positions, spenders = defaultdict(dict), defaultdict(dict), defaultdict(set)
-    for o in outputs:
+    values, owners, inputs, takers = defaultdict(dict), {}, {}, defaultdict(set)
+    for o in model.outputs_of(blocks) + rows_of(data_dir, "graph_txouts"):
         values[o["txid"]][o["output_index"]] = o["satoshi"]
-    for s in rows_of(data_dir, "graph_spends") + model.spends_of(blocks)[::-1]:
-        positions[s["txid"]][s["prev_txid"], s["prev_index"]] = s.get("input_index", -1)
-        spenders[s["prev_txid"], s["prev_index"]].add(s["txid"])
+        owners[o["txid"], o["output_index"]] = o["address"]
+    for s in model.spends_of(blocks) + rows_of(data_dir, "graph_inputs"):
+        inputs[s["txid"], s["input_index"]] = s["prev_txid"], s["prev_index"]
+    for taker, coin in inputs.items():
+        takers[coin].add(taker)
 
     def follow(coin, at, size, source_at, hops):
-        if coin not in spenders:
+        if coin not in takers:
             yield source_at, size, "unspent", *coin, at, hops
             return
-        txid = min(spenders[coin])
-        order = sorted(positions[txid], key=lambda named: (positions[txid][named], named))
-        earlier = [values[prev].get(index) for prev, index in order[: order.index(coin)]]
-        if None in earlier or not values[txid]:
-            yield source_at, size, "untraceable", *coin, at, hops
+        txid, position = min(takers[coin])
+        named = (inputs.get((txid, n), (None, None)) for n in range(position))
+        earlier = [values[prev].get(index) for prev, index in named]
+        if None in earlier or sorted(values[txid]) != list(range(len(values[txid]) or 1)):
+            yield source_at, size, "unknown", txid, None, None, hops
             return
         at, begins = at + sum(earlier), 0
         for index, value in [*sorted(values[txid].items()), (None, 2**70)]:
@@ -48,26 +49,53 @@ def walked_trails(data_dir):
             begins += value
 
     watched = {entry["address"] for entry in rows_of(data_dir, "watchlist")} - {None}
-    sources = {(o["address"], o["txid"], o["output_index"]) for o in outputs if o["satoshi"]}
     return [
         (address, txid, index, *run)
-        for address, txid, index in sources
-        if address in watched
+        for (txid, index), address in owners.items()
+        if address in watched and values[txid][index]
         for run in follow((txid, index), 0, values[txid][index], 0, 0)
     ]
 
 
 def test_trace_coins_in_order(spark, data_dir):
-    assert_same_rows(trace_coins_in_order(spark, data_dir), walked_trails(data_dir))
+    ends = Counter()
+    for _, source, index, _, satoshi, fate, txid, position, *_ in walked_trails(data_dir):
+        place = f"{txid}-{position}" if fate == "unspent" else txid
+        ends[f"{source}-{index}", place, fate] += satoshi
+    assert_same_rows(trace_coins_in_order(spark, data_dir), [(*end, n) for end, n in ends.items()])
 
 
 @pytest.mark.usefixtures("hot_keys")
 def test_trails_through_crowded_outputs(spark, awkward_dir):
-    assert_same_rows(trace_coins_in_order(spark, awkward_dir), walked_trails(awkward_dir))
+    assert_same_rows(coin_trails(spark, awkward_dir), walked_trails(awkward_dir))
 
 
 def test_the_odd_rows_give_trails_of_every_fate(awkward_dir):
-    assert {row[5] for row in walked_trails(awkward_dir)} == {"unspent", "fee", "untraceable"}
+    assert {row[5] for row in walked_trails(awkward_dir)} == {"unspent", "fee", "unknown"}
+
+
+def test_rivals_take_up_room_and_gaps_end_a_trail(spark, tmp_path):
+    # Made-up txids: a pays four watched outputs, which b to e spend.
+    a, b, c, d, e = (letter * 64 for letter in "abcde")
+    made = [(a, n, 10, "watched") for n in range(4)]
+    made += [(b, 0, 4, None), (c, 0, 13, "watched"), (d, 0, 10, None), (e, 1, 10, None)]
+    named = [(b, 0, a, 0), (b, 1, a, 0), (c, 0, a, 0), (c, 1, a, 1), (d, 1, a, 2), (e, 0, a, 3)]
+    data_dir = write_tables(
+        tmp_path,
+        graph_txouts=[dict(zip(COLUMNS["graph_txouts"], row)) for row in made],
+        graph_inputs=[dict(zip(COLUMNS["graph_inputs"], row)) for row in named * 2],
+        watchlist=[dict(watch_id=1, address="watched", case_name="case")],
+    )
+    expected = [
+        (f"{a}-0", f"{b}-0", "unspent", 4),
+        (f"{a}-0", b, "fee", 6),
+        (f"{a}-1", f"{c}-0", "unspent", 3),
+        (f"{a}-1", c, "fee", 7),
+        (f"{a}-2", d, "unknown", 10),
+        (f"{a}-3", e, "unknown", 10),
+        (f"{c}-0", f"{c}-0", "unspent", 13),
+    ]
+    assert_same_rows(trace_coins_in_order(spark, data_dir), expected)
 
 
 def test_mix_probabilities_sum_to_one_for_every_output(spark, data_dir):
