@@ -1,77 +1,111 @@
-"""Stupid-backoff language-model scores (Brants et al., 2007), computed as a join.
-
-1. Documents are exploded into hashed n-grams of every order and counted per block of documents.
-2. The partial counts are summed into a count table that is partitioned into shards by hash.
-3. The exploded n-grams are joined to that table, shard by shard.
-4. The counts go back to their block, where each word backs off and each document is summed.
-
-A shuffled row holds all n-grams that one block has in one shard, at about four bytes each. Since a
-block names an n-gram once, the most frequent phrase weighs no more than one entry per block.
-Blocks and shards are of a fixed size and grow in number with the corpus. Nothing is broadcast.
-
-Within its shard of about a million, an n-gram is known by a 38-bit fingerprint, so a few n-grams in
-a million share their count with another.
+"""Stupid-backoff language-model scores (Brants et al., 2007), computed relationally.
+
+1. Documents are exploded into n-grams, which go by 64-bit hashes, and counted per block of
+   documents. So even the most frequent phrase is just one row per block.
+2. Spark sums these rows into a count table that is partitioned into shards by hash.
+3. Spark joins the exploded n-grams to that table.
+4. The counts go back to their block, where each word backs off to its longest known n-gram.
+5. Spark sums the words of each document.
+
+A block's n-grams travel to their shard as arrays, at half the size of rows, and become rows again
+there. Orders are joined one after the other, so only one order's shuffle is on disk at a time.
+Blocks and shards grow in number with the corpus, and nothing is broadcast.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from ledgerloom.llm import arrays, text, varints
-from ledgerloom.llm.corpus import Blocks, Columns, deal_into_blocks, table_maker
+from pyspark.sql import functions as F
+
+from ledgerloom.llm import arrays, text
+from ledgerloom.llm.corpus import (
+    Blocks,
+    Columns,
+    annotate,
+    deal_into_blocks,
+    map_batches,
+    table_maker,
+)
+from ledgerloom.session import changed_settings
+from ledgerloom.storage.workspace import materialize
 
 BLOCK_BYTES = 4 * 2**20
-FINGERPRINT_BITS = 38
 
-SCORES = (
-    "doc_id long, n_words long, n_unknown long, n_backed_off long, log10_score double, "
-    "perplexity double"
-)
-_NGRAMS = "shard long, block long, fingerprints binary, counts binary"
-_COUNTS = "shard long, fingerprints binary, counts binary"
-_MATCHES = "block long, shard long, counts binary"
+# Up to here a shard is as small as a block, and is joined in memory. Beyond, shards grow instead,
+# so that a block's arrays do not thin out, and they are joined by sorting.
+_SMALL_SHARDS = 2**15
 
-_MAX_SHARDS = 1 << 63 - FINGERPRINT_BITS
-_FINGERPRINT = (1 << FINGERPRINT_BITS) - 1
+# A hash's shard is told by its leading bits.
+_SHARD_BITS = 24
 
-# The n-gram of no words, whose count is the number of all words. It sorts before every other key.
+# The hash of the n-gram of no words. Its count is the number of all words.
 _EMPTY_NGRAM = 0
 
+# A join on shard and hash may reuse a shuffle by shard, whose files go as soon as it has ended.
+_JOIN_SETTINGS = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
-@dataclass(frozen=True)
-class NgramCounts:
-    """A model: one row per shard in `table`, which may be stored and read like any other."""
-
-    table: DataFrame
-    order: int
-    n_shards: int
+_PACKED = "shard int, block int, first_slot int, ngrams array<long>, counts array<int>"
+_MATCHES = "block long, steps array<int>, totals array<long>"
+_WORDS = "doc_id long, row long, log10_score double, is_unknown boolean, has_backed_off boolean"
 
 
 def count_ngrams(
     docs: DataFrame, order: int = 3, min_count: int = 1, block_bytes: int = BLOCK_BYTES
-) -> NgramCounts:
-    """Count the n-grams of up to `order` words in all documents; see `text.terms` for words."""
-    blocks = deal_into_blocks(docs, block_bytes)
-    n_shards = min(blocks.count, _MAX_SHARDS)
-    return NgramCounts(_summed(_exploded(blocks, order, n_shards), min_count), order, n_shards)
+) -> DataFrame:
+    """The table `order, ngram, n` for all n-grams of up to `order` words; see `text.terms`.
+
+    Its row of order 0 counts all words. `with_ngram` gives the key of a phrase.
+    """
+    blocks, tables = deal_into_blocks(docs, block_bytes), []
+    for size in range(1, order + 1):
+        counts = _summed(_exploded(blocks, size)).where(F.col("n") >= min_count)
+        n_words = F.when(F.col("ngram") == _EMPTY_NGRAM, 0).otherwise(size)
+        tables.append(counts.select(n_words.alias("order"), "ngram", "n"))
+    return reduce(DataFrame.union, tables)
+
+
+def with_ngram(phrases: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns `keep`, and the `order` and `ngram` by which a count table knows each `text`."""
+
+    def keys(texts: pa.Array) -> Columns:
+        words, found = text.terms(texts), np.full(len(texts), _EMPTY_NGRAM, np.uint64)
+        for size in np.unique(words.counts[words.counts > 0]):
+            rows = np.flatnonzero(words.counts == size)
+            found[rows] = words.ngrams(size)[words.offsets[rows + 1] - 1]
+        return {"order": words.counts, "ngram": found.view(np.int64)}
+
+    return annotate(phrases, keys, "order int, ngram long", keep)
 
 
 def score_documents(
-    docs: DataFrame, model: NgramCounts, penalty: float = 0.4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    counts: DataFrame,
+    order: int = 3,
+    penalty: float = 0.4,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """One row of `SCORES` per row of `docs`, under a model of some other corpus.
+    """`doc_id, n_words, n_unknown, n_backed_off, log10_score, perplexity` under a count table.
 
     A word scores the relative frequency of the longest known n-gram that ends with it, times
     `penalty` for each longer one that is unknown. An unknown word counts as seen once, at one more
-    penalty. A text without words has the score 0 and a null perplexity. Rows with a null or
-    repeated `doc_id` are scored each on its own.
+    penalty. Texts of any length are read whole. A null text, or one without words, has the score 0
+    and a null perplexity. Rows with a null or repeated `doc_id` are scored each on its own, an
+    empty table gives no rows, and no other column is read.
     """
     blocks = deal_into_blocks(docs, block_bytes)
-    ngrams = _exploded(blocks, model.order, model.n_shards)
-    return _scored(blocks, ngrams, model, penalty, leave_out=False)
+
+    def counted(ngrams: DataFrame, size: int) -> DataFrame:
+        return ngrams.join(counts.where(F.col("order").isin(size, size * (size > 1))), "ngram")
+
+    return _scored(blocks, counted, order, penalty, leave_out=False)
 
 
 def score_against_the_rest(
@@ -79,133 +113,151 @@ def score_against_the_rest(
 ) -> DataFrame:
     """Like `score_documents`, where each row's model is counted on all the other rows.
 
-    A document's own n-grams are taken off the counts, or it would vouch for itself. An n-gram that
-    occurs once is then unknown to the only document that asks for it, so the table omits those.
+    A document's own n-grams are taken off the counts, or it would vouch for itself. A block knows
+    its own counts, so it hears back only about the n-grams that other blocks have too.
     """
     blocks = deal_into_blocks(docs, block_bytes)
-    n_shards = min(blocks.count, _MAX_SHARDS)
-    ngrams = _exploded(blocks, order, n_shards)
-    model = NgramCounts(_summed(ngrams, min_count=2), order, n_shards)
-    return _scored(blocks, ngrams, model, penalty, leave_out=True)
 
+    def counted(ngrams: DataFrame, _: int) -> DataFrame:
+        counts = _summed(ngrams).where("n_blocks > 1")
+        method = "shuffle_hash" if blocks.count <= _SMALL_SHARDS else "merge"
+        return ngrams.join(counts.hint(method), ["shard", "ngram"]).where("n > in_block")
 
-def _keys(words: text.Spans, order: int, n_shards: int) -> np.ndarray:
-    """Shard and fingerprint of the n-gram that ends with each word, in row n - 1."""
-    keys = np.empty((order, len(words)), np.int64)
-    for n in range(1, order + 1):
-        hashes = arrays.mix(words.ngrams(n) + np.uint64(n))
-        shard = (hashes >> FINGERPRINT_BITS) * np.uint64(n_shards) >> 64 - FINGERPRINT_BITS
-        keys[n - 1] = shard << FINGERPRINT_BITS | np.maximum(hashes & _FINGERPRINT, 1)
-    return keys
+    return _scored(blocks, counted, order, penalty, leave_out=True)
 
 
-def _exploded(blocks: Blocks, order: int, n_shards: int) -> DataFrame:
-    as_table = table_maker(_NGRAMS)
+def _exploded(blocks: Blocks, size: int) -> DataFrame:
+    """`shard, ngram, block, slot, in_block`.
+
+    Slots number a block's hashes upwards from 0, and the n-gram of no words has the slot -1.
+    """
+    n_partitions = int(blocks.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards, as_table = min(blocks.count, max(_SMALL_SHARDS, n_partitions)), table_maker(_PACKED)
 
     def explode_ngrams(block: pa.Table) -> pa.Table:
         words = text.terms(block["text"])
-        keys, counts = arrays.tally(np.append(_keys(words, order, n_shards), _EMPTY_NGRAM))
-        counts[0] = len(words)
-        shards = keys >> FINGERPRINT_BITS
+        hashes, counts = arrays.tally(words.ngrams(size)[words.positions >= size - 1])
+        if size == 1:
+            hashes, counts = np.insert(hashes, 0, _EMPTY_NGRAM), np.insert(counts, 0, len(words))
+        shards = (hashes >> 64 - _SHARD_BITS) * n_shards >> _SHARD_BITS
         runs = arrays.run_offsets(shards)
         rows = {
             "shard": shards[runs[:-1]],
             "block": np.full(len(runs) - 1, block["block"][0].as_py()),
-            "fingerprints": varints.pack_ascending(keys & _FINGERPRINT, runs),
-            "counts": varints.pack(counts, runs),
+            "first_slot": runs[:-1] - (size == 1),
+            "ngrams": pa.ListArray.from_arrays(runs, hashes.view(np.int64)),
+            "counts": pa.ListArray.from_arrays(runs, counts.astype(np.int32)),
         }
         return as_table(rows)
 
-    return blocks.rows.groupBy("block").applyInArrow(explode_ngrams, _NGRAMS)
-
+    packed = blocks.rows.groupBy("block").applyInArrow(explode_ngrams, _PACKED)
+    rows = packed.repartition(n_shards, "shard").select("*", F.posexplode_outer("ngrams"))
+    return rows.selectExpr(
+        "shard", "col as ngram", "block", "first_slot + pos as slot", "counts[pos] as in_block"
+    )
 
-def _summed(ngrams: DataFrame, min_count: int) -> DataFrame:
-    as_table = table_maker(_COUNTS)
 
-    def sum_counts(shard: pa.Table) -> pa.Table:
-        fingerprints, _ = varints.unpack_ascending(shard["fingerprints"])
-        order = np.argsort(fingerprints, kind="stable")
-        runs = arrays.run_offsets(fingerprints[order])
-        totals = arrays.run_sums(varints.unpack(shard["counts"])[0][order], runs)
-        kept = np.flatnonzero(totals >= min_count)
-        whole = np.unique([0, len(kept)])
-        row = {
-            "shard": shard["shard"][: len(whole) - 1],
-            "fingerprints": varints.pack_ascending(fingerprints[order[runs[kept]]], whole),
-            "counts": varints.pack(totals[kept], whole),
-        }
-        return as_table(row)
+def _summed(ngrams: DataFrame) -> DataFrame:
+    """Counts. They read every column, so that they share a shuffle with the n-grams themselves."""
+    totals = F.sum("in_block").alias("n"), F.expr("count(block, slot) as n_blocks")
+    return ngrams.groupBy("shard", "ngram").agg(*totals)
 
-    return ngrams.groupBy("shard").applyInArrow(sum_counts, _COUNTS)
 
+def _packed_matches(batch: pa.RecordBatch) -> Columns:
+    """Neighbouring matches of one block as arrays; each slot as the step from the one before."""
+    runs, slots = arrays.run_offsets(batch["block"].to_numpy()), batch["slot"].to_numpy()
+    steps = np.diff(slots, prepend=np.int32(0))
+    steps[runs[:-1]] = slots[runs[:-1]]
+    return {
+        "block": batch["block"].take(runs[:-1]),
+        "steps": pa.ListArray.from_arrays(runs, steps),
+        "totals": pa.ListArray.from_arrays(runs, batch["n"]),
+    }
 
-def _joined(ngrams: DataFrame, counts: DataFrame) -> DataFrame:
-    """A left join on shard and fingerprint, which returns just the counts, in the order asked."""
-    as_table = table_maker(_MATCHES)
-
-    def join_counts(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        wanted, runs = varints.unpack_ascending(asked["fingerprints"])
-        known = np.append(varints.unpack_ascending(stored["fingerprints"])[0], _FINGERPRINT + 1)
-        totals = np.append(varints.unpack(stored["counts"])[0], 0)
-        places = np.searchsorted(known, wanted)
-        found = varints.pack(totals[places] * (known[places] == wanted), runs)
-        return as_table({"block": asked["block"], "shard": asked["shard"], "counts": found})
 
-    shards = ngrams.groupBy("shard").cogroup(counts.groupBy("shard"))
-    return shards.applyInArrow(join_counts, _MATCHES)
+def _unpacked_matches(packed: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots and the totals of the n-grams of one size."""
+    own = packed.filter(pc.equal(packed["size"], size))
+    steps, totals = own["steps"].combine_chunks(), pc.list_flatten(own["totals"]).to_numpy()
+    sums, runs = arrays.offsets_of(steps.flatten().to_numpy()), steps.offsets.to_numpy()
+    return sums[1:] - np.repeat(sums[runs[:-1]], np.diff(runs)), totals
 
 
 def _scored(
-    blocks: Blocks, ngrams: DataFrame, model: NgramCounts, penalty: float, leave_out: bool
+    blocks: Blocks,
+    counted: Callable[[DataFrame, int], DataFrame],
+    order: int,
+    penalty: float,
+    leave_out: bool,
 ) -> DataFrame:
-    order, n_shards, as_table = model.order, model.n_shards, table_maker(SCORES)
-
-    def score_block(block: pa.Table, matches: pa.Table) -> pa.Table:
+    as_table, matches = table_maker(_WORDS), []
+    with changed_settings(blocks.rows.sparkSession, _JOIN_SETTINGS):
+        for size in range(1, order + 1):
+            joined = counted(_exploded(blocks, size), size).select("block", "slot", "n")
+            packed = materialize(map_batches(joined, _packed_matches, _MATCHES, BLOCK_BYTES))
+            matches.append(packed.withColumn("size", F.lit(size)))
+
+    def score_words(block: pa.Table, packed: pa.Table) -> pa.Table:
         words = text.terms(block["text"])
-        totals, _ = varints.unpack(matches.sort_by("shard")["counts"])
-        counts = _count_at_each_word(words, _keys(words, order, n_shards), totals[1:], leave_out)
-        corpus_words = np.maximum(totals[0] - leave_out * words.counts, 1)
-        return as_table({"doc_id": block["doc_id"], **_sums(words, counts, corpus_words, penalty)})
-
-    matches = _joined(ngrams, model.table).groupBy("block")
-    return blocks.rows.groupBy("block").cogroup(matches).applyInArrow(score_block, SCORES)
+        found = {size: _unpacked_matches(packed, size) for size in range(1, order + 1)}
+        counts = [_count_at_each_word(words, size, *found[size], leave_out) for size in found]
+        slots, totals = found[1]
+        n_words = totals[slots < 0].max(initial=leave_out * len(words)) - leave_out * words.counts
+        scores = _backed_off(words, counts, np.maximum(n_words, 1), penalty)
+
+        def placed(rows: np.ndarray, values: Columns) -> pa.Table:
+            numbers = (block["block"][0].as_py() << 32) + rows
+            return as_table({"doc_id": block["doc_id"].take(rows), "row": numbers, **values})
+
+        wordless = np.flatnonzero(words.counts == 0)
+        unscored = placed(wordless, dict.fromkeys(scores, pa.nulls(len(wordless))))
+        return pa.concat_tables([placed(words.rows, scores), unscored])
+
+    both = blocks.rows.groupBy("block").cogroup(reduce(DataFrame.union, matches).groupBy("block"))
+    by_document = both.applyInArrow(score_words, _WORDS).groupBy("doc_id", "row")
+    sums = by_document.agg(
+        F.count("log10_score").alias("n_words"),
+        F.count_if("is_unknown").alias("n_unknown"),
+        F.count_if("has_backed_off").alias("n_backed_off"),
+        F.expr("coalesce(sum(log10_score), 0) as log10_score"),
+    )
+    perplexity = F.expr("pow(10, try_divide(-log10_score, n_words))")
+    return sums.withColumn("perplexity", perplexity).drop("row")
 
 
 def _count_at_each_word(
-    words: text.Spans, keys: np.ndarray, totals: np.ndarray, leave_out: bool
+    words: text.Spans, size: int, slots: np.ndarray, totals: np.ndarray, leave_out: bool
 ) -> np.ndarray:
-    """Spread `totals`, which go with the distinct keys in ascending order, over all keys."""
-    places = np.argsort(keys, axis=None)
-    ranks = arrays.run_numbers(np.diff(arrays.run_offsets(keys.ravel()[places])))
-    found = totals[ranks]
+    """The count of the n-gram that ends with each word, given the `totals` of some slots."""
+    places = np.flatnonzero(words.positions >= size - 1)
+    hashes = words.ngrams(size)[places]
+    ascending = np.argsort(hashes)
+    in_block = np.diff(arrays.run_offsets(hashes[ascending]))
+    places, slot, known = places[ascending], arrays.run_numbers(in_block), in_block * leave_out
+    known[slots[slots >= 0]] = totals[slots >= 0]
+    found = known[slot]
     if leave_out:
-        places = np.sort(ranks << 32 | places) & 0xFFFFFFFF
-        own = np.diff(arrays.run_offsets(ranks, words.rows.take(places, mode="wrap")))
-        found = np.maximum(found - np.repeat(own, own), 0)
-    counts = np.empty_like(keys)
-    counts.ravel()[places] = found
+        places = np.sort(slot << 32 | places) & 0xFFFFFFFF
+        own = np.diff(arrays.run_offsets(slot, words.rows[places]))
+        found -= np.repeat(own, own)
+    counts = np.zeros(len(words), np.int64)
+    counts[places] = found
     return counts
 
 
-def _sums(
-    words: text.Spans, counts: np.ndarray, corpus_words: np.ndarray, penalty: float
-) -> Columns:
+def _backed_off(
+    words: text.Spans, counts: list[np.ndarray], corpus_words: np.ndarray, penalty: float
+) -> dict[str, np.ndarray]:
     longest = np.minimum(words.positions + 1, len(counts))
     matched = (counts[0] > 0).astype(np.int64)
     frequency = np.maximum(counts[0], 1) / corpus_words[words.rows]
     for n in range(2, len(counts) + 1):
-        known = np.flatnonzero((counts[n - 1] > 0) & (longest >= n) & (matched == n - 1))
-        count = counts[n - 1, known]
-        frequency[known] = count / np.maximum(counts[n - 2, known - 1], count)
+        known = np.flatnonzero((counts[n - 1] > 0) & (matched == n - 1))
+        count = counts[n - 1][known]
+        frequency[known] = count / np.maximum(counts[n - 2][known - 1], count)
         matched[known] = n
-
-    logs = np.log10(frequency) + (longest - matched) * math.log10(penalty)
-    score = np.bincount(words.rows, logs, len(words.counts)).astype(np.float64)
-    perplexity = 10 ** (-score / np.maximum(words.counts, 1))
     return {
-        "n_words": words.counts,
-        "n_unknown": arrays.run_sums(matched == 0, words.offsets),
-        "n_backed_off": arrays.run_sums(matched < longest, words.offsets),
-        "log10_score": score,
-        "perplexity": pa.array(perplexity, mask=words.counts == 0),
+        "log10_score": np.log10(frequency) + (longest - matched) * math.log10(penalty),
+        "is_unknown": matched == 0,
+        "has_backed_off": matched < longest,
     }

@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.llm import arrays
+from ledgerloom.operators.ordered import running_totals
 from ledgerloom.sources.tables import table_path
-from ledgerloom.storage.workspace import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -133,18 +133,18 @@ class Blocks:
 def deal_into_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
     """Assign rows to blocks by a hash of id and text, whatever their order and partitions.
 
-    Only if the repeats of one and the same row would overfill a block are rows dealt by position.
-    That is written down, so that a retried task sees the same blocks.
+    If the repeats of one and the same row would overfill a block, each is hashed with its number.
     """
     texts, weight = texts_of(docs), F.octet_length("text").cast("long") + ROW_BYTES
-    key = F.xxhash64("doc_id", "text")
-    weights = texts.groupBy(key).agg(F.sum(weight).alias("total"), F.max(weight).alias("once"))
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    weights = keyed.groupBy("key").agg(F.sum(weight).alias("total"), F.max(weight).alias("once"))
     total, repeated = weights.agg(F.sum("total"), F.expr("max(total - once)")).first()
+    if (repeated or 0) > block_bytes:
+        placed = keyed.withColumn("place", F.monotonically_increasing_id())
+        numbered = running_totals(placed, ["key"], ["place"], copy=F.lit(1))
+        keyed = numbered.withColumn("key", F.xxhash64("key", "copy"))
     count = (total or 0) // block_bytes + 1
-    if (repeated or 0) <= block_bytes:
-        return Blocks(texts.withColumn("block", F.pmod(key, F.lit(count))), count)
-    by_position = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count))
-    return Blocks(materialize(texts.withColumn("block", by_position)), count)
+    return Blocks(keyed.select("doc_id", "text", F.pmod("key", F.lit(count)).alias("block")), count)
 
 
 def is_held_out(folds: int = 5) -> Column:

@@ -14,8 +14,24 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 # How many bytes a code point has in UTF-8, by its first byte.
 _CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
-# Unicode blocks of spaces, punctuation and signs: Latin-1, general and CJK punctuation, and emoji.
-_WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{FEFF}\x{1F000}-\x{1FAFF}]"
+# Unicode ranges of spaces, punctuation and signs: Latin-1, general, CJK, full-width, and emoji.
+_WIDE_SEPARATORS = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{FEFF}-\x{FF0F}\x{FF1A}-\x{FF20}"
+    r"\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}\x{1F000}-\x{1FAFF}]"
+)
+
+# The first code point, and that after the last, of the scripts that put no spaces between words.
+_UNSPACED = {
+    "Thai and Lao": (0x0E00, 0x0F00),
+    "Myanmar": (0x1000, 0x10A0),
+    "Khmer": (0x1780, 0x1800),
+    "Kana": (0x3040, 0x3100),
+    "Han": (0x3400, 0xA000),
+    "Han, compatibility": (0xF900, 0xFB00),
+    "Han, rare": (0x20000, 0x40000),
+}
+# The same bounds as the first four bytes of their UTF-8, which sorts like the code points.
+_UNSPACED_BOUNDS = np.array([chr(n).encode() for n in sum(_UNSPACED.values(), ())]).view(">u4")
 
 
 @dataclass(frozen=True)
@@ -114,10 +130,21 @@ def words(texts: pa.Array) -> Spans:
 
 
 def terms(texts: pa.Array) -> Spans:
-    """Lower-case runs of letters and digits. Offsets in code points are those of the originals."""
+    """Lower-case runs of letters and digits. Offsets in code points are those of the originals.
+
+    In a script without spaces, each character is a term.
+    """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
     data, offsets = _terminated(plain)
-    return _runs(data, offsets, in_range(data, "a", "z") | in_range(data, "0", "9") | (data > 127))
+    runs = _runs(data, offsets, in_range(data, "a", "z") | in_range(data, "0", "9") | (data > 127))
+    wide = np.flatnonzero(data >= 0xE0)
+    leading = data.take(wide[:, None] + np.arange(4), mode="clip").view(">u4").ravel()
+    alone = wide[np.searchsorted(_UNSPACED_BOUNDS, leading, side="right") % 2 == 1]
+    if not len(alone):
+        return runs
+    cuts = np.union1d(alone, alone + _CHARACTER_BYTES[data[alone]])
+    cuts = np.setdiff1d(cuts, np.append(runs.starts, runs.ends), assume_unique=True)
+    return Spans(data, offsets, np.union1d(runs.starts, cuts), np.union1d(runs.ends, cuts))
 
 
 def lines(of: Spans) -> Spans:

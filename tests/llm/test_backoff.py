@@ -1,13 +1,12 @@
 """Stupid-backoff scores against a model held in a dictionary."""
 
 import math
+import re
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import text
-from ledgerloom.llm.backoff import count_ngrams, score_against_the_rest, score_documents
+from ledgerloom.llm.backoff import count_ngrams, score_against_the_rest, score_documents, with_ngram
 from tests.llm.support import VOCABULARY, by_id, documents, odd_rows, prose
 from tests.support.tables import assert_same_rows
 
@@ -15,7 +14,8 @@ ROWS = [(n, prose(n, 5 * n, VOCABULARY[:25])) for n in range(60)] + odd_rows()
 
 
 def words_of(body):
-    return tuple(text.terms(pa.array([body or ""])).strings().to_pylist())
+    lowered = "".join(letter.lower()[0] for letter in body or "")
+    return tuple(re.findall("[漢字]|[0-9a-z\xc0-\u03ff]+", lowered))
 
 
 def ngrams(words, order):
@@ -57,6 +57,20 @@ def test_a_model_of_another_corpus_backs_off_step_by_step(spark):
     assert (scores[7]["n_unknown"], scores[7]["n_backed_off"]) == (1, 2)
 
 
+def test_counts_are_a_table_that_can_be_stored_and_asked(spark, tmp_path):
+    count_ngrams(documents(spark, ROWS), block_bytes=500_000).write.parquet(f"{tmp_path}/counts")
+    corpus = sum((ngrams(words_of(body), 3) for _, body in ROWS), Counter())
+    stored = spark.read.parquet(f"{tmp_path}/counts")
+    by_size = Counter((len(gram), count) for gram, count in corpus.items())
+    found = stored.groupBy("order", "n").count()
+    assert_same_rows(found, [(*kind, n_grams) for kind, n_grams in by_size.items()])
+
+    asked = [words_of(ROWS[9][1])[:size] for size in (1, 2, 3)]
+    phrases = with_ngram(documents(spark, [(len(gram), " ".join(gram)) for gram in asked]))
+    found = phrases.join(stored, ["order", "ngram"]).select("doc_id", "n")
+    assert_same_rows(found, [(len(gram), corpus[gram]) for gram in asked])
+
+
 def test_empty_tables_and_a_lone_document(spark):
     nothing, lone = documents(spark, []), documents(spark, [(1, "a a a"), (2, None)])
     assert score_against_the_rest(nothing).count() == 0

@@ -2,12 +2,11 @@
 
 import re
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm import arrays, text, varints
+from ledgerloom.llm import text
 from ledgerloom.llm.corpus import deal_into_blocks, labelled_sample
 from tests.llm.support import documents, prose, table
 from tests.support.tables import assert_same_rows, collect
@@ -45,16 +44,9 @@ def test_terms_ignore_case_and_punctuation_and_keep_their_places():
     assert words.characters_before(words.starts, words.rows)[-1] == original.index("ok")
 
 
-@settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2**56 - 1), min_size=1).map(sorted)))
-def test_varints_round_trip(runs):
-    values = np.array(sum(runs, []), np.int64)
-    offsets = arrays.offsets_of(np.array([len(run) for run in runs], np.int64))
-    for found in (
-        varints.unpack(varints.pack(values, offsets)),
-        varints.unpack_ascending(varints.pack_ascending(values, offsets)),
-    ):
-        assert [part.tolist() for part in found] == [values.tolist(), offsets.tolist()]
+def test_scripts_without_spaces_are_cut_into_characters():
+    words = text.terms(pa.array(["abc漢字é，かな𠀀2 한국어 ไทย", "字"]))
+    assert words.strings().to_pylist() == "abc 漢 字 é か な 𠀀 2 한국어 ไ ท ย 字".split()
 
 
 def test_no_block_gathers_the_repeats_of_one_row(spark):
@@ -62,6 +54,8 @@ def test_no_block_gathers_the_repeats_of_one_row(spark):
     blocks = deal_into_blocks(documents(spark, rows), block_bytes=100_000)
     sizes = [row["count"] for row in collect(blocks.rows.groupBy("block").count())]
     assert len(sizes) == blocks.count and sum(sizes) == len(rows) and max(sizes) < 150
+    reordered = deal_into_blocks(documents(spark, rows[::-1]), block_bytes=100_000)
+    assert_same_rows(reordered.rows, collect(blocks.rows))
 
 
 def test_a_labelled_sample_is_bounded_and_skips_unusable_labels(spark):
