@@ -6,20 +6,24 @@ each hit is verified word by word, and verified windows are merged into overlaps
 
 Only hits are shuffled: a Bloom filter of bounded size stops nearly all other seeds in the task that
 makes them. A benchmark too large for the filter costs more shuffle, and loses nothing.
+
+Items often share an instruction, and so may documents, but no step pairs them all. Equal windows
+are one class with a count, on either side. A seed that many different windows have is replaced by
+narrower ones, under each of which a single window stands in for all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays, text
 from ledgerloom.llm.corpus import Columns, Shared, clean_text, map_batches, row_key, texts_of
-from ledgerloom.operators.joins import lookup_join, skew_join
+from ledgerloom.operators.joins import counted_join, lookup_join, skew_join
 from ledgerloom.storage.workspace import Snapshot, materialize, snapshot
 
 MAX_FILTER_WORDS = 2**22
@@ -29,9 +33,14 @@ _KEPT_CLASSES = 3
 # A seed sets five bits of one 64-bit word of the filter. These shifts give their numbers.
 _FILTER_SHIFTS = (34, 40, 46, 52, 58)
 
-_TEST_SEEDS = "item_id long, item_position long, item_length long, wanted array<long>, seed long"
+# A seed of more different windows than this is crowded.
+WINDOWS_PER_SEED = 8
+
+_TEST_WINDOWS = (
+    "item_id long, item_position long, item_length long, words array<long>, seeds array<long>"
+)
 _HITS = (
-    "doc_id long, row_key long, position long, start long, end long, found array<long>, "
+    "doc_id long, row_key long, position long, start long, end long, words array<long>, "
     "seeds array<long>"
 )
 
@@ -40,13 +49,18 @@ _HITS = (
 class SpacedSeeds:
     """An overlap is `window` words of an item, of which at most `max_substitutions` are replaced.
 
-    A shorter item must appear whole, with proportionally fewer substitutions. Items of fewer than
-    `min_words` words would match by chance, and are ignored.
+    A shorter item must appear whole, with proportionally fewer substitutions. One of fewer than
+    `short_words` words is *short*, and must appear exactly.
     """
 
     window: int = 13
     max_substitutions: int = 2
-    min_words: int = 8
+    short_words: int = 8
+
+    def allowed(self, width: int) -> int:
+        """How many words may be replaced in a window of this width."""
+        is_short = width < min(self.short_words, self.window)
+        return 0 if is_short else self.max_substitutions * width // self.window
 
     def masks(self, width: int) -> list[np.ndarray]:
         """The positions that each mask reads; any allowed substitutions miss at least one mask."""
@@ -65,103 +79,174 @@ class SpacedSeeds:
 
     def _n_classes(self, width: int) -> int:
         """Positions are dealt in turn into classes, of which substitutions leave three clean."""
-        return self.max_substitutions * width // self.window + _KEPT_CLASSES
+        return self.allowed(width) + _KEPT_CLASSES
 
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """Every overlap of a document with an item `item_id, text`, whatever case and punctuation.
+    """Every stretch of a document that an item `item_id, text` has, whatever case and punctuation.
 
-    Gives `doc_id, row_key, item_id, start, end, n_words, n_substitutions, item_share`, where
-    `start` and `end` are offsets in the document, in code points. A null or empty text overlaps
-    nothing. Repeated rows on either side count once; null ids are passed on.
-    """
-    test_seeds = snapshot(
-        _test_seeds(benchmark, seeds), n_seeds="count(*)", widths="collect_set(size(wanted))"
-    )
-    hits = materialize(_hits(docs, test_seeds, seeds).withColumn("content", F.xxhash64("found")))
+    Gives `doc_id, row_key, item_id, start, end, n_words, n_substitutions, item_share, is_short` and
+    `n_items`. `start` and `end` are offsets in the document, in code points. Wording that several
+    items share goes by the least of them, and `n_items` says how many at least have it.
 
-    # However many documents hold a window, it is joined and verified once.
-    contents = hits.select("content", "found", "seeds").distinct()
-    seeded = contents.select("content", "found", F.explode("seeds").alias("seed"))
-    replaced = "transform(wanted, (word, i) -> if(word = get(found, i), null, item_position + i))"
-    allowed = f"{seeds.max_substitutions} * width div {seeds.window}"
-    verified = (
-        skew_join(seeded, test_seeds.rows, "seed")
-        .where("size(found) = size(wanted)")
-        .selectExpr(
-            "content",
-            "item_id",
-            "item_position",
-            "item_length",
-            "size(wanted) as width",
-            f"array_compact({replaced}) as replaced",
-        )
-        .where(f"size(replaced) <= {allowed}")
-        .distinct()
-    )
-    return _merged(skew_join(hits.drop("found", "seeds").distinct(), verified, "content"))
+    Texts of any length are read whole; a null or empty one overlaps nothing, and nor does an empty
+    table. Repeated rows on either side count once, null ids are passed on, and no other column is
+    read.
+    """
+    hits, verified = _matched(docs, benchmark, seeds)
+    overlaps = _merged(skew_join(hits.drop("words", "seeds").distinct(), verified, "content"))
+    is_short = F.col("item_length") < seeds.short_words
+    return overlaps.withColumn("is_short", is_short).drop("item_length")
 
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """`doc_id, contaminated, n_items` for every row, and its overlap that covers most of an item.
+    """`doc_id, contaminated, n_items` for every row, and the best of its `find_overlaps`.
 
-    Ties go to the least item and then the first place. The overlap's columns are null without one.
+    That is the one which covers most of an item, preferring items that are not short. Ties go to
+    the least item and then the first place. The overlap's columns are null without one. Where items
+    share wording, `n_items` is a lower bound.
     """
     best = ["item_id", "start", "end", "n_words", "n_substitutions", "item_share"]
+    merit = F.struct("is_short", -F.col("item_share"), *best)
     found = (
         find_overlaps(docs, benchmark, seeds)
         .groupBy("row_key", "item_id")
-        .agg(F.min(F.struct(-F.col("item_share"), *best)).alias("best"))
+        .agg(F.min(merit).alias("best"), F.max("n_items").alias("n_alike"))
         .groupBy("row_key")
-        .agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
+        .agg(F.expr("greatest(count(*), max(n_alike)) as n_items"), F.min("best").alias("best"))
     )
     rows = texts_of(docs).select("doc_id", row_key().alias("row_key"))
     return skew_join(rows, found, "row_key", "left").selectExpr(
         "doc_id",
         "n_items is not null as contaminated",
         "coalesce(n_items, 0) as n_items",
-        *(f"best.{name}" for name in best),
+        *(f"best.{name}" for name in (*best, "is_short")),
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """The rows of `docs` that overlap no item, with all their columns."""
-    found = find_overlaps(docs, benchmark, seeds).select("row_key").distinct()
+    """The rows of `docs` that `find_overlaps` has nothing for, with all their columns.
+
+    Every item counts, so take those that are everyday words, such as "true", out of the benchmark.
+    """
+    hits, verified = _matched(docs, benchmark, seeds)
+    found = skew_join(hits, verified.select("content"), "content", "semi").select("row_key")
     keyed = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    return lookup_join(keyed, found, "row_key", "anti").select("row.*")
+    return lookup_join(keyed, found.distinct(), "row_key", "anti").select("row.*")
+
 
+def _matched(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
+) -> tuple[DataFrame, DataFrame]:
+    """The windows of the documents that hit a seed, and the items that each `content` matches."""
+    tests = snapshot(
+        _test_seeds(benchmark, seeds), n_seeds="count(*)", widths="collect_set(size(words))"
+    )
+    hits = materialize(_hits(docs, tests, seeds).withColumn("content", F.xxhash64("words")))
+    asked = hits.select("content", "words", "seeds").distinct()
+    asked, known = asked.select("content", "words", F.explode("seeds").alias("seed")), tests.rows
+
+    crowded = known.groupBy("seed").count().where(F.col("count") > WINDOWS_PER_SEED)
+    crowded = snapshot(crowded.select("seed"), n_rows="count(*)")
+    if crowded.metrics["n_rows"]:
+        narrow = F.explode(_narrow_seeds(seeds, tests.metrics["widths"]))
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            in_crowds = counted_join(rows, crowded, "seed", "semi").drop("seed").distinct()
+            return in_crowds.withColumn("seed", narrow)
+
+        stand_ins = narrowed(known).groupBy("seed").agg(F.expr("min(struct(item, words)) as one"))
+        asked = counted_join(asked, crowded, "seed", "anti").unionByName(narrowed(asked))
+        known = counted_join(known, crowded, "seed", "anti")
+        known = known.unionByName(stand_ins.select("seed", "one.*"))
+
+    replaced = "transform(wanted, (word, i) -> if(word = get(words, i), null, item_position + i))"
+    allowed = F.lit([seeds.allowed(width) for width in range(seeds.window + 1)])[F.col("width")]
+    verified = (
+        skew_join(asked, known.selectExpr("seed", "words as wanted", "item.*"), "seed")
+        .where("size(words) = size(wanted)")
+        .withColumns({"width": F.size("words"), "replaced": F.expr(f"array_compact({replaced})")})
+        .where(F.size("replaced") <= allowed)
+    )
+    return hits, verified.drop("seed", "words", "wanted").distinct()
+
+
+def _narrow_seeds(seeds: SpacedSeeds, widths: Iterable[int]) -> Column:
+    """Hashes of `words` under masks that ignore nothing, or just as many words as may be replaced.
+
+    Windows match exactly if they share one of these, so one window per hash misses no document.
+    """
 
-def _windows(words: text.Spans, firsts: np.ndarray, widths: np.ndarray) -> pa.Array:
-    hashes = words.hashes.view(np.int64)[arrays.ranges(firsts, widths)]
-    return pa.ListArray.from_arrays(arrays.offsets_of(widths), hashes)
+    def ignored(width: int) -> list[int]:
+        choices = combinations(range(width), seeds.allowed(width))
+        return sorted({0, *(sum(1 << place for place in places) for places in choices)})
+
+    def seed(mask: Column) -> Column:
+        return F.xxhash64(mask, F.filter("words", lambda _, place: F.getbit(mask, place) == 0))
+
+    masks = (F.when(F.size("words") == width, F.lit(ignored(width))) for width in widths)
+    return F.transform(F.coalesce(*masks), seed)
+
+
+def _seeded_windows(
+    words: text.Spans,
+    seeds: SpacedSeeds,
+    widths: Iterable[int],
+    wanted: Callable[[np.ndarray, int], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray, Columns]:
+    """The first word, width, `words` and `seeds` of the windows that `wanted` picks by a seed."""
+    found = []
+    for width in widths:
+        for hashes in seeds.hashes(words.hashes, width):
+            firsts = wanted(hashes, width)
+            firsts = firsts[words.rows[firsts] == words.rows[firsts + width - 1]]
+            found.append([firsts, np.full_like(firsts, width), hashes[firsts].view(np.int64)])
+    columns = np.hstack(found)
+    firsts, sizes, hashes = columns[:, np.lexsort(columns[::-1])]
+    runs = arrays.run_offsets(firsts, sizes)
+    firsts, sizes = firsts[runs[:-1]], sizes[runs[:-1]]
+    inside = words.hashes.view(np.int64)[arrays.ranges(firsts, sizes)]
+    lists = {
+        "words": pa.ListArray.from_arrays(arrays.offsets_of(sizes), inside),
+        "seeds": pa.ListArray.from_arrays(runs, hashes),
+    }
+    return firsts, sizes, lists
 
 
 def _test_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """`seed, words, item`: the least item that has these words, where, and how many do."""
+
     def seed_items(batch: pa.RecordBatch) -> Columns:
         words = text.terms(batch["text"])
-        lengths, found = words.counts[words.rows], []
-        for width in range(min(seeds.min_words, seeds.window), seeds.window + 1):
-            has_width = np.minimum(lengths, seeds.window) == width
-            firsts = np.flatnonzero(has_width & (words.positions + width <= lengths))
-            for hashes in seeds.hashes(words.hashes, width):
-                found.append([firsts, np.full_like(firsts, width), hashes[firsts].view(np.int64)])
-        firsts, widths, hashes = np.hstack(found)
+        lengths = words.counts[words.rows]
+
+        def has_width(hashes: np.ndarray, width: int) -> np.ndarray:
+            return np.flatnonzero(np.minimum(lengths[: len(hashes)], seeds.window) == width)
+
+        firsts, _, lists = _seeded_windows(words, seeds, range(1, seeds.window + 1), has_width)
         return {
             "item_id": batch["item_id"].take(words.rows[firsts]),
             "item_position": words.positions[firsts],
             "item_length": lengths[firsts],
-            "wanted": _windows(words, firsts, widths),
-            "seed": hashes,
+            **lists,
         }
 
     items = benchmark.select(F.col("item_id").cast("long"), clean_text().alias("text")).distinct()
-    return map_batches(items, seed_items, _TEST_SEEDS, max_bytes=2**16)
+    windows = map_batches(items, seed_items, _TEST_WINDOWS, max_bytes=2**16)
+    first = F.min(F.struct("item_id", "item_position", "item_length")).alias("first")
+    classes = (
+        windows.groupBy("words", "seeds", "item_id")
+        .agg(first)
+        .groupBy("words", "seeds")
+        .agg(F.min("first").withField("n_items", F.count("*")).alias("item"))
+    )
+    return classes.select(F.explode("seeds").alias("seed"), "words", "item")
 
 
 def _bloom_filter(test_seeds: Snapshot) -> np.ndarray:
@@ -191,16 +276,10 @@ def _hits(docs: DataFrame, test_seeds: Snapshot, seeds: SpacedSeeds) -> DataFram
     used_widths = test_seeds.metrics["widths"] or [seeds.window]
 
     def seed_documents(batch: pa.RecordBatch) -> Columns:
-        words, found = text.terms(batch["text"]), []
-        for width in used_widths:
-            for hashes in seeds.hashes(words.hashes, width):
-                firsts = _passing(hashes, bloom.value)
-                firsts = firsts[words.rows[firsts] == words.rows[firsts + width - 1]]
-                found.append([firsts, np.full_like(firsts, width), hashes[firsts].view(np.int64)])
-        columns = np.hstack(found)
-        firsts, widths, hashes = columns[:, np.lexsort(columns[::-1])]
-        runs = arrays.run_offsets(firsts, widths)
-        firsts, widths = firsts[runs[:-1]], widths[runs[:-1]]
+        words = text.terms(batch["text"])
+        firsts, widths, lists = _seeded_windows(
+            words, seeds, used_widths, lambda hashes, _: _passing(hashes, bloom.value)
+        )
         rows = words.rows[firsts]
         start, end = words.characters_before(
             np.array([words.starts[firsts], words.ends[firsts + widths - 1]]), rows
@@ -211,8 +290,7 @@ def _hits(docs: DataFrame, test_seeds: Snapshot, seeds: SpacedSeeds) -> DataFram
             "position": firsts - words.offsets[rows],
             "start": start,
             "end": end,
-            "found": _windows(words, firsts, widths),
-            "seeds": pa.ListArray.from_arrays(runs, hashes),
+            **lists,
         }
 
     return map_batches(texts_of(docs).withColumn("row_key", row_key()), seed_documents, _HITS)
@@ -234,7 +312,8 @@ def _merged(windows: DataFrame) -> DataFrame:
             F.max("end").alias("end"),
             F.expr("max(position + width) - min(position) as n_words"),
             F.size(replaced).cast("long").alias("n_substitutions"),
+            F.min("n_items").alias("n_items"),
         )
         .withColumn("item_share", F.expr("(n_words - n_substitutions) / item_length"))
-        .drop("item_length", "shift", "run")
+        .drop("shift", "run")
     )

@@ -25,8 +25,9 @@ def benchmark(spark, rows):
 def overlaps(body, item):
     words, wanted = body.split(), item.split()
     width = min(13, len(wanted))
-    return width >= 8 and any(
-        sum(a != b for a, b in zip(words[i : i + width], wanted[j:])) <= 2 * width // 13
+    allowed = 2 * width // 13 if width >= 8 else 0
+    return any(
+        sum(a != b for a, b in zip(words[i : i + width], wanted[j:])) <= allowed
         for i in range(len(words) - width + 1)
         for j in range(len(wanted) - width + 1)
     )
@@ -39,11 +40,12 @@ def test_some_mask_ignores_any_allowed_substitutions(seeds):
         assert any(not mask[list(replaced)].any() for mask in masks)
 
 
-@pytest.mark.parametrize("filter_words", [2**22, 1])
-def test_edited_and_partial_passages_whatever_the_filter(spark, monkeypatch, filter_words):
+@pytest.mark.parametrize(("filter_words", "per_seed"), [(2**22, 8), (1, 8), (2**22, 0)])
+def test_edited_and_partial_passages_whatever_the_plan(spark, monkeypatch, filter_words, per_seed):
     monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(decontamination, "WINDOWS_PER_SEED", per_seed)
     rng, rows = random.Random(0), []
-    items = [(n, prose(f"item{n}", size)) for n, size in enumerate([7, 8, 12, 13, 20, 30])]
+    items = [(n, prose(f"item{n}", size)) for n, size in enumerate([1, 2, 7, 8, 12, 13, 20, 30])]
     for doc_id in range(200):
         passage = rng.choice(items)[1].split()[rng.choice([0, 0, 5]) :]
         places = rng.sample(range(len(passage)), rng.randint(0, len(passage) // 3))
@@ -63,7 +65,7 @@ def test_spans_ties_and_odd_rows(spark):
     items = benchmark(spark, [(6, item), (5, item), (5, item), (7, None), (None, "")])
 
     flags = flag_contaminated(docs, items)
-    first = (1, True, 2, 5, 5, 5 + len(loud), 30, 1, 29 / 30)
+    first = (1, True, 2, 5, 5, 5 + len(loud), 30, 1, 29 / 30, False)
     assert_same_rows(flags.where("doc_id = 1"), [first, first])
     assert_same_rows(flags.where("contaminated").select("doc_id"), [(1,), (2,), (None,)] * 2)
     kept = drop_contaminated(docs, items)
@@ -71,6 +73,25 @@ def test_spans_ties_and_odd_rows(spark):
     assert_same_rows(kept.select("doc_id", "text"), halves + odd_rows())
 
 
+def test_short_items_and_items_without_spaces(spark):
+    short, question = "What is the capital of West Frobnia?", "小明有三个苹果，吃了一个。他还剩下几个苹果？"
+    rows = [(1, f"Quiz: {short.upper()}"), (2, short.replace("West", "East"))]
+    rows += [(3, f"练习题一{question}请回答"), (4, question.replace("三", "五")), (5, question[:12])]
+    flags = flag_contaminated(documents(spark, rows), benchmark(spark, [(8, short), (9, question)]))
+    found = flags.where("contaminated").select("doc_id", "item_id", "start", "end", "is_short")
+    assert_same_rows(found, [(1, 8, 6, 41, True), (3, 9, 4, 25, False), (4, 9, 0, 21, False)])
+
+
+def test_a_shared_instruction_pairs_no_document_with_every_item(spark):
+    lead = prose("lead", 30)
+    items = benchmark(spark, [(n, f"{lead} {prose(f'item{n}', 60)}") for n in range(400)])
+    rows = [(n, f"{lead} {prose(f'doc{n}', 60)}") for n in range(400)]
+    docs = documents(spark, [*rows, (400, f"{lead} {prose('item77', 60)}")])
+    assert find_overlaps(docs, items).count() < 3 * 400
+    flags = by_id(flag_contaminated(docs, items))
+    assert all(row["contaminated"] for row in flags.values()) and flags[400]["item_id"] == 77
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 20))]
     assert collect(flag_contaminated(documents(spark, []), benchmark(spark, rows))) == []
