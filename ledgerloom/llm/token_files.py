@@ -20,8 +20,8 @@ from ledgerloom.llm import arrays, patched_frames
 from ledgerloom.llm.corpus import bounded, table_maker, texts_of
 from ledgerloom.llm.tokens import Encoder, share_encoder
 from ledgerloom.operators.ordered import running_totals
-from ledgerloom.sources.contents import whole_file
 from ledgerloom.storage import folders
+from ledgerloom.storage.staging import publishing
 
 MAGIC = b"PFORIDS1"
 
@@ -87,13 +87,12 @@ def write_token_files(
     spark = docs.sparkSession
     if not folders.is_empty(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
-    shard_folder = folders.uri(spark, folders.make_folder(spark, f"{folder}/shards"))
     encoder, as_table = share_encoder(spark, vocabulary, end_id), table_maker(_SHARDS)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, shard in enumerate(_shards(batches, encoder.value, percentile, shard_tokens)):
             name = f"{TaskContext.get().partitionId():07d}-{number:05d}.pfor"
-            with whole_file(shard_folder, name) as file:
+            with sink.create(name) as file:
                 n_bytes = file.write(shard.to_bytes())
             row = {
                 "file": [name],
@@ -106,8 +105,9 @@ def write_token_files(
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = ordered.mapInArrow(write_shards, _SHARDS)
-    placed = running_totals(shards, [], ["file"], end=F.col("n_tokens"))
+    with publishing(spark, f"{folder}/shards") as sink:
+        shards = ordered.mapInArrow(write_shards, _SHARDS)
+        placed = running_totals(shards, [], ["file"], end=F.col("n_tokens"))
     placed.selectExpr(*shards.columns, "end - n_tokens as start").write.parquet(
         f"{folder}/manifest"
     )
