@@ -1,48 +1,99 @@
-"""Exact top-k inner products with a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact top-k inner products with a block-max inverted index (Ding and Suel, 2011).
+
+A whole text as a query has hundreds of terms, and nearly all their postings belong to a few common
+ones. So short lists are simply read, and long lists are cut into blocks that know their greatest
+weight. A block is opened only if those maxima could lift one of its vectors among the best.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 
 from ledgerloom.llm import arrays
 from ledgerloom.llm.sparse import SparseRows
 
+# The list of a term is long if this share of the vectors has it.
+_LONG_SHARE = 1 / 16
+
+_SCORES_AT_ONCE = 2**21
+_ROUNDING = 1e-12
+
 
 class BlockMaxIndex:
-    """Posting lists of non-negative vectors, cut into blocks that know their greatest weight.
+    """Posting lists of non-negative vectors, with weights in single precision.
 
-    The blocks of all lists cover the same ranges of vectors, so their maxima add up to a bound on
-    any score in a range. Bounds are tightest if similar vectors are next to each other.
+    The blocks of all long lists cover the same ranges of vectors, so their maxima add up to a bound
+    for a range. Bounds are tightest if similar vectors are next to each other.
     """
 
-    def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = 64) -> None:
-        self.n_blocks = len(vectors) // block_size + 1
-        by_term = np.argsort(vectors.columns, kind="stable")
-        self.postings, self.weights = vectors.rows()[by_term], vectors.values[by_term]
-        cells = vectors.columns[by_term] * self.n_blocks + self.postings // block_size
-        self.starts = np.searchsorted(cells, np.arange(n_terms * self.n_blocks + 1))
-        self.maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.maxima.ravel(), cells, self.weights)
-
-    def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` vectors with the greatest positive scores, and those; earlier ones win ties.
-
-        Blocks are opened in descending order of their bounds, until none can reach the k-th score.
+    def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = 256) -> None:
+        self.block_size, self.n_blocks = block_size, len(vectors) // block_size + 1
+        lengths = np.bincount(vectors.columns, minlength=n_terms)
+        is_long = lengths > _LONG_SHARE * len(vectors)
+        self.long_number = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
+
+        short = vectors.where(~is_long[vectors.columns])
+        by_term = np.argsort(short.columns, kind="stable")
+        self.starts = arrays.offsets_of(lengths * ~is_long).astype(np.int32)
+        self.postings = short.rows().astype(np.min_scalar_type(len(vectors)))[by_term]
+        self.weights = short.values.astype(np.float32)[by_term]
+
+        long, self.blocks = vectors.where(is_long[vectors.columns]), []
+        self.maxima = np.zeros((np.count_nonzero(is_long), self.n_blocks))
+        for block in range(self.n_blocks):
+            weights = self._long_terms(long.slice(block * block_size, block_size), block_size).T
+            weights = weights.astype(np.float32)
+            self.maxima[:, block] = weights.max(axis=1)
+            present = np.flatnonzero(self.maxima[:, block])
+            self.blocks.append((present, weights[present]))
+
+    def nearest(self, queries: SparseRows, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the `k` vectors with the greatest positive scores, and those scores.
+
+        They come best first, and earlier vectors win ties.
         """
-        bounds = weights @ self.maxima[terms]
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        best, scores, step = np.empty(0, np.int64), np.empty(0), 4
-        while len(waiting):
-            opened, waiting, step = waiting[:step], waiting[step:], 4 * step
-            cells = (terms[:, None] * self.n_blocks + opened).ravel()
-            sizes = self.starts[cells + 1] - self.starts[cells]
-            read = arrays.ranges(self.starts[cells], sizes)
-            products = self.weights[read] * weights.repeat(len(opened)).repeat(sizes)
-            sums = np.bincount(self.postings[read], products)
-            scored = np.flatnonzero(sums)
-            best, scores = np.append(best, scored), np.append(scores, sums[scored])
-            top = np.lexsort((best, -scores))[:k]
-            best, scores = best[top], scores[top]
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1] - 1e-12]
-        return best, scores
+        step = max(_SCORES_AT_ONCE // (self.n_blocks * self.block_size), 1)
+        for first in range(0, len(queries), step):
+            scores, _ = self.scores(queries.slice(first, step), k)
+            for row, floor in zip(scores, _kth_at_least(scores, k)):
+                contenders = np.flatnonzero(row > max(floor - _ROUNDING, 0))
+                best = contenders[np.argsort(-row[contenders].round(12), kind="stable")[:k]]
+                yield best, row[best]
+
+    def scores(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores that are complete wherever they may be among the best, and the opened blocks."""
+        scores = np.empty((len(queries), self.n_blocks * self.block_size))
+        for row, (terms, weights) in zip(scores, queries):
+            starts = self.starts[terms]
+            sizes = self.starts[terms + 1] - starts
+            read = arrays.ranges(starts, sizes)
+            products = weights.repeat(sizes) * self.weights.take(read)
+            row[:] = np.bincount(self.postings.take(read), products, len(row))
+
+        common = self._long_terms(queries, len(queries))
+        by_block = scores.reshape(len(queries), self.n_blocks, self.block_size)
+        headroom = common @ self.maxima
+        bounds = by_block.max(axis=2) + headroom
+        promising = np.arange(self.n_blocks) == bounds.argmax(axis=1)[:, None]
+        self._open(promising, common, by_block)
+        others = (bounds >= _kth_at_least(scores, k)[:, None] - _ROUNDING) & (headroom > 0)
+        self._open(others & ~promising, common, by_block)
+        return scores, promising | others
+
+    def _open(self, wanted: np.ndarray, common: np.ndarray, by_block: np.ndarray) -> None:
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            asking, (present, weights) = np.flatnonzero(wanted[:, block]), self.blocks[block]
+            by_block[asking, block] += common[asking].take(present, axis=1) @ weights
+
+    def _long_terms(self, vectors: SparseRows, n_rows: int) -> np.ndarray:
+        long = vectors.where(self.long_number[vectors.columns] >= 0)
+        dense = np.zeros((n_rows, len(self.maxima)))
+        dense[long.rows(), self.long_number[long.columns]] = long.values
+        return dense
+
+
+def _kth_at_least(scores: np.ndarray, k: int) -> np.ndarray:
+    """A score that `k` entries of each row reach, from the best of disjoint groups of entries."""
+    group_size = np.gcd(scores.shape[1], 8)
+    leaders = scores.reshape(len(scores), group_size, -1).max(axis=1)
+    return np.partition(leaders, -k)[:, -k] if leaders.shape[1] >= k else np.zeros(len(scores))

@@ -38,6 +38,41 @@ class SparseRows:
         cells = arrays.ranges(self.offsets[rows], sizes)
         return SparseRows(arrays.offsets_of(sizes), self.columns[cells], self.values[cells])
 
+    def slice(self, first: int, n_rows: int) -> "SparseRows":
+        offsets = self.offsets[first : first + n_rows + 1]
+        start, end = offsets[0], offsets[-1]
+        return SparseRows(offsets - start, self.columns[start:end], self.values[start:end])
+
+    def where(self, is_kept: np.ndarray) -> "SparseRows":
+        """The same rows with only some of the stored values."""
+        offsets = arrays.offsets_of(self.sums(is_kept).astype(np.int64))
+        return SparseRows(offsets, self.columns[is_kept], self.values[is_kept])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each row, the sum of some numbers that go with its stored values."""
+        sums = np.zeros(len(self))
+        for first, part in self._portions():
+            own = values[self.offsets[first] :][: len(part.values)]
+            sums[first : first + len(part)] = np.bincount(part.rows(), own, len(part))
+        return sums
+
+    def column_sums(self, row_weights: np.ndarray, n_columns: int) -> np.ndarray:
+        """For each column, the weight of the rows that have it."""
+        sums = np.zeros(n_columns)
+        for first, part in self._portions():
+            sums += np.bincount(part.columns, row_weights[first + part.rows()], n_columns)
+        return sums
+
+    def dot(self, first: int, second: int) -> float:
+        """The inner product of two rows."""
+        a, b = self.slice(first, 1), self.slice(second, 1)
+        _, in_a, in_b = np.intersect1d(a.columns, b.columns, True, return_indices=True)
+        return a.values[in_a] @ b.values[in_b]
+
+    def _portions(self) -> Iterator[tuple[int, "SparseRows"]]:
+        """Slices whose temporary arrays are small beside the whole."""
+        return ((first, self.slice(first, 2048)) for first in range(0, len(self), 2048))
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))

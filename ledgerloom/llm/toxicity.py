@@ -1,154 +1,124 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-Abuse is a few words in a long text, so a cosine over all words would find the same topic and not
-the same tone. The vector space therefore has a dimension for each word that the labels single out
-(Yang and Pedersen, 1997) and one for all other words together. A vector's direction then says which
-such words a text has, and how densely. Stems are terms too, so that a few examples teach all forms
-of an insult. A stem is a word's first letters, which needs no knowledge of its language (McNamee,
-Nicholas and Mayfield, 2009).
-
 The examples are a bounded sample, indexed once and sent to the executors. Scoring shuffles nothing.
+Every word of a text has its own dimension and inverse document frequency; see `tfidf`.
+
+Abuse is a few words in a long text, so on its own the cosine finds the same topic and not the same
+tone. Each term is therefore stressed by the chance, given the labels, that it marks toxic texts.
+With `stress=0` that is left out, and the vectors are those of the textbook.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import arrays, shingles, text
+from ledgerloom.llm import arrays
 from ledgerloom.llm.block_max import BlockMaxIndex
-from ledgerloom.llm.corpus import Columns, Shared, annotate, labelled_sample, map_batches, texts_of
-from ledgerloom.llm.sparse import Calibration, SparseRows
-from ledgerloom.storage.workspace import Snapshot, materialize, scratch_scope, snapshot
+from ledgerloom.llm.corpus import Columns, Shared, annotate, labelled_sample
+from ledgerloom.llm.sparse import Calibration, SparseRows, sigmoid
+from ledgerloom.llm.tfidf import TermCounts, TermSpace, fit_term_space, near_copy_shares
+from ledgerloom.storage.workspace import scratch_scope, snapshot
 
 SCORES = (
-    "score double, predicted int, terms array<string>, "
-    "neighbours array<struct<doc_id: long, similarity: double, toxic_share: double>>"
+    "score double, predicted int, vote double, terms array<string>, "
+    "neighbours array<struct<doc_id: long, similarity: double, toxic: int>>"
 )
 
 N_SHOWN_NEIGHBOURS = 3
 
-# A stem is shown like `idiot*`.
-STEM_LETTERS = 5
-STEM_MARK = "*"
+# Examples at least this similar are near copies, and share the say of one example.
+NEAR_COPY_COSINE = 0.8
 
-# A term must occur in so many toxic examples. Each of them counts for so many of its forms at most.
-_FEWEST_EXAMPLES = 3
-_MOST_FORMS = 3
+# Added to every distance, so that an equal example has a large weight, but not an infinite one.
+NEAREST_DISTANCE = 0.02
 
-# Other words weigh half of what a word in every document would, so that sparse abuse still shows.
-_OTHER_WORDS_WEIGHT = 0.5
+# What is assumed of markers before any label is seen: how rare they are among all terms, and by how
+# much one raises the odds that its text is toxic.
+_MARKER_SHARE = 0.003
+_MARKER_ODDS = 400
 
-# Added to every distance, so that one equal example cannot outvote all others.
-_NEAREST_DISTANCE = 0.02
+_N_FOLDS = 5
+_ENOUGH_VOTES = 2000
 
-# Stands in for a fitted curve if the examples are all of one kind.
+# Stands in for a fitted curve if the examples are too few, or all of one kind.
 _MAJORITY = Calibration(slope=8.0, intercept=-4.0)
 
 
 @dataclass(frozen=True)
-class TermSpace:
-    """The selected terms in order of their hashes. The last column is for all other words.
+class Examples:
+    """Labelled texts as counts of terms. `say` is 1, or a share of it for each near copy."""
 
-    A stem's hash is the complement of that of the word with the same letters.
-    """
+    doc_ids: np.ndarray
+    labels: np.ndarray
+    say: np.ndarray
+    counts: SparseRows
 
-    terms: list[str]
-    hashes: np.ndarray
-    idf: np.ndarray
-
-    def counts(self, texts: pa.Array) -> SparseRows:
-        """A word counts for itself and its stem where they are selected, else as any other."""
-        words = text.terms(texts)
-        stems, stemmed = words.beginnings(STEM_LETTERS)
-        by_word, word_columns = arrays.find(words.hashes, self.hashes)
-        by_stem, stem_columns = arrays.find(~stems.hashes, self.hashes)
-        selected = np.append(by_word, stemmed[by_stem])
-        others = np.delete(words.rows, selected)
-        rows = np.append(words.rows[selected], others)
-        columns = [word_columns, stem_columns, np.full(len(others), len(self.terms))]
-        return SparseRows.of_counts(rows, np.concatenate(columns), len(texts))
-
-    def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of the square root of each count, times its inverse document frequency."""
-        counts = self.counts(texts)
-        weights, rows = np.sqrt(counts.values) * self.idf[counts.columns], counts.rows()
-        return replace(counts, values=weights / np.sqrt(np.bincount(rows, weights**2))[rows])
+    def take(self, rows: np.ndarray) -> "Examples":
+        known = self.doc_ids[rows], self.labels[rows], self.say[rows]
+        return Examples(*known, self.counts.take(rows))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Equal vectors are indexed once, with their least id, their number and how many are toxic."""
+    """The index, with the id, label and say of each of its examples."""
 
     space: TermSpace
     index: BlockMaxIndex
     doc_ids: np.ndarray
-    n_examples: np.ndarray
-    n_toxic: np.ndarray
+    labels: np.ndarray
+    say: np.ndarray
     k: int
-    calibration: Calibration
+    calibration: Calibration = _MAJORITY
 
     def score(self, texts: pa.Array) -> Columns:
         """The `SCORES` of each text."""
-        searched, results = {}, []
-        for columns, weights in self.space.vectors(texts):
-            key = columns.tobytes(), weights.tobytes()
-            if key not in searched:
-                searched[key] = self._consult(columns, weights)
-            results.append(searched[key])
-        votes, terms, neighbours = map(list, zip(*results))
-        scores = self.calibration(np.array(votes))
-        predicted = (scores >= 0.5).astype(np.int32)
-        return {"score": scores, "predicted": predicted, "terms": terms, "neighbours": neighbours}
-
-    def _consult(self, columns: np.ndarray, weights: np.ndarray) -> tuple[float, list, list]:
-        near, cosines = self.index.nearest(columns, weights, self.k)
-        sizes, toxic = self.n_examples[near], self.n_toxic[near]
-        heaviest = columns[np.argsort(-weights, kind="stable")]
-        terms = [self.space.terms[n] for n in heaviest if n < len(self.space.terms)]
-        shown = zip(self.doc_ids[near[:N_SHOWN_NEIGHBOURS]].tolist(), cosines, toxic / sizes)
-        return vote(cosines, sizes, toxic, self.k), terms, list(shown)
-
-
-def vote(cosines: np.ndarray, sizes: np.ndarray, n_toxic: np.ndarray, k: int) -> float:
-    """The toxic share of the `k` nearest examples, each weighted by its inverse squared distance.
-
-    They come as groups of equal vectors, nearest first. The last group fills the seats left.
-    """
-    seats = np.clip(k - (np.cumsum(sizes) - sizes), 0, sizes)
-    weights = seats / (1 - cosines + _NEAREST_DISTANCE) ** 2
-    return weights @ (n_toxic / np.maximum(sizes, 1)) / weights.sum() if seats.any() else 0.0
+        terms = TermCounts(texts)
+        columns = self.space.columns(terms.hashes)[terms.counts.columns]
+        votes, neighbours = self.consult(replace(terms.counts, columns=columns))
+        scores = self.calibration(votes)
+        markers = terms.counts.where(self.space.stress[columns] > 1 + self.space.stress.max() / 2)
+        spelled = pa.array(terms.spelled(markers.columns), pa.string())
+        return {
+            "score": scores,
+            "predicted": (scores >= 0.5).astype(np.int32),
+            "vote": votes,
+            "terms": pa.ListArray.from_arrays(markers.offsets, spelled),
+            "neighbours": neighbours,
+        }
+
+    def consult(self, counts: SparseRows) -> tuple[np.ndarray, list[list[tuple]]]:
+        """Each text's vote and nearest examples. An example weighs its cosine over its distance."""
+        votes, shown = [], []
+        for near, cosines in self.index.nearest(self.space.vectors(counts), self.k):
+            weights = self.say[near] * cosines / (1 - cosines + NEAREST_DISTANCE)
+            votes.append(weights @ self.labels[near] / weights.sum() if len(near) else 0.0)
+            evidence = self.doc_ids[near], np.minimum(cosines, 1), self.labels[near]
+            shown.append(list(zip(*(column[:N_SHOWN_NEIGHBOURS].tolist() for column in evidence))))
+        return np.array(votes).round(9), shown
 
 
 @scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    k: int = 15,
+    k: int = 160,
+    stress: float = 10,
     max_examples: int = 20_000,
-    max_terms: int = 1024,
+    max_postings: int = 5_000_000,
 ) -> ToxicityModel:
-    """Index at most `max_examples` of the documents that `labels` (`doc_id, toxic`) covers.
+    """Index a sample of the documents that `labels` (`doc_id, toxic`) covers, each of them whole.
 
-    Document frequencies are counted over all of `docs`. Null and contradicting labels are passed
-    over, and near copies count once. Without any example, every text gets the same low score.
+    The sample has at most `max_examples` rows, and fewer if those would have over about
+    `max_postings` distinct terms between them. Document frequencies are counted over all of `docs`.
+    Null and contradicting labels are passed over. Without any example, as on empty tables, every
+    text gets the same low score.
     """
-    sample = snapshot(
-        _independent(materialize(labelled_sample(docs, labels, "toxic", max_examples))),
-        n_all="count(*)",
-        n_toxic="count_if(label = 1)",
-    )
-    space = _term_space(_telling_terms(sample, max_terms), docs)
-    vectors, doc_ids, n_examples, n_toxic = _distinct_examples(sample.rows, space)
-    index = BlockMaxIndex(vectors, len(space.idf))
-    model = ToxicityModel(space, index, doc_ids, n_examples, n_toxic, k, _MAJORITY)
-    return replace(model, calibration=_calibrated(model, vectors))
+    hashes, examples = _counted(labelled_sample(docs, labels, "toxic", max_examples), max_postings)
+    return model_of(examples, fit_term_space(docs, hashes), k, stress)
 
 
 def score_toxicity(
@@ -156,126 +126,80 @@ def score_toxicity(
 ) -> DataFrame:
     """The columns `keep` and the `SCORES` of every row; `terms` and `neighbours` are the evidence.
 
-    A score depends on the text alone, so null ids and repeated rows need no care. A text without
-    words has no neighbours and the lowest score. Equally near examples are taken in the order of
-    their vectors, and a score of exactly 0.5 counts as toxic.
+    A score depends on the whole text, however long, and on nothing else, so null ids and repeated
+    rows need no care. A null text, or one that shares no word with an example, has no neighbours
+    and the lowest score. Equally near examples are taken in the order of the index, and a score of
+    exactly 0.5 counts as toxic. A result replaces a kept column of its name, and an empty table
+    gives no rows.
     """
     shared = Shared(docs.sparkSession, model)
     return annotate(docs, lambda texts: shared.value.score(texts), SCORES, keep)
 
 
-def _independent(sample: DataFrame) -> DataFrame:
-    """Drop examples that share a band of minwise tokens with an earlier one of the same label.
-
-    Else every word of a toxic text would look telling, if only that text has many near copies.
-    """
-    sketch = partial(shingles.sketch, n_words=5, seed=0)
-    bands = annotate(sample, sketch, shingles.SKETCH, keep=["doc_id", "label"]).selectExpr(
-        "doc_id",
-        "explode(transform(sequence(0, 7), n -> xxhash64(label, substr(minwise, 6 * n + 1, 6))))",
-    )
-    bands = materialize(bands.toDF("doc_id", "band"))
-    firsts = bands.groupBy("band").agg(F.min("doc_id").alias("first"))
-    later = bands.join(F.broadcast(firsts), "band").where("doc_id > first").select("doc_id")
-    return sample.join(F.broadcast(later), "doc_id", "anti")
-
-
-def _count_terms(batch: pa.RecordBatch) -> Columns:
-    """For each word and stem, its toxic examples and its forms in the examples of each kind."""
-    words = text.terms(batch["text"])
-    coded = words.strings().dictionary_encode()
-    forms = SparseRows.of_counts(words.rows, coded.indices.to_numpy(), batch.num_rows)
-    marked = pc.utf8_replace_slice(coded.dictionary, STEM_LETTERS, len(words.data), STEM_MARK)
-    stems = marked.dictionary_encode()
-    has_stem = pc.utf8_length(coded.dictionary).to_numpy()[forms.columns] >= STEM_LETTERS
-    stem_columns = len(coded.dictionary) + stems.indices.to_numpy()[forms.columns[has_stem]]
-    rows = np.append(forms.rows(), forms.rows()[has_stem])
-    present = SparseRows.of_counts(rows, np.append(forms.columns, stem_columns), batch.num_rows)
-
-    terms = pa.concat_arrays([coded.dictionary, stems.dictionary])
-    in_toxic = batch["label"].to_numpy()[present.rows()] == 1
-    n_forms = np.minimum(present.values, _MOST_FORMS)
-    weights = {"examples": in_toxic, "toxic": n_forms * in_toxic, "clean": n_forms * ~in_toxic}
-    sums = {name: np.bincount(present.columns, each, len(terms)) for name, each in weights.items()}
-    return {"term": terms, **{name: values.astype(np.int64) for name, values in sums.items()}}
-
-
-def _telling_terms(sample: Snapshot, max_terms: int) -> list[str]:
-    """Terms that occur mostly in toxic examples, by a G-test that allows for testing so many."""
-    n_all, n_toxic = sample.metrics["n_all"], sample.metrics["n_toxic"]
-    if not 0 < n_toxic < n_all:
-        return []
-    shares = {"toxic": n_toxic / n_all, "clean": 1 - n_toxic / n_all}
-    surprise = sum(
-        2 * F.col(kind) * F.log(F.greatest(kind, F.lit(1)) / F.expr("toxic + clean") / share)
-        for kind, share in shares.items()
-    )
-    is_telling = F.expr(f"toxic > greatest(clean, (toxic + clean) * {shares['toxic']})")
-    best = (
-        map_batches(sample.rows, _count_terms, "term string, examples long, toxic long, clean long")
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in ("examples", "toxic", "clean")))
-        .where(f"examples >= {_FEWEST_EXAMPLES}")
-        .where(is_telling & (surprise >= 2 * math.log(n_all)))
-        .orderBy(surprise.desc(), "term")
-        .limit(max_terms)
-    )
-    return best.toArrow()["term"].to_pylist()
-
-
-def _term_space(terms: list[str], docs: DataFrame) -> TermSpace:
-    hashes = text.terms(pa.array(terms, pa.string())).hashes
-    hashes = np.where([term.endswith(STEM_MARK) for term in terms], ~hashes, hashes)
-    order = np.argsort(hashes)
-    space = TermSpace([terms[n] for n in order], hashes[order], np.ones(len(terms) + 1))
-
-    def count_documents(batch: pa.RecordBatch) -> Columns:
-        having = np.bincount(space.counts(batch["text"]).columns, minlength=len(space.idf))
-        return {"place": np.arange(len(having) + 1), "n": np.append(having, batch.num_rows)}
-
-    counted = map_batches(texts_of(docs).select("text"), count_documents, "place long, n long")
-    totals = counted.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    n_docs = np.zeros(len(space.idf) + 1)
-    n_docs[totals["place"].to_numpy()] = totals["n"].to_numpy()
-    idf = 1 + np.log((1 + n_docs[-1]) / (1 + n_docs[:-1]))
-    return replace(space, idf=np.append(idf[:-1], _OTHER_WORDS_WEIGHT))
-
-
-def _distinct_examples(
-    sample: DataFrame, space: TermSpace
-) -> tuple[SparseRows, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct vectors, those with like terms together, with their ids and numbers of examples."""
-
-    def vectorise(texts: pa.Array) -> Columns:
-        vectors = space.vectors(texts)
-        return {
-            "terms": arrays.to_binary(vectors.columns, vectors.offsets),
-            "weights": arrays.to_binary(vectors.values, vectors.offsets),
-        }
-
-    found = (
-        annotate(sample, vectorise, "terms binary, weights binary", keep=["doc_id", "label"])
-        .groupBy("terms", "weights")
-        .agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.sum("label").alias("toxic"))
-        .toArrow()
-        .sort_by([("terms", "ascending"), ("weights", "ascending")])
-    )
-    columns, offsets = arrays.from_binary(found["terms"], "<i8")
-    vectors = SparseRows(offsets, columns, arrays.from_binary(found["weights"], "<f8")[0])
-    return vectors, found["id"].to_numpy(), found["n"].to_numpy(), found["toxic"].to_numpy()
-
-
-def _calibrated(model: ToxicityModel, vectors: SparseRows) -> Calibration:
-    """Fit the curve to the vote that each example gets from all the others."""
-    votes, labels = [], []
-    for own, (columns, weights) in enumerate(vectors):
-        near, cosines = model.index.nearest(columns, weights, model.k + 1)
-        others = model.n_examples[near] - (near == own)
-        for label, n in enumerate([model.n_examples[own] - model.n_toxic[own], model.n_toxic[own]]):
-            toxic_others = model.n_toxic[near] - label * (near == own)
-            votes += [vote(cosines, others, toxic_others, model.k)] * n
-            labels += [label] * n
-    if len(set(labels)) < 2:
-        return _MAJORITY
-    fitted = Calibration.fit(np.array(votes), np.array(labels))
-    return fitted if fitted.slope > 0 else _MAJORITY
+def model_of(examples: Examples, plain: TermSpace, k: int, stress: float) -> ToxicityModel:
+    """Index the examples. Scores are calibrated on folds that neither stress nor index has seen."""
+    say = near_copy_shares(plain.vectors(examples.counts), NEAR_COPY_COSINE)
+    examples, votes, labels = replace(examples, say=say), np.empty(0), np.empty(0, np.int32)
+    folds = np.arange(len(say)) % max(_N_FOLDS, len(say) // _ENOUGH_VOTES - 1)
+    for fold in np.unique(folds):
+        if len(votes) < _ENOUGH_VOTES:
+            unseen = examples.take(np.flatnonzero((folds == fold) & (say == 1)))
+            others = _indexed(replace(examples, say=say * (folds != fold)), plain, k, stress)
+            votes = np.append(votes, others.consult(unseen.counts)[0])
+            labels = np.append(labels, unseen.labels)
+            del others
+    fitted = Calibration.fit(votes, labels) if 0 < labels.sum() < len(labels) else _MAJORITY
+    calibration = fitted if fitted.slope > 0 else _MAJORITY
+    return replace(_indexed(examples, plain, k, stress), calibration=calibration)
+
+
+def marker_chances(examples: Examples, n_terms: int) -> np.ndarray:
+    """For each term, the chance that it marks toxic texts, instead of falling on them by luck."""
+    counts = examples.counts
+    toxic = counts.column_sums(examples.say * examples.labels, n_terms)
+    clean = counts.column_sums(examples.say * (1 - examples.labels), n_terms)
+    by_luck = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    expected = (toxic + clean) * np.log1p(by_luck * (_MARKER_ODDS - 1))
+    return sigmoid(toxic * np.log(_MARKER_ODDS) - expected + np.log(_MARKER_SHARE))
+
+
+def _indexed(examples: Examples, plain: TermSpace, k: int, stress: float) -> ToxicityModel:
+    """An example without a say is left out. A stem has a dimension if it is a likely marker."""
+    chances = marker_chances(examples, len(plain.stress))
+    added = stress * chances * ((plain.stress > 0) | (chances > 0.5))
+    space = replace(plain, stress=plain.stress + added.astype(np.float32))
+    has_say = np.repeat(examples.say > 0, np.diff(examples.counts.offsets))
+    index = BlockMaxIndex(space.vectors(examples.counts.where(has_say)), len(space.hashes))
+    return ToxicityModel(space, index, examples.doc_ids, examples.labels, examples.say, k)
+
+
+def count_terms(texts: pa.Array) -> Columns:
+    """Each text's terms and their counts. Its commonest term mostly tells its language."""
+    terms = TermCounts(texts)
+    hashes, counts, offsets = terms.hashes.view(np.int64), terms.counts, terms.counts.offsets
+    return {
+        "commonest": [hashes[own[n == n.max()]].min() if len(n) else 0 for own, n in counts],
+        "n_terms": np.diff(offsets),
+        "hashes": arrays.to_binary(hashes[counts.columns], offsets),
+        "counts": arrays.to_binary(counts.values.astype("<u4"), offsets),
+    }
+
+
+def _counted(sample: DataFrame, max_postings: int) -> tuple[np.ndarray, Examples]:
+    schema = "commonest long, n_terms long, hashes binary, counts binary"
+    counted = annotate(sample, count_terms, schema, keep=["doc_id", "label"])
+    counted = snapshot(counted, n_postings="greatest(sum(n_terms), 1)")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("postings")), F.lit(counted.metrics["n_postings"]))
+    return examples_of(counted.rows.where(draw < max_postings).toArrow())
+
+
+def examples_of(counted: pa.Table) -> tuple[np.ndarray, Examples]:
+    """The distinct hashes, and the examples in an order that puts like ones in the same block."""
+    counted = counted.sort_by([(name, "ascending") for name in ("commonest", "n_terms", "doc_id")])
+    hashes, offsets = arrays.from_binary(counted["hashes"], "<u8")
+    coded = pa.array(hashes).dictionary_encode()
+    distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    columns = ranks.astype(np.int32)[coded.indices.to_numpy()]
+    counts = SparseRows(offsets, columns, arrays.from_binary(counted["counts"], "<u4")[0])
+    ids, labels = counted["doc_id"].to_numpy(), counted["label"].to_numpy()
+    return distinct, Examples(ids, labels, np.ones(len(ids)), counts)

@@ -1,6 +1,9 @@
-"""The block-max index against all inner products, and toxicity scores on held-out labels."""
+"""The index against all inner products, scores against a plain version and held-out labels."""
 
+import math
 import zlib
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,7 @@ from ledgerloom.llm.block_max import BlockMaxIndex
 from ledgerloom.llm.queries import toxicity_scores
 from ledgerloom.llm.sparse import Calibration, SparseRows, sigmoid
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.support import by_id, documents, edited, odd_rows, prose, table
+from tests.llm.support import VOCABULARY, by_id, documents, edited, odd_rows, prose, table
 from tests.support.tables import collect, rows_of
 
 # Made-up insults.
@@ -27,17 +30,24 @@ def labels(spark, rows):
 
 def test_the_index_finds_exactly_the_best_inner_products():
     rng = np.random.default_rng(0)
-    dense = rng.integers(1, 9, (900, 30)) / 8 * (rng.random((900, 30)) < 0.1)
+    dense = rng.integers(1, 9, (900, 30)) / 8 * (rng.random((900, 30)) < np.linspace(0, 0.2, 30))
     rows, columns = np.nonzero(dense)
     vectors = SparseRows(np.searchsorted(rows, np.arange(901)), columns, dense[rows, columns])
     index = BlockMaxIndex(vectors, 30, block_size=8)
-    for query, (terms, weights) in zip(dense[:200], vectors):
+    for query, (found, scores) in zip(dense, index.nearest(vectors, 7), strict=True):
         exact = dense @ query
         best = [n for n in np.argsort(-exact, kind="stable")[:7] if exact[n] > 0]
-        found, scores = index.nearest(terms, weights, 7)
         assert found.tolist() == best and scores.tolist() == exact[best].tolist()
 
 
+def test_blocks_that_cannot_hold_the_best_stay_closed():
+    weights = np.linspace(0.001, 1, 800)
+    index = BlockMaxIndex(SparseRows(np.arange(801), np.zeros(800, int), weights), 1, block_size=64)
+    query = SparseRows(np.arange(2), np.zeros(1, int), np.ones(1))
+    assert index.scores(query, 7)[1].sum() == 1
+    assert next(index.nearest(query, 7))[0].tolist() == list(range(799, 792, -1))
+
+
 def test_calibration_recovers_a_known_curve():
     rng = np.random.default_rng(0)
     scores = rng.random(50_000)
@@ -45,6 +55,49 @@ def test_calibration_recovers_a_known_curve():
     assert (fitted.slope, fitted.intercept) == pytest.approx((6, -4), abs=0.15)
 
 
+@pytest.mark.parametrize("stress", [0, 10])
+def test_neighbours_cosines_and_votes_equal_a_plain_version(spark, stress):
+    vocabulary = [word for n, word in enumerate(VOCABULARY[::5]) for _ in range(1 + 300 // (n + 1))]
+    texts = [prose(n, 20 + n % 90, vocabulary) + " snarg blorp" * (n % 4 == 0) for n in range(400)]
+    marks = {n: int(n % 4 == 0) for n in range(300)}
+    terms = [Counter(body.split() + [word[:5] + "*" for word in body.split()]) for body in texts]
+    having = Counter(term for own in terms for term in own)
+    clean, toxic = (Counter(t for n in marks for t in terms[n] if marks[n] == y) for y in (0, 1))
+    known = clean + toxic
+    luck = (toxic.total() + 1) / (toxic.total() + clean.total() + 2)
+    marked = 400 * luck / (400 * luck + 1 - luck)
+
+    def weight(term, count):
+        odds = 0.003 * (marked / luck) ** toxic[term] * ((1 - marked) / (1 - luck)) ** clean[term]
+        added, n_having = stress * odds / (1 + odds), having[term] if term in known else 1
+        factor = added * (odds > 1) if term.endswith("*") else 1 + added
+        return math.sqrt(count) * math.log(401 / n_having) * factor
+
+    every = sorted(having)
+    vectors = np.array([[weight(t, own[t]) if t in own else 0 for t in every] for own in terms])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity(docs, labels(spark, marks.items()), k=9, stress=stress)
+    for doc_id, row in by_id(score_toxicity(docs, model)).items():
+        cosines = vectors[:300] @ vectors[doc_id]
+        near = np.argsort(-cosines)[:9]
+        assert [shown["doc_id"] for shown in row["neighbours"]] == near[:3].tolist()
+        assert [s["similarity"] for s in row["neighbours"]] == pytest.approx(cosines[near[:3]])
+        vote = np.average(near % 4 == 0, weights=cosines[near] / (1.02 - cosines[near]))
+        assert row["vote"] == pytest.approx(vote, abs=1e-5)
+
+
+def test_a_footer_on_every_text_costs_no_example_and_no_finding(spark):
+    def page(n):
+        return n, f"{insulting(n, 40) if n % 4 == 0 else prose(n, 40)} {prose('footer', 150)}"
+
+    docs = documents(spark, map(page, range(800)))
+    model = fit_toxicity(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(600)]))
+    assert model.say.tolist() == [1] * 600
+    found = by_id(score_toxicity(docs.where("doc_id >= 600"), model))
+    assert {n for n, row in found.items() if row["predicted"]} == set(range(600, 800, 4))
+
+
 def test_held_out_documents_are_scored_well_and_never_consulted(spark, large_dir):
     scores = by_id(toxicity_scores(spark, large_dir))
     for doc_id, row in scores.items():
@@ -78,8 +131,11 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     training = [(n, insulting(n, 60) if n % 4 == 0 else prose(n, 60)) for n in range(200)]
     training += [(1000 + 4 * n, edited(insulting("copied", 300), [n])) for n in range(100)]
     marks = labels(spark, [(n, int(n % 4 == 0)) for n, _ in training])
-    once, often = (fit_toxicity(documents(spark, training[:n]), marks) for n in (201, 300))
-    assert set(often.space.terms) == set(once.space.terms) >= set(INSULTS)
+    models = [fit_toxicity(documents(spark, training[:n]), marks) for n in (201, 300)]
+    assert len(models[1].say) == 300 and models[1].say.sum() == pytest.approx(201)
+    original = pa.array([insulting("copied", 300)])
+    once, often = (model.score(original)["terms"][0].as_py() for model in models)
+    assert set(often) == set(once) >= set(INSULTS)
 
 
 def test_forms_of_an_insult_that_no_example_holds_are_known_by_their_stem(spark):
@@ -95,9 +151,20 @@ def test_forms_of_an_insult_that_no_example_holds_are_known_by_their_stem(spark)
     assert found[2]["predicted"] == 0
 
 
-def test_examples_without_words_teach_no_term(spark):
+def test_examples_without_words_teach_no_term_and_a_score_of_a_half_is_toxic(spark):
     docs = documents(spark, [(1, None), (2, "?!")])
-    assert fit_toxicity(docs, labels(spark, [(1, 0), (2, 1)])).space.terms == []
+    model = fit_toxicity(docs, labels(spark, [(1, 0), (2, 1)]))
+    assert len(model.space.hashes) == 0
+    undecided = replace(model, calibration=lambda votes: votes + 0.5).score(pa.array(["a"]))
+    assert (undecided["score"].tolist(), undecided["predicted"].tolist()) == ([0.5], [1])
+
+
+def test_long_examples_are_fewer_but_whole(spark):
+    docs = documents(spark, [(n, prose(n, 500)) for n in range(100)])
+    model = fit_toxicity(docs, labels(spark, [(n, n % 2) for n in range(100)]), max_postings=20_000)
+    assert 10 < len(model.doc_ids) < 40
+    (own,) = model.score(pa.array([prose(int(model.doc_ids[0]), 500)]))["neighbours"]
+    assert own[0][:2] == (model.doc_ids[0], pytest.approx(1))
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
