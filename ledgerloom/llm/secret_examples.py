@@ -1,13 +1,24 @@
 """Labelled findings to start a secret scanner with, until reviewed ones exist.
 
-Every value here is made up at random in the shape of a credential or of a harmless lookalike.
+Every secret here is made up at random in the shape of a credential. The false alarms are built from
+a real dictionary, or are taken from real code that is known to hold no secret.
 """
 
+import json
 import random
 import string
 import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, partial
+from pathlib import Path
 from typing import NamedTuple
 
+from ledgerloom.llm.secret_patterns import candidates
+from ledgerloom.llm.tokens import vocabulary_path
+
+# A vocabulary that marks the ends of words, and so holds a dictionary.
+DICTIONARY_VOCABULARY = "word_bpe_49k.json"
+
 _HEX = "0123456789abcdef"
 _BASE62 = string.ascii_letters + string.digits
 
@@ -23,9 +34,13 @@ _TOKEN_SHAPES = [
     ("eyJ", _BASE62 + "-_", 120),
 ]
 
-_SECRET_NAMES = """
-    password passwd pwd db_password secret client_secret SECRET_KEY api_key apiKey access_key key
-    token access_token auth_token refresh_token private_key credentials Bearer
+# Names of settings: for what people choose, for what machines issue, and for harmless lookalikes.
+_PASSWORD_NAMES = """
+    password Password PASSWORD passwd pwd pass db_pass DB_PASSWORD passphrase adminPassword secret
+""".split()
+_KEY_NAMES = """
+    key key key token token client_secret SECRET_KEY api_key apiKey access_key access_token
+    auth_token refresh_token private_key credentials auth Bearer
 """.split()
 _HARMLESS_NAMES = """
     commit revision sha1 sha256 md5 checksum digest hash etag integrity id uuid request_id trace_id
@@ -33,23 +48,24 @@ _HARMLESS_NAMES = """
 """.split()
 _PLACEHOLDERS = """
     changeme password example placeholder redacted required undefined xxxxxxxx ******** 12345678
-    abcdef0123456789 <your-token-here> YOUR_API_KEY_HERE ${SECRET_KEY} os.environ[ get_password()
-    self.token settings.api_key
+    abcdef0123456789 <your-token-here> YOUR_API_KEY_HERE ${SECRET_KEY} {{password}} %s %(name)s ...
 """.split()
 
-# Common words of prose and of identifiers.
-WORDS = """
-    the and for with this that from your here use set get new has all not was are will can see
-    account address buffer builder cache change check client config connection context controller
-    create data default delete document download element error event factory field file filter
-    format handler header index input item list load manager message method model name number object
-    option output page parse path process provider query read record report request response result
-    server service session source state stream string table test time type update user value write
+# In these, `N` stands for a setting's name, `V` for its value and `W` for any identifier.
+_QUOTED = ['N = "V"', "N = 'V'", '"N": "V",', "'N' => 'V',", 'N="V"', "W['N'] = 'V'", "<N>V</N>"]
+_BARE = ["N=V", "N: V", "N = V", "N      = V"]
+_IN_PROSE = ["N V", "the N is V"]
+_IN_URL = "https://W:V@W"
+_LOOSE = ["V", "V", "W.V(", "W(V)", "'V',", "W = V", "W: V", '"W": "V"']
+_EXPRESSIONS = """
+    W W W W, W) W)) W: W): W.W W.W W.W.W W() W(W) W(W, W.W(W) W.W() W[W] W[0] W[1:] W[-1]; (W, [W]
+    {W} {W!r} <W> $W *W &W W+1 W(4)) W.W(W[2]) None None, None): null true False 0 1, -1 255 0x1F
+    [] {} () ( %r %s, %d) i k) x, W_W[W] W(W(W)) W.W(
 """.split()
+_MESSAGES = ['W("W N: ")', "W('W N: %s' % W)", 'W("N=" + W + "W")', "W('N: ', W, 'W')"]
 
 _LIVE_PATHS = [".env", "config/production.yml", "deploy/credentials.json", "src/settings.py"]
-_HARMLESS_PATHS = ["docs/example.md", "tests/fixtures/sample.json", "yarn.lock", "src/app.js"]
-_ASSIGNMENTS = ['{} = "|"', "{}=|", "{}: |", '"{}": "|",', "{} = '|'", "{} |", "the {} is |"]
+_HARMLESS_PATHS = ["docs/example.md", "tests/fixtures/sample.json", "yarn.lock", "src/app.py"]
 
 
 class Finding(NamedTuple):
@@ -62,72 +78,129 @@ class Finding(NamedTuple):
     is_secret: bool
 
 
-def starter_findings(count: int = 6000, seed: int = 0) -> list[Finding]:
-    """About as many secrets as false alarms, in prose and in code."""
-    rng, findings = random.Random(seed), []
-    for _ in range(count):
-        is_secret = rng.random() < 0.45
-        setting, value = _secret(rng) if is_secret else _false_alarm(rng)
-        before, after = f"{_prose(rng)} {setting} {_prose(rng)}".split("|")
-        paths = _LIVE_PATHS if is_secret == (rng.random() < 0.8) else _HARMLESS_PATHS
-        path = rng.choice(["", rng.choice(paths)])
-        end = len(before) + len(value)
-        findings.append(Finding(before + value + after, len(before), end, path, is_secret))
-    return findings
-
-
-def _secret(rng: random.Random) -> tuple[str, str]:
-    """A setting, in which `|` marks the place, and the value that goes there."""
-    named, size = _assignment(rng, _SECRET_NAMES), rng.choice([16, 20, 24, 32, 40, 40, 64])
-    prefix, alphabet, length = rng.choice(_TOKEN_SHAPES)
-    chosen = f"{_word(rng).title()}{rng.randrange(10_000)}{rng.choice(['', '!', '#'])}"
-    password = rng.choice([chosen, _drawn(rng, _BASE62 + "!#%&", rng.randint(8, 20))])
-    kinds = [
-        (rng.choice([named, "|"]), prefix + _drawn(rng, alphabet, length)),
-        (named, _drawn(rng, _HEX, size)),
-        (named, _drawn(rng, _BASE62 + "+/", size)),
-        (rng.choice([named, "|"]), _drawn(rng, _BASE62, size + 16)),
-        (named, str(uuid.UUID(int=rng.getrandbits(128)))),
-        (rng.choice([named, named, f"https://{_word(rng)}:|@host"]), password),
-        ("BEGIN PRIVATE KEY-----\n|\n-----END", _drawn(rng, _BASE62 + "+/\n", 8 * size)),
-    ]
-    return rng.choices(kinds, [4, 4, 2, 2, 1, 4, 1])[0]
-
-
-def _false_alarm(rng: random.Random) -> tuple[str, str]:
-    harmless = _assignment(rng, _HARMLESS_NAMES)
-    unnamed, named = rng.choice([harmless, "|"]), _assignment(rng, _SECRET_NAMES)
-    parts = [_word(rng) for _ in range(rng.randint(3, 6))]
-    number = str(rng.randrange(3000))
-    known = rng.choices(WORDS, k=rng.randint(1, 4))
-    kinds = [
-        (unnamed, _drawn(rng, _HEX, rng.choice([16, 32, 40, 64]))),
-        (unnamed, _drawn(rng, string.digits, rng.randint(16, 22))),
-        (unnamed, str(uuid.UUID(int=rng.getrandbits(128)))),
-        (harmless, _drawn(rng, _BASE62 + "+/", rng.choice([22, 43, 86])) + "="),
-        (unnamed, parts[0] + "".join(parts[1:]).title() + number),
-        (unnamed, parts[0] + "".join(map(str.title, parts[1:]))),
-        (unnamed, rng.choice("-_/").join([*parts, number])),
-        (named, rng.choice(["_", ".", ""]).join(known)),
-        (named, rng.choice([str.lower, str.title])(parts[0] + parts[1])),
-        (rng.choice([named, named, "https://user:|@host"]), rng.choice(_PLACEHOLDERS)),
-    ]
-    return rng.choices(kinds, [4, 2, 1, 2, 1, 1, 2, 1, 1, 3])[0]
-
-
-def _assignment(rng: random.Random, names: list[str]) -> str:
-    return rng.choice(_ASSIGNMENTS).format(rng.choice(names))
-
-
-def _drawn(rng: random.Random, alphabet: str, length: int) -> str:
-    return "".join(rng.choices(alphabet, k=length))
-
-
-def _word(rng: random.Random) -> str:
-    """A common word, or a pronounceable one that stands for all other words and languages."""
-    syllables = (rng.choice("bdghlmnrst") + rng.choice("aeiou") for _ in range(rng.randint(3, 4)))
-    return rng.choice([rng.choice(WORDS), "".join(syllables)])
-
-
-def _prose(rng: random.Random) -> str:
-    return " ".join(_word(rng) for _ in range(rng.randint(0, 4)))
+@cache
+def dictionary_words(vocabulary: str | None = None) -> tuple[str, ...]:
+    """The whole words of three or more letters in a tokenizer's file, the commonest first."""
+    path = Path(vocabulary or vocabulary_path(DICTIONARY_VOCABULARY))
+    ids = json.loads(path.read_bytes())["model"]["vocab"]
+    words = (entry[:-4] for entry in sorted(ids, key=ids.get) if entry.endswith("</w>"))
+    return tuple(word for word in words if len(word) > 2 and word.isascii() and word.isalpha())
+
+
+def false_alarms_in(files: Iterable[Path]) -> list[Finding]:
+    """Every candidate in some files that are known to hold no secret, once per value."""
+    findings = {}
+    for text in (file.read_text("utf-8", errors="replace") for file in files):
+        for start, end, _ in candidates(text):
+            findings.setdefault(text[start:end], Finding(text, start, end, "", False))
+    return list(findings.values())
+
+
+def starter_findings(count: int = 8000, seed: int = 0, words: Sequence[str] = ()) -> list[Finding]:
+    """Secrets and somewhat more false alarms, in prose and in code, as the patterns find them."""
+    invent, findings = _Inventor(seed, words or dictionary_words()), []
+    while len(findings) < count:
+        for is_secret, cases in ((True, invent.secrets()), (False, invent.false_alarms())):
+            for setting, value in cases:
+                before, _, after = f"{invent.prose()} {setting} {invent.prose()}".partition("\0")
+                paths = _LIVE_PATHS if is_secret == (invent.random() < 0.7) else _HARMLESS_PATHS
+                text, path = before + value + after, invent.choice(["", invent.choice(paths)])
+                findings += [
+                    Finding(text, start, end, path, is_secret)
+                    for start, end, _ in candidates(text)
+                    if text[start:end] == value or not is_secret
+                ]
+    return findings[:count]
+
+
+class _Inventor(random.Random):
+    """Makes up settings, in which a zero character marks the place of the value, and values."""
+
+    def __init__(self, seed: int, words: Sequence[str]) -> None:
+        super().__init__(seed)
+        self._words = words
+
+    def secrets(self) -> Iterator[tuple[str, str]]:
+        """One or a few of each kind."""
+        named = partial(self.setting, _QUOTED + _BARE + _IN_PROSE, _KEY_NAMES + _PASSWORD_NAMES)
+        quoted = partial(self.setting, _QUOTED, _PASSWORD_NAMES)
+        chosen = partial(self.setting, _QUOTED + 2 * _BARE + 4 * [_IN_URL], _PASSWORD_NAMES)
+        size = partial(self.choice, [16, 20, 24, 32, 40, 40, 64])
+        for prefix, alphabet, length in self.sample(_TOKEN_SHAPES, 5):
+            yield self.choice([named(), "\0"]), prefix + self.drawn(alphabet, length)
+        for alphabet in (_HEX, _HEX, _HEX, _HEX.upper(), _BASE62, _BASE62 + "+/"):
+            yield named(), self.drawn(alphabet, size())
+        yield self.choice([named(), "\0"]), self.drawn(_BASE62, size() + 16)
+        yield named(), str(uuid.UUID(int=self.getrandbits(128)))
+        yield "BEGIN PRIVATE KEY-----\n\0\n-----END", self.drawn(_BASE62 + "+/\n", 8 * size())
+        for vowels in ("aeo", "aeo", "430"):
+            word = self.choice([str.title, str.lower])(self.word())
+            ending = self.drawn(string.digits, self.randint(1, 4)) + self.choice(["", "", "!", "#"])
+            yield chosen(), word.translate(str.maketrans("aeo", vowels)) + ending
+            signs = [*map(self.choice, [string.ascii_uppercase, string.digits, "!#$%&*@"])]
+            signs += self.drawn(_BASE62, self.randint(1, 14))
+            yield chosen(), "".join(self.sample(signs, len(signs)))
+        yield chosen(), self.drawn(_BASE62, self.choice([8, 12, 16, 300]))
+        yield quoted(), self.drawn(_BASE62 + ";;,, .:()[]!#$%&*", self.randint(8, 26))
+        yield quoted(), " ".join(self.word() for _ in range(self.randint(3, 5)))
+
+    def false_alarms(self) -> Iterator[tuple[str, str]]:
+        """One or a few of each kind, and most of what code is full of."""
+        names = _KEY_NAMES + _PASSWORD_NAMES
+        harmless = partial(self.setting, _QUOTED + _BARE + _IN_PROSE, _HARMLESS_NAMES)
+        loose = partial(self.setting, _LOOSE, names)
+        for setting in (harmless(), harmless(), harmless(), loose(), loose()):
+            yield setting, self.drawn(_HEX, self.choice([16, 32, 40, 64]))
+        for setting in (harmless(), harmless()):
+            yield setting, self.drawn(_BASE62 + "+/", self.choice([22, 43, 86])) + "="
+        yield loose(), "0x" + self.drawn(self.choice([_HEX, _HEX.upper(), "0F"]), 16)
+        yield loose(), self.drawn(string.digits, self.randint(16, 40))
+        yield self.choice([harmless, loose])(), str(uuid.UUID(int=self.getrandbits(128)))
+        alphabet = "".join(self.sample([string.ascii_lowercase, string.ascii_uppercase, _HEX], 3))
+        yield loose(), alphabet[self.randrange(45) :]
+        for _ in range(12):
+            yield self.setting(_LOOSE + _IN_PROSE, names), self.identifier(3, 6)
+            yield self.setting(_BARE, names), self.filled(self.choice(_EXPRESSIONS))
+        for joint in "-_//":
+            steps = [self.identifier(1, 2) for _ in range(3)] + [str(self.randrange(3000))] * 2
+            yield loose(), self.choice(["", "/"]) + joint.join(self.sample(steps, 4))
+        signs = self.drawn(string.punctuation, self.randint(1, 3))
+        for label in (self.identifier(), self.identifier(), self.word(), self.prose(), signs):
+            yield self.setting(_QUOTED, _KEY_NAMES), label
+        yield self.setting(_QUOTED, names), f"{self.word().title()} {self.prose()} {self.word()}."
+        yield from ((self.setting(_MESSAGES, names), "") for _ in range(2))
+        for placeholder in self.sample(_PLACEHOLDERS, 6):
+            yield self.setting([*_QUOTED, *_BARE, _IN_URL], names), placeholder
+
+    def setting(self, frames: list[str], names: list[str]) -> str:
+        return self.filled(self.choice(frames), N=self.choice(names), V="\0")
+
+    def filled(self, frame: str, **fixed: str) -> str:
+        signs = (self.identifier() if sign == "W" else fixed.get(sign, sign) for sign in frame)
+        return "".join(signs)
+
+    def identifier(self, fewest: int = 1, most: int = 3) -> str:
+        """Words, abbreviations and numbers, joined in one of the ways that programmers have."""
+        parts = []
+        for _ in range(self.randint(fewest, self.randint(fewest, most))):
+            part = self.word()
+            if self.random() < 0.22:
+                letters = self.choice([string.ascii_lowercase, string.ascii_uppercase])
+                part = self.drawn(letters, self.randint(1, 4))
+            parts.append(part + str(2 ** self.randrange(11)) if self.random() < 0.08 else part)
+        camel = "".join(part[0].upper() + part[1:] for part in parts)
+        snake = "_".join(parts).lower()
+        styles = [snake, snake, snake, snake.upper(), camel, camel, camel[0].lower() + camel[1:]]
+        return self.choice(["", "", "", "", "_"]) + self.choice(styles)
+
+    def word(self) -> str:
+        """A word of the dictionary, or a pronounceable one that stands for other languages."""
+        if self.random() < 0.85:
+            return self._words[int(len(self._words) * self.random() ** 3)]
+        return "".join(self.choice("bdghlmnrst") + self.choice("aeiou") for _ in range(3))
+
+    def prose(self) -> str:
+        return " ".join(self.word() for _ in range(self.randint(0, 4)))
+
+    def drawn(self, alphabet: str, length: int) -> str:
+        return "".join(self.choices(alphabet, k=length))

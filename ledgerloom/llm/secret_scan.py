@@ -9,7 +9,7 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,74 +20,80 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import Columns, Shared, annotate, clean_text
 from ledgerloom.llm.random_forest import RandomForest
-from ledgerloom.llm.secret_examples import Finding
+from ledgerloom.llm.secret_examples import Finding, dictionary_words
+from ledgerloom.llm.secret_patterns import HINT, candidates
 
 FINDINGS = (
     "n_candidates long, n_secrets long, "
     "secrets array<struct<start: long, end: long, kind: string, probability: double>>"
 )
 
-# Each named group is a kind of candidate. Every one of them holds a match of `_HINT`.
-_CANDIDATE = re.compile(
-    r"""
-      PRIVATE\ KEY-----\s{0,4} (?P<private_key> [A-Za-z0-9+/=\s\\]{16,} [A-Za-z0-9+/=] )
-    | ://[^\s:/@]{0,64}: (?P<url_password> [^\s/@]{3,256} ) @
-    | (?i: pass(?:word|wd|phrase) | pwd | secret | token | key | credentials? )
-      ["']? [ \t]{0,8} [:=]{1,2} [ \t]{0,8} ["']? (?P<assigned> [^\s"',;]{6,} )
-    | (?P<web_token> (?<![\w-]) eyJ[\w-]{8,} \. [\w-]{8,} \. [\w-]{8,} )
-    | (?P<token> (?<![\w+/-]) (?=[\w+/-]{16}) (?=AKIA | [\w+/-]*?(?:\d | [a-z][A-Z]))
-                 [\w+/-]+ ={0,2} )
-    """,
-    re.VERBOSE | re.ASCII,
-)
-_HINT = r"[0-9:=]|[a-z][A-Z]|AKIA|PRIVATE KEY"
-
 _WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*(?![a-z])")
+_EXPRESSION = re.compile(r"[$*&(\[{<]*[A-Za-z_][\w.]*(?:[(\[][\w.,:()\[\]+*=-]*|[)\]}>,:]*)")
 _KINDS = str.maketrans(string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
 _CONTEXT_CHARS = 48
-_MAX_WORD = 12
+_MAX_WORD = 14
 _MIN_MENTIONS = 8
 
 
 @dataclass(frozen=True)
 class Describer:
-    """Turns a candidate into numbers, by a dictionary and the log odds of a secret for each cue."""
+    """Turns a candidate into numbers.
+
+    `odds` has the log odds of a secret for each cue, and `usualness` the log count of each pair of
+    letters in the dictionary.
+    """
 
     dictionary: frozenset[str]
+    usualness: dict[str, float]
     odds: dict[tuple[str, str], float]
 
     @classmethod
-    def fit(cls, findings: Sequence[Finding]) -> "Describer":
-        """Learn from what lies around the secrets; of a secret, only a common prefix is kept."""
-        words, cues = Counter(), {True: Counter(), False: Counter()}
+    def fit(cls, findings: Sequence[Finding], words: Sequence[str]) -> "Describer":
+        """Learn the cues that many findings share, so that no single secret is remembered."""
+        cues = {True: Counter(), False: Counter()}
         for text, start, end, path, is_secret in findings:
-            words.update(_words(f"{text[:start]} {text[end:]}" if is_secret else text))
             found = _cues(text, start, end, path)
             cues[is_secret].update({(place, cue) for place in found for cue in found[place]})
+        share = sum(finding.is_secret for finding in findings) / len(findings)
         odds = {
-            cue: math.log((cues[True][cue] + 5) / (cues[False][cue] + 5))
+            cue: math.log((cues[True][cue] * (1 - share) + 3) / (cues[False][cue] * share + 3))
             for cue, count in (cues[True] + cues[False]).items()
             if count >= _MIN_MENTIONS
         }
-        common = (word for word, count in words.items() if count >= _MIN_MENTIONS)
-        return cls(frozenset(word for word in common if word.isalpha() and len(word) > 2), odds)
+        pairs = Counter(word[n : n + 2] for word in words for n in range(len(word) - 1))
+        return cls(frozenset(words), {pair: math.log1p(n) for pair, n in pairs.items()}, odds)
 
     def describe(self, text: str, start: int, end: int, path: str) -> list[float]:
-        value, numbers = text[start:end], []
+        value, lead, numbers = text[start:end], _lead(text, start), []
         for place, cues in _cues(text, start, end, path).items():
             odds = [self.odds.get((place, cue), 0.0) for cue in cues] or [0.0]
             numbers += [odds[-1], min(odds), max(odds)] if place == "before" else [sum(odds)]
-        is_assigned = text[max(0, start - 4) : start].rstrip(" \"'").endswith((":", "="))
-        return [*numbers, is_assigned, self.coverage(value), *_shape(value)]
-
-    def coverage(self, value: str) -> float:
-        """The share of characters that lie in dictionary words, taking the longest first."""
-        value, place, covered = value.lower(), 0, 0
-        while place < len(value):
-            pieces = (value[place : place + size] for size in range(_MAX_WORD, 2, -1))
-            size = len(next((piece for piece in pieces if piece in self.dictionary), ""))
+        is_quoted = lead.endswith(tuple("\"'`>"))
+        is_assigned = lead.rstrip(" \"'`").endswith(tuple(":=>"))
+        is_code = not is_quoted and bool(_EXPRESSION.fullmatch(value))
+        return [*numbers, is_quoted, is_assigned, is_code, *self._wording(value), *_shape(value)]
+
+    def _wording(self, value: str) -> list[float]:
+        """The share in dictionary words, the length of runs of letters, and how usual these are."""
+        runs = [word.rstrip(string.digits) for word in _words(value)]
+        pairs = [run[n : n + 2] for run in runs for n in range(len(run) - 1)]
+        usualness = sum(self.usualness.get(pair, 0) for pair in pairs)
+        return [
+            sum(map(self._covered, runs)) / len(value),
+            sum(map(len, runs)) / max(len(runs), 1),
+            usualness / max(len(pairs), 1),
+            usualness / len(value),
+        ]
+
+    def _covered(self, letters: str) -> int:
+        """How many of the letters lie in dictionary words, taking the longest first."""
+        place = covered = 0
+        while place < len(letters) - 2:
+            ends = range(min(place + _MAX_WORD, len(letters)), place + 2, -1)
+            size = next((end - place for end in ends if letters[place:end] in self.dictionary), 0)
             place, covered = place + max(size, 1), covered + size
-        return covered / len(value)
+        return covered
 
 
 @dataclass(frozen=True)
@@ -101,7 +107,7 @@ class SecretModel:
     def scan(self, texts: pa.Array, paths: pa.Array) -> Columns:
         """The `FINDINGS` of each text."""
         rows, spans, described = [], [], []
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _HINT)).to_pylist():
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, HINT)).to_pylist():
             text, path = texts[row].as_py(), paths[row].as_py()
             for start, end, kind in candidates(text):
                 rows.append(row)
@@ -111,7 +117,7 @@ class SecretModel:
         secrets = [[] for _ in range(len(texts))]
         for row, span, chance in zip(rows, spans, self.forest.probabilities(np.array(described))):
             if chance >= self.threshold:
-                secrets[row].append((*span, chance))
+                _add(secrets[row], *span, chance)
         return {
             "n_candidates": np.bincount(np.array(rows, np.int64), minlength=len(texts)),
             "n_secrets": [len(found) for found in secrets],
@@ -125,11 +131,6 @@ class SecretModel:
         return {"text": pc.replace_with_mask(texts, has_secret, pa.array(masked, texts.type))}
 
 
-def candidates(text: str) -> Iterator[tuple[int, int, str]]:
-    """`start, end, kind` of everything that might be a secret, in order and without overlaps."""
-    return ((*match.span(match.lastgroup), match.lastgroup) for match in _CANDIDATE.finditer(text))
-
-
 def sample_findings(reviewed: DataFrame, max_rows: int = 20_000) -> list[Finding]:
     """At most `max_rows` distinct rows of a table with the columns of `Finding`.
 
@@ -149,11 +150,16 @@ def sample_findings(reviewed: DataFrame, max_rows: int = 20_000) -> list[Finding
     return [Finding(*row) for row in chosen.take(max_rows)]
 
 
-def fit_secret_model(findings: Sequence[Finding], threshold: float = 0.5) -> SecretModel:
-    """Train on `starter_findings()`, on `sample_findings(...)`, or on both together."""
+def fit_secret_model(
+    findings: Sequence[Finding], threshold: float = 0.5, words: Sequence[str] = ()
+) -> SecretModel:
+    """Train on any of `starter_findings`, `false_alarms_in` and `sample_findings` together.
+
+    The dictionary is `words`, or else `dictionary_words()`.
+    """
     if not findings:
         raise ValueError("At least one labelled finding is needed.")
-    describer = Describer.fit(findings)
+    describer = Describer.fit(findings, words or dictionary_words())
     rows = np.array([describer.describe(f.text, f.start, f.end, f.path) for f in findings])
     labels = np.array([finding.is_secret for finding in findings])
     return SecretModel(describer, RandomForest.fit(rows.round(6), labels), threshold)
@@ -162,8 +168,9 @@ def fit_secret_model(findings: Sequence[Finding], threshold: float = 0.5) -> Sec
 def scan_secrets(docs: DataFrame, model: SecretModel, path_column: str | None = None) -> DataFrame:
     """`doc_id` and the `FINDINGS` of every row: offsets in code points, never the secrets.
 
-    A null or empty text has none, and a null path is an empty one. Each row is judged on its own,
-    also if its id is null or repeated.
+    Texts of any length are read whole. A null or empty one has none, and a null path is an empty
+    one. Each row is judged on its own, also if its id is null or repeated, and a chance exactly at
+    the threshold counts. An empty table gives no rows, and no other column is read.
     """
     shared, path = Shared(docs.sparkSession, model), _path(path_column)
     return annotate(docs, lambda *inputs: shared.value.scan(*inputs), FINDINGS, more_inputs=[path])
@@ -202,12 +209,23 @@ def _words(text: str) -> list[str]:
     return [word.lower() for word in _WORD.findall(text)]
 
 
+def _lead(text: str, start: int) -> str:
+    """What stands before a place, with each run of white space as one space."""
+    reach = _CONTEXT_CHARS
+    while len(lead := re.sub(r"\s+", " ", text[max(0, start - reach) : start])) < _CONTEXT_CHARS:
+        if reach >= start:
+            break
+        reach *= 2
+    return lead[-_CONTEXT_CHARS:]
+
+
 def _cues(text: str, start: int, end: int, path: str) -> dict[str, list[str]]:
     return {
-        "before": _words(text[max(0, start - _CONTEXT_CHARS) : start])[-3:],
+        "before": _words(_lead(text, start))[-3:],
         "after": _words(text[end : end + _CONTEXT_CHARS])[:2],
         "path": _words(path),
-        "prefix": [text[start : start + 3]],
+        "prefix": [text[start : min(start + 3, end)]],
+        "whole": [text[start:end]],
     }
 
 
@@ -226,6 +244,14 @@ def _shape(value: str) -> list[float]:
     ]
 
 
+def _add(secrets: list[tuple], start: int, end: int, kind: str, chance: float) -> None:
+    """Append a secret, or let the last one swallow it if they overlap."""
+    if secrets and start < secrets[-1][1]:
+        secrets[-1] = (secrets[-1][0], max(secrets[-1][1], end), *secrets[-1][2:])
+    else:
+        secrets.append((start, end, kind, chance))
+
+
 def _masked(text: str, secrets: Iterable[tuple], mask: str) -> str:
     bounds = [0, *(place for start, end, *_ in secrets for place in (start, end)), len(text)]
     return mask.join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))

@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,8 @@ import pytest
 
 from ledgerloom.llm.queries import secret_findings
 from ledgerloom.llm.random_forest import RandomForest
-from ledgerloom.llm.secret_examples import starter_findings
+from ledgerloom.llm.secret_examples import false_alarms_in, starter_findings
+from ledgerloom.llm.secret_patterns import candidates
 from ledgerloom.llm.secret_scan import (
     fit_secret_model,
     redact_secrets,
@@ -50,6 +53,15 @@ def test_secrets_are_masked_and_lookalikes_are_not(spark, model):
         ("export GH={}", "ghp_" + "u8Jz3QmT0vXa91LkPq7RsWc2YdNe5HbGf4Ko"),
         ("DB_PASSWORD={}\n", "Tr0ub4dor&3x"),
         ("postgres://admin:{}@db/main", "s3Cr9tPw!x"),
+        ('password = "{}"', "Xk9fj2;Lm4Qz81"),
+        ('password = "{}", user = "me"', 'Xk9,fj2; \\"Lm4Qz'),
+        ('db_pass = "{}"', "Xk9fj2Lm4Qz81"),
+        ("'password' => '{}',", "Xk9fj2Lm4Qz81"),
+        ("<password>{}</password>", "Xk9fj2Lm4Qz81"),
+        ("Server=db;Pwd={};Database=main", "Xk9fj2Lm4"),
+        ("password={}", "aB3$x"),
+        ("password" + " " * 200 + "= {}", "Xk9fj2Lm4Qz81"),
+        ("ftp://" + "user" * 30 + ":{}@host", "s3Cr9tPw!x" * 30),
         (prose(1, 200_000) + " api_key: {}", made_up_hex(2).upper()),
     ]
     harmless = [
@@ -71,6 +83,43 @@ def test_secrets_are_masked_and_lookalikes_are_not(spark, model):
     assert_same_rows(scan_secrets(docs, model).select("doc_id", "n_secrets"), counts)
 
 
+def test_real_code_that_was_not_trained_on_raises_few_alarms(model):
+    files = sorted(Path(hashlib.__file__).parent.glob("*.py"))
+    texts = pa.array([file.read_text("utf-8") for file in files])
+    found = model.scan(texts, pa.array([file.name for file in files]))
+    assert sum(found["n_secrets"]) < 0.005 * sum(found["n_candidates"])
+
+
+def test_clean_code_teaches_its_own_false_alarms(model, tmp_path):
+    def fixture(n):
+        return f'snapshot_token = "{made_up_hex(n)}"\n'
+
+    (tmp_path / "fixtures.py").write_text("".join(map(fixture, range(300))))
+    taught = fit_secret_model(starter_findings(1500) + false_alarms_in(tmp_path.iterdir()))
+    texts, paths = pa.array([fixture("new"), f'token = "{made_up_hex(0)}"']), pa.array(["", ""])
+    assert [m.scan(texts, paths)["n_secrets"] for m in (model, taught)] == [[1, 1], [0, 1]]
+
+
+def test_scans_equal_a_walk_through_each_tree_and_the_threshold_itself_counts(spark, model):
+    def chance(body, start, end):
+        forest, row, shares = model.forest, model.describer.describe(body, start, end, ""), []
+        for node in forest.roots:
+            while forest.child[node] != node:
+                node = forest.child[node] + (row[forest.feature[node]] > forest.threshold[node])
+            shares.append(forest.positive_share[node])
+        return np.mean(shares)
+
+    lines = [finding.text for finding in starter_findings(400, seed=2)]
+    texts = ["\n".join(lines[n::100]) for n in range(100)]
+    judged = [{(a, b): chance(body, a, b) for a, b, _ in candidates(body)} for body in texts]
+    threshold = min(value for spans in judged for value in spans.values() if value > 0.6)
+    docs, strict = documents(spark, enumerate(texts)), replace(model, threshold=threshold)
+    for doc_id, row in by_id(scan_secrets(docs, strict)).items():
+        secret = (span for span, value in judged[doc_id].items() if value >= threshold)
+        covered = [place for s in row["secrets"] for place in range(s["start"], s["end"])]
+        assert covered == sorted({place for span in secret for place in range(*span)})
+
+
 def test_reviewed_findings_teach_which_paths_hold_false_alarms(spark):
     lead = "x " * 100 + "key="
     reviewed = [
