@@ -4,6 +4,7 @@ import random
 import string
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 # The names and identifiers by which notices refer to the licences of each family.
 NAMES = {
@@ -15,7 +16,13 @@ NAMES = {
         "Apache 2.0 License",
         "Apache-2.0",
     ],
-    "bsd": ["BSD License", "3-Clause BSD License", "BSD-3-Clause", "BSD-2-Clause"],
+    "bsd": [
+        "BSD License",
+        "BSD-style License",
+        "3-Clause BSD License",
+        "BSD-3-Clause",
+        "BSD-2-Clause",
+    ],
     "isc": ["ISC License", "ISC"],
     "mpl": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 1.1", "MPL-2.0"],
     "gpl": [
@@ -41,6 +48,7 @@ NAMES = {
         "AGPL-3.0-only",
         "AGPLv3",
     ],
+    "gfdl": ["GNU Free Documentation License", "GFDL-1.3-or-later"],
     "cc-by": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": [
         "CC BY-SA 4.0",
@@ -62,14 +70,13 @@ NAMES = {
 }
 
 # The ways in which a short notice names its licence.
+_VERBS = ["Licensed", "Released", "Distributed", "Available", "Provided"]
 FRAMES = [
-    "Licensed under the {}.",
-    "Licensed under {}.",
-    "Released under the {}.",
+    *(f"{verb} under {article}{{}}." for verb in _VERBS for article in ("the ", "a ", "")),
+    *(f"{verb} under the terms of the {{}}." for verb in _VERBS),
     "This work is licensed under the {}.",
-    "This project is available under a {}.",
-    "This software is distributed under the terms of the {}.",
     "Use of this source code is governed by the {}.",
+    "Use of this source code is governed by a {}.",
     "License: {}",
     "SPDX-License-Identifier: {}",
 ]
@@ -79,7 +86,7 @@ _GNU = (
     "the GNU {}General Public License as published by the Free Software Foundation."
 )
 
-# The opening words of the licences' own texts, and other fixed notices.
+# Telling sentences of the licences' own texts, and other fixed notices.
 WORDINGS = {
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -88,33 +95,109 @@ WORDINGS = {
     ],
     "apache": [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License."
+        "except in compliance with the License.",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to "
+        "You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright "
+        "license to reproduce, prepare Derivative Works of, publicly display, publicly perform, "
+        "sublicense, and distribute the Work and such Derivative Works in Source or Object form.",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met"
+        "permitted provided that the following conditions are met",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials "
+        "provided with the distribution.",
     ],
     "isc": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted"
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies."
+    ],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+        '"License"); you may not use this file except in compliance with the License.',
+        "All distribution of Covered Software in Source Code Form, including any Modifications "
+        "that You create or to which You contribute, must be under the terms of this License.",
+    ],
+    "gpl": [
+        _GNU.format(""),
+        "The GNU General Public License is a free, copyleft license for software and other kinds "
+        "of works.",
+        "This License applies to any program or other work which contains a notice placed by the "
+        "copyright holder saying it may be distributed under the terms of this General Public "
+        "License.",
+    ],
+    "lgpl": [
+        _GNU.format("Lesser "),
+        _GNU.format("Library "),
+        "This License Agreement applies to any software library or other program which contains a "
+        "notice placed by the copyright holder or other authorized party saying it may be "
+        "distributed under the terms of this Lesser General Public License",
+        "This version of the GNU Lesser General Public License incorporates the terms and "
+        "conditions of version 3 of the GNU General Public License, supplemented by the additional "
+        "permissions listed below.",
+    ],
+    "agpl": [
+        _GNU.format("Affero "),
+        "The GNU Affero General Public License is a free, copyleft license for software and other "
+        "kinds of works, specifically designed to ensure cooperation with the community in the "
+        "case of network server software.",
+    ],
+    "gfdl": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License, Version 1.3 or any later version published by the "
+        "Free Software Foundation",
+        "The purpose of this License is to make a manual, textbook, or other functional and useful "
+        'document "free" in the sense of freedom',
     ],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "gpl": [_GNU.format("")],
-    "lgpl": [_GNU.format("Lesser ")],
-    "agpl": [_GNU.format("Affero ")],
     "public-domain": [
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
+        "To the greatest extent permitted by, but not in contravention of, applicable law, "
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, "
+        "abandons, and surrenders all of Affirmer's Copyright and Related Rights",
     ],
-    "proprietary": [
+    PROPRIETARY: [
         "All rights reserved.",
-        "Copyright (c) the owner. All rights reserved.",
         "Proprietary and confidential.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
         "No part of this publication may be reproduced without prior written permission.",
     ],
 }
 
+# The ways in which a text names a licence without being under it.
+MENTIONS = [
+    "This file is not licensed under the {}.",
+    "It is not released under the {}.",
+    "This project is no longer available under the {}.",
+    "This software was never distributed under the terms of the {}.",
+    "This work isn't licensed under {}.",
+    "It is compatible with the {}.",
+    "If this is what you want to do, use the {} instead of this License.",
+    "Some other software is covered by the {} instead.",
+    "We recommend releasing these under your choice of free software license, such as the {}.",
+    "You have permission to link or combine any covered work with a work licensed under the {}.",
+    "You may opt to apply the terms of the ordinary {} to a given copy.",
+    "The Free Software Foundation may publish revised versions of the {} from time to time.",
+    "Secondary License means either the {} or any later versions of those licenses.",
+    "What does the {} allow?",
+    "The {} is widely used.",
+]
+
+# Legal wording that belongs to no one family. It stands alone, and around notices.
+BOILERPLATE = [
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED',
+    "including, but not limited to, the implied warranties of merchantability and fitness for a "
+    "particular purpose",
+    "provided that the above copyright notice and this permission notice appear in all copies",
+    "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+    "sublicense, and/or sell copies, subject to the following conditions",
+    "either version 2 of the License, or (at your option) any later version",
+    "that can be found in the LICENSE file",
+    "Everyone is permitted to copy and distribute verbatim copies of this license document",
+]
+
 # Sentences that share words with notices and grant nothing.
 LOOKALIKES = [
     "She studied at MIT and has a license to teach.",
@@ -148,20 +231,22 @@ def standard_templates() -> dict[str, list[str]]:
 def standard_examples(per_family: int = 300, seed: int = 0) -> list[tuple[str, str]]:
     """`(paragraph, family)`: notices with small edits, alone or amid filler.
 
-    The unknown class gets lookalikes, notices that name an invented licence, and filler with one
-    stray word of a licence's name.
+    The unknown class gets lookalikes, mentions and denials of known licences, notices that name an
+    invented one, and filler with one stray word of a licence's name.
     """
     rng, examples = random.Random(seed), []
     for family, templates in standard_templates().items():
         for _ in range(per_family):
             fixed = WORDINGS.get(family, templates)
-            notice = rng.choice(fixed if rng.random() < 0.25 else templates)
+            notice = rng.choice(fixed if rng.random() < 0.4 else templates)
             stray_word = rng.choice(rng.choice(NAMES.get(family, templates)).split())
+            name = rng.choice(NAMES.get(family, ["License"]))
             invented = f"{_invented_word(rng)} {rng.choice(['', 'Public'])} License"
             other = rng.choice(FRAMES).format(invented + rng.choice(["", " 2.0", ", Version 2.0"]))
             examples += [
                 (_surrounded(_edited(notice, rng), rng), family),
                 (_surrounded(rng.choice([other, rng.choice(LOOKALIKES)]), rng), UNKNOWN),
+                (_surrounded(rng.choice(MENTIONS).format(name), rng), UNKNOWN),
                 (f"{_filler(rng, rng.choice([3, 30, 200]))} {stray_word}", UNKNOWN),
             ]
     return examples
@@ -172,6 +257,8 @@ def _invented_word(rng: random.Random) -> str:
 
 
 def _filler(rng: random.Random, max_words: int) -> str:
+    if rng.random() < 0.2:
+        return rng.choice(BOILERPLATE)
     words = rng.choices(_FUNCTION_WORDS, k=rng.randint(0, max_words))
     return " ".join(word if rng.random() < 0.4 else _invented_word(rng) for word in words)
 

@@ -1,30 +1,42 @@
 """Finding licence notices: a trained paragraph classifier proposes, and templates confirm.
 
 The classifier is a multinomial logistic regression on which words and word pairs a paragraph has.
-Its unknown class holds ordinary prose and licences of no known family. The model is small and
+Its unknown class holds ordinary prose, mere mentions, denials, and licences of no known family. A
+document's families are ranked by how much of their templates it has in all. The model is small and
 travels with the tasks, so a scan shuffles nothing.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays, text
 from ledgerloom.llm.corpus import Columns, Shared, annotate
-from ledgerloom.llm.licence_templates import UNKNOWN, standard_examples, standard_templates
+from ledgerloom.llm.licence_templates import (
+    PROPRIETARY,
+    UNKNOWN,
+    standard_examples,
+    standard_templates,
+)
 from ledgerloom.llm.sparse import Calibration, SparseRows
 
 _FINDINGS = (
-    "n_paragraphs long, unknown_probability double, findings array<struct<start: long, end: long, "
-    "family: string, probability: double, template_share: double, confirmed: boolean>>"
+    "family string, families array<string>, n_paragraphs long, unknown_probability double, "
+    "findings array<struct<start: long, end: long, family: string, probability: double, "
+    "template_share: double, confirmed: boolean>>"
 )
 
-# A line of at most this many bytes that ends no sentence was wrapped, and its paragraph goes on.
-WRAPPED_BYTES = 100
+# So many word pairs are more than a short notice has.
+_FULL_TEXT_PAIRS = 20
+
+# Open licences come with copyright lines that reserve all rights. Such a line counts for nothing
+# within so many code points of an open notice, or anywhere beside an open licence's own text.
+_HEADER_REACH = 300
 
 _MIN_EXAMPLES_PER_FEATURE = 3
 
@@ -34,14 +46,16 @@ class Templates:
     """For each word pair and template, the share of the template that the pair stands for.
 
     A pair weighs less the more families use it, so a licence's name outweighs "licensed under".
+    A short template confirms a paragraph only if that has all of it, or any mention would do.
     """
 
     pairs: np.ndarray
     shares: np.ndarray
     families: np.ndarray
+    needed: np.ndarray
 
     @classmethod
-    def of(cls, notices: Mapping[str, Sequence[str]]) -> "Templates":
+    def of(cls, notices: Mapping[str, Sequence[str]], min_share: float) -> "Templates":
         families = np.array([family for family, texts in notices.items() for _ in texts])
         words = text.terms(pa.array([notice for texts in notices.values() for notice in texts]))
         rows, hashes = _word_pairs(words, words.rows)
@@ -49,13 +63,31 @@ class Templates:
         has = np.zeros((len(pairs), len(families)), np.float32)
         has[places, rows] = 1
         has /= sum(has[:, families == family].any(axis=1) for family in notices)[:, None]
-        return cls(pairs, has / np.maximum(has.sum(axis=0), 1e-9), families)
+        needed = np.where(np.count_nonzero(has, axis=0) < _FULL_TEXT_PAIRS, 1, min_share)
+        return cls(pairs, has / np.maximum(has.sum(axis=0), 1e-9), families, needed)
+
+    def compare(self, pairs: np.ndarray, family: str) -> tuple[float, bool, np.ndarray]:
+        """How much of a template some word pairs have, whether that confirms it, and which do.
+
+        It is the family's confirmed template with the most of them, or else its closest one.
+        """
+        known, places = arrays.find(pairs, self.pairs)
+        found = self.shares[np.unique(places)] * (self.families == family)
+        shares = found.sum(axis=0, dtype=np.float64).round(4)
+        is_met = shares >= self.needed
+        best = (shares + is_met * np.count_nonzero(found, axis=0)).argmax()
+        return float(shares[best]), bool(is_met[best]), known[self.shares[places, best] > 0]
+
+
+class Notice(NamedTuple):
+    """A paragraph that is probably of a family. It spans the words that its template has too."""
 
-    def best_share(self, pairs: np.ndarray, family: str) -> float:
-        """How much of the family's closest template lies among the word pairs of a paragraph."""
-        present = np.unique(arrays.find(pairs, self.pairs)[1])
-        shares = self.shares[present].sum(axis=0)[self.families == family]
-        return round(float(shares.max(initial=0)), 4)
+    start: int
+    end: int
+    family: str
+    probability: float
+    template_share: float
+    confirmed: bool
 
 
 @dataclass(frozen=True)
@@ -67,7 +99,6 @@ class LicenceModel:
     weights: np.ndarray
     calibration: Calibration
     templates: Templates
-    min_template_share: float
 
     def probabilities(self, present: SparseRows) -> np.ndarray:
         """A row per class and a column per paragraph. Known families share what unknown leaves."""
@@ -83,20 +114,31 @@ class LicenceModel:
         owners, grams = np.append(paragraph, pair_paragraph), np.append(words.hashes, pairs)
         chances = self.probabilities(_present(owners, grams, self.features, len(rows)))
 
-        likely = np.flatnonzero(chances[0] < 0.5)
-        spans = np.array([words.starts[bounds[likely]], words.ends[bounds[likely + 1] - 1]])
-        findings = [[] for _ in range(len(texts))]
-        for n, start, end in zip(likely, *words.characters_before(spans, rows[likely]).tolist()):
+        likely, judged, spans = np.flatnonzero(chances[0] < 0.5), [], []
+        covered = [defaultdict(set) for _ in range(len(texts))]
+        for n in likely:
             best = 1 + chances[1:, n].argmax()
-            own_pairs = pairs[slice(*np.searchsorted(pair_paragraph, [n, n + 1]))]
-            share = self.templates.best_share(own_pairs, self.families[best])
-            verdict = self.families[best], chances[best, n], share, share >= self.min_template_share
-            findings[rows[n]].append((start, end, *verdict))
-
-        unknown = np.ones(len(texts))
+            family, own = self.families[best], slice(*np.searchsorted(pair_paragraph, [n, n + 1]))
+            share, is_confirmed, matching = self.templates.compare(pairs[own], family)
+            ends = (matching[0], matching[-1] + 1) if share else (0, bounds[n + 1] - bounds[n] - 1)
+            spans.append((words.starts[bounds[n] + ends[0]], words.ends[bounds[n] + ends[1]]))
+            judged.append((family, chances[best, n], share, is_confirmed))
+            if is_confirmed:
+                covered[rows[n]][family].update(pairs[own][matching].tolist())
+
+        spans = words.characters_before(np.array(spans, int).reshape(-1, 2).T, rows[likely])
+        findings = [[] for _ in range(len(texts))]
+        for row, span, verdict in zip(rows[likely], spans.T.tolist(), judged):
+            findings[row].append(Notice(*span, *verdict))
+        ranked, unknown = list(map(_ranked, covered, findings)), np.ones(len(texts))
         np.minimum.at(unknown, rows, chances[0])
-        n_paragraphs = np.bincount(rows, minlength=len(texts))
-        return {"n_paragraphs": n_paragraphs, "unknown_probability": unknown, "findings": findings}
+        return {
+            "family": [families[0] if families else UNKNOWN for families in ranked],
+            "families": list(map(sorted, ranked)),
+            "n_paragraphs": np.bincount(rows, minlength=len(texts)),
+            "unknown_probability": unknown,
+            "findings": findings,
+        }
 
 
 def fit_licence_model(
@@ -126,39 +168,51 @@ def fit_licence_model(
     weights = _fit_weights(present.take(used), labels[used], len(families), len(features))
     odds, _ = _odds_of_known(_logits(present.take(kept_back), weights))
     calibration = Calibration.fit(odds, labels[kept_back] > 0)
-    compared = Templates.of(templates or standard_templates())
-    return LicenceModel(families, features, weights, calibration, compared, min_template_share)
+    compared = Templates.of(templates or standard_templates(), min_template_share)
+    return LicenceModel(families, features, weights, calibration, compared)
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """`doc_id, family, families, n_paragraphs, unknown_probability, findings` for every row.
 
     `findings` has each paragraph that is probably a known notice, with offsets in code points.
-    `families` are those that a template confirms, and `family` is the likeliest of them (the first
-    by name on a tie) or "unknown". A null or empty text has no paragraph and is unknown. Each row
-    is judged by its text alone, also if its id is null or repeated.
+    `families` are those that a template confirms, and `family` is that with the most word pairs in
+    the whole text, however long (the first by name on a tie), or "unknown". A null or empty text
+    has no paragraph and is unknown. Each row is judged by its text alone, also if its id is null or
+    repeated, so no other column is read. An empty table gives no rows.
     """
     shared = Shared(docs.sparkSession, model)
-    confirmed = "filter(findings, f -> f.confirmed)"
-    likeliest = f"array_min(transform({confirmed}, f -> struct(-f.probability, f.family as name)))"
-    return annotate(docs, lambda texts: shared.value.scan(texts), _FINDINGS).select(
-        "doc_id",
-        F.coalesce(F.expr(f"{likeliest}.name"), F.lit(UNKNOWN)).alias("family"),
-        F.expr(f"array_sort(array_distinct({confirmed}.family)) as families"),
-        "n_paragraphs",
-        "unknown_probability",
-        "findings",
-    )
+    return annotate(docs, lambda texts: shared.value.scan(texts), _FINDINGS)
 
 
 def paragraph_offsets(words: text.Spans) -> np.ndarray:
-    """The number of words before each paragraph that has some, and then the total."""
-    lines = text.lines(words)
-    firsts = np.searchsorted(words.starts, np.append(lines.starts, len(words.data)))
-    last_byte = words.data[lines.ends - 1 - (words.data[lines.ends - 1] == ord("\r"))]
-    closes = np.isin(last_byte, list(b".!?")) | (lines.ends - lines.starts > WRAPPED_BYTES)
-    closes |= np.diff(firsts) == 0
-    return np.union1d(words.offsets, firsts[1:][closes])
+    """The number of words before each paragraph that has some, and then the total.
+
+    A paragraph ends at a line without words, and with each sentence, as legal clauses do; not at
+    the `v.` before a version. The end of a line means nothing, so a text may be wrapped anywhere.
+    """
+    data = words.data
+    stops = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?")))
+    stops = stops[np.isin(data[stops + 1], list(b" \t\r\n\"')"))]
+    is_version = (data[stops - 1] == ord("v")) & ~text.in_range(data[stops - 2], "a", "z")
+    after_stops = np.searchsorted(words.starts, stops[~is_version])
+    after_lines = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
+    after_gaps = after_lines[1:][np.diff(after_lines) == 0]
+    return arrays.tally(np.concatenate([words.offsets, after_stops, after_gaps]))[0]
+
+
+def _ranked(covered: Mapping[str, set], notices: Sequence[Notice]) -> list[str]:
+    """The confirmed families of a text, given the word pairs of each, the best covered first."""
+    families = sorted(covered, key=lambda family: (-len(covered[family]), family))
+    if PROPRIETARY in covered and len(covered) > 1:
+        confirmed = [notice for notice in notices if notice.confirmed]
+        reserved = np.array([n.start for n in confirmed if n.family == PROPRIETARY])
+        edges = np.ravel([n[:2] for n in confirmed if n.family != PROPRIETARY])
+        reached = np.searchsorted(edges, [reserved - _HEADER_REACH, reserved + _HEADER_REACH])
+        others = [family for family in families if family != PROPRIETARY]
+        if (reached[0] < reached[1]).all() or len(covered[others[0]]) >= _FULL_TEXT_PAIRS:
+            return others
+    return families
 
 
 def _word_pairs(words: text.Spans, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,21 @@
 """Licence notices: held-out accuracy, calibration and the template check."""
 
+import re
+import textwrap
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm.licence_templates import UNKNOWN, standard_examples
+from ledgerloom.llm import text
+from ledgerloom.llm.licence_templates import (
+    UNKNOWN,
+    WORDINGS,
+    standard_examples,
+    standard_templates,
+)
 from ledgerloom.llm.licences import fit_licence_model, scan_licences
 from ledgerloom.llm.queries import licence_families
 from tests.llm.support import by_id, documents, odd_rows, prose
@@ -37,6 +48,9 @@ def test_notices_in_other_words_and_lookalikes(spark, model):
         ("(c) 2020 Made-up Ltd. ALL RIGHTS RESERVED", "proprietary"),
         ("Licensed under the GNU Lesser General Public License, version 3", "lgpl"),
         ("This work is licensed under the Frobnitz Public License, Version 2.0.", UNKNOWN),
+        ("This file is NOT licensed under the MIT License.", UNKNOWN),
+        ("We chose not to use the Apache License, Version 2.0.", UNKNOWN),
+        ("Released under the MIT License. Released under the ISC License.", "isc"),
         ("Er kommt mit dem Zug und mit ihr.", UNKNOWN),
         ("An Apache helicopter was shown to the general public.", UNKNOWN),
     ]
@@ -44,10 +58,76 @@ def test_notices_in_other_words_and_lookalikes(spark, model):
     assert [found[n]["family"] for n in range(len(cases))] == [family for _, family in cases]
 
 
+@pytest.mark.parametrize(
+    "name, families",
+    [
+        *((name, ["gpl"]) for name in ("GPL-1", "GPL-2", "GPL-3")),
+        *((name, ["lgpl"]) for name in ("LGPL-2", "LGPL-2.1", "LGPL-3")),
+        *((name, ["gfdl"]) for name in ("GFDL-1.2", "GFDL-1.3")),
+        *((name, ["mpl"]) for name in ("MPL-1.1", "MPL-2.0")),
+        ("Apache-2.0", ["apache"]),
+        ("BSD", ["bsd"]),
+        ("CC0-1.0", ["public-domain"]),
+        ("Artistic", []),
+    ],
+)
+def test_the_licences_that_the_system_ships(model, name, families):
+    file = Path("/usr/share/common-licenses", name)
+    if not file.exists():
+        pytest.skip("This system does not ship that licence.")
+    assert model.scan(pa.array([file.read_text()]))["families"] == [families]
+
+
+def test_the_width_of_lines_changes_nothing(model):
+    for family, wordings in WORDINGS.items():
+        body, widths = f"{prose(1, 30)}. {wordings[0]}", (1, 40, 100, 110, 120, 10_000)
+        wrapped = [textwrap.fill(body, n, break_long_words=0, break_on_hyphens=0) for n in widths]
+        found = model.scan(pa.array(wrapped))
+        assert set(found["family"]) == {family} and len({*map(tuple, found["findings"])}) == 1
+
+
+def test_a_copyright_line_beside_an_open_notice_reserves_nothing(model):
+    header = "(c) Made-up Ltd. All rights reserved.\nDistributed under a BSD-style license."
+    assert model.scan(pa.array([header]))["families"] == [["bsd"]]
+
+
+def test_findings_equal_a_plain_version(spark, model):
+    def pairs_of(body):
+        words = re.findall("[a-z0-9]+", body.lower())
+        return {*words}, {*zip(words, words[1:])}
+
+    templates = {f: [pairs_of(t)[1] for t in each] for f, each in standard_templates().items()}
+    users = Counter(pair for each in templates.values() for pair in set().union(*each))
+    weights = dict(zip(model.features.tolist(), model.weights.T))
+
+    def confirms(pairs, template):
+        share = sum(1 / users[p] for p in pairs & template) / sum(1 / users[p] for p in template)
+        return template <= pairs or len(template) >= 20 and round(share, 4) >= 0.6
+
+    def judged(paragraph):
+        words, pairs = pairs_of(paragraph)
+        grams = text.terms(pa.array([*words, *map(" ".join, pairs)], pa.string()))
+        features = grams.ngrams(2)[grams.positions == 1], grams.hashes[: len(words)]
+        known = (weights.get(feature, 0) for feature in np.concatenate(features).tolist())
+        odds = np.exp(sum(known) + model.weights[:, -1])
+        chance, best = model.calibration(np.log(odds[1:].sum() / odds[0])), odds[1:].argmax() + 1
+        family, share = model.families[best], odds[best] / odds[1:].sum()
+        if chance > 0.5:
+            is_confirmed = any(confirms(pairs, template) for template in templates[family])
+            yield family, pytest.approx(chance * share), is_confirmed
+
+    examples = [paragraph for paragraph, _ in standard_examples(per_family=6, seed=2)]
+    texts = ["\n\n".join(examples[n::60]) for n in range(60)]
+    for doc_id, row in by_id(scan_licences(documents(spark, enumerate(texts)), model)).items():
+        paragraphs = re.split(r"\n\n|(?<! v)[.!?][\s\"')]", texts[doc_id])
+        found = [(f["family"], f["probability"], f["confirmed"]) for f in row["findings"]]
+        assert found == [verdict for paragraph in paragraphs for verdict in judged(paragraph)]
+
+
 def test_every_notice_of_a_long_text_is_placed(spark, model):
     body = f"Été.\nReleased under the MIT License.\n{prose(1, 200_000)}\nAll rights reserved."
     (row,) = collect(scan_licences(documents(spark, [(1, body)]), model))
-    assert row["families"] == ["mit", "proprietary"] and row["n_paragraphs"] == 4
+    assert row["families"] == ["mit", "proprietary"] and row["n_paragraphs"] == 3
     quoted = [body[found["start"] : found["end"]] for found in row["findings"]]
     assert quoted == ["Released under the MIT License", "All rights reserved"]
 
