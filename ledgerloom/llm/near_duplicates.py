@@ -4,9 +4,14 @@ Members of a leaf are compared exhaustively by their sketches, and every link is
 full sets. Classes need only enough links to connect them, so this takes two passes. The first
 confirms a spanning forest of the likely pairs, which joins any number of near copies by
 proportionally many links. The second confirms all likely pairs that are still in different classes.
+
+Pages of one template look alike to a sketch without being near copies. Where such texts crowd a
+leaf, the shingles that each has for itself are counted first. That rules out most of their pairs
+exactly, as a prefix filter would (Xiao et al., 2008), and without ever forming them.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays, shingles
 from ledgerloom.llm.chosen_paths import Leaves, PathSearch, grow_trees
-from ledgerloom.llm.corpus import Columns, annotate, map_batches, texts_of
+from ledgerloom.llm.corpus import BATCH_BYTES, Columns, annotate, bounded, map_batches, texts_of
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import counted_join, lookup_join, skew_join
 from ledgerloom.storage.workspace import Snapshot, materialize, snapshot
@@ -26,6 +31,15 @@ from ledgerloom.storage.workspace import Snapshot, materialize, snapshot
 # A pair is unlikely if its minwise estimate lies this many standard deviations under the threshold.
 _DEVIATIONS = 4.5
 
+# A leaf is crowded if so many of its members were in likely pairs that turned out not to be links.
+_CROWD = 24
+
+# Texts are confirmed in cells, whose two sides each hold about so many shingles at most.
+_CELL_SHINGLES = 2**21
+
+_SHINGLES = "doc_id long, component_id long, version long, shingle long"
+_VERDICT = pa.struct({"a": pa.int64(), "b": pa.int64(), "is_link": pa.bool_()})
+
 
 def near_duplicate_classes(docs: DataFrame, search: PathSearch = PathSearch()) -> DataFrame:
     """`doc_id, n_shingles, component_id, kept` for every row.
@@ -34,7 +48,8 @@ def near_duplicate_classes(docs: DataFrame, search: PathSearch = PathSearch()) -
     exactly the threshold links. `component_id` is the least id that links lead to, and that
     document is kept. A text without words is linked with nothing. So is a row without an id, which
     is kept and has a null class. Rows that share an id share a class, which any of their texts
-    may link.
+    may link. Texts of any length are read whole, an empty table gives no rows, and no other column
+    is read.
     """
     texts = texts_of(docs)
     sketch = partial(shingles.sketch, n_words=search.shingle_words, seed=search.seed)
@@ -45,12 +60,15 @@ def near_duplicate_classes(docs: DataFrame, search: PathSearch = PathSearch()) -
     needed = lookup_join(texts, leaves.sketches.select("doc_id"), "doc_id", "semi")
     texts = materialize(needed.distinct())
 
-    forest = materialize(_likely_pairs(_slices(leaves, search), leaves, search, spanning=True))
-    classes = _classes(_copies(linkable, sets).union(_confirmed(forest, texts, search)))
+    forest = _thinned(_likely_pairs(_slices(leaves, search), leaves, search, spanning=True))
+    tried = materialize(_measured(forest, texts, search))
+    classes = _classes(_copies(linkable, sets).union(tried.where("is_link").select("a", "b")))
 
-    left_open = _likely_pairs(_mixed_tiles(leaves, classes, search), leaves, search, spanning=False)
-    untried = lookup_join(left_open, forest, ["a", "b"], "anti")
-    further = snapshot(_confirmed(untried, texts, search), n_links="count(*)")
+    tiles = _mixed_tiles(leaves, classes, tried, texts, search)
+    left_open = _likely_pairs(tiles, leaves, search, spanning=False)
+    left_open = left_open.groupBy("a", "b").agg(F.min("cell").alias("cell"))
+    links = _measured(left_open, texts, search).where("is_link").select("a", "b")
+    further = snapshot(links, n_links="count(*)")
     if further.metrics["n_links"]:
         classes = _classes(further.rows.union(classes.rows))
 
@@ -106,36 +124,88 @@ def _slices(leaves: Leaves, search: PathSearch) -> DataFrame:
     """Each leaf as one tile; an oversized one as several, cut differently in every tree."""
     part = f"pmod(xxhash64(leaf, doc_id), ceil(size / {search.leaf_size}))"
     tile = f"xxhash64(leaf, {part}) as tile"
-    return leaves.members.selectExpr(tile, "doc_id", "doc_id as component_id")
+    return leaves.members.selectExpr(tile, "doc_id", "doc_id as component_id", "-1L as n_private")
 
 
-def _mixed_tiles(leaves: Leaves, classes: Snapshot, search: PathSearch) -> DataFrame:
-    """Bounded tiles in which any two members of a leaf meet if their classes differ.
+def _mixed_tiles(
+    leaves: Leaves, classes: Snapshot, tried: DataFrame, texts: DataFrame, search: PathSearch
+) -> DataFrame:
+    """Bounded tiles in which any two members of a leaf meet, if they could link two classes.
 
-    One of the two lies outside the leaf's largest class. So the rows of a leaf's grid are bands of
-    those outsiders and its columns are bands of all members. A leaf of one class has no tile.
+    One of the two lies outside the leaf's largest class, and one of them is `open`: it has so few
+    private shingles that another like it could still be near. The rows of a leaf's grid are bands
+    of the rarer kind, and its columns are bands of all members. Without rows it has no tile.
     """
-    members = counted_join(leaves.members, classes, "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
+    doubted = tried.where("not is_link").selectExpr("stack(2, a, b) as doc_id", "1 as doubt")
+    members = counted_join(leaves.members, classes, "doc_id", "left")
+    members = lookup_join(members, doubted.distinct(), "doc_id", "left").withColumns(
+        {"component_id": F.coalesce("component_id", "doc_id"), "is_open": F.lit(True)}
+    )
+    grids, n_private = _grids(members, search), F.lit(-1).cast("long")
+    if grids.metrics["n_crowded"]:
+        crowd = counted_join(members, grids, "leaf").where("is_crowded")
+        private = _private_shingles(crowd["doc_id", "component_id"].distinct(), texts, search)
+        members = lookup_join(members.drop("is_open"), private, "doc_id", "left").fillna(True)
+        grids, n_private = _grids(members, search), F.coalesce("n_private", n_private)
+
+    row, column = (f"pmod(xxhash64(doc_id), {n})" for n in ("n_bands", "n_columns"))
+    down = f"transform(sequence(0L, n_bands - 1), r -> xxhash64(leaf, r, {column}))"
+    across = f"transform(sequence(0L, n_columns - 1), c -> xxhash64(leaf, {row}, c))"
+    is_row = "if(by_openness, is_open, component_id != largest)"
+    tiles = F.expr(f"explode(if({is_row}, array_union({down}, {across}), {down})) as tile")
+    mixed = counted_join(members, grids, "leaf")
+    return mixed.select(tiles, "doc_id", "component_id", n_private.alias("n_private"))
+
+
+def _grids(members: DataFrame, search: PathSearch) -> Snapshot:
+    shares = members.groupBy("leaf", "component_id").agg(
+        F.count("*").alias("n"),
+        F.count_if("is_open").alias("n_open"),
+        F.max("doubt").alias("doubt"),
     )
-    shares = members.groupBy("leaf", "component_id").agg(F.count("*").alias("n"))
+    outsiders = "(sum(n) - max(n))"
     grids = shares.groupBy("leaf").agg(
         F.expr("max(struct(n, component_id)).component_id as largest"),
-        F.expr(f"ceil((sum(n) - max(n)) / {search.tile_side}) as n_rows"),
+        F.expr(f"sum(n_open) < {outsiders} as by_openness"),
+        F.expr(f"ceil(least(sum(n_open), {outsiders}) / {search.tile_side}) as n_bands"),
         F.expr(f"ceil(sum(n) / {search.tile_side}) as n_columns"),
+        F.expr(f"count(doubt) >= {_CROWD} or {outsiders} > {8 * search.tile_side} as is_crowded"),
     )
-    row, column = (f"pmod(xxhash64(doc_id), {n})" for n in ("n_rows", "n_columns"))
-    down = f"transform(sequence(0L, n_rows - 1), r -> xxhash64(leaf, r, {column}))"
-    across = f"transform(sequence(0L, n_columns - 1), c -> xxhash64(leaf, {row}, c))"
-    tiles = f"explode(if(component_id = largest, {down}, array_union({down}, {across}))) as tile"
-    mixed = lookup_join(members, grids.where("n_rows > 0"), "leaf")
-    return mixed.selectExpr(tiles, "doc_id", "component_id")
+    return snapshot(grids.where("n_bands > 0"), n_rows="count(*)", n_crowded="count_if(is_crowded)")
+
+
+def _private_shingles(crowd: DataFrame, texts: DataFrame, search: PathSearch) -> DataFrame:
+    """`doc_id, n_private, is_open`, by the shingles that no other class in the crowd has.
+
+    Two members of different classes differ in at least the private shingles of both.
+    """
+
+    def each_shingle(batch: pa.RecordBatch) -> Columns:
+        hashes, offsets = shingles.shingle_sets(batch["text"], search.shingle_words)
+        owners = batch.drop_columns("text").take(arrays.run_numbers(np.diff(offsets)))
+        return {**dict(zip(owners.schema.names, owners.columns)), "shingle": hashes.view(np.int64)}
+
+    own = lookup_join(texts, crowd, "doc_id").withColumn("version", F.xxhash64("text"))
+    rows = map_batches(own, each_shingle, _SHINGLES)
+    is_common = F.min("component_id") < F.max("component_id")
+    common = rows.groupBy("shingle").agg(is_common.alias("is_common"))
+    counts = (
+        lookup_join(rows, common.where("is_common"), "shingle", "left")
+        .groupBy("doc_id", "version")
+        .agg(F.count("*").alias("n"), F.expr("count(*) - count(is_common) as n_private"))
+    )
+    shared, either = _least_ratio(search)
+    is_open = F.expr(f"some({either + shared} * n_private <= {either - shared} * n) as is_open")
+    return counts.groupBy("doc_id").agg(F.min("n_private").alias("n_private"), is_open)
 
 
 def _likely_pairs(
     tiles: DataFrame, leaves: Leaves, search: PathSearch, spanning: bool
 ) -> DataFrame:
-    """Pairs `a < b` of one tile and different classes that their sketches do not rule out."""
+    """Pairs `a < b` of one tile and different classes that their sketches do not rule out.
+
+    They come with their estimated `distance`, and with the `cell` of their tile to confirm them in.
+    """
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in _whole_tiles(batches):
@@ -146,11 +216,30 @@ def _likely_pairs(
             if spanning:
                 chosen = chosen[np.argsort(distance[chosen], kind="stable")]
                 chosen = chosen[_spanning_forest(a[chosen], b[chosen], len(ids))]
-            yield pa.record_batch({"a": ids[a[chosen]], "b": ids[b[chosen]]})
+            cells = _cells(members, first[chosen], second[chosen])
+            columns = ids[a[chosen]], ids[b[chosen]], distance[chosen], cells
+            yield pa.record_batch(list(columns), ["a", "b", "distance", "cell"])
 
     sketches = leaves.sketches.select("doc_id", "n_shingles", "minwise", "parity")
     gathered = tiles.join(sketches, "doc_id").repartition("tile").sortWithinPartitions("tile")
-    return gathered.mapInArrow(compare_tiles, "a long, b long").distinct()
+    return gathered.mapInArrow(compare_tiles, "a long, b long, distance double, cell long")
+
+
+def _cells(members: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Cut each tile's pairs into a grid, the finer the longer their texts are."""
+    tile, size = members["tile"].to_numpy(), members["n_shingles"].to_numpy()
+    starts = np.searchsorted(tile, tile[first])
+    magnitude = np.frexp(np.maximum(size[first], size[second]))[1]
+    per_band = np.maximum(_CELL_SHINGLES >> magnitude, 1)
+    row, column = (first - starts) // per_band, (second - starts) // per_band
+    return tile[first] ^ (row << 32 | column << 8 | magnitude)
+
+
+def _thinned(forests: DataFrame) -> DataFrame:
+    """Of the forests of all leaves, each text's likeliest pair with a smaller and a greater id."""
+    ends = forests.selectExpr("*", "stack(2, a, 'up', b, 'down') as (end, way)")
+    best = ends.groupBy("end", "way").agg(F.expr("min(struct(distance, cell, a, b)) as one"))
+    return best.select("one.*").groupBy("a", "b").agg(F.min("cell").alias("cell"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +257,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(members: pa.RecordBatch, threshold: float) -> list[np.ndarray]:
     """Both rows and the estimated distance of each likely pair, trying one offset at a time."""
     tile, component, size = (members[n].to_numpy() for n in ("tile", "component_id", "n_shingles"))
-    parity = shingles.matrix(members["parity"], "<u8")
+    parity, private = shingles.matrix(members["parity"], "<u8"), members["n_private"].to_numpy()
     minwise = shingles.matrix(members["minwise"], "<u2")
     deviation = math.sqrt(threshold * (1 - threshold) / shingles.N_MINWISE)
     tile_ends = np.searchsorted(tile, tile, side="right")
@@ -180,6 +269,8 @@ def _compare(members: pa.RecordBatch, threshold: float) -> list[np.ndarray]:
         a = rows[component[rows] != component[rows + offset]]
         differing = np.bitwise_count(parity[a] ^ parity[a + offset]).sum(axis=1, dtype=np.int64)
         differing = np.maximum(differing, abs(size[a] - size[a + offset]))
+        in_crowd = np.minimum(private[a], private[a + offset]) >= 0
+        differing = np.maximum(differing, (private[a] + private[a + offset]) * in_crowd)
         at_least = 2 * differing / (size[a] + size[a + offset] + differing)
         possible = at_least <= 1 - threshold + 1e-9
         a, at_least = a[possible], at_least[possible]
@@ -207,16 +298,37 @@ def _spanning_forest(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     return picked
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, search: PathSearch) -> DataFrame:
-    """The pairs whose full sets reach the threshold, in exact arithmetic."""
-
-    def measure(batch: pa.RecordBatch) -> Columns:
-        sizes = shingles.overlaps(batch["a_text"], batch["b_text"], search.shingle_words)
-        return {"a": batch["a"], "b": batch["b"], **sizes}
+def _measured(pairs: DataFrame, texts: DataFrame, search: PathSearch) -> DataFrame:
+    """`a, b, is_link`: whether their full sets reach the threshold, in exact arithmetic.
 
-    for end in "ab":
-        pairs = skew_join(pairs, texts.toDF(end, f"{end}_text"), end)
-    measured = map_batches(pairs, measure, "a long, b long, n_shared long, n_either long")
-    least = Fraction(search.threshold).limit_denominator(10**6)
-    is_link = f"{least.denominator} * n_shared >= {least.numerator} * n_either"
-    return measured.where(is_link).where("n_shared > 0").select("a", "b")
+    A text is sent to each cell that needs it, and shingled there, once for all its pairs.
+    """
+    shared, either = _least_ratio(search)
+
+    def is_link(first: np.ndarray, second: np.ndarray) -> bool:
+        merged = np.sort(np.append(first, second), kind="stable")
+        n_shared = np.count_nonzero(merged[1:] == merged[:-1])
+        return bool(n_shared and either * n_shared >= shared * (len(merged) - n_shared))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, sets = None, {}
+        for batch in bounded(batches, BATCH_BYTES):
+            hashes, offsets = shingles.shingle_sets(batch["text"], search.shingle_words)
+            places, verdicts = batch.select(["cell", "doc_id", "earlier"]).to_pydict().values(), []
+            for cell, b, earlier, own in zip(*places, np.split(hashes, offsets[1:-1])):
+                if cell != present:
+                    present, sets = cell, defaultdict(list)
+                verdicts += [(a, b, is_link(other, own)) for a in earlier for other in sets[a]]
+                sets[b].append(own)
+            yield pa.RecordBatch.from_struct_array(pa.array(verdicts, _VERDICT))
+
+    roles = pairs.selectExpr("cell", "stack(2, b, a, a, null) as (doc_id, partner)")
+    needed = roles.groupBy("cell", "doc_id").agg(F.collect_list("partner").alias("earlier"))
+    gathered = skew_join(needed, texts, "doc_id").repartition("cell")
+    ordered = gathered.sortWithinPartitions("cell", "doc_id")
+    return ordered.mapInArrow(measure, "a long, b long, is_link boolean")
+
+
+def _least_ratio(search: PathSearch) -> tuple[int, int]:
+    """The threshold as so many shared shingles among so many in either set."""
+    return Fraction(search.threshold).limit_denominator(10**6).as_integer_ratio()

@@ -32,14 +32,6 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[firsts], np.searchsorted(firsts, offsets)
 
 
-def overlaps(first: pa.Array, second: pa.Array, n_words: int) -> Columns:
-    """`n_shared` and `n_either` for the full sets of each pair of texts."""
-    (a, a_offsets), (b, b_offsets) = shingle_sets(first, n_words), shingle_sets(second, n_words)
-    pairs = zip(np.split(a, a_offsets[1:-1]), np.split(b, b_offsets[1:-1]))
-    shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
-    return {"n_shared": shared, "n_either": np.diff(a_offsets) + np.diff(b_offsets) - shared}
-
-
 def sketch(texts: pa.Array, n_words: int, seed: int) -> Columns:
     """The `SKETCH` of each text."""
     hashes, offsets = shingle_sets(texts, n_words)

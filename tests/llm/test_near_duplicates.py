@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from ledgerloom.llm import near_duplicates as operator
 from ledgerloom.llm.chosen_paths import PathSearch
 from ledgerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from ledgerloom.llm.queries import near_duplicates
@@ -64,6 +65,23 @@ def test_groups_far_larger_than_a_leaf(spark, monkeypatch):
     assert_same_rows(found, all_pairs_classes(rows))
 
 
+def test_long_pages_of_one_template_are_not_confirmed_pair_by_pair(spark, monkeypatch):
+    def counting(pairs, *others):
+        n_confirmed.append(pairs.count())
+        return measure(pairs, *others)
+
+    measure, n_confirmed = operator._measured, []
+    monkeypatch.setattr(operator, "_measured", counting)
+    monkeypatch.setattr(operator, "_CELL_SHINGLES", 2**15)
+    own_words = {7: 100, 50: 1000, 51: 1000}
+    pages = [(n, f"{prose('all', 4000)} {prose(n, own_words.get(n, 1300))}") for n in range(100)]
+    pages += [(100 + n, edited(pages[n][1], [n])) for n in range(20)]
+    expected = all_pairs_classes(pages)
+    assert {(50, 7), (51, 7), (52, 52), (119, 19)} <= {(row[0], row[2]) for row in expected}
+    assert_same_rows(near_duplicate_classes(documents(spark, pages)), expected)
+    assert sum(n_confirmed) < 3 * len(pages)
+
+
 def test_more_recall_takes_more_trees():
     usual, careful = PathSearch(), PathSearch(recall=0.9999)
     assert usual.n_trees() < careful.n_trees()
