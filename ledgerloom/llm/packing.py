@@ -48,6 +48,7 @@ def pack_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
     Every id lies in exactly one piece, and a sequence's pieces follow each other without gaps.
     A null or empty text is its end id alone. Rows with a null or repeated `doc_id` are packed like
     any other. Ties between equal lengths go by id and text, so the input's order does not matter.
+    No other column is read, and an empty table gives no pieces.
     """
     return _pack_blocks(docs, packing, lambda pieces: pieces, PIECES)
 

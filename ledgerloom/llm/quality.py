@@ -67,7 +67,8 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """`doc_id`, the `BASE_COUNTS`, `base_failed`, `kept` and the first `rule` that rejects.
 
     A null or empty text has all counts 0 and fails the base rules. A value that equals a threshold
-    is not over it. Each row is judged by its text alone, also if its id is null or repeated.
+    is not over it. Each row is judged by its text alone, also if its id is null or repeated, so no
+    other column is read. Texts of any length are read whole, and an empty table gives no rows.
     """
     judged = text_statistics(docs).withColumn("rule", first_match(rules))
     kept = F.expr("not base_failed and rule is null as kept")

@@ -82,7 +82,8 @@ def judge_urls(
     Site rules go before patterns, then the longest rule wins, and on a tie the one that blocks.
     Without a fitting rule the verdict is `default`. A URL that is null or has no `://` has an empty
     host and path, so only patterns that are not tied to a host can fit it. Each row is judged by
-    its URL alone, also if its id is null or repeated.
+    its whole URL alone, however long, also if its id is null or repeated. No other column is read,
+    and an empty table gives no rows.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path, rest = (F.regexp_extract(url, "(?s)://([^/?#]*)([^?#]*)(.*)", n) for n in (1, 2, 3))

@@ -73,3 +73,11 @@ def test_each_stage_changes_just_its_own_cases(spark, corpus_dir):
 def test_an_empty_table_passes_through(spark, corpus_dir, name):
     nothing = materialize(read_corpus_table(spark, corpus_dir, "documents").where("false"))
     assert collect(dict(corpus_pipeline.STAGES)[name](spark, nothing, corpus_dir)) == []
+
+
+def test_without_labels_and_benchmark_their_stages_remove_nothing(spark, corpus_dir, tmp_path):
+    for name, n_rows in {"documents": None, "labels": 0, "benchmark": 0}.items():
+        stored = pq.read_table(f"{corpus_dir}/{name}.parquet")
+        pq.write_table(stored[:n_rows], tmp_path / f"{name}.parquet")
+    packed = {piece["doc_id"] for piece in collect(corpus_pipeline.run(spark, str(tmp_path)))}
+    assert packed == by_id(read_corpus_table(spark, corpus_dir, "documents")).keys() - {NEAR_COPY}

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from ledgerloom.llm.decision_list import first_match, learn_rules
+from ledgerloom.llm.decision_list import Condition, Rule, first_match, learn_rules
 from ledgerloom.llm.quality import fit_quality_rules, judge_quality
 from ledgerloom.llm.queries import quality_verdicts
 from tests.llm.support import by_id, documents, odd_rows, prose, table
@@ -38,6 +38,12 @@ def test_counts_of_odd_rows(spark):
     assert_same_rows(judge_quality(documents(spark, rows), rules=[]), expected)
 
 
+def test_a_value_that_equals_a_threshold_is_not_over_it(spark):
+    docs = documents(spark, [(n, prose(n, n)) for n in (30, 31, 40, 41)])
+    rules = [Rule((Condition("n_words", False, 30.0),)), Rule((Condition("n_words", True, 40.0),))]
+    assert_same_rows(judge_quality(docs, rules).where("kept").select("doc_id"), [(31,), (40,)])
+
+
 def test_rules_recover_conjunctions_despite_wrong_labels(spark):
     rng = np.random.default_rng(0)
     rows, unseen = ({name: rng.random(4000) for name in "abcd"} for _ in range(2))
