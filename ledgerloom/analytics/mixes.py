@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.analytics.balancing import Participants, balancing_ways
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.operators.joins import skew_join, tiled_join
 from ledgerloom.sources.stored_graph import OUTPOINT, TXID, StoredGraph
@@ -48,17 +49,19 @@ def equal_output_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hex_text(mixes.join(remixed, "txid", "left").fillna(0), "txid")
 
 
-def link_mix_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_mix_participants(
+    spark: SparkSession, data_dir: str, assumed: Participants = Participants()
+) -> DataFrame:
     """Estimate which inputs of each mix funded which outputs, from how their amounts can balance.
 
     Outputs of equal value cannot be told apart, so a row links an input to the `n_alike` outputs
     of one value, the first of which is `output_index`. `probability` is the chance that the input
     funded any one of them, and sums to 1 over the inputs.
 
-    - `change`: an input can have funded a change output if what is left of it is one or more of
-      the equal outputs plus a part of the fee. Parts close to an even share are likelier, and an
-      input that could balance in several ways is divided between them. Where no single input
-      balances, two that do so together share the output by their values.
+    - `change`: a set of up to `assumed.max_inputs` inputs can have funded a change output if what
+      is left of it is one or more of the equal outputs plus a part of the fee. Small sets, and
+      parts close to an even share, are likelier. An input that could balance in several ways, alone
+      or with others, is divided between them. A set's inputs share its output by their values.
     - `pooled`: other change must come from a larger set. All inputs that balance in none of those
       ways share it by their values.
     - `unexplained`: one row without an input, if there is no such set or the fee is unknown.
@@ -79,16 +82,15 @@ def link_mix_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     funds, changes = _values(inputs, outputs)
-    ways = _normalised(materialize(_balancing_ways(funds, changes)), "txid", "input_satoshi")
-    bought = ways.groupBy("txid", "input_satoshi").agg(F.expr("sum(weight * n_bought) as weight"))
-    funders = materialize(ways.selectExpr(*_LINK, "'change' as kind"))
-    for search in (_pairs, _pool):
-        idle = funds.join(funders.select(_FUND).distinct(), _FUND, "anti")
-        unfunded = changes.join(funders.select(_CHANGE).distinct(), _CHANGE, "anti")
-        idle, unfunded = idle.where("input_satoshi > 0"), unfunded.where("output_satoshi > 0")
-        funders = funders.union(materialize(search(materialize(idle), materialize(unfunded))))
+    ways = materialize(balancing_ways(funds, changes, assumed))
+    ways = materialize(_normalised(ways.withColumn("likelihood", F.col("weight")), *_FUND))
+    bought = ways.groupBy(*_FUND).agg(F.expr("sum(weight * n_bought) as weight"))
+    funders = ways.selectExpr(*_LINK[:-1], "weight * likelihood * share as weight", "'change' kind")
+    idle = funds.join(bought, _FUND, "anti").where("input_satoshi > 0")
+    unfunded = changes.join(ways.select(_CHANGE).distinct(), _CHANGE, "anti")
+    funders = materialize(funders.union(_pool(materialize(idle), unfunded)))
     change = tiled_join(inputs, funders, _FUND)
-    # An input that balances in no way alone counts for one equal output, or what it can pay of one.
+    # An input that balances in no way counts for one equal output, or what it can pay of one.
     stake = "greatest(1, least(input_satoshi, denomination))"
     mixed = skew_join(inputs, bought, ["txid", "input_satoshi"], "left").withColumns(
         {
@@ -120,63 +122,31 @@ def _values(inputs: DataFrame, outputs: DataFrame) -> tuple[DataFrame, DataFrame
     paid_in = inputs.groupBy("txid", "denomination", "equal_outputs").agg(
         F.expr("if(count(input_satoshi) = count(*), sum(input_satoshi), null) as total_in")
     )
-    paid_out = outputs.groupBy("txid").agg(F.expr("sum(output_satoshi * n_alike) as total_out"))
+    paid_out = outputs.groupBy("txid").agg(
+        F.expr("sum(output_satoshi * n_alike) as total_out"), F.sum("n_alike").alias("n_outputs")
+    )
+    # Whoever gets a change has bought an equal output, so only the `spare` ones are anyone's.
     terms = paid_in.join(paid_out, "txid").selectExpr(
-        "txid", "denomination", "equal_outputs", "total_in - total_out as fee"
+        "txid",
+        "denomination",
+        "equal_outputs",
+        "total_in - total_out as fee",
+        "greatest(2 * equal_outputs - n_outputs, 0) as spare",
     )
     terms = materialize(terms.where("fee >= 0"))
-    funds = skew_join(inputs.groupBy(_FUND).agg(F.count("*").alias("n_inputs")), terms, "txid")
+    funds = inputs.groupBy(_FUND).agg(F.count("*").alias("n_inputs"))
     # Taking no change at all is one more way to balance.
     changes = outputs.select(_CHANGE).union(terms.selectExpr("txid", "0L"))
     changes = skew_join(changes, terms, "txid").where("output_satoshi != denomination")
-    return materialize(funds), materialize(changes.withColumn("given", F.lit(0).cast("bigint")))
-
-
-def _balancing_ways(funds: DataFrame, changes: DataFrame) -> DataFrame:
-    """Input values that, with what is already `given`, pay a change, whole denominations and fee.
-
-    Such values have nearly the same remainder by the denomination. They are matched on cells of
-    that remainder as wide as the fee, so pairs that cannot balance are never formed.
-    """
-
-    def cell(amount: str) -> str:
-        return f"pmod({amount}, denomination) div (fee + 1)"
-
-    # The last cell may be narrow, and lie wholly between the two ends of the range.
-    cells = ", ".join(map(cell, ("input_satoshi", "input_satoshi - fee", "-1")))
-    funds = funds.selectExpr("*", f"explode(array_distinct(array({cells}))) as cell")
-    changes = changes.selectExpr(*_CHANGE, "given", f"{cell('output_satoshi - given')} as cell")
-
-    spent = "input_satoshi + given - output_satoshi"
-    return (
-        tiled_join(funds, changes, ["txid", "cell"])
-        .withColumn("n_bought", F.expr(f"least(({spent}) div denomination, equal_outputs)"))
-        .withColumn("own_fee", F.expr(f"{spent} - n_bought * denomination"))
-        .where("n_bought >= 1 and own_fee <= fee")
-        .withColumn("weight", F.expr("1 / (1 + abs(own_fee - fee / equal_outputs * n_bought))"))
-        .select(*_LINK, "given", "n_inputs", "n_bought")
-    )
-
-
-def _pairs(idle: DataFrame, unfunded: DataFrame) -> DataFrame:
-    """Links for each change that two of the idle inputs balance together."""
-    helpers = idle.selectExpr("txid", "input_satoshi as given")
-    shortfalls = materialize(tiled_join(unfunded.drop("given"), helpers, TXID))
-    ways = _balancing_ways(idle, shortfalls)
-    shares = ways.where("given != input_satoshi or n_inputs > 1").selectExpr(
-        *_CHANGE,
-        "weight / (given + input_satoshi) as each",
-        "stack(2, given, input_satoshi) as part",
-    )
-    weights = shares.groupBy("txid", "part", "output_satoshi").agg(F.expr("sum(each * part)"))
-    return weights.toDF(*_LINK).withColumn("kind", F.lit("change"))
+    changes = changes.withColumn("most_bought", F.expr("spare + int(output_satoshi > 0)"))
+    return materialize(skew_join(funds, terms, "txid", "semi")), materialize(changes)
 
 
 def _pool(idle: DataFrame, unfunded: DataFrame) -> DataFrame:
     """Links from all idle inputs of a mix to each change that they can pay for together."""
     pools = idle.groupBy("txid").agg(F.expr("sum(input_satoshi * n_inputs) as pool"))
-    covered = skew_join(unfunded, pools, "txid").where("pool >= output_satoshi").select(_CHANGE)
-    links = tiled_join(idle.select(_FUND), materialize(covered), TXID)
+    covered = skew_join(unfunded, pools, "txid").where("output_satoshi between 1 and pool")
+    links = tiled_join(idle.select(_FUND), materialize(covered.select(_CHANGE)), TXID)
     return links.selectExpr(*_LINK[:-1], "double(input_satoshi) as weight", "'pooled' as kind")
 
 

@@ -1,9 +1,13 @@
 """Best chains, coin trails and mix links, against brute force and hand-made cases."""
 
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
 
+from ledgerloom.analytics.balancing import Participants, count_completions
 from ledgerloom.analytics.mixes import equal_output_mixes, link_mix_participants
 from ledgerloom.graph.chains import best_chain
 from ledgerloom.graph.coin_order import coin_trails, trace_coins_in_order
@@ -157,6 +161,34 @@ def test_mix_change_is_linked_to_the_input_that_balances_it(spark, tmp_path):
     shared = [(3, 300, 2, 0.5), (4, 300, 2, 0.5)]
     bought = [1, 2, 1, 1, 1, 0.6, 0.41]
     mixed = [(index, 1_000, 7, n / sum(bought)) for index, n in enumerate(bought)]
-    links = link_mix_participants(spark, data_dir)
+    links = link_mix_participants(spark, data_dir, Participants(max_inputs=1))
     links = links.select("prev_index", "output_satoshi", "n_alike", "probability")
     assert_same_rows(links, certain + shared + mixed)
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 3])
+def test_sets_are_counted_as_if_they_were_listed(size):
+    values, lows = np.array([1, 2, 2, 2, 5, 7, 11, 11]), np.arange(-2, 30)
+    for place, own in enumerate(values):
+        sums = list(map(sum, combinations(np.delete(values, place), size)))
+        expected = [sum(low <= total <= low + 2 for total in sums) for low in lows]
+        assert count_completions(values, own, lows, lows + 2, size).tolist() == expected
+
+
+@pytest.mark.parametrize(
+    "n_people, sizes, fees, least_share",
+    [(400, [2], [1000], 0.95), (30, [1, 2, 3], [1000], 0.95), (30, [1, 2], range(800, 1200), 0.9)],
+)
+def test_change_goes_to_its_known_funders(spark, tmp_path, n_people, sizes, fees, least_share):
+    draw, denomination, brought, paid_out = random.Random(7), 10**7, [], {}
+    for _ in range(n_people):
+        size = draw.choice(sizes)
+        own = [draw.randrange(denomination // size + 2000, 3 * denomination) for _ in range(size)]
+        change = sum(own) - denomination - draw.choice(fees)
+        paid_out[change] = range(len(brought), len(brought) + size)
+        brought += own
+    data_dir = made_up_mix(tmp_path, brought, [*paid_out, *[denomination] * n_people])
+    links = link_mix_participants(spark, data_dir, Participants(max(sizes)))
+    links = collect(links.where("kind != 'mixed'"))
+    right = (row for row in links if row["prev_index"] in paid_out[row["output_satoshi"]])
+    assert sum(row["probability"] for row in right) / n_people > least_share
