@@ -24,7 +24,7 @@ from ledgerloom.storage.workspace import snapshot
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop rows that score 0.5 or more against the data folder's labelled documents.
 
-    Only the text decides. Null and empty texts stay.
+    Only the text decides. Null and empty texts stay, and without usable labels all do.
     """
     examples = read_corpus_table(spark, sf_dir, "documents")
     model = fit_toxicity(examples, training_labels(spark, sf_dir))
@@ -47,7 +47,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and renew `n_chars` where there were any. Every row stays."""
+    """Mask credentials in whole texts, and renew `n_chars` where there were any.
+
+    Every row stays, repeated ones too. A null text stays null, and a null source is an empty path.
+    """
     marked = docs.select(*DOCUMENT_COLUMNS, F.xxhash64("text").alias("original"))
     masked = redact_secrets(marked, fit_secret_model(starter_findings()), path_column="source")
     n_chars = F.expr("if(xxhash64(text) = original, n_chars, length(text))")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import with_hex_text
 from ledgerloom.graph.payments import payment_ends
-from ledgerloom.operators.joins import counted_join, lookup_join, skew_join
+from ledgerloom.operators.joins import counted_join, lookup_join, sized_snapshot, skew_join
 from ledgerloom.sources.stored_graph import OUTPOINT, OUTPUT_KEY, StoredGraph, as_outpoint
 from ledgerloom.sources.watchlist import watched_addresses, watched_cases
 from ledgerloom.storage.workspace import materialize, snapshot
@@ -23,7 +23,7 @@ def shortest_hops(
 
     A hop goes through a transaction, which passes on only the least of its payers.
     """
-    level = snapshot(cases.selectExpr("*", "0 as hops", "string(null) as via"), n_rows="count(*)")
+    level = sized_snapshot(cases.selectExpr("*", "0 as hops", "string(null) as via"))
     reached, payers = level.rows, payers.withColumnRenamed("src", "address")
     for hops in range(1, max_hops + 1):
         paying = counted_join(payers, level, "address")
@@ -34,7 +34,7 @@ def shortest_hops(
             .agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
             .join(reached, ["case_name", "address"], "anti")
         )
-        level = snapshot(found, n_rows="count(*)")
+        level = sized_snapshot(found)
         if not level.metrics["n_rows"]:
             break
         reached = reached.unionByName(level.rows)

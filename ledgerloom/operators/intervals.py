@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import counted_join, skew_join
+from ledgerloom.operators.joins import counted_join, sized_snapshot, skew_join
 from ledgerloom.operators.ordered import running_totals
-from ledgerloom.storage.workspace import materialize, snapshot
+from ledgerloom.storage.workspace import materialize
 
 # Up to so many slots of a key are simply all tried, which costs less than sorting them.
 FEW_SLOTS = 256
@@ -20,7 +20,7 @@ class Slots:
     def __init__(self, rows: DataFrame, key: str):
         self._rows, self._key = rows, key
         crowded = rows.groupBy(key).count().where(F.col("count") > FEW_SLOTS)
-        self._crowded = snapshot(crowded.select(key), n_rows="count(*)")
+        self._crowded = sized_snapshot(crowded.select(key))
 
     def overlapping(self, ranges: DataFrame, are_few: bool = False) -> DataFrame:
         """Join a scratch table with `key, low, high` to the slots that each range overlaps.

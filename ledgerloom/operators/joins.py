@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ledgerloom.operators import skew
 from ledgerloom.storage.workspace import Snapshot, snapshot
 
-# A side of a few short columns is broadcast up to this many rows, about 100 MB in memory at most.
+# A side is broadcast up to this many rows and bytes of values, about 100 MB in memory at most.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 48 * 2**20
 
 
 def skew_join(
@@ -38,14 +40,21 @@ def lookup_join(
     Adaptive execution learns that a side is small only once it has begun to shuffle the other.
     Here `lookup` is computed and counted first. If it is small, `rows` is not shuffled at all.
     """
-    return counted_join(rows, snapshot(lookup, n_rows="count(*)"), on, how)
+    return counted_join(rows, sized_snapshot(lookup), on, how)
+
+
+def sized_snapshot(rows: DataFrame, **metrics: str) -> Snapshot:
+    """A scratch table that knows its `n_rows` and the `n_bytes` of its values."""
+    return snapshot(rows, n_rows="count(*)", n_bytes=f"sum({_row_bytes(rows)})", **metrics)
 
 
 def counted_join(
     rows: DataFrame, lookup: Snapshot, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Like `lookup_join`, for a scratch table that was already written with its `n_rows`."""
-    if lookup.metrics["n_rows"] <= BROADCAST_ROWS:
+    """Like `lookup_join`, for a `sized_snapshot`. One of plain numbers needs only its `n_rows`."""
+    n_rows, width = lookup.metrics["n_rows"], _row_bytes(lookup.rows)
+    n_bytes = n_rows * width if isinstance(width, int) else lookup.metrics["n_bytes"] or 0
+    if n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup.rows), on, how)
     return skew_join(rows, lookup.rows, on, how)
 
@@ -82,3 +91,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
     matches = tiled(left, "left", "right").join(tiled(right, "right", "left"), tile)
     return matches.drop("_left_band", "_right_band")
+
+
+def _row_bytes(rows: DataFrame) -> int | str:
+    """The size of a row: a number if all have the same, and else SQL that measures it."""
+    varying = (StringType, BinaryType, ArrayType, MapType, StructType)
+    names = [field.name for field in rows.schema if isinstance(field.dataType, varying)]
+    lengths = "".join(f" + coalesce(octet_length(string(`{name}`)), 0)" for name in names)
+    return f"{8 * len(rows.columns)}L{lengths}" if names else 8 * len(rows.columns)

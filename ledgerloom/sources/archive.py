@@ -14,9 +14,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import counted_join
+from ledgerloom.operators.joins import counted_join, sized_snapshot
 from ledgerloom.storage.staging import FileSink, publishing
-from ledgerloom.storage.workspace import Snapshot, new_folder, snapshot
+from ledgerloom.storage.workspace import Snapshot, new_folder
 
 
 @dataclass(frozen=True)
@@ -82,4 +82,4 @@ def _restored(rows: DataFrame, write_files: Callable) -> RestoredFolder:
     with publishing(rows.sparkSession, folder) as sink:
         write = partial(write_files, sink=sink)
         names = rows.mapInArrow(write, "file_path string, archived_path string")
-        return RestoredFolder(folder, snapshot(names, n_rows="count(*)"))
+        return RestoredFolder(folder, sized_snapshot(names))

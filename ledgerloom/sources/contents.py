@@ -1,14 +1,11 @@
-"""Moving the bytes of files between storage and the Python tasks that work on them.
+"""Bringing the bytes of files from storage to the Python tasks that work on them.
 
 A table of files either carries them in `file_bytes`, or gives their `location`: a folder's URI and
 a path below it. The second is far lighter for large files. On its way through the JVM, a 128 MB
 value is copied so often that it takes over 1 GB of heap.
 """
 
-import posixpath
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -67,18 +64,6 @@ def map_contents(
     )
 
 
-@contextmanager
-def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file from a task so that it appears complete or not at all, however often retried."""
-    file_system, root = FileSystem.from_uri(folder_uri)
-    parent = posixpath.dirname(f"{root}/{name}")
-    unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
-    file_system.create_dir(parent)
-    with file_system.open_output_stream(unfinished, compression=None) as file:
-        yield file
-    file_system.move(unfinished, f"{root}/{name}")
-
-
 def _inline(files: pa.RecordBatch) -> Iterator[pa.NativeFile | None]:
     for content in files["file_bytes"]:
         yield pa.BufferReader(content.as_buffer()) if content.is_valid else None

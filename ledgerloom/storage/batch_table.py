@@ -16,9 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import counted_join
+from ledgerloom.operators.joins import counted_join, sized_snapshot
 from ledgerloom.storage import folders
-from ledgerloom.storage.workspace import snapshot
 
 # Folds rows that carry a `batch_id` into the table's contents, with the same columns. Folding some
 # consecutive batches first must not change the result, so a row that withdraws another must stay.
@@ -84,7 +83,7 @@ class BatchTable:
         Few keys read only the pages that may hold them. More keys scan the table, and it is
         shuffled only for a batch with too many keys to broadcast.
         """
-        wanted = snapshot(keys.distinct(), n_rows="count(*)")
+        wanted = sized_snapshot(keys.distinct())
         history = self._scan(*self._cover(0, before)[0])
         if self.sorted_by in keys.columns and wanted.metrics["n_rows"] <= PUSHED_KEYS:
             values = wanted.rows.select(self.sorted_by).toArrow()[0].unique().to_pylist()

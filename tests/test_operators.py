@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import joins
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.forest import lineage, trace_roots
 from ledgerloom.operators.joins import skew_join, tiled_join
@@ -88,3 +89,13 @@ def test_components_of_a_path_a_hub_and_random_edges_in_small_pieces(spark):
     named = found.select("node", F.min("node").over(Window.partitionBy("component")))
     ends = [{"txid": pair, "signer_address": end} for pair in pairs for end in pair]
     assert_same_rows(named, model.wallets(ends).items())
+
+
+@pytest.mark.parametrize("value", ["repeat('x', {})", "array_repeat('x', {})"])
+def test_few_rows_are_broadcast_only_if_they_are_small_too(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    for length, is_broadcast in ((10, True), (1000, False)):
+        lookup = spark.range(97).selectExpr("id as key", f"{value.format(length)} as value")
+        joined = joins.lookup_join(skewed(spark, 500), lookup, "key")
+        assert ("Broadcast" in joined._jdf.queryExecution().simpleString()) == is_broadcast
+        assert joined.count() == 500
