@@ -28,20 +28,25 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = 256) -> None:
         self.block_size, self.n_blocks = block_size, len(vectors) // block_size + 1
-        lengths = np.bincount(vectors.columns, minlength=n_terms)
+        lengths = vectors.column_sums(np.ones(len(vectors)), n_terms).astype(np.int32)
         is_long = lengths > _LONG_SHARE * len(vectors)
         self.long_number = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
 
-        short = vectors.where(~is_long[vectors.columns])
-        by_term = np.argsort(short.columns, kind="stable")
         self.starts = arrays.offsets_of(lengths * ~is_long).astype(np.int32)
-        self.postings = short.rows().astype(np.min_scalar_type(len(vectors)))[by_term]
-        self.weights = short.values.astype(np.float32)[by_term]
-
-        long, self.blocks = vectors.where(is_long[vectors.columns]), []
-        self.maxima = np.zeros((np.count_nonzero(is_long), self.n_blocks))
+        self.postings = np.empty(self.starts[-1], np.min_scalar_type(len(vectors)))
+        self.weights, filled = np.empty(self.starts[-1], np.float32), self.starts[:-1].copy()
+        for first, part in vectors.portions():
+            short = part.where(~is_long[part.columns])
+            terms, sizes = arrays.tally(short.columns)
+            by_term = np.argsort(short.columns, kind="stable")
+            places = arrays.ranges(filled[terms], sizes)
+            self.postings[places] = first + short.rows()[by_term]
+            self.weights[places] = short.values[by_term]
+            filled[terms] += sizes
+
+        self.maxima, self.blocks = np.zeros((np.count_nonzero(is_long), self.n_blocks)), []
         for block in range(self.n_blocks):
-            weights = self._long_terms(long.slice(block * block_size, block_size), block_size).T
+            weights = self._long_terms(vectors.slice(block * block_size, block_size), block_size).T
             weights = weights.astype(np.float32)
             self.maxima[:, block] = weights.max(axis=1)
             present = np.flatnonzero(self.maxima[:, block])

@@ -1,6 +1,6 @@
 """Sparse feature vectors, and the calibration that turns a model's scores into probabilities."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ from ledgerloom.llm import arrays
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Compressed sparse rows; the columns of a row ascend."""
+    """Compressed sparse rows."""
 
     offsets: np.ndarray
     columns: np.ndarray
@@ -22,6 +22,11 @@ class SparseRows:
         cells, counts = arrays.tally(rows << 32 | columns)
         return cls(np.searchsorted(cells, np.arange(n_rows + 1) << 32), cells & 0xFFFFFFFF, counts)
 
+    @classmethod
+    def stacked(cls, parts: Iterable["SparseRows"]) -> "SparseRows":
+        sizes, columns, values = zip(*((np.diff(p.offsets), p.columns, p.values) for p in parts))
+        return cls(arrays.offsets_of(np.hstack(sizes)), np.hstack(columns), np.hstack(values))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -51,7 +56,7 @@ class SparseRows:
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each row, the sum of some numbers that go with its stored values."""
         sums = np.zeros(len(self))
-        for first, part in self._portions():
+        for first, part in self.portions():
             own = values[self.offsets[first] :][: len(part.values)]
             sums[first : first + len(part)] = np.bincount(part.rows(), own, len(part))
         return sums
@@ -59,7 +64,7 @@ class SparseRows:
     def column_sums(self, row_weights: np.ndarray, n_columns: int) -> np.ndarray:
         """For each column, the weight of the rows that have it."""
         sums = np.zeros(n_columns)
-        for first, part in self._portions():
+        for first, part in self.portions():
             sums += np.bincount(part.columns, row_weights[first + part.rows()], n_columns)
         return sums
 
@@ -69,9 +74,9 @@ class SparseRows:
         _, in_a, in_b = np.intersect1d(a.columns, b.columns, True, return_indices=True)
         return a.values[in_a] @ b.values[in_b]
 
-    def _portions(self) -> Iterator[tuple[int, "SparseRows"]]:
+    def portions(self) -> Iterator[tuple[int, "SparseRows"]]:
         """Slices whose temporary arrays are small beside the whole."""
-        return ((first, self.slice(first, 2048)) for first in range(0, len(self), 2048))
+        return ((first, self.slice(first, 1024)) for first in range(0, max(len(self), 1), 1024))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -74,6 +74,9 @@ class TermSpace:
 
     def vectors(self, counts: SparseRows) -> SparseRows:
         """What lies in the known dimensions of the unit vectors, given counts by `columns`."""
+        return SparseRows.stacked(self._normed(part) for _, part in counts.portions())
+
+    def _normed(self, counts: SparseRows) -> SparseRows:
         weights = self.idf[counts.columns] * self.stress[counts.columns]
         weights *= np.sqrt(counts.values, dtype=np.float32)
         weighted = replace(counts, values=weights).where(weights > 0)
@@ -113,11 +116,8 @@ def near_copy_shares(vectors: SparseRows, least_cosine: float, n_trials: int = 6
     random, n_terms = np.random.default_rng(0), vectors.columns.max(initial=0) + 1
 
     def drawn_terms() -> np.ndarray:
-        tickets = random.standard_exponential(n_terms, np.float32)[vectors.columns]
-        tickets /= np.square(vectors.values)
-        least = np.minimum.reduceat(tickets, vectors.offsets[filled])
-        winners = np.flatnonzero(tickets == least.repeat(np.diff(vectors.offsets)[filled]))
-        return vectors.columns[winners[np.searchsorted(winners, vectors.offsets[filled])]]
+        tickets = random.standard_exponential(n_terms, np.float32)
+        return np.hstack([_winners(part, tickets) for _, part in vectors.portions()])
 
     for _ in range(n_trials):
         draws = drawn_terms().astype(np.int64) * n_terms + drawn_terms()
@@ -127,3 +127,11 @@ def near_copy_shares(vectors: SparseRows, least_cosine: float, n_trials: int = 6
         are_copies = np.array([vectors.dot(*pair) >= least_cosine for pair in zip(a, b)], bool)
         leader = arrays.united(leader, a[are_copies], b[are_copies])
     return 1 / np.bincount(leader)[leader]
+
+
+def _winners(vectors: SparseRows, tickets: np.ndarray) -> np.ndarray:
+    """The term of each non-empty vector whose ticket is least for its squared weight."""
+    sizes, drawn = np.diff(vectors.offsets), tickets[vectors.columns] / np.square(vectors.values)
+    starts = vectors.offsets[:-1][sizes > 0]
+    winning = np.flatnonzero(drawn == np.minimum.reduceat(drawn, starts).repeat(sizes[sizes > 0]))
+    return vectors.columns[winning[np.searchsorted(winning, starts)]]

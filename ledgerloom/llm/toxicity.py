@@ -42,7 +42,7 @@ _MARKER_SHARE = 0.003
 _MARKER_ODDS = 400
 
 _N_FOLDS = 5
-_ENOUGH_VOTES = 2000
+_ENOUGH_VOTES = 1800
 
 # Stands in for a fitted curve if the examples are too few, or all of one kind.
 _MAJORITY = Calibration(slope=8.0, intercept=-4.0)
@@ -142,7 +142,7 @@ def model_of(examples: Examples, plain: TermSpace, k: int, stress: float) -> Tox
     examples, votes, labels = replace(examples, say=say), np.empty(0), np.empty(0, np.int32)
     folds = np.arange(len(say)) % max(_N_FOLDS, len(say) // _ENOUGH_VOTES - 1)
     for fold in np.unique(folds):
-        if len(votes) < _ENOUGH_VOTES:
+        if np.count_nonzero(folds < fold) < _ENOUGH_VOTES:
             unseen = examples.take(np.flatnonzero((folds == fold) & (say == 1)))
             others = _indexed(replace(examples, say=say * (folds != fold)), plain, k, stress)
             votes = np.append(votes, others.consult(unseen.counts)[0])
@@ -168,8 +168,11 @@ def _indexed(examples: Examples, plain: TermSpace, k: int, stress: float) -> Tox
     chances = marker_chances(examples, len(plain.stress))
     added = stress * chances * ((plain.stress > 0) | (chances > 0.5))
     space = replace(plain, stress=plain.stress + added.astype(np.float32))
-    has_say = np.repeat(examples.say > 0, np.diff(examples.counts.offsets))
-    index = BlockMaxIndex(space.vectors(examples.counts.where(has_say)), len(space.hashes))
+    vectors = SparseRows.stacked(
+        space.vectors(part.where(examples.say[first + part.rows()] > 0))
+        for first, part in examples.counts.portions()
+    )
+    index = BlockMaxIndex(vectors, len(space.hashes))
     return ToxicityModel(space, index, examples.doc_ids, examples.labels, examples.say, k)
 
 
@@ -190,16 +193,25 @@ def _counted(sample: DataFrame, max_postings: int) -> tuple[np.ndarray, Examples
     counted = annotate(sample, count_terms, schema, keep=["doc_id", "label"])
     counted = snapshot(counted, n_postings="greatest(sum(n_terms), 1)")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("postings")), F.lit(counted.metrics["n_postings"]))
-    return examples_of(counted.rows.where(draw < max_postings).toArrow())
+    # This order puts like examples into the same block of the index.
+    chosen = counted.rows.where(draw < max_postings).orderBy("commonest", "n_terms", "doc_id")
+    hashes, examples = examples_of(chosen.toArrow())
+    pa.default_memory_pool().release_unused()
+    return hashes, examples
 
 
 def examples_of(counted: pa.Table) -> tuple[np.ndarray, Examples]:
-    """The distinct hashes, and the examples in an order that puts like ones in the same block."""
-    counted = counted.sort_by([(name, "ascending") for name in ("commonest", "n_terms", "doc_id")])
-    hashes, offsets = arrays.from_binary(counted["hashes"], "<u8")
-    coded = pa.array(hashes).dictionary_encode()
-    distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    columns = ranks.astype(np.int32)[coded.indices.to_numpy()]
-    counts = SparseRows(offsets, columns, arrays.from_binary(counted["counts"], "<u4")[0])
+    """The distinct hashes and the examples, given `doc_id, label` and their `count_terms`."""
+    batches, hashes = counted.to_batches(1024) or [counted], np.empty(0, np.uint64)
+    for batch in batches:
+        hashes, _ = arrays.tally(np.append(hashes, arrays.from_binary(batch["hashes"], "<u8")[0]))
+
+    def as_counts(batch: pa.RecordBatch) -> SparseRows:
+        own, offsets = arrays.from_binary(batch["hashes"], "<u8")
+        counts, _ = arrays.from_binary(batch["counts"], "<u4")
+        narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        return SparseRows(offsets, np.searchsorted(hashes, own).astype(np.int32), narrow)
+
+    counts = SparseRows.stacked(map(as_counts, batches))
     ids, labels = counted["doc_id"].to_numpy(), counted["label"].to_numpy()
-    return distinct, Examples(ids, labels, np.ones(len(ids)), counts)
+    return hashes, Examples(ids.copy(), labels.copy(), np.ones(len(ids)), counts)
