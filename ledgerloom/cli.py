@@ -22,6 +22,7 @@ from ledgerloom.plans import (
     graph_import,
     graph_upkeep,
     linearization,
+    manifest_build,
     shard_graph,
     shard_repair,
     summary_export,
@@ -76,7 +77,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     style = GraphFormat(args.graph_name, args.previous_edges, args.origin)
     paths = args.shards, args.output, args.rejects
     if args.manifest:
-        shard_graph.run_manifest_build(spark, args.manifest, *paths, style)
+        manifest_build.run_manifest_build(spark, args.manifest, *paths, style)
     else:
         graph_build.run_graph_build(spark, *paths, style)
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.binary import hex_text
+from ledgerloom.operators.joins import skew_join
 from ledgerloom.plans.shard_dealing import INDEX_METRICS, write_shards
 from ledgerloom.sources.archive import restore_folder
 from ledgerloom.sources.block_files import audit_files, frame_files, index_records
-from ledgerloom.sources.files import Folder, reading_many_files
+from ledgerloom.sources.files import Folder, Volume, reading_many_files, with_task
 from ledgerloom.sources.shards import SHARD_PREFIX, only_shards, unpack_shards
 from ledgerloom.sources.tables import read_table, table_path, write_table
+from ledgerloom.sources.text_lines import scan_lines
 from ledgerloom.storage.folders import make_folder, refuse_overlap
 from ledgerloom.storage.text_files import read_lines, write_lines
 from ledgerloom.storage.workspace import new_folder, run_together, scratch_scope, snapshot
@@ -95,6 +97,25 @@ def extract_blocks(spark: SparkSession, data_dir: str, shards: int = DEFAULT_SHA
     return blocks.unionByName(errors, allowMissingColumns=True)
 
 
+def hex_shard_sizes(spark: SparkSession, data_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """Extract the archived block files, and show how evenly the written shards are filled."""
+    restored = restore_folder(read_table(spark, data_dir, "block_files"))
+    shard_dir = new_folder(spark, "shards")
+    run_extraction(spark, restored.path, shard_dir, new_folder(spark, "errors"), shards)
+    lines = scan_lines(spark, shard_dir).groupBy(F.col("file_path").alias("shard"))
+    return lines.agg(F.count("*").alias("n_blocks"), F.sum(F.length("line_text")).alias("n_digits"))
+
+
+def plan_block_file_scan(spark: SparkSession, data_dir: str, n_tasks: int = 8) -> DataFrame:
+    """Which of so many tasks a scan would give each block file to, and all that this task gets."""
+    listed = read_table(spark, data_dir, "block_files").select("file_path", "file_size")
+    dealt = with_task(listed, Volume.of(listed), n_tasks)
+    loads = dealt.groupBy("task").agg(
+        F.count("*").alias("task_files"), F.sum("file_size").alias("task_bytes")
+    )
+    return skew_join(dealt, loads, "task").select(*dealt.columns, "task_files", "task_bytes")
+
+
 def dispatch_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the work manifest of the shard bucket; give its entries and how many there are."""
     manifest_dir = new_folder(spark, "dispatch")

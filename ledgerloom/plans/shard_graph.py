@@ -13,29 +13,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.labels import LABELS
 from ledgerloom.operators.decode import decode_blocks
-from ledgerloom.operators.documents import GraphFormat, documents_in_place, without_free_ids
-from ledgerloom.operators.joins import skew_join
+from ledgerloom.operators.documents import GraphFormat, documents_in_place
 from ledgerloom.plans.decoded import spread_parts
-from ledgerloom.plans.extraction import read_manifest, write_manifest
-from ledgerloom.sources.archive import restore_folder
 from ledgerloom.sources.contents import map_contents
 from ledgerloom.sources.files import Folder, Volume, deal_by_bytes
 from ledgerloom.sources.graph_lines import elements_of
-from ledgerloom.sources.shards import SHARD_SUFFIX, only_shards
-from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.text_lines import lines_of
 from ledgerloom.storage import folders
 from ledgerloom.storage.batch_table import BatchTable, latest_wins
 from ledgerloom.storage.shard_files import MEASURES, REJECTED, Measure, label_of, shard_files
-from ledgerloom.storage.workspace import (
-    materialize,
-    new_folder,
-    run_together,
-    scratch_scope,
-    snapshot,
-)
-
-MANIFEST_CUTOFF = "2024-03-01 00:00:00Z"
+from ledgerloom.storage.workspace import materialize, run_together, scratch_scope, snapshot
 
 # A shard is built in parts of so much hex text.
 PART_BYTES = 256 * 2**20
@@ -51,6 +38,7 @@ _READ_BACK = pa.schema(
         "label": pa.string(),
         "name": pa.string(),
         "n_lines": pa.int64(),
+        "n_bytes": pa.int64(),
         "is_intact": pa.bool_(),
     }
 )
@@ -149,7 +137,7 @@ class ShardGraph:
         return lines.select("shard", fields.alias("bad")).selectExpr("shard as file_path", "bad.*")
 
     def read_back(self) -> DataFrame:
-        """`file_path, label, name, n_lines` of each listed file as it now is, and `is_intact`.
+        """`file_path, label, name, n_lines, n_bytes, is_intact` of each listed file, as it is now.
 
         A file is intact if its size and checksum are those that its task reported.
         """
@@ -197,50 +185,4 @@ def _read_back(
     found = Measure()
     while file and (chunk := file.read_buffer(_CHUNK_BYTES)):
         found.add(chunk)
-    yield shard, label, name, found.n_lines, astuple(found) == reported
-
-
-@scratch_scope()
-def run_manifest_build(
-    spark: SparkSession,
-    manifest_dir: str,
-    bucket_dir: str,
-    output_dir: str,
-    rejects_dir: str,
-    style: GraphFormat = GraphFormat(),
-) -> None:
-    """Build exactly the shards that a manifest lists, into a graph that other runs may share.
-
-    A listed shard that is missing from the bucket is recorded as broken.
-    """
-    folders.refuse_overlap(spark, bucket_dir, output_dir, rejects_dir)
-    shards = read_manifest(spark, manifest_dir).dropDuplicates(["file_path"])
-    listed = materialize(shards.withColumn("version", F.lit(manifest_dir)))
-    ShardGraph(spark, output_dir, rejects_dir, style).build(Folder(spark, bucket_dir), listed)
-
-
-def build_from_manifest(
-    spark: SparkSession, data_dir: str, cutoff: str = MANIFEST_CUTOFF
-) -> DataFrame:
-    """Dispatch older and newer shards apart, build both into one graph, and list what each gave."""
-    shards = only_shards(read_table(spark, data_dir, "shard_objects"))
-    bucket = restore_folder(shards, SHARD_SUFFIX)
-    listing = shards.withColumnRenamed("file_path", "archived_path").join(
-        bucket.names.rows, "archived_path"
-    )
-    is_older = F.col("modified_at") < F.lit(cutoff).cast("timestamp")
-    graph_dir, rejects_dir = new_folder(spark, "graph"), new_folder(spark, "rejects")
-    manifests = [new_folder(spark, "dispatch") for _ in range(2)]
-    for manifest_dir, is_listed in zip(manifests, (is_older, ~is_older)):
-        write_manifest(listing.where(is_listed), manifest_dir, prefix="")
-        run_manifest_build(spark, manifest_dir, bucket.path, graph_dir, rejects_dir)
-
-    graph = ShardGraph(spark, graph_dir, rejects_dir)
-    ledger = graph.committed()
-    barren = ledger.where("size(files) = 0")
-    barren = barren.selectExpr("file_path", "nvl2(fault, 'broken', 'empty')")
-    remarks = graph.bad_lines().selectExpr("file_path", "'rejected' as label").union(barren)
-    rows = without_free_ids(graph.elements()).unionByName(remarks, allowMissingColumns=True)
-    number = F.array_position(F.lit(manifests), F.col("version")).cast("int").alias("manifest_no")
-    numbered = skew_join(rows, ledger.select("file_path", number), "file_path")
-    return bucket.named(numbered).select("manifest_no", *rows.columns)
+    yield shard, label, name, found.n_lines, found.n_bytes, astuple(found) == reported

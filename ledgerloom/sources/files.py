@@ -84,17 +84,22 @@ class Volume:
         return min(wanted, self.n_files or 1)
 
 
-def deal_by_bytes(listed: DataFrame, volume: Volume) -> DataFrame:
-    """Give each task an even share of the bytes, which none exceeds by as much as one of its files.
+def with_task(listed: DataFrame, volume: Volume, n_tasks: int) -> DataFrame:
+    """Give each `task` an even share of the cost, which none exceeds by as much as one file.
 
     The files are laid end to end, the largest first so that they start first, and the line is cut
     into equal lengths. A file goes where its middle lies.
     """
     cost = F.coalesce("file_size", F.lit(0)) + _BYTES_PER_OPENING
-    lined_up = counted_totals(listed, volume.n_files, [], [-cost, *listed.columns], _end=cost)
+    lined_up = counted_totals(listed, volume.n_files, [], [-cost, *listed.columns], task=cost)
+    task = (F.col("task") - cost / 2) / max(volume.cost, 1) * n_tasks
+    return lined_up.withColumn("task", task.cast("int"))
+
+
+def deal_by_bytes(listed: DataFrame, volume: Volume) -> DataFrame:
+    """The files of a stored listing, in partitions that are equally much work to read."""
     n_tasks = volume.n_tasks(listed.sparkSession)
-    task = (F.col("_end") - cost / 2) / max(volume.cost, 1) * n_tasks
-    return lined_up.repartitionById(n_tasks, task.cast("int")).drop("_end")
+    return with_task(listed, volume, n_tasks).repartitionById(n_tasks, "task").drop("task")
 
 
 class Folder:

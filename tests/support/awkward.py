@@ -65,7 +65,7 @@ def awkward_tables(seed=1):
         **_stored_graph(rng, stored),
         **_raw_stages(rng, arriving),
         "parsed_blocks": arriving + rng.choices(arriving, k=6),
-        "graph_lines": _numbered("graph/part", _graph_lines(rng, arriving[:8])),
+        "graph_lines": _numbered("epgm/folder-{}/part.txt", _graph_lines(rng, arriving[:8])),
         "watchlist": [
             dict(watch_id=n, address=address, case_name=case, added_at=added)
             for n, (address, case, added) in enumerate(watched)
@@ -244,7 +244,7 @@ def _raw_stages(rng, blocks):
     return {
         "block_files": _archived(files),
         "shard_objects": _archived(shards),
-        "hex_lines": _numbered("output/part", lines + lines[:20]),
+        "hex_lines": _numbered("output/part-{}", lines + lines[:20]),
     }
 
 
@@ -306,8 +306,8 @@ def _archived(contents):
     ]
 
 
-def _numbered(prefix, lines):
+def _numbered(path, lines):
     return [
-        dict(file_path=f"{prefix}-{n % 3}", line_no=n // 3 + 1, line_text=text)
+        dict(file_path=path.format(n % 3), line_no=n // 3 + 1, line_text=text)
         for n, text in enumerate(lines)
     ]

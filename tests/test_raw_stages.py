@@ -12,10 +12,10 @@ from ledgerloom.plans import (
     extraction,
     graph_build,
     hex_blocks,
+    manifest_build,
     summary_export,
 )
 from ledgerloom.plans.linearization import linearize_block_files
-from ledgerloom.plans.shard_graph import build_from_manifest
 from ledgerloom.sources import shards as shard_source
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming.block_store import stream_block_files
@@ -83,6 +83,12 @@ def test_extract_blocks(spark, data_dir):
     assert_same_rows(extraction.extract_blocks(spark, data_dir, shards=7), expected)
 
 
+def test_hex_shard_sizes(spark, data_dir):
+    sizes, blocks = collect(extraction.hex_shard_sizes(spark, data_dir, 7)), records(data_dir)
+    assert sorted(row["n_blocks"] for row in sizes) == sorted(len(blocks[n::7]) for n in range(7))
+    assert sum(row["n_digits"] for row in sizes) == sum(2 * len(raw) for *_, raw in blocks)
+
+
 @pytest.mark.parametrize("shards, sizes", [(2, [2, 3]), (5, [1] * 5), (1800, [1] * 5)])
 def test_shards_are_evenly_filled_and_have_no_companions(spark, tmp_path, shards, sizes):
     # Made-up payloads; extraction does not decode them.
@@ -259,7 +265,7 @@ def test_files_to_summary_nodes(spark, data_dir):
     assert_same_rows(summary_export.files_to_summary_nodes(spark, data_dir), expected)
 
 
-def test_ingest_shards(spark, data_dir):
+def shard_counts(data_dir):
     expected = []
     for path, lines in shards(data_dir).items():
         blocks = [model.decode(model.line_bytes(text)) for text in (lines or {}).values()]
@@ -268,7 +274,11 @@ def test_ingest_shards(spark, data_dir):
         labels = [*model.VERTEX_LABELS, *model.EDGE_LABELS, "rejected"]
         labels = ["broken"] if lines is None else labels
         expected += [(path, label, counts[label]) for label in labels]
-    assert_same_rows(ingest_shards(spark, data_dir), expected)
+    return expected
+
+
+def test_ingest_shards(spark, data_dir):
+    assert_same_rows(ingest_shards(spark, data_dir), shard_counts(data_dir))
 
 
 def envelopes(lines):
@@ -286,7 +296,24 @@ def test_build_from_manifest(spark, data_dir):
             found = [e or ("rejected", *nothing) for e in envelopes((lines or {}).values())]
             barren = [("broken" if lines is None else "empty", *nothing)]
             expected += [(*place, *element) for element in found or barren]
-    assert_same_rows(build_from_manifest(spark, data_dir), expected)
+    assert_same_rows(manifest_build.build_from_manifest(spark, data_dir), expected)
+
+
+def test_verify_graph_files(spark, sample_dir):
+    expected = [(*row, True) for row in shard_counts(sample_dir) if row[2]]
+    found = manifest_build.verify_graph_files(spark, sample_dir)
+    assert_same_rows(found.drop("name", "n_bytes"), expected)
+
+
+def test_retire_graph_labels(spark, sample_dir):
+    objects = rows_of(sample_dir, "shard_objects")
+    older = {row["file_path"] for row in objects if str(row["modified_at"]) < "2024-03-01"}
+    expected = [
+        (path, label, n, 0 if path in older and label in ("address", "LOCKED_AT") else n)
+        for path, label, n in shard_counts(sample_dir)
+    ]
+    assert any(before != after for *_, before, after in expected)
+    assert_same_rows(manifest_build.retire_graph_labels(spark, sample_dir), expected)
 
 
 def test_repair_shards(spark, data_dir):
