@@ -137,15 +137,17 @@ def _mixed_tiles(
     of the rarer kind, and its columns are bands of all members. Without rows it has no tile.
     """
     doubted = tried.where("not is_link").selectExpr("stack(2, a, b) as doc_id", "1 as doubt")
-    members = counted_join(leaves.members, classes, "doc_id", "left")
-    members = lookup_join(members, doubted.distinct(), "doc_id", "left").withColumns(
+    standings = classes.rows.unionByName(doubted, allowMissingColumns=True).groupBy("doc_id")
+    standings = standings.agg(*(F.max(name).alias(name) for name in ("component_id", "doubt")))
+    members = materialize(lookup_join(leaves.members, standings, "doc_id", "left")).withColumns(
         {"component_id": F.coalesce("component_id", "doc_id"), "is_open": F.lit(True)}
     )
     grids, n_private = _grids(members, search), F.lit(-1).cast("long")
     if grids.metrics["n_crowded"]:
         crowd = counted_join(members, grids, "leaf").where("is_crowded")
         private = _private_shingles(crowd["doc_id", "component_id"].distinct(), texts, search)
-        members = lookup_join(members.drop("is_open"), private, "doc_id", "left").fillna(True)
+        members = lookup_join(members.drop("is_open"), private, "doc_id", "left")
+        members = materialize(members.fillna(True))
         grids, n_private = _grids(members, search), F.coalesce("n_private", n_private)
 
     row, column = (f"pmod(xxhash64(doc_id), {n})" for n in ("n_bands", "n_columns"))
