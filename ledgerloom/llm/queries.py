@@ -127,8 +127,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     def doubles(values: list[float]) -> Column:
         return F.lit(values).cast("array<double>")
 
-    n = F.lit(model.moments.n).cast("long")
-    sums = doubles(model.moments.sums.tolist()).try_cast("array<long>")
+    n = F.lit(model.n).cast("long")
+    sums = doubles(model.sums.tolist()).try_cast("array<long>")
     offsets = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
     deviation = F.aggregate(
         offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d))

@@ -117,22 +117,24 @@ class _Slicer:
         """Iterate from the shift. When the quotient leaves the slice, that is halved instead."""
         random = np.random.default_rng(rank)
         vector, was_close = random.standard_normal(len(self._matrix)), False
+        # A vector inherits the errors of the earlier ones, to which it is made orthogonal.
+        tolerance = 4 * rank * self.resolution
         for _ in range(_MOST_STEPS):
             vector = _orthonormal(self._factorise(shift).solve(vector), earlier)
             image = self._matrix @ vector
             value = vector @ image
-            is_close = np.linalg.norm(image - value * vector) <= 4 * self.resolution
+            is_close = np.linalg.norm(image - value * vector) <= tolerance
             if is_close and was_close:
-                if self._has_rank(value, rank):
+                if self._has_rank(value, rank, margin=2 * tolerance):
                     return value, vector
                 vector, is_close = random.standard_normal(len(vector)), False
             low, high = self._slice(rank)
-            is_inside = low - self.resolution <= value <= high + self.resolution
+            reach = 2 * tolerance if high - low <= self.resolution else self.resolution
+            is_inside = low - reach <= value <= high + reach
             shift, was_close = value if is_inside else (low + high) / 2, is_close
         raise ArithmeticError(f"Eigenvalue {rank} could not be certified.")
 
-    def _has_rank(self, value: float, rank: int) -> bool:
-        margin = 8 * self.resolution
+    def _has_rank(self, value: float, rank: int, margin: float) -> bool:
         return self.count_above(value + margin) < rank <= self.count_above(value - margin)
 
     def _slice(self, rank: int) -> tuple[float, float]:

@@ -33,18 +33,20 @@ class Moments:
 
 @dataclass(frozen=True)
 class Whitening:
-    """What was measured on the vectors, and the axes along which they vary most."""
+    """The number, sum and total variance of the vectors, and their main axes."""
 
-    moments: Moments
+    n: int
+    sums: np.ndarray
+    variance: float
     axes: Eigenpairs
 
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
-        return self.axes.values / np.trace(self.moments.covariance)
+        return self.axes.values / self.variance
 
     def apply(self, vectors: np.ndarray) -> np.ndarray:
-        centred = vectors - self.moments.sums / max(self.moments.n, 1)
+        centred = vectors - self.sums / max(self.n, 1)
         return centred @ self.axes.vectors.T / np.sqrt(self.axes.values)
 
 
@@ -57,7 +59,8 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", n_components: int
     Components of equal variance are some orthonormal basis of their space.
     """
     moments = measure(rows, column)
-    return Whitening(moments, leading_eigenpairs(moments.covariance, n_components))
+    axes = leading_eigenpairs(moments.covariance, n_components)
+    return Whitening(moments.n, moments.sums, np.trace(moments.covariance), axes)
 
 
 def whiten(
@@ -67,7 +70,7 @@ def whiten(
 
     Other columns are dropped, and so is a kept one called `whitened`. Nothing is shuffled.
     """
-    shared, dimension = Shared(rows.sparkSession, model), len(model.moments.sums)
+    shared, dimension = Shared(rows.sparkSession, model), len(model.sums)
     kept = [name for name in keep if name != "whitened"]
 
     def project(batch: pa.RecordBatch) -> Columns:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from ledgerloom.llm.queries import whitened_embeddings
 from ledgerloom.llm.spectrum import Factorisation, leading_eigenpairs
-from ledgerloom.llm.whitening import fit_whitening, identity_error, whiten
+from ledgerloom.llm.whitening import fit_whitening, identity_error, measure, whiten
 from tests.llm.support import table
 
 UNUSABLE = [None, [], [1, None, 2], [math.nan, 0, 0], [0, math.inf, 0], [0, 0, -math.inf], [1]]
@@ -75,8 +75,9 @@ def test_unusable_rows_take_no_part_and_a_far_mean_costs_no_precision(spark):
     sound += sound[:1] * 30
     rows = embeddings(spark, sound + UNUSABLE)
     model = fit_whitening(rows)
-    assert model.moments.n == 90
-    assert model.moments.covariance == pytest.approx(np.cov(np.transpose(sound), bias=True))
+    assert model.n == 90
+    covariance = np.cov(np.transpose(sound), bias=True)
+    assert measure(rows, "embedding").covariance == pytest.approx(covariance)
 
     whitened = whiten(rows, model, keep=["vec_id", "whitened", "n"])
     assert whitened.columns == ["vec_id", "n", "whitened"]
