@@ -89,10 +89,12 @@ def publishing_anew(spark: SparkSession, folder: str) -> Iterator[FileSink]:
 
 
 def _beside(spark: SparkSession, folder: str) -> str:
-    """The folder's parent, or the folder itself if nothing could be moved in from there."""
+    """The folder's parent, or the folder itself if no file could be moved in from there."""
     _, path = folders.locate(spark, folders.qualified(spark, folder) + "/")
-    location = path.toUri()
-    is_mounted = location.getScheme() == "file" and (
-        os.path.ismount(location.getPath()) or os.path.islink(location.getPath())
+    on_disk = path.toUri().getPath() if path.toUri().getScheme() == "file" else None
+    is_cut_off = on_disk and (
+        os.path.ismount(on_disk)
+        or os.path.islink(on_disk)
+        or not os.access(os.path.dirname(on_disk), os.W_OK)
     )
-    return folder if path.isRoot() or is_mounted else path.getParent().toString()
+    return folder if path.isRoot() or is_cut_off else path.getParent().toString()
