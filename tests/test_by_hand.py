@@ -25,8 +25,10 @@ class Chain:
         self.tables["graph_blocks"].append(dict(block_hash=txid, block_time=time))
         mined = dict(txid=txid, block_hash=txid, tx_index=0, is_coinbase=not spent)
         self.tables["graph_txs"].append(mined)
-        for maker, index in spent:
-            self.tables["graph_spends"].append(dict(txid=txid, prev_txid=maker, prev_index=index))
+        for place, (maker, index) in enumerate(spent):
+            spend = dict(txid=txid, input_index=place, prev_txid=maker, prev_index=index)
+            self.tables["graph_spends"].append(spend)
+            self.tables["graph_inputs"].append(spend)
         for index, (address, satoshi) in enumerate(paid):
             output = dict(txid=txid, output_index=index, address=address, satoshi=satoshi)
             self.tables["graph_txouts"].append(output)
@@ -94,7 +96,7 @@ def test_searches_through_a_wide_transaction_form_no_pairs(chain):
     hops = chain.report("watchlist_hops", "payer7").groupBy("hops", "via").count()
     assert_same_rows(hops, [(0, None, 1), (1, "payer7", 20_000)])
 
-    runs = chain.report("trace_coins_in_order", "payer7")
+    runs = chain.report("coin_trails", "payer7")
     assert_same_rows(runs.select("output_index", "position", "satoshi"), [(7, 5, 5), (8, 0, 5)])
 
     for row in collect(chain.report("approx_address_reach")):

@@ -17,7 +17,7 @@ from ledgerloom.sources.files import DIRECT_READS
 from ledgerloom.streaming.address_watch import WatchlistAlerts
 from ledgerloom.streaming.block_store import BlockStore
 from tests.support import model, wire
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import COLUMNS, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -166,6 +166,10 @@ def test_from_block_files_to_reports_and_live_views(spark, run, blocks, tmp_path
     book = AddressBook(spark, f"{tmp_path}/book").read()
     assert_same_rows(book.select("address", "n_outputs"), expected)
 
+    run("index-inputs @data/parsed_blocks.parquet @data")
+    inputs = {tuple(map(spend.get, COLUMNS["graph_inputs"])) for spend in model.spends_of(blocks)}
+    assert_same_rows(rows_of(tmp_path / "data", "graph_inputs"), inputs)
+
     run("update-wallets @data/parsed_blocks.parquet @wallets")
     wallets = model.wallets(model.spends_of(blocks))
     assert_same_rows(WalletTable(spark, f"{tmp_path}/wallets").read(), wallets.items())
