@@ -25,6 +25,10 @@ _WAYS = """
 _CELLS_AT_ONCE = 2**17
 _SUMS_AT_ONCE = 2**22
 
+# A mix's changes are dealt to at most so many tiles. Each gets all its distinct input values,
+# of which a block has room for some 25,000.
+_MOST_TILES = 256
+
 # How likely a participant's fee is the even share, within a quarter of that, or anything allowed.
 _FEE_CHANCES = np.array([0.6, 0.3, 0.1])
 
@@ -52,7 +56,7 @@ def balancing_ways(funds: DataFrame, changes: DataFrame, assumed: Participants)
     mixes = funds.where("input_satoshi > 0").groupBy("txid").agg(brought)
     n_changes = changes.groupBy("txid").count()
     bands = mixes.join(n_changes, "txid").selectExpr(
-        "txid", f"ceil(size(brought) * count / {_CELLS_AT_ONCE}) as n_bands"
+        "txid", f"least(ceil(size(brought) * count / {_CELLS_AT_ONCE}), {_MOST_TILES}) as n_bands"
     )
     terms = "txid", "denomination", "equal_outputs", "fee"
     banded = (
@@ -65,7 +69,11 @@ def balancing_ways(funds: DataFrame, changes: DataFrame, assumed: Participants)
     lists = "brought.input_satoshi", "brought.n_inputs", "taken.output_satoshi", "taken.most_bought"
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_weighed(assumed, **tile) for batch in batches for tile in batch.to_pylist())
+        for tile in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            step = _CELLS_AT_ONCE // len(tile["input_satoshi"]) + 1
+            for n in range(0, len(tile["output_satoshi"]), step):
+                some = {key: tile[key][n : n + step] for key in ("output_satoshi", "most_bought")}
+                yield _weighed(assumed, **tile | some)
 
     return tiles.select(*terms, *lists).mapInArrow(weigh, _WAYS)
 
