@@ -1,5 +1,8 @@
 """NumPy helpers for ragged data: many short runs laid end to end in one array."""
 
+import ctypes
+import platform
+
 import numpy as np
 import pyarrow as pa
 
@@ -108,3 +111,9 @@ def united(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         while not np.array_equal(leader, further := leader[leader]):
             leader = further
     return leader
+
+
+def release_memory() -> None:
+    """Give the memory of freed arrays back to the system. The GNU C library would keep it."""
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -8,12 +8,13 @@ tone. Each term is therefore stressed by the chance, given the labels, that it m
 With `stress=0` that is left out, and the vectors are those of the textbook.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays
@@ -41,6 +42,7 @@ NEAREST_DISTANCE = 0.02
 _MARKER_SHARE = 0.003
 _MARKER_ODDS = 400
 
+_ROWS_AT_ONCE = 1024
 _N_FOLDS = 5
 _ENOUGH_VOTES = 1800
 
@@ -118,7 +120,10 @@ def fit_toxicity(
     text gets the same low score.
     """
     hashes, examples = _counted(labelled_sample(docs, labels, "toxic", max_examples), max_postings)
-    return model_of(examples, fit_term_space(docs, hashes), k, stress)
+    model = model_of(examples, fit_term_space(docs, hashes), k, stress)
+    del examples
+    arrays.release_memory()
+    return model
 
 
 def score_toxicity(
@@ -195,23 +200,25 @@ def _counted(sample: DataFrame, max_postings: int) -> tuple[np.ndarray, Examples
     draw = F.pmod(F.xxhash64("doc_id", F.lit("postings")), F.lit(counted.metrics["n_postings"]))
     # This order puts like examples into the same block of the index.
     chosen = counted.rows.where(draw < max_postings).orderBy("commonest", "n_terms", "doc_id")
-    hashes, examples = examples_of(chosen.toArrow())
-    pa.default_memory_pool().release_unused()
-    return hashes, examples
-
-
-def examples_of(counted: pa.Table) -> tuple[np.ndarray, Examples]:
-    """The distinct hashes and the examples, given `doc_id, label` and their `count_terms`."""
-    batches, hashes = counted.to_batches(1024) or [counted], np.empty(0, np.uint64)
-    for batch in batches:
-        hashes, _ = arrays.tally(np.append(hashes, arrays.from_binary(batch["hashes"], "<u8")[0]))
-
-    def as_counts(batch: pa.RecordBatch) -> SparseRows:
-        own, offsets = arrays.from_binary(batch["hashes"], "<u8")
-        counts, _ = arrays.from_binary(batch["counts"], "<u4")
-        narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-        return SparseRows(offsets, np.searchsorted(hashes, own).astype(np.int32), narrow)
-
-    counts = SparseRows.stacked(map(as_counts, batches))
-    ids, labels = counted["doc_id"].to_numpy(), counted["label"].to_numpy()
-    return hashes, Examples(ids.copy(), labels.copy(), np.ones(len(ids)), counts)
+    return examples_of(chosen.select("doc_id", "label", "hashes", "counts").toLocalIterator())
+
+
+def examples_of(counted: Iterator[Row]) -> tuple[np.ndarray, Examples]:
+    """The distinct hashes and the examples, from rows that are made compact as they arrive."""
+    known, parts = [], []
+    while (rows := list(islice(counted, _ROWS_AT_ONCE))) or not parts:
+        hashes = np.frombuffer(b"".join(row.hashes for row in rows), "<u8")
+        counts = np.frombuffer(b"".join(row.counts for row in rows), "<u4")
+        offsets = arrays.offsets_of([len(row.hashes) // hashes.itemsize for row in rows])
+        distinct, columns = np.unique(hashes, return_inverse=True)
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        parts.append((distinct, SparseRows(offsets, columns.astype(np.int32), counts)))
+        known += [(row.doc_id, row.label) for row in rows]
+
+    hashes, _ = arrays.tally(np.hstack([distinct for distinct, _ in parts]))
+    counts = SparseRows.stacked(
+        replace(part, columns=np.searchsorted(hashes, distinct).astype(np.int32)[part.columns])
+        for distinct, part in parts
+    )
+    doc_ids, labels = np.array(known, np.int64).reshape(-1, 2).T
+    return hashes, Examples(doc_ids, labels, np.ones(len(known)), counts)
