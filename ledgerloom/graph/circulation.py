@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.graph.payments import payment_ends
 from ledgerloom.operators.joins import skew_join
-from ledgerloom.operators.strong_components import least_connections, strong_components
+from ledgerloom.operators.reachability import least_connections
+from ledgerloom.operators.strong_components import LEAST_NAME, random_name, strong_components
 from ledgerloom.sources.stored_graph import StoredGraph
 from ledgerloom.storage.workspace import materialize
 
-_LEAST_NAME = -(2**63)
-
 
 def address_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's group of addresses that all reach each other, named by its least member.
@@ -27,11 +26,10 @@ def address_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def name(node: str) -> Column:
         """The least of all names makes the core's leader the label of all that it is linked to."""
-        is_leader = F.col(node) == (core["leader"] if core else None)
-        return F.when(is_leader, _LEAST_NAME).otherwise(F.xxhash64(node)).alias(node)
+        return random_name(node, core["leader"] if core else None).alias(node)
 
     labels = least_connections(edges.select(name("a"), name("b")))
-    fed, feeds = (F.col(label) == _LEAST_NAME for label in ("least_before", "least_after"))
+    fed, feeds = (F.col(label) == LEAST_NAME for label in ("least_before", "least_after"))
     region = F.when(fed & feeds, "core").when(feeds, "in").when(fed, "out").otherwise("other")
     named = skew_join(members, groups, "leader").withColumn("node", name("node"))
     placed = named.join(labels, "node")
@@ -39,13 +37,19 @@ def address_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered(payers: DataFrame, payees: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`address, node`, and the edges `a, b` between addresses (even) and transactions (odd)."""
+    """`address, node`, and the edges `a, b` between addresses (even) and transactions (odd).
+
+    A transaction with a single payer is that payer's node, which makes paths shorter.
+    """
     ends = payers.selectExpr("txid", "src as address", "true as pays").union(
         payees.selectExpr("txid", "dst", "false")
     )
     number = 2 * F.monotonically_increasing_id()
     addresses = materialize(ends.select("address").distinct().withColumn("node", number))
-    txs = materialize(payers.select("txid").distinct().withColumn("tx", number + 1))
-    numbered = skew_join(skew_join(ends, addresses, "address"), txs, "txid")
+    ends = materialize(skew_join(ends, addresses, "address").drop("address"))
+    sole_payer = F.expr("if(count(*) = 1, min(node), null) as tx")
+    txs = ends.where("pays").groupBy("txid").agg(sole_payer)
+    txs = materialize(txs.withColumn("tx", F.coalesce("tx", number + 1)))
+    numbered = skew_join(ends, txs, "txid").where("node != tx")
     edges = numbered.selectExpr("if(pays, node, tx) as a", "if(pays, tx, node) as b")
     return addresses, materialize(edges)

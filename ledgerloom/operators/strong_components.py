@@ -4,6 +4,7 @@ Nodes get random names, and each learns the least name that reaches it and the l
 reaches. Members of one component agree in both, so all other edges can go, and where both names are
 the same the component is found. This is forward-backward search (Fleischer et al., 2000) from many
 pivots at once. It repeats on the parts that remain, and tasks finish those that have become small.
+The busiest node gets the least name, since the search from it is likely to settle the most.
 """
 
 from collections import defaultdict
@@ -11,29 +12,32 @@ from functools import reduce
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import skew_join
+from ledgerloom.operators.reachability import least_connections
 from ledgerloom.storage.workspace import materialize, snapshot
 
 SMALL_PART_EDGES = 20_000
+LEAST_NAME = -(2**63)
 
 
 def strong_components(edges: DataFrame, small_part_edges: int = SMALL_PART_EDGES) -> DataFrame:
     """`node, component` for edges from `a` to `b`, both bigints.
 
-    A component is named by one member. A node that is alone in its component may be missing.
+    A component is named by one member, and that of the busiest node by that node. A node that is
+    alone in its component may be missing.
     """
     found = []
     for phase in count():
         inner = materialize(_within_parts(edges, phase))
         is_whole = F.expr("part.least_before = part.least_after")
         members = inner.where(is_whole).selectExpr("a as node", "part").distinct()
-        leaders = members.groupBy("part").agg(F.min("node").alias("component"))
-        found.append(skew_join(members, leaders, "part").drop("part"))
+        leaders = inner.where(is_whole).where("leads").selectExpr("a as component", "part")
+        found.append(skew_join(members, leaders.distinct(), "part").drop("part"))
 
-        rest = inner.where(~is_whole)
+        rest = materialize(_trimmed(inner.where(~is_whole).drop("leads")))
         is_small = f"count <= {small_part_edges}"
         sized = skew_join(rest, rest.groupBy("part").count(), "part")
         sized = snapshot(sized, n_small=f"count_if({is_small})", n_all="count(*)")
@@ -46,41 +50,37 @@ def strong_components(edges: DataFrame, small_part_edges: int = SMALL_PART_EDGES
         edges = sized.rows.where(f"not {is_small}")
 
 
-def least_connections(edges: DataFrame) -> DataFrame:
-    """`node, least_before, least_after`: the least nodes with a path to it and from it, or itself.
+def random_name(node: str, least: int | None, seed: int = 0) -> Column:
+    """A bigint for each bigint in the column `node`, such that `least` gets the `LEAST_NAME`."""
+    # Hashing one bigint is one to one, so no two nodes share a name.
+    hashed, offset = (F.xxhash64(F.lit(seed), n) for n in (node, F.lit(least).cast("bigint")))
+    return hashed.bitwiseXOR(offset).bitwiseXOR(F.lit(LEAST_NAME))
 
-    Each step passes labels over one edge, and also lets a node take the label of its label. With
-    random names, a long path then needs only logarithmically many steps.
-    """
-    arcs = edges.selectExpr("stack(2, true, a, b, false, b, a) as (forward, node, next)")
-    offered = "stack(2, node, node, next, least(node, next)) as (node, label)"
-    offers, labels = arcs.selectExpr("forward", offered, "bigint(null) as held"), None
-    while True:
-        best = offers.groupBy("forward", "node").agg(
-            F.min("label").alias("label"), F.expr("not min(label) <=> min(held) as is_new")
-        )
-        labels = snapshot(best, labels, n_new="count_if(is_new)")
-        if not labels.metrics["n_new"]:
-            return labels.rows.groupBy("node").agg(
-                F.expr("min(label) filter (where forward) as least_before"),
-                F.expr("min(label) filter (where not forward) as least_after"),
-            )
-        shortcuts = labels.rows.where("label != node").select("forward", "label", "node")
-        passed = skew_join(arcs.union(shortcuts), labels.rows, ["forward", "node"])
-        held = labels.rows.selectExpr("forward", "node", "label", "label as held")
-        offers = held.union(passed.selectExpr("forward", "next", "label", "null"))
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Without the edges from sources and into sinks, which lie on no cycle."""
+    entered, left = (edges.selectExpr(end).distinct() for end in ("b as a", "a as b"))
+    return skew_join(skew_join(edges, entered, "a", "semi"), left, "b", "semi")
+
+
+def _busiest(edges: DataFrame) -> int | None:
+    """The node that the most pairs of edges lead through."""
+    ends = edges.selectExpr("stack(2, a, 1D, b, 0D) as (node, leaves)")
+    traffic = ends.groupBy("node").agg(F.expr("sum(leaves) * sum(1 - leaves) as n_pairs"))
+    return traffic.agg(F.max_by("node", F.struct("n_pairs", F.xxhash64("node")))).first()[0]
 
 
 def _within_parts(edges: DataFrame, phase: int) -> DataFrame:
-    """`a, b, part` of the edges whose ends agree in both labels."""
-    # Hashing one bigint is one to one, so no two nodes share a name.
-    names = {f"{end}_name": F.xxhash64(F.lit(phase), end) for end in "ab"}
+    """`a, b, part` of the edges whose ends agree in both labels, and whether `a` `leads` there."""
+    pivot = _busiest(edges)
+    names = {f"{end}_name": random_name(end, pivot, phase) for end in "ab"}
     named = edges.select("a", "b").withColumns(names)
     labels = least_connections(named.select(*names).toDF("a", "b"))
     parts = materialize(labels.selectExpr("node", "struct(least_before, least_after) as part"))
     for end in "ab":
         named = skew_join(named, parts.toDF(f"{end}_name", f"{end}_part"), f"{end}_name")
-    return named.where("a_part = b_part").selectExpr("a", "b", "a_part as part")
+    leads = "a_name = a_part.least_before as leads"
+    return named.where("a_part = b_part").selectExpr("a", "b", "a_part as part", leads)
 
 
 def _search(edges: pa.Table) -> pa.Table:

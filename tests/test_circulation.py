@@ -2,9 +2,12 @@
 
 import random
 from collections import defaultdict
+from itertools import count
 
 from ledgerloom.graph.circulation import address_strong_components
+from ledgerloom.operators.reachability import least_connections
 from ledgerloom.operators.strong_components import strong_components
+from ledgerloom.storage import workspace
 from tests.support.tables import assert_same_rows, collect, terms
 
 
@@ -43,3 +46,29 @@ def test_a_long_ring_and_a_chain_of_small_rings_are_split_apart(spark):
         found[row["component"]].add(row["node"])
     expected = {group for group in reach_and_groups(edges)[1].values() if len(group) > 1}
     assert {frozenset(group) for group in found.values() if len(group) > 1} == expected
+
+
+def test_a_long_path_takes_few_steps_when_a_label_overtakes_another(spark, monkeypatch):
+    # Node 1 labels the path first. Node 0 joins it further from behind, and does not reach node 1.
+    path = range(100, 400)
+    edges = [(0, 502), (502, 501), (501, 500), (500, 100), *zip(path, path[1:])]
+    edges += [(1, node) for node in path]
+    n_tables, new_folder = count(), workspace.new_folder
+
+    def counted_folder(*arguments):
+        assert next(n_tables) < 30, "The path is walked edge by edge."
+        return new_folder(*arguments)
+
+    monkeypatch.setattr(workspace, "new_folder", counted_folder)
+    expected = [(0, 0, 0), (1, 1, 1), (502, 0, 100), (501, 0, 100), (500, 0, 100)]
+    labels = least_connections(spark.createDataFrame(edges, "a long, b long"))
+    assert_same_rows(labels, expected + [(node, 0, node) for node in path])
+
+
+def test_labels_cross_busy_nodes_and_pieces_that_were_cut_up(spark, hot_keys):
+    rng = random.Random(0)
+    edges = [(rng.randint(1, 120), rng.randint(1, 120)) for _ in range(130)]
+    edges += [(0, 200), (7, 7), *edges[:5], *((60, n) for n in range(100, 112))]
+    reach, _ = reach_and_groups(edges)
+    expected = [(n, min(m for m in reach if n in reach[m]), min(reach[n])) for n in reach]
+    assert_same_rows(least_connections(spark.createDataFrame(edges, "a long, b long"), 8), expected)
