@@ -15,6 +15,7 @@ from ledgerloom.labels import LABELS
 from ledgerloom.operators.decode import decode_blocks
 from ledgerloom.operators.documents import GraphFormat, documents_in_place
 from ledgerloom.plans.decoded import spread_parts
+from ledgerloom.sources.batches import sending_small_batches
 from ledgerloom.sources.contents import map_contents
 from ledgerloom.sources.files import Folder, Volume, deal_by_bytes
 from ledgerloom.sources.graph_lines import elements_of
@@ -101,7 +102,8 @@ class ShardGraph:
 
         with shard_files(self._spark, *self._tops) as files:
             _, outcomes = run_together(self._spark, [clear_the_way, plan_the_work])
-            self._record(outcomes.join(entries, "file_path"))
+            with sending_small_batches(outcomes.sparkSession):
+                self._record(outcomes.join(entries, "file_path"))
 
     @scratch_scope()
     def retire(self, shards: DataFrame, labels: Sequence[str] | None = None) -> None:

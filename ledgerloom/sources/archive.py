@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import counted_join, sized_snapshot
+from ledgerloom.sources.batches import sending_small_batches
 from ledgerloom.storage.staging import FileSink, publishing
 from ledgerloom.storage.workspace import Snapshot, new_folder
 
@@ -79,7 +80,7 @@ def restore_json_lines(archive: DataFrame) -> RestoredFolder:
 
 def _restored(rows: DataFrame, write_files: Callable) -> RestoredFolder:
     folder = new_folder(rows.sparkSession, "restored")
-    with publishing(rows.sparkSession, folder) as sink:
+    with publishing(rows.sparkSession, folder) as sink, sending_small_batches(rows.sparkSession):
         write = partial(write_files, sink=sink)
         names = rows.mapInArrow(write, "file_path string, archived_path string")
         return RestoredFolder(folder, sized_snapshot(names))

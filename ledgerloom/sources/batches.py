@@ -1,10 +1,14 @@
 """Arrow batches bounded by bytes, so that large blocks never fill a Python worker's memory."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from ledgerloom.session import changed_settings
 
 BATCH_BYTES = 2 * 2**20
 _ROW_OVERHEAD_BYTES = 200
@@ -33,3 +37,11 @@ def small_slices(batches: Iterable[pa.RecordBatch], bulky: str) -> Iterator[pa.R
         slice_numbers = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
         _, starts, lengths = np.unique(slice_numbers, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, lengths)
+
+
+def sending_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark too sends Python workers batches of about `BATCH_BYTES`.
+
+    Its own are up to 64 MB, in each of the workers that a task runs side by side.
+    """
+    return changed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})

@@ -5,6 +5,7 @@ fails on a cut-off archive or keeps its early lines, whereas a broken shard must
 """
 
 import gzip
+import io
 import zlib
 from collections.abc import Iterator
 
@@ -22,9 +23,10 @@ NO_CONTENT = "the object has no content"
 GZIP_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error)
 
 # A shard's checksum comes at its very end. Up to so much text is held back until it has been seen;
-# a larger shard is inflated a second time instead.
-HELD_BYTES = 256 * 2**20
+# a larger shard is read a second time instead, so that a task's memory does not grow with it.
+HELD_BYTES = 2 * 2**20
 
+_BUFFER_BYTES = 2**20
 _LINE_OVERHEAD_BYTES = 128
 _LINES = pa.schema(
     {
@@ -76,7 +78,7 @@ def _unpack(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
     if file is None or not file.size():
         yield path, None, None, NO_CONTENT if file else UNREADABLE
         return
-    content, held, size = file.read_buffer(), [], 0
+    content, held, size = io.BufferedReader(file, min(file.size(), _BUFFER_BYTES)), [], 0
     try:
         for line_no, line in _filled_lines(content):
             size += len(line) + _LINE_OVERHEAD_BYTES
@@ -92,6 +94,7 @@ def _unpack(path: str, file: pa.NativeFile | None) -> Iterator[tuple]:
         yield path, line_no, line.removesuffix(b"\n").decode(errors="replace"), None
 
 
-def _filled_lines(content: pa.Buffer) -> Iterator[tuple[int, bytes]]:
-    numbered = enumerate(gzip.open(pa.BufferReader(content)), start=1)
+def _filled_lines(content: io.BufferedReader) -> Iterator[tuple[int, bytes]]:
+    content.seek(0)
+    numbered = enumerate(gzip.open(content), start=1)
     return ((line_no, line) for line_no, line in numbered if line != b"\n")

@@ -1,18 +1,23 @@
 """The graph of shards: what its tasks write, what its ledger commits, and how it is mended."""
 
 import json
+import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ledgerloom.cli import main
 from ledgerloom.labels import LABELS
+from ledgerloom.operators.decode import decode_blocks
 from ledgerloom.operators.documents import GraphFormat, documents_in_place, graph_documents
 from ledgerloom.operators.flatten import transaction_rows
-from ledgerloom.plans import decoded
+from ledgerloom.plans import decoded, shard_graph
 from ledgerloom.plans.shard_graph import ShardGraph
+from ledgerloom.sources import shards as shard_source
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.shard_files import file_name, shard_files
@@ -155,3 +160,37 @@ def test_damage_is_found_mended_and_retired_by_commands(spark, new_graph, build,
     run("load-graph @graph @labels --records @records")
     loaded = sorted(row["file_path"] for row in rows_of(tmp_path / "labels", "txout"))
     assert loaded == ["b.gz", "c.gz", "d.gz"]
+
+
+def test_a_large_shard_is_unpacked_in_little_memory(tmp_path):
+    # Random hex, made up for the test, stands in for 24 MB of blocks.
+    line, path = random.Random(0).randbytes(50_000).hex(), tmp_path / "large.gz"
+    path.write_bytes(wire.shard(line) * 240)
+    n_lines, in_arrow, in_arrow_before = 0, 0, pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        with pa.OSFile(str(path)) as file:
+            for n_lines, row in enumerate(shard_source._unpack("large.gz", file), start=1):
+                assert row == ("large.gz", n_lines, line, None)
+                in_arrow = max(in_arrow, pa.total_allocated_bytes() - in_arrow_before)
+        in_python = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_lines == 240
+    assert in_python + in_arrow < 8 * 2**20
+
+
+def test_a_build_hands_its_lines_to_python_in_small_batches(new_graph, build, monkeypatch):
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(f"A batch has {batch.nbytes} bytes.")
+            yield batch
+
+    def checked_decode(rows, column):
+        return decode_blocks(rows.mapInArrow(checked, rows.schema), column)
+
+    monkeypatch.setattr(shard_graph, "decode_blocks", checked_decode)
+    # These lines are made up for the test, and are no blocks.
+    build(graph := new_graph(), a=["z" * 100_000] * 100)
+    assert graph.bad_lines().count() == 100
