@@ -21,24 +21,44 @@ def shortest_hops(
 ) -> DataFrame:
     """Breadth-first search from each case's addresses: `case_name, address, hops, via`.
 
-    A hop goes through a transaction, which passes on only the least of its payers.
+    A hop goes through a transaction, which passes on only the least of its payers. Every hop
+    shuffles a row per case and link end, so the search runs on numbers and is named at the end.
     """
-    level = sized_snapshot(cases.selectExpr("*", "0 as hops", "string(null) as via"))
-    reached, payers = level.rows, payers.withColumnRenamed("src", "address")
+    addresses, payers, payees = _numbered(payers, payees)
+    watched = lookup_join(addresses, cases, "address")
+    level = sized_snapshot(watched.select("case_name", "node"))
+    reached = level.rows.selectExpr("*", "0 as hops", "bigint(null) as via_node")
     for hops in range(1, max_hops + 1):
-        paying = counted_join(payers, level, "address")
-        entered = paying.groupBy("case_name", "txid").agg(F.min("address").alias("src"))
+        paying = counted_join(payers, level, "node")
+        entered = paying.groupBy("case_name", "tx").agg(F.min("node").alias("src"))
         found = (
-            lookup_join(payees, entered, "txid")
-            .groupBy("case_name", F.col("dst").alias("address"))
-            .agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
-            .join(reached, ["case_name", "address"], "anti")
+            lookup_join(payees, entered, "tx")
+            .groupBy("case_name", "node")
+            .agg(F.lit(hops).alias("hops"), F.min("src").alias("via_node"))
+            .join(reached, ["case_name", "node"], "anti")
         )
         level = sized_snapshot(found)
         if not level.metrics["n_rows"]:
             break
         reached = reached.unionByName(level.rows)
-    return reached
+
+    named = skew_join(reached, addresses.toDF("via", "via_node"), "via_node")
+    named = skew_join(named, addresses, "node").drop("node", "via_node")
+    return cases.selectExpr("*", "0 as hops", "string(null) as via").unionByName(named)
+
+
+def _numbered(payers: DataFrame, payees: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """`address, node` with numbers that sort like the addresses, and both sides as `tx, node`."""
+    ends = payers.selectExpr("txid", "src as address", "true as pays").union(
+        payees.selectExpr("txid", "dst", "false")
+    )
+    number = F.monotonically_increasing_id()
+    addresses = ends.select("address").distinct().orderBy("address")
+    addresses = materialize(addresses.withColumn("node", number))
+    txs = materialize(payers.select("txid").distinct().withColumn("tx", number))
+    ends = skew_join(skew_join(ends, txs, "txid"), addresses, "address")
+    ends = materialize(ends.select("tx", "node", "pays"))
+    return addresses, ends.where("pays").drop("pays"), ends.where("not pays").drop("pays")
 
 
 def watchlist_hops(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:

@@ -5,12 +5,15 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.analytics.balancing import Participants, count_completions
 from ledgerloom.analytics.mixes import equal_output_mixes, link_mix_participants
 from ledgerloom.graph.chains import best_chain
 from ledgerloom.graph.coin_order import coin_trails, trace_coins_in_order
+from ledgerloom.graph.tracing import shortest_hops
+from ledgerloom.storage import workspace
 from tests.support import model
 from tests.support.tables import COLUMNS, assert_same_rows, collect, rows_of, write_tables
 
@@ -192,3 +195,25 @@ def test_change_goes_to_its_known_funders(spark, tmp_path, n_people, sizes, fees
     links = collect(links.where("kind != 'mixed'"))
     right = (row for row in links if row["prev_index"] in paid_out[row["output_satoshi"]])
     assert sum(row["probability"] for row in right) / n_people > least_share
+
+
+def test_hops_store_an_address_once_for_all_cases(spark, tmp_path, monkeypatch):
+    # The addresses are made up for the test, and so long that their copies outweigh all else.
+    rng = random.Random(0)
+    start, *names = (rng.randbytes(2000).hex() for _ in range(401))
+    middle, last, cases = names[:200], names[200:], [f"case{n}" for n in range(20)]
+    payers = [(b"1", start), *((b"2", name) for name in middle)]
+    payees = [*((b"1", name) for name in middle), *((b"2", name) for name in [start, *last])]
+    watched = [(case, name) for case in cases for name in (start, "unseen")]
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    hops = shortest_hops(
+        spark.createDataFrame(payers, "txid binary, src string"),
+        spark.createDataFrame(payees, "txid binary, dst string"),
+        spark.createDataFrame(watched, "case_name string, address string"),
+        max_hops=6,
+    )
+    ways = [(start, 0, None), ("unseen", 0, None), *((name, 1, start) for name in middle)]
+    ways += [(name, 2, min(middle)) for name in last]
+    assert_same_rows(hops, [(case, *way) for case in cases for way in ways])
+    stored = sum(pq.read_table(file).nbytes for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 2 * sum(map(len, names))
